@@ -1,0 +1,93 @@
+"""Map-side summaries of an Arrow batch of genotype pages, sorted by ``shard, first_ordinal``."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# Batches are worked off in slices of about this much text, which keeps the arrays in the processor's cache.
+_SLICE_BYTES = 1 << 20
+
+
+class _Calls:
+    """All calls of a batch as flat arrays: a number for the variant and a code for each of the two alleles."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        tokens = pc.split_pattern(batch["page"], " ")
+        encoded = tokens.flatten().dictionary_encode()
+        codes = encoded.indices.to_numpy()
+        self.alleles = encoded.dictionary
+        self.first, self.second = codes[0::2], codes[1::2]
+
+        self._shard, self._first_ordinal = batch["shard"], batch["first_ordinal"].to_numpy()
+        self._widths = tokens.value_lengths().to_numpy() // 2
+        self._stride = int(self._widths.max())
+        shard_code = self._shard.dictionary_encode().indices.to_numpy()
+        starts_page = np.r_[True, (np.diff(shard_code) != 0) | (np.diff(self._first_ordinal) != 0)]
+        self._page_rows = np.flatnonzero(starts_page)
+        calls_before = np.cumsum(self._widths) - self._widths
+        page_start = (np.cumsum(starts_page) - 1) * self._stride
+        self.variant = self.per_call(page_start - calls_before) + np.arange(len(self.first))
+
+    def per_call(self, per_row: np.ndarray) -> np.ndarray:
+        return np.repeat(per_row, self._widths)
+
+    def locate(self, variant: np.ndarray) -> dict:
+        page, place = np.divmod(variant, self._stride)
+        rows = self._page_rows[page]
+        return {"shard": self._shard.take(rows), "ordinal": self._first_ordinal[rows] + place}
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        step = max(1, len(batch) * _SLICE_BYTES // max(1, batch["page"].nbytes))
+        for start in range(0, len(batch), step):
+            yield batch.slice(start, step)
+
+
+def _sum_and_count(keys: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+    """The distinct keys in order, with the sum and the number of their values."""
+    groups = pa.table({"key": keys, "value": values}).group_by("key", use_threads=False)
+    totals = groups.aggregate([("value", "sum"), ([], "count_all")]).sort_by("key")
+    return [totals[name].to_numpy() for name in ("key", "value_sum", "count_all")]
+
+
+def count_genotypes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the rows' ``weight`` per variant and ordered pair of alleles."""
+    for batch in _slices(batches):
+        calls = _Calls(batch)
+        size = len(calls.alleles)
+        keys = (calls.variant * size + calls.first) * size + calls.second
+        key, total, _ = _sum_and_count(keys, calls.per_call(batch["weight"].to_numpy()))
+        alleles = {"a1": calls.alleles.take(key // size % size), "a2": calls.alleles.take(key % size)}
+        yield pa.record_batch({**calls.locate(key // size**2), **alleles, "n": total})
+
+
+def find_carriers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per variant and allele, count the copies in complete calls and set the ``bit_no`` of their rows."""
+    for batch in _slices(batches):
+        calls = _Calls(batch)
+        size, missing = len(calls.alleles), calls.alleles.index("0").as_py()
+        bit_no = batch["bit_no"].to_numpy()
+        word_numbers, word_of_row = np.unique(bit_no // 64, return_inverse=True)
+        n_words = len(word_numbers)
+
+        complete = np.tile((calls.first != missing) & (calls.second != missing), 2)
+        base = calls.variant * (size * n_words) + calls.per_call(word_of_row)
+        keys = np.concatenate([base + code.astype(np.int64) * n_words for code in (calls.first, calls.second)])
+        # Distinct bits add up to their union, so a homozygous call gives its bit only once.
+        bit = calls.per_call(np.int64(1) << (bit_no % 64))
+        bits = np.concatenate([bit, bit * (calls.first != calls.second)])
+        key, words, copies = _sum_and_count(keys[complete], bits[complete])
+
+        group, starts = np.unique(key // n_words, return_index=True)
+        carriers = np.column_stack([word_numbers[key % n_words], words]).ravel()
+        yield pa.record_batch(
+            {
+                **calls.locate(group // size),
+                "allele": calls.alleles.take(group % size),
+                "copies": np.add.reduceat(copies, starts),
+                "carriers": pa.ListArray.from_arrays(2 * np.r_[starts, len(key)], carriers),
+            }
+        )

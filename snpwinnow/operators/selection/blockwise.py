@@ -1,0 +1,94 @@
+"""Running array code over rows that each hold a block, and adding up its results per key."""
+
+import io
+import math
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from snpwinnow.kernels.design import Row
+from snpwinnow.session import task_count
+
+# With more tasks than this, partial results are merged in two levels.
+_FAN_IN = 64
+
+
+def pack(array: np.ndarray) -> bytes:
+    """An array as the value of a binary column."""
+    buffer = io.BytesIO()
+    np.save(buffer, array, allow_pickle=False)
+    return buffer.getvalue()
+
+
+def unpack(value: pa.Scalar) -> np.ndarray:
+    """Undo :func:`pack`."""
+    return np.load(io.BytesIO(value.as_py()), allow_pickle=False)
+
+
+def summary_of(row: Row) -> np.ndarray:
+    """The array in a row of :func:`reduce_blocks`."""
+    return unpack(row["summary"])
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
+    for batch in batches:
+        yield from (dict(zip(batch.schema.names, values)) for values in zip(*batch.columns))
+
+
+def _transform(
+    rows: DataFrame, keys: Sequence[str], schema: str, work: Callable[[Iterator[Row]], Iterator[tuple[Row, dict]]]
+) -> DataFrame:
+    """Run ``work`` on each partition. It yields a row, whose ``keys`` are kept, with new columns of equal length."""
+    result = StructType([*rows.select(*keys).schema, *StructType.fromDDL(schema)]).toNullable()
+    arrow_schema = to_arrow_schema(result)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, columns in work(_rows(batches)):
+            length = len(next(iter(columns.values())))
+            yield pa.record_batch({**{key: pa.repeat(row[key], length) for key in keys}, **columns}, arrow_schema)
+
+    return rows.mapInArrow(run, result)
+
+
+def map_blocks(rows: DataFrame, keys: Sequence[str], function: Callable[[Row], dict], schema: str) -> DataFrame:
+    """The columns that ``function`` makes of each row, beside the row's ``keys``."""
+    return _transform(rows, keys, schema, lambda partition: ((row, function(row)) for row in partition))
+
+
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows over all tasks by the given columns."""
+    return rows.repartition(task_count(rows.sparkSession), *columns)
+
+
+def reduce_blocks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    summarize: Callable[[Row], np.ndarray],
+    merge: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
+) -> DataFrame:
+    """The ``keys`` and a packed ``summary``: the merged summaries of all rows with those keys.
+
+    Each task merges its own rows first, and the partial results meet in a tree. Rows stream through, so no task
+    holds more than two summaries at a time.
+    """
+
+    def fold(level: DataFrame, read: Callable[[Row], np.ndarray]) -> DataFrame:
+        def work(partition: Iterator[Row]) -> Iterator[tuple[Row, dict]]:
+            for values, group in groupby(partition, lambda row: [row[key] for key in keys]):
+                yield dict(zip(keys, values)), {"summary": [pack(reduce(merge, map(read, group)))]}
+
+        return _transform(level.sortWithinPartitions(*keys), keys, "summary binary", work)
+
+    partial = fold(rows, summarize)
+    n_tasks = task_count(rows.sparkSession)
+    if n_tasks > _FAN_IN:
+        branches = partial.withColumn("branch", F.spark_partition_id() % math.isqrt(n_tasks))
+        partial = fold(spread(branches, *keys, "branch"), summary_of)
+    return fold(spread(partial, *keys), summary_of)
