@@ -26,14 +26,15 @@ def bare_chrom(chrom: str) -> Column:
 
 
 def transcript_region(position: str) -> Column:
-    """Where a position lies in or beside the transcript whose columns are in the same row.
+    """Where a position lies in or beside the transcript whose columns are in the same row; null without one.
 
     ``exonic`` is the coding part of an exon, and ``splicing`` the two intronic bases next to an exon.
     """
     in_exon = f"exists(exons, e -> e.exon_start < {position} AND {position} <= e.exon_end)"
     near_exon = f"exists(exons, e -> e.exon_start - 2 < {position} AND {position} <= e.exon_end + 2)"
     return F.expr(f"""
-        CASE WHEN {position} <= tx_start THEN if(strand = '-', 'downstream', 'upstream')
+        CASE WHEN tx_start IS NULL THEN NULL
+             WHEN {position} <= tx_start THEN if(strand = '-', 'downstream', 'upstream')
              WHEN {position} > tx_end THEN if(strand = '-', 'upstream', 'downstream')
              WHEN {near_exon} IS NOT TRUE THEN if(cds_start < cds_end, 'intronic', 'ncRNA_intronic')
              WHEN {in_exon} IS NOT TRUE THEN if(cds_start < cds_end, 'splicing', 'ncRNA_splicing')

@@ -22,9 +22,17 @@ def single_spaced(column: str) -> Column:
     return F.expr(f"coalesce(trim({squeezed}), '')")
 
 
+def has_short_tokens(column: str) -> str:
+    """SQL for whether single-spaced text is several tokens of one byte each, as nearly all genotype text is."""
+    most_spaces = f"int(octet_length({column}) div 2)"
+    return f"octet_length(substring_index({column}, ' ', {most_spaces})) = octet_length({column}) - 2"
+
+
 def token_count(column: str) -> Column:
     """How many tokens single-spaced text has, without splitting it."""
-    return F.expr(f"bigint(if({column} = '', 0, octet_length({column}) - octet_length(replace({column}, ' ')) + 1))")
+    return F.expr(f"""CASE WHEN {column} = '' THEN 0L
+                           WHEN {has_short_tokens(column)} THEN octet_length({column}) div 2 + 1
+                           ELSE octet_length({column}) - octet_length(replace({column}, ' ')) + 1 END""")
 
 
 def missing_call_count(column: str) -> Column:

@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Cells are the digits 0 to 2 for a dosage, and this one for a missing dosage.
 MISSING = 3
@@ -22,17 +23,23 @@ def numbers(values: pa.Scalar) -> np.ndarray:
 
 
 class Block(NamedTuple):
-    """``codes`` is samples by variants; a missing cell stands for its variant's entry in ``means``."""
+    """The samples of a block that have a value, in byte order of their ids.
 
+    ``codes`` is samples by variants; a missing cell stands for its variant's entry in ``means``.
+    """
+
+    sample_ids: pa.Array
     codes: np.ndarray
     means: np.ndarray
     y: np.ndarray
 
     @classmethod
     def of(cls, row: Row) -> "Block":
-        means = numbers(row["means"])
-        by_variant = digits(row["codes"]).reshape(len(means), -1)
-        return cls(by_variant.T[numbers(row["places"])], means, numbers(row["y"]))
+        sample_ids, y, means = row["sample_ids"].values, row["y"].values, numbers(row["means"])
+        columns = pc.sort_indices(sample_ids)
+        columns = columns.filter(y.take(columns).is_valid()).to_numpy()
+        codes = digits(row["codes"]).reshape(len(means), -1).T[columns]
+        return cls(sample_ids.take(columns), codes, means, y.take(columns).to_numpy())
 
     def features(self) -> np.ndarray:
         return np.where(self.codes == MISSING, self.means, self.codes)

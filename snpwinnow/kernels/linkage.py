@@ -1,123 +1,139 @@
-"""Linkage between the variants of two chunks of a chromosome, and the choice among overlapping spans."""
+"""Linkage between the nearby variants of one tile."""
 
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-# The block rule of Gabriel et al. (2002). Bounds on D' are in percent.
+# The pair classes of Gabriel et al. (2002). Bounds on D' are in percent.
 CONFIDENCE_LEVELS = (0.05, 0.95)
 STRONG_LOW, STRONG_HIGH, RECOMBINANT_HIGH = 70, 98, 90
-STRONG_PAIRS_PER_RECOMBINANT = 19
 LEAST_HAPLOTYPE_FREQUENCY = 1e-10
 
+_DOSAGES = np.arange(3)
 _D_PRIME_GRID = np.arange(101) / 100
+
+# How many of the haplotypes minor-minor, minor-major, major-minor and major-major each of the nine genotypes
+# 00, 01, ... 22 is known to hold. The last row marks the double heterozygote, whose phase is unknown.
+_HAPLOTYPES_BY_GENOTYPE = np.array(
+    [
+        [0, 0, 0, 0, 0, 1, 0, 1, 2],
+        [0, 0, 0, 1, 0, 0, 2, 1, 0],
+        [0, 1, 2, 0, 0, 1, 0, 0, 0],
+        [2, 1, 0, 1, 0, 0, 0, 0, 0],
+        [0, 0, 0, 0, 1, 0, 0, 0, 0],
+    ]
+)
+
+# Pairs are worked off in slices of about this many values, which fit the processor's cache.
 _VALUES_PER_SLICE = 1 << 14
 
 
 class Pairs(NamedTuple):
-    """Pairs of variants, as indexes into the left and the right chunk, with their 3 x 3 genotype counts."""
+    """Pairs of a tile's variants by their indexes, with the 3 x 3 counts of samples by minor allele dosage."""
 
-    left: np.ndarray
-    right: np.ndarray
-    distance: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
     counts: np.ndarray
 
 
+class Tile(NamedTuple):
+    """``variant_id, pos, chunk, major, minor`` rows in genome order, from one or two chunks of a window.
+
+    The window owns the positions ``start`` to ``end - 1``, and also sees those up to ``max_distance`` further on.
+    """
+
+    variants: pa.Table
+    start: int
+    end: int
+    max_distance: int
+    is_one_chunk: bool
+    is_whole_window: bool
+
+    def pairs(self, owned_only: bool = True) -> Pairs:
+        """The pairs within reach of each other; of two chunks, only those with a variant in each."""
+        pos, chunk = (self.variants[name].to_numpy() for name in ("pos", "chunk"))
+        leading = np.arange(np.searchsorted(pos, self.end) if owned_only else len(pos))
+        n_partners = np.searchsorted(pos, pos[leading] + self.max_distance, "right") - leading - 1
+        first = np.repeat(leading, n_partners)
+        last = first + 1 + np.arange(len(first)) - np.repeat(np.cumsum(n_partners) - n_partners, n_partners)
+        wanted = self.is_one_chunk | (chunk[first] != chunk[last])
+        first, last = first[wanted], last[wanted]
+
+        sets = _dosage_sets(self.variants)
+        counts = np.empty((len(first), 3, 3), np.int64)
+        for part in _slices(len(first), len(sets)):
+            shared = sets[:, :, None, first[part]] & sets[:, None, :, last[part]]
+            counts[part] = np.bitwise_count(shared).sum(axis=0, dtype=np.int32).transpose(2, 0, 1)
+        return Pairs(first, last, counts)
+
+    def names(self, pairs: Pairs) -> dict[str, pa.ChunkedArray]:
+        ids = self.variants["variant_id"]
+        return {"v1": ids.take(pairs.first), "v2": ids.take(pairs.last)}
+
+
 def _slices(n_rows: int, row_size: int) -> list[slice]:
     step = max(1, _VALUES_PER_SLICE // row_size)
     return [slice(start, start + step) for start in range(0, n_rows, step)]
 
 
-def _dosage_sets(left: pa.StructArray, right: pa.StructArray) -> list[np.ndarray]:
-    """For both chunks, the bit sets of samples by variant and minor allele dosage, over the same words."""
-    sparse = [chunk.field(allele) for chunk in (left, right) for allele in ("major", "minor")]
-    entries = [carriers.flatten().to_numpy().reshape(-1, 2) for carriers in sparse]
-    word_numbers = np.unique(np.concatenate([entry[:, 0] for entry in entries]))
-    dense = []
-    for carriers, entry in zip(sparse, entries):
-        variant = np.repeat(np.arange(len(carriers)), carriers.value_lengths().to_numpy() // 2)
-        words = np.zeros((len(carriers), len(word_numbers)), np.int64)
-        np.bitwise_or.at(words, (variant, np.searchsorted(word_numbers, entry[:, 0])), entry[:, 1])
-        dense.append(words.view(np.uint64))
-    return [np.stack([major & ~minor, major & minor, minor & ~major], 1) for major, minor in (dense[:2], dense[2:])]
-
-
-def nearby_pairs(left: pa.StructArray, right: pa.StructArray, max_distance: int) -> Pairs:
-    """Every left variant with each later right variant at most ``max_distance`` bases away."""
-    left_pos, right_pos = left.field("pos").to_numpy(), right.field("pos").to_numpy()
-    begin = np.searchsorted(right.field("place").to_numpy(), left.field("place").to_numpy(), "right")
-    n_partners = np.searchsorted(right_pos, left_pos + max_distance, "right") - begin
-    i = np.repeat(np.arange(len(left)), n_partners)
-    j = np.arange(len(i)) + np.repeat(begin - (np.cumsum(n_partners) - n_partners), n_partners)
-
-    left_sets, right_sets = _dosage_sets(left, right)
-    counts = np.empty((len(i), 3, 3), np.int64)
-    for part in _slices(len(i), left_sets[0].size):
-        shared = left_sets[i[part], :, None] & right_sets[j[part], None, :]
-        counts[part] = np.bitwise_count(shared).sum(axis=3)
-    return Pairs(i, j, right_pos[j] - left_pos[i], counts)
+def _dosage_sets(variants: pa.Table) -> np.ndarray:
+    """The samples as dense bit sets, by word, minor allele dosage and variant."""
+    sparse = pa.chunked_array([*variants["major"].chunks, *variants["minor"].chunks])
+    word_no, bits = np.frombuffer(b"".join(sparse.to_pylist()), np.int64).reshape(-1, 2).T
+    word_numbers, word = np.unique(word_no, return_inverse=True)
+    owner = np.repeat(np.arange(len(sparse)), pc.binary_length(sparse).to_numpy() // 16)
+    dense = np.zeros((len(word_numbers), len(sparse)), np.uint64)
+    np.bitwise_or.at(dense, (word, owner), bits.astype(np.uint64))
+    major, minor = np.hsplit(dense, 2)
+    return np.stack([major & ~minor, major & minor, minor & ~major], axis=1)
+
+
+def _moment(counts: np.ndarray, x_power: int, y_power: int) -> np.ndarray:
+    """Per pair, the sum over samples of a product of powers of the two dosages."""
+    return counts.reshape(-1, 9) @ np.outer(_DOSAGES**x_power, _DOSAGES**y_power).ravel()
+
+
+def r_squared(counts: np.ndarray) -> pa.Array:
+    """The squared correlation of each pair's dosages; null where one of them is constant."""
+    n, x, y = _moment(counts, 0, 0), _moment(counts, 1, 0), _moment(counts, 0, 1)
+    covariance = (n * _moment(counts, 1, 1) - x * y).astype(float)
+    variances = (n * _moment(counts, 2, 0) - x * x).astype(float) * (n * _moment(counts, 0, 2) - y * y)
+    return pa.array(covariance**2 / np.maximum(variances, 1), mask=variances == 0)
 
 
 def d_prime_bounds(counts: np.ndarray) -> np.ndarray:
     """The lower and upper confidence bound on D' per pair; -1 where a variant has one allele only."""
-    n, first, second = counts.sum((1, 2)), counts.sum(2) @ (0, 1, 2), counts.sum(1) @ (0, 1, 2)
-    coupled = n * (counts @ (0, 1, 2) @ (0, 1, 2)) >= first * second
-    defined = np.flatnonzero((0 < first) & (first < 2 * n) & (0 < second) & (second < 2 * n))
+    n, x, y = _moment(counts, 0, 0), _moment(counts, 1, 0), _moment(counts, 0, 1)
+    defined = np.flatnonzero((0 < x) & (x < 2 * n) & (0 < y) & (y < 2 * n))
+    p, q = x[defined] / (2 * n[defined]), y[defined] / (2 * n[defined])
+    unlinked = np.stack([p * q, p * (1 - q), (1 - p) * q, (1 - p) * (1 - q)])
+    coupled = (n * _moment(counts, 1, 1) >= x * y)[defined]
+    greatest_d = np.where(coupled, unlinked[1:3].min(axis=0), -unlinked[::3].min(axis=0))
+    observed = (_HAPLOTYPES_BY_GENOTYPE @ counts[defined].reshape(-1, 9).T).astype(float)
+
     bounds = np.full((2, len(counts)), -1, np.int32)
     for part in _slices(len(defined), len(_D_PRIME_GRID)):
-        rows = defined[part]
-        p, q = (copies[rows] / (2 * n[rows]) for copies in (first, second))
-        cumulative = _likelihoods(counts[rows], p[:, None], q[:, None], coupled[rows, None]).cumsum(axis=1)
-        bounds[:, rows] = [(cumulative >= level * cumulative[:, -1:]).argmax(axis=1) for level in CONFIDENCE_LEVELS]
+        cumulative = _likelihoods(observed[:, part], unlinked[:, part], greatest_d[part]).cumsum(axis=1)
+        for bound, level in zip(bounds, CONFIDENCE_LEVELS):
+            bound[defined[part]] = (cumulative >= level * cumulative[:, -1:]).argmax(axis=1)
     return bounds
 
 
-def _likelihoods(counts: np.ndarray, p: np.ndarray, q: np.ndarray, coupled: np.ndarray) -> np.ndarray:
-    """The likelihood of each pair's counts along the D' grid, relative to its greatest value."""
-    d = _D_PRIME_GRID * np.where(coupled, np.minimum(p * (1 - q), (1 - p) * q), -np.minimum(p * q, (1 - p) * (1 - q)))
-    both, first, second, neither = (
-        np.maximum(frequency, LEAST_HAPLOTYPE_FREQUENCY)
-        for frequency in (p * q + d, p * (1 - q) - d, (1 - p) * q - d, (1 - p) * (1 - q) + d)
-    )
-    n = counts[..., None].astype(float)
-    log = (
-        (2 * n[:, 2, 2] + n[:, 2, 1] + n[:, 1, 2]) * np.log(both)
-        + (2 * n[:, 2, 0] + n[:, 2, 1] + n[:, 1, 0]) * np.log(first)
-        + (2 * n[:, 0, 2] + n[:, 0, 1] + n[:, 1, 2]) * np.log(second)
-        + (2 * n[:, 0, 0] + n[:, 0, 1] + n[:, 1, 0]) * np.log(neither)
-        + n[:, 1, 1] * np.log(both * neither + first * second)
-    )
+def _likelihoods(observed: np.ndarray, unlinked: np.ndarray, greatest_d: np.ndarray) -> np.ndarray:
+    """The likelihood of each pair's observed haplotypes along the D' grid, relative to its greatest value."""
+    d = greatest_d[:, None] * _D_PRIME_GRID
+    chances = np.empty((5, *d.shape))
+    np.add(unlinked[::3, :, None], d, out=chances[:4:3])
+    np.subtract(unlinked[1:3, :, None], d, out=chances[1:3])
+    np.maximum(chances[:4], LEAST_HAPLOTYPE_FREQUENCY, out=chances[:4])
+    np.add(chances[0] * chances[3], chances[1] * chances[2], out=chances[4])
+    log = np.einsum("hp,hpd->pd", observed, np.log(chances, out=chances))
     return np.exp(log - log.max(axis=1, keepdims=True))
 
 
-def evidence(bounds: np.ndarray) -> np.ndarray:
-    """1 for a strong pair, -19 for a recombinant one, else 0: a sum of at least 0 means 95% strong."""
+def classify(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs are strongly linked, and which show recombination. The others are uninformative."""
     low, high = bounds
-    strong, recombinant = (low >= STRONG_LOW) & (high >= STRONG_HIGH), (0 <= high) & (high < RECOMBINANT_HIGH)
-    return (strong - STRONG_PAIRS_PER_RECOMBINANT * recombinant).astype(np.int32)
-
-
-def settle_spans(spans: pa.Table, start: int, end: int) -> pa.Table:
-    """Choose among the spans that touch the places ``start`` to ``end - 1``, longest first.
-
-    A span is dropped if it meets a taken one. It is taken if it lies within the stretch and meets no better
-    span that is still open. Any other stays open. Returns the surviving spans that begin in the stretch.
-    """
-    spans = spans.sort_by([("distance", "descending"), ("first", "ascending"), ("last", "descending")])
-    free, contested, occupied = 0, 1, 2
-    places = bytearray(end - start)
-    kept, taken = [], []
-    columns = (spans[name].to_numpy().tolist() for name in ("first", "last", "taken"))
-    for row, (first, last, was_taken) in enumerate(zip(*columns)):
-        inside = slice(max(first, start) - start, min(last + 1, end) - start)
-        covered = places[inside]
-        if occupied in covered:
-            continue
-        wins = was_taken or covered.count(free) == last - first + 1
-        places[inside] = bytes([occupied if wins else contested]) * len(covered)
-        if first >= start:
-            kept.append(row)
-            taken.append(wins)
-    survivors = spans.select(["first", "last", "distance"]).take(pa.array(kept, pa.int64()))
-    return survivors.append_column("taken", pa.array(taken, pa.bool_()))
+    return (low >= STRONG_LOW) & (high >= STRONG_HIGH), (0 <= high) & (high < RECOMBINANT_HIGH)

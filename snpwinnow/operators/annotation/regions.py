@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from snpwinnow.functions.genome import covered_bins, position_bin, transcript_region
 
-SITE = ["variant_id", "chrom", "start_pos"]
+POSITION = ["chrom", "start_pos"]
+SITE = ["variant_id", *POSITION]
 ALLELE_COLUMNS = ["chrom", "start_pos", "end_pos", "ref_allele", "alt_allele", "variant_id"]
 ANNOTATION_COLUMNS = ["region", "gene", *ALLELE_COLUMNS]
 
@@ -32,15 +33,15 @@ def resolve_variant_ids(ids: DataFrame, catalog: DataFrame) -> DataFrame:
     return known.select(*ALLELE_COLUMNS).distinct()
 
 
-def meet_transcripts(variants: DataFrame, transcripts: DataFrame, flank: int = FLANK) -> DataFrame:
+def meet_transcripts(variants: DataFrame, transcripts: DataFrame, flank: int = FLANK, how: str = "inner") -> DataFrame:
     """Join each ``chrom, start_pos`` to the transcripts that it lies in or beside, and add the ``region``."""
     binned = transcripts.distinct().select("*", covered_bins(f"tx_start - {flank} + 1", f"tx_end + {flank}"))
+    meets = f"chrom = tx_chrom AND bin = tx_bin AND tx_start - {flank} < start_pos AND start_pos <= tx_end + {flank}"
     return (
         variants.select("*", position_bin("start_pos"))
-        .join(binned.hint("shuffle_hash"), ["chrom", "bin"])
-        .where(f"tx_start - {flank} < start_pos AND start_pos <= tx_end + {flank}")
+        .join(binned.withColumnsRenamed({"chrom": "tx_chrom", "bin": "tx_bin"}), F.expr(meets), how)
         .withColumn("region", transcript_region("start_pos"))
-        .drop("bin")
+        .drop("bin", "tx_chrom", "tx_bin")
     )
 
 
@@ -50,45 +51,50 @@ def transcript_regions(variants: DataFrame, transcripts: DataFrame) -> DataFrame
     return met.select(*SITE, "gene", "transcript_id", "region").distinct()
 
 
-def genic_sites(variants: DataFrame, transcripts: DataFrame) -> DataFrame:
-    """The site, ``region, gene`` for sites in or beside a transcript.
+def _most_important(met: DataFrame, keys: list[str]) -> DataFrame:
+    """Reduce met transcripts to one ``region, gene`` per key; both are null where no transcript was met.
 
-    Only a site's most important regions count. Tied regions are joined with ``;`` and their genes with ``,``.
+    Only the most important regions count. Tied regions are joined with ``;`` and their genes with ``,``.
     """
-    groups = ["array(" + ", ".join(f"'{region}'" for region in group) + ")" for group in PRECEDENCE]
-    rank = " ".join(f"WHEN array_contains({group}, region) THEN {number}" for number, group in enumerate(groups))
-    regions = f"filter(array({', '.join(groups)})[best[0].rank], name -> array_contains(best.region, name))"
+    groups = [", ".join(f"'{region}'" for region in group) for group in PRECEDENCE]
+    rank = " ".join(f"WHEN region IN ({group}) THEN {number}" for number, group in enumerate(groups))
+    regions = f"array_intersect(array({', '.join(groups)}), best.region)"
     return (
-        meet_transcripts(variants.select(*SITE).distinct(), transcripts)
-        .selectExpr(*SITE, "region", "gene", f"CASE {rank} END AS rank")
-        .groupBy(*SITE)
+        met.selectExpr(*keys, "region", "gene", f"CASE {rank} END AS rank")
+        .groupBy(*keys)
         .agg(F.expr("min(rank) AS best_rank"), F.expr("collect_set(struct(rank, region, gene)) AS met"))
-        .selectExpr(*SITE, "filter(met, m -> m.rank = best_rank) AS best")
+        .selectExpr(*keys, "if(best_rank IS NULL, NULL, filter(met, m -> m.rank = best_rank)) AS best")
         .selectExpr(
-            *SITE,
+            *keys,
             f"array_join({regions}, ';') AS region",
             "array_join(sort_array(array_distinct(best.gene)), ',') AS gene",
         )
     )
 
 
-def nearest_genes(sites: DataFrame, transcripts: DataFrame) -> DataFrame:
-    """The site, ``left_gene, right_gene``: the genes that end last before it and start first after it.
+def genic_sites(variants: DataFrame, transcripts: DataFrame) -> DataFrame:
+    """The rows of :func:`annotate_variants` that are not intergenic, without the cost of finding nearest genes."""
+    return _most_important(meet_transcripts(variants.select(*SITE).distinct(), transcripts), SITE)
+
+
+def _with_nearest_genes(positions: DataFrame, variants: DataFrame, transcripts: DataFrame) -> DataFrame:
+    """Add ``left_gene, right_gene`` to the distinct positions of ``variants``: the last to end, the first to start.
 
-    Sites and transcript ends are sorted together zone by zone, so no task sorts a whole chromosome.
+    Positions and transcript ends are sorted together zone by zone, so no task sorts a whole chromosome.
     """
+    zone = f"shiftright(start_pos, {_ZONE_BITS}) AS zone"
     ends = transcripts.selectExpr(
         "chrom", "stack(2, tx_end, gene, NULL, tx_start, NULL, gene) AS (start_pos, ending, starting)"
-    ).distinct()
-    marks = sites.select(*SITE).unionByName(ends, allowMissingColumns=True)
-    marks = marks.selectExpr("*", f"shiftright(start_pos, {_ZONE_BITS}) AS zone")
+    )
 
     def closest(column: str, partition: str, order: str) -> str:
         frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         return f"last({column}, true) OVER (PARTITION BY {partition} ORDER BY {order} {frame})"
 
     beyond_zone = (
-        marks.groupBy("chrom", "zone")
+        variants.select(*POSITION)
+        .unionByName(ends, allowMissingColumns=True)
+        .groupBy("chrom", F.expr(zone))
         .agg(
             F.expr("min_by(ending, struct(-start_pos, ending)) FILTER (WHERE ending IS NOT NULL) AS ending"),
             F.expr("min_by(starting, struct(start_pos, starting)) FILTER (WHERE starting IS NOT NULL) AS starting"),
@@ -96,39 +102,47 @@ def nearest_genes(sites: DataFrame, transcripts: DataFrame) -> DataFrame:
         .selectExpr(
             "chrom",
             "zone",
-            closest("ending", "chrom", "zone") + " AS far_left",
-            closest("starting", "chrom", "zone DESC") + " AS far_right",
+            f"{closest('ending', 'chrom', 'zone')} AS far_left",
+            f"{closest('starting', 'chrom', 'zone DESC')} AS far_right",
         )
     )
+    marks = ends.groupBy(*POSITION).agg(F.expr("min(ending) AS ending"), F.expr("min(starting) AS starting"))
     return (
-        marks.selectExpr(
-            *SITE,
-            "zone",
-            closest("ending", "chrom, zone", "start_pos, ending DESC NULLS FIRST") + " AS near_left",
-            closest("starting", "chrom, zone", "start_pos DESC, starting DESC NULLS FIRST") + " AS near_right",
+        positions.unionByName(marks, allowMissingColumns=True)
+        .selectExpr("*", zone)
+        .selectExpr(
+            "*",
+            f"{closest('ending', 'chrom, zone', 'start_pos, ending')} AS near_left",
+            f"{closest('starting', 'chrom, zone', 'start_pos DESC, starting')} AS near_right",
         )
-        .where("variant_id IS NOT NULL")
-        .join(beyond_zone, ["chrom", "zone"])
+        .where("ending IS NULL AND starting IS NULL")
+        .join(beyond_zone, ["chrom", "zone"], "left")
         .selectExpr(
-            *SITE, "coalesce(near_left, far_left) AS left_gene", "coalesce(near_right, far_right) AS right_gene"
+            *positions.columns,
+            "coalesce(near_left, far_left) AS left_gene",
+            "coalesce(near_right, far_right) AS right_gene",
         )
     )
 
 
+def _annotate_positions(variants: DataFrame, transcripts: DataFrame) -> DataFrame:
+    """``chrom, start_pos, region, gene``. Each position is annotated once, however many variants share it."""
+    met = meet_transcripts(variants.select(*POSITION).distinct(), transcripts, how="left")
+    neighbours = f"coalesce(left_gene, '{NO_GENE}') || ',' || coalesce(right_gene, '{NO_GENE}')"
+    return _with_nearest_genes(_most_important(met, POSITION), variants, transcripts).selectExpr(
+        *POSITION, "coalesce(region, 'intergenic') AS region", f"coalesce(gene, {neighbours}) AS gene"
+    )
+
+
 def annotate_variants(variants: DataFrame, transcripts: DataFrame) -> DataFrame:
     """The site, ``region, gene`` for every site; an ``intergenic`` one names its nearest gene on each side."""
     sites = variants.select(*SITE).distinct()
-    neighbours = f"coalesce(left_gene, '{NO_GENE}') || ',' || coalesce(right_gene, '{NO_GENE}')"
-    return (
-        nearest_genes(sites, transcripts)
-        .join(genic_sites(sites, transcripts), SITE, "left")
-        .selectExpr(*SITE, "coalesce(region, 'intergenic') AS region", f"coalesce(gene, {neighbours}) AS gene")
-    )
+    return sites.join(_annotate_positions(variants, transcripts), POSITION, "left").select(*SITE, "region", "gene")
 
 
 def annotate_alleles(alleles: DataFrame, transcripts: DataFrame) -> DataFrame:
     """The rows of :func:`resolve_variant_ids`, led by the ``region`` and ``gene`` of their site."""
-    return alleles.join(annotate_variants(alleles, transcripts), SITE).select(*ANNOTATION_COLUMNS)
+    return alleles.join(_annotate_positions(alleles, transcripts), POSITION, "left").select(*ANNOTATION_COLUMNS)
 
 
 def variant_gene_links(ids: DataFrame, catalog: DataFrame, transcripts: DataFrame) -> DataFrame:
@@ -149,7 +163,7 @@ def block_gene_overlap(blocks: DataFrame, transcripts: DataFrame) -> DataFrame:
                                    < least(bp2, tx_end, cds_end, e.exon_end) AND e.exon_start < e.exon_end)"""
     return (
         spans.select("*", covered_bins("bp1", "bp2"))
-        .join(binned.hint("shuffle_hash"), ["chrom", "bin"])
+        .join(binned, ["chrom", "bin"])
         .where("greatest(bp1 - 1, tx_start) < least(bp2, tx_end)")
         .groupBy("tag", "gene")
         .agg(F.expr("int(count(DISTINCT transcript_id)) AS n_transcripts"), F.expr(f"any({coding} IS TRUE) AS coding"))

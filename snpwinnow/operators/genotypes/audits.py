@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snpwinnow.functions.genotype import dosage
-from snpwinnow.operators.genotypes.frequencies import allele_frequencies
+from snpwinnow.operators.genotypes.calls import VARIANT_KEY
+from snpwinnow.operators.genotypes.frequencies import summarize_alleles
 
 
 def audit_against_catalog(variants: DataFrame, counts: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -13,29 +14,45 @@ def audit_against_catalog(variants: DataFrame, counts: DataFrame, catalog: DataF
     The status is the first that applies of ``unknown`` (not in the catalogue), ``unplaced`` (no position on the
     map), ``moved`` (the catalogue has it elsewhere), ``allele_mismatch`` (a call has an allele that the catalogue
     lacks) and ``ok``.
+
+    Both sides state facts about a variant, its sites and its alleles, and aggregations compare them. That way an id
+    with very many catalogue rows is never gathered in one place.
     """
-    known = catalog.selectExpr("variant_id", "explode(array(ref_allele, alt_allele)) AS allele").distinct()
-    mismatched = (
-        counts.selectExpr("shard", "ordinal", "explode(array(a1, a2)) AS allele")
+    cataloged = catalog.selectExpr(
+        "variant_id",
+        "true AS cataloged",
+        """stack(3, chrom, start_pos, NULL, false, NULL, NULL, ref_allele, false, NULL, NULL, alt_allele, true)
+           AS (chrom, pos, allele, is_alt)""",
+    )
+    mapped = variants.selectExpr("variant_id", "false", "'chr' || chrom", "pos", "NULL", "false")
+    called = (
+        counts.selectExpr(*VARIANT_KEY, "explode(array(a1, a2)) AS allele")
         .where("allele != '0'")
         .distinct()
-        .join(variants, ["shard", "ordinal"])
-        .join(known, ["variant_id", "allele"], "left_anti")
-        .selectExpr("variant_id", "true AS mismatched")
-        .distinct()
+        .join(variants.hint("shuffle_hash"), VARIANT_KEY)
+        .selectExpr("variant_id", "false", "NULL", "NULL", "allele", "false")
     )
-    entries = catalog.selectExpr("variant_id", "chrom AS known_chrom", "start_pos", "alt_allele").distinct()
-    status = """CASE WHEN n_sites = 0 THEN 'unknown' WHEN pos <= 0 THEN 'unplaced' WHEN NOT in_place THEN 'moved'
+    status = """CASE WHEN n_sites = 0 THEN 'unknown' WHEN pos <= 0 THEN 'unplaced' WHEN moved THEN 'moved'
                      WHEN mismatched THEN 'allele_mismatch' ELSE 'ok' END AS status"""
     return (
-        variants.join(entries, "variant_id", "left")
-        .groupBy("variant_id", "chrom", "pos")
+        cataloged.union(mapped)
+        .union(called)
+        .groupBy("variant_id", "chrom", "pos", "allele")
+        .agg(
+            F.expr("any(cataloged) AS cataloged"),
+            F.expr("any(NOT cataloged) AS measured"),
+            F.expr("any(is_alt) AS is_alt"),
+        )
+        .groupBy("variant_id")
         .agg(
-            F.expr("int(count(DISTINCT known_chrom, start_pos)) AS n_sites"),
-            F.expr("int(count(DISTINCT alt_allele)) AS n_alts"),
-            F.expr("any(start_pos = pos AND known_chrom = 'chr' || chrom) AS in_place"),
+            F.expr("substring(max(if(measured, chrom, NULL)), 4) AS chrom"),
+            F.expr("max(if(measured, pos, NULL)) AS pos"),
+            F.expr("int(count_if(cataloged AND pos IS NOT NULL)) AS n_sites"),
+            F.expr("int(count_if(is_alt AND allele IS NOT NULL)) AS n_alts"),
+            F.expr("any(NOT cataloged AND pos IS NOT NULL) AS moved"),
+            F.expr("any(NOT cataloged AND allele IS NOT NULL) AS mismatched"),
         )
-        .join(mismatched, "variant_id", "left")
+        .where("pos IS NOT NULL")
         .selectExpr("variant_id", "chrom", "pos", "n_sites", "n_alts", status)
     )
 
@@ -46,16 +63,15 @@ def audit_dosage_coding(counts: DataFrame, counted: DataFrame) -> DataFrame:
     Hidden calls are missing ones that it turns into a number; inflated calls are heterozygous ones that it
     reads as 2.
     """
-    minors = allele_frequencies(counts, counted).select("variant_id", "minor")
     return (
-        counts.join(counted, ["shard", "ordinal"])
+        counts.join(counted.hint("shuffle_hash"), VARIANT_KEY)
         .withColumns({"ordered": dosage("ordered"), "additive": dosage("additive")})
-        .groupBy("variant_id", "allele")
+        .groupBy(*VARIANT_KEY, "variant_id", "allele")
         .agg(
             F.expr("sum(n) AS n_calls"),
             F.expr("sum(if(additive IS NULL, n, 0)) AS n_hidden"),
             F.expr("sum(if(additive != ordered, n, 0)) AS n_inflated"),
         )
-        .join(minors, "variant_id")
+        .join(summarize_alleles(counts).hint("shuffle_hash"), VARIANT_KEY)
         .selectExpr("variant_id", "n_calls", "n_hidden", "n_inflated", "allele = minor AS counted_is_minor")
     )

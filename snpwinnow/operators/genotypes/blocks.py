@@ -1,114 +1,85 @@
-"""Haplotype blocks: runs of variants that are inherited together.
+"""Haplotype blocks: runs of variants that are inherited together (Gabriel et al., 2002).
 
 A *span* reaches from one variant of a strongly linked pair to the other. It is a candidate if at least 95% of the
 informative pairs within it are strong. Candidates become blocks longest first, as long as they do not overlap.
+
+That choice is sequential only locally, so the windows of a chromosome are settled in parallel. What hangs on a
+neighbouring window stays open for the next pass, which moves the borders by half a window. The result is exactly that
+of one pass over the whole chromosome, and two passes nearly always suffice.
 """
 
-import numpy as np
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snpwinnow.kernels import linkage
-from snpwinnow.operators.genotypes.linkage import MAX_DISTANCE, measure_pairs
+from snpwinnow.kernels.blocks import FINDINGS, examine, settle
+from snpwinnow.operators.genotypes.dataset import Genotypes
+from snpwinnow.operators.genotypes.linkage import PairRules, map_tiles, with_window
+from snpwinnow.operators.genotypes.maps import measured_ids
 from snpwinnow.scratch import materialize_with
+from snpwinnow.session import spread
 
-VARIANTS_PER_STRETCH = 4096
-
-
-def _relevant_evidence(left: pa.StructArray, right: pa.StructArray, pairs: linkage.Pairs, max_distance: int) -> dict:
-    """The evidence of a tile's pairs, without those that provably lie within no span."""
-    evidence = linkage.evidence(linkage.d_prime_bounds(pairs.counts))
-    keep = slice(None)
-    if left is right:
-        pos = left.field("pos").to_numpy()
-        reach = np.zeros(len(left), np.int64)
-        np.maximum.at(reach, pairs.left[evidence > 0], pairs.right[evidence > 0])
-        within_own_span = pairs.right <= np.maximum.accumulate(reach)[pairs.left]
-        near_other_chunk = np.minimum(pos[pairs.right] - pos[0], pos[-1] - pos[pairs.left]) <= max_distance
-        keep = within_own_span | near_other_chunk
-    return {
-        "first": left.field("place").take(pairs.left[keep]),
-        "last": right.field("place").take(pairs.right[keep]),
-        "distance": pairs.distance[keep],
-        "evidence": evidence[keep],
-    }
-
-
-def candidate_spans(variants: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``first, last, distance`` of the candidates, by the ``place`` of their ends.
-
-    Two running sums, each over the partners of one variant, add up the evidence within every span.
-    """
-    pairs = measure_pairs(
-        variants,
-        max_distance,
-        lambda left, right, nearby: _relevant_evidence(left, right, nearby, max_distance),
-        "first bigint, last bigint, distance bigint, evidence int",
-    )
-    running = "ROWS UNBOUNDED PRECEDING"
+
+def _spans_from_pairs(pairs: DataFrame, rules: PairRules) -> DataFrame:
+    """The candidates of crowded windows. Two running sums, each over one variant's partners, add up every span."""
+    along = "PARTITION BY chrom, window, first ORDER BY bp2, last ROWS UNBOUNDED PRECEDING"
+    back = "PARTITION BY chrom, window, last ORDER BY bp1 DESC, first DESC ROWS UNBOUNDED PRECEDING"
     return (
-        pairs.selectExpr("*", f"sum(evidence) OVER (PARTITION BY first ORDER BY last {running}) AS from_first")
-        .selectExpr("*", f"sum(from_first) OVER (PARTITION BY last ORDER BY first DESC {running}) AS inside")
-        .where("evidence > 0 AND inside >= 0")
-        .select("first", "last", "distance")
+        pairs.selectExpr("*", f"sum(evidence) OVER ({along}) AS from_first")
+        .selectExpr("*", f"sum(from_first) OVER ({back}) AS within_span")
+        .where(f"evidence > 0 AND within_span >= 0 AND bp1 div {rules.window_length} = window")
+        .withColumn("kind", F.lit("span"))
+        .select(*pairs.columns)
     )
 
 
-def _settle(spans: DataFrame, length: int, shift: int) -> DataFrame:
-    def settle(key: tuple, rows: pa.Table) -> pa.Table:
-        start = key[0].as_py() * length - shift
-        return linkage.settle_spans(rows, start, start + length)
+def _settle_windows(undecided: DataFrame, rules: PairRules, shift: int) -> DataFrame:
+    length, max_distance = rules.window_length, rules.max_distance
 
-    stretches = f"explode(sequence((first + {shift}) div {length}, (last + {shift}) div {length})) AS stretch"
-    return (
-        spans.selectExpr("*", stretches)
-        .groupBy("stretch")
-        .applyInArrow(settle, "first bigint, last bigint, distance bigint, taken boolean")
-    )
+    def run(key: tuple, findings: pa.Table) -> pa.Table:
+        start = key[1].as_py() * length - shift
+        return with_window(key, settle(findings.drop_columns(["chrom", "window"]), start + max_distance))
 
+    shifted = spread(undecided.withColumn("window", F.expr(f"(bp1 + {shift}) div {length}")), "chrom", "window")
+    return shifted.groupBy("chrom", "window").applyInArrow(run, f"chrom string, window bigint, {FINDINGS}")
 
-def choose_spans(candidates: DataFrame) -> DataFrame:
-    """``first, last`` of the candidates that a longest-first choice without overlaps takes.
 
-    Stretches of the genome are settled in parallel. Spans whose fate hangs on a neighbouring stretch stay open
-    for the next pass, which moves the borders by half a stretch. Two passes nearly always suffice.
-    """
-    spans = candidates.selectExpr("first", "last", "distance", "false AS taken")
-    spans, measured = materialize_with(spans, longest="coalesce(max(last - first + 1), 0)")
-    length = max(VARIANTS_PER_STRETCH, 4 * measured["longest"])
-    while True:
-        settled = _settle(_settle(spans, length, 0), length, length // 2)
-        spans, measured = materialize_with(settled, n_open="count_if(NOT taken)")
-        if not measured["n_open"]:
-            return spans.select("first", "last")
+def _partition_variants(genotypes: Genotypes, rules: PairRules) -> DataFrame:
+    """Findings that name every common variant once: within a ``block``, or else as a single variant."""
+    sizes = {"n_pairs": "count_if(kind = 'pair')", "n_spans": "count_if(kind = 'span')"}
+    findings, left_open = materialize_with(map_tiles(genotypes, rules, examine, FINDINGS), **sizes)
+    decided = []
+    while any(left_open.values()):
+        decided.append(findings.where("kind IN ('block', 'outside')"))
+        undecided = findings.where("kind IN ('span', 'variant')")
+        if left_open["n_pairs"]:
+            undecided = undecided.union(_spans_from_pairs(findings.where("kind = 'pair'"), rules))
+        shift = len(decided) % 2 * rules.window_length // 2
+        findings, left_open = materialize_with(_settle_windows(undecided, rules, shift), **sizes)
+    return reduce(DataFrame.union, decided, findings)
 
 
-def haplotype_blocks(variants: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``chrom, bp1, bp2, kb, n_variants, variant_ids`` per block of common variants; the ids are an array."""
-    spans = choose_spans(candidate_spans(variants, max_distance))
-    members = spans.selectExpr("first AS block", "explode(sequence(first, last)) AS place")
-    return _describe(members.join(variants.select("place", "chrom", "pos", "variant_id"), "place"))
+def _with_sizes(blocks: DataFrame) -> DataFrame:
+    kb, n_variants = "(bp2 - bp1 + 1) / 1000 AS kb", "size(variant_ids) AS n_variants"
+    return blocks.selectExpr("chrom", "bp1", "bp2", kb, n_variants, "variant_ids")
 
 
-def block_details(blocks: DataFrame, variants: DataFrame) -> DataFrame:
-    """The columns of :func:`haplotype_blocks` for blocks of which only the ``variant_ids`` are known."""
-    members = blocks.selectExpr("variant_ids[0] AS block", "explode(variant_ids) AS variant_id")
-    return _describe(members.join(variants, "variant_id"))
+def haplotype_blocks(genotypes: Genotypes, rules: PairRules = PairRules()) -> DataFrame:
+    """``chrom, bp1, bp2, kb, n_variants, variant_ids`` per block; the ids are an array in genome order."""
+    return _with_sizes(_partition_variants(genotypes, rules).where("kind = 'block'"))
 
 
-def _describe(members: DataFrame) -> DataFrame:
-    return (
-        members.groupBy("block", "chrom")
-        .agg(
-            F.expr("min(pos) AS bp1"),
-            F.expr("max(pos) AS bp2"),
-            F.expr("(max(pos) - min(pos) + 1) / 1000 AS kb"),
-            F.expr("int(count(*)) AS n_variants"),
-            F.expr("sort_array(collect_list(struct(pos, variant_id))).variant_id AS variant_ids"),
-        )
-        .drop("block")
+def block_details(blocks: DataFrame, variants: DataFrame) -> DataFrame:
+    """The columns of :func:`haplotype_blocks` for blocks of which only the ``variant_ids`` are known."""
+    members = blocks.selectExpr("variant_ids[0] AS tag", "explode(variant_ids) AS variant_id")
+    bounds = (
+        members.join(variants, "variant_id")
+        .groupBy("tag", "chrom")
+        .agg(F.expr("min(pos) AS bp1"), F.expr("max(pos) AS bp2"))
     )
+    return _with_sizes(blocks.selectExpr("variant_ids[0] AS tag", "variant_ids").join(bounds, "tag"))
 
 
 def block_tags(blocks: DataFrame) -> DataFrame:
@@ -116,13 +87,11 @@ def block_tags(blocks: DataFrame) -> DataFrame:
     return blocks.selectExpr("chrom", "variant_ids[0] AS variant_id")
 
 
-def tag_assignments(measured: DataFrame, common: DataFrame, blocks: DataFrame) -> DataFrame:
+def tag_assignments(genotypes: Genotypes, rules: PairRules = PairRules()) -> DataFrame:
     """``variant_id, tag, status`` per measured id: ``tag``, ``member``, ``outside`` or ``ineligible``."""
-    members = blocks.selectExpr("variant_ids[0] AS tag", "explode(variant_ids) AS variant_id")
+    common = _partition_variants(genotypes, rules).selectExpr(
+        "explode(coalesce(variant_ids, array(first))) AS variant_id", "variant_ids[0] AS tag", "true AS eligible"
+    )
     status = """CASE WHEN tag = variant_id THEN 'tag' WHEN tag IS NOT NULL THEN 'member'
                      WHEN eligible THEN 'outside' ELSE 'ineligible' END AS status"""
-    return (
-        measured.join(common.selectExpr("variant_id", "true AS eligible"), "variant_id", "left")
-        .join(members, "variant_id", "left")
-        .selectExpr("variant_id", "tag", status)
-    )
+    return measured_ids(genotypes.map_lines).join(common, "variant_id", "left").selectExpr("variant_id", "tag", status)

@@ -7,46 +7,55 @@ calls, are what gets shuffled: calls are expanded only in the last stage, and su
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snpwinnow.functions.genotype import Coding, dosage
-from snpwinnow.kernels import tally
-from snpwinnow.scratch import materialize
-from snpwinnow.session import task_count
+from snpwinnow.functions.genotype import Coding, dosage, has_short_tokens
+from snpwinnow.kernels.pages import count_genotypes, find_carriers
+from snpwinnow.operators.numbering import number_rows
+from snpwinnow.session import broadcast_if_small, spread
+
+VARIANT_KEY = ["shard", "ordinal"]
+PAGE_KEY = ["shard", "first_ordinal"]
 
 VARIANTS_PER_PAGE = 1024
 
-# A page's lines are summarised together, up to this many; a larger cohort is spread over several tasks.
-LINES_PER_TASK = 4096
+# The same page of up to this many samples goes to one task; a larger cohort is spread over several.
+SAMPLES_PER_STRIPE = 2048
 
 
-def _pages(lines: DataFrame) -> DataFrame:
+def cut_pages(lines: DataFrame) -> DataFrame:
     """Replace ``tokens`` by ``first_ordinal, page``, a row per page."""
-    pages = f"""if(tokens IS NULL OR octet_length(tokens) < {4 * VARIANTS_PER_PAGE},
+    pages = f"""if(octet_length(tokens) < {4 * VARIANTS_PER_PAGE},
                    array(tokens),
                    regexp_extract_all(tokens, '[^ ]++(?: [^ ]++){{1,{2 * VARIANTS_PER_PAGE - 1}}}+', 0))"""
-    return (
-        lines.selectExpr("*", f"posexplode({pages}) AS (first_ordinal, page)")
-        .withColumn("first_ordinal", F.expr(f"first_ordinal * {VARIANTS_PER_PAGE}L"))
-        .drop("tokens")
+    return lines.selectExpr("*", f"posexplode({pages}) AS (page_no, page)").selectExpr(
+        "* EXCEPT (tokens, page_no)", f"page_no * {VARIANTS_PER_PAGE}L AS first_ordinal"
     )
 
 
+def on_pages(variants: DataFrame) -> DataFrame:
+    """Replace ``ordinal`` by the ``first_ordinal`` of the variant's page and its ``place`` on that page."""
+    place = f"ordinal % {VARIANTS_PER_PAGE}"
+    return variants.selectExpr("* EXCEPT (ordinal)", f"ordinal - {place} AS first_ordinal", f"int({place}) AS place")
+
+
 def decode_calls(lines: DataFrame, variants: DataFrame) -> DataFrame:
-    """The call ``a1, a2`` of every line at each of its shard's ``variants``; null if the line has no ``tokens``.
+    """The call ``a1, a2`` of every line at each of its shard's ``variants``.
 
     ``variants`` has ``shard, ordinal``; its other columns, and those of the lines, are passed on.
     """
-    carried = ", ".join(name for name in variants.columns if name not in ("shard", "ordinal"))
-    wanted = variants.groupBy("shard", F.expr(f"ordinal - ordinal % {VARIANTS_PER_PAGE} AS first_ordinal")).agg(
-        F.expr(f"collect_list(struct(int(ordinal % {VARIANTS_PER_PAGE}) * 2 AS token_no, {carried})) AS wanted")
-    )
+    carried = ", ".join(name for name in variants.columns if name not in VARIANT_KEY)
+    wanted = on_pages(variants).groupBy(*PAGE_KEY).agg(F.expr(f"collect_list(struct(place, {carried})) AS wanted"))
+
+    def token(number: str) -> str:
+        return f"coalesce(token_list[{number}], string(substring(binary(page), 2 * ({number}) + 1, 1)))"
+
     return (
-        _pages(lines)
-        .join(wanted.hint("shuffle_hash"), ["shard", "first_ordinal"])
-        # A generator of one row makes generated code split the page once, rather than once per variant.
-        .selectExpr("*", "explode(array(split(page, ' '))) AS token_list")
+        cut_pages(lines)
+        .join(wanted.hint("shuffle_hash"), PAGE_KEY)
+        # Tokens of one byte are read in place. A generator of one row splits other pages once, not once per variant.
+        .selectExpr("*", f"explode(array(if({has_short_tokens('page')}, NULL, split(page, ' ')))) AS token_list")
         .selectExpr("*", "inline(wanted)")
-        .selectExpr("*", "token_list[token_no] AS a1", "token_list[token_no + 1] AS a2")
-        .drop("first_ordinal", "page", "wanted", "token_list", "token_no")
+        .selectExpr("*", f"{token('2 * place')} AS a1", f"{token('2 * place + 1')} AS a2")
+        .drop("first_ordinal", "page", "wanted", "token_list", "place")
     )
 
 
@@ -56,36 +65,34 @@ def encode_dosages(lines: DataFrame, counted: DataFrame, coding: Coding = "order
     return calls.withColumn("dosage", dosage(coding)).drop("a1", "a2", "allele")
 
 
-def _neighbouring_pages(lines: DataFrame) -> DataFrame:
-    """Pages, laid out so that the same page of many samples falls into one Arrow batch."""
-    salt = F.expr(f"line_no div {LINES_PER_TASK}")
-    return (
-        _pages(lines)
-        .repartition(task_count(lines.sparkSession), "shard", "first_ordinal", salt)
-        .sortWithinPartitions("shard", "first_ordinal")
-        .drop("line_no", "sample_id")
-    )
+def _in_stripes(pages: DataFrame, number: str, *order: str) -> DataFrame:
+    """Lay pages out so that the same page of a stripe of lines, by their ``number``, is read in a row."""
+    striped = pages.selectExpr("*", f"{number} div {SAMPLES_PER_STRIPE} AS stripe")
+    return spread(striped, *PAGE_KEY, "stripe").sortWithinPartitions(*PAGE_KEY, *order)
 
 
 def genotype_counts(lines: DataFrame, weight: str = "1") -> DataFrame:
     """``shard, ordinal, a1, a2, n``: the summed ``weight`` of the lines that have each call.
 
-    These are partial sums: a call can have several rows, to be added up by the aggregation that follows.
+    These are partial sums, so a call can have several rows. They are partitioned by variant, and any chain of
+    aggregations per variant adds them up without another shuffle.
     """
-    pages = _neighbouring_pages(lines.withColumn("weight", F.expr(f"bigint({weight})")))
-    return pages.mapInArrow(tally.count_genotypes, "shard string, ordinal bigint, a1 string, a2 string, n bigint")
+    pages = cut_pages(lines.selectExpr("shard", "line_no", "tokens", f"bigint({weight}) AS weight"))
+    schema = "shard string, ordinal bigint, a1 string, a2 string, n bigint"
+    return spread(_in_stripes(pages, "line_no", "weight").mapInArrow(count_genotypes, schema), *VARIANT_KEY)
 
 
 def allele_carriers(lines: DataFrame, samples: DataFrame) -> DataFrame:
     """``shard, ordinal, allele, copies, carriers`` over complete calls; ``samples`` has every ``sample_id``.
 
-    ``carriers`` is the set of samples with at least one copy, as a sparse bit set: word numbers and 64-bit
-    words in turn. Such sets are united by concatenation.
+    ``carriers`` is the set of samples with at least one copy, as a sparse bit set: 64-bit word numbers and words
+    in turn. Such sets are united by concatenation.
     """
-    bits = materialize(samples.select("sample_id").distinct().withColumn("bit_no", F.monotonically_increasing_id()))
-    partial = _neighbouring_pages(lines.join(bits, "sample_id")).mapInArrow(
-        tally.find_carriers, "shard string, ordinal bigint, allele string, copies bigint, carriers array<bigint>"
-    )
-    return partial.groupBy("shard", "ordinal", "allele").agg(
-        F.expr("sum(copies) AS copies"), F.expr("flatten(collect_list(carriers)) AS carriers")
+    bits = broadcast_if_small(*number_rows(samples.select("sample_id").distinct(), [], "bit_no"))
+    pages = cut_pages(lines.join(bits, "sample_id").select("shard", "bit_no", "tokens"))
+    schema = "shard string, ordinal bigint, allele string, copies bigint, carriers binary"
+    return (
+        spread(_in_stripes(pages, "bit_no", "bit_no").mapInArrow(find_carriers, schema), *VARIANT_KEY)
+        .groupBy(*VARIANT_KEY, "allele")
+        .agg(F.expr("sum(copies) AS copies"), F.expr("listagg(carriers) AS carriers"))
     )

@@ -1,38 +1,46 @@
-"""Allele counts and frequencies."""
+"""Allele counts and frequencies, from the rows of :func:`snpwinnow.operators.genotypes.calls.genotype_counts`."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snpwinnow.operators.genotypes.calls import VARIANT_KEY
+
 
 def allele_copies(counts: DataFrame) -> DataFrame:
-    """``shard, ordinal, allele, copies`` from genotype counts; both tokens of an incomplete call count as null."""
+    """``shard, ordinal, allele, copies``; both tokens of an incomplete call count as a null allele."""
     return (
-        counts.selectExpr("shard", "ordinal", "n", "'0' IN (a1, a2) AS incomplete", "explode(array(a1, a2)) AS token")
-        .groupBy("shard", "ordinal", F.expr("if(incomplete, NULL, token) AS allele"))
+        counts.selectExpr(*VARIANT_KEY, "n", "'0' IN (a1, a2) AS incomplete", "explode(array(a1, a2)) AS token")
+        .groupBy(*VARIANT_KEY, F.expr("if(incomplete, NULL, token) AS allele"))
         .agg(F.expr("sum(n) AS copies"))
     )
 
 
-def allele_frequencies(counts: DataFrame, variants: DataFrame) -> DataFrame:
-    """``variant_id, major, minor, maf, n_alleles, n_called, n_missing`` from genotype counts.
+def summarize_alleles(counts: DataFrame) -> DataFrame:
+    """``shard, ordinal, major, minor, maf, n_alleles, n_called, n_missing``.
 
     Of two equally common alleles the alphabetically first is the minor one.
     """
-    summaries = (
+    return (
         allele_copies(counts)
-        .groupBy("shard", "ordinal")
+        .groupBy(*VARIANT_KEY)
         .agg(
             F.expr("sort_array(collect_list(if(allele IS NULL, NULL, struct(copies, allele))), false) AS ranked"),
             F.expr("sum(if(allele IS NULL, 0, copies)) div 2 AS n_called"),
             F.expr("sum(if(allele IS NULL, copies, 0)) div 2 AS n_missing"),
         )
+        .selectExpr(
+            *VARIANT_KEY,
+            "get(ranked, 0).allele AS major",
+            "get(ranked, 1).allele AS minor",
+            "try_divide(coalesce(get(ranked, 1).copies, 0), 2 * n_called) AS maf",
+            "size(ranked) AS n_alleles",
+            "n_called",
+            "n_missing",
+        )
     )
-    return summaries.join(variants, ["shard", "ordinal"]).selectExpr(
-        "variant_id",
-        "get(ranked, 0).allele AS major",
-        "get(ranked, 1).allele AS minor",
-        "try_divide(coalesce(get(ranked, 1).copies, 0), 2 * n_called) AS maf",
-        "size(ranked) AS n_alleles",
-        "n_called",
-        "n_missing",
-    )
+
+
+def allele_frequencies(counts: DataFrame, variants: DataFrame) -> DataFrame:
+    """The columns of :func:`summarize_alleles` by ``variant_id``, for the variants that have calls."""
+    names = variants.select("variant_id", *VARIANT_KEY).hint("shuffle_hash")
+    return names.join(summarize_alleles(counts), VARIANT_KEY).drop(*VARIANT_KEY)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snpwinnow.functions.genotype import single_spaced, token_count
-from snpwinnow.session import task_count
+from snpwinnow.session import spread
 
 LINE_KEY = ["shard", "line_no"]
 SAMPLE_KEY = ["shard", "sample_id"]
@@ -27,49 +27,54 @@ def check_lines(ped_lines: DataFrame, expected: DataFrame) -> DataFrame:
 
 
 def latest_lines(lines: DataFrame, *more_keys: str) -> DataFrame:
-    """``shard, sample_id, line_no, tokens`` of each sample's last line in each shard."""
+    """``shard, sample_id, line_no, tokens`` of each sample's last line in each shard.
+
+    ``repeated`` tells whether the sample has an earlier line there.
+    """
     return lines.groupBy(*SAMPLE_KEY, *more_keys).agg(
-        F.expr("max(line_no) AS line_no"), F.expr("max_by(tokens, line_no) AS tokens")
+        F.expr("max(line_no) AS line_no"),
+        F.expr("max_by(tokens, line_no) AS tokens"),
+        F.expr("min(line_no) < max(line_no) AS repeated"),
     )
 
 
-def current_lines(ped_lines: DataFrame, expected: DataFrame) -> DataFrame:
-    """``shard, sample_id, line_no, tokens`` of the current lines.
+def _latest_sound_lines(ped_lines: DataFrame, expected: DataFrame) -> DataFrame:
+    """Lines are first cut down to the last of each length, which merges repeat measurements before the shuffle.
 
-    Lines are first cut down to the last of each length, which merges repeat measurements before the shuffle.
     By the time of the join, adaptive execution then knows whether ``expected`` is small enough to broadcast.
     """
     lengths = expected.withColumnRenamed("n_expected", "n_tokens")
-    latest = latest_lines(_tokenized(ped_lines), "n_tokens")
-    return latest.join(lengths, ["shard", "n_tokens"], "left_semi").drop("n_tokens")
+    return latest_lines(_tokenized(ped_lines), "n_tokens").join(lengths, ["shard", "n_tokens"], "left_semi")
+
+
+def current_lines(ped_lines: DataFrame, expected: DataFrame) -> DataFrame:
+    """``shard, sample_id, line_no, tokens`` of the current lines."""
+    return _latest_sound_lines(ped_lines, expected).select(*SAMPLE_KEY, "line_no", "tokens")
 
 
-def line_statuses(ped_lines: DataFrame, expected: DataFrame) -> DataFrame:
-    """``shard, line_no, sample_id, n_tokens, n_expected, status`` per distinct line."""
-    columns = [*LINE_KEY, "sample_id", "n_tokens", "n_expected"]
-    lines = check_lines(ped_lines, expected).select(*columns, "fault").distinct()
-    last = lines.groupBy(*SAMPLE_KEY).agg(F.expr("max(line_no) FILTER (WHERE fault IS NULL) AS current_no"))
-    status = "coalesce(fault, if(line_no = current_no, 'current', 'superseded')) AS status"
-    return lines.join(last, SAMPLE_KEY).selectExpr(*columns, status)
+def classify_lines(ped_lines: DataFrame, expected: DataFrame) -> DataFrame:
+    """The distinct lines with ``n_tokens, n_expected`` and a ``status``: their fault, ``superseded`` or ``current``."""
+    replacing = _latest_sound_lines(ped_lines, expected).where("repeated")
+    status = "coalesce(fault, if(line_no < current_no, 'superseded', 'current')) AS status"
+    return (
+        check_lines(ped_lines.dropDuplicates(LINE_KEY), expected)
+        .join(replacing.selectExpr(*SAMPLE_KEY, "line_no AS current_no"), SAMPLE_KEY, "left")
+        .selectExpr(*ped_lines.columns, "n_tokens", "n_expected", status)
+    )
 
 
-def repeat_concordance(ped_lines: DataFrame, statuses: DataFrame) -> DataFrame:
+def repeat_concordance(ped_lines: DataFrame, expected: DataFrame) -> DataFrame:
     """Per sample with superseded lines, how often their calls differ from those of the current line.
 
     A place is compared only if both calls are complete, and the order within a call does not matter.
     """
-    superseded = statuses.where("status = 'superseded'")
-    replacing = statuses.where("status = 'current'").join(superseded, SAMPLE_KEY, "left_semi")
-
-    def text_of(wanted: DataFrame, name: str) -> DataFrame:
-        lines = ped_lines.join(wanted, LINE_KEY, "left_semi").select(*LINE_KEY, "sample_id", "alleles").distinct()
-        return lines.select(*SAMPLE_KEY, single_spaced("alleles").alias(name))
-
+    replacing = _latest_sound_lines(ped_lines, expected).where("repeated")
+    replacing = replacing.selectExpr(*SAMPLE_KEY, "line_no AS current_no", "tokens AS new", "n_tokens AS n_expected")
+    earlier = ped_lines.join(replacing, SAMPLE_KEY).where("line_no < current_no").dropDuplicates(LINE_KEY)
     places = (
-        text_of(superseded, "old")
-        .join(text_of(replacing, "new"), SAMPLE_KEY)
-        .repartition(task_count(ped_lines.sparkSession))
-        .selectExpr("sample_id", "inline(array(struct(split(old, ' ') AS old, split(new, ' ') AS new)))")
+        _tokenized(spread(earlier))
+        .where("n_tokens = n_expected")
+        .selectExpr("sample_id", "inline(array(struct(split(tokens, ' ') AS old, split(new, ' ') AS new)))")
         .selectExpr("*", "explode(sequence(0, size(old) - 2, 2)) AS i")
         .selectExpr(
             "sample_id",

@@ -1,41 +1,54 @@
 """Linkage disequilibrium between nearby common variants.
 
-Each variant is reduced to two bit sets of samples. Runs of consecutive variants form *chunks*, and a band join
-pairs the chunks that lie within reach of each other. A pair of chunks, a *tile*, is the unit of work: its size is
-fixed however densely the variants lie, and variant pairs are never the input of a join.
+Each variant is reduced to two bit sets of samples and sent to its *window* of the chromosome, and to the window
+before if that reaches it. A window with too many variants for one task is dealt into *chunks*, and every pair of its
+chunks is a *tile* of its own. So a task's size is bounded however densely the variants lie, and pairs of variants are
+never the input of a join.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snpwinnow.kernels import linkage
-from snpwinnow.operators.genotypes.calls import allele_carriers
+from snpwinnow.kernels.linkage import Tile, classify, d_prime_bounds, r_squared
+from snpwinnow.operators.genotypes.calls import VARIANT_KEY, allele_carriers
 from snpwinnow.operators.genotypes.dataset import Genotypes
-from snpwinnow.operators.numbering import number_rows
-from snpwinnow.session import task_count
+from snpwinnow.session import spread
 
-MAX_DISTANCE = 200_000
-MIN_MAF = 0.05
-VARIANTS_PER_CHUNK = 512
+VARIANTS_PER_CHUNK = 1024
 
-COUNT_COLUMNS = [f"n{first}{second}" for first in range(3) for second in range(3)]
+# A window is this many times as long as a pair can be, so that few variants belong to two.
+REACHES_PER_WINDOW = 12
 
-# Turns the two chunks of a tile and their pairs into output columns.
-Measure = Callable[[pa.StructArray, pa.StructArray, linkage.Pairs], dict]
+LD_CLASSES = ("uninformative", "strong", "recombinant")
 
+_COUNT_COLUMNS = [f"n{first}{second}" for first in range(3) for second in range(3)]
 
-def common_variants(genotypes: Genotypes, min_maf: float = MIN_MAF) -> DataFrame:
-    """``place, chrom, pos, variant_id, major, minor`` of the placed variants with two alleles, neither rare.
 
-    ``place`` numbers them along the genome. ``major`` and ``minor`` are the carriers of the two alleles.
+@dataclass(frozen=True)
+class PairRules:
+    """Which variants are paired: those with a minor allele of at least ``min_maf``, up to ``max_distance`` apart."""
+
+    max_distance: int = 200_000
+    min_maf: float = 0.05
+
+    @property
+    def window_length(self) -> int:
+        return REACHES_PER_WINDOW * max(self.max_distance, 1)
+
+
+def common_variants(genotypes: Genotypes, min_maf: float) -> DataFrame:
+    """``chrom, pos, variant_id, major, minor`` of the placed variants with two alleles, neither rare.
+
+    ``major`` and ``minor`` are the carriers of the two alleles.
     """
     biallelic = (
         allele_carriers(genotypes.lines, genotypes.ped_lines)
-        .groupBy("shard", "ordinal")
+        .groupBy(*VARIANT_KEY)
         .agg(
             F.expr("count(*) AS n_alleles"),
             F.expr("min(copies) / sum(copies) AS maf"),
@@ -44,108 +57,82 @@ def common_variants(genotypes: Genotypes, min_maf: float = MIN_MAF) -> DataFrame
         )
         .where(f"n_alleles = 2 AND maf >= {min_maf}D")
     )
-    common = biallelic.join(genotypes.variants.where("pos > 0").hint("shuffle_hash"), ["shard", "ordinal"])
-    order = ["chrom", "pos", "variant_id"]
-    return number_rows(common.select(*order, "major", "minor"), order, "place")[0]
+    placed = genotypes.variants.where("pos > 0").hint("shuffle_hash")
+    return biallelic.join(placed, VARIANT_KEY).select("chrom", "pos", "variant_id", "major", "minor")
 
 
-def _tiles(variants: DataFrame, max_distance: int) -> DataFrame:
-    """``chrom, left, right``: each chunk alone, with a null ``right``, and with each later chunk within reach."""
-    chunks = variants.groupBy("chrom", F.expr(f"place div {VARIANTS_PER_CHUNK} AS chunk")).agg(
-        F.expr("min(pos) AS first_pos"),
-        F.expr("max(pos) AS last_pos"),
-        F.expr("sort_array(collect_list(struct(place, pos, variant_id, major, minor))) AS members"),
-    )
-    band = max_distance + 1
-    earlier = chunks.selectExpr(
-        "chrom",
-        "chunk AS left_chunk",
-        "last_pos",
-        "members AS left",
-        f"explode(array(last_pos div {band}, last_pos div {band} + 1)) AS band",
-    ).withColumn("left", F.expr(f"filter(left, v -> last_pos - v.pos <= {max_distance})"))
-    later = chunks.selectExpr(
-        "chrom",
-        "chunk AS right_chunk",
-        "first_pos",
-        f"filter(members, v -> v.pos - first_pos <= {max_distance}) AS right",
-        f"first_pos div {band} AS band",
-    )
-    crossing = (
-        earlier.join(later.hint("merge"), ["chrom", "band"])
-        .where(f"left_chunk < right_chunk AND first_pos - last_pos <= {max_distance}")
-        .select("chrom", "left_chunk", "right_chunk", "left", "right")
-    )
-    alone = chunks.selectExpr("chrom", "chunk AS left_chunk", "members AS left")
+def _in_windows(variants: DataFrame, rules: PairRules) -> DataFrame:
+    earliest = f"greatest(pos - {rules.max_distance}, 0) div {rules.window_length}"
+    return variants.selectExpr("*", f"explode(sequence({earliest}, pos div {rules.window_length})) AS window")
+
+
+def _crowded_windows(map_lines: DataFrame, rules: PairRules) -> DataFrame:
+    """``chrom, window, n_chunks`` of the windows that the maps give more variants than one chunk takes."""
     return (
-        crossing.unionByName(alone, allowMissingColumns=True)
-        .repartition(task_count(variants.sparkSession), "left_chunk", "right_chunk")
-        .select("chrom", "left", "right")
+        _in_windows(map_lines.where("pos > 0"), rules)
+        .groupBy("chrom", "window")
+        .agg(F.expr(f"int(ceil(approx_count_distinct(variant_id, 0.1) / {VARIANTS_PER_CHUNK})) AS n_chunks"))
+        .where("n_chunks > 1")
     )
 
 
-def measure_pairs(variants: DataFrame, max_distance: int, measure: Measure, schema: str) -> DataFrame:
-    """``chrom`` and the columns that ``measure`` makes of the nearby pairs in each tile."""
+def map_tiles(genotypes: Genotypes, rules: PairRules, measure: Callable[[Tile], pa.Table], schema: str) -> DataFrame:
+    """``chrom, window`` and the columns that ``measure`` makes of each tile."""
+    length, max_distance = rules.window_length, rules.max_distance
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chrom, first, second in zip(*batch.columns):
-                left = first.values
-                right = second.values if second.is_valid else left
-                rows = pa.record_batch(measure(left, right, linkage.nearby_pairs(left, right, max_distance)))
-                yield rows.add_column(0, "chrom", pa.repeat(chrom, len(rows)))
+    def run(key: tuple, variants: pa.Table) -> pa.Table:
+        _, window, n_chunks, left, right = (value.as_py() for value in key)
+        ordered = variants.sort_by([("pos", "ascending"), ("variant_id", "ascending")])
+        tile = Tile(ordered, window * length, (window + 1) * length, max_distance, left == right, n_chunks == 1)
+        return with_window(key, measure(tile))
 
-    return _tiles(variants, max_distance).mapInArrow(scan, f"chrom string, {schema}")
+    tile_key = ["chrom", "window", "n_chunks", "left", "right"]
+    members = (
+        _in_windows(common_variants(genotypes, rules.min_maf), rules)
+        .join(_crowded_windows(genotypes.map_lines, rules), ["chrom", "window"], "left")
+        .fillna({"n_chunks": 1})
+        .selectExpr("*", "pmod(hash(variant_id), n_chunks) AS chunk", "explode(sequence(0, n_chunks - 1)) AS partner")
+        .selectExpr("*", "least(chunk, partner) AS left", "greatest(chunk, partner) AS right")
+    )
+    return spread(members, *tile_key).groupBy(*tile_key).applyInArrow(run, f"chrom string, window bigint, {schema}")
 
 
-def _names(left: pa.StructArray, right: pa.StructArray, pairs: linkage.Pairs) -> dict:
-    return {"v1": left.field("variant_id").take(pairs.left), "v2": right.field("variant_id").take(pairs.right)}
+def with_window(key: tuple, rows: pa.Table) -> pa.Table:
+    """Lead the result of a group with the ``chrom`` and ``window`` that its key starts with."""
+    chrom, window = (pa.repeat(value, len(rows)) for value in key[:2])
+    return rows.add_column(0, "chrom", chrom).add_column(1, "window", window)
 
 
-def pair_counts(variants: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``v1, v2, chrom, distance, n, counts, r2`` for the nearby pairs of :func:`common_variants`.
+def pair_counts(genotypes: Genotypes, rules: PairRules = PairRules()) -> DataFrame:
+    """``v1, v2, chrom, distance, n, counts, r2`` for the nearby pairs of common variants.
 
     ``counts`` lists the samples with the dosages 00, 01, ... 22, and ``r2`` is their squared correlation.
     """
 
-    def measure(left: pa.StructArray, right: pa.StructArray, pairs: linkage.Pairs) -> dict:
-        cells = dict(zip(COUNT_COLUMNS, np.ascontiguousarray(pairs.counts.reshape(-1, 9).T)))
-        return {**_names(left, right, pairs), "distance": pairs.distance, **cells}
+    def measure(tile: Tile) -> pa.Table:
+        pairs, pos = tile.pairs(), tile.variants["pos"].to_numpy()
+        cells = dict(zip(_COUNT_COLUMNS, pairs.counts.reshape(-1, 9).T.copy()))
+        distance = pos[pairs.last] - pos[pairs.first]
+        return pa.table({**tile.names(pairs), "distance": distance, "r2": r_squared(pairs.counts), **cells})
 
-    def moment(x_power: int, y_power: int) -> str:
-        return "(" + " + ".join(f"{x**x_power * y**y_power} * n{x}{y}" for x in range(3) for y in range(3)) + ")"
-
-    schema = "v1 string, v2 string, distance bigint, " + ", ".join(f"{name} bigint" for name in COUNT_COLUMNS)
-    covariance = f"n * {moment(1, 1)} - x * y"
-    variances = f"double(n * {moment(2, 0)} - x * x) * (n * {moment(0, 2)} - y * y)"
-    return (
-        measure_pairs(variants, max_distance, measure, schema)
-        .selectExpr("*", f"{moment(0, 0)} AS n", f"{moment(1, 0)} AS x", f"{moment(0, 1)} AS y")
-        .selectExpr(
-            "v1",
-            "v2",
-            "chrom",
-            "distance",
-            "n",
-            f"concat_ws(',', {', '.join(COUNT_COLUMNS)}) AS counts",
-            f"try_divide(pow({covariance}, 2), {variances}) AS r2",
-        )
-    )
+    schema = "v1 string, v2 string, distance bigint, r2 double, " + ", ".join(f"{n} bigint" for n in _COUNT_COLUMNS)
+    total, listed = " + ".join(_COUNT_COLUMNS), f"concat_ws(',', {', '.join(_COUNT_COLUMNS)})"
+    pairs = map_tiles(genotypes, rules, measure, schema)
+    return pairs.selectExpr("v1", "v2", "chrom", "distance", f"{total} AS n", f"{listed} AS counts", "r2")
 
 
-def pairwise_ld(variants: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def pairwise_ld(genotypes: Genotypes, rules: PairRules = PairRules()) -> DataFrame:
     """``v1, v2, ci_low, ci_high, ld_class``: confidence bounds on D' in percent, wherever D' is defined."""
 
-    def measure(left: pa.StructArray, right: pa.StructArray, pairs: linkage.Pairs) -> dict:
-        low, high = bounds = linkage.d_prime_bounds(pairs.counts)
-        return {**_names(left, right, pairs), "ci_low": low, "ci_high": high, "evidence": linkage.evidence(bounds)}
+    def measure(tile: Tile) -> pa.Table:
+        pairs = tile.pairs()
+        low, high = bounds = d_prime_bounds(pairs.counts)
+        strong, recombinant = classify(bounds)
+        ld_class = pa.array(LD_CLASSES).take(strong + 2 * recombinant)
+        return pa.table({**tile.names(pairs), "ci_low": low, "ci_high": high, "ld_class": ld_class}).filter(low >= 0)
 
-    ld_class = "CASE WHEN evidence > 0 THEN 'strong' WHEN evidence < 0 THEN 'recombinant' ELSE 'uninformative' END"
-    return (
-        measure_pairs(variants, max_distance, measure, "v1 string, v2 string, ci_low int, ci_high int, evidence int")
-        .where("ci_low >= 0")
-        .selectExpr("v1", "v2", "ci_low", "ci_high", f"{ld_class} AS ld_class")
-    )
+    schema = "v1 string, v2 string, ci_low int, ci_high int, ld_class string"
+    return map_tiles(genotypes, rules, measure, schema).drop("chrom", "window")
 
 
 def ld_decay(pairs: DataFrame, band_kb: int = 10, rank_error: float = 0.002) -> DataFrame:

@@ -8,7 +8,7 @@ from snpwinnow.operators.numbering import number_lines
 
 def map_entries(map_lines: DataFrame) -> DataFrame:
     """``shard, ordinal, chrom, variant_id, cm, pos`` per distinct map line; ordinals count from 0."""
-    numbered = number_lines(map_lines.distinct(), "shard", "ordinal")
+    numbered = number_lines(map_lines, "shard", "ordinal")
     return numbered.select("shard", "ordinal", "chrom", "variant_id", "cm", "pos")
 
 
@@ -19,7 +19,7 @@ def measured_ids(map_lines: DataFrame) -> DataFrame:
 
 def measured_variants(map_lines: DataFrame) -> DataFrame:
     """``variant_id, shard, ordinal, chrom, pos`` of each named variant's first map line, where it counts."""
-    return _first_entries(map_entries(map_lines))
+    return _first_entries(number_lines(map_lines.drop("cm"), "shard", "ordinal"))
 
 
 def flag_first_entries(entries: DataFrame) -> DataFrame:
@@ -49,9 +49,7 @@ def counted_alleles(variants: DataFrame, alleles: DataFrame) -> DataFrame:
     """
     alternates = (
         alleles.where("alt_allele IS NOT NULL")
-        .select("variant_id", "alt_allele")
-        .distinct()
         .groupBy("variant_id")
-        .agg(F.expr("min(alt_allele) AS allele"), F.expr("int(count(*)) AS n_alts"))
+        .agg(F.expr("min(alt_allele) AS allele"), F.expr("int(count(DISTINCT alt_allele)) AS n_alts"))
     )
     return variants.select("variant_id", "shard", "ordinal").join(alternates, "variant_id")

@@ -1,11 +1,17 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snpwinnow.operators.network.graph import DISEASE_LAYER, Network, in_layers
 from snpwinnow.scratch import materialize, materialize_with
 
+# A contracted graph of at most this many pairs is not worth further levels of Spark jobs.
+LAST_PAIRS = 100_000
+
 
 def _simple(pairs: DataFrame) -> tuple[DataFrame, int]:
     distinct = pairs.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
@@ -23,6 +29,23 @@ def _leaders(pairs: DataFrame, level: int) -> DataFrame:
     )
 
 
+def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``leader, label`` for the ends of a few pairs, by union-find."""
+    parents = {}
+
+    def root(name: str) -> str:
+        while parents.setdefault(name, name) != name:
+            parents[name] = parents[parents[name]]
+            name = parents[name]
+        return name
+
+    for batch in batches:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            parents[root(a)] = root(b)
+    if parents:
+        yield pa.record_batch({"leader": list(parents), "label": [root(name) for name in parents]})
+
+
 def label_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add ``label`` to nodes with an ``id``; two nodes share it exactly if a path of ``a, b`` pairs joins them.
 
@@ -31,14 +54,14 @@ def label_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     levels = []
     pairs, n_pairs = _simple(pairs)
-    while n_pairs:
+    while not levels or n_pairs > LAST_PAIRS:
         leaders = materialize(_leaders(pairs, len(levels)))
         levels.append(leaders)
         for end in ("a", "b"):
             pairs = pairs.join(leaders.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("leader", end)
         pairs, n_pairs = _simple(pairs)
 
-    labels = nodes.selectExpr("id AS leader", "id AS label").limit(0)
+    labels = pairs.coalesce(1).mapInArrow(_unite, "leader string, label string")
     for leaders in reversed(levels):
         labels = leaders.join(labels, "leader", "left").selectExpr("id AS leader", "coalesce(label, leader) AS label")
     labelled = nodes.join(labels.withColumnRenamed("leader", "id"), "id", "left")

@@ -11,6 +11,7 @@ from snpwinnow.operators.numbering import number_rows
 
 GENE_LAYERS = ("ppi", "pathway", "coexpression")
 DISEASE_LAYER = "disease"
+VARIANT_LAYER_NO = -1
 
 
 def in_layers(edges: DataFrame, layers: Sequence[str]) -> DataFrame:
@@ -104,12 +105,14 @@ class Network:
     """Rows shaped like the tables ``network_edges`` and ``gene_diseases``.
 
     Every gene has a copy in each gene layer, whether or not it has an edge there. Gene layers are numbered from 1,
-    and diseases stand in layer 0.
+    and diseases stand in layer 0. ``variants`` may add a layer of variants, as made by
+    :func:`snpwinnow.operators.network.variants.variant_layer`.
     """
 
     edges: DataFrame
     relation: DataFrame
     gene_layers: Sequence[str] = GENE_LAYERS
+    variants: DataFrame | None = None
 
     @cached_property
     def genes(self) -> DataFrame:
@@ -161,6 +164,14 @@ class Network:
         copies = self.genes.selectExpr("gene AS node", self.copies("layer"))
         return copies.union(self.diseases.selectExpr("disease", "0"))
 
+    def mentions(self) -> DataFrame:
+        """``node, n_rows``: how many input rows have each name, which is a cheap bound on its neighbours."""
+        ends = self.edges.select("src", "dst").union(self.relation.select("hgnc_symbol", "mim_morbid"))
+        if self.variants is not None:
+            ends = ends.union(self.variants.select("src", "dst"))
+        names = ends.selectExpr("explode(array(src, dst)) AS node").where("node IS NOT NULL")
+        return names.groupBy("node").agg(F.expr("count(*) AS n_rows"))
+
     def arcs(self) -> DataFrame:
         """``src, src_layer, dst, dst_layer, kind, weight``: every connection, in both directions.
 
@@ -175,13 +186,19 @@ class Network:
             .where("src_layer != dst_layer")
             .selectExpr("gene", "src_layer", "gene", "dst_layer", "'copy'", f"1D / {max(len(self.gene_layers) - 1, 1)}")
         )
-        return (
+        arcs = (
             edges.selectExpr("src", "layer AS src_layer", "dst", "layer AS dst_layer", "'edge' AS kind", "1D AS weight")
             .union(coupling)
-            .union(self.link_arcs(self.links.selectExpr("gene", "disease AS node"), 0))
+            .union(self._link_arcs(self.links.selectExpr("gene", "disease AS node"), 0))
         )
-
-    def link_arcs(self, links: DataFrame, layer: int) -> DataFrame:
+        if self.variants is None:
+            return arcs
+        contacts = self.variants.where("kind = 'contact'").withColumn("layer", F.lit(VARIANT_LAYER_NO))
+        links = self.variants.where("kind = 'link'").selectExpr("dst AS gene", "src AS node")
+        arcs = arcs.union(contacts.selectExpr("src", "layer", "dst", "layer", "'edge'", "weight"))
+        return arcs.union(self._link_arcs(links, VARIANT_LAYER_NO))
+
+    def _link_arcs(self, links: DataFrame, layer: int) -> DataFrame:
         """Arcs both ways between every copy of each ``gene`` and its ``node`` in the given layer."""
         ends = f"stack(2, gene, layer, node, {layer}, node, {layer}, gene, layer) AS (src, src_layer, dst, dst_layer)"
         return links.selectExpr("*", self.copies("layer")).selectExpr(ends, "'link' AS kind", "1D AS weight")

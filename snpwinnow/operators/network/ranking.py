@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snpwinnow.operators.network.graph import DISEASE_LAYER, Network, in_layers, undirected
-from snpwinnow.operators.network.transitions import StateGraph, WalkParameters
-from snpwinnow.operators.network.walk import Walk, random_walk, significant_digits
+from snpwinnow.operators.network.transitions import WalkParameters
+from snpwinnow.operators.network.walk import TOLERANCE, Walk, WalkGraph, random_walk, significant_digits
 from snpwinnow.operators.numbering import running_total
 from snpwinnow.scratch import materialize_with
 
 RUNS_PER_WALK = 16
+SCORE_TOLERANCE = 5e-11
 
 # Genes are ordered by this many significant digits of their score, so that true ties go by name.
 RANKING_DIGITS = 6
 _RANKING_ACCURACY = 1e-7
-_FIRST_TOLERANCE = 1e-13
 
 # Up to this k, Spark cuts each task's rows to the best k before they meet in one window.
 _LIMIT_PUSHDOWN = 1000
@@ -84,18 +84,16 @@ def _union(parts: list[DataFrame], like: DataFrame, schema: str) -> DataFrame:
 
 def walk_scores(network: Network, runs: DataFrame, checked: DataFrame) -> DataFrame:
     """``run_id, kind, node, score`` of every gene and disease, for the runs that :func:`validate_runs` accepted."""
-    graph = StateGraph.of(network)
-    parts = [random_walk(graph, _starts(runs), batch) for batch in _accepted_batches(runs, checked)]
-    return _union(parts, runs, "run_id bigint, kind string, node string, score double")
+    graph = WalkGraph.of(network)
+    parts = [random_walk(graph, _starts(runs), batch, SCORE_TOLERANCE) for batch in _accepted_batches(runs, checked)]
+    return _union(parts, runs, "run_id bigint, kind string, node string, score double").drop("is_start")
 
 
 def rank_genes(network: Network, runs: DataFrame, checked: DataFrame) -> DataFrame:
     """``run_id, gene, gene_rank, score, is_start``: the ``k`` best genes of each accepted run."""
-    graph = StateGraph.of(network)
+    graph = WalkGraph.of(network)
     parts = [closest_genes(graph, _starts(runs), batch) for batch in _accepted_batches(runs, checked)]
-    ranking = _union(parts, runs, "run_id bigint, gene string, gene_rank int, score double")
-    started = start_nodes(runs).selectExpr("run_id", "node AS gene", "true AS is_start")
-    return ranking.join(started, ["run_id", "gene"], "left").fillna({"is_start": False})
+    return _union(parts, runs, "run_id bigint, gene string, gene_rank int, score double, is_start boolean")
 
 
 def top_genes(scores: DataFrame, runs: Mapping[int, WalkParameters]) -> DataFrame:
@@ -106,21 +104,21 @@ def top_genes(scores: DataFrame, runs: Mapping[int, WalkParameters]) -> DataFram
         place = "row_number() OVER (PARTITION BY run_id ORDER BY negated, gene) AS gene_rank"
         ranked = rounded.selectExpr("*", place).where(f"gene_rank <= {greatest_k}")
     else:
-        ranked = running_total(rounded, ["run_id"], "floor(-1000 * ln(-negated))", ["negated", "gene"], "1", "gene_rank")
-        ranked = ranked.withColumn("gene_rank", F.expr("try_cast(gene_rank + 1 AS int)"))
+        ranked = running_total(rounded, ["run_id"], "floor(-1000 * ln(-negated))", ["negated", "gene"], "1", "n_better")
+        ranked = ranked.selectExpr(*rounded.columns, "try_cast(n_better + 1 AS int) AS gene_rank")
     own_k = " ".join(f"WHEN {run_id} THEN {run.k}" for run_id, run in runs.items())
     return ranked.where(f"gene_rank <= CASE run_id {own_k} END").drop("negated")
 
 
 def closest_genes(
-    graph: StateGraph, starts: DataFrame, runs: Mapping[int, WalkParameters], excluded: DataFrame | None = None
+    graph: WalkGraph, starts: DataFrame, runs: Mapping[int, WalkParameters], excluded: DataFrame | None = None
 ) -> DataFrame:
     """``run_id, gene, gene_rank, score``: each run's ``k`` best genes, apart from the ``excluded`` ones.
 
     A ranking needs relative accuracy, however small its last score is. So the walk goes on until its error is
     negligible beside that score, and for as long as a short ranking can still gain genes.
     """
-    tolerance = _FIRST_TOLERANCE
+    tolerance = TOLERANCE
     with Walk(graph, starts, runs) as walk:
         while True:
             walk.advance(tolerance)
@@ -134,7 +132,7 @@ def closest_genes(
             if walk.spreading and measured["n_genes"] < sum(run.k for run in runs.values()):
                 tolerance = min(tolerance, walk.error * _RANKING_ACCURACY)
             elif walk.error <= tolerance:
-                return best.select("run_id", "gene", "gene_rank", "score")
+                return best.select("run_id", "gene", "gene_rank", "score", "is_start")
 
 
 def top_subnetwork(network: Network, ranking: DataFrame) -> DataFrame:

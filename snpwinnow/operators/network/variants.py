@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from snpwinnow.operators.network.graph import layer_masks
 from snpwinnow.operators.numbering import number_rows
 from snpwinnow.scratch import materialize
-from snpwinnow.session import task_count
+from snpwinnow.session import spread
 
 
 def contact_pairs(contacts: DataFrame, variants: DataFrame) -> DataFrame:
@@ -51,11 +51,13 @@ def candidate_pairs(variant_genes: DataFrame, edges: DataFrame, contacts: DataFr
     Pairs are reached along edges and contacts only, so the work follows the size of the answer.
     """
     variant_genes = materialize(variant_genes.select("variant_id", "gene").distinct())
-    interacting = (
+    half_expanded = (
         layer_masks(edges)
         .join(variant_genes.selectExpr("gene AS dst"), "dst", "left_semi")
         .join(variant_genes.selectExpr("gene AS src", "variant_id AS a"), "src")
-        .repartition(task_count(edges.sparkSession), "a", "dst")
+    )
+    interacting = (
+        spread(half_expanded, "a", "dst")
         .join(variant_genes.selectExpr("gene AS dst", "variant_id AS b"), "dst")
         .where("a != b")
         .selectExpr("least(a, b) AS v1", "greatest(a, b) AS v2", "layers")

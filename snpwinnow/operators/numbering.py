@@ -3,19 +3,25 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snpwinnow.scratch import materialize
+from snpwinnow.scratch import materialize_with
 
-# The most lines of one file that a task puts in order.
-LINES_PER_BUCKET = 1 << 16
+# The most lines of one file that a task puts in order at a time.
+LINES_PER_BUCKET = 1 << 14
 
 # monotonically_increasing_id() keeps the row within its partition in this many low bits.
 _ROW_BITS = 33
 _LONGEST_SEQUENCE = 4096
 
 
+def _sum_before(weight: str, keys: Sequence[str], order: Sequence[str]) -> str:
+    """SQL for the summed weight of the earlier rows with the same keys."""
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
+    return f"sum({weight}) OVER ({window}) - {weight}"
+
+
 def running_total(
     rows: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str], weight: str, name: str
 ) -> DataFrame:
@@ -24,36 +30,49 @@ def running_total(
     Rows come in the order of the SQL expression ``bucket``, then of ``order``. Buckets are sorted apart from
     each other; only their totals meet in one window.
     """
+    bucket_key = [*keys, "_bucket"]
     bucketed = rows.selectExpr("*", f"{bucket} AS _bucket", f"bigint({weight}) AS _weight")
-    totals = bucketed.groupBy(*keys, "_bucket").agg(F.expr("sum(_weight) AS _weight"))
-    across = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
-    within = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    offsets = totals.select(*keys, "_bucket", (F.sum("_weight").over(across) - F.col("_weight")).alias("_offset"))
+    totals = bucketed.groupBy(*bucket_key).agg(F.expr("sum(_weight) AS _weight"))
+    offsets = totals.selectExpr(*bucket_key, f"{_sum_before('_weight', keys, ['_bucket'])} AS _offset")
     return (
-        bucketed.withColumn(name, F.sum("_weight").over(within))
-        .join(offsets, [*keys, "_bucket"])
-        .withColumn(name, F.expr(f"_offset + {name} - _weight"))
-        .drop("_bucket", "_weight", "_offset")
+        bucketed.selectExpr("*", f"{_sum_before('_weight', bucket_key, order)} AS _within")
+        .join(offsets, bucket_key)
+        .selectExpr(*rows.columns, f"_offset + _within AS {name}")
     )
 
 
 def number_lines(lines: DataFrame, file_key: str, name: str) -> DataFrame:
-    """Add column ``name``: a line's place in its file, from 0 and without gaps, by distinct ``line_no``."""
-    return running_total(lines, [file_key], f"line_no div {LINES_PER_BUCKET}", ["line_no"], "1", name)
+    """The distinct lines with column ``name``: their place in their file by ``line_no``, from 0 and without gaps.
+
+    One aggregation drops the copies and gathers short runs of lines. Only files of several runs need offsets.
+    """
+    fields = ["line_no", *(column for column in lines.columns if column not in (file_key, "line_no"))]
+    runs = lines.groupBy(file_key, F.expr(f"line_no div {LINES_PER_BUCKET} AS bucket")).agg(
+        F.expr(f"collect_set(struct({', '.join(fields)})) AS run")
+    )
+    offsets = runs.selectExpr(file_key, "bucket", f"{_sum_before('size(run)', [file_key], ['bucket'])} AS offset")
+    return (
+        runs.join(offsets.where("offset > 0"), [file_key, "bucket"], "left")
+        .where(f"{file_key} IS NOT NULL AND bucket IS NOT NULL")
+        .selectExpr(file_key, "offset", "posexplode(sort_array(run)) AS (place, line)")
+        .selectExpr(file_key, "line.*", f"coalesce(offset, 0L) + place AS {name}")
+    )
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
     """Number all rows from 0 in the given order, or in any order if that is empty; also return their count.
 
-    The rows are written once, so the numbers are stable. One count per partition is collected.
+    The rows are sorted by range and written once, so the numbers are stable. One count per partition is collected.
     """
-    ordered = rows.orderBy(*order) if order else rows
-    marked = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
+    ordered = (rows.orderBy(*order) if order else rows).selectExpr("*", f"monotonically_increasing_id() AS {name}")
+    marked, measured = materialize_with(ordered, n_rows="count(*)", last_id=f"coalesce(max({name}), -1)")
+    if measured["last_id"] == measured["n_rows"] - 1:
+        return marked, measured["n_rows"]
     partition = f"int(shiftright({name}, {_ROW_BITS}))"
     sizes = dict(marked.groupBy(F.expr(partition)).count().collect())
-    offsets = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
+    offsets = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes)))]
     offset = f"array({', '.join(f'{value}L' for value in offsets)})[{partition}]"
-    return marked.withColumn(name, F.expr(f"{offset} + {name} % {1 << _ROW_BITS}")), offsets[-1]
+    return marked.withColumn(name, F.expr(f"{offset} + {name} % {1 << _ROW_BITS}")), measured["n_rows"]
 
 
 def repeat_rows(rows: DataFrame, count: str, name: str) -> DataFrame:

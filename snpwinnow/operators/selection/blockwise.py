@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from snpwinnow.kernels.design import Row
-from snpwinnow.session import task_count
+from snpwinnow.session import spread, task_count
 
 # With more tasks than this, partial results are merged in two levels.
 _FAN_IN = 64
@@ -62,11 +62,6 @@ def map_blocks(rows: DataFrame, keys: Sequence[str], function: Callable[[Row], d
     return _transform(rows, keys, schema, lambda partition: ((row, function(row)) for row in partition))
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Deal rows over all tasks by the given columns."""
-    return rows.repartition(task_count(rows.sparkSession), *columns)
-
-
 def reduce_blocks(
     rows: DataFrame,
     keys: Sequence[str],

@@ -10,9 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snpwinnow.operators.numbering import running_total
+from snpwinnow.operators.numbering import number_rows
 from snpwinnow.operators.selection.fits import STUDY_FIT
-from snpwinnow.scratch import materialize
 
 RATES = ["tpr_add", "tpr_epi", "fpr"]
 
@@ -100,16 +99,13 @@ def study_metrics(metrics: DataFrame) -> DataFrame:
 
 def selection_stability(selection: DataFrame) -> DataFrame:
     """Per variant, how many fits score it and select it, and its rank by that share; ties share a rank."""
-    variants = materialize(
-        selection.groupBy("variant_id")
-        .agg(
-            F.expr("count(*) AS n_fits"),
-            F.expr("count_if(selected) AS n_selected"),
-            F.expr("count(DISTINCT if(selected, study_id, NULL)) AS n_studies"),
-            F.expr("count_if(selected) / count(*) AS selected_share"),
-            F.expr("avg(score) AS mean_score"),
-        )
+    variants = selection.groupBy("variant_id").agg(
+        F.expr("count(*) AS n_fits"),
+        F.expr("count_if(selected) AS n_selected"),
+        F.expr("count(DISTINCT if(selected, study_id, NULL)) AS n_studies"),
+        F.expr("count_if(selected) / count(*) AS selected_share"),
+        F.expr("avg(score) AS mean_score"),
     )
-    shares = variants.groupBy("selected_share").count().selectExpr("*", "-selected_share AS descending")
-    ranks = running_total(shares, [], "floor(1024 * descending)", ["descending"], "count", "n_better")
-    return variants.join(ranks, "selected_share").selectExpr(*variants.columns, "n_better + 1 AS variant_rank")
+    placed, _ = number_rows(variants.selectExpr("*", "-selected_share AS lack"), ["lack", "variant_id"], "place")
+    ranks = placed.groupBy("selected_share").agg(F.expr("min(place) + 1 AS variant_rank"))
+    return placed.join(ranks, "selected_share").select(*variants.columns, "variant_rank")

@@ -1,11 +1,12 @@
 """Design matrices for the selectors.
 
 A *fit* is one trait over the samples that have a value for it: those of one study, or of all studies pooled. A fit
-is stored as *blocks*, rows that each hold a bounded number of samples with all variants, at a byte per cell:
+is stored as *blocks*, rows that each hold a bounded stretch of a study's sample columns, at a byte per cell:
 
 * ``variants`` and ``means``: the variant ids, and what stands in for a missing dosage of each;
-* ``codes``: a digit per cell, variant by variant, for a stretch of the study's samples in byte order of their ids;
-* ``places, sample_ids, y``: the samples of that stretch that have a value, and their values.
+* ``codes``: a digit per cell, variant by variant;
+* ``sample_ids`` and ``y``: the columns' samples and their values, null for a column that takes no part;
+* ``n_valued``: how many columns take part.
 """
 
 from collections.abc import Callable
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from snpwinnow.kernels.design import MISSING, Block, Row
 from snpwinnow.operators.numbering import number_rows, repeat_rows, running_total
 from snpwinnow.operators.selection import sheets
-from snpwinnow.operators.selection.blockwise import map_blocks, spread
+from snpwinnow.operators.selection.blockwise import map_blocks
 from snpwinnow.scratch import materialize, materialize_with
+from snpwinnow.session import spread
 
 STUDY_FIT = ["study_id", "trait_id"]
 POOLED_FIT = ["trait_id"]
@@ -32,7 +34,7 @@ CELLS_PER_BLOCK = 1 << 22
 
 def block_height(n_variants: str) -> str:
     """SQL for how many samples a block takes."""
-    return f"int(greatest(1, least({SAMPLES_PER_BLOCK}, {CELLS_PER_BLOCK} div {n_variants})))"
+    return f"int(greatest(1, least({SAMPLES_PER_BLOCK}, {CELLS_PER_BLOCK} div greatest({n_variants}, 1))))"
 
 
 class Fits(NamedTuple):
@@ -44,15 +46,9 @@ class Fits(NamedTuple):
     any_split: bool
     max_variants: int
 
-    @classmethod
-    def of(cls, blocks: DataFrame, keys: list[str]) -> "Fits":
-        stored, measured = materialize_with(
-            blocks,
-            any_alone="count_if(alone) > 0",
-            any_split="count_if(NOT alone) > 0",
-            max_variants="coalesce(max(size(means)), 0)",
-        )
-        return cls(stored, keys, **measured)
+    def stored(self) -> "Fits":
+        """The same fits, prepared once for several passes."""
+        return self._replace(blocks=materialize(self.blocks))
 
     def solve(
         self, in_one_task: Callable[[Row], dict], schema: str, across_tasks: Callable[[DataFrame], DataFrame]
@@ -60,7 +56,7 @@ class Fits(NamedTuple):
         """Solve each fit that is a single block where it lies, and hand the blocks of the others to a Spark job."""
         if self.any_split and not self.any_alone:
             return across_tasks(self.blocks)
-        small = map_blocks(spread(self.blocks.where("alone").drop("sample_ids"), *self.keys), self.keys, in_one_task, schema)
+        small = map_blocks(spread(self.blocks.where("alone"), *self.keys), self.keys, in_one_task, schema)
         return small.unionByName(across_tasks(self.blocks.where("NOT alone"))) if self.any_split else small
 
     def with_sizes(self, results: DataFrame) -> DataFrame:
@@ -70,91 +66,151 @@ class Fits(NamedTuple):
 
 def describe_fits(blocks: DataFrame, keys: list[str]) -> DataFrame:
     """The ``keys, n_samples, variants`` of each fit."""
-    return blocks.groupBy(*keys).agg(F.expr("sum(size(y)) AS n_samples"), F.expr("first(variants) AS variants"))
+    return blocks.groupBy(*keys).agg(F.expr("sum(n_valued) AS n_samples"), F.expr("first(variants) AS variants"))
 
 
 def with_offsets(blocks: DataFrame, keys: list[str]) -> DataFrame:
-    """Add the fit's ``n_samples`` and, for a fixed order of its blocks, the number of samples before each: ``start``."""
+    """Add the fit's ``n_samples`` and, for a fixed order of its blocks, the samples before each block: ``start``."""
     bucket = "pmod(xxhash64(study_id, block), 4096)"
-    sizes = blocks.selectExpr(*BLOCK_KEY, "size(y) AS size")
-    starts = running_total(sizes, keys, bucket, ["study_id", "block"], "size", "start").drop("size")
+    sizes = blocks.select(*BLOCK_KEY, "n_valued")
+    starts = running_total(sizes, keys, bucket, ["study_id", "block"], "n_valued", "start").drop("n_valued")
     return blocks.join(starts.join(describe_fits(blocks, keys).drop("variants"), keys), BLOCK_KEY)
 
 
-def _coded_lines(matrix_lines: DataFrame) -> DataFrame:
-    """``study_id, variant_id, line_no, codes, n_known, total``: each kept line as digits, with its known dosages."""
-    digit = f"coalesce({sheets.dosage_of('fields[i]')}, {MISSING})"
+def _layouts(matrix_lines: DataFrame, phenotype_lines: DataFrame) -> DataFrame:
+    """Per study with samples, how to read its two sheets together.
+
+    ``matrix`` and ``phenotype`` have the ``header_no, n_fields`` of each. For each column of the matrix,
+    ``sample_ids`` has its sample, and ``y_fields`` the phenotype field of that sample, or null if there is none or
+    the column repeats an earlier one. ``repeats`` lists the latter columns. ``n_variants`` is an estimate.
+    """
+    lines = matrix_lines.selectExpr("*", "true AS is_matrix").unionByName(
+        phenotype_lines.selectExpr("*", "false AS is_matrix")
+    )
+
+    def ids(header: str) -> str:
+        return rf"coalesce(slice(split({header}.line_text, '\t'), 2, {sheets.field_count(f'{header}.line_text')}), array())"
+
+    def shape(header: str) -> str:
+        return f"struct({header}.line_no AS header_no, {sheets.field_count(f'{header}.line_text')} AS n_fields)"
+
+    # Both headers are sorted together by sample, the phenotype fields under negative numbers. A matrix column then
+    # comes right after its sample's first phenotype field, unless it repeats an earlier column and follows that.
+    merged = f"""sort_array(concat(transform(sample_ids, (id, i) -> struct(id, i AS number)),
+                                   transform({ids('p')}, (id, i) -> struct(id, -i - 1 AS number))))"""
+    followed = "transform(merged, (c, i) -> struct(c.number, if(get(merged, i - 1).id = c.id, merged[i - 1].number, NULL) AS after))"
+    return (
+        lines.groupBy("study_id")
+        .agg(
+            F.expr("min(if(is_matrix, struct(line_no, line_text), NULL)) AS m"),
+            F.expr("min(if(is_matrix, NULL, struct(line_no, line_text))) AS p"),
+            F.expr(f"approx_count_distinct(if(is_matrix, {sheets.LABEL}, NULL), 0.2) AS n_variants"),
+        )
+        .where(r"contains(m.line_text, '\t')")
+        .selectExpr("*", f"{ids('m')} AS sample_ids")
+        .selectExpr("*", f"{merged} AS merged")
+        .selectExpr("*", f"sort_array(filter({followed}, c -> c.number >= 0)) AS columns")
+        .selectExpr(
+            "study_id",
+            f"{shape('m')} AS matrix",
+            f"{shape('p')} AS phenotype",
+            "n_variants",
+            "sample_ids",
+            "transform(columns.after, after -> if(after < 0, -after, NULL)) AS y_fields",
+            "filter(columns, c -> c.after >= 0).number AS repeats",
+        )
+    )
+
+
+def _coded_lines(matrix_lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """``study_id, variant_id, line_no, height, codes, n_known, total``: kept lines as digits, and their dosages."""
+    repeated = "array_join(transform(repeats, column -> string(substring(binary(codes), column + 1, 1))), '')"
 
     def n_cells(code: int) -> str:
-        return f"(octet_length(codes) - octet_length(replace(codes, '{code}')))"
+        every, extra = (f"octet_length({c}) - octet_length(replace({c}, '{code}'))" for c in ("codes", "repeated"))
+        return f"({every} - ({extra}))"
 
-    kept = spread(sheets.kept_lines(matrix_lines), "study_id", "label")
+    lines = sheets.data_lines(matrix_lines, layouts.select("study_id", "matrix.*", "repeats", "height"))
+    codes = f"{sheets.dosage_digits(MISSING)} AS codes"
     return (
-        sheets.with_fields(kept, matrix_lines)
-        .selectExpr("*", f"explode(array(array_join(transform(samples.field_no, i -> {digit}), ''))) AS codes")
+        sheets.first_per_label(lines.selectExpr("study_id", "label", "line_no", "height", "repeats", codes))
+        .selectExpr("*", f"{repeated} AS repeated")
         .selectExpr(
             "study_id",
             "label AS variant_id",
             "line_no",
+            "height",
             "codes",
-            f"octet_length(codes) - {n_cells(MISSING)} AS n_known",
+            f"octet_length(codes) - size(repeats) - {n_cells(MISSING)} AS n_known",
             f"{n_cells(1)} + 2L * {n_cells(2)} AS total",
         )
     )
 
 
-def _blocks(lines: DataFrame, heights: DataFrame, matrix_lines: DataFrame, phenotype_lines: DataFrame) -> DataFrame:
-    """Cut ``study_id, variant_id, line_no, mean, codes`` into blocks of each study's ``height``, once per trait."""
+def _blocks(lines: DataFrame, phenotype_lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Cut ``study_id, variant_id, line_no, height, mean, codes`` into blocks, and give each trait a copy of them."""
     stretches = (
-        lines.join(heights, "study_id")
-        .selectExpr("*", "explode(sequence(0, int((octet_length(codes) - 1) div height))) AS block")
+        lines.selectExpr("*", "explode(sequence(0, int((octet_length(codes) - 1) div height))) AS block")
         .selectExpr("*", "string(substring(binary(codes), block * height + 1, height)) AS piece")
-        .groupBy("study_id", "block", F.expr("octet_length(codes) <= height AS alone"))
+        .groupBy("study_id", "block")
         .agg(F.expr("sort_array(collect_list(struct(line_no, variant_id, mean, piece))) AS lines"))
         .selectExpr(
             "study_id",
             "block",
-            "alone",
             "lines.variant_id AS variants",
             "lines.mean AS means",
             "array_join(lines.piece, '') AS codes",
         )
     )
+    traits = sheets.data_lines(phenotype_lines, layouts.select("study_id", "phenotype.*"))
+    cells = "transform(slice(y_fields, block * height + 1, height), field_no -> fields[field_no])"
     values = (
-        sheets.phenotype_cells(phenotype_lines)
-        .where("y IS NOT NULL")
-        .join(sheets.sheet_samples(sheets.headers(matrix_lines)).hint("shuffle_hash"), ["study_id", "sample_id"])
-        .join(heights, "study_id")
-        .groupBy(*STUDY_FIT, F.expr("int(place div height) AS block"))
-        .agg(F.expr("sort_array(collect_list(struct(place % height AS place, sample_id, y))) AS values"))
-        .selectExpr(*BLOCK_KEY, "values.place AS places", "values.sample_id AS sample_ids", "values.y AS y")
+        spread(sheets.first_per_label(traits.drop("header_no", "n_fields")), "study_id", "label")
+        .join(layouts.select("study_id", "height", "sample_ids", "y_fields"), "study_id", "left")
+        .selectExpr("*", sheets.SPLIT_ONCE)
+        .selectExpr("*", "explode(sequence(0, int((size(y_fields) - 1) div height))) AS block")
+        .selectExpr(
+            "study_id",
+            "label AS trait_id",
+            "block",
+            "size(y_fields) <= height AS alone",
+            "slice(sample_ids, block * height + 1, height) AS sample_ids",
+            f"explode(array(transform({cells}, cell -> {sheets.number_of('cell')}))) AS y",
+        )
+        .selectExpr("*", "size(array_compact(y)) AS n_valued")
+        .where("n_valued > 0")
     )
     return values.join(stretches.hint("merge"), ["study_id", "block"])
 
 
 def study_fits(matrix_lines: DataFrame, phenotype_lines: DataFrame) -> Fits:
     """A fit per study and trait. Samples match by id, and a missing dosage is its variant's mean in the study."""
-    lines = _coded_lines(matrix_lines).selectExpr("*", "coalesce(try_divide(total, n_known), 0) AS mean")
-    n_variants = r"greatest(1, approx_count_distinct(substring_index(line_text, '\t', 1)))"
-    heights = matrix_lines.groupBy("study_id").agg(F.expr(f"{block_height(n_variants)} AS height"))
-    return Fits.of(_blocks(lines, heights, matrix_lines, phenotype_lines), STUDY_FIT)
+    layouts, measured = materialize_with(
+        _layouts(matrix_lines, phenotype_lines).selectExpr("*", f"{block_height('n_variants')} AS height"),
+        any_alone="count_if(size(sample_ids) <= height) > 0",
+        any_split="count_if(size(sample_ids) > height) > 0",
+        max_variants="coalesce(max(n_variants), 0)",
+    )
+    lines = _coded_lines(matrix_lines, layouts).selectExpr("*", "coalesce(try_divide(total, n_known), 0) AS mean")
+    fits = Fits(_blocks(lines, phenotype_lines, layouts), STUDY_FIT, **measured)
+    return fits.stored() if fits.any_split else fits
 
 
 def pooled_fits(matrix_lines: DataFrame, phenotype_lines: DataFrame) -> Fits:
     """A fit per trait over all studies. A dosage that is missing, or absent from a study, is its overall mean."""
-    coded = materialize(_coded_lines(matrix_lines).where("codes != ''"))
+    layouts = materialize(_layouts(matrix_lines, phenotype_lines))
+    coded = materialize(_coded_lines(matrix_lines, layouts.withColumn("height", F.lit(0))))
     means = coded.groupBy("variant_id").agg(F.expr("coalesce(try_divide(sum(total), sum(n_known)), 0) AS mean"))
     panel, n_variants = number_rows(means, ["variant_id"], "line_no")
-    studies = coded.groupBy("study_id").agg(F.expr("max(octet_length(codes)) AS width"))
+    layouts = layouts.selectExpr("*", f"{block_height(str(n_variants))} AS height")
     lines = (
-        repeat_rows(studies, str(n_variants), "line_no")
+        repeat_rows(layouts.selectExpr("study_id", "height", "size(y_fields) AS width"), str(n_variants), "line_no")
         .join(panel, "line_no")
         .join(coded.select("study_id", "variant_id", "codes").hint("shuffle_hash"), ["study_id", "variant_id"], "left")
         .withColumn("codes", F.expr(f"coalesce(codes, repeat('{MISSING}', width))"))
     )
-    heights = studies.selectExpr("study_id", f"{block_height(str(max(n_variants, 1)))} AS height")
-    blocks = _blocks(lines, heights, matrix_lines, phenotype_lines)
-    return Fits.of(blocks.withColumn("alone", F.lit(False)), POOLED_FIT)
+    blocks = _blocks(lines, phenotype_lines, layouts).withColumn("alone", F.lit(False))
+    return Fits(blocks, POOLED_FIT, any_alone=False, any_split=True, max_variants=n_variants).stored()
 
 
 def sample_vectors(fits: Fits) -> DataFrame:
@@ -164,7 +220,7 @@ def sample_vectors(fits: Fits) -> DataFrame:
         block = Block.of(row)
         offsets = np.arange(len(block.y) + 1) * len(block.means)
         features = pa.ListArray.from_arrays(offsets, block.features().ravel())
-        return {"sample_id": row["sample_ids"].values, "y": block.y, "features": features}
+        return {"sample_id": block.sample_ids, "y": block.y, "features": features}
 
     schema = "sample_id string, y double, features array<double>"
     return map_blocks(spread(fits.blocks.drop("variants"), *BLOCK_KEY), STUDY_FIT, unfold, schema)

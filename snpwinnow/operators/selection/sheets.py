@@ -11,19 +11,35 @@ from pyspark.sql import functions as F
 
 from snpwinnow.operators.numbering import number_lines
 
-_LABEL = r"substring_index(line_text, '\t', 1)"
-_N_FIELDS = r"octet_length(line_text) - octet_length(replace(line_text, '\t')) + 1"
+LABEL = r"substring_index(line_text, '\t', 1)"
+
+# A generator of one row makes Spark split the line once, rather than once for every field that is read.
+SPLIT_ONCE = r"explode(array(split(line_text, '\t'))) AS fields"
+
 _DECIMAL = r"\A[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
+def field_count(line: str) -> str:
+    """SQL for how many tab-separated fields a line has."""
+    return rf"octet_length({line}) - octet_length(replace({line}, '\t')) + 1"
+
+
 def dosage_of(cell: str) -> str:
     """SQL for a cell's dosage: 0, 1 or 2, also when written with ``.0``; null for anything else."""
     return f"if({cell} IN ('0', '1', '2', '0.0', '1.0', '2.0'), ascii({cell}) - ascii('0'), NULL)"
 
 
+def dosage_digits(missing: int) -> str:
+    """SQL for :func:`dosage_of` every cell of ``line_text`` at once, as a string of digits with ``missing`` for null."""
+    cells = f"substring(line_text, length({LABEL}) + 1)"
+    known = rf"regexp_replace({cells}, r'\t(?![012](?:\.0)?(?![^\t]))[^\t]*', '\t{missing}')"
+    return rf"replace(replace({known}, '\t'), '.0')"
+
+
 def number_of(cell: str) -> str:
     """SQL for a cell's value if the whole cell is a finite decimal number, else null."""
-    return f"CASE WHEN {cell} RLIKE r'{_DECIMAL}' THEN if(abs(double({cell})) < double('inf'), double({cell}), NULL) END"
+    finite = f"if(abs(double({cell})) < double('inf'), double({cell}), NULL)"
+    return f"CASE WHEN {cell} RLIKE r'{_DECIMAL}' THEN {finite} END"
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -31,34 +47,48 @@ def headers(lines: DataFrame) -> DataFrame:
 
     ``samples`` holds each distinct ``sample_id``, in byte order, with the ``field_no`` of its first column.
     """
-    first = lines.groupBy("study_id").agg(
-        F.expr("min(line_no) AS header_no"), F.expr("min_by(line_text, line_no) AS line_text")
-    )
     columns = "transform(slice(fields, 2, size(fields)), (id, i) -> struct(id AS sample_id, i + 1 AS field_no))"
     return (
-        first.selectExpr("study_id", "header_no", f"{_N_FIELDS} AS n_fields", r"split(line_text, '\t') AS fields")
+        lines.groupBy("study_id")
+        .agg(F.expr("min(struct(line_no, line_text)) AS header"))
+        .selectExpr(
+            "study_id",
+            "header.line_no AS header_no",
+            f"{field_count('header.line_text')} AS n_fields",
+            r"split(header.line_text, '\t') AS fields",
+        )
         .selectExpr("*", f"sort_array({columns}) AS columns")
         .withColumn("samples", F.expr("filter(columns, (c, i) -> i = 0 OR c.sample_id != columns[i - 1].sample_id)"))
         .drop("columns")
     )
 
 
+def data_lines(lines: DataFrame, shapes: DataFrame) -> DataFrame:
+    """The well-formed lines after the header, with their ``label`` and the columns of ``shapes``.
+
+    ``shapes`` has at least ``study_id, header_no, n_fields``.
+    """
+    fitting = f"line_no > header_no AND {field_count('line_text')} = n_fields"
+    return lines.join(shapes, "study_id").where(fitting).selectExpr("*", f"{LABEL} AS label")
+
+
+def first_per_label(lines: DataFrame) -> DataFrame:
+    """The row with the least ``line_no`` for each ``study_id, label``."""
+    others = ", ".join(name for name in lines.columns if name not in ("study_id", "label"))
+    first = lines.groupBy("study_id", "label").agg(F.expr(f"min_by(struct({others}), line_no) AS line"))
+    return first.select("study_id", "label", "line.*")
+
+
 def kept_lines(lines: DataFrame) -> DataFrame:
     """``study_id, label, header_no, line_no, line_text``: the first well-formed line of each label."""
-    return (
-        lines.join(headers(lines).select("study_id", "header_no", "n_fields"), "study_id")
-        .where(f"line_no > header_no AND {_N_FIELDS} = n_fields")
-        .groupBy("study_id", F.expr(f"{_LABEL} AS label"), "header_no")
-        .agg(F.expr("min(line_no) AS line_no"), F.expr("min_by(line_text, line_no) AS line_text"))
-    )
+    shapes = headers(lines).select("study_id", "header_no", "n_fields")
+    return first_per_label(data_lines(lines, shapes).drop("n_fields"))
 
 
 def with_fields(kept: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the ``samples`` of their sheet to kept lines, and replace their text by its ``fields``."""
     samples = headers(lines).select("study_id", "samples")
-    # A generator of one row makes Spark split the line once, rather than once per sample.
-    fields = r"explode(array(split(line_text, '\t'))) AS fields"
-    return kept.join(samples, "study_id", "left").selectExpr("*", fields).drop("line_text")
+    return kept.join(samples, "study_id", "left").selectExpr("*", SPLIT_ONCE).drop("line_text")
 
 
 def _cells(kept: DataFrame, lines: DataFrame) -> DataFrame:
@@ -92,7 +122,10 @@ def l2_normalize(lines: DataFrame) -> DataFrame:
         .selectExpr("*", "sqrt(aggregate(dosages, 0L, (total, d) -> total + coalesce(d * d, 0))) AS norm")
         .selectExpr("*", "posexplode(dosages) AS (place, dosage)")
         .selectExpr(
-            "study_id", "label AS variant_id", "samples[place].sample_id AS sample_id", "try_divide(dosage, norm) AS scaled"
+            "study_id",
+            "label AS variant_id",
+            "samples[place].sample_id AS sample_id",
+            "try_divide(dosage, norm) AS scaled",
         )
     )
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from snpwinnow.operators.network import ranking
 from snpwinnow.operators.network.graph import DISEASE_LAYER, Network
 from snpwinnow.operators.network.transitions import WalkParameters
 from snpwinnow.scratch import materialize
+from snpwinnow.session import concurrently
 from snpwinnow.sources import network_files
 from snpwinnow.sources.storage import published
 from snpwinnow.sources.tables import SCHEMAS
@@ -36,8 +38,11 @@ def build_network(
     network = read_network(spark, gene_layers, disease_path, relation_path)
     matrices = network.matrices(delta)
     with published(spark, folder) as target:
-        matrices.write.parquet(f"{target}/matrices")
-        network_files.write_table(network.link_report(), f"{target}/link_report")
+        concurrently(
+            spark,
+            lambda: matrices.write.parquet(f"{target}/matrices"),
+            lambda: network_files.write_table(network.link_report(), f"{target}/link_report"),
+        )
     return spark.read.schema(matrices.schema).parquet(f"{folder}/matrices")
 
 
@@ -61,7 +66,7 @@ def rank_genes_by_walk(network: Network, runs: DataFrame, folder: str) -> DataFr
     ``rejected_runs`` and the ``unknown_start_nodes``. A bad run never stops the others.
     """
     checked = materialize(ranking.validate_runs(runs, network))
-    best = materialize(ranking.rank_genes(network, runs, checked))
+    best = ranking.rank_genes(network, runs, checked)
     unknown = ranking.classify_start_nodes(runs, network).where("NOT is_gene AND NOT is_disease")
     outputs = {
         "ranking": best.sortWithinPartitions("run_id", "gene_rank"),
@@ -70,8 +75,8 @@ def rank_genes_by_walk(network: Network, runs: DataFrame, folder: str) -> DataFr
         "unknown_start_nodes": unknown.select("run_id", "node"),
     }
     with published(runs.sparkSession, folder) as target:
-        for name, rows in outputs.items():
-            network_files.write_table(rows, f"{target}/{name}")
+        writes = (partial(network_files.write_table, rows, f"{target}/{name}") for name, rows in outputs.items())
+        concurrently(runs.sparkSession, *writes)
     return best
 
 

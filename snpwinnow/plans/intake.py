@@ -3,21 +3,25 @@
 from pyspark.sql import DataFrame
 
 from snpwinnow.operators.genotypes.dataset import Genotypes
-from snpwinnow.operators.genotypes.lines import LINE_KEY, line_statuses
-from snpwinnow.scratch import materialize
-from snpwinnow.sources.storage import published
+from snpwinnow.operators.genotypes.lines import LINE_KEY, classify_lines
+from snpwinnow.sources.storage import Storage, published
 
-_DESTINATIONS = {"clean": "status = 'current'", "quarantine": "status IN ('no_map', 'short', 'long')"}
+_TABLES = ("clean", "superseded", "quarantine")
+_TABLE_OF_LINE = "CASE status WHEN 'current' THEN 'clean' WHEN 'superseded' THEN 'superseded' ELSE 'quarantine' END"
 
 
 def validate_ped_lines(genotypes: Genotypes, folder: str) -> DataFrame:
-    """Publish ``folder`` with the current lines as table ``clean`` and the broken ones as ``quarantine``.
+    """Sort the lines into three tables in ``folder``: ``clean``, ``superseded`` and, if broken, ``quarantine``.
 
-    Returns the status of every line, superseded ones included.
+    Returns ``shard, line_no, sample_id, n_tokens, n_expected, status`` of every line.
     """
-    statuses = materialize(line_statuses(genotypes.ped_lines, genotypes.expected))
-    with published(statuses.sparkSession, folder) as target:
-        for name, condition in _DESTINATIONS.items():
-            lines = genotypes.ped_lines.join(statuses.where(condition).select(*LINE_KEY, "status"), LINE_KEY)
-            lines.dropDuplicates(LINE_KEY).write.parquet(f"{target}/{name}")
-    return statuses
+    lines = classify_lines(genotypes.ped_lines, genotypes.expected)
+    spark = lines.sparkSession
+    storage = Storage(spark, folder)
+    with published(spark, folder) as target:
+        lines.selectExpr("*", f"{_TABLE_OF_LINE} AS table").write.partitionBy("table").parquet(target)
+        for table in _TABLES:
+            storage.make_folder(f"{target}/table={table}")
+            storage.rename(f"{target}/table={table}", f"{target}/{table}")
+    written = spark.read.schema(lines.schema).parquet(*(f"{folder}/{table}" for table in _TABLES))
+    return written.select(*LINE_KEY, "sample_id", "n_tokens", "n_expected", "status")

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from snpwinnow.operators import inventory
 from snpwinnow.operators.annotation import consequences, filters, ontology, regions, term_search
 from snpwinnow.operators.genotypes.blocks import haplotype_blocks
-from snpwinnow.operators.genotypes.linkage import common_variants
 from snpwinnow.operators.genotypes.maps import measured_ids
 from snpwinnow.queries.settings import KEYWORDS, listed_genes, load_genotypes
 from snpwinnow.sources.tables import Tables
@@ -37,7 +36,7 @@ def variant_gene_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_gene_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genes that each haplotype block overlaps."""
-    blocks = haplotype_blocks(common_variants(load_genotypes(spark, data_dir)))
+    blocks = haplotype_blocks(load_genotypes(spark, data_dir))
     return regions.block_gene_overlap(blocks, Tables(spark, data_dir)["transcripts"])
 
 

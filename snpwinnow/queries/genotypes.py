@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snpwinnow.functions.genotype import Coding
 from snpwinnow.operators.genotypes import audits, blocks, calls, frequencies, lines, linkage, maps, merge
-from snpwinnow.operators.genotypes.matrix import variant_matrix
+from snpwinnow.operators.genotypes.matrix import dosage_matrix
 from snpwinnow.plans import intake, variant_filter
 from snpwinnow.queries.settings import load_genotypes
 from snpwinnow.scratch import materialize, scratch_path
@@ -12,8 +12,6 @@ from snpwinnow.sources import genotype_files
 from snpwinnow.sources.matrix_files import MATRIX_SUFFIX, write_matrix
 from snpwinnow.sources.tables import Tables
 
-_DOSAGE_COLUMNS = ["variant_id", "sample_id", "dosage"]
-
 
 def read_map_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the maps as a file per shard and read them back, with each line's ordinal and whether it counts."""
@@ -25,9 +23,8 @@ def read_map_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_ped_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the genotypes as two files per shard and decode those into a call per variant and sample."""
-    tables, folder = Tables(spark, data_dir), scratch_path(spark, "genotypes")
-    genotype_files.write_map_files(tables["map_lines"], folder)
-    genotype_files.write_ped_files(tables["ped_lines"], folder)
+    folder = scratch_path(spark, "genotypes")
+    genotype_files.write_genotypes(load_genotypes(spark, data_dir), folder)
     genotypes = genotype_files.read_genotypes(spark, folder)
     decoded = calls.decode_calls(genotypes.lines, genotypes.variants.select("shard", "ordinal", "variant_id"))
     return decoded.select("variant_id", "sample_id", "shard", "a1", "a2")
@@ -40,14 +37,13 @@ def validate_ped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_sample_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which samples are absent from some shards, and how much a left merge would cost each."""
-    return merge.sample_gaps(load_genotypes(spark, data_dir).lines)
+    return merge.sample_gaps(load_genotypes(spark, data_dir))
 
 
 def repeat_line_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the repeat measurements of a sample disagree with its current line."""
     genotypes = load_genotypes(spark, data_dir)
-    statuses = materialize(lines.line_statuses(genotypes.ped_lines, genotypes.expected))
-    return lines.repeat_concordance(genotypes.ped_lines, statuses)
+    return lines.repeat_concordance(genotypes.ped_lines, genotypes.expected)
 
 
 def audit_map_against_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +59,8 @@ def counted_alleles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dosages(spark: SparkSession, data_dir: str, coding: Coding) -> DataFrame:
-    current = load_genotypes(spark, data_dir).lines
-    return calls.encode_dosages(current, counted_alleles(spark, data_dir), coding).select(*_DOSAGE_COLUMNS)
+    dosages = calls.encode_dosages(load_genotypes(spark, data_dir).lines, counted_alleles(spark, data_dir), coding)
+    return dosages.select("variant_id", "sample_id", "dosage")
 
 
 def dosage_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,16 +81,16 @@ def dosage_coding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_shards_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered dosages of all shards, for the samples that the newest shard has."""
-    merged, _ = merge.merge_shards(load_genotypes(spark, data_dir).lines, "left")
-    return calls.encode_dosages(merged, counted_alleles(spark, data_dir), "ordered").select(*_DOSAGE_COLUMNS)
+    catalog = Tables(spark, data_dir)["snp_catalog"]
+    return dosage_matrix(load_genotypes(spark, data_dir), catalog, "ordered", "left").dosages()
 
 
 def merge_shards_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the additive matrix of all variants and all samples, and return its rows."""
-    genotypes = load_genotypes(spark, data_dir)
-    matrix = variant_matrix(dosage_additive(spark, data_dir), merge.Cohort.of(genotypes.lines))
+    catalog = Tables(spark, data_dir)["snp_catalog"]
+    matrix = dosage_matrix(load_genotypes(spark, data_dir), catalog, "additive", "full").stored()
     write_matrix(matrix, f"{scratch_path(spark, 'matrix')}/dosages{MATRIX_SUFFIX}")
-    return matrix.rows.selectExpr("variant_id", "cells", f"{matrix.cohort.size} AS n_samples", "n_missing")
+    return matrix.rows()
 
 
 def allele_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,12 +101,12 @@ def allele_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_genotype_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joint genotypes and squared correlation of all common variants within 200 kb of each other."""
-    return linkage.pair_counts(linkage.common_variants(load_genotypes(spark, data_dir)))
+    return linkage.pair_counts(load_genotypes(spark, data_dir))
 
 
 def pairwise_ld(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confidence bounds on D' for nearby common variants, and the class of each pair."""
-    return linkage.pairwise_ld(linkage.common_variants(load_genotypes(spark, data_dir)))
+    return linkage.pairwise_ld(load_genotypes(spark, data_dir))
 
 
 def ld_decay_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,13 +117,10 @@ def ld_decay_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def call_haplotype_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the haplotype blocks and write the block files."""
     found = variant_filter.call_haplotype_blocks(load_genotypes(spark, data_dir), scratch_path(spark, "blocks"))
-    return found.selectExpr(
-        "variant_ids[0] AS tag", "chrom", "bp1", "bp2", "kb", "n_variants", "array_join(variant_ids, '|') AS variant_ids"
-    )
+    members = "array_join(variant_ids, '|') AS variant_ids"
+    return found.selectExpr("variant_ids[0] AS tag", "chrom", "bp1", "bp2", "kb", "n_variants", members)
 
 
 def block_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which block tag stands for each measured variant, and why the others have none."""
-    genotypes = load_genotypes(spark, data_dir)
-    common = linkage.common_variants(genotypes)
-    return blocks.tag_assignments(maps.measured_ids(genotypes.map_lines), common, blocks.haplotype_blocks(common))
+    return blocks.tag_assignments(load_genotypes(spark, data_dir))

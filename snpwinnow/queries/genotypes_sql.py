@@ -3,7 +3,8 @@
 CALL_STEPS = """
 entries AS (
     SELECT *, row_number() OVER (PARTITION BY shard ORDER BY line_no) - 1 AS ordinal,
-           variant_id IS NOT NULL AND row_number() OVER (PARTITION BY variant_id ORDER BY shard, line_no) = 1 AS is_first
+           row_number() OVER (PARTITION BY variant_id ORDER BY shard, line_no) = 1
+           AND variant_id IS NOT NULL AS is_first
     FROM (SELECT DISTINCT * FROM map_lines)),
 measured AS (SELECT variant_id, shard, ordinal, chrom, pos FROM entries WHERE is_first),
 tokenized AS (
@@ -26,12 +27,12 @@ sound_calls AS (
 calls AS (
     SELECT variant_id, sample_id, shard, line_no, a1, a2
     FROM sound_calls JOIN measured USING (shard, ordinal) WHERE status = 'current'),
-presence AS (SELECT shard, sample_id FROM statuses WHERE status = 'current'),
+presence AS (SELECT shard, sample_id, line_no FROM statuses WHERE status = 'current'),
 cohort AS (SELECT DISTINCT sample_id FROM presence),
 attendance AS (
-    SELECT shard, sample_id, (shard, sample_id) IN (SELECT (shard, sample_id) FROM presence) AS present,
+    SELECT shard, sample_id, line_no IS NOT NULL AS present,
            bool_and(present) OVER (PARTITION BY sample_id ORDER BY shard DESC) AS present_onwards
-    FROM (SELECT DISTINCT shard FROM presence), cohort),
+    FROM (FROM (SELECT DISTINCT shard FROM presence), cohort) LEFT JOIN presence USING (shard, sample_id)),
 counted AS (
     SELECT variant_id, shard, ordinal, min(alt_allele) AS allele, count(DISTINCT alt_allele)::INT AS n_alts
     FROM measured JOIN snp_catalog USING (variant_id) WHERE alt_allele IS NOT NULL GROUP BY ALL),
@@ -62,19 +63,20 @@ BLOCK_STEPS = f"""{CALL_STEPS},
 eligible AS (
     SELECT variant_id, chrom, pos, minor, row_number() OVER (ORDER BY chrom, pos, variant_id) AS place
     FROM measured JOIN frequencies USING (variant_id) WHERE pos > 0 AND n_alleles = 2 AND maf >= 0.05),
-minor_dosages AS (
-    SELECT place, sample_id, (a1 = minor)::INT + (a2 = minor)::INT AS dosage
-    FROM complete_calls JOIN eligible USING (variant_id)),
+minor_dosages AS MATERIALIZED (
+    SELECT place, (a1 = minor)::INT + (a2 = minor)::INT AS dosage, list(sample_id) AS samples
+    FROM complete_calls JOIN eligible USING (variant_id) GROUP BY ALL),
 nearby AS MATERIALIZED (
     SELECT a.variant_id AS v1, b.variant_id AS v2, a.chrom, b.pos - a.pos AS distance, a.place AS i, b.place AS j
     FROM eligible a JOIN eligible b ON a.chrom = b.chrom AND a.place < b.place AND b.pos <= a.pos + 200000),
 joint AS (
-    SELECT i, j, count(*) AS n, histogram(3 * x.dosage + y.dosage) AS cells,
-           sum(x.dosage) / (2 * n) AS p, sum(y.dosage) / (2 * n) AS q,
-           n * sum(x.dosage * y.dosage) - sum(x.dosage) * sum(y.dosage) AS covariance,
-           (n * sum(x.dosage ^ 2) - sum(x.dosage) ^ 2) * (n * sum(y.dosage ^ 2) - sum(y.dosage) ^ 2) AS variances
-    FROM nearby JOIN minor_dosages x ON x.place = i
-    JOIN minor_dosages y ON y.place = j AND x.sample_id = y.sample_id GROUP BY i, j),
+    SELECT i, j, sum(m)::BIGINT AS n, map(list(3 * x + y), list(m)) AS cells,
+           sum(m * x) / nullif(2 * n, 0) AS p, sum(m * y) / nullif(2 * n, 0) AS q,
+           n * sum(m * x * y) - sum(m * x) * sum(m * y) AS covariance,
+           (n * sum(m * x * x) - sum(m * x) ^ 2) * (n * sum(m * y * y) - sum(m * y) ^ 2) AS variances
+    FROM (SELECT i, j, a.dosage AS x, b.dosage AS y, len(list_intersect(a.samples, b.samples)) AS m
+          FROM nearby JOIN minor_dosages a ON a.place = i JOIN minor_dosages b ON b.place = j)
+    GROUP BY i, j),
 pairs AS (
     SELECT nearby.*, coalesce(n, 0) AS n, p, q, covariance, covariance ^ 2 / nullif(variances, 0) AS r2,
            list_transform(range(9), lambda cell: coalesce(cells[cell::INT], 0)::BIGINT) AS c

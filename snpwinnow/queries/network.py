@@ -1,17 +1,19 @@
 """Queries on the gene, disease and variant network."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snpwinnow.operators.genotypes.maps import measured_ids
 from snpwinnow.operators.network import components, disease_genes, graph, ranking, transitions, variants
 from snpwinnow.operators.network.graph import DISEASE_LAYER, GENE_LAYERS
-from snpwinnow.operators.network.transitions import StateGraph
 from snpwinnow.operators.network.walk import walk_from_genes
 from snpwinnow.plans import gene_ranking
 from snpwinnow.queries.annotation import selected_variants, variant_gene_links
 from snpwinnow.queries.settings import listed_genes, load_network
 from snpwinnow.scratch import materialize, scratch_path
+from snpwinnow.session import concurrently
 from snpwinnow.sources import network_files
 from snpwinnow.sources.tables import Tables
 
@@ -94,19 +96,22 @@ def top_gene_subnetwork(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gene's closeness in the network to the keyword's genes."""
-    scores = walk_from_genes(StateGraph.of(load_network(spark, data_dir)), listed_genes(spark, data_dir))
-    return scores.where("kind = 'gene'").selectExpr("node AS gene", "score", "listed")
+    scores = walk_from_genes(load_network(spark, data_dir), listed_genes(spark, data_dir))
+    return scores.where("kind = 'gene'").selectExpr("node AS gene", "score", "is_start AS listed")
 
 
 def rank_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measured variants, ranked by how close their genes lie to the keyword's genes."""
-    return variants.rank_variants(keyword_walk(spark, data_dir), variant_gene_links(spark, data_dir))
+    scores, links = concurrently(
+        spark, lambda: keyword_walk(spark, data_dir), lambda: materialize(variant_gene_links(spark, data_dir))
+    )
+    return variants.rank_variants(scores, links)
 
 
 def variant_layer_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variants scored directly, by a walk from the keyword's genes that can also follow their contacts."""
     layer = materialize(variant_layer(spark, data_dir))
-    scores = walk_from_genes(StateGraph.of(load_network(spark, data_dir), layer), listed_genes(spark, data_dir))
+    scores = walk_from_genes(replace(load_network(spark, data_dir), variants=layer), listed_genes(spark, data_dir))
     degrees = layer.groupBy(F.expr("src AS variant_id")).agg(
         F.expr("int(count_if(kind = 'contact')) AS n_contacts"), F.expr("int(count_if(kind = 'link')) AS n_genes")
     )

@@ -2,22 +2,50 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from snpwinnow.sources.storage import Storage
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path that does not exist yet, under the folder named by ``spark.checkpoint.dir``."""
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without, and gets a temporary one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="snpwinnow-"))
-    return f"{context.getCheckpointDir()}/{name}-{uuid.uuid4().hex}"
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="snpwinnow-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A path under the checkpoint folder that does not exist yet."""
+    folder = _scope_folder.get() or f"{checkpoint_folder(spark)}/snpwinnow-{spark.sparkContext.applicationId}"
+    return f"{folder}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch tables made inside the block in a new folder, and remove that folder afterwards.
+
+    Wrap work whose results are written elsewhere: a DataFrame from inside cannot be used once the block has ended.
+    """
+    parent = checkpoint_folder(spark)
+    with Storage(spark, parent).staging(parent) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 class ScratchTable(NamedTuple):
@@ -34,7 +62,7 @@ class ScratchTable(NamedTuple):
 def store(rows: DataFrame, **aggregates: str) -> ScratchTable:
     """Write ``rows`` to a new scratch table, evaluating the named SQL aggregates in the same pass."""
     path, observation = scratch_path(rows.sparkSession, "table"), Observation()
-    columns = [F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()]
+    columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
     (rows.observe(observation, *columns) if columns else rows).write.parquet(path)
     return ScratchTable(path, rows.schema, observation.get if columns else {})
 

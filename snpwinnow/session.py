@@ -1,9 +1,17 @@
-"""Spark sessions and the few settings that the jobs read from them."""
+"""Spark sessions, the few settings that the jobs read from them, and running jobs side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 1_000_000
+
+# No result depends on these; the jobs run in any session.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -11,6 +19,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join partition even if the aggregation after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows here are packed lines and arrays, so even a small partition is worth a task of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Loops and micro-batches repeat the same stages, which then share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -22,11 +36,28 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a stage gets whose cost is in computing, not in bytes.
+    """How many tasks a stage gets whose cost is in computing, not in bytes."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows over all tasks by the given columns, ahead of a stage that computes much from few bytes.
 
     Adaptive execution sizes partitions by bytes, and would merge such a stage into too few tasks.
     """
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(task_count(rows.sparkSession), *columns)
+
+
+def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Mark narrow rows for broadcast if their measured number allows it; otherwise the join shuffles as usual."""
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Submit independent Spark actions at once, so that their stages share the cluster; return their results."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in running]
 
 
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
@@ -48,7 +79,6 @@ def loop_session(spark: SparkSession, partitions: int) -> SparkSession:
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.constraintPropagation.enabled": "false",
-        # Equal stages then share one compiled class.
         "spark.sql.codegen.useIdInClassName": "false",
     }
     return side_session(spark, settings)

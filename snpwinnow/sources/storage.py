@@ -1,6 +1,7 @@
 """Listing and publishing paths on any file system that Spark can write to."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,9 +16,9 @@ class Storage:
     """The Hadoop file system that holds ``location``. Only names pass through here, never file contents."""
 
     def __init__(self, spark: SparkSession, location: str):
-        context = spark.sparkContext
-        self._path = context._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
+        self._jvm = spark.sparkContext._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._path(location).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
@@ -26,10 +27,12 @@ class Storage:
         """The path from the root of its file system, without scheme or host."""
         return self._files.makeQualified(self._path(path)).toUri().getPath()
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted entries of a folder, without the hidden ones that Spark skips too."""
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def names(self, folder: str, depth: int = 1) -> list[str]:
+        """The sorted relative paths ``depth`` levels below a folder, without the hidden ones that Spark skips too."""
+        pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + "/*" * depth
+        paths = (status.getPath().toString() for status in self._files.globStatus(self._path(pattern)))
+        relative = (path.split("/")[-depth:] for path in paths)
+        return sorted("/".join(names) for names in relative if not any(name[0] in "_." for name in names))
 
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
@@ -44,10 +47,9 @@ class Storage:
     def publish(self, source: str, target: str) -> None:
         """Give a finished file or folder its final name. What had that name is archived, not deleted."""
         if self.exists(target):
-            folder, name = posixpath.split(target)
-            archive = posixpath.join(folder, SUPERSEDED)
-            self.make_folder(archive)
-            self.rename(target, f"{archive}/{name}-{uuid.uuid4().hex}")
+            folder, name = split_path(target)
+            self.make_folder(f"{folder}/{SUPERSEDED}")
+            self.rename(target, f"{folder}/{SUPERSEDED}/{name}-{uuid.uuid4().hex}")
         self.rename(source, target)
 
     @contextmanager
@@ -61,11 +63,17 @@ class Storage:
             self._files.delete(self._path(path), True)
 
 
+def split_path(path: str) -> tuple[str, str]:
+    """The folder that holds a path, and its last name."""
+    folder, name = posixpath.split(path.rstrip("/"))
+    return folder or ".", name
+
+
 @contextmanager
 def published(spark: SparkSession, target: str) -> Iterator[str]:
     """Yield a hidden path to write to, and publish it as ``target`` only if the block ends without an error."""
     storage = Storage(spark, target)
-    folder, name = posixpath.split(target.rstrip("/"))
+    folder, name = split_path(target)
     with storage.staging(folder) as staging:
         yield f"{staging}/{name}"
         storage.publish(f"{staging}/{name}", posixpath.join(folder, name))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snpwinnow.functions.text import percent_decode, percent_encode, regex_literal
-from snpwinnow.session import task_count
+from snpwinnow.session import spread
 from snpwinnow.sources.storage import Storage
 
 # The size of a part: in bytes where the order of the lines is free, else in lines.
@@ -74,17 +74,11 @@ def write_files(lines: DataFrame, folder: str) -> None:
     One task writes one part of a file, in the order of ``line_no``, so callers keep parts to a bounded size.
     A file appears under its name only when it is complete.
     """
-    spark = lines.sparkSession
-    storage = Storage(spark, folder)
+    storage = Storage(lines.sparkSession, folder)
+    pieces = spread(lines.selectExpr("concat(part, '-', file_name) AS piece", "line_no", "line_text"), "piece")
+    ordered = pieces.sortWithinPartitions("piece", "line_no", "line_text").drop("line_no")
     with storage.staging(folder) as staging:
-        (
-            lines.selectExpr("concat(part, '-', file_name) AS piece", "line_no", "line_text")
-            .repartition(task_count(spark), "piece")
-            .sortWithinPartitions("piece", "line_no", "line_text")
-            .drop("line_no")
-            .write.partitionBy("piece")
-            .text(f"{staging}/pieces")
-        )
+        ordered.write.partitionBy("piece").text(f"{staging}/pieces")
         for name, parts in _parts_by_file(storage, f"{staging}/pieces").items():
             whole = parts[0] if len(parts) == 1 else _gather(storage, parts, f"{staging}/files/{name}")
             storage.publish(whole, posixpath.join(folder, name))
@@ -92,9 +86,9 @@ def write_files(lines: DataFrame, folder: str) -> None:
 
 def _parts_by_file(storage: Storage, pieces: str) -> dict[str, list[str]]:
     parts = defaultdict(list)
-    for piece in storage.names(pieces):
-        part, name = unquote(piece.removeprefix("piece=")).split("-", 1)
-        parts[name] += [(int(part), f"{pieces}/{piece}/{leaf}") for leaf in storage.names(f"{pieces}/{piece}")]
+    for path in storage.names(pieces, depth=2):
+        part, name = unquote(posixpath.dirname(path).removeprefix("piece=")).split("-", 1)
+        parts[name].append((int(part), f"{pieces}/{path}"))
     return {name: [path for _, path in sorted(numbered)] for name, numbered in parts.items()}
 
 
@@ -119,9 +113,3 @@ def write_headed_files(headers: DataFrame, body: DataFrame, folder: str, n_bytes
     part = f"pmod(xxhash64(line_text), {n_bytes // PART_BYTES + 1})"
     lines = body.selectExpr("file_name", f"{part} AS part", "1 AS line_no", "line_text")
     write_files(lines.union(headers.selectExpr("file_name", "0", "0", "line_text")), folder)
-
-
-def split_path(path: str) -> tuple[str, str]:
-    """The folder and the name of a file."""
-    folder, name = posixpath.split(path)
-    return folder or ".", name
