@@ -30,9 +30,10 @@ def has_short_tokens(column: str) -> str:
 
 def token_count(column: str) -> Column:
     """How many tokens single-spaced text has, without splitting it."""
-    return F.expr(f"""CASE WHEN {column} = '' THEN 0L
-                           WHEN {has_short_tokens(column)} THEN octet_length({column}) div 2 + 1
-                           ELSE octet_length({column}) - octet_length(replace({column}, ' ')) + 1 END""")
+    n_spaces = f"""if({has_short_tokens(column)}, octet_length({column}) div 2,
+                      octet_length({column}) - octet_length(replace({column}, ' ')))"""
+    # The result is never null, or a join on it would infer a filter that counts the tokens a second time.
+    return F.expr(f"coalesce(if({column} = '', NULL, {n_spaces} + 1), 0)")
 
 
 def missing_call_count(column: str) -> Column:

@@ -1,6 +1,5 @@
 """Text expressions."""
 
-import string
 import unicodedata
 
 from pyspark.sql import Column
@@ -19,11 +18,6 @@ _WORD_ENDING = (
 )
 
 
-def ascii_lower(text: Column | str) -> Column:
-    """Lower the letters A to Z only; accented and Greek letters keep their case."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def regex_literal(text: str) -> str:
     """A Java regular expression that matches exactly ``text``."""
     return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
@@ -35,9 +29,9 @@ def percent_encode(text: Column | str) -> Column:
     return F.replace(encoded, F.lit("*"), F.lit("%2A"))
 
 
-def percent_decode(text: Column | str) -> Column:
-    """Undo :func:`percent_encode`; text that is not validly encoded stays as it is."""
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+def percent_decode(text: str) -> str:
+    """SQL that undoes :func:`percent_encode`; text that is not validly encoded stays as it is."""
+    return f"coalesce(if(contains({text}, '%'), try_url_decode(replace({text}, '+', '%2B')), NULL), {text})"
 
 
 def sorted_names(column: str) -> Column:
@@ -47,7 +41,8 @@ def sorted_names(column: str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The runs of letters and digits in a text, in lower case and without accents."""
-    folded = F.translate(F.lower(text), _ACCENTED, _UNACCENTED)
+    lower, is_ascii = F.lower(text), F.length(text) == F.octet_length(text)
+    folded = F.when(is_ascii, lower).otherwise(F.translate(lower, _ACCENTED, _UNACCENTED))
     return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 

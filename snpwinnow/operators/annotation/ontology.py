@@ -5,24 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snpwinnow.functions.text import ascii_lower, sorted_names
+from snpwinnow.functions.text import regex_literal, sorted_names
 
 
 def search_terms(terms: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """``keyword, term_id, term_label, matched_in``: the terms whose texts contain a keyword, in any ASCII case."""
-    matched_in = """CASE WHEN contains(label, needle) THEN 'label'
-                         WHEN contains(description, needle) THEN 'description'
-                         WHEN exists(synonyms, synonym -> contains(synonym, needle)) THEN 'synonym' END"""
+    keywords = sorted(set(keywords))
+    patterns = [f"(?i){regex_literal(keyword)}" for keyword in keywords]
+    wanted = F.map_from_arrays(*(F.lit(texts).cast("array<string>") for texts in (keywords, patterns)))
+    matched_in = """CASE WHEN term_label RLIKE pattern THEN 'label'
+                         WHEN description RLIKE pattern THEN 'description'
+                         WHEN exists(synonyms, synonym -> synonym RLIKE pattern) THEN 'synonym' END"""
     return (
-        terms.select(
-            "term_id",
-            "term_label",
-            ascii_lower("term_label").alias("label"),
-            ascii_lower("description").alias("description"),
-            F.transform("synonyms", lambda synonym: ascii_lower(synonym)).alias("synonyms"),
-        )
-        .withColumn("keyword", F.explode(F.lit(sorted(set(keywords))).cast("array<string>")))
-        .withColumn("needle", ascii_lower("keyword"))
+        terms.select("*", F.explode(wanted).alias("keyword", "pattern"))
         .selectExpr("keyword", "term_id", "term_label", f"{matched_in} AS matched_in")
         .where("matched_in IS NOT NULL")
     )

@@ -23,8 +23,8 @@ PRECEDENCE = (
     ("upstream", "downstream"),
 )
 
-# Nearest genes are sought within zones of 2**_ZONE_BITS bases, and beyond them in a summary row per zone.
-_ZONE_BITS = 22
+# Nearest genes are sought within zones of 2**ZONE_BITS bases, and beyond them in a summary row per zone.
+ZONE_BITS = 22
 
 
 def resolve_variant_ids(ids: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def _with_nearest_genes(positions: DataFrame, variants: DataFrame, transcripts:
 
     Positions and transcript ends are sorted together zone by zone, so no task sorts a whole chromosome.
     """
-    zone = f"shiftright(start_pos, {_ZONE_BITS}) AS zone"
+    zone = f"shiftright(start_pos, {ZONE_BITS}) AS zone"
     ends = transcripts.selectExpr(
         "chrom", "stack(2, tx_end, gene, NULL, tx_start, NULL, gene) AS (start_pos, ending, starting)"
     )

@@ -44,7 +44,8 @@ def ranked_term_search(terms: DataFrame, keywords: Sequence[str]) -> DataFrame:
     texts, measured = materialize_with(_texts(terms), n_terms="count_if(field = 'label')", **usual_lengths)
 
     def by_field(values: dict[str, float]) -> str:
-        return "CASE field " + " ".join(f"WHEN '{field}' THEN {values[field] or 1}D" for field in FIELD_WEIGHTS) + " END"
+        cases = " ".join(f"WHEN '{field}' THEN {values[field] or 1}D" for field in FIELD_WEIGHTS)
+        return f"CASE field {cases} END"
 
     discount = f"1 - {LENGTH_DISCOUNT}D + {LENGTH_DISCOUNT}D * length / {by_field(measured)}"
     frequencies = materialize(

@@ -1,5 +1,7 @@
 """Sizing a delivery of data."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,11 @@ from snpwinnow.functions.genome import bare_chrom
 _SKETCH_BITS = 14
 
 
-def dataset_counts(rows: DataFrame, **keys: str) -> DataFrame:
-    """One row with the exact number of distinct non-null values of each named SQL expression."""
-    return rows.agg(*(F.expr(f"count(DISTINCT {key})").alias(name) for name, key in keys.items()))
+def distinct_counts(**values: DataFrame) -> DataFrame:
+    """One row with the exact number of distinct non-null values in each of the named one-column tables."""
+    labelled = (rows.toDF("value").selectExpr(f"'{name}' AS name", "string(value)") for name, rows in values.items())
+    distinct = reduce(DataFrame.union, labelled).where("value IS NOT NULL").distinct()
+    return distinct.agg(*(F.expr(f"count_if(name = '{name}') AS {name}") for name in values))
 
 
 def estimate_counts(map_lines: DataFrame, catalog: DataFrame, transcripts: DataFrame) -> DataFrame:
@@ -22,9 +26,10 @@ def estimate_counts(map_lines: DataFrame, catalog: DataFrame, transcripts: DataF
         .union(catalog.selectExpr("chrom", "'n_cataloged'", "variant_id"))
         .union(transcripts.selectExpr("chrom", "'n_genes'", "gene"))
     )
+    united = "hll_union_agg(if(kind = '{}', sketch, NULL), true)"
     return (
         names.groupBy("chrom", "kind")
         .agg(F.expr(f"hll_sketch_agg(if(name IS NULL, NULL, xxhash64(name)), {_SKETCH_BITS}) AS sketch"))
         .groupBy(bare_chrom("chrom").alias("chrom"))
-        .agg(*(F.expr(f"hll_sketch_estimate(hll_union_agg(if(kind = '{k}', sketch, NULL), true)) AS {k}") for k in kinds))
+        .agg(*(F.expr(f"hll_sketch_estimate({united.format(kind)}) AS {kind}") for kind in kinds))
     )

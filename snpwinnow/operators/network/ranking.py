@@ -22,7 +22,7 @@ RANKING_DIGITS = 6
 _RANKING_ACCURACY = 1e-7
 
 # Up to this k, Spark cuts each task's rows to the best k before they meet in one window.
-_LIMIT_PUSHDOWN = 1000
+MAX_PUSHED_DOWN_K = 1000
 
 
 def validate_runs(runs: DataFrame, network: Network) -> DataFrame:
@@ -100,7 +100,7 @@ def top_genes(scores: DataFrame, runs: Mapping[int, WalkParameters]) -> DataFram
     """The first ``k`` rows with a positive ``score`` of each run, numbered by ``gene_rank``; ties go by ``gene``."""
     rounded = scores.where("score > 0").selectExpr("*", f"{significant_digits('-score', RANKING_DIGITS)} AS negated")
     greatest_k = max(run.k for run in runs.values())
-    if greatest_k <= _LIMIT_PUSHDOWN:
+    if greatest_k <= MAX_PUSHED_DOWN_K:
         place = "row_number() OVER (PARTITION BY run_id ORDER BY negated, gene) AS gene_rank"
         ranked = rounded.selectExpr("*", place).where(f"gene_rank <= {greatest_k}")
     else:

@@ -82,7 +82,7 @@ def repeat_rows(rows: DataFrame, count: str, name: str) -> DataFrame:
     """
     return (
         rows.where(f"{count} > 0")
-        .selectExpr("*", f"explode(sequence(0L, {count} - 1L, {_LONGEST_SEQUENCE}L)) AS _first")
+        .selectExpr("*", f"explode(sequence(0L, greatest({count} - 1L, 0L), {_LONGEST_SEQUENCE}L)) AS _first")
         .selectExpr("*", f"explode(sequence(_first, least(_first + {_LONGEST_SEQUENCE}, {count}) - 1)) AS {name}")
         .drop("_first")
     )

@@ -17,7 +17,7 @@ from snpwinnow.kernels.design import Row
 from snpwinnow.session import spread, task_count
 
 # With more tasks than this, partial results are merged in two levels.
-_FAN_IN = 64
+FAN_IN = 64
 
 
 def pack(array: np.ndarray) -> bytes:
@@ -83,7 +83,7 @@ def reduce_blocks(
 
     partial = fold(rows, summarize)
     n_tasks = task_count(rows.sparkSession)
-    if n_tasks > _FAN_IN:
+    if n_tasks > FAN_IN:
         branches = partial.withColumn("branch", F.spark_partition_id() % math.isqrt(n_tasks))
         partial = fold(spread(branches, *keys, "branch"), summary_of)
     return fold(spread(partial, *keys), summary_of)

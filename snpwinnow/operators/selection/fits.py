@@ -77,45 +77,46 @@ def with_offsets(blocks: DataFrame, keys: list[str]) -> DataFrame:
     return blocks.join(starts.join(describe_fits(blocks, keys).drop("variants"), keys), BLOCK_KEY)
 
 
-def _layouts(matrix_lines: DataFrame, phenotype_lines: DataFrame) -> DataFrame:
-    """Per study with samples, how to read its two sheets together.
+def _header_pairs(matrix_lines: DataFrame, phenotype_lines: DataFrame) -> DataFrame:
+    """``study_id, n_variants, matrix, phenotype``; the last two are the ``header_no, n_fields, ids`` of each sheet."""
 
-    ``matrix`` and ``phenotype`` have the ``header_no, n_fields`` of each. For each column of the matrix,
-    ``sample_ids`` has its sample, and ``y_fields`` the phenotype field of that sample, or null if there is none or
-    the column repeats an earlier one. ``repeats`` lists the latter columns. ``n_variants`` is an estimate.
-    """
-    lines = matrix_lines.selectExpr("*", "true AS is_matrix").unionByName(
-        phenotype_lines.selectExpr("*", "false AS is_matrix")
+    def header(name: str) -> str:
+        fields = rf"split({name}.line_text, '\t')"
+        ids = f"coalesce(slice({fields}, 2, size({fields})), array())"
+        return f"struct({name}.line_no AS header_no, size({fields}) AS n_fields, {ids} AS ids) AS {name}"
+
+    return (
+        matrix_lines.selectExpr("*", "true AS is_matrix")
+        .unionByName(phenotype_lines.selectExpr("*", "false AS is_matrix"))
+        .groupBy("study_id")
+        .agg(
+            F.expr("min(if(is_matrix, struct(line_no, line_text), NULL)) AS matrix"),
+            F.expr("min(if(is_matrix, NULL, struct(line_no, line_text))) AS phenotype"),
+            F.expr(f"approx_count_distinct(if(is_matrix, {sheets.LABEL}, NULL), 0.2) AS n_variants"),
+        )
+        .where(r"contains(matrix.line_text, '\t')")
+        .selectExpr("study_id", "n_variants", header("matrix"), header("phenotype"))
     )
 
-    def ids(header: str) -> str:
-        return rf"coalesce(slice(split({header}.line_text, '\t'), 2, {sheets.field_count(f'{header}.line_text')}), array())"
 
-    def shape(header: str) -> str:
-        return f"struct({header}.line_no AS header_no, {sheets.field_count(f'{header}.line_text')} AS n_fields)"
+def _layouts(matrix_lines: DataFrame, phenotype_lines: DataFrame) -> DataFrame:
+    """Add to :func:`_header_pairs` how the columns of the matrix match the phenotypes. Samples match once per study.
 
+    ``y_fields`` has the phenotype field for each column, or null if there is none or the column repeats an earlier
+    sample. ``repeats`` lists the columns that do.
+    """
     # Both headers are sorted together by sample, the phenotype fields under negative numbers. A matrix column then
-    # comes right after its sample's first phenotype field, unless it repeats an earlier column and follows that.
-    merged = f"""sort_array(concat(transform(sample_ids, (id, i) -> struct(id, i AS number)),
-                                   transform({ids('p')}, (id, i) -> struct(id, -i - 1 AS number))))"""
-    followed = "transform(merged, (c, i) -> struct(c.number, if(get(merged, i - 1).id = c.id, merged[i - 1].number, NULL) AS after))"
+    # comes right after its sample's first phenotype field, unless it is a repeat and comes after another column.
+    merged = """sort_array(concat(transform(matrix.ids, (id, i) -> struct(id, i AS number)),
+                                  transform(phenotype.ids, (id, i) -> struct(id, -i - 1 AS number))))"""
+    after = "if(get(merged, i - 1).id = c.id, merged[i - 1].number, NULL)"
+    columns = f"filter(transform(merged, (c, i) -> struct(c.number, {after} AS after)), c -> c.number >= 0)"
     return (
-        lines.groupBy("study_id")
-        .agg(
-            F.expr("min(if(is_matrix, struct(line_no, line_text), NULL)) AS m"),
-            F.expr("min(if(is_matrix, NULL, struct(line_no, line_text))) AS p"),
-            F.expr(f"approx_count_distinct(if(is_matrix, {sheets.LABEL}, NULL), 0.2) AS n_variants"),
-        )
-        .where(r"contains(m.line_text, '\t')")
-        .selectExpr("*", f"{ids('m')} AS sample_ids")
+        _header_pairs(matrix_lines, phenotype_lines)
         .selectExpr("*", f"{merged} AS merged")
-        .selectExpr("*", f"sort_array(filter({followed}, c -> c.number >= 0)) AS columns")
+        .selectExpr("*", f"sort_array({columns}) AS columns")
         .selectExpr(
-            "study_id",
-            f"{shape('m')} AS matrix",
-            f"{shape('p')} AS phenotype",
-            "n_variants",
-            "sample_ids",
+            "* EXCEPT (merged, columns)",
             "transform(columns.after, after -> if(after < 0, -after, NULL)) AS y_fields",
             "filter(columns, c -> c.after >= 0).number AS repeats",
         )
@@ -165,8 +166,8 @@ def _blocks(lines: DataFrame, phenotype_lines: DataFrame, layouts: DataFrame) ->
     traits = sheets.data_lines(phenotype_lines, layouts.select("study_id", "phenotype.*"))
     cells = "transform(slice(y_fields, block * height + 1, height), field_no -> fields[field_no])"
     values = (
-        spread(sheets.first_per_label(traits.drop("header_no", "n_fields")), "study_id", "label")
-        .join(layouts.select("study_id", "height", "sample_ids", "y_fields"), "study_id", "left")
+        spread(sheets.first_per_label(traits.drop("header_no", "n_fields", "ids")), "study_id", "label")
+        .join(layouts.selectExpr("study_id", "height", "matrix.ids AS sample_ids", "y_fields"), "study_id", "left")
         .selectExpr("*", sheets.SPLIT_ONCE)
         .selectExpr("*", "explode(sequence(0, int((size(y_fields) - 1) div height))) AS block")
         .selectExpr(
@@ -187,8 +188,8 @@ def study_fits(matrix_lines: DataFrame, phenotype_lines: DataFrame) -> Fits:
     """A fit per study and trait. Samples match by id, and a missing dosage is its variant's mean in the study."""
     layouts, measured = materialize_with(
         _layouts(matrix_lines, phenotype_lines).selectExpr("*", f"{block_height('n_variants')} AS height"),
-        any_alone="count_if(size(sample_ids) <= height) > 0",
-        any_split="count_if(size(sample_ids) > height) > 0",
+        any_alone="count_if(size(y_fields) <= height) > 0",
+        any_split="count_if(size(y_fields) > height) > 0",
         max_variants="coalesce(max(n_variants), 0)",
     )
     lines = _coded_lines(matrix_lines, layouts).selectExpr("*", "coalesce(try_divide(total, n_known), 0) AS mean")
@@ -202,14 +203,15 @@ def pooled_fits(matrix_lines: DataFrame, phenotype_lines: DataFrame) -> Fits:
     coded = materialize(_coded_lines(matrix_lines, layouts.withColumn("height", F.lit(0))))
     means = coded.groupBy("variant_id").agg(F.expr("coalesce(try_divide(sum(total), sum(n_known)), 0) AS mean"))
     panel, n_variants = number_rows(means, ["variant_id"], "line_no")
-    layouts = layouts.selectExpr("*", f"{block_height(str(n_variants))} AS height")
+    height = f"{block_height(str(n_variants))} AS height"
+    studies = coded.groupBy("study_id").agg(F.expr("max(octet_length(codes)) AS width"), F.expr(height))
     lines = (
-        repeat_rows(layouts.selectExpr("study_id", "height", "size(y_fields) AS width"), str(n_variants), "line_no")
+        repeat_rows(studies, str(n_variants), "line_no")
         .join(panel, "line_no")
         .join(coded.select("study_id", "variant_id", "codes").hint("shuffle_hash"), ["study_id", "variant_id"], "left")
         .withColumn("codes", F.expr(f"coalesce(codes, repeat('{MISSING}', width))"))
     )
-    blocks = _blocks(lines, phenotype_lines, layouts).withColumn("alone", F.lit(False))
+    blocks = _blocks(lines, phenotype_lines, layouts.selectExpr("*", height)).withColumn("alone", F.lit(False))
     return Fits(blocks, POOLED_FIT, any_alone=False, any_split=True, max_variants=n_variants).stored()
 
 

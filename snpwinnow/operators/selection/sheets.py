@@ -30,7 +30,7 @@ def dosage_of(cell: str) -> str:
 
 
 def dosage_digits(missing: int) -> str:
-    """SQL for :func:`dosage_of` every cell of ``line_text`` at once, as a string of digits with ``missing`` for null."""
+    """SQL for :func:`dosage_of` every cell of ``line_text`` at once: a string of digits, ``missing`` for null."""
     cells = f"substring(line_text, length({LABEL}) + 1)"
     known = rf"regexp_replace({cells}, r'\t(?![012](?:\.0)?(?![^\t]))[^\t]*', '\t{missing}')"
     return rf"replace(replace({known}, '\t'), '.0')"

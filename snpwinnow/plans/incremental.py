@@ -7,6 +7,7 @@ from snpwinnow.functions.genotype import missing_call_count
 from snpwinnow.operators.annotation.filters import filter_region
 from snpwinnow.operators.annotation.regions import SITE, genic_sites
 from snpwinnow.operators.genotypes.lines import SAMPLE_KEY, latest_lines
+from snpwinnow.scratch import materialize
 from snpwinnow.sources.batch_table import BatchTable
 
 
@@ -73,9 +74,9 @@ class CatalogStore:
             .agg(F.expr("struct(min(alt_allele) AS allele, count(start_pos) AS n_sites, any(exonic) AS exonic) AS new"))
         )
         stored = self.entries.read(number, keys=release.select("variant_id"))
-        merged = (
-            additions.join(stored.selectExpr("variant_id", "struct(allele, n_sites, exonic) AS old"), "variant_id", "left")
-            .selectExpr(
+        stored = stored.selectExpr("variant_id", "struct(allele, n_sites, exonic) AS old")
+        merged = materialize(
+            additions.join(stored, "variant_id", "left").selectExpr(
                 "variant_id",
                 "least(old.allele, new.allele) AS allele",
                 "int(coalesce(old.n_sites, 0) + new.n_sites) AS n_sites",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snpwinnow.operators import inventory
 from snpwinnow.operators.annotation import consequences, filters, ontology, regions, term_search
-from snpwinnow.operators.genotypes.blocks import haplotype_blocks
+from snpwinnow.operators.genotypes.blocks import haplotype_blocks, tag_assignments
 from snpwinnow.operators.genotypes.maps import measured_ids
 from snpwinnow.queries.settings import KEYWORDS, listed_genes, load_genotypes
 from snpwinnow.sources.tables import Tables
@@ -69,12 +69,31 @@ def selected_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.selected_variants(sites, listed_genes(spark, data_dir))
 
 
+def tag_selection_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the keyword's exonic variants reach the default matrix, and why the others do not."""
+    assignments = tag_assignments(load_genotypes(spark, data_dir))
+    return filters.selection_losses(selected_variants(spark, data_dir), assignments)
+
+
 def regulatory_variant_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measured variants that code for the keyword's genes, or lie where they may regulate them."""
     transcripts = Tables(spark, data_dir)["transcripts"]
     return filters.regulatory_variants(resolve_variant_ids(spark, data_dir), transcripts, listed_genes(spark, data_dir))
 
 
+def dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact size of a delivery: its shards, samples, measured and catalogued variants, genes and studies."""
+    tables = Tables(spark, data_dir)
+    return inventory.distinct_counts(
+        n_shards=tables["map_lines"].select("shard"),
+        n_samples=tables["ped_lines"].select("sample_id"),
+        n_measured=tables["map_lines"].select("variant_id"),
+        n_cataloged=tables["snp_catalog"].select("variant_id"),
+        n_genes=tables["transcripts"].select("gene"),
+        n_studies=tables["matrix_lines"].select("study_id"),
+    )
+
+
 def dataset_counts_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of measured variants, catalogue variants and genes per chromosome."""
     tables = Tables(spark, data_dir)

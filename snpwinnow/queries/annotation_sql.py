@@ -83,6 +83,22 @@ FROM keyword_genes GROUP BY ALL"""
 
 SELECTED_VARIANTS = f"WITH {ANNOTATION_STEPS} SELECT * FROM selected"
 
+DELIVERY_SIZE = """
+SELECT (SELECT count(DISTINCT shard) FROM map_lines) AS n_shards,
+       (SELECT count(DISTINCT sample_id) FROM ped_lines) AS n_samples,
+       (SELECT count(DISTINCT variant_id) FROM map_lines) AS n_measured,
+       (SELECT count(DISTINCT variant_id) FROM snp_catalog) AS n_cataloged,
+       (SELECT count(DISTINCT gene) FROM transcripts) AS n_genes,
+       (SELECT count(DISTINCT study_id) FROM matrix_lines) AS n_studies"""
+
+SELECTION_LOSSES = f"""WITH RECURSIVE {BLOCK_STEPS}, {ANNOTATION_STEPS}
+SELECT variant_id, genes, tag,
+       CASE WHEN tag IN (SELECT variant_id FROM selected WHERE whole_match)
+                THEN if(tag = variant_id, 'kept', 'represented')
+            WHEN tag IS NOT NULL THEN if(tag = variant_id, 'several_genes', 'dropped_tag')
+            WHEN variant_id IN (SELECT variant_id FROM eligible) THEN 'outside' ELSE 'ineligible' END AS fate
+FROM selected LEFT JOIN members USING (variant_id)"""
+
 BLOCK_GENES = f"""WITH RECURSIVE {BLOCK_STEPS}
 SELECT tag, gene, count(DISTINCT transcript_id)::INT AS n_transcripts,
        bool_or(len(list_filter(exons, lambda e: greatest(bp1, tx_start + 1, cds_start + 1, e.exon_start + 1)

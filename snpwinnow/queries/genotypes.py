@@ -114,13 +114,23 @@ def ld_decay_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.ld_decay(pair_genotype_counts(spark, data_dir))
 
 
-def call_haplotype_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the haplotype blocks and write the block files."""
-    found = variant_filter.call_haplotype_blocks(load_genotypes(spark, data_dir), scratch_path(spark, "blocks"))
+def _by_tag(found: DataFrame) -> DataFrame:
     members = "array_join(variant_ids, '|') AS variant_ids"
     return found.selectExpr("variant_ids[0] AS tag", "chrom", "bp1", "bp2", "kb", "n_variants", members)
 
 
+def call_haplotype_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the haplotype blocks and write the block files."""
+    return _by_tag(variant_filter.call_haplotype_blocks(load_genotypes(spark, data_dir), scratch_path(spark, "blocks")))
+
+
+def block_file_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover each block's bounds and size from the maps and from block files, which list only the members' ids."""
+    genotypes, folder = load_genotypes(spark, data_dir), scratch_path(spark, "blocks")
+    variant_filter.call_haplotype_blocks(genotypes, folder)
+    return _by_tag(blocks.block_details(genotype_files.read_blocks(spark, folder), genotypes.variants))
+
+
 def block_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which block tag stands for each measured variant, and why the others have none."""
     return blocks.tag_assignments(load_genotypes(spark, data_dir))

@@ -57,7 +57,8 @@ frequencies AS (
     FROM (SELECT variant_id, count(*) FILTER ('0' NOT IN (a1, a2)) AS n_called,
                  count(*) FILTER ('0' IN (a1, a2)) AS n_missing FROM calls GROUP BY ALL)
     LEFT JOIN (SELECT variant_id, list(allele ORDER BY copies DESC, allele DESC) AS alleles,
-                      list(copies ORDER BY copies DESC) AS copies FROM allele_copies GROUP BY ALL) USING (variant_id))"""
+                      list(copies ORDER BY copies DESC) AS copies
+               FROM allele_copies GROUP BY ALL) USING (variant_id))"""
 
 BLOCK_STEPS = f"""{CALL_STEPS},
 eligible AS (

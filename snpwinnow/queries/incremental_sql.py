@@ -36,7 +36,8 @@ ALLELE_COPIES = f"""WITH {CALL_STEPS}
 SELECT *, copies / sum(copies) OVER (PARTITION BY variant_id) AS frequency FROM allele_copies"""
 
 DAILY_INTAKE = f"""WITH {_LINE_STEPS}
-SELECT make_timestamp(epoch_us(typed_at))::DATE AS typed_on, count(*) AS n_lines, count(*) - count(n_calls) AS n_unsound,
+SELECT make_timestamp(epoch_us(typed_at))::DATE AS typed_on, count(*) AS n_lines,
+       count(*) - count(n_calls) AS n_unsound,
        coalesce(sum(n_calls), 0)::BIGINT AS n_calls, coalesce(sum(n_missing), 0)::BIGINT AS n_missing
 FROM statuses LEFT JOIN line_totals USING (shard, line_no) WHERE typed_at IS NOT NULL GROUP BY typed_on"""
 

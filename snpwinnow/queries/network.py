@@ -24,6 +24,12 @@ def simplify_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.simplify_edges(graph.in_layers(edges, [*GENE_LAYERS, DISEASE_LAYER]))
 
 
+def layer_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node's neighbours in each of the four layers: the entries of their symmetric adjacency matrices."""
+    edges = Tables(spark, data_dir)["network_edges"]
+    return graph.adjacency(graph.in_layers(edges, [*GENE_LAYERS, DISEASE_LAYER]))
+
+
 def index_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and matrix position of each gene's copy in each layer."""
     return load_network(spark, data_dir).index_nodes()

@@ -16,11 +16,11 @@ links AS (
     JOIN diseases ON disease = mim_morbid),
 contacts AS (
     SELECT * FROM variant_contacts
-    WHERE variant_a != variant_b AND probability > 0 AND probability <= 1
+    WHERE variant_a != variant_b AND probability > 0 AND probability <= 1 AND NOT isnan(probability)
       AND variant_a IN (SELECT variant_id FROM map_lines) AND variant_b IN (SELECT variant_id FROM map_lines)),
 variant_rows AS (
     SELECT 'contact' AS kind, src, dst, max(probability) AS weight
-    FROM (SELECT unnest([variant_a, variant_b]) AS src, unnest([variant_b, variant_a]) AS dst, probability FROM contacts)
+    FROM (SELECT *, unnest([variant_a, variant_b]) AS src, unnest([variant_b, variant_a]) AS dst FROM contacts)
     GROUP BY ALL
     UNION ALL SELECT 'link', variant_id, gene, 1 FROM variant_genes JOIN genes USING (gene)),
 named_starts AS (
@@ -31,7 +31,7 @@ checked_runs AS (
     SELECT run_id, count(*) FILTER (is_gene)::INT AS n_genes, count(*) FILTER (is_disease)::INT AS n_diseases,
            count(*) FILTER (NOT is_gene AND NOT is_disease)::INT AS n_unknown,
            CASE WHEN (r > 0 AND r <= 1 AND delta BETWEEN 0 AND 1 AND lam BETWEEN 0 AND 1 AND eta BETWEEN 0 AND 1
-                      AND k >= 1) IS NOT TRUE THEN 'bad_parameter'
+                      AND k >= 1 AND NOT isnan(r + delta + lam + eta)) IS NOT TRUE THEN 'bad_parameter'
                 WHEN (len(tau) = 3 AND len(list_filter(tau, lambda t: isfinite(t) AND t >= 0)) = 3
                       AND list_sum(tau) > 0) IS NOT TRUE THEN 'bad_tau'
                 WHEN n_genes + n_diseases = 0 THEN 'no_start' ELSE 'ok' END AS status
@@ -105,6 +105,8 @@ SIMPLE_EDGES = f"""WITH {NETWORK_STEPS}
 SELECT layer, least(src, dst) AS src, greatest(src, dst) AS dst, count(*) AS n_rows
 FROM edge_rows WHERE src != dst GROUP BY ALL"""
 
+LAYER_ADJACENCY = f"WITH {NETWORK_STEPS} SELECT layer, src, dst FROM neighbours"
+
 NODE_INDEX = f"""WITH {NETWORK_STEPS}
 SELECT gene, layer_no, gene || '_' || layer_no AS node_label, row_number() OVER (ORDER BY layer_no, gene) AS idx
 FROM gene_copies"""
@@ -121,7 +123,8 @@ FROM genes ANTI JOIN gene_diseases ON gene = hgnc_symbol"""
 
 NETWORK_COUNTS = f"""WITH {NETWORK_STEPS},
 parts AS (
-    SELECT layer AS network, src, dst FROM edge_rows UNION ALL SELECT 'genes', src, dst FROM edge_rows WHERE layer_no > 0),
+    SELECT layer AS network, src, dst FROM edge_rows
+    UNION ALL SELECT 'genes', src, dst FROM edge_rows WHERE layer_no > 0),
 degrees AS (
     SELECT network, node, count(DISTINCT nullif(other, node)) AS degree
     FROM (SELECT network, unnest([src, dst]) AS node, unnest([dst, src]) AS other FROM parts) GROUP BY ALL)
@@ -153,7 +156,8 @@ FROM gene_copies a JOIN gene_copies b USING (gene) WHERE a.layer_no != b.layer_n
 UNION ALL SELECT 'disease', src, dst, 1 FROM neighbours WHERE layer_no = 0
 UNION ALL SELECT 'bipartite', gene || '_' || layer_no, disease, 1 FROM links JOIN gene_copies USING (gene)"""
 
-STEP_PROBABILITIES = f"WITH RECURSIVE {KEYWORD_WALK_STEPS} SELECT src, src_layer, dst, dst_layer, probability FROM moves"
+STEP_PROBABILITIES = f"""WITH RECURSIVE {KEYWORD_WALK_STEPS}
+SELECT src, src_layer, dst, dst_layer, probability FROM moves"""
 
 VARIANT_LAYER = f"WITH {NETWORK_STEPS} SELECT * FROM variant_rows"
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snpwinnow.sources.storage import Storage, published
+from snpwinnow.sources.storage import Storage, escape_glob, published
 
 BATCHES_PER_SNAPSHOT = 16
 
@@ -63,7 +63,7 @@ class BatchTable:
         reader = self.spark.read.schema(self.schema)
         if names:
             reader = reader.option("basePath", self.folder)
-        rows = reader.parquet(*(f"{self.folder}/{name}" for name in names))
+        rows = reader.parquet(*(escape_glob(f"{self.folder}/{name}") for name in names))
         # Spark reads an empty partition value back as null.
         return rows.fillna("", list(self.partition_by)).select(*self._columns)
 

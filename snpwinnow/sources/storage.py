@@ -16,20 +16,20 @@ class Storage:
     """The Hadoop file system that holds ``location``. Only names pass through here, never file contents."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path(location).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        context = spark.sparkContext
+        self._path = context._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
-    def absolute(self, path: str) -> str:
-        """The path from the root of its file system, without scheme or host."""
-        return self._files.makeQualified(self._path(path)).toUri().getPath()
+    def qualified(self, path: str) -> str:
+        """The path in full, with the scheme and host of its file system."""
+        return self._files.makeQualified(self._path(path)).toString()
 
     def names(self, folder: str, depth: int = 1) -> list[str]:
         """The sorted relative paths ``depth`` levels below a folder, without the hidden ones that Spark skips too."""
-        pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + "/*" * depth
+        pattern = escape_glob(folder) + "/*" * depth
         paths = (status.getPath().toString() for status in self._files.globStatus(self._path(pattern)))
         relative = (path.split("/")[-depth:] for path in paths)
         return sorted("/".join(names) for names in relative if not any(name[0] in "_." for name in names))
@@ -63,6 +63,11 @@ class Storage:
             self._files.delete(self._path(path), True)
 
 
+def escape_glob(path: str) -> str:
+    """Spark and Hadoop read paths as patterns; this is the pattern that matches just ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def split_path(path: str) -> tuple[str, str]:
     """The folder that holds a path, and its last name."""
     folder, name = posixpath.split(path.rstrip("/"))

@@ -12,9 +12,9 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snpwinnow.functions.text import percent_decode, percent_encode, regex_literal
+from snpwinnow.functions.text import percent_decode, percent_encode
 from snpwinnow.session import spread
-from snpwinnow.sources.storage import Storage
+from snpwinnow.sources.storage import Storage, escape_glob
 
 # The size of a part: in bytes where the order of the lines is free, else in lines.
 PART_BYTES = 256 << 20
@@ -38,7 +38,8 @@ class FileNames(NamedTuple):
 
 def _line_order() -> Column:
     """A number that rises along a file, with gaps. It takes no second pass, however the file is split."""
-    part = r"coalesce(try_cast(regexp_extract(_metadata.file_name, '^part-(\\d+)') AS bigint), 0)"
+    number = "try_cast(split_part(_metadata.file_name, '-', 2) AS bigint)"
+    part = f"coalesce(if(startswith(_metadata.file_name, 'part-'), {number}, 0), 0)"
     # Splits are equally long but for a shorter last one, whose quotient can only be greater still.
     split = f"least(_metadata.file_block_start div _metadata.file_block_length, {(1 << _SPLIT_BITS) - 1})"
     row = f"monotonically_increasing_id() % {1 << _ROW_BITS}"
@@ -47,7 +48,8 @@ def _line_order() -> Column:
 
 def read_file(spark: SparkSession, path: str) -> DataFrame:
     """``line_no, line_text`` of one file; ``line_no`` gives the order and has gaps."""
-    return spark.read.text(path).select(_line_order().alias("line_no"), F.col("value").alias("line_text"))
+    lines = spark.read.text(escape_glob(path))
+    return lines.select(_line_order().alias("line_no"), F.col("value").alias("line_text"))
 
 
 def read_files(
@@ -58,14 +60,18 @@ def read_files(
     The filters are on file metadata, so other files are never opened. Lines end with LF, CR or both,
     unless ``line_end`` says otherwise.
     """
-    start = regex_literal(posixpath.join(Storage(spark, folder).absolute(folder), names.prefix))
-    pattern = f"{start}([^/]*){regex_literal(names.suffix)}(/part-[^/]+)?$"
-    path = percent_decode("_metadata.file_path")
-    file_id = percent_decode(F.regexp_extract(path, pattern, 1))
-    lines = spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True).where(path.rlike(pattern))
+    depth = Storage(spark, folder).qualified(folder).rstrip("/").count("/")
+    name = percent_decode(f"substring_index(substring_index(_metadata.file_path, '/', {depth + 2}), '/', -1)")
+    encoded_id = f"substring(name, {len(names.prefix) + 1}, length(name) - {len(names.prefix + names.suffix)})"
+    lines = (
+        spark.read.text(escape_glob(folder), lineSep=line_end, recursiveFileLookup=True)
+        .selectExpr("value AS line_text", "_metadata", f"{name} AS name")
+        .where(F.col("name").startswith(names.prefix) & F.col("name").endswith(names.suffix))
+        .selectExpr("*", f"{encoded_id} AS encoded_id", f"{percent_decode('encoded_id')} AS file_id")
+    )
     if ids is not None:
-        lines = lines.where(file_id.isin(list(ids)))
-    return lines.select(file_id.alias("file_id"), _line_order().alias("line_no"), F.col("value").alias("line_text"))
+        lines = lines.where(F.col("file_id").isin(list(ids)))
+    return lines.select("file_id", _line_order().alias("line_no"), "line_text")
 
 
 def write_files(lines: DataFrame, folder: str) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from snpwinnow.scratch import scratch_scope
 from snpwinnow.session import side_session
 from snpwinnow.sources.storage import Storage
 from snpwinnow.sources.tables import SCHEMAS
@@ -54,12 +55,16 @@ class StreamingJob(ABC):
         reader = side_session(self.spark, _STATE_SETTINGS).readStream.schema(SCHEMAS[self.source])
         stream = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH).parquet(self.inbox)
         writer = self.prepare(stream).writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.foreachBatch(self.update).trigger(**trigger).start()
+        return writer.foreachBatch(self._apply).trigger(**trigger).start()
 
     def catch_up(self) -> None:
         """Work off the files that have arrived, then stop."""
         self.start(availableNow=True).awaitTermination()
 
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.update(batch, batch_id)
+
 
 def replay(job: StreamingJob, rows: DataFrame, n_deliveries: int = 3) -> DataFrame:
     """Backfill a job from a table, in deliveries that each restart it from its checkpoint; return its result."""

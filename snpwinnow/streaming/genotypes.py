@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from snpwinnow.functions.genotype import missing_call_count
 from snpwinnow.operators.genotypes.calls import encode_dosages, genotype_counts
 from snpwinnow.operators.genotypes.frequencies import allele_copies
-from snpwinnow.operators.genotypes.lines import LINE_KEY, SAMPLE_KEY, check_lines, current_lines, latest_lines
+from snpwinnow.operators.genotypes.lines import LINE_KEY, SAMPLE_KEY, check_lines, current_lines
 from snpwinnow.operators.genotypes.maps import counted_alleles, expected_tokens, measured_variants
 from snpwinnow.plans.incremental import GenotypeStore
 from snpwinnow.scratch import materialize
+from snpwinnow.session import concurrently
 from snpwinnow.sources.batch_table import BatchTable, summed
 from snpwinnow.sources.tables import SCHEMAS
 from snpwinnow.streaming.base import StreamingJob
@@ -36,10 +37,13 @@ class DosageStream(StreamingJob):
         self._counted = materialize(counted_alleles(measured_variants(map_lines), alleles))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        checked = check_lines(batch, self._expected)
-        self.quarantine.commit(batch_id, checked.where("fault IS NOT NULL"))
-        lines = latest_lines(checked.where("fault IS NULL").join(self._counted, "shard", "left_semi"))
-        self.dosages.commit(batch_id, encode_dosages(lines, self._counted, "additive"))
+        unsound = check_lines(batch, self._expected).where("fault IS NOT NULL")
+        dosages = encode_dosages(current_lines(batch, self._expected), self._counted, "additive")
+        concurrently(
+            batch.sparkSession,
+            lambda: self.quarantine.commit(batch_id, unsound),
+            lambda: self.dosages.commit(batch_id, dosages),
+        )
 
     def result(self) -> DataFrame:
         """``variant_id, sample_id, dosage, line_no``."""

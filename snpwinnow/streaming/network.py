@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snpwinnow.operators.network.graph import DISEASE_LAYER, GENE_LAYERS, in_layers, undirected
 from snpwinnow.scratch import store
+from snpwinnow.session import concurrently
 from snpwinnow.sources.batch_table import BatchTable, summed
 from snpwinnow.streaming.base import StreamingJob
 
@@ -24,9 +25,12 @@ class DegreeStream(StreamingJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         new = store(batch).read(self.spark)
-        self.edges.commit(batch_id, new.where("src != dst"))
         ends = new.selectExpr("layer", "explode(array(src, dst)) AS node", "if(src = dst, 0L, 1L) AS degree")
-        self.degrees.commit(batch_id, self.degrees.merge(ends))
+        concurrently(
+            self.spark,
+            lambda: self.edges.commit(batch_id, new.where("src != dst")),
+            lambda: self.degrees.commit(batch_id, self.degrees.merge(ends)),
+        )
 
     def result(self) -> DataFrame:
         """``layer, node, degree``; a node with only a loop has degree 0."""

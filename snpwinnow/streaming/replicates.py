@@ -52,8 +52,8 @@ class ReplicateStream(StreamingJob):
         studies = self._lines.batch(batch_id).select("study_id")
         lines = materialize(self._lines.read(batch_id + 1, keys=studies))
         kept = sheets.kept_lines(lines).withColumnRenamed("label", "trait_id").select(*_ORIGIN)
-        scored = self.rates.read(batch_id, keys=studies).selectExpr(*STUDY_FIT, "header_no AS old_header", "line_no AS old")
-        changed = kept.join(scored, STUDY_FIT, "full").where("NOT (header_no <=> old_header AND line_no <=> old)")
+        scored = self.rates.read(batch_id, keys=studies).selectExpr(*STUDY_FIT, "struct(header_no, line_no) AS origin")
+        changed = kept.join(scored, STUDY_FIT, "full").where("origin IS DISTINCT FROM struct(header_no, line_no)")
         changed = materialize(changed.select(*_ORIGIN))
 
         needed = changed.selectExpr("study_id", "explode(array(header_no, line_no)) AS line_no")
@@ -61,7 +61,8 @@ class ReplicateStream(StreamingJob):
             self._matrix_lines.join(changed, "study_id", "left_semi"), lines.join(needed, needed.columns, "left_semi")
         )
         metrics = evaluation.selection_metrics(self._selector(fits), self._causal)
-        self.rates.commit(batch_id, changed.join(metrics, STUDY_FIT, "left").selectExpr("*", f"{batch_id}L AS batch_id"))
+        rates = changed.join(metrics, STUDY_FIT, "left").selectExpr("*", f"{batch_id}L AS batch_id")
+        self.rates.commit(batch_id, rates)
 
     def result(self) -> DataFrame:
         """``study_id, n_traits, tpr_add, tpr_epi, fpr``."""
