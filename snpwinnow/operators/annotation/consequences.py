@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snpwinnow.operators.annotation.regions import ALLELE_COLUMNS, meet_transcripts
+from snpwinnow.partitioning import skew_join
 from snpwinnow.scratch import materialize
 
 # The standard genetic code for the codons TTT, TTC, TTA, TTG, TCT and so on; * is a stop.
@@ -94,9 +95,9 @@ def coding_consequences(alleles: DataFrame, transcripts: DataFrame, bases: DataF
     coding sequence is no whole number of codons, which makes the gene model doubtful.
     """
     changes = materialize(_codon_changes(alleles.where("alt_allele IS NOT NULL"), transcripts))
-    needed = changes.selectExpr("chrom", "explode(codon_positions) AS pos")
+    needed = changes.selectExpr("chrom", "explode(codon_positions) AS pos").distinct()
     known = (
-        bases.join(needed, ["chrom", "pos"], "left_semi")
+        skew_join(bases, needed, ["chrom", "pos"], "left_semi")
         .groupBy("chrom", "pos")
         .agg(F.expr("if(min(base) = max(base), min(base), 'N') AS base"))
     )
@@ -114,8 +115,7 @@ def coding_consequences(alleles: DataFrame, transcripts: DataFrame, bases: DataF
         return f"if(reverse, translate({forward}, 'ACGT', 'TGCA'), {forward})"
 
     return (
-        changes.selectExpr("*", "posexplode(codon_positions) AS (i, pos)")
-        .join(known, ["chrom", "pos"], "left")
+        skew_join(changes.selectExpr("*", "posexplode(codon_positions) AS (i, pos)"), known, ["chrom", "pos"], "left")
         .groupBy(*changes.columns)
         .agg(F.expr(f"array_join(sort_array(collect_list(struct(i, {base} AS base))).base, '') AS forward"))
         .selectExpr(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snpwinnow.functions.text import regex_literal, sorted_names
+from snpwinnow.partitioning import skew_join
 
 
 def search_terms(terms: DataFrame, keywords: Sequence[str]) -> DataFrame:
@@ -26,7 +27,7 @@ def search_terms(terms: DataFrame, keywords: Sequence[str]) -> DataFrame:
 def genes_for_terms(matches: DataFrame, gene_terms: DataFrame) -> DataFrame:
     """``keyword, term_id, chrom, gene``: the distinct named genes of each matching ``keyword, term_id``."""
     named = gene_terms.where("gene != ''").select("term_id", "chrom", "gene")
-    return matches.select("keyword", "term_id").join(named, "term_id").distinct()
+    return skew_join(named, matches.select("keyword", "term_id"), "term_id").distinct()
 
 
 def gene_list(terms: DataFrame, gene_terms: DataFrame, keyword: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snpwinnow.functions.genome import covered_bins, position_bin, transcript_region
+from snpwinnow.partitioning import skew_join
 
 POSITION = ["chrom", "start_pos"]
 SITE = ["variant_id", *POSITION]
@@ -27,9 +28,14 @@ PRECEDENCE = (
 ZONE_BITS = 22
 
 
+def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``variant_id`` is among those of ``ids``."""
+    return skew_join(rows, ids.select("variant_id"), "variant_id", "left_semi")
+
+
 def resolve_variant_ids(ids: DataFrame, catalog: DataFrame) -> DataFrame:
     """The catalogue's coordinates and alleles for each ``variant_id``: a row per place and alternate allele."""
-    known = catalog.where("alt_allele IS NOT NULL").join(ids, "variant_id", "left_semi")
+    known = with_ids(catalog.where("alt_allele IS NOT NULL"), ids)
     return known.select(*ALLELE_COLUMNS).distinct()
 
 
@@ -148,7 +154,7 @@ def annotate_alleles(alleles: DataFrame, transcripts: DataFrame) -> DataFrame:
 def variant_gene_links(ids: DataFrame, catalog: DataFrame, transcripts: DataFrame) -> DataFrame:
     """``variant_id, gene, exonic, n_sites``: the genes in the annotation of the given variants' genic sites."""
     return (
-        genic_sites(catalog.join(ids, "variant_id", "left_semi"), transcripts)
+        genic_sites(with_ids(catalog, ids), transcripts)
         .selectExpr("variant_id", "region", "explode(array_distinct(split(gene, ','))) AS gene")
         .groupBy("variant_id", "gene")
         .agg(F.expr("any(startswith(region, 'exonic')) AS exonic"), F.expr("int(count(*)) AS n_sites"))

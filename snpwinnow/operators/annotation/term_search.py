@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from snpwinnow.functions.text import word_stem, words
 from snpwinnow.operators.numbering import running_total
+from snpwinnow.partitioning import skew_join
 from snpwinnow.scratch import materialize, materialize_with
 
 # How much an occurrence of a word counts in each kind of text.
@@ -62,7 +63,7 @@ def ranked_term_search(terms: DataFrame, keywords: Sequence[str]) -> DataFrame:
         F.expr(f"ln(1 + ({measured['n_terms']} - count(*) + 0.5D) / (count(*) + 0.5D)) AS rarity")
     )
     scored = (
-        frequencies.join(rarities, "stem")
+        skew_join(frequencies, rarities, "stem")
         .join(asked, "stem")
         .groupBy("keyword", "term_id")
         .agg(
@@ -72,7 +73,7 @@ def ranked_term_search(terms: DataFrame, keywords: Sequence[str]) -> DataFrame:
         )
         .where("has_all")
     )
-    ranked = running_total(scored, ["keyword"], "-score", ["term_id"], "1", "n_better")
+    ranked = running_total(scored, ["keyword"], "floor(-1000 * score)", ["score DESC", "term_id"], "1", "n_better")
     return ranked.join(terms.select("term_id", "term_label"), "term_id").selectExpr(
         "keyword", "term_id", "term_label", "matched_in", "score", "n_better + 1 AS term_rank"
     )

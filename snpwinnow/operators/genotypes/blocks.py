@@ -18,8 +18,8 @@ from snpwinnow.kernels.blocks import FINDINGS, examine, settle
 from snpwinnow.operators.genotypes.dataset import Genotypes
 from snpwinnow.operators.genotypes.linkage import PairRules, map_tiles, with_window
 from snpwinnow.operators.genotypes.maps import measured_ids
+from snpwinnow.partitioning import spread
 from snpwinnow.scratch import materialize_with
-from snpwinnow.session import spread
 
 
 def _spans_from_pairs(pairs: DataFrame, rules: PairRules) -> DataFrame:

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from snpwinnow.functions.genotype import Coding, dosage, has_short_tokens
 from snpwinnow.kernels.pages import count_genotypes, find_carriers
+from snpwinnow.operators.genotypes.lines import SAMPLE_KEY, current_lines
 from snpwinnow.operators.numbering import number_rows
-from snpwinnow.session import broadcast_if_small, spread
+from snpwinnow.partitioning import broadcast_if_small, spread
 
 VARIANT_KEY = ["shard", "ordinal"]
 PAGE_KEY = ["shard", "first_ordinal"]
+TILE_KEY = [*PAGE_KEY, "stripe"]
 
 VARIANTS_PER_PAGE = 1024
 
@@ -37,38 +39,48 @@ def on_pages(variants: DataFrame) -> DataFrame:
     return variants.selectExpr("* EXCEPT (ordinal)", f"ordinal - {place} AS first_ordinal", f"int({place}) AS place")
 
 
-def decode_calls(lines: DataFrame, variants: DataFrame) -> DataFrame:
-    """The call ``a1, a2`` of every line at each of its shard's ``variants``.
+def _with_stripe(rows: DataFrame, number: str) -> DataFrame:
+    return rows.selectExpr("*", f"{number} div {SAMPLES_PER_STRIPE} AS stripe")
 
-    ``variants`` has ``shard, ordinal``; its other columns, and those of the lines, are passed on.
-    """
-    carried = ", ".join(name for name in variants.columns if name not in VARIANT_KEY)
-    wanted = on_pages(variants).groupBy(*PAGE_KEY).agg(F.expr(f"collect_list(struct(place, {carried})) AS wanted"))
 
-    def token(number: str) -> str:
-        return f"coalesce(token_list[{number}], string(substring(binary(page), 2 * ({number}) + 1, 1)))"
+def decode_calls(ped_lines: DataFrame, expected: DataFrame, variants: DataFrame) -> DataFrame:
+    """``shard, sample_id, line_no, a1, a2``: the call of every current line at each of its shard's ``variants``.
 
+    ``variants`` has ``shard, ordinal``, and its other columns are passed on. The join is salted: each stripe of a
+    shard's lines gets its own copy of the variants.
+    """
+    carried = [name for name in variants.columns if name not in VARIANT_KEY]
+    stripes = _with_stripe(ped_lines, "line_no").select("shard", "stripe").distinct()
+    wanted = (
+        on_pages(variants)
+        .groupBy(*PAGE_KEY)
+        .agg(F.expr(f"collect_list(struct(place, {', '.join(carried)})) AS wanted"))
+        .join(stripes, "shard")
+    )
+    pages = _with_stripe(cut_pages(current_lines(ped_lines, expected)), "line_no")
+    # Splitting into characters is several times faster than splitting at spaces, and leaves tokens two apart.
+    split_page = f"""if({has_short_tokens("page")}, struct(split(page, '') AS parts, 2 AS gap),
+                        struct(split(page, ' ') AS parts, 1 AS gap))"""
     return (
-        cut_pages(lines)
-        .join(wanted.hint("shuffle_hash"), PAGE_KEY)
-        # Tokens of one byte are read in place. A generator of one row splits other pages once, not once per variant.
-        .selectExpr("*", f"explode(array(if({has_short_tokens('page')}, NULL, split(page, ' ')))) AS token_list")
+        spread(pages, *TILE_KEY)
+        .join(spread(wanted, *TILE_KEY).hint("shuffle_hash"), TILE_KEY)
+        # A generator of one row makes generated code split the page once, rather than once per variant.
+        .selectExpr("*", f"inline(array({split_page}))")
         .selectExpr("*", "inline(wanted)")
-        .selectExpr("*", f"{token('2 * place')} AS a1", f"{token('2 * place + 1')} AS a2")
-        .drop("first_ordinal", "page", "wanted", "token_list", "place")
+        .selectExpr("*", "parts[2 * place * gap] AS a1", "parts[(2 * place + 1) * gap] AS a2")
+        .select(*carried, *SAMPLE_KEY, "line_no", "a1", "a2")
     )
 
 
-def encode_dosages(lines: DataFrame, counted: DataFrame, coding: Coding = "ordered") -> DataFrame:
-    """The calls of :func:`decode_calls` at the ``counted`` variants, each reduced to a ``dosage``."""
-    calls = decode_calls(lines, counted.drop("n_alts"))
-    return calls.withColumn("dosage", dosage(coding)).drop("a1", "a2", "allele")
+def encode_dosages(ped_lines: DataFrame, expected: DataFrame, counted: DataFrame, coding: Coding) -> DataFrame:
+    """``variant_id, sample_id, dosage, line_no`` for the calls at the ``counted`` variants."""
+    calls = decode_calls(ped_lines, expected, counted.select(*VARIANT_KEY, "variant_id", "allele"))
+    return calls.select("variant_id", "sample_id", dosage(coding).alias("dosage"), "line_no")
 
 
-def _in_stripes(pages: DataFrame, number: str, *order: str) -> DataFrame:
+def _in_stripes(pages: DataFrame, number: str, order: str) -> DataFrame:
     """Lay pages out so that the same page of a stripe of lines, by their ``number``, is read in a row."""
-    striped = pages.selectExpr("*", f"{number} div {SAMPLES_PER_STRIPE} AS stripe")
-    return spread(striped, *PAGE_KEY, "stripe").sortWithinPartitions(*PAGE_KEY, *order)
+    return spread(_with_stripe(pages, number), *TILE_KEY).sortWithinPartitions(*PAGE_KEY, order)
 
 
 def genotype_counts(lines: DataFrame, weight: str = "1") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snpwinnow.functions.genotype import single_spaced, token_count
-from snpwinnow.session import spread
+from snpwinnow.partitioning import skew_join, spread
 
 LINE_KEY = ["shard", "line_no"]
 SAMPLE_KEY = ["shard", "sample_id"]
@@ -23,7 +23,8 @@ def check_lines(ped_lines: DataFrame, expected: DataFrame) -> DataFrame:
     fault = """CASE WHEN n_expected = 0 THEN 'no_map'
                     WHEN n_tokens < n_expected THEN 'short'
                     WHEN n_tokens > n_expected THEN 'long' END AS fault"""
-    return _tokenized(ped_lines).join(expected, "shard", "left").fillna({"n_expected": 0}).selectExpr("*", fault)
+    measured = skew_join(_tokenized(ped_lines), expected, "shard", "left")
+    return measured.fillna({"n_expected": 0}).selectExpr("*", fault)
 
 
 def latest_lines(lines: DataFrame, *more_keys: str) -> DataFrame:
@@ -44,7 +45,7 @@ def _latest_sound_lines(ped_lines: DataFrame, expected: DataFrame) -> DataFrame:
     By the time of the join, adaptive execution then knows whether ``expected`` is small enough to broadcast.
     """
     lengths = expected.withColumnRenamed("n_expected", "n_tokens")
-    return latest_lines(_tokenized(ped_lines), "n_tokens").join(lengths, ["shard", "n_tokens"], "left_semi")
+    return skew_join(latest_lines(_tokenized(ped_lines), "n_tokens"), lengths, ["shard", "n_tokens"])
 
 
 def current_lines(ped_lines: DataFrame, expected: DataFrame) -> DataFrame:
@@ -56,11 +57,9 @@ def classify_lines(ped_lines: DataFrame, expected: DataFrame) -> DataFrame:
     """The distinct lines with ``n_tokens, n_expected`` and a ``status``: their fault, ``superseded`` or ``current``."""
     replacing = _latest_sound_lines(ped_lines, expected).where("repeated")
     status = "coalesce(fault, if(line_no < current_no, 'superseded', 'current')) AS status"
-    return (
-        check_lines(ped_lines.dropDuplicates(LINE_KEY), expected)
-        .join(replacing.selectExpr(*SAMPLE_KEY, "line_no AS current_no"), SAMPLE_KEY, "left")
-        .selectExpr(*ped_lines.columns, "n_tokens", "n_expected", status)
-    )
+    checked = check_lines(ped_lines.dropDuplicates(LINE_KEY), expected)
+    compared = skew_join(checked, replacing.selectExpr(*SAMPLE_KEY, "line_no AS current_no"), SAMPLE_KEY, "left")
+    return compared.selectExpr(*ped_lines.columns, "n_tokens", "n_expected", status)
 
 
 def repeat_concordance(ped_lines: DataFrame, expected: DataFrame) -> DataFrame:
@@ -70,7 +69,7 @@ def repeat_concordance(ped_lines: DataFrame, expected: DataFrame) -> DataFrame:
     """
     replacing = _latest_sound_lines(ped_lines, expected).where("repeated")
     replacing = replacing.selectExpr(*SAMPLE_KEY, "line_no AS current_no", "tokens AS new", "n_tokens AS n_expected")
-    earlier = ped_lines.join(replacing, SAMPLE_KEY).where("line_no < current_no").dropDuplicates(LINE_KEY)
+    earlier = skew_join(ped_lines, replacing, SAMPLE_KEY).where("line_no < current_no").dropDuplicates(LINE_KEY)
     places = (
         _tokenized(spread(earlier))
         .where("n_tokens = n_expected")

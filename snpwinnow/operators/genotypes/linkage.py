@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from snpwinnow.kernels.linkage import Tile, classify, d_prime_bounds, r_squared
 from snpwinnow.operators.genotypes.calls import VARIANT_KEY, allele_carriers
 from snpwinnow.operators.genotypes.dataset import Genotypes
-from snpwinnow.session import spread
+from snpwinnow.partitioning import spread
 
 VARIANTS_PER_CHUNK = 1024
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snpwinnow.operators.network.graph import DISEASE_LAYER, Network, in_layers
+from snpwinnow.partitioning import skew_join
 from snpwinnow.scratch import materialize, materialize_with
 
 # A contracted graph of at most this many pairs is not worth further levels of Spark jobs.
@@ -77,6 +78,6 @@ def network_components(network: Network) -> DataFrame:
     links = network.links.selectExpr("'gene:' || gene", "'disease:' || disease")
     labelled = materialize(label_components(nodes, pairs.union(links)))
     components = labelled.groupBy("label").agg(F.expr("min(id) AS component"), F.expr("count(*) AS n_nodes"))
-    return labelled.join(components, "label").selectExpr(
+    return skew_join(labelled, components, "label").selectExpr(
         "substring_index(id, ':', 1) AS kind", "substring(id, instr(id, ':') + 1) AS node", "component", "n_nodes"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snpwinnow.operators.numbering import number_rows
+from snpwinnow.partitioning import skew_join
 
 GENE_LAYERS = ("ppi", "pathway", "coexpression")
 DISEASE_LAYER = "disease"
@@ -70,10 +71,9 @@ def network_counts(edges: DataFrame, gene_layers: Sequence[str] = GENE_LAYERS) -
 def neighbor_genes(edges: DataFrame, genes: DataFrame, gene_layers: Sequence[str] = GENE_LAYERS) -> DataFrame:
     """``gene, n_listed, n_neighbors, n_layers`` for unlisted genes with an edge to one of the listed ``genes``."""
     listed = genes.select("gene").distinct()
+    neighbors = layer_masks(edges, gene_layers).selectExpr("layers", "stack(2, src, dst, dst, src) AS (gene, neighbor)")
     return (
-        layer_masks(edges, gene_layers)
-        .selectExpr("layers", "stack(2, src, dst, dst, src) AS (gene, neighbor)")
-        .join(listed.selectExpr("gene AS neighbor", "true AS listed"), "neighbor", "left")
+        skew_join(neighbors, listed.selectExpr("gene AS neighbor", "true AS listed"), "neighbor", "left")
         .groupBy("gene")
         .agg(
             F.expr("count(listed) AS n_listed"),
@@ -128,12 +128,13 @@ class Network:
     def known_relation(self) -> DataFrame:
         """``gene, disease`` of the relation's rows about genes of the network, repeats and nulls included."""
         relation = self.relation.selectExpr("hgnc_symbol AS gene", "mim_morbid AS disease")
-        return relation.join(self.genes, "gene", "left_semi")
+        return skew_join(relation, self.genes, "gene", "left_semi")
 
     @cached_property
     def links(self) -> DataFrame:
         """The distinct ``gene, disease`` links whose ends are both in the network."""
-        return self.known_relation.join(self.diseases, "disease", "left_semi").select("gene", "disease").distinct()
+        known = skew_join(self.known_relation, self.diseases, "disease", "left_semi")
+        return known.select("gene", "disease").distinct()
 
     def copies(self, name: str) -> str:
         """SQL generator: a row for each gene layer, with its number in column ``name``."""
@@ -141,7 +142,7 @@ class Network:
 
     def link_report(self) -> DataFrame:
         """``kind, node, message`` for each link to an unknown disease, and each gene that no link mentions."""
-        unknown = self.known_relation.where("disease IS NOT NULL").join(self.diseases, "disease", "left_anti")
+        unknown = skew_join(self.known_relation.where("disease IS NOT NULL"), self.diseases, "disease", "left_anti")
         unlinked = self.genes.join(self.relation.selectExpr("hgnc_symbol AS gene").distinct(), "gene", "left_anti")
         return (
             unknown.selectExpr("'MIM_CODE' AS kind", "disease AS node", "'0;No phenotype found' AS finding")

@@ -5,27 +5,27 @@ from pyspark.sql import functions as F
 
 from snpwinnow.operators.network.graph import layer_masks
 from snpwinnow.operators.numbering import number_rows
+from snpwinnow.partitioning import skew_join, spread
 from snpwinnow.scratch import materialize
-from snpwinnow.session import spread
 
 
 def contact_pairs(contacts: DataFrame, variants: DataFrame) -> DataFrame:
     """``v1, v2, contact``: the greatest valid probability of each unordered pair of the given ``variant_id``."""
-    return (
+    pairs = (
         contacts.where("variant_a != variant_b AND probability > 0 AND probability <= 1")
         .groupBy(F.expr("least(variant_a, variant_b) AS v1"), F.expr("greatest(variant_a, variant_b) AS v2"))
         .agg(F.expr("max(probability) AS contact"))
-        .join(variants.selectExpr("variant_id AS v1"), "v1", "left_semi")
-        .join(variants.selectExpr("variant_id AS v2"), "v2", "left_semi")
-        .select("v1", "v2", "contact")
     )
+    for end in ("v1", "v2"):
+        pairs = skew_join(pairs, variants.selectExpr(f"variant_id AS {end}"), end, "left_semi")
+    return pairs.select("v1", "v2", "contact")
 
 
 def variant_layer(contacts: DataFrame, links: DataFrame, genes: DataFrame) -> DataFrame:
     """``kind, src, dst, weight``: each ``contact`` pair both ways, and each ``link`` from a variant to a known gene."""
-    return contacts.selectExpr(
-        "'contact' AS kind", "stack(2, v1, v2, v2, v1) AS (src, dst)", "contact AS weight"
-    ).union(links.join(genes, "gene", "left_semi").selectExpr("'link'", "variant_id", "gene", "1D"))
+    both_ways = contacts.selectExpr("'contact' AS kind", "stack(2, v1, v2, v2, v1) AS (src, dst)", "contact AS weight")
+    known = skew_join(links, genes, "gene", "left_semi")
+    return both_ways.union(known.selectExpr("'link'", "variant_id", "gene", "1D"))
 
 
 def rank_variants(gene_scores: DataFrame, links: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from snpwinnow.kernels.design import Row
-from snpwinnow.session import spread, task_count
+from snpwinnow.partitioning import spread, task_count
 
 # With more tasks than this, partial results are merged in two levels.
 FAN_IN = 64

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from snpwinnow.operators.numbering import number_rows
 from snpwinnow.operators.selection.fits import STUDY_FIT
+from snpwinnow.partitioning import skew_join
 
 RATES = ["tpr_add", "tpr_epi", "fpr"]
 
@@ -108,4 +109,4 @@ def selection_stability(selection: DataFrame) -> DataFrame:
     )
     placed, _ = number_rows(variants.selectExpr("*", "-selected_share AS lack"), ["lack", "variant_id"], "place")
     ranks = placed.groupBy("selected_share").agg(F.expr("min(place) + 1 AS variant_rank"))
-    return placed.join(ranks, "selected_share").select(*variants.columns, "variant_rank")
+    return skew_join(placed, ranks, "selected_share").select(*variants.columns, "variant_rank")

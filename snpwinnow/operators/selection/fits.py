@@ -21,8 +21,8 @@ from snpwinnow.kernels.design import MISSING, Block, Row
 from snpwinnow.operators.numbering import number_rows, repeat_rows, running_total
 from snpwinnow.operators.selection import sheets
 from snpwinnow.operators.selection.blockwise import map_blocks
+from snpwinnow.partitioning import spread
 from snpwinnow.scratch import materialize, materialize_with
-from snpwinnow.session import spread
 
 STUDY_FIT = ["study_id", "trait_id"]
 POOLED_FIT = ["trait_id"]
@@ -56,7 +56,7 @@ class Fits(NamedTuple):
         """Solve each fit that is a single block where it lies, and hand the blocks of the others to a Spark job."""
         if self.any_split and not self.any_alone:
             return across_tasks(self.blocks)
-        small = map_blocks(spread(self.blocks.where("alone"), *self.keys), self.keys, in_one_task, schema)
+        small = map_blocks(spread(self.blocks.where("alone")), self.keys, in_one_task, schema)
         return small.unionByName(across_tasks(self.blocks.where("NOT alone"))) if self.any_split else small
 
     def with_sizes(self, results: DataFrame) -> DataFrame:
@@ -207,7 +207,7 @@ def pooled_fits(matrix_lines: DataFrame, phenotype_lines: DataFrame) -> Fits:
     studies = coded.groupBy("study_id").agg(F.expr("max(octet_length(codes)) AS width"), F.expr(height))
     lines = (
         repeat_rows(studies, str(n_variants), "line_no")
-        .join(panel, "line_no")
+        .join(panel, "line_no", "left")
         .join(coded.select("study_id", "variant_id", "codes").hint("shuffle_hash"), ["study_id", "variant_id"], "left")
         .withColumn("codes", F.expr(f"coalesce(codes, repeat('{MISSING}', width))"))
     )

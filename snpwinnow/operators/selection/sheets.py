@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snpwinnow.operators.numbering import number_lines
+from snpwinnow.partitioning import skew_join
 
 LABEL = r"substring_index(line_text, '\t', 1)"
 
@@ -69,7 +70,7 @@ def data_lines(lines: DataFrame, shapes: DataFrame) -> DataFrame:
     ``shapes`` has at least ``study_id, header_no, n_fields``.
     """
     fitting = f"line_no > header_no AND {field_count('line_text')} = n_fields"
-    return lines.join(shapes, "study_id").where(fitting).selectExpr("*", f"{LABEL} AS label")
+    return skew_join(lines, shapes, "study_id").where(fitting).selectExpr("*", f"{LABEL} AS label")
 
 
 def first_per_label(lines: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def kept_lines(lines: DataFrame) -> DataFrame:
 def with_fields(kept: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the ``samples`` of their sheet to kept lines, and replace their text by its ``fields``."""
     samples = headers(lines).select("study_id", "samples")
-    return kept.join(samples, "study_id", "left").selectExpr("*", SPLIT_ONCE).drop("line_text")
+    return skew_join(kept, samples, "study_id", "left").selectExpr("*", SPLIT_ONCE).drop("line_text")
 
 
 def _cells(kept: DataFrame, lines: DataFrame) -> DataFrame:
@@ -104,7 +105,9 @@ def matrix_cells(lines: DataFrame) -> DataFrame:
 def indexed_matrix_cells(lines: DataFrame) -> DataFrame:
     """:func:`matrix_cells` with ``idx``, the variant's place among those of its study, from 0."""
     dosage = f"{dosage_of('fields[field_no]')} AS dosage"
-    cells = _cells(number_lines(kept_lines(lines), "study_id", "idx"), lines)
+    kept, line_key = kept_lines(lines), ["study_id", "label"]
+    places = number_lines(kept.select(*line_key, "line_no"), "study_id", "idx").drop("line_no")
+    cells = _cells(kept.join(places, line_key, "left"), lines)
     return cells.selectExpr("study_id", "label AS variant_id", "sample_id", "int(idx) AS idx", dosage)
 
 

@@ -26,7 +26,7 @@ def read_ped_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "genotypes")
     genotype_files.write_genotypes(load_genotypes(spark, data_dir), folder)
     genotypes = genotype_files.read_genotypes(spark, folder)
-    decoded = calls.decode_calls(genotypes.lines, genotypes.variants.select("shard", "ordinal", "variant_id"))
+    decoded = calls.decode_calls(genotypes.ped_lines, genotypes.expected, genotypes.variants.drop("chrom", "pos"))
     return decoded.select("variant_id", "sample_id", "shard", "a1", "a2")
 
 
@@ -59,8 +59,8 @@ def counted_alleles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dosages(spark: SparkSession, data_dir: str, coding: Coding) -> DataFrame:
-    dosages = calls.encode_dosages(load_genotypes(spark, data_dir).lines, counted_alleles(spark, data_dir), coding)
-    return dosages.select("variant_id", "sample_id", "dosage")
+    genotypes, counted = load_genotypes(spark, data_dir), counted_alleles(spark, data_dir)
+    return calls.encode_dosages(genotypes.ped_lines, genotypes.expected, counted, coding).drop("line_no")
 
 
 def dosage_ordered(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snpwinnow.operators.annotation.regions import with_ids
 from snpwinnow.operators.genotypes.lines import current_lines
 from snpwinnow.plans.incremental import CatalogStore, GenotypeStore
 from snpwinnow.queries.annotation import selected_variants
@@ -43,7 +44,7 @@ def _replayed(tables: Tables, job: type[StreamingJob], *fixed_inputs: object) ->
 def stream_keyword_dosages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The additive dosages of the keyword's variants, kept up to date while genotype lines arrive."""
     tables = Tables(spark, data_dir)
-    alleles = tables["snp_catalog"].join(selected_variants(spark, data_dir), "variant_id", "left_semi")
+    alleles = with_ids(tables["snp_catalog"], selected_variants(spark, data_dir))
     return _replayed(tables, DosageStream, tables["map_lines"], alleles)
 
 

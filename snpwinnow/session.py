@@ -1,4 +1,4 @@
-"""Spark sessions, the few settings that the jobs read from them, and running jobs side by side."""
+"""Spark sessions, and running several jobs of one side by side."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -6,10 +6,7 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-MAX_BROADCAST_ROWS = 1_000_000
+from pyspark.sql import SparkSession
 
 # No result depends on these; the jobs run in any session.
 DEFAULT_SETTINGS = {
@@ -35,24 +32,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a stage gets whose cost is in computing, not in bytes."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Deal rows over all tasks by the given columns, ahead of a stage that computes much from few bytes.
-
-    Adaptive execution sizes partitions by bytes, and would merge such a stage into too few tasks.
-    """
-    return rows.repartition(task_count(rows.sparkSession), *columns)
-
-
-def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Mark narrow rows for broadcast if their measured number allows it; otherwise the join shuffles as usual."""
-    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that their stages share the cluster; return their results."""
     with ThreadPoolExecutor(len(actions)) as pool:

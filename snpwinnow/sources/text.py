@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snpwinnow.functions.text import percent_decode, percent_encode
-from snpwinnow.session import spread
+from snpwinnow.partitioning import spread
 from snpwinnow.sources.storage import Storage, escape_glob
 
 # The size of a part: in bytes where the order of the lines is free, else in lines.
-PART_BYTES = 256 << 20
-LINES_PER_PART = 1 << 16
+PART_BYTES = 64 << 20
+LINES_PER_PART = 1 << 20
+LONG_LINES_PER_PART = 1 << 13
 
 # A line's order key packs the file part, the split of that part and the row of the reading task.
 _SPLIT_BITS = 16
@@ -74,10 +75,10 @@ def read_files(
     return lines.select("file_id", _line_order().alias("line_no"), "line_text")
 
 
-def write_files(lines: DataFrame, folder: str) -> None:
+def _write_parts(lines: DataFrame, folder: str) -> None:
     """Write ``file_name, part, line_no, line_text`` rows as files in ``folder``.
 
-    One task writes one part of a file, in the order of ``line_no``, so callers keep parts to a bounded size.
+    One task writes one part of a file, by ``line_no`` with null first, so callers keep parts to a bounded size.
     A file appears under its name only when it is complete.
     """
     storage = Storage(lines.sparkSession, folder)
@@ -105,17 +106,22 @@ def _gather(storage: Storage, parts: list[str], folder: str) -> str:
     return folder
 
 
-def write_ordered_files(lines: DataFrame, folder: str, names: FileNames) -> None:
+def write_ordered_files(lines: DataFrame, folder: str, names: FileNames, long_lines: bool = False) -> None:
     """Write the distinct ``file_id, line_no, line_text`` rows as a set of files, each in the order of ``line_no``."""
-    part = F.expr(f"greatest(line_no, 0) div {LINES_PER_PART} AS part")
-    write_files(lines.distinct().select(names.of("file_id").alias("file_name"), part, "line_no", "line_text"), folder)
+    part = F.expr(f"greatest(line_no, 0) div {LONG_LINES_PER_PART if long_lines else LINES_PER_PART} AS part")
+    _write_parts(lines.distinct().select(names.of("file_id").alias("file_name"), part, "line_no", "line_text"), folder)
 
 
-def write_headed_files(headers: DataFrame, body: DataFrame, folder: str, n_bytes: int) -> None:
-    """Write files of a header and lines in no particular order; both inputs are ``file_name, line_text``.
+def write_files(lines: DataFrame, folder: str, headers: DataFrame | None = None, n_bytes: int | None = None) -> None:
+    """Write ``file_name, line_no, line_text`` rows as files whose meaning does not depend on the order of their lines.
 
-    ``n_bytes``, roughly the size of the largest file, decides over how many parts the lines are dealt.
+    Large files are dealt evenly over parts, each in the order of ``line_no``. ``headers`` has the ``file_name,
+    line_text`` that come first. ``n_bytes``, roughly the size of the largest file, saves a pass that measures it.
     """
-    part = f"pmod(xxhash64(line_text), {n_bytes // PART_BYTES + 1})"
-    lines = body.selectExpr("file_name", f"{part} AS part", "1 AS line_no", "line_text")
-    write_files(lines.union(headers.selectExpr("file_name", "0", "0", "line_text")), folder)
+    if n_bytes is None:
+        sizes = lines.groupBy("file_name").agg(F.expr("sum(octet_length(line_text) + 1) AS n_bytes"))
+        n_bytes = max((row.n_bytes for row in sizes.orderBy(F.desc("n_bytes")).take(1)), default=0)
+    dealt = lines.selectExpr("*", f"pmod(xxhash64(line_text), {n_bytes // PART_BYTES + 1}) AS part")
+    if headers is not None:
+        dealt = dealt.unionByName(headers.selectExpr("*", "0 AS part"), allowMissingColumns=True)
+    _write_parts(dealt, folder)

@@ -38,7 +38,7 @@ class DosageStream(StreamingJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         unsound = check_lines(batch, self._expected).where("fault IS NOT NULL")
-        dosages = encode_dosages(current_lines(batch, self._expected), self._counted, "additive")
+        dosages = encode_dosages(batch, self._expected, self._counted, "additive")
         concurrently(
             batch.sparkSession,
             lambda: self.quarantine.commit(batch_id, unsound),

@@ -18,8 +18,9 @@ from snpwinnow.sources.tables import SCHEMAS
 
 # With these limits a few hundred rows take the paths that are meant for very large or very skewed data.
 TIGHT_LIMITS = {
-    "session.MAX_BROADCAST_ROWS": 0,
+    "partitioning.MAX_BROADCAST_ROWS": 0,
     "sources.text.LINES_PER_PART": 40,
+    "sources.text.LONG_LINES_PER_PART": 40,
     "sources.text.PART_BYTES": 500,
     "sources.batch_table.BATCHES_PER_SNAPSHOT": 2,
     "operators.numbering.LINES_PER_BUCKET": 8,
@@ -65,7 +66,8 @@ def write_tables(folder: Path, tables: dict[str, list[Sequence]]) -> str:
     """Write all input tables to a folder; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
-        pq.write_table(_arrow(name, tables.get(name, [])), folder / f"{name}.parquet")
+        # Parquet statistics leave NaN out, and DuckDB would trust them to decide that a NaN lies within range.
+        pq.write_table(_arrow(name, tables.get(name, [])), folder / f"{name}.parquet", write_statistics=False)
     return str(folder)
 
 

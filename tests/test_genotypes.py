@@ -45,7 +45,8 @@ def test_tokens_and_missing_calls_are_counted_without_splitting(spark):
 )
 def test_codings_agree_in_long_and_in_matrix_form(genotypes, alleles, coding, expected):
     columns = ["variant_id", "sample_id", "dosage"]
-    long = rows_of(encode_dosages(genotypes.lines, counted_alleles(genotypes.variants, alleles), coding), *columns)
+    counted = counted_alleles(genotypes.variants, alleles)
+    long = rows_of(encode_dosages(genotypes.ped_lines, genotypes.expected, counted, coding), *columns)
     assert [dosage for *_, dosage in long] == expected
     assert rows_of(dosage_matrix(genotypes, alleles, coding, "full").dosages(called_only=True), *columns) == long
 
