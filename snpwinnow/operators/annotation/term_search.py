@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snpwinnow.functions.text import word_stem, words
 from snpwinnow.operators.numbering import running_total
-from snpwinnow.partitioning import skew_join
+from snpwinnow.partitioning import skew_join, spread
 from snpwinnow.scratch import materialize, materialize_with
 
 # How much an occurrence of a word counts in each kind of text.
@@ -22,7 +22,8 @@ def _texts(terms: DataFrame) -> DataFrame:
     """``term_id, field, length, words``: a row each for a term's label, description and synonyms."""
     texts = "stack(3, 'label', term_label, 'description', description, 'synonym', array_join(synonyms, ' '))"
     return (
-        terms.selectExpr("term_id", f"{texts} AS (field, text)")
+        spread(terms, "term_id")
+        .selectExpr("term_id", f"{texts} AS (field, text)")
         .select("term_id", "field", words("text").alias("words"))
         .selectExpr("term_id", "field", "size(words) AS length", "words")
     )

@@ -132,9 +132,9 @@ def _coded_lines(matrix_lines: DataFrame, layouts: DataFrame) -> DataFrame:
         return f"({every} - ({extra}))"
 
     lines = sheets.data_lines(matrix_lines, layouts.select("study_id", "matrix.*", "repeats", "height"))
-    codes = f"{sheets.dosage_digits(MISSING)} AS codes"
     return (
-        sheets.first_per_label(lines.selectExpr("study_id", "label", "line_no", "height", "repeats", codes))
+        sheets.first_per_label(lines.drop("header_no", "n_fields", "ids"))
+        .selectExpr("*", f"{sheets.dosage_digits(MISSING)} AS codes")
         .selectExpr("*", f"{repeated} AS repeated")
         .selectExpr(
             "study_id",

@@ -10,7 +10,10 @@ _ANY_NUMBER = 1 << 24
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage gets whose cost is in computing, not in bytes."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and spark.conf.get(setting, None) is None:
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get(setting)))
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:

@@ -10,7 +10,7 @@ from snpwinnow.operators.selection.sheets import matrix_cells
 from snpwinnow.plans import variant_filter
 from snpwinnow.plans.variant_filter import MatrixRules
 from snpwinnow.sources import annotation_files
-from snpwinnow.sources.matrix_files import MATRIX_SUFFIX, read_study_file, write_matrix
+from snpwinnow.sources.matrix_files import MATRIX_SUFFIX, read_studies, write_matrix
 from snpwinnow.sources.storage import Storage, published
 from snpwinnow.sources.tables import Tables
 
@@ -71,7 +71,7 @@ class KeywordWorkflow:
 
     def dosages(self) -> DataFrame:
         """``variant_id, sample_id, dosage``: the cells of the published matrix."""
-        return matrix_cells(read_study_file(self.tables.spark, self.output("matrix"))).drop("study_id")
+        return matrix_cells(read_studies(self.tables.spark, {1: self.output("matrix")})).drop("study_id")
 
     @property
     def _storage(self) -> Storage:

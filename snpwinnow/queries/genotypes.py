@@ -7,7 +7,7 @@ from snpwinnow.operators.genotypes import audits, blocks, calls, frequencies, li
 from snpwinnow.operators.genotypes.matrix import dosage_matrix
 from snpwinnow.plans import intake, variant_filter
 from snpwinnow.queries.settings import load_genotypes
-from snpwinnow.scratch import materialize, scratch_path
+from snpwinnow.scratch import scratch_path
 from snpwinnow.sources import genotype_files
 from snpwinnow.sources.matrix_files import MATRIX_SUFFIX, write_matrix
 from snpwinnow.sources.tables import Tables
@@ -17,8 +17,7 @@ def read_map_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the maps as a file per shard and read them back, with each line's ordinal and whether it counts."""
     folder = scratch_path(spark, "maps")
     genotype_files.write_map_files(Tables(spark, data_dir)["map_lines"], folder)
-    map_lines = materialize(genotype_files.read_map_lines(spark, folder))
-    return maps.flag_first_entries(maps.map_entries(map_lines))
+    return maps.flag_first_entries(maps.map_entries(genotype_files.read_map_lines(spark, folder)))
 
 
 def read_ped_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from snpwinnow.operators.selection.fits import STUDY_FIT, Fits
 from snpwinnow.plans import selector_benchmark
 from snpwinnow.plans.selector_benchmark import Selector, select_by_forest, select_by_lasso, select_by_relieff
 from snpwinnow.queries.settings import CAUSAL_VARIANTS, FEATURE_POSITIONS, HIGH_THRESHOLD, LOW_THRESHOLD
-from snpwinnow.scratch import materialize, scratch_path
+from snpwinnow.scratch import scratch_path
 from snpwinnow.sources import matrix_files
 from snpwinnow.sources.tables import Tables
 from snpwinnow.sources.text import FileNames
@@ -28,7 +28,7 @@ def _study_fits(spark: SparkSession, data_dir: str) -> Fits:
 def _through_files(lines: DataFrame, names: FileNames) -> DataFrame:
     folder = scratch_path(lines.sparkSession, "studies")
     matrix_files.write_study_files(lines, folder, names)
-    return materialize(matrix_files.read_study_files(lines.sparkSession, folder, names, line_end="\n"))
+    return matrix_files.read_study_files(lines.sparkSession, folder, names, line_end="\n")
 
 
 def read_matrix_files(spark: SparkSession, data_dir: str) -> DataFrame:

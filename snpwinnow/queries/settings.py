@@ -8,10 +8,14 @@ from snpwinnow.operators.network.graph import Network
 from snpwinnow.operators.selection.evaluation import CausalVariants
 from snpwinnow.sources.tables import Tables
 
+# The keyword of the workflow, and those of the queries that take several.
 KEYWORD = "immune"
 KEYWORDS = ("immune", "lipid", "synapse", "DNA repair")
 
+# The variants that are known to drive the traits of the studies.
 CAUSAL_VARIANTS = CausalVariants(additive=("snp156", "snp615"), epistatic=("snp420", "snp583"))
+
+# The fixed cut-offs for ReliefF scores, and the places in a study's matrix whose scores are looked up.
 LOW_THRESHOLD, HIGH_THRESHOLD = 0.07, 0.08
 FEATURE_POSITIONS = (0, 27, 63, 105, 278, 434, 590)
 

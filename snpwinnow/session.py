@@ -8,6 +8,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Loops and micro-batches repeat the same stages, which with these settings share compiled code and Python workers.
+_REUSE_SETTINGS = {"spark.sql.artifact.isolation.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
+
 # No result depends on these; the jobs run in any session.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -18,11 +21,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows here are packed lines and arrays, so even a small partition is worth a task of its own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Loops and micro-batches repeat the same stages, which then share their compiled code.
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **_REUSE_SETTINGS,
 }
 
 
@@ -43,7 +44,7 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     """A copy of a session with some settings changed; the caller's own stay as they are."""
     session = spark.newSession()
     inherited = {key: value for key, value in spark.conf.getAll.items() if key.startswith(("spark.sql.", "fs."))}
-    for key, value in {**inherited, **settings}.items():
+    for key, value in {**inherited, **_REUSE_SETTINGS, **settings}.items():
         if session.conf.get(key, None) != value:
             session.conf.set(key, value)
     return session
@@ -58,6 +59,6 @@ def loop_session(spark: SparkSession, partitions: int) -> SparkSession:
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.constraintPropagation.enabled": "false",
-        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.ui.explainMode": "simple",
     }
     return side_session(spark, settings)

@@ -1,6 +1,9 @@
 """Sets of text files named prefix + id + suffix, read and written as one data set.
 
 A file too large for one task is a folder of that name, whose numbered parts follow each other.
+
+The ``line_no`` of a line that was read gives its order, but its value depends on how Spark split the files, and that
+can change with the size of the cluster. A reader that hands out line numbers therefore stores its rows first.
 """
 
 import posixpath

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from snpwinnow.partitioning import task_count
 from snpwinnow.scratch import scratch_scope
 from snpwinnow.session import side_session
 from snpwinnow.sources.storage import Storage
@@ -52,7 +53,8 @@ class StreamingJob(ABC):
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or restart the job with the given trigger, such as ``processingTime="1 minute"``."""
         Storage(self.spark, self.inbox).make_folder(self.inbox)
-        reader = side_session(self.spark, _STATE_SETTINGS).readStream.schema(SCHEMAS[self.source])
+        settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        reader = side_session(self.spark, settings).readStream.schema(SCHEMAS[self.source])
         stream = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH).parquet(self.inbox)
         writer = self.prepare(stream).writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.foreachBatch(self._apply).trigger(**trigger).start()

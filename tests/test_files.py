@@ -44,6 +44,14 @@ def test_line_order_survives_reading_in_many_splits(spark, tmp_path, small_split
     assert rows_of(entries, "ordinal", "pos") == [(n, n) for n in range(2000) for _ in "ab"]
 
 
+def test_line_numbers_do_not_change_when_files_are_split_differently(spark, tmp_path, request):
+    (tmp_path / "mapped_a.ped").write_text("".join(f"f s{n} 0 0 1 -9 A A\n" for n in range(1000)))
+    lines = genotype_files.read_ped_lines(spark, str(tmp_path))
+    before = rows_of(lines, "line_no", "sample_id")
+    request.getfixturevalue("small_splits")
+    assert rows_of(lines, "line_no", "sample_id") == before
+
+
 def test_ped_lines_are_written_and_read_field_by_field(spark, tmp_path):
     lines = [ped_line("a", 9, "s2", None), ped_line("a", 2, "s1", "A G 0 0"), ped_line("a", 2, "s1", "A G 0 0")]
     genotype_files.write_ped_files(frame(spark, "ped_lines", lines), str(tmp_path))
@@ -99,7 +107,7 @@ def test_a_matrix_may_be_wider_than_any_csv_reader_allows(spark, tmp_path):
     n_samples = 30_000
     header, cells = (f"s{n}" for n in range(n_samples)), (str(n % 3) for n in range(n_samples))
     (tmp_path / "wide.epiq").write_text("\t".join(["HeaderLine", *header]) + "\n" + "\t".join(["snp", *cells]))
-    read = sheets.matrix_cells(matrix_files.read_study_file(spark, str(tmp_path / "wide.epiq")))
+    read = sheets.matrix_cells(matrix_files.read_studies(spark, {1: str(tmp_path / "wide.epiq")}))
     assert dict(rows_of(read, "sample_id", "dosage")) == {f"s{n}": n % 3 for n in range(n_samples)}
 
 

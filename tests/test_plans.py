@@ -14,6 +14,7 @@ from snpwinnow.operators.network.graph import Network
 from snpwinnow.operators.network.transitions import transition_matrix
 from snpwinnow.operators.selection.sheets import kept_lines
 from snpwinnow.queries import annotation, genotypes, network, selection
+from snpwinnow.scratch import materialize
 from tests.support import frame
 
 SKEW_SETTINGS = {
@@ -75,7 +76,8 @@ def test_a_join_splits_a_hot_key_over_tasks(skewed, plan_of, job):
 def test_one_large_shard_is_decoded_by_many_tasks(spark):
     lines = spark.range(60_000).selectExpr("'a' AS shard", "id AS line_no", "hex(id) AS sample_id", "'A G' AS alleles")
     variants = frame(spark, "shard string, ordinal bigint, line_no bigint", [("a", 0, 0)])
-    calls = decode_calls(lines, expected_tokens(variants), variants.withColumnRenamed("line_no", "variant_id"))
+    named = variants.withColumnRenamed("line_no", "variant_id")
+    calls = decode_calls(materialize(lines), expected_tokens(variants), named)
     sizes = [row["count"] for row in calls.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 60_000
     assert max(sizes) < 20_000
