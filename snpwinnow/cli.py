@@ -79,6 +79,12 @@ def _network(spark: SparkSession, args: Namespace) -> Network:
     return gene_ranking.read_network(spark, dict(args.layer), args.diseases, args.links)
 
 
+def _walk_parameters(spark: SparkSession, args: Namespace) -> WalkParameters:
+    if args.parameters:
+        return network_files.read_parameters(spark, args.parameters)
+    return WalkParameters(tau=[1.0] * len(args.layer))
+
+
 def workflow(spark: SparkSession, args: Namespace) -> None:
     """Go from raw genotypes and a keyword, through blocks and annotation, to a reduced dosage matrix."""
     inputs = args.keyword, _genotypes(spark, args), Tables(spark, args.tables)
@@ -121,7 +127,7 @@ def matrices(spark: SparkSession, args: Namespace) -> None:
 def expand(spark: SparkSession, args: Namespace) -> None:
     """Write the additive matrix for a keyword's genes and those closest to them in the network."""
     inputs = _genotypes(spark, args), Tables(spark, args.tables), _network(spark, args)
-    wider_selections.expanded_keyword_matrix(args.keyword, *inputs, args.output)
+    wider_selections.expanded_keyword_matrix(args.keyword, *inputs, args.output, _walk_parameters(spark, args))
 
 
 def network(spark: SparkSession, args: Namespace) -> None:
@@ -131,8 +137,7 @@ def network(spark: SparkSession, args: Namespace) -> None:
 
 def rank(spark: SparkSession, args: Namespace) -> None:
     """Find the genes closest to some start nodes, by random walk with restart."""
-    parameters = network_files.read_parameters(spark, args.parameters) if args.parameters else WalkParameters()
-    gene_ranking.rank_genes_from(_network(spark, args), args.seeds, args.output, parameters)
+    gene_ranking.rank_genes_from(_network(spark, args), args.seeds, args.output, _walk_parameters(spark, args))
 
 
 def evaluate(spark: SparkSession, args: Namespace) -> None:
@@ -151,7 +156,7 @@ _JOBS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {
     annotate: ("blocks", "tables", "output"),
     matrix: (*_GENOTYPE_OPTIONS, "alleles-names", "annotations-names", "name", *_RULE_OPTIONS),
     matrices: ("keywords", *_GENOTYPE_OPTIONS, "tables", "output"),
-    expand: ("keyword", *_GENOTYPE_OPTIONS, "tables", *_NETWORK_OPTIONS, "output"),
+    expand: ("keyword", *_GENOTYPE_OPTIONS, "tables", *_NETWORK_OPTIONS, "output", "parameters"),
     network: (*_NETWORK_OPTIONS, "output", "delta"),
     rank: (*_NETWORK_OPTIONS, "seeds", "output", "parameters"),
     evaluate: ("selector", "study", "additive", "epistatic", "output"),

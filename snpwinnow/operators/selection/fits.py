@@ -21,7 +21,7 @@ from snpwinnow.kernels.design import MISSING, Block, Row
 from snpwinnow.operators.numbering import number_rows, repeat_rows, running_total
 from snpwinnow.operators.selection import sheets
 from snpwinnow.operators.selection.blockwise import map_blocks
-from snpwinnow.partitioning import spread
+from snpwinnow.partitioning import skew_join, spread
 from snpwinnow.scratch import materialize, materialize_with
 
 STUDY_FIT = ["study_id", "trait_id"]
@@ -70,11 +70,12 @@ def describe_fits(blocks: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def with_offsets(blocks: DataFrame, keys: list[str]) -> DataFrame:
-    """Add the fit's ``n_samples`` and, for a fixed order of its blocks, the samples before each block: ``start``."""
+    """Add the fit's ``n_samples, least_y`` and, for a fixed order of its blocks, the samples before each: ``start``."""
     bucket = "pmod(xxhash64(study_id, block), 4096)"
     sizes = blocks.select(*BLOCK_KEY, "n_valued")
     starts = running_total(sizes, keys, bucket, ["study_id", "block"], "n_valued", "start").drop("n_valued")
-    return blocks.join(starts.join(describe_fits(blocks, keys).drop("variants"), keys), BLOCK_KEY)
+    totals = blocks.groupBy(*keys).agg(F.expr("sum(n_valued) AS n_samples"), F.expr("min(array_min(y)) AS least_y"))
+    return blocks.join(skew_join(starts, totals, keys), BLOCK_KEY, "left")
 
 
 def _header_pairs(matrix_lines: DataFrame, phenotype_lines: DataFrame) -> DataFrame:

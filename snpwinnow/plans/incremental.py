@@ -1,4 +1,4 @@
-"""Stored tables that are brought up to date by deliveries, at a cost that follows the size of the delivery."""
+"""Stored tables that are brought up to date by deliveries. Only the rows that a delivery changes are written."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -16,22 +16,56 @@ def _write(folder: Path, files: dict[str, str]) -> list[str]:
     return [str(folder / name) for name in files]
 
 
-def test_workflow(tmp_path):
+@pytest.fixture
+def genotypes(tmp_path):
     calls = ["A A", "A G", "G G"] * 20
     ped = "".join(f"f s{n:02d} 0 0 1 -9 {call} {call}\n" for n, call in enumerate(calls))
     _write(tmp_path, {"mapped_chr1.ped": ped, "mapped_chr1.map": "1 tag 10\n1 member 20\n"})
-    tables = {
+    return ["--genotypes", str(tmp_path)]
+
+
+@pytest.fixture
+def tables(tmp_path):
+    rows = {
         "snp_catalog": [("tag", "chr1", 10, 10, "A", "G", 1), ("member", "chr1", 20, 20, "A", "G", 1)],
-        "transcripts": [("T", "G", "chr1", "+", 0, 99, 0, 99, [{"exon_start": 0, "exon_end": 99}])],
+        "transcripts": [
+            ("T", gene, "chr1", "+", start, end, start, end, [{"exon_start": start, "exon_end": end}])
+            for gene, start, end in [("G", 0, 15), ("H", 15, 30)]
+        ],
         "ontology_terms": [("t", "Heart growth")],
         "gene_terms": [("t", "1", "G")],
     }
-    inputs = ["--genotypes", str(tmp_path), "--tables", write_tables(tmp_path / "tables", tables)]
-    main(["workflow", "--keyword", "heart", *inputs, "--output", str(tmp_path / "out")])
-    assert lines_of(tmp_path / "out" / "blocks" / "chr1Blocks.blocks") == ["* tag member"]
+    return ["--tables", write_tables(tmp_path / "tables", rows)]
+
+
+def test_workflow(tmp_path, genotypes, tables):
+    main(["workflow", "--keyword", "heart", *genotypes, *tables, "--output", str(tmp_path / "out")])
     assert lines_of(tmp_path / "out" / "dosages.epiq")[1:] == ["tag" + "\t0\t1\t2" * 20]
 
 
+def test_stages_one_at_a_time(spark, tmp_path, genotypes, tables):
+    main(["validate", *genotypes, "--output", str(tmp_path / "lines")])
+    assert spark.read.parquet(str(tmp_path / "lines" / "clean")).count() == 60
+    main(["genes", "--keyword", "heart", *tables, "--output", str(tmp_path / "genes.txt")])
+    assert lines_of(tmp_path / "genes.txt")[1:] == ["1\tG"]
+    main(["blocks", *genotypes, "--output", str(tmp_path / "blocks")])
+    assert lines_of(tmp_path / "blocks" / "chr1Blocks.blocks") == ["* tag member"]
+    main(["annotate", "--blocks", str(tmp_path / "blocks"), *tables, "--output", str(tmp_path / "tags")])
+    assert lines_of(tmp_path / "tags" / "snpchr1.variant_function") == ["exonic\tG\tchr1\t10\t10\tA\tG\ttag"]
+
+
+def test_wider_matrices(tmp_path, genotypes, tables):
+    def variants(path: Path) -> list[str]:
+        return [line.split("\t")[0] for line in lines_of(path)[1:]]
+
+    main(["matrices", "--keywords", "heart", "lung", *genotypes, *tables, "--output", str(tmp_path / "each")])
+    assert (variants(tmp_path / "each" / "heart.epiq"), variants(tmp_path / "each" / "lung.epiq")) == (["tag"], [])
+    layer, diseases, links = _write(tmp_path, {"a.gr": "G H\n", "d.gr": "", "links.txt": "hgnc_symbol\tmim_morbid\n"})
+    network = ["--layer", "a", layer, "--diseases", diseases, "--links", links]
+    main(["expand", "--keyword", "heart", *genotypes, *tables, *network, "--output", str(tmp_path / "wider")])
+    assert variants(tmp_path / "wider" / "dosages.epiq") == ["member", "tag"]
+
+
 def test_matrix(tmp_path):
     files = {
         "g9.txt": "f s1 0 0 1 -9 G A C C\nf s2 0 0 1 -9 A G C T\n",

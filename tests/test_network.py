@@ -55,6 +55,12 @@ def test_steps_from_a_state_sum_to_one(network, delta, lam):
     np.testing.assert_allclose([row[-1] for row in steps.groupBy("src", "src_layer").sum("probability").collect()], 1)
 
 
+@pytest.mark.parametrize("values", [{"r": 0}, {"lam": float("nan")}, {"k": 0}, {"tau": (0, 0, 0)}])
+def test_parameters_that_would_never_converge_or_rank_are_refused(values):
+    with pytest.raises(ValueError, match="must"):
+        WalkParameters(**values)
+
+
 def test_more_runs_than_share_one_walk(spark, network, monkeypatch):
     monkeypatch.setattr(ranking, "RUNS_PER_WALK", 2)
     runs = frame(spark, "walk_runs", [(n, ["B", "Q"], 0.7, 0.5, [1.0] * 3, 20, 0.5, 0.5) for n in range(3)])
