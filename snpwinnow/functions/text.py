@@ -42,7 +42,8 @@ def sorted_names(column: str) -> Column:
 def words(text: Column | str) -> Column:
     """The runs of letters and digits in a text, in lower case and without accents."""
     lower, is_ascii = F.lower(text), F.length(text) == F.octet_length(text)
-    folded = F.when(is_ascii, lower).otherwise(F.translate(lower, _ACCENTED, _UNACCENTED))
+    unaccented = F.regexp_replace(F.translate(lower, _ACCENTED, _UNACCENTED), r"\p{M}", "")
+    folded = F.when(is_ascii, lower).otherwise(unaccented)
     return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 

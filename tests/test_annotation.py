@@ -175,6 +175,18 @@ def test_ranked_search_finds_word_forms_and_prefers_labels(spark):
     ]
 
 
+def test_ranked_search_ranks_each_keyword_on_its_own(spark, awkward_dir):
+    found = queries.ranked_term_search(spark, awkward_dir)
+    assert rows_of(found, "keyword", "term_rank", "term_id", "matched_in") == [
+        ("DNA repair", 1, "t3", "label"),
+        ("immune", 1, "t2", "label"),
+        ("immune", 2, "t3", "description"),
+        ("immune", 3, "t4", "description"),
+        ("lipid", 1, "t2", "description"),
+        ("synapse", 1, "t2", "description"),
+    ]
+
+
 def test_ranked_search_scores_are_bm25(spark):
     random = Random(2)
     labels = {f"t{n}": random.choices(["lipid", "fat", "cell", "wall"], k=random.randint(1, 6)) for n in range(30)}
@@ -199,3 +211,13 @@ def test_estimated_counts_are_close_and_ignore_repeats(spark):
         ("CHR1", 0, 0, 1),
         ("chr2", 0, 1, 0),
     ]
+
+
+def test_estimated_counts_of_small_tables_are_within_two(spark, data_dir):
+    exact = """SELECT regexp_replace(chrom, '^chr', '') AS name, count(DISTINCT measured) AS n_measured,
+                      count(DISTINCT variant_id) AS n_cataloged, count(DISTINCT gene) AS n_genes
+               FROM (SELECT chrom, variant_id AS measured FROM map_lines
+                     UNION ALL BY NAME FROM snp_catalog UNION ALL BY NAME FROM transcripts)
+               GROUP BY name ORDER BY name"""
+    expected = [tuple(row.values()) for row in run_sql(exact, data_dir).to_pylist()]
+    assert rows_of(queries.dataset_counts_estimate(spark, data_dir)) == [pytest.approx(row, abs=2) for row in expected]

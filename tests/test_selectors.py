@@ -122,11 +122,11 @@ def test_a_working_set_finds_the_optimal_path_of_a_wide_study(spark, tight, monk
     _assert_optimal(x, y, rows[::400, 2].astype(float), rows[:, 3].astype(float).reshape(100, 400))
 
 
-def test_the_lasso_selection_is_the_end_of_the_path(spark, sample_dir):
-    path = rows_of(queries.lasso_path(spark, sample_dir).where("coef != 0"), *STUDY_FIT, "variant_id", "step", "coef")
+def test_the_lasso_selection_is_the_end_of_the_path(spark, awkward_dir):
+    path = rows_of(queries.lasso_path(spark, awkward_dir).where("coef != 0"), *STUDY_FIT, "variant_id", "step", "coef")
     steps = {key: [row[3:] for row in rows] for key, rows in groupby(path, lambda row: row[:3])}
     expected = [(*key, rows[-1][1], rows[0][0]) for key, rows in steps.items() if rows[-1][0] == 99]
-    assert rows_of(queries.lasso_selected(spark, sample_dir).drop("outcome")) == expected
+    assert rows_of(queries.lasso_selected(spark, awkward_dir).drop("outcome")) == expected
 
 
 @pytest.mark.parametrize("query", [queries.forest_importance, queries.forest_pooled])
@@ -175,7 +175,7 @@ def test_selection_by_mean_and_its_rates(spark):
     assert rows_of(evaluation.study_metrics(metrics)) == [(1, 2, 0.5, 0.25, 0.125)]
 
 
-def test_evaluations_follow_from_the_scores(spark, sample_dir):
+def test_evaluations_follow_from_the_scores(spark, awkward_dir):
     def rates(scores: pd.DataFrame, selected: pd.Series) -> pd.DataFrame:
         additive, epistatic = (selected & scores.variant_id.isin(ids) for ids in CAUSAL_VARIANTS)
         picks = scores[STUDY_FIT].assign(a=additive, e=epistatic, n=selected).groupby(STUDY_FIT).sum()
@@ -183,10 +183,10 @@ def test_evaluations_follow_from_the_scores(spark, sample_dir):
         return pd.DataFrame(dict(zip(RATES, (picks.a / 2, picks.e / 2, false))))
 
     def above_mean(query, column: str) -> pd.DataFrame:
-        scores = query(spark, sample_dir).selectExpr("*", f"abs({column}) AS magnitude").toArrow().to_pandas()
+        scores = query(spark, awkward_dir).selectExpr("*", f"abs({column}) AS magnitude").toArrow().to_pandas()
         return rates(scores, scores.magnitude > scores.groupby(STUDY_FIT).magnitude.transform("mean"))
 
-    path = queries.lasso_path(spark, sample_dir).where("step = 99").toArrow().to_pandas()
+    path = queries.lasso_path(spark, awkward_dir).where("step = 99").toArrow().to_pandas()
     expected = {
         "lasso": rates(path, path.coef != 0),
         "forest": above_mean(queries.forest_importance, "importance"),
@@ -194,6 +194,6 @@ def test_evaluations_follow_from_the_scores(spark, sample_dir):
     }
     for name, query in {"lasso": queries.evaluate_lasso, "forest": queries.evaluate_forest}.items():
         by_study = expected[name].groupby("study_id").mean().reset_index()
-        np.testing.assert_allclose(rows_of(query(spark, sample_dir), "study_id", *RATES), by_study)
-    compared = rows_of(queries.compare_selectors(spark, sample_dir))
+        np.testing.assert_allclose(rows_of(query(spark, awkward_dir), "study_id", *RATES), by_study)
+    compared = rows_of(queries.compare_selectors(spark, awkward_dir))
     assert compared == [(name, len(fits), *map(pytest.approx, fits.mean())) for name, fits in sorted(expected.items())]
