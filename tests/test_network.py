@@ -83,6 +83,15 @@ def test_a_walk_without_known_start_genes_has_no_rows(spark, network):
     assert walk_from_genes(network, frame(spark, "gene string", [("P",), ("nobody",)])).isEmpty()
 
 
+def test_colliding_state_keys_are_noticed(spark, monkeypatch):
+    def first_letter(node: str, layer: str) -> list[str]:
+        return [f"ascii({node}) AS key", f"{layer} AS check"]
+
+    monkeypatch.setattr("snpwinnow.operators.network.walk._state_key", first_letter)
+    with pytest.raises(RuntimeError, match="same key"):
+        walk_from_genes(_chain(spark, 2), frame(spark, "gene string", [("g0000",)]), WalkParameters(r=1, tau=[1]))
+
+
 def test_a_ranking_reaches_genes_with_vanishing_scores(spark):
     network = _chain(spark, 45)
     runs = gene_ranking.walk_request(spark, ["g0000"], WalkParameters(tau=[1], k=42))
