@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, 2020)."""
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,7 +34,7 @@ def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``leader, label`` for the ends of a few pairs, by union-find."""
     parents = {}
 
-    def root(name: str) -> str:
+    def root(name: Hashable) -> Hashable:
         while parents.setdefault(name, name) != name:
             parents[name] = parents[parents[name]]
             name = parents[name]
@@ -48,7 +48,7 @@ def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def label_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add ``label`` to nodes with an ``id``; two nodes share it exactly if a path of ``a, b`` pairs joins them.
+    """Add ``label`` to nodes with a string or long ``id``; two share it exactly if a path of ``a, b`` pairs joins them.
 
     Each level merges every node into its leader, which shrinks the graph by a constant share. So the number of
     levels grows with the logarithm of the size, however long the paths are.
@@ -59,12 +59,14 @@ def label_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
         leaders = materialize(_leaders(pairs, len(levels)))
         levels.append(leaders)
         for end in ("a", "b"):
-            pairs = pairs.join(leaders.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("leader", end)
+            pairs = skew_join(pairs, leaders.withColumnRenamed("id", end), end)
+            pairs = pairs.drop(end).withColumnRenamed("leader", end)
         pairs, n_pairs = _simple(pairs)
 
-    labels = pairs.coalesce(1).mapInArrow(_unite, "leader string, label string")
+    labels = pairs.coalesce(1).mapInArrow(_unite, pairs.toDF("leader", "label").schema)
     for leaders in reversed(levels):
-        labels = leaders.join(labels, "leader", "left").selectExpr("id AS leader", "coalesce(label, leader) AS label")
+        labels = skew_join(leaders, labels, "leader", "left")
+        labels = labels.selectExpr("id AS leader", "coalesce(label, leader) AS label")
     labelled = nodes.join(labels.withColumnRenamed("leader", "id"), "id", "left")
     return labelled.withColumn("label", F.coalesce("label", "id"))
 

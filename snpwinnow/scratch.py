@@ -1,5 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,19 +13,25 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from snpwinnow.session import overridden
 from snpwinnow.sources.storage import Storage
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without, and gets a temporary one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may go without. It gets a temporary folder, which is removed when the program ends.
+    """
     context = spark.sparkContext
     if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return shared.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="snpwinnow-"))
+    folder = tempfile.mkdtemp(prefix="snpwinnow-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -59,14 +67,18 @@ class ScratchTable(NamedTuple):
         return spark.read.schema(self.schema).parquet(self.path)
 
 
-def store(rows: DataFrame, **aggregates: str) -> ScratchTable:
-    """Write ``rows`` to a new scratch table, evaluating the named SQL aggregates in the same pass."""
-    path, observation = scratch_path(rows.sparkSession, "table"), Observation()
+def _write(rows: DataFrame, path: str, aggregates: dict[str, str]) -> ScratchTable:
+    observation = Observation()
     columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
     (rows.observe(observation, *columns) if columns else rows).write.parquet(path)
     return ScratchTable(path, rows.schema, observation.get if columns else {})
 
 
+def store(rows: DataFrame, **aggregates: str) -> ScratchTable:
+    """Write ``rows`` to a new scratch table, evaluating the named SQL aggregates in the same pass."""
+    return _write(rows, scratch_path(rows.sparkSession, "table"), aggregates)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result.
 
@@ -79,3 +91,22 @@ def materialize_with(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dic
     """Like :func:`materialize`, and also return the values of the named SQL aggregates."""
     table = store(rows, **aggregates)
     return table.read(rows.sparkSession), table.measured
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize` for a large table that only the block needs: it is removed when the block ends."""
+    spark = rows.sparkSession
+    parent = checkpoint_folder(spark)
+    with Storage(spark, parent).staging(parent) as folder:
+        yield _write(rows, f"{folder}/table", {}).read(spark)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block as soon as that action ends.
+
+    Otherwise they stay until a garbage collection, and a job of several stored steps needs disk for all at once.
+    """
+    with overridden(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        yield

@@ -23,6 +23,10 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def qualified(self, path: str) -> str:
         """The path in full, with the scheme and host of its file system."""
         return self._files.makeQualified(self._path(path)).toString()
