@@ -58,7 +58,8 @@ def add_columns(
         return pa.chunked_array([part.cast(arrow_type) for part in parts], arrow_type).combine_chunks()
 
     name = free_name(rows, "_computed")
-    computed = rows.withColumn(name, F.arrow_udf(compute, result_type)(*arguments))
+    # The kernel is deterministic. But if Spark knew, it would run it a second time for a filter on its result.
+    computed = rows.withColumn(name, F.arrow_udf(compute, result_type).asNondeterministic()(*arguments))
     return computed.withColumns({field: F.col(name)[field] for field in result_type.names}).drop(name)
 
 
