@@ -4,7 +4,7 @@ Each stage takes ``(spark, docs, sf_dir)``: what the stage before it kept, and t
 result is written as Parquet and read again, so a lost executor costs part of one stage at most.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snpwinnow.llm.decontamination import drop_contaminated
@@ -16,14 +16,20 @@ from snpwinnow.llm.tables import read_table, read_texts
 from snpwinnow.scratch import materialize, releasing_shuffles
 
 
-def _with_row(docs: DataFrame) -> DataFrame:
-    """``doc_id, text`` and the whole ``row`` as a struct, where no output of an operator can replace a column."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` and the ``rest`` of the row as a struct, where no output of an operator can replace a column."""
+    return docs.selectExpr("doc_id", "text", "struct(* EXCEPT (text)) AS rest")
+
+
+def _unpacked(rows: DataFrame, like: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``like`` again, some of them with ``changed`` values."""
+    values = {"text": F.col("text"), **changed}
+    return rows.select(*(values.get(name, F.col("rest")[name]).alias(name) for name in like.columns))
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short or too repetitive, which includes null and empty texts."""
-    return judge_quality(_with_row(docs)).where("kept").select("row.*")
+    return _unpacked(judge_quality(_packed(docs)).where("kept"), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,11 +42,9 @@ def cut_repeated_phrases(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document that loses nothing stays exactly as it is, even with a null text. The others get a new ``n_chars``.
     """
-    cut = remove_repeated_phrases(_with_row(docs)).where("n_removed = 0 OR n_removed < n_words")
-    changed = F.col("row").withField("text", F.col("kept_text"))
-    if "n_chars" in docs.columns:
-        changed = changed.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(F.when(F.col("n_removed") > 0, changed).otherwise(F.col("row")).alias("row")).select("row.*")
+    cut = remove_repeated_phrases(_packed(docs)).where("n_removed = 0 OR n_removed < n_words")
+    text = F.expr("if(n_removed > 0, kept_text, text)")
+    return _unpacked(cut, docs, text=text, n_chars=F.expr("if(n_removed > 0, length(kept_text), rest.n_chars)"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
