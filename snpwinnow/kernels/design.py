@@ -25,13 +25,15 @@ def numbers(values: pa.Scalar) -> np.ndarray:
 class Block(NamedTuple):
     """The samples of a block that have a value, in byte order of their ids.
 
-    ``codes`` is samples by variants; a missing cell stands for its variant's entry in ``means``.
+    ``codes`` is samples by variants; a missing cell stands for its variant's entry in ``means``. ``ranks`` numbers
+    the samples in the order of their columns, which unlike the order here does not depend on where blocks are cut.
     """
 
     sample_ids: pa.Array
     codes: np.ndarray
     means: np.ndarray
     y: np.ndarray
+    ranks: np.ndarray
 
     @classmethod
     def of(cls, row: Row) -> "Block":
@@ -39,7 +41,7 @@ class Block(NamedTuple):
         columns = pc.sort_indices(sample_ids)
         columns = columns.filter(y.take(columns).is_valid()).to_numpy()
         codes = digits(row["codes"]).reshape(len(means), -1).T[columns]
-        return cls(sample_ids.take(columns), codes, means, y.take(columns).to_numpy())
+        return cls(sample_ids.take(columns), codes, means, y.take(columns).to_numpy(), columns.argsort().argsort())
 
     def features(self) -> np.ndarray:
         return np.where(self.codes == MISSING, self.means, self.codes)

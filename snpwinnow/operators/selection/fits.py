@@ -38,17 +38,21 @@ def block_height(n_variants: str) -> str:
 
 
 class Fits(NamedTuple):
-    """The blocks of many fits, told apart by the ``keys`` columns. ``alone`` marks a block that is a whole fit."""
+    """The blocks of many fits, told apart by the ``keys`` columns. ``alone`` marks a block that is a whole fit.
+
+    ``max_variants`` is the width of the widest fit of several blocks. It is measured when they are stored.
+    """
 
     blocks: DataFrame
     keys: list[str]
     any_alone: bool
     any_split: bool
-    max_variants: int
+    max_variants: int = 0
 
     def stored(self) -> "Fits":
         """The same fits, prepared once for several passes."""
-        return self._replace(blocks=materialize(self.blocks))
+        blocks, measured = materialize_with(self.blocks, max_variants="coalesce(max(if(alone, 0, size(means))), 0)")
+        return self._replace(blocks=blocks, **measured)
 
     def solve(
         self, in_one_task: Callable[[Row], dict], schema: str, across_tasks: Callable[[DataFrame], DataFrame]
@@ -70,8 +74,8 @@ def describe_fits(blocks: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def with_offsets(blocks: DataFrame, keys: list[str]) -> DataFrame:
-    """Add the fit's ``n_samples, least_y`` and, for a fixed order of its blocks, the samples before each: ``start``."""
-    bucket = "pmod(xxhash64(study_id, block), 4096)"
+    """Add the fit's ``n_samples, least_y`` and the samples before each block, study by study: ``start``."""
+    bucket = "pmod(xxhash64(study_id), 4096)"
     sizes = blocks.select(*BLOCK_KEY, "n_valued")
     starts = running_total(sizes, keys, bucket, ["study_id", "block"], "n_valued", "start").drop("n_valued")
     totals = blocks.groupBy(*keys).agg(F.expr("sum(n_valued) AS n_samples"), F.expr("min(array_min(y)) AS least_y"))
@@ -191,7 +195,6 @@ def study_fits(matrix_lines: DataFrame, phenotype_lines: DataFrame) -> Fits:
         _layouts(matrix_lines, phenotype_lines).selectExpr("*", f"{block_height('n_variants')} AS height"),
         any_alone="count_if(size(y_fields) <= height) > 0",
         any_split="count_if(size(y_fields) > height) > 0",
-        max_variants="coalesce(max(n_variants), 0)",
     )
     lines = _coded_lines(matrix_lines, layouts).selectExpr("*", "coalesce(try_divide(total, n_known), 0) AS mean")
     fits = Fits(_blocks(lines, phenotype_lines, layouts), STUDY_FIT, **measured)
@@ -213,7 +216,7 @@ def pooled_fits(matrix_lines: DataFrame, phenotype_lines: DataFrame) -> Fits:
         .withColumn("codes", F.expr(f"coalesce(codes, repeat('{MISSING}', width))"))
     )
     blocks = _blocks(lines, phenotype_lines, layouts.selectExpr("*", height)).withColumn("alone", F.lit(False))
-    return Fits(blocks, POOLED_FIT, any_alone=False, any_split=True, max_variants=n_variants).stored()
+    return Fits(blocks, POOLED_FIT, any_alone=False, any_split=True).stored()
 
 
 def sample_vectors(fits: Fits) -> DataFrame:
