@@ -1,20 +1,18 @@
-"""What exonic variants do to the protein.
+"""What variants in coding exons do to the protein.
 
-Insertions and deletions are classed by their length. The effect of a single changed base depends on the two other
-bases of its codon, which gene models do not hold. They are taken from whatever bases are known; each that is not
-is tried in all four forms, and the result says which share of the possible codons agrees with it.
+An allele is first reduced to an edit of the coding sequence: so many coding bases replaced by these, on the strand
+of the transcript. The codons around the edit are then translated before and after it. Nothing is guessed: where an
+unknown base leaves an amino acid open, a substitution is ``undetermined``.
 """
 
-from collections import Counter
 from itertools import product
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snpwinnow.operators.annotation.regions import ALLELE_COLUMNS, meet_transcripts
+from snpwinnow.functions.genome import BIN_BITS, covered_bins
+from snpwinnow.operators.annotation.regions import ALLELE_COLUMNS
 from snpwinnow.partitioning import skew_join
-from snpwinnow.scratch import materialize
 
 # The standard genetic code for the codons TTT, TTC, TTA, TTG, TCT and so on; * is a stop.
 BASES = "TCAG"
@@ -24,111 +22,152 @@ GENETIC_CODE = dict(zip(map("".join, product(BASES, repeat=3)), AMINO_ACIDS))
 _CHANGE = [*ALLELE_COLUMNS, "gene", "transcript_id"]
 
 
-def _substitution_effect(codon: str, offset: int, alt: str, is_last: bool) -> tuple[str, float]:
-    """The commonest effect of a new base in a codon that may hold ``N``, and the share of codons that have it."""
-    codons = list(map("".join, product(*(BASES if base == "N" else base for base in codon))))
-    # Only the last codon of a reading frame is a stop, unless the known bases leave no such choice.
-    codons = [option for option in codons if (GENETIC_CODE[option] == "*") == is_last] or codons
-    effects = Counter()
-    for option in codons:
-        old, new = GENETIC_CODE[option], GENETIC_CODE[option[:offset] + alt + option[offset + 1 :]]
-        effects["synonymous" if old == new else {new: "stop_gained", old: "stop_lost"}.get("*", "missense")] += 1
-    effect = max(sorted(effects), key=effects.get)
-    return effect, effects[effect] / len(codons)
+def _translated(bases: str) -> str:
+    """SQL for the amino acids of whole codons. A codon with ``N`` has one if all its forms agree, and else is ``X``."""
+    known = {}
+    for codon in product(BASES + "N", repeat=3):
+        forms = {GENETIC_CODE["".join(form)] for form in product(*(BASES if base == "N" else base for base in codon))}
+        if len(forms) == 1:
+            known["".join(codon)] = forms.pop()
+    code = ", ".join(f"'{codon}', '{amino_acid}'" for codon, amino_acid in known.items())
+    codons = f"regexp_extract_all({bases}, '.{{1,3}}', 0)"
+    return f"array_join(transform({codons}, codon -> coalesce(try_element_at(map({code}), codon), 'X')), '')"
 
 
-def _substitution_effects(spark: SparkSession) -> DataFrame:
-    """A lookup table of 3,000 rows: every codon over ``TCAGN`` with every change of one base."""
-    cases = product(map("".join, product(BASES + "N", repeat=3)), range(3), BASES, (False, True))
-    columns = zip(*((*case, *_substitution_effect(*case)) for case in cases))
-    names = ["codon", "codon_offset", "alt_base", "is_last", "effect", "agreement"]
-    return spark.createDataFrame(pa.table(list(map(list, columns)), names=names))
+def _genomic_edits(alleles: DataFrame) -> DataFrame:
+    """Add the edit: positions ``low < p <= high``, which read ``removed``, become ``inserted``.
 
-
-def catalog_bases(catalog: DataFrame) -> DataFrame:
-    """``chrom, pos, base``: the bases of the genome that the catalogue's ``ref_allele`` values reveal."""
+    An insertion follows its position. Leading bases that only anchor a longer allele are not part of the edit.
+    """
     return (
-        catalog.where("ref_allele RLIKE '^[ACGT]+$'")
-        .selectExpr("chrom", "start_pos", "posexplode(split(ref_allele, '')) AS (offset, base)")
-        .selectExpr("chrom", "start_pos + offset AS pos", "base")
+        alleles.where("alt_allele IS NOT NULL")
+        .select(*ALLELE_COLUMNS)
+        .distinct()
+        .selectExpr(
+            "*",
+            "upper(replace(ref_allele, '-')) AS ref",
+            "upper(replace(alt_allele, '-')) AS alt",
+            "if(ref != alt AND (startswith(ref, alt) OR startswith(alt, ref)), least(len(ref), len(alt)), 0) AS anchor",
+            "substring(ref, anchor + 1) AS removed",
+            "substring(alt, anchor + 1) AS inserted",
+            "if(ref = '', start_pos, start_pos - 1 + anchor) AS low",
+            "low + length(removed) AS high",
+        )
+        .drop("ref", "alt", "anchor")
     )
 
 
-def _codon_changes(alleles: DataFrame, transcripts: DataFrame) -> DataFrame:
-    """A row per allele and transcript that it is exonic in, with its place in the reading frame."""
-    pieces = """filter(transform(exons, e -> struct(greatest(e.exon_start, cds_start) AS low,
-                                                    least(e.exon_end, cds_end) AS high)), p -> p.low < p.high)"""
+def _coding_edits(alleles: DataFrame, transcripts: DataFrame) -> DataFrame:
+    """Per allele and transcript: after ``offset`` coding bases, the next ``n_removed`` become ``inserted``.
+
+    ``inserted`` is null if it cannot be told, as for a replacement of another length that leaves the exon.
+    """
+    pieces = """filter(transform(exons, e -> struct(greatest(e.exon_start, cds_start) AS start,
+                                                    least(e.exon_end, cds_end) AS stop)), p -> p.start < p.stop)"""
+    models = transcripts.where("cds_start < cds_end").distinct().withColumnRenamed("chrom", "tx_chrom")
+    models = models.selectExpr("*", f"sort_array(array_distinct({pieces})) AS pieces", "strand = '-' AS reverse")
+    models = models.select("*", covered_bins("cds_start", "cds_end")).withColumnRenamed("bin", "tx_bin")
+    # Two intervals can share several bins, and meet only in the first of them.
+    meets = f"""chrom = tx_chrom AND bin = tx_bin AND low <= cds_end AND cds_start <= high
+                AND bin = shiftright(greatest(low, cds_start), {BIN_BITS})"""
 
     def bases_up_to(position: str) -> str:
-        return f"aggregate(pieces, 0L, (total, p) -> total + greatest(least(p.high, {position}) - p.low, 0))"
+        return f"aggregate(pieces, 0L, (total, p) -> total + greatest(least(p.stop, {position}) - p.start, 0))"
+
+    def coding_part(bases: str) -> str:
+        first = "greatest(p.start, low)"
+        cut = f"substring({bases}, int({first} - low) + 1, int(greatest(least(p.stop, high) - {first}, 0)))"
+        return f"array_join(transform(pieces, p -> {cut}), '')"
+
+    def on_strand(bases: str) -> str:
+        return f"if(reverse, reverse(translate({bases}, 'ACGT', 'TGCA')), {bases})"
 
-    # The genomic position of the n-th coding base from the left, which may lie in another exon.
-    position_of = """aggregate(pieces, struct(n AS remaining, bigint(NULL) AS pos),
-        (s, p) -> struct(s.remaining - (p.high - p.low) AS remaining,
-                         if(s.remaining BETWEEN 1 AND p.high - p.low, p.low + s.remaining, s.pos) AS pos)).pos"""
+    inserted = f"""CASE WHEN inserted RLIKE '[^ACGTN]' THEN NULL
+                        WHEN n_removed = high - low OR inserted = '' THEN inserted
+                        WHEN length(inserted) = high - low THEN {coding_part("inserted")} END"""
+    splice_site = """exists(exons, e -> (e.exon_end < tx_end AND low < e.exon_end + 2 AND e.exon_end < high)
+                                     OR (e.exon_start > tx_start AND low < e.exon_start AND e.exon_start - 2 < high))"""
     return (
-        meet_transcripts(alleles.select(*ALLELE_COLUMNS).distinct(), transcripts, flank=0)
-        .where("region = 'exonic'")
-        .selectExpr(*_CHANGE, "strand = '-' AS reverse", f"sort_array(array_distinct({pieces})) AS pieces", "cds_end")
-        .selectExpr("*", f"{bases_up_to('start_pos')} AS from_left", f"{bases_up_to('cds_end')} AS cds_length")
+        skew_join(_genomic_edits(alleles).select("*", covered_bins("low", "high")), models, F.expr(meets))
+        .where("exists(pieces, p -> if(low = high, low BETWEEN p.start AND p.stop, low < p.stop AND p.start < high))")
+        .selectExpr("*", f"{bases_up_to('low')} AS before", f"{bases_up_to('cds_end')} AS cds_length")
+        .selectExpr("*", f"int({bases_up_to('high')} - before) AS n_removed")
+        .withColumns({"inserted": F.expr(inserted), "removed": F.expr(coding_part("removed"))})
         .selectExpr(
             *_CHANGE,
-            "reverse",
-            "if(reverse, cds_length - from_left + 1, from_left) AS cds_position",
-            "(cds_position + 2) div 3 AS codon_no",
-            "(cds_position + 2) % 3 AS codon_offset",
-            "codon_no * 3 >= cds_length AS is_last",
-            "cds_length % 3 = 0 AS whole_frame",
-            f"""transform(transform(array(0, 1, 2), i -> from_left + if(reverse, -1, 1) * (i - codon_offset)),
-                          n -> {position_of}) AS codon_positions""",
+            "cds_length",
+            "int(if(reverse, cds_length - before - n_removed, before)) AS offset",
+            "n_removed",
+            f"{on_strand('removed')} AS removed",
+            f"{on_strand('inserted')} AS inserted",
+            f"{splice_site} AS splice_site",
         )
-        .distinct()
     )
 
 
-def coding_consequences(alleles: DataFrame, transcripts: DataFrame, bases: DataFrame) -> DataFrame:
-    """Class each allele in each transcript whose coding sequence it starts in.
-
-    ``bases`` has ``chrom, pos, base`` of the forward strand, for all or part of the genome. The result has the
-    allele, ``gene, transcript_id, cds_position, codon_no``, the ``codon`` with ``N`` for unknown bases, the
-    ``consequence`` and its ``certainty``, which is 1 where no unknown base matters. ``whole_frame`` is false if the
-    coding sequence is no whole number of codons, which makes the gene model doubtful.
+_CONSEQUENCE = """
+    CASE WHEN inserted IS NULL THEN 'undetermined'
+         WHEN n_removed = 0 AND offset IN (0, cds_length) THEN 'flanking_insertion'
+         WHEN offset < 3 AND startswith(ref_codons, 'ATG') AND new_start NOT RLIKE '^[AN][TN][GN]' THEN 'start_lost'
+         WHEN growth % 3 != 0 THEN if(growth > 0, 'frameshift_insertion', 'frameshift_deletion')
+         WHEN ref_protein NOT RLIKE '[*X]' AND contains(alt_protein, '*') THEN 'stop_gained'
+         WHEN alt_protein NOT RLIKE '[*X]' AND contains(ref_protein, '*') THEN 'stop_lost'
+         WHEN growth != 0 THEN if(growth > 0, 'inframe_insertion', 'inframe_deletion')
+         WHEN contains(ref_protein || alt_protein, 'X') THEN 'undetermined'
+         WHEN instr(alt_protein, '*') < instr(ref_protein, '*') THEN 'stop_gained'
+         WHEN ref_protein = alt_protein THEN 'synonymous'
+         ELSE 'missense' END"""
+
+
+def coding_consequences(alleles: DataFrame, transcripts: DataFrame, sequences: DataFrame) -> DataFrame:
+    """Class each allele in each transcript whose coding bases it changes or borders on.
+
+    ``sequences`` has the ``bases`` that each ``transcript_id, chrom`` codes with. One that is missing, or not as long
+    as the gene model says, counts as unknown throughout. Beside the allele, ``gene`` and ``transcript_id``, a row has:
+
+    * ``cds_position`` and ``codon_no``, where the change starts, from 1;
+    * ``ref_codons`` and ``alt_codons`` with ``N`` for an unknown base, and their amino acids with ``X`` for one;
+    * the ``consequence``, which counts coding bases only, and ``splice_site`` if the allele reaches one as well;
+    * ``ref_agrees``: whether the sequence has the allele's reference bases; null if it does not know them. The
+      consequence is always that for the sequence as given;
+    * ``whole_frame``: false if the coding range is no whole number of codons, which makes the model doubtful.
     """
-    changes = materialize(_codon_changes(alleles.where("alt_allele IS NOT NULL"), transcripts))
-    needed = changes.selectExpr("chrom", "explode(codon_positions) AS pos").distinct()
-    known = (
-        skew_join(bases, needed, ["chrom", "pos"], "left_semi")
-        .groupBy("chrom", "pos")
-        .agg(F.expr("if(min(base) = max(base), min(base), 'N') AS base"))
-    )
-    is_substitution = "ref_allele RLIKE '^[ACGT]$' AND alt_allele RLIKE '^[ACGT]$'"
-    base = f"if(i = codon_offset AND {is_substitution}, ref_allele, coalesce(base, 'N'))"
-    growth = "(length(replace(alt_allele, '-')) - length(replace(ref_allele, '-')))"
-    consequence = f"""
-        CASE WHEN NOT ref_allele || alt_allele RLIKE '^[ACGT-]+$' THEN 'unknown'
-             WHEN {growth} != 0
-                 THEN if({growth} % 3 = 0, 'inframe_', 'frameshift_') || if({growth} > 0, 'insertion', 'deletion')
-             WHEN codon_no = 1 AND ref_allele != alt_allele THEN 'start_lost'
-             WHEN NOT ({is_substitution}) THEN 'block_substitution' END"""
-
-    def on_strand(forward: str) -> str:
-        return f"if(reverse, translate({forward}, 'ACGT', 'TGCA'), {forward})"
 
+    def letters(start: str, length: str) -> str:
+        cut = f"if(length(bases) = cds_length, string(substring(bases, {start} + 1, {length})), '')"
+        return f"rpad(regexp_replace(upper({cut}), '[^ACGT]', 'N'), {length}, 'N')"
+
+    key = ["transcript_id", "chrom"]
+    known = sequences.groupBy(*key).agg(F.max("bases").cast("binary").alias("bases"))
     return (
-        skew_join(changes.selectExpr("*", "posexplode(codon_positions) AS (i, pos)"), known, ["chrom", "pos"], "left")
-        .groupBy(*changes.columns)
-        .agg(F.expr(f"array_join(sort_array(collect_list(struct(i, {base} AS base))).base, '') AS forward"))
+        skew_join(_coding_edits(alleles, transcripts), known, key, "left")
         .selectExpr(
-            "*", f"{on_strand('forward')} AS codon", f"{on_strand('alt_allele')} AS alt_base", f"{consequence} AS plain"
+            "* EXCEPT (bases)",
+            f"{letters('offset - offset % 3', 'offset % 3')} AS lead",
+            f"{letters('offset', 'n_removed')} AS found",
+            f"{letters('offset + n_removed', '3')} AS following",
         )
-        .join(_substitution_effects(alleles.sparkSession), ["codon", "codon_offset", "alt_base", "is_last"], "left")
+        .distinct()
+        .selectExpr(
+            "*",
+            "length(inserted) - n_removed AS growth",
+            "left(following, pmod(-offset - n_removed, 3)) AS tail",
+            "lead || found || tail AS ref_codons",
+            "lead || inserted || tail AS alt_codons",
+            "lead || inserted || following AS new_start",
+        )
+        .selectExpr("*", f"{_translated('ref_codons')} AS ref_protein", f"{_translated('alt_codons')} AS alt_protein")
         .selectExpr(
             *_CHANGE,
-            "cds_position",
-            "codon_no",
-            "codon",
-            "coalesce(plain, effect, 'unknown') AS consequence",
-            "CASE WHEN plain IS NULL THEN agreement WHEN plain != 'unknown' THEN 1 END AS certainty",
-            "whole_frame",
+            "offset + 1L AS cds_position",
+            "offset div 3 + 1 AS codon_no",
+            "ref_codons",
+            "alt_codons",
+            "ref_protein",
+            "alt_protein",
+            f"{_CONSEQUENCE} AS consequence",
+            "splice_site",
+            "if(contains(found, 'N'), NULL, found = removed) AS ref_agrees",
+            "cds_length % 3 = 0 AS whole_frame",
         )
     )

@@ -41,10 +41,9 @@ def block_gene_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coding_consequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The effect of each exonic catalogue allele on each protein, from the bases that the catalogue reveals."""
+    """The effect of each catalogue allele in a coding exon on the protein of each transcript."""
     tables = Tables(spark, data_dir)
-    catalog = tables["snp_catalog"]
-    return consequences.coding_consequences(catalog, tables["transcripts"], consequences.catalog_bases(catalog))
+    return consequences.coding_consequences(tables["snp_catalog"], tables["transcripts"], tables["coding_sequences"])
 
 
 def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +76,9 @@ def tag_selection_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regulatory_variant_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measured variants that code for the keyword's genes, or lie where they may regulate them."""
-    transcripts = Tables(spark, data_dir)["transcripts"]
-    return filters.regulatory_variants(resolve_variant_ids(spark, data_dir), transcripts, listed_genes(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    alleles, genes = resolve_variant_ids(spark, data_dir), listed_genes(spark, data_dir)
+    return filters.regulatory_variants(alleles, tables["transcripts"], genes, tables["regulatory_elements"])
 
 
 def dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:

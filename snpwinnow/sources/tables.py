@@ -18,6 +18,11 @@ SCHEMAS = {
         "transcript_id string, gene string, chrom string, strand string, tx_start bigint, tx_end bigint, "
         "cds_start bigint, cds_end bigint, exons array<struct<exon_start: bigint, exon_end: bigint>>"
     ),
+    "coding_sequences": "transcript_id string, chrom string, bases string",
+    "regulatory_elements": (
+        "element_id bigint, chrom string, element_start bigint, element_end bigint, element_type string, "
+        "target_gene string"
+    ),
     "ontology_terms": "term_id string, term_label string, description string, synonyms array<string>",
     "gene_terms": "term_id string, chrom string, gene string, evidence string",
     "network_edges": "layer string, src string, dst string",

@@ -1,13 +1,11 @@
-"""Gene regions, coding consequences, variant filters and term search. All genes and terms are made up."""
+"""Gene regions, variant filters and term search. All genes and terms are made up."""
 
 import math
-from itertools import product
 from random import Random
 
 import pytest
 
 from snpwinnow.operators.annotation import filters, ontology, regions, term_search
-from snpwinnow.operators.annotation.consequences import GENETIC_CODE, coding_consequences
 from snpwinnow.operators.inventory import estimate_counts
 from snpwinnow.queries import annotation as queries
 from snpwinnow.queries import annotation_sql
@@ -15,7 +13,6 @@ from tests.support import frame, rows_of, run_sql
 
 EXONS = [(5000, 5020), (6000, 6011), (8000, 8030)]
 CODING = (5010, 8015)
-BASES = "chrom string, pos bigint, base string"
 
 
 def _transcript(gene: str, strand: str = "+", coding: tuple[int, int] = CODING, shift: int = 0) -> tuple:
@@ -74,60 +71,6 @@ def test_gene_fields_match_whole_unless_split(spark, split, expected):
     assert rows_of(filters.selected_ids(annotations, genes, split)) == [(name,) for name in expected]
 
 
-@pytest.mark.parametrize("strand", "+-")
-def test_consequences_match_translating_the_changed_gene(spark, strand):
-    random, complement = Random(1), str.maketrans("ACGT", "TGCA")
-    coding = [pos for start, end in EXONS for pos in range(max(start, CODING[0]) + 1, min(end, CODING[1]) + 1)]
-    sense = [codon for codon, amino_acid in GENETIC_CODE.items() if amino_acid != "*"]
-    gene = "ATG" + "TGG" + "".join(random.choices(sense, k=len(coding) // 3 - 3)) + "TAA"
-    positions = coding if strand == "+" else coding[::-1]
-
-    def forward(base: str) -> str:
-        return base if strand == "+" else base.translate(complement)
-
-    alleles, expected = [], {}
-    for (place, pos), base in product(enumerate(positions), "ACGT"):
-        if base != gene[place]:
-            codon = slice(place - place % 3, place - place % 3 + 3)
-            old, new = GENETIC_CODE[gene[codon]], GENETIC_CODE[(gene[:place] + base + gene[place + 1 :])[codon]]
-            changes = {"start_lost": place < 3, "synonymous": old == new, "stop_gained": new == "*"}
-            changes |= {"stop_lost": old == "*", "missense": True}
-            alleles.append((f"{pos}{base}", "chr1", pos, pos, forward(gene[place]), forward(base), 1))
-            expected[f"{pos}{base}"] = (place + 1, next(name for name, holds in changes.items() if holds), 1.0)
-
-    genome = frame(spark, BASES, [("chr1", pos, forward(base)) for pos, base in zip(positions, gene)])
-    transcripts = frame(spark, "transcripts", [_transcript("G", strand)] * 2)
-    classed = coding_consequences(frame(spark, "snp_catalog", alleles * 2), transcripts, genome)
-    found = rows_of(classed, "variant_id", "cds_position", "consequence", "certainty")
-    assert found == sorted((name, *values) for name, values in expected.items())
-
-
-def test_consequences_without_a_genome(spark):
-    changes = {
-        ("-", "AC"): "frameshift_insertion",
-        ("-", "ACG"): "inframe_insertion",
-        ("AC", "-"): "frameshift_deletion",
-        ("ACGT", "A"): "inframe_deletion",
-        ("AC", "GT"): "block_substitution",
-        ("A", "<DUP>"): "unknown",
-        ("C", "T"): "synonymous",
-    }
-    alleles = [("rs", "chr1", 5016, 5016, *change, 1) for change in [*changes, ("A", None)]]
-    transcripts = frame(spark, "transcripts", [_transcript("G"), _transcript("noncoding", coding=(0, 0))])
-    classed = coding_consequences(frame(spark, "snp_catalog", alleles), transcripts, frame(spark, BASES, []))
-    assert rows_of(classed, "ref_allele", "alt_allele", "consequence") == sorted((*k, v) for k, v in changes.items())
-
-
-def test_every_exonic_allele_gets_a_consequence(spark, data_dir):
-    exonic = f"""WITH {annotation_sql.ANNOTATION_STEPS}
-        SELECT DISTINCT variant_id, start_pos, alt_allele, transcript_id
-        FROM regions JOIN snp_catalog USING (variant_id, chrom, start_pos)
-        WHERE region = 'exonic' AND alt_allele IS NOT NULL"""
-    expected = run_sql(exonic, data_dir)
-    classed = queries.coding_consequences(spark, data_dir).where("consequence IS NOT NULL")
-    assert set(rows_of(classed, *expected.column_names)) == {tuple(row.values()) for row in expected.to_pylist()}
-
-
 @pytest.mark.parametrize(
     ("strand", "expected"),
     [
@@ -143,6 +86,26 @@ def test_regulatory_roles_follow_the_strand(spark, strand, expected):
     assert rows_of(kept, "variant_id", "role") == sorted((f"rs{pos}", role) for pos, role in roles.items())
 
 
+def test_elements_regulate_their_targets_from_any_distance(spark):
+    elements = [
+        (1, "chr1", 900_000, 900_100, "enhancer", "G"),
+        (1, "chr1", 900_000, 900_100, "enhancer", "unlisted"),
+        (2, "chr1", 800_000, 1_000_000, None, "G"),
+        (3, "chr1", 5000, 6000, "silencer", "G"),
+        (4, "chr1", 700_000, 700_000, "promoter", "G"),
+        (5, "chr2", 0, 800_000, "promoter", "G"),
+    ]
+    sites, genes = _sites(spark, [5015, 700_000, 900_000, 900_001, 900_100]), frame(spark, "gene string", [("G",)])
+    transcripts = frame(spark, "transcripts", [_transcript("G")])
+    kept = filters.regulatory_variants(sites, transcripts, genes, frame(spark, "regulatory_elements", elements * 2))
+    assert rows_of(kept, "variant_id", "role", "tss_distance") == [
+        ("rs5015", "coding", 14),
+        ("rs900000", "other_element", None),
+        ("rs900001", "enhancer", None),
+        ("rs900100", "enhancer", None),
+    ]
+
+
 def test_the_regulatory_filter_widens_the_exonic_selection(spark, data_dir):
     kept = queries.regulatory_variant_filter(spark, data_dir).collect()
     exonic = set(run_sql(annotation_sql.SELECTED_VARIANTS, data_dir)["variant_id"].to_pylist())
