@@ -12,16 +12,19 @@ from snpwinnow.sources.batch_table import BatchTable
 
 
 class GenotypeStore:
-    """The current line of each sample in each shard, over all deliveries so far."""
+    """The current line of each sample in each shard, over all deliveries so far.
+
+    An upsert looks up only the line numbers of the shards that it delivers.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = "shard string, sample_id string, line_no bigint, tokens string"
-        self.table = BatchTable(spark, folder, schema, latest_lines)
+        self.table = BatchTable(spark, folder, schema, latest_lines, cluster_by="shard")
 
     def upsert(self, lines: DataFrame, delivery: int | None = None) -> int:
         """Merge the current lines of a delivery and return its number. A lower ``line_no`` never replaces a higher."""
         delivery = self.table.next_batch_id() if delivery is None else delivery
-        stored = self._line_numbers(before=delivery)
+        stored = self._line_numbers(before=delivery, keys=lines.select(*SAMPLE_KEY))
         newer = lines.join(stored, SAMPLE_KEY, "left").where("stored_no IS NULL OR line_no > stored_no")
         self.table.commit(delivery, newer)
         return delivery
@@ -36,8 +39,8 @@ class GenotypeStore:
             .drop("tokens", "stored_no")
         )
 
-    def _line_numbers(self, before: int) -> DataFrame:
-        return self.table.read(before).selectExpr(*SAMPLE_KEY, "line_no AS stored_no")
+    def _line_numbers(self, before: int, keys: DataFrame | None = None) -> DataFrame:
+        return self.table.read(before, keys).selectExpr(*SAMPLE_KEY, "line_no AS stored_no")
 
 
 def _latest_entries(entries: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,6 +11,9 @@ from snpwinnow.sources.storage import Storage, escape_glob, published
 
 BATCHES_PER_SNAPSHOT = 16
 
+# The number of buckets is part of the stored layout, and must stay the same for the life of a table.
+N_BUCKETS = 16
+
 _SNAPSHOT = "-snapshot"
 
 
@@ -18,9 +21,12 @@ _SNAPSHOT = "-snapshot"
 class BatchTable:
     """Each batch is a folder that appears whole or not at all, so a stop never leaves the table unreadable.
 
-    ``merge`` reduces the rows of several batches to one row per key, and runs when the table is read: an upsert
-    costs as much as its own rows, not as much as the table. Every so many batches a merged snapshot is written, and
-    readers start from the latest. Older folders are left for the owner's retention policy.
+    ``merge`` reduces the rows of several batches to one row per key, and runs when the table is read, so a commit
+    writes only its own rows. Every so many batches a merged snapshot is written, and readers start from the latest.
+    What lies behind the snapshot before that is retired to the archive.
+
+    With ``cluster_by``, a batch has a folder per hash bucket of that column, and is sorted by it within each. Reading
+    a few keys then opens only their buckets, and skips the row groups of other values there.
     """
 
     spark: SparkSession
@@ -28,19 +34,23 @@ class BatchTable:
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
     partition_by: Sequence[str] = ()
+    cluster_by: str | None = None
 
     def commit(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch. Committing the same number again replaces it, so a retry doubles nothing."""
         self._write(f"batch={batch_id:09d}", rows)
         if self.merge and (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
             self._write(f"batch={batch_id:09d}{_SNAPSHOT}", self.read(before=batch_id))
+            for name in self._names():
+                if _batch_id(name) < batch_id - BATCHES_PER_SNAPSHOT:
+                    Storage(self.spark, self.folder).archive(f"{self.folder}/{name}")
 
     def next_batch_id(self) -> int:
         return max(map(_batch_id, self._names()), default=-1) + 1
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch."""
-        return self._scan([f"batch={batch_id:09d}"])
+        return self._scan([f"batch={batch_id:09d}"], None)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch; with ``keys``, only the rows that match one of theirs."""
@@ -50,7 +60,9 @@ class BatchTable:
         snapshots = [name for name in names if name.endswith(_SNAPSHOT) and _batch_id(name) <= end][-1:]
         start = _batch_id(snapshots[0]) if snapshots else 0
         batches = [name for name in names if not name.endswith(_SNAPSHOT) and start <= _batch_id(name) < end]
-        rows = self._scan(snapshots + batches)
+        if not snapshots and sum(name.endswith(_SNAPSHOT) for name in names) > 1:
+            raise LookupError(f"the batches before {end} have been retired")
+        rows = self._scan(snapshots + batches, keys)
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
         return self.merge(rows).select(*rows.columns) if self.merge else rows
@@ -59,20 +71,32 @@ class BatchTable:
         storage = Storage(self.spark, self.folder)
         return storage.names(self.folder) if storage.exists(self.folder) else []
 
-    def _scan(self, names: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
+    def _scan(self, names: list[str], keys: DataFrame | None) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, bucket int" if self.cluster_by else self.schema)
         if names:
             reader = reader.option("basePath", self.folder)
         rows = reader.parquet(*(escape_glob(f"{self.folder}/{name}") for name in names))
+        if names and keys is not None and self.cluster_by in keys.columns:
+            reach = F.collect_set(self._bucket), F.min(self.cluster_by), F.max(self.cluster_by)
+            buckets, least, most = keys.agg(*reach).first()
+            rows = rows.where(F.col("bucket").isin(buckets) & F.col(self.cluster_by).between(least, most))
         # Spark reads an empty partition value back as null.
         return rows.fillna("", list(self.partition_by)).select(*self._columns)
 
     def _write(self, name: str, rows: DataFrame) -> None:
-        rows = rows.select(*self._columns)
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+        rows, folders = rows.select(*self._columns), list(self.partition_by)
+        if self.cluster_by:
+            folders.append("bucket")
+            rows = rows.withColumn("bucket", self._bucket).hint("rebalance", *folders)
+            rows = rows.sortWithinPartitions(*folders, self.cluster_by)
+        elif folders:
+            rows = rows.hint("rebalance", *folders)
         with published(self.spark, f"{self.folder}/{name}") as target:
-            rows.write.partitionBy(*self.partition_by).parquet(target)
+            rows.write.partitionBy(*folders).parquet(target)
+
+    @property
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.cluster_by), F.lit(N_BUCKETS)).cast("int")
 
     @property
     def _columns(self) -> list[str]:

@@ -31,12 +31,18 @@ class Storage:
         """The path in full, with the scheme and host of its file system."""
         return self._files.makeQualified(self._path(path)).toString()
 
-    def names(self, folder: str, depth: int = 1) -> list[str]:
-        """The sorted relative paths ``depth`` levels below a folder, without the hidden ones that Spark skips too."""
-        pattern = escape_glob(folder) + "/*" * depth
-        paths = (status.getPath().toString() for status in self._files.globStatus(self._path(pattern)))
-        relative = (path.split("/")[-depth:] for path in paths)
-        return sorted("/".join(names) for names in relative if not any(name[0] in "_." for name in names))
+    def uri(self, path: str) -> str:
+        """The path as a percent-encoded URI, by which a task can open it."""
+        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+
+    def has_match(self, pattern: str) -> bool:
+        return len(self._files.globStatus(self._path(pattern)) or ()) > 0
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a folder, without the hidden ones that Spark skips too."""
+        statuses = self._files.globStatus(self._path(f"{escape_glob(folder)}/*"))
+        found = (status.getPath().getName() for status in statuses)
+        return sorted(name for name in found if name[0] not in "_.")
 
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
@@ -48,12 +54,16 @@ class Storage:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def archive(self, path: str) -> None:
+        """Move an output that is no longer in use out of sight of all readers. Removing it is left to its owner."""
+        folder, name = split_path(path)
+        self.make_folder(f"{folder}/{SUPERSEDED}")
+        self.rename(path, f"{folder}/{SUPERSEDED}/{name}-{uuid.uuid4().hex}")
+
     def publish(self, source: str, target: str) -> None:
         """Give a finished file or folder its final name. What had that name is archived, not deleted."""
         if self.exists(target):
-            folder, name = split_path(target)
-            self.make_folder(f"{folder}/{SUPERSEDED}")
-            self.rename(target, f"{folder}/{SUPERSEDED}/{name}-{uuid.uuid4().hex}")
+            self.archive(target)
         self.rename(source, target)
 
     @contextmanager

@@ -26,7 +26,7 @@ class ReplicateStream(StreamingJob):
 
     The least line of a study so far serves as its header. A late line can thus change the header, or win over a
     line for the same trait. Replicates are scored again only if that happens to them, and one whose line no longer
-    counts gets null rates.
+    counts gets null rates. The first start lays the matrices out by study, so that a batch reads only its own.
     """
 
     source = "phenotype_lines"
@@ -43,9 +43,12 @@ class ReplicateStream(StreamingJob):
         super().__init__(spark, inbox, folder)
         schema = "study_id bigint, trait_id string, header_no bigint, line_no bigint, batch_id bigint, "
         schema += ", ".join(f"{rate} double" for rate in RATES)
-        self.rates = BatchTable(spark, f"{folder}/rates", schema, _latest_rates)
-        self._lines = BatchTable(spark, f"{folder}/lines", SCHEMAS[self.source])
-        self._matrix_lines, self._causal, self._selector = matrix_lines, causal, selector
+        self.rates = BatchTable(spark, f"{folder}/rates", schema, _latest_rates, cluster_by="study_id")
+        self._lines = BatchTable(spark, f"{folder}/lines", SCHEMAS[self.source], cluster_by="study_id")
+        self._matrices = BatchTable(spark, f"{folder}/matrices", SCHEMAS["matrix_lines"], cluster_by="study_id")
+        if self._matrices.next_batch_id() == 0:
+            self._matrices.commit(0, matrix_lines)
+        self._causal, self._selector = causal, selector
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self._lines.commit(batch_id, batch)
@@ -57,9 +60,8 @@ class ReplicateStream(StreamingJob):
         changed = materialize(changed.select(*_ORIGIN))
 
         needed = changed.selectExpr("study_id", "explode(array(header_no, line_no)) AS line_no")
-        fits = study_fits(
-            self._matrix_lines.join(changed, "study_id", "left_semi"), lines.join(needed, needed.columns, "left_semi")
-        )
+        matrices = self._matrices.read(keys=changed.select("study_id"))
+        fits = study_fits(matrices, lines.join(needed, needed.columns, "left_semi"))
         metrics = evaluation.selection_metrics(self._selector(fits), self._causal)
         rates = changed.join(metrics, STUDY_FIT, "left").selectExpr("*", f"{batch_id}L AS batch_id")
         self.rates.commit(batch_id, rates)

@@ -3,6 +3,7 @@
 import uuid
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -52,6 +53,18 @@ def test_older_and_repeated_lines_leave_the_genotype_store_unchanged(spark, tmp_
     assert rows_of(store.report(store.upsert(second)), "line_no", "outcome") == [(n, "kept") for n in (5, 6, 7)]
 
 
+def test_a_delivery_reads_only_the_buckets_of_its_shards(spark, tmp_path):
+    store = GenotypeStore(spark, str(tmp_path))
+    store.upsert(frame(spark, LINES, [(f"shard{n}", "s1", 5, "A A") for n in range(40)]))
+    others = [path for path in tmp_path.rglob("*.parquet") if "shard7" not in pq.read_table(path)["shard"].to_pylist()]
+    assert len(others) > 8
+    for path in others:
+        # Corrupted on purpose, so that any attempt to read it fails.
+        path.write_bytes(b"not Parquet")
+    delivery = store.upsert(frame(spark, LINES, [("shard7", "s1", 4, "G G"), ("shard7", "s2", 6, "G G")]))
+    assert rows_of(store.table.batch(delivery)) == [("shard7", "s2", 6, "G G")]
+
+
 def test_a_failed_merge_leaves_the_genotype_store_readable(spark, tmp_path):
     store, lines = GenotypeStore(spark, str(tmp_path)), [("a", "s1", 5, "A A")]
     store.upsert(frame(spark, LINES, lines))

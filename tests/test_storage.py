@@ -71,3 +71,14 @@ def test_batches_merge_across_snapshots_and_retries(spark, tmp_path, tight):
     assert rows_of(table.read()) == [("all", 5), *((f"batch{n}", n) for n in range(5))]
     assert rows_of(table.read(before=3, keys=frame(spark, "key string", [("all",)]))) == [("all", 3)]
     assert table.next_batch_id() == 5
+
+
+def test_batches_behind_a_snapshot_are_retired(spark, tmp_path, tight):
+    schema = "key string, n bigint"
+    table = BatchTable(spark, str(tmp_path), schema, summed("key"), cluster_by="key")
+    for batch_id in range(6):
+        table.commit(batch_id, frame(spark, schema, [("all", 1)]))
+    assert {path.name[:15] for path in tmp_path.glob("batch=*")} == {f"batch={n:09d}" for n in (3, 4, 5)}
+    assert (rows_of(table.read()), rows_of(table.read(before=3))) == ([("all", 6)], [("all", 3)])
+    with pytest.raises(LookupError, match="retired"):
+        table.read(before=2)
