@@ -48,6 +48,7 @@ _OPTIONS = {
     "coding": {"choices": get_args(Coding), "default": MatrixRules.coding, "help": "how a call becomes a dosage"},
     "merge": {"choices": get_args(Merge), "default": MatrixRules.merge, "help": "which samples stay"},
     "split-genes": {"action": "store_true", "help": "also match variants that lie in several genes"},
+    "in-parts": {"action": "store_true", "help": "write a matrix as a folder of parts, with all tasks at once"},
     "all-variants": {"action": "store_true", "help": "annotate every variant, not only the block tags"},
     "resume": {"action": "store_true", "help": "reuse the stages that an earlier run completed"},
     "layer": {"required": True, "action": "append", "nargs": 2, "metavar": ("NAME", "FILE"), "help": "gene edge list"},
@@ -58,11 +59,12 @@ _OPTIONS = {
     "parameters": {"help": "file with a header and the six walk parameters"},
     "selector": {"required": True, "choices": list(selector_benchmark.SELECTORS)},
     "study": {"required": True, "action": "append", "nargs": 2, "metavar": ("MATRIX", "PHENOTYPES")},
+    "studies": {"required": True, "help": "folder with study_<id>.epiq and study_<id>.pheno files"},
     "additive": {"nargs": "*", "default": [], "help": "the variants that are causal on their own"},
     "epistatic": {"nargs": "*", "default": [], "help": "the variants that are causal by interacting"},
 }
 _GENOTYPE_OPTIONS = ("genotypes", "shards", "ped-names", "map-names")
-_RULE_OPTIONS = ("coding", "merge", "split-genes")
+_RULE_OPTIONS = ("coding", "merge", "split-genes", "in-parts")
 _NETWORK_OPTIONS = ("layer", "diseases", "links")
 
 
@@ -72,7 +74,7 @@ def _genotypes(spark: SparkSession, args: Namespace) -> Genotypes:
 
 
 def _rules(args: Namespace) -> MatrixRules:
-    return MatrixRules(args.coding, args.merge, args.split_genes)
+    return MatrixRules(args.coding, args.merge, args.split_genes, args.in_parts)
 
 
 def _network(spark: SparkSession, args: Namespace) -> Network:
@@ -96,6 +98,11 @@ def validate(spark: SparkSession, args: Namespace) -> None:
     intake.validate_ped_lines(_genotypes(spark, args), args.output)
 
 
+def tidy(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite genotype files with only their current lines, single-spaced, and report what each sample delivered."""
+    network_files.write_table(intake.import_genotypes(_genotypes(spark, args), args.output), f"{args.output}/samples")
+
+
 def genes(spark: SparkSession, args: Namespace) -> None:
     """Write the list of the genes whose ontology terms match a keyword."""
     variant_filter.keyword_to_gene_list(Tables(spark, args.tables), args.keyword, args.output)
@@ -121,13 +128,14 @@ def matrix(spark: SparkSession, args: Namespace) -> None:
 def matrices(spark: SparkSession, args: Namespace) -> None:
     """Write an additive matrix per keyword, keeping every exonic variant, overlapping gene and sample."""
     tables = Tables(spark, args.tables)
-    wider_selections.keywords_to_matrices(args.keywords, _genotypes(spark, args), tables, args.output)
+    wider_selections.keywords_to_matrices(args.keywords, _genotypes(spark, args), tables, args.output, args.in_parts)
 
 
 def expand(spark: SparkSession, args: Namespace) -> None:
     """Write the additive matrix for a keyword's genes and those closest to them in the network."""
     inputs = _genotypes(spark, args), Tables(spark, args.tables), _network(spark, args)
-    wider_selections.expanded_keyword_matrix(args.keyword, *inputs, args.output, _walk_parameters(spark, args))
+    parameters = _walk_parameters(spark, args)
+    wider_selections.expanded_keyword_matrix(args.keyword, *inputs, args.output, parameters, args.in_parts)
 
 
 def network(spark: SparkSession, args: Namespace) -> None:
@@ -148,18 +156,26 @@ def evaluate(spark: SparkSession, args: Namespace) -> None:
         network_files.write_table(rates, target)
 
 
+def compare(spark: SparkSession, args: Namespace) -> None:
+    """List and rate the variants that each feature selector picks in every study of a folder."""
+    causal = CausalVariants(args.additive, args.epistatic)
+    selector_benchmark.evaluate_study_folder(spark, args.studies, args.output, causal)
+
+
 _JOBS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {
     workflow: ("keyword", *_GENOTYPE_OPTIONS, "tables", "output", *_RULE_OPTIONS, "all-variants", "resume"),
     validate: (*_GENOTYPE_OPTIONS, "output"),
+    tidy: (*_GENOTYPE_OPTIONS, "output"),
     genes: ("keyword", "tables", "output"),
     blocks: (*_GENOTYPE_OPTIONS, "output", "max-distance", "min-maf"),
     annotate: ("blocks", "tables", "output"),
     matrix: (*_GENOTYPE_OPTIONS, "alleles-names", "annotations-names", "name", *_RULE_OPTIONS),
-    matrices: ("keywords", *_GENOTYPE_OPTIONS, "tables", "output"),
-    expand: ("keyword", *_GENOTYPE_OPTIONS, "tables", *_NETWORK_OPTIONS, "output", "parameters"),
+    matrices: ("keywords", *_GENOTYPE_OPTIONS, "tables", "output", "in-parts"),
+    expand: ("keyword", *_GENOTYPE_OPTIONS, "tables", *_NETWORK_OPTIONS, "output", "parameters", "in-parts"),
     network: (*_NETWORK_OPTIONS, "output", "delta"),
     rank: (*_NETWORK_OPTIONS, "seeds", "output", "parameters"),
     evaluate: ("selector", "study", "additive", "epistatic", "output"),
+    compare: ("studies", "additive", "epistatic", "output"),
 }
 
 

@@ -15,6 +15,9 @@ _DOSAGE = {
 # From where the last match ended: any number of complete calls, then one call that is not.
 _UP_TO_MISSING_CALL = r"\G(?:(?!0 )[^ ]++ (?!0 )[^ ]++ )*+[^ ]++ [^ ]++ "
 
+# Likewise: any number of missing or homozygous calls, then one call that is neither.
+_UP_TO_HETEROZYGOUS_CALL = r"\G(?:0 [^ ]++ |([^ ]++) (?:0|\1) )*+[^ ]++ [^ ]++ "
+
 
 def single_spaced(column: str) -> Column:
     """The tokens with exactly one space between them; empty for null. Regular lines skip the regex."""
@@ -41,6 +44,11 @@ def missing_call_count(column: str) -> Column:
     return F.expr(f"bigint(regexp_count({column} || ' ', r'{_UP_TO_MISSING_CALL}'))")
 
 
+def heterozygous_call_count(column: str) -> Column:
+    """How many token pairs of single-spaced text differ, without holding a ``0``."""
+    return F.expr(f"bigint(regexp_count({column} || ' ', r'{_UP_TO_HETEROZYGOUS_CALL}'))")
+
+
 def dosage(coding: Coding) -> Column:
     """The dosage of the call ``a1, a2`` when ``allele`` is counted; null where there is no call at all.
 

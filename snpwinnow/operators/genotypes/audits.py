@@ -1,11 +1,13 @@
-"""Checks of measured variants against the catalogue, and of the two dosage codings against each other."""
+"""Checks of measured variants against the catalogue, of the two dosage codings, and of each sample's calls."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snpwinnow.functions.genotype import dosage
-from snpwinnow.operators.genotypes.calls import VARIANT_KEY
+from snpwinnow.functions.genotype import dosage, heterozygous_call_count, missing_call_count, single_spaced, token_count
+from snpwinnow.operators.genotypes.calls import PAGE_KEY, VARIANT_KEY, cut_pages, on_pages
 from snpwinnow.operators.genotypes.frequencies import summarize_alleles
+from snpwinnow.operators.genotypes.maps import flag_first_entries, map_entries
+from snpwinnow.partitioning import skew_join
 
 
 def audit_against_catalog(variants: DataFrame, counts: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -75,3 +77,28 @@ def audit_dosage_coding(counts: DataFrame, counted: DataFrame) -> DataFrame:
         .join(summarize_alleles(counts).hint("shuffle_hash"), VARIANT_KEY)
         .selectExpr("variant_id", "n_calls", "n_hidden", "n_inflated", "allele = minor AS counted_is_minor")
     )
+
+
+def sample_call_counts(current: DataFrame, map_lines: DataFrame) -> DataFrame:
+    """``sample_id, n_calls, n_missing, n_heterozygous`` over the measured variants, from current ``ped_lines``.
+
+    Whole pages are counted without being split. The few calls at unnamed or repeated variants are then taken back.
+    """
+    skipped = on_pages(flag_first_entries(map_entries(map_lines)).where("NOT is_first"))
+    skipped = skipped.groupBy(*PAGE_KEY).agg(F.collect_list("place").alias("places"))
+    pages = cut_pages(current.select("shard", "sample_id", single_spaced("alleles").alias("tokens")))
+    taken_back = "array_join(transform(places, place -> parts[2 * place] || ' ' || parts[2 * place + 1]), ' ')"
+    sign = F.col("sign")
+    return (
+        skew_join(pages, skipped, PAGE_KEY, "left")
+        # A generator of one row makes Spark split the page once, rather than once per place.
+        .selectExpr("*", "explode(array(if(places IS NULL, NULL, split(page, ' ')))) AS parts")
+        .selectExpr("sample_id", f"stack(2, 1, page, -1, {taken_back}) AS (sign, tokens)")
+        .where("tokens IS NOT NULL")
+        .groupBy("sample_id")
+        .agg(
+            F.sum(sign * F.shiftright(token_count("tokens"), 1)).alias("n_calls"),
+            F.sum(sign * missing_call_count("tokens")).alias("n_missing"),
+            F.sum(sign * heterozygous_call_count("tokens")).alias("n_heterozygous"),
+        )
+    )

@@ -35,3 +35,10 @@ class Genotypes:
     def variants(self) -> DataFrame:
         """Each named variant at its first map line."""
         return measured_variants(self.map_lines)
+
+    @cached_property
+    def checksum(self) -> int:
+        """A number that changes with the content of any line, but not with the order of the rows. It takes a scan."""
+        ped = self.ped_lines.selectExpr("xxhash64(shard, line_no, sample_id, alleles) AS hash")
+        maps = self.map_lines.selectExpr("xxhash64(shard, line_no, chrom, variant_id, pos)")
+        return int(ped.union(maps).selectExpr("sum(CAST(hash AS decimal(28, 0)))").first()[0] or 0)

@@ -88,9 +88,9 @@ def selection_metrics(selection: DataFrame, causal: CausalVariants, keys: Sequen
     )
 
 
-def mean_metrics(metrics: DataFrame, by: str) -> DataFrame:
-    """``n_fits`` and the unweighted mean of each rate, per value of column ``by``."""
-    return metrics.groupBy(by).agg(F.expr("count(*) AS n_fits"), *(F.avg(rate).alias(rate) for rate in RATES))
+def mean_metrics(metrics: DataFrame, *by: str) -> DataFrame:
+    """``n_fits`` and the unweighted mean of each rate, per value of the columns ``by``."""
+    return metrics.groupBy(*by).agg(F.expr("count(*) AS n_fits"), *(F.avg(rate).alias(rate) for rate in RATES))
 
 
 def study_metrics(metrics: DataFrame) -> DataFrame:

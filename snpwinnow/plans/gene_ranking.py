@@ -1,9 +1,9 @@
 """Assembling the gene and disease network from files, and ranking its genes from chosen start nodes."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
-from functools import partial
+from dataclasses import asdict, replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,16 +32,21 @@ def build_network(
     folder: str,
     delta: float = 0.5,
 ) -> DataFrame:
-    """Publish ``folder`` with the network's sparse ``matrices`` and its ``link_report``, and return the matrices."""
+    """Publish ``folder`` with the network's sparse ``matrices``, and return them.
+
+    Beside them go the ``link_report`` and the ``unreadable_lines`` of the edge lists.
+    """
     if not 0 <= delta <= 1:
         raise ValueError(f"delta must lie between 0 and 1, not {delta}")
     network = read_network(spark, gene_layers, disease_path, relation_path)
     matrices = network.matrices(delta)
+    unreadable = network_files.unreadable_edge_lines(spark, {**gene_layers, DISEASE_LAYER: disease_path})
+    reports = {"link_report": network.link_report(), "unreadable_lines": unreadable}
     with published(spark, folder) as target:
         concurrently(
             spark,
             lambda: matrices.write.parquet(f"{target}/matrices"),
-            lambda: network_files.write_table(network.link_report(), f"{target}/link_report"),
+            lambda: network_files.write_tables(reports, target),
         )
     return spark.read.schema(matrices.schema).parquet(f"{folder}/matrices")
 
@@ -51,7 +56,8 @@ def walk_request(
 ) -> DataFrame:
     """A single run, shaped like ``walk_runs``, from a list of start nodes or the path of a file of one per line."""
     if isinstance(start_nodes, str):
-        run = network_files.read_seeds(spark, start_nodes).agg(F.collect_set("node").alias("start_nodes"))
+        seeds = network_files.read_seeds(spark, {1: start_nodes}, first_field=True)
+        run = seeds.agg(F.collect_set("node").alias("start_nodes"))
     else:
         run = spark.range(1).select(F.lit(list(start_nodes)).alias("start_nodes"))
     values = {**asdict(parameters), "tau": list(parameters.tau), "run_id": 1}
@@ -59,12 +65,8 @@ def walk_request(
     return run.to(StructType.fromDDL(SCHEMAS["walk_runs"]))
 
 
-def rank_genes_by_walk(network: Network, runs: DataFrame, folder: str) -> DataFrame:
-    """Rank the genes for each valid run, and return the rankings.
-
-    Publishes ``folder`` with the ``ranking`` and the ``subnetwork`` among its genes, and with reports of the
-    ``rejected_runs`` and the ``unknown_start_nodes``. A bad run never stops the others.
-    """
+def _rank(network: Network, runs: DataFrame, folder: str, **reports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Publish the rankings with their reports; return the checked runs and the rankings."""
     checked = materialize(ranking.validate_runs(runs, network))
     best = ranking.rank_genes(network, runs, checked)
     unknown = ranking.classify_start_nodes(runs, network).where("NOT is_gene AND NOT is_disease")
@@ -75,9 +77,50 @@ def rank_genes_by_walk(network: Network, runs: DataFrame, folder: str) -> DataFr
         "unknown_start_nodes": unknown.select("run_id", "node"),
     }
     with published(runs.sparkSession, folder) as target:
-        writes = (partial(network_files.write_table, rows, f"{target}/{name}") for name, rows in outputs.items())
-        concurrently(runs.sparkSession, *writes)
-    return best
+        network_files.write_tables(outputs | reports, target)
+    return checked, best
+
+
+def rank_genes_by_walk(network: Network, runs: DataFrame, folder: str) -> DataFrame:
+    """Rank the genes for each valid run, and return the rankings.
+
+    Publishes ``folder`` with the ``ranking`` and the ``subnetwork`` among its genes, and with reports of the
+    ``rejected_runs`` and the ``unknown_start_nodes``. A bad run never stops the others.
+    """
+    return _rank(network, runs, folder)[1]
+
+
+def rank_genes_from_files(
+    spark: SparkSession,
+    gene_layers: Mapping[str, str],
+    disease_path: str,
+    relation_path: str,
+    requests: Mapping[int, tuple[str, str]],
+    folder: str,
+) -> DataFrame:
+    """:func:`rank_genes_by_walk` from the network's files, and a seed file and a parameter file per run id.
+
+    Also reports the ``unreadable_lines`` of the edge lists and parameter files. Returns ``run_id, status, gene_rank,
+    gene, score, is_start``; a run that ranks no gene, rejected or not, has one row of rank 0.
+    """
+    network, seeds, settings = concurrently(
+        spark,
+        lambda: read_network(spark, gene_layers, disease_path, relation_path),
+        lambda: network_files.read_seeds(spark, {run_id: paths[0] for run_id, paths in requests.items()}),
+        lambda: network_files.read_parameter_lines(spark, {run_id: paths[1] for run_id, paths in requests.items()}),
+    )
+    runs = (
+        spark.createDataFrame(pa.table({"run_id": pa.array(list(requests), pa.int64())}))
+        .join(seeds.groupBy("run_id").agg(F.collect_set("node").alias("start_nodes")), "run_id", "left")
+        .join(network_files.gather_parameters(settings), "run_id", "left")
+    )
+    edges, runs = concurrently(spark, lambda: materialize(network.edges), lambda: materialize(runs))
+    unreadable = network_files.unreadable_edge_lines(spark, {**gene_layers, DISEASE_LAYER: disease_path})
+    unreadable = settings.where("NOT readable").unionByName(unreadable, allowMissingColumns=True)
+    unreadable = unreadable.select("run_id", "layer", "line_text")
+    checked, best = _rank(replace(network, edges=edges), runs, folder, unreadable_lines=unreadable)
+    ranked = checked.select("run_id", "status").join(best, "run_id", "left")
+    return ranked.selectExpr("run_id", "status", "coalesce(gene_rank, 0) AS gene_rank", "gene", "score", "is_start")
 
 
 def rank_genes_from(

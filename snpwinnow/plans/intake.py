@@ -1,9 +1,14 @@
 """Taking in a delivery of genotype lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from snpwinnow.operators.genotypes.audits import sample_call_counts
 from snpwinnow.operators.genotypes.dataset import Genotypes
 from snpwinnow.operators.genotypes.lines import LINE_KEY, classify_lines
+from snpwinnow.scratch import materialize
+from snpwinnow.session import concurrently
+from snpwinnow.sources import genotype_files
 from snpwinnow.sources.storage import Storage, published
 
 _TABLES = ("clean", "superseded", "quarantine")
@@ -25,3 +30,33 @@ def validate_ped_lines(genotypes: Genotypes, folder: str) -> DataFrame:
             storage.rename(f"{target}/table={table}", f"{target}/{table}")
     written = spark.read.schema(lines.schema).parquet(*(f"{folder}/{table}" for table in _TABLES))
     return written.select(*LINE_KEY, "sample_id", "n_tokens", "n_expected", "status")
+
+
+def import_genotypes(genotypes: Genotypes, folder: str) -> DataFrame:
+    """Publish ``folder`` with each shard's map and current lines, single-spaced, and a ``quarantine`` of broken lines.
+
+    Returns what each ``sample_id`` delivered: its ``n_current``, ``n_superseded`` and ``n_rejected`` lines, and of its
+    ``n_calls`` at the measured variants ``n_missing``, ``n_heterozygous`` and the ``call_rate``.
+    """
+    spark = genotypes.ped_lines.sparkSession
+    lines = materialize(classify_lines(genotypes.ped_lines, genotypes.expected))
+    current, is_rejected = lines.where("status = 'current'"), "status NOT IN ('current', 'superseded')"
+    with published(spark, folder) as target:
+        concurrently(
+            spark,
+            lambda: genotype_files.write_genotypes(Genotypes(current, genotypes.map_lines), target),
+            lambda: lines.where(is_rejected).write.parquet(f"{target}/quarantine"),
+        )
+    statuses = lines.groupBy("sample_id").agg(
+        F.expr("count_if(status = 'current') AS n_current"),
+        F.expr("count_if(status = 'superseded') AS n_superseded"),
+        F.expr(f"count_if({is_rejected}) AS n_rejected"),
+    )
+    calls = sample_call_counts(current, genotypes.map_lines)
+    delivered = statuses.join(calls, "sample_id", "left").fillna(0)
+    return delivered.selectExpr("*", "1 - try_divide(n_missing, n_calls) AS call_rate")
+
+
+def import_genotype_folder(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """:func:`import_genotypes` for the files in ``source``, whose fields may be separated by any tabs and spaces."""
+    return import_genotypes(genotype_files.read_genotypes(spark, source), folder)

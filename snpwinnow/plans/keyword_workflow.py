@@ -5,11 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from snpwinnow.operators.annotation.regions import resolve_variant_ids
+from snpwinnow.operators.genotypes.blocks import block_tags
 from snpwinnow.operators.genotypes.dataset import Genotypes
 from snpwinnow.operators.selection.sheets import matrix_cells
 from snpwinnow.plans import variant_filter
 from snpwinnow.plans.variant_filter import MatrixRules
-from snpwinnow.sources import annotation_files
+from snpwinnow.sources import annotation_files, genotype_files
 from snpwinnow.sources.matrix_files import MATRIX_SUFFIX, read_studies, write_matrix
 from snpwinnow.sources.storage import Storage, published
 from snpwinnow.sources.tables import Tables
@@ -41,8 +43,8 @@ class KeywordWorkflow:
     def run(self, resume: bool = False, stop_after: str | None = None) -> list[str]:
         """Run the stages up to ``stop_after``, replacing earlier outputs, and return the names of those that ran.
 
-        With ``resume``, leading stages that were completed with the same settings are reused. The input data are
-        taken to be unchanged.
+        With ``resume``, leading stages that were completed with the same settings and genotypes are reused. The
+        tables in one folder are taken to be unchanged.
         """
         stages = list(STAGE_OUTPUTS)
         end = stages.index(stop_after) + 1 if stop_after else len(stages)
@@ -56,6 +58,16 @@ class KeywordWorkflow:
             self._storage.touch(f"{self._progress}/{self._marker(stage)}")
         return to_run
 
+    def run_to_alleles(self) -> None:
+        """Stop midway through the annotation stage: its id lists and allele files are written, its annotations not.
+
+        The stage is not recorded as complete, so resuming replaces what it has written so far.
+        """
+        self.run(stop_after="blocks")
+        ids = self._ids()
+        with published(self.tables.spark, self.output("annotations")) as target:
+            variant_filter.write_allele_files(ids, resolve_variant_ids(ids, self.tables["snp_catalog"]), target)
+
     def completed_stages(self) -> list[str]:
         """The leading stages that are recorded as complete and whose output is still there."""
         done = []
@@ -82,7 +94,8 @@ class KeywordWorkflow:
         return f"{self.folder}/_progress"
 
     def _marker(self, stage: str) -> str:
-        settings = (self.keyword, self.tables.folder, self.genotypes.shard_order, self.rules, self.tags_only)
+        inputs = (self.keyword, self.tables.folder, self.genotypes.checksum, self.genotypes.shard_order)
+        settings = (*inputs, self.rules, self.tags_only)
         return f"{stage}-{hashlib.sha256(repr(settings).encode()).hexdigest()[:16]}.done"
 
     def _restart_record(self, done: list[str]) -> None:
@@ -98,11 +111,13 @@ class KeywordWorkflow:
     def _call_blocks(self) -> None:
         variant_filter.call_haplotype_blocks(self.genotypes, self.output("blocks"))
 
-    def _annotate(self) -> None:
+    def _ids(self) -> DataFrame:
         if self.tags_only:
-            variant_filter.annotate_block_tags(self.tables, self.output("blocks"), self.output("annotations"))
-        else:
-            variant_filter.annotate_ids(self.genotypes.variants, self.tables, self.output("annotations"))
+            return block_tags(genotype_files.read_blocks(self.tables.spark, self.output("blocks")))
+        return self.genotypes.variants
+
+    def _annotate(self) -> None:
+        variant_filter.annotate_ids(self._ids(), self.tables, self.output("annotations"))
 
     def _write_matrix(self) -> None:
         spark = self.tables.spark
@@ -113,4 +128,4 @@ class KeywordWorkflow:
             annotation_files.read_gene_list(spark, self.output("genes")),
             self.rules,
         )
-        write_matrix(matrix, self.output("matrix"))
+        write_matrix(matrix, self.output("matrix"), in_parts=self.rules.in_parts)

@@ -85,10 +85,10 @@ def merge_shards_left(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_shards_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the additive matrix of all variants and all samples, and return its rows."""
+    """Write the additive matrix of all variants and all samples as a folder of parts, and return its rows."""
     catalog = Tables(spark, data_dir)["snp_catalog"]
     matrix = dosage_matrix(load_genotypes(spark, data_dir), catalog, "additive", "full").stored()
-    write_matrix(matrix, f"{scratch_path(spark, 'matrix')}/dosages{MATRIX_SUFFIX}")
+    write_matrix(matrix, f"{scratch_path(spark, 'matrix')}/dosages{MATRIX_SUFFIX}", in_parts=True)
     return matrix.rows()
 
 

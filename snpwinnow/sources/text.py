@@ -1,33 +1,28 @@
-"""Sets of text files named prefix + id + suffix, read and written as one data set.
+"""Text files, read and written many at a time as one data set.
 
-A file too large for one task is a folder of that name, whose numbered parts follow each other.
-
-The ``line_no`` of a line that was read gives its order, but its value depends on how Spark split the files, and that
-can change with the size of the cluster. A reader that hands out line numbers therefore stores its rows first.
+A *set* of files is named prefix + id + suffix. Wherever a file is read, it may also be a folder of that name whose
+parts follow each other. Which of the two is written is the caller's choice, and never depends on the size.
 """
 
 import posixpath
-from collections import defaultdict
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import groupby
 from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snpwinnow.functions.text import percent_decode, percent_encode
-from snpwinnow.partitioning import spread
+from snpwinnow.partitioning import broadcast_if_small, skew_join, spread, task_count
+from snpwinnow.scratch import materialize, materialize_with
 from snpwinnow.sources.storage import Storage, escape_glob
 
-# The size of a part: in bytes where the order of the lines is free, else in lines.
-PART_BYTES = 64 << 20
-LINES_PER_PART = 1 << 20
-LONG_LINES_PER_PART = 1 << 13
-
-# A line's order key packs the file part, the split of that part and the row of the reading task.
-_SPLIT_BITS = 16
-_ROW_BITS = 31
-
 
 class FileNames(NamedTuple):
     """How the files of a set are named."""
@@ -40,30 +35,9 @@ class FileNames(NamedTuple):
         return F.concat(F.lit(self.prefix), percent_encode(file_id), F.lit(self.suffix))
 
 
-def _line_order() -> Column:
-    """A number that rises along a file, with gaps. It takes no second pass, however the file is split."""
-    number = "try_cast(split_part(_metadata.file_name, '-', 2) AS bigint)"
-    part = f"coalesce(if(startswith(_metadata.file_name, 'part-'), {number}, 0), 0)"
-    # Splits are equally long but for a shorter last one, whose quotient can only be greater still.
-    split = f"least(_metadata.file_block_start div _metadata.file_block_length, {(1 << _SPLIT_BITS) - 1})"
-    row = f"monotonically_increasing_id() % {1 << _ROW_BITS}"
-    return F.expr(f"shiftleft(shiftleft({part}, {_SPLIT_BITS}) + {split}, {_ROW_BITS}) + {row}")
-
-
-def read_file(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no, line_text`` of one file; ``line_no`` gives the order and has gaps."""
-    lines = spark.read.text(escape_glob(path))
-    return lines.select(_line_order().alias("line_no"), F.col("value").alias("line_text"))
-
-
-def read_files(
-    spark: SparkSession, folder: str, names: FileNames, ids: Sequence[str] | None = None, line_end: str | None = None
+def _scan_set(
+    spark: SparkSession, folder: str, names: FileNames, ids: Sequence[str] | None, line_end: str | None
 ) -> DataFrame:
-    """``file_id, line_no, line_text`` of a set of files, or of those among them with the given ids.
-
-    The filters are on file metadata, so other files are never opened. Lines end with LF, CR or both,
-    unless ``line_end`` says otherwise.
-    """
     depth = Storage(spark, folder).qualified(folder).rstrip("/").count("/")
     name = percent_decode(f"substring_index(substring_index(_metadata.file_path, '/', {depth + 2}), '/', -1)")
     encoded_id = f"substring(name, {len(names.prefix) + 1}, length(name) - {len(names.prefix + names.suffix)})"
@@ -73,58 +47,126 @@ def read_files(
         .where(F.col("name").startswith(names.prefix) & F.col("name").endswith(names.suffix))
         .selectExpr("*", f"{encoded_id} AS encoded_id", f"{percent_decode('encoded_id')} AS file_id")
     )
-    if ids is not None:
-        lines = lines.where(F.col("file_id").isin(list(ids)))
-    return lines.select("file_id", _line_order().alias("line_no"), "line_text")
+    return lines if ids is None else lines.where(F.col("file_id").isin(list(ids)))
 
 
-def _write_parts(lines: DataFrame, folder: str) -> None:
-    """Write ``file_name, part, line_no, line_text`` rows as files in ``folder``.
+def _placed(lines: DataFrame, *columns: str) -> DataFrame:
+    """Add the ``path`` and ``split`` that a scanned line comes from, and a ``row`` that counts up within the split."""
+    origin = ["_metadata.file_path AS path", "_metadata.file_block_start AS split"]
+    return lines.selectExpr(*columns, *origin, "monotonically_increasing_id() AS row")
 
-    One task writes one part of a file, by ``line_no`` with null first, so callers keep parts to a bounded size.
-    A file appears under its name only when it is complete.
-    """
-    storage = Storage(lines.sparkSession, folder)
-    pieces = spread(lines.selectExpr("concat(part, '-', file_name) AS piece", "line_no", "line_text"), "piece")
-    ordered = pieces.sortWithinPartitions("piece", "line_no", "line_text").drop("line_no")
-    with storage.staging(folder) as staging:
-        ordered.write.partitionBy("piece").text(f"{staging}/pieces")
-        for name, parts in _parts_by_file(storage, f"{staging}/pieces").items():
-            whole = parts[0] if len(parts) == 1 else _gather(storage, parts, f"{staging}/files/{name}")
-            storage.publish(whole, posixpath.join(folder, name))
 
+def _numbered(placed: DataFrame) -> DataFrame:
+    """``file_id, line_no, line_text``. The lines are stored as they were read; only a count per split is shuffled."""
+    lines, split_key = materialize(placed), ["file_id", "path", "split"]
+    # Spark pads the numbers in the names of its parts to a fixed width only, so longer names come later.
+    part = "try_cast(regexp_extract(path, '/part-([0-9]+)[^/]*$') AS bigint)"
+    order = ["regexp_replace(path, '[^/]*$', '')", part, f"nvl2({part}, length(path), 0)", "path", "split"]
+    so_far = Window.partitionBy("file_id").orderBy(*map(F.expr, order))
+    counts = lines.groupBy(*split_key).agg(F.count("*").alias("n_lines"), F.max("row").alias("last_row"))
+    shift = (F.sum("n_lines").over(so_far) - 1 - F.col("last_row")).alias("shift")
+    shifts, measured = materialize_with(counts.select(*split_key, shift), n_splits="count(*)")
+    shifted = skew_join(lines, broadcast_if_small(shifts, measured["n_splits"]), split_key)
+    return shifted.selectExpr("file_id", "row + shift AS line_no", "line_text")
 
-def _parts_by_file(storage: Storage, pieces: str) -> dict[str, list[str]]:
-    parts = defaultdict(list)
-    for path in storage.names(pieces, depth=2):
-        part, name = unquote(posixpath.dirname(path).removeprefix("piece=")).split("-", 1)
-        parts[name].append((int(part), f"{pieces}/{path}"))
-    return {name: [path for _, path in sorted(numbered)] for name, numbered in parts.items()}
 
+def read_lines(spark: SparkSession, folder: str, names: FileNames, ids: Sequence[str] | None = None) -> DataFrame:
+    """``file_id, line_text`` of a set of files, or of those among them with the given ids.
 
-def _gather(storage: Storage, parts: list[str], folder: str) -> str:
+    The filters are on file metadata, so other files are never opened.
+    """
+    return _scan_set(spark, folder, names, ids, None).select("file_id", "line_text")
+
+
+def read_files(
+    spark: SparkSession, folder: str, names: FileNames, ids: Sequence[str] | None = None, line_end: str | None = None
+) -> DataFrame:
+    """:func:`read_lines` with ``line_no``: each line's place in its file from 0, however Spark splits the files.
+
+    Lines end with LF, CR or both, unless ``line_end`` says otherwise.
+    """
+    return _numbered(_placed(_scan_set(spark, folder, names, ids, line_end), "file_id", "line_text"))
+
+
+def read_listed_files(spark: SparkSession, paths: Mapping[int, str]) -> DataFrame:
+    """``file_id, line_no, line_text`` of files that are listed by their ids. One scan reads them all."""
+    if not paths:
+        return spark.createDataFrame([], "file_id bigint, line_no bigint, line_text string")
+    qualified = [Storage(spark, path).qualified(path) for path in paths.values()]
+    listed = spark.createDataFrame(pa.table({"file_id": list(paths), "listed": qualified}))
+    path = percent_decode("path")
+    lines = _placed(spark.read.text([escape_glob(path) for path in set(qualified)]), "value AS line_text")
+    lines = lines.selectExpr("*", f"explode(array({path}, regexp_replace({path}, '/[^/]*$', ''))) AS listed")
+    return _numbered(lines.join(broadcast_if_small(listed, len(paths)), "listed").drop("listed"))
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """The name and the text of each run of lines that go to the same file."""
+    for batch in batches:
+        names = pc.run_end_encode(batch["file_name"])
+        ends = names.run_ends.to_pylist()
+        for name, start, end in zip(names.values.to_pylist(), [0, *ends], ends):
+            yield name, b"\n".join([*batch["line_text"][start:end].drop_null().cast(pa.binary()).to_pylist(), b""])
+
+
+def _write_task(folder_uri: str, in_parts: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each file gets its name only when it is complete, so a task that is tried again just writes it anew."""
+    files, folder = FileSystem.from_uri(folder_uri)
+    for name, runs in groupby(_runs(batches), lambda run: run[0]):
+        unfinished, target = f"{folder}/_writing-{uuid.uuid4().hex}", f"{folder}/{name}"
+        with files.open_output_stream(unfinished) as stream:
+            for _, text in runs:
+                stream.write(text)
+        if in_parts:
+            files.create_dir(target)
+            target += f"/part-{TaskContext.get().partitionId():05d}"
+        files.move(unfinished, target)
+        yield pa.record_batch({"file_name": [name]})
+
+
+def _write(lines: DataFrame, folder: str, in_parts: bool) -> None:
+    """Have the tasks write ``file_name, line_no, line_text`` rows straight to their files in ``folder``.
+
+    Lines go by ``line_no`` with null first, then by their text. A null text is no line, but makes its file exist.
+    """
+    spark, order = lines.sparkSession, ["file_name", "line_no", "line_text"]
+    storage = Storage(spark, folder)
     storage.make_folder(folder)
-    for number, path in enumerate(parts):
-        storage.rename(path, f"{folder}/part-{number:05d}")
-    return folder
+    dealt = lines.repartitionByRange(task_count(spark), *order) if in_parts else spread(lines, "file_name")
+    task = partial(_write_task, storage.uri(folder), in_parts)
+    written = dealt.sortWithinPartitions(*order).select("file_name", "line_text").mapInArrow(task, "file_name string")
+    written.write.format("noop").mode("append").save()
+
 
+def write_sets(lines: DataFrame, folder: str, *sets: FileNames, in_parts: bool = False) -> None:
+    """Write ``file_name, line_no, line_text`` rows as the files of the given sets, which ``folder`` must not hold yet.
 
-def write_ordered_files(lines: DataFrame, folder: str, names: FileNames, long_lines: bool = False) -> None:
-    """Write the distinct ``file_id, line_no, line_text`` rows as a set of files, each in the order of ``line_no``."""
-    part = F.expr(f"greatest(line_no, 0) div {LONG_LINES_PER_PART if long_lines else LINES_PER_PART} AS part")
-    _write_parts(lines.distinct().select(names.of("file_id").alias("file_name"), part, "line_no", "line_text"), folder)
+    One task streams one plain file. With ``in_parts``, each file is a folder of parts instead, and all tasks share it.
+    """
+    storage = Storage(lines.sparkSession, folder)
+    for prefix, suffix in sets:
+        if storage.has_match(f"{escape_glob(posixpath.join(folder, prefix))}*{escape_glob(suffix)}"):
+            raise FileExistsError(f"{folder} already has files named {prefix}*{suffix}")
+    _write(lines, folder, in_parts)
 
 
-def write_files(lines: DataFrame, folder: str, headers: DataFrame | None = None, n_bytes: int | None = None) -> None:
-    """Write ``file_name, line_no, line_text`` rows as files whose meaning does not depend on the order of their lines.
+def write_ordered_files(lines: DataFrame, folder: str, names: FileNames, in_parts: bool = False) -> None:
+    """Write the distinct ``file_id, line_no, line_text`` rows as a new set of files; see :func:`write_sets`."""
+    named = lines.select(names.of("file_id").alias("file_name"), "line_no", "line_text")
+    write_sets(named.distinct(), folder, names, in_parts=in_parts)
 
-    Large files are dealt evenly over parts, each in the order of ``line_no``. ``headers`` has the ``file_name,
-    line_text`` that come first. ``n_bytes``, roughly the size of the largest file, saves a pass that measures it.
+
+def publish_files(
+    body: DataFrame, header: DataFrame, file_names: Sequence[str], folder: str, in_parts: bool = False
+) -> None:
+    """Write a few named files: the one ``line_text`` of ``header``, then their ``file_name, line_text`` rows.
+
+    The rows are sorted by their text. A finished file takes the place of an older one, which is archived.
     """
-    if n_bytes is None:
-        sizes = lines.groupBy("file_name").agg(F.expr("sum(octet_length(line_text) + 1) AS n_bytes"))
-        n_bytes = max((row.n_bytes for row in sizes.orderBy(F.desc("n_bytes")).take(1)), default=0)
-    dealt = lines.selectExpr("*", f"pmod(xxhash64(line_text), {n_bytes // PART_BYTES + 1}) AS part")
-    if headers is not None:
-        dealt = dealt.unionByName(headers.selectExpr("*", "0 AS part"), allowMissingColumns=True)
-    _write_parts(dealt, folder)
+    headers = header.select(F.explode(F.lit(list(file_names))).alias("file_name"), "line_text")
+    lines = headers.withColumn("line_no", F.lit(0)).unionByName(body.withColumn("line_no", F.lit(1)))
+    storage = Storage(body.sparkSession, folder)
+    with storage.staging(folder) as staging:
+        _write(lines, staging, in_parts)
+        for name in file_names:
+            storage.publish(f"{staging}/{name}", posixpath.join(folder, name))

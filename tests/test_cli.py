@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from snpwinnow.cli import main
-from tests.support import lines_of, write_tables
+from tests.support import lines_of, lines_of_parts, rows_of, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -66,7 +66,8 @@ def test_wider_matrices(tmp_path, genotypes, tables):
     assert variants(tmp_path / "wider" / "dosages.epiq") == ["member", "tag"]
 
 
-def test_matrix(tmp_path):
+@pytest.mark.parametrize(("layout", "read"), [([], lines_of), (["--in-parts"], lines_of_parts)])
+def test_matrix(tmp_path, layout, read):
     files = {
         "g9.txt": "f s1 0 0 1 -9 G A C C\nf s2 0 0 1 -9 A G C T\n",
         "g10.txt": "f s2 0 0 1 -9 T T\nf s3 0 0 1 -9 0 0\n",
@@ -79,8 +80,21 @@ def test_matrix(tmp_path):
         "selectedGenes.txt": "chromosome_name\texternal_gene_name\n9\tGA\n",
     }
     _write(tmp_path, files)
-    main(["matrix", "--genotypes", str(tmp_path), "--shards", "9", "10", "--ped-names", "g", ".txt", "--name", "test"])
-    assert lines_of(tmp_path / "test.epiq") == ["headerLine\ts2\ts3", "rs1\t1\t", "rs3\t2\t0"]
+    inputs = ["--genotypes", str(tmp_path), "--shards", "9", "10", "--ped-names", "g", ".txt"]
+    main(["matrix", *inputs, "--name", "test", *layout])
+    assert read(tmp_path / "test.epiq") == ["headerLine\ts2\ts3", "rs1\t1\t", "rs3\t2\t0"]
+
+
+def test_tidy(spark, tmp_path):
+    # The broken lines are made up for this test.
+    ped = "f s1 0 0 1 -9 A A C C\n\tf\ts1  0 0 1 -9\tA\tG 0 0 \nf s2 0 0 1 -9 A\njunk\n"
+    _write(tmp_path, {"mapped_a.ped": ped, "mapped_a.map": "1  rs1\t10\n1 . 20\n"})
+    main(["tidy", "--genotypes", str(tmp_path), "--output", str(tmp_path / "out")])
+    assert lines_of(tmp_path / "out" / "mapped_a.ped") == ["f s1 0 0 1 -9 A G 0 0"]
+    assert lines_of(tmp_path / "out" / "mapped_a.map") == ["1\trs1\t10", "1\t.\t20"]
+    assert "s1\t1\t1\t0\t1\t0\t1\t1.0" in lines_of_parts(tmp_path / "out" / "samples")
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    assert rows_of(quarantine, "shard", "line_no", "status") == [("a", 2, "short"), ("a", 3, "short")]
 
 
 def test_network_and_rank(tmp_path):
@@ -95,9 +109,9 @@ def test_network_and_rank(tmp_path):
     first, second, diseases, links, seeds, parameters = _write(tmp_path, files)
     inputs = ["--layer", "a", first, "--layer", "b", second, "--diseases", diseases, "--links", links]
     main(["network", *inputs, "--output", str(tmp_path / "network")])
-    assert "HGNC_Symbol\tB\tHGNC_Symbol;B;No HGNC found" in lines_of(tmp_path / "network" / "link_report")
+    assert "HGNC_Symbol\tB\tHGNC_Symbol;B;No HGNC found" in lines_of_parts(tmp_path / "network" / "link_report")
     main(["rank", *inputs, "--seeds", seeds, "--parameters", parameters, "--output", str(tmp_path / "ranks")])
-    assert [line.split("\t")[1] for line in lines_of(tmp_path / "ranks" / "ranking")] == ["gene", "A", "B"]
+    assert [line.split("\t")[1] for line in lines_of_parts(tmp_path / "ranks" / "ranking")] == ["gene", "A", "B"]
 
 
 def test_evaluate(tmp_path):
@@ -107,4 +121,15 @@ def test_evaluate(tmp_path):
     }
     inputs = ["--study", *_write(tmp_path, files), "--additive", "v1", "--epistatic", "v2"]
     main(["evaluate", "--selector", "relieff", *inputs, "--output", str(tmp_path / "rates")])
-    assert lines_of(tmp_path / "rates") == ["study_id\tn_traits\ttpr_add\ttpr_epi\tfpr", "1\t1\t1.0\t0.0\t0.0"]
+    assert lines_of_parts(tmp_path / "rates") == ["study_id\tn_traits\ttpr_add\ttpr_epi\tfpr", "1\t1\t1.0\t0.0\t0.0"]
+
+
+def test_compare(tmp_path):
+    matrix, phenotypes = "x\ta\tb\tc\td\nv1\t0\t0\t2\t2\nv2\t0\t2\t0\t2\n", "x\td\tc\tb\ta\nrep\t1\t1\t0\t0\n"
+    files = {"study_7.epiq": matrix, "study_7.pheno": phenotypes, "study_8.epiq": matrix, "study_9.pheno": phenotypes}
+    _write(tmp_path, {**files, "study_10.epiq": matrix, "study_10.pheno": "x\tstranger\nrep\t1\n"})
+    main(["compare", "--studies", str(tmp_path), "--additive", "v1", "--output", str(tmp_path / "out")])
+    assert "7\trep\trelieff\t4\tv1\t1.0\t0.0\t0.0" in lines_of_parts(tmp_path / "out" / "picks")
+    assert "7\tforest\t1\t1.0\t0.0\t0.0" in lines_of_parts(tmp_path / "out" / "mean_rates")
+    skipped = {"study_id\treason", "8\tno_phenotypes", "9\tno_matrix", "10\tno_fit"}
+    assert set(lines_of_parts(tmp_path / "out" / "skipped_studies")) == skipped

@@ -7,8 +7,9 @@ from snpwinnow.operators.genotypes.maps import map_entries
 from snpwinnow.operators.network.transitions import WalkParameters
 from snpwinnow.operators.selection import sheets
 from snpwinnow.sources import annotation_files, genotype_files, matrix_files, network_files
+from snpwinnow.sources.storage import Storage
 from snpwinnow.sources.text import FileNames, read_files, write_ordered_files
-from tests.support import frame, lines_of, ped_line, rows_of
+from tests.support import frame, lines_of, lines_of_parts, ped_line, rows_of
 
 ANNOTATIONS = (
     "region string, gene string, chrom string, start_pos bigint, end_pos bigint, ref_allele string, "
@@ -46,10 +47,25 @@ def test_line_order_survives_reading_in_many_splits(spark, tmp_path, small_split
 
 def test_line_numbers_do_not_change_when_files_are_split_differently(spark, tmp_path, request):
     (tmp_path / "mapped_a.ped").write_text("".join(f"f s{n} 0 0 1 -9 A A\n" for n in range(1000)))
-    lines = genotype_files.read_ped_lines(spark, str(tmp_path))
-    before = rows_of(lines, "line_no", "sample_id")
+    read_before = genotype_files.read_ped_lines(spark, str(tmp_path))
     request.getfixturevalue("small_splits")
-    assert rows_of(lines, "line_no", "sample_id") == before
+    for lines in (read_before, genotype_files.read_ped_lines(spark, str(tmp_path))):
+        assert rows_of(lines, "line_no", "sample_id") == [(n, f"s{n}") for n in range(1000)]
+
+
+def test_the_parts_of_a_file_follow_each_other_whatever_their_names(spark, tmp_path):
+    parts = ["a.txt", "bb.txt", "c.txt", "part-00000-x-c999", "part-00000-x-c1000", "part-99999", "part-100000"]
+    (tmp_path / "mapped_1.ped").mkdir()
+    for name in parts:
+        (tmp_path / "mapped_1.ped" / name).write_text(f"f {name} 0 0 1 -9 A A\n")
+    assert rows_of(genotype_files.read_ped_lines(spark, str(tmp_path)), "line_no", "sample_id") == [*enumerate(parts)]
+
+
+def test_tabs_and_runs_of_spaces_separate_fields_like_single_spaces(spark, tmp_path):
+    lines = (edge + "f s1 0 0 1 -9 A G".replace(" ", gap) + edge for gap in (" ", "\t", " \t ") for edge in ("", gap))
+    (tmp_path / "mapped_a.ped").write_text("\n \n".join(lines))
+    read = genotype_files.read_ped_lines(spark, str(tmp_path))
+    assert rows_of(read, *genotype_files.PED_FIELDS) == [("f", "s1", "0", "0", 1, "-9", "A G")] * 6
 
 
 def test_ped_lines_are_written_and_read_field_by_field(spark, tmp_path):
@@ -60,17 +76,34 @@ def test_ped_lines_are_written_and_read_field_by_field(spark, tmp_path):
     assert rows_of(read, "shard", "sample_id", "sex", "alleles") == [("a", "s1", 0, "A G 0 0"), ("a", "s2", 0, None)]
 
 
-def test_ids_cannot_escape_the_folder_and_long_files_come_in_parts(spark, tmp_path, tight):
+@pytest.mark.parametrize(("in_parts", "read_lines"), [(False, lines_of), (True, lines_of_parts)])
+def test_the_caller_chooses_the_layout_and_ids_cannot_escape_the_folder(spark, tmp_path, in_parts, read_lines):
     ids = ["../up", "a b+c%41", "*?[é]", "", "k=v"]
-    rows = [(file_id, line_no, f"line {line_no}") for file_id in ids for line_no in range(100 if file_id else 3)]
-    folder, names = tmp_path / "out put", FileNames("x-", ".txt")
-    write_ordered_files(frame(spark, "file_id string, line_no bigint, line_text string", rows), str(folder), names)
+    rows = [(file_id, n << 30, f"line {n}") for file_id in ids for n in range(12_000 if file_id else 1)]
+    folder, names = tmp_path / "out put é%41", FileNames("x-", ".txt")
+    lines = frame(spark, "file_id string, line_no bigint, line_text string", rows)
+    write_ordered_files(lines, str(folder), names, in_parts)
+    with pytest.raises(FileExistsError):
+        write_ordered_files(lines, str(folder), names, in_parts)
     assert [path.name for path in tmp_path.iterdir()] == [folder.name]
-    assert len(list((folder / "x-k%3Dv.txt").glob("part-*"))) == 3
+    assert read_lines(folder / "x-k%3Dv.txt") == [f"line {n}" for n in range(12_000)]
+    assert read_lines(folder / "x-.txt") == ["line 0"]
     read = rows_of(read_files(spark, str(folder), names))
     assert [(file_id, text) for file_id, _, text in read] == [(file_id, text) for file_id, _, text in sorted(rows)]
 
 
+def test_many_studies_take_no_rename_and_one_scan(spark, tmp_path, monkeypatch):
+    rows = [(study_id, line_no, f"{study_id}\t{line_no}") for study_id in range(30) for line_no in range(3)]
+    scans, scan = [], type(spark.read).text
+    monkeypatch.delattr(Storage, "rename")
+    monkeypatch.setattr(type(spark.read), "text", lambda *arguments: scans.append(arguments) or scan(*arguments))
+    folder = tmp_path / "a b+%20"
+    matrix_files.write_study_files(frame(spark, "matrix_lines", rows), str(folder), matrix_files.MATRIX_FILES)
+    paths = {study_id: f"{folder}/study_{study_id % 30}.epiq" for study_id in range(31)}
+    assert rows_of(matrix_files.read_studies(spark, paths)) == rows + [(30, *row[1:]) for row in rows[:3]]
+    assert len(scans) == 1
+
+
 def test_block_files(spark, tmp_path):
     schema = "chrom string, bp1 bigint, bp2 bigint, kb double, n_variants int, variant_ids array<string>"
     blocks = [("7", 900, 2399, 1.5, 2, ["c", "d"]), ("7", 10, 109, 0.1, 2, ["a", "b"])]
@@ -113,7 +146,7 @@ def test_a_matrix_may_be_wider_than_any_csv_reader_allows(spark, tmp_path):
 
 def test_network_files(spark, tmp_path):
     files = {
-        "ppi.gr": "A B\n\n007 NA\n",
+        "ppi.gr": "A\tB\n\n 007  NA 0.5\nalone\n",
         "links.txt": "mim_morbid\tnote\thgnc_symbol\n007\tx\tA\nNA\ty\tB\n",
         "seeds.txt": "A\tcomment\n\n007\n",
         "parameters.txt": "name\tvalue\nr\t0.6\ndelta\t0.4\ntau\t2,1,0\nk\t5\nlambda\t0.3\neta\t0.2\n",
@@ -123,5 +156,7 @@ def test_network_files(spark, tmp_path):
     edges, links, seeds, parameters = (str(tmp_path / name) for name in files)
     assert rows_of(network_files.read_edges(spark, {"ppi": edges})) == [("ppi", "007", "NA"), ("ppi", "A", "B")]
     assert rows_of(network_files.read_relation(spark, links)) == [("A", "007"), ("B", None)]
-    assert rows_of(network_files.read_seeds(spark, seeds)) == [("007",), ("A",)]
+    assert rows_of(network_files.unreadable_edge_lines(spark, {"ppi": edges})) == [("ppi", "alone")]
+    assert rows_of(network_files.read_seeds(spark, {1: seeds}, first_field=True)) == [(1, "007"), (1, "A")]
+    assert rows_of(network_files.read_seeds(spark, {1: seeds})) == [(1, "007"), (1, "A\tcomment")]
     assert network_files.read_parameters(spark, parameters) == WalkParameters(0.6, 0.4, (2, 1, 0), 5, 0.3, 0.2)

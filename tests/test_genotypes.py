@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 
-from snpwinnow.functions.genotype import missing_call_count, single_spaced, token_count
+from snpwinnow.functions.genotype import heterozygous_call_count, missing_call_count, single_spaced, token_count
 from snpwinnow.operators.genotypes.calls import VARIANTS_PER_PAGE, encode_dosages, genotype_counts
 from snpwinnow.operators.genotypes.frequencies import allele_frequencies
 from snpwinnow.operators.genotypes.maps import counted_alleles
@@ -39,6 +39,12 @@ def test_tokens_and_missing_calls_are_counted_without_splitting(spark):
     assert counted == [(n, len(t), sum("0" in call for call in zip(t[::2], t[1::2]))) for n, t in enumerate(tokens)]
 
 
+def test_heterozygous_calls_are_counted_without_splitting(spark):
+    texts = {"": 0, "A G": 1, "A A 0 G G 0 0 0": 0, "A AA 00 A0 AA A C C": 3, "A A " * 20_000 + "é e": 1}
+    lines = frame(spark, "tokens string", [(text,) for text in texts])
+    assert dict(rows_of(lines.select("tokens", heterozygous_call_count("tokens")))) == texts
+
+
 @pytest.mark.parametrize(
     ("coding", "expected"),
     [("ordered", [2, 1, 2, 0, 0, 0, 1, 2, 2, 1]), ("additive", [2, 1, 1, None, 0, 0, 1, 2, None, 1])],

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from snpwinnow.operators.annotation.regions import resolve_variant_ids
 from snpwinnow.operators.genotypes.calls import decode_calls
+from snpwinnow.operators.genotypes.dataset import Genotypes
 from snpwinnow.operators.genotypes.lines import check_lines
 from snpwinnow.operators.genotypes.maps import expected_tokens, measured_ids
+from snpwinnow.operators.genotypes.matrix import dosage_matrix
 from snpwinnow.operators.network.graph import Network
 from snpwinnow.operators.network.transitions import transition_matrix
 from snpwinnow.operators.selection.sheets import kept_lines
@@ -108,3 +110,13 @@ def test_scans_read_only_what_they_need(spark, sample_dir, plan_of):
 
 def test_genotype_lines_are_tokenized_once(spark, sample_dir, plan_of):
     assert plan_of(genotypes.allele_frequencies(spark, sample_dir)).count("regexp_replace(alleles") == 1
+
+
+def test_a_matrix_moves_only_the_calls_of_its_variants(spark, sample_dir, plan_of):
+    ped_lines, map_lines = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("ped_lines", "map_lines"))
+    alleles = materialize(measured_ids(map_lines).limit(3).selectExpr("*", "'G' AS alt_allele"))
+    nodes = re.split(r"\n\(\d+\) ", plan_of(dosage_matrix(Genotypes(ped_lines, map_lines), alleles).pieces))[1:]
+    exchanges = {number: node for number, node in enumerate(nodes) if re.match("(Broadcast)?Exchange", node)}
+    (with_text,) = (number for number, node in exchanges.items() if re.search("(alleles|tokens|page)#", node))
+    assert nodes[with_text].startswith("Exchange")
+    assert any("transform(cut#" in node for node in nodes[:with_text])

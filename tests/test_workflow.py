@@ -60,6 +60,18 @@ def test_a_workflow_that_broke_off_resumes_where_it_stopped(workflow, awkward_di
     assert _modified(workflow.folder) == everything
     assert replace(workflow, keyword="lipid").completed_stages() == []
 
+    def stages_with(ped_lines) -> list[str]:
+        return replace(workflow, genotypes=replace(workflow.genotypes, ped_lines=ped_lines)).completed_stages()
+
+    assert len(stages_with(workflow.genotypes.ped_lines.orderBy("sample_id"))) == 4
+    assert stages_with(workflow.genotypes.ped_lines.replace("S1", "other", "sample_id")) == []
+
+
+def test_a_stop_within_the_annotation_stage_leaves_it_incomplete(workflow):
+    workflow.run_to_alleles()
+    assert {path.suffix for path in Path(workflow.output("annotations")).iterdir()} == {".txt", ".avinput"}
+    assert workflow.completed_stages() == ["genes", "blocks"]
+
 
 def test_a_second_run_replaces_the_outputs(workflow, awkward_dir):
     replace(workflow, tags_only=False).run()
