@@ -55,14 +55,23 @@ def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.network_components(load_network(spark, data_dir))
 
 
-def build_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the network as edge lists and a link file, and assemble its sparse matrices from those."""
-    network, folder = load_network(spark, data_dir), scratch_path(spark, "network")
+def _export_network(spark: SparkSession, data_dir: str, folder: str) -> tuple[dict[str, str], str, str]:
+    """Lay the network out as files; return the paths of the gene layers, of the diseases and of the links."""
+    network, links = load_network(spark, data_dir), f"{folder}/links.txt"
     layers = {layer: f"{folder}/{layer}{network_files.EDGE_LIST_SUFFIX}" for layer in [*GENE_LAYERS, DISEASE_LAYER]}
-    network_files.write_edges(network.edges, layers)
-    network_files.write_table(network.relation, f"{folder}/links.txt")
+    concurrently(
+        spark,
+        lambda: network_files.write_edges(network.edges, layers),
+        lambda: network_files.write_table(network.relation, links),
+    )
     diseases = layers.pop(DISEASE_LAYER)
-    return gene_ranking.build_network(spark, layers, diseases, f"{folder}/links.txt", f"{folder}/built")
+    return layers, diseases, links
+
+
+def build_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the network as edge lists and a link file, and assemble its sparse matrices from those."""
+    folder = scratch_path(spark, "network")
+    return gene_ranking.build_network(spark, *_export_network(spark, data_dir, folder), f"{folder}/built")
 
 
 def transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +103,20 @@ def rank_genes_by_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     return gene_ranking.rank_genes_by_walk(load_network(spark, data_dir), runs, scratch_path(spark, "rankings"))
 
 
+def rank_genes_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the network and each request as files, and from those alone rank its genes or say why it is rejected."""
+    runs, folder = Tables(spark, data_dir)["walk_runs"], scratch_path(spark, "requests")
+    network_paths, _, run_ids = concurrently(
+        spark,
+        lambda: _export_network(spark, data_dir, folder),
+        lambda: network_files.write_requests(runs, folder),
+        runs.select("run_id").collect,
+    )
+    names = (network_files.SEED_FILES, network_files.PARAMETER_FILES)
+    requests = {run: tuple(f"{folder}/{prefix}{run}{suffix}" for prefix, suffix in names) for (run,) in run_ids}
+    return gene_ranking.rank_genes_from_files(spark, *network_paths, requests, f"{folder}/rankings")
+
+
 def top_gene_subnetwork(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges among each valid request's best genes."""
     network, runs = load_network(spark, data_dir), Tables(spark, data_dir)["walk_runs"]

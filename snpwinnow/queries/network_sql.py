@@ -167,6 +167,10 @@ WALK_SCORES = f"WITH RECURSIVE {REQUEST_WALK_STEPS} SELECT * FROM scores"
 
 GENE_RANKING = f"WITH RECURSIVE {REQUEST_WALK_STEPS} SELECT * FROM ranking"
 
+REQUEST_OUTCOMES = f"""WITH RECURSIVE {REQUEST_WALK_STEPS}
+SELECT run_id, status, coalesce(gene_rank, 0) AS gene_rank, gene, score, is_start
+FROM checked_runs LEFT JOIN ranking USING (run_id)"""
+
 RANKED_SUBNETWORK = f"""WITH RECURSIVE {REQUEST_WALK_STEPS}
 SELECT a.run_id, layer, src, dst, a.gene_rank AS src_rank, b.gene_rank AS dst_rank
 FROM neighbours JOIN ranking a ON a.gene = src JOIN ranking b ON b.gene = dst AND a.run_id = b.run_id WHERE src < dst"""

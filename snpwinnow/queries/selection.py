@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snpwinnow.operators.selection import evaluation, fits, forest, lasso, relieff, sheets
+from snpwinnow.operators.selection import evaluation, fits, forest, interactions, lasso, relieff, sheets
 from snpwinnow.operators.selection.fits import STUDY_FIT, Fits
 from snpwinnow.plans import selector_benchmark
 from snpwinnow.plans.selector_benchmark import Selector, select_by_forest, select_by_lasso, select_by_relieff
 from snpwinnow.queries.settings import CAUSAL_VARIANTS, FEATURE_POSITIONS, HIGH_THRESHOLD, LOW_THRESHOLD
-from snpwinnow.scratch import scratch_path
+from snpwinnow.scratch import materialize, scratch_path
+from snpwinnow.session import concurrently
 from snpwinnow.sources import matrix_files
 from snpwinnow.sources.tables import Tables
 from snpwinnow.sources.text import FileNames
@@ -140,25 +141,51 @@ def selection_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.selection_stability(select_by_relieff(_study_fits(spark, data_dir)))
 
 
+def _export(spark: SparkSession, data_dir: str) -> str:
+    """Lay the studies out as a folder with a matrix file and a phenotype file each."""
+    folder, (matrices, phenotypes) = scratch_path(spark, "studies"), _sheets(spark, data_dir)
+    concurrently(
+        spark,
+        lambda: matrix_files.write_study_files(matrices, folder, matrix_files.MATRIX_FILES),
+        lambda: matrix_files.write_study_files(phenotypes, folder, matrix_files.PHENOTYPE_FILES),
+    )
+    return folder
+
+
 def _evaluate(spark: SparkSession, data_dir: str, selector: Selector) -> DataFrame:
-    return selector_benchmark.evaluate_selector(selector, *_sheets(spark, data_dir), CAUSAL_VARIANTS)
+    return selector_benchmark.evaluate_folder(spark, selector, _export(spark, data_dir), CAUSAL_VARIANTS, "\n")
 
 
 def evaluate_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well LASSO recovers the causal variants of each study."""
+    """How well LASSO recovers the causal variants of each study, from its exported files."""
     return _evaluate(spark, data_dir, select_by_lasso)
 
 
 def evaluate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well random forest importance recovers the causal variants of each study."""
+    """How well random forest importance recovers the causal variants of each study, from its exported files."""
     return _evaluate(spark, data_dir, select_by_forest)
 
 
 def evaluate_relieff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well ReliefF recovers the causal variants of each study."""
+    """How well ReliefF recovers the causal variants of each study, from its exported files."""
     return _evaluate(spark, data_dir, select_by_relieff)
 
 
 def compare_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three selectors side by side, over the same fits."""
     return selector_benchmark.compare_selectors(*_sheets(spark, data_dir), CAUSAL_VARIANTS)
+
+
+def evaluate_study_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the studies as files, and from those list and rate the picks of all three selectors in every fit."""
+    folder, output = _export(spark, data_dir), scratch_path(spark, "evaluation")
+    return selector_benchmark.evaluate_study_folder(spark, folder, output, CAUSAL_VARIANTS, line_end="\n")
+
+
+def pair_interaction_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The interaction test of every variant pair in every fit, and whether the ReliefF selection keeps the pair."""
+    prepared = _study_fits(spark, data_dir).stored()
+    pairs, selection = concurrently(
+        spark, lambda: interactions.interaction_scan(prepared), lambda: materialize(select_by_relieff(prepared))
+    )
+    return interactions.flag_kept_pairs(pairs, selection, STUDY_FIT)

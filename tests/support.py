@@ -19,14 +19,12 @@ from snpwinnow.sources.tables import SCHEMAS
 # With these limits a few hundred rows take the paths that are meant for very large or very skewed data.
 TIGHT_LIMITS = {
     "partitioning.MAX_BROADCAST_ROWS": 0,
-    "sources.text.LINES_PER_PART": 40,
-    "sources.text.LONG_LINES_PER_PART": 40,
-    "sources.text.PART_BYTES": 500,
     "sources.batch_table.BATCHES_PER_SNAPSHOT": 2,
     "operators.numbering.LINES_PER_BUCKET": 8,
     "operators.annotation.regions.ZONE_BITS": 15,
     "operators.genotypes.calls.VARIANTS_PER_PAGE": 7,
     "operators.genotypes.calls.SAMPLES_PER_STRIPE": 16,
+    "operators.genotypes.matrix.MAX_CUT_CALLS": 3,
     "operators.genotypes.linkage.VARIANTS_PER_CHUNK": 24,
     "operators.genotypes.linkage.REACHES_PER_WINDOW": 5,
     "operators.network.walk.ARCS_PER_STATE": 12,
@@ -35,6 +33,7 @@ TIGHT_LIMITS = {
     "operators.network.components.LAST_PAIRS": 2,
     "operators.network.disease_genes.ARCS_PER_FAN": 4,
     "operators.selection.fits.SAMPLES_PER_BLOCK": 32,
+    "operators.selection.interactions.VARIANTS_PER_RANGE": 12,
     "operators.selection.blockwise.FAN_IN": 2,
 }
 
@@ -86,9 +85,13 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def lines_of(path: Path | str) -> list[str]:
-    """The lines of a written file, which may be a folder of parts."""
-    parts = sorted(Path(path).glob("part-*")) if Path(path).is_dir() else [Path(path)]
-    return [line for part in parts for line in part.read_text().splitlines()]
+    """The lines of a plain file."""
+    return Path(path).read_text().splitlines()
+
+
+def lines_of_parts(folder: Path | str) -> list[str]:
+    """The lines of a folder of parts."""
+    return [line for part in sorted(Path(folder).iterdir()) if part.name.startswith("part-") for line in lines_of(part)]
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from snpwinnow.operators.network import ranking
+from snpwinnow.operators.network import disease_genes, ranking
 from snpwinnow.operators.network.components import network_components
 from snpwinnow.operators.network.graph import Network
 from snpwinnow.operators.network.transitions import WalkParameters, transition_matrix
@@ -13,7 +13,7 @@ from snpwinnow.operators.network.walk import walk_from_genes
 from snpwinnow.plans import gene_ranking
 from snpwinnow.queries import network as queries
 from snpwinnow.queries.network_sql import GENE_DISEASE_LINKS, STEP_PROBABILITIES
-from tests.support import frame, lines_of, rows_of, run_sql
+from tests.support import frame, lines_of_parts, rows_of, run_sql
 
 LAYERS = {"ppi": ["AB", "BA", "BC", "CC"], "pathway": ["AC"], "coexpression": ["CD"], "disease": ["PQ"]}
 LINKS = [("A", "P"), ("A", "P"), ("B", None), ("C", "X"), ("Z", "P")]
@@ -31,6 +31,15 @@ def _chain(spark, length: int) -> Network:
     return Network(frame(spark, "network_edges", edges), frame(spark, "gene_diseases", []), ["only"])
 
 
+def _dense(steps: list) -> tuple[dict[tuple[str, int], int], np.ndarray]:
+    """A number for each state, and the matrix of the steps between them. All three copies of a gene are states."""
+    found = {(step["src"], layer) for step in steps for layer in ((1, 2, 3) if step["src_layer"] else (0,))}
+    states, moves = {state: n for n, state in enumerate(found)}, np.zeros((len(found), len(found)))
+    for step in steps:
+        moves[states[step["src"], step["src_layer"]], states[step["dst"], step["dst_layer"]]] = step["probability"]
+    return states, moves
+
+
 def _visits(moves: np.ndarray, r: float) -> np.ndarray:
     """The stationary distribution of the walk from each state, by summing powers of the dense step matrix."""
     visits = restarts = r * np.eye(len(moves))
@@ -79,6 +88,20 @@ def test_a_single_layer_gives_personalised_pagerank(spark):
     np.testing.assert_allclose([score for _, score in rows_of(scores, "node", "score")], expected, atol=1e-11)
 
 
+@pytest.mark.parametrize("delta", [0.0, 1e-9])
+def test_a_gene_with_a_barely_reached_copy_gets_its_true_score(spark, delta):
+    edges = [(layer, f"G{n}", f"G{n + 1}") for layer in ("ppi", "coexpression") for n in range(10)]
+    edges, links = frame(spark, "network_edges", [*edges, ("disease", "D", "D")]), [("G10", "D")]
+    network = Network(edges, frame(spark, "gene_diseases", links))
+    states, moves = _dense(transition_matrix(network, WalkParameters(delta=delta)).collect())
+    runs = frame(spark, "walk_runs", [(n, [f"G{n}"], 0.7, delta, [1.0, 1.0, 0.0], 20, 0.5, 0.5) for n in (0, 2)])
+    visits = _visits(moves, 0.7)
+    for run_id, kind, node, score in ranking.walk_scores(network, runs, ranking.validate_runs(runs, network)).collect():
+        masses = visits[states[f"G{run_id}", 1]] + visits[states[f"G{run_id}", 2]]
+        copies = [masses[states[node, layer]] / masses.sum() for layer in ((1, 2, 3) if kind == "gene" else (0,))]
+        assert score == pytest.approx(np.prod(copies) ** (1 / len(copies)), abs=1e-10, rel=0)
+
+
 def test_a_walk_without_known_start_genes_has_no_rows(spark, network):
     assert walk_from_genes(network, frame(spark, "gene string", [("P",), ("nobody",)])).isEmpty()
 
@@ -103,9 +126,30 @@ def test_a_ranking_job_reports_what_it_could_not_use(spark, network, tmp_path):
     runs = [(1, ["B", "Q", "typo"], 0.7, 0.5, [1.0] * 3, 2, 0.5, 0.5), (2, ["B"], 7.0, 0.5, [1.0] * 3, 2, 0.5, 0.5)]
     ranked = gene_ranking.rank_genes_by_walk(network, frame(spark, "walk_runs", runs), str(tmp_path / "out"))
     assert rows_of(ranked, "gene_rank", "gene", "is_start") == [(1, "B", True), (2, "A", False)]
-    assert "1\tppi\tA\tB\t2\t1" in lines_of(tmp_path / "out" / "subnetwork")
-    assert "2\t1\t0\t0\tbad_parameter" in lines_of(tmp_path / "out" / "rejected_runs")
-    assert "1\ttypo" in lines_of(tmp_path / "out" / "unknown_start_nodes")
+    assert "1\tppi\tA\tB\t2\t1" in lines_of_parts(tmp_path / "out" / "subnetwork")
+    assert "2\t1\t0\t0\tbad_parameter" in lines_of_parts(tmp_path / "out" / "rejected_runs")
+    assert "1\ttypo" in lines_of_parts(tmp_path / "out" / "unknown_start_nodes")
+
+
+def test_a_ranking_from_files_reports_what_it_could_not_read(spark, tmp_path):
+    settings = "name\tvalue\na\t{}\nb\t.5\nc\t1\nd\t2\ne\t.5\nf\t.5\n"
+    # The unreadable lines are made up for this test.
+    files = {"a.gr": "A\tB\nB   C\nbroken\n", "d.gr": "", "links": "hgnc_symbol\tmim_morbid\n", "seeds": "A\nA\n B\n"}
+    for name, text in {**files, "empty": "", "good": settings.format(0.7), "bad": settings.format("high")}.items():
+        (tmp_path / name).write_text(text)
+    requests = [("seeds", "good"), ("seeds", "bad"), ("empty", "good"), ("empty", "empty")]
+    requests = {n: tuple(f"{tmp_path}/{name}" for name in names) for n, names in enumerate(requests)}
+    paths = {"a": f"{tmp_path}/a.gr"}, f"{tmp_path}/d.gr", f"{tmp_path}/links"
+    ranked = gene_ranking.rank_genes_from_files(spark, *paths, requests, f"{tmp_path}/out")
+    assert rows_of(ranked, "run_id", "status", "gene_rank", "gene") == [
+        (0, "ok", 1, "A"),
+        (0, "ok", 2, "B"),
+        (1, "bad_parameter", 0, None),
+        (2, "no_start", 0, None),
+        (3, "bad_parameter", 0, None),
+    ]
+    assert {"NA\ta\tbroken", '1\tNA\t"a\thigh"'} < set(lines_of_parts(tmp_path / "out" / "unreadable_lines"))
+    assert "0\t B" in lines_of_parts(tmp_path / "out" / "unknown_start_nodes")
 
 
 def test_a_long_path_is_one_component(spark, tight):
@@ -114,11 +158,7 @@ def test_a_long_path_is_one_component(spark, tight):
 
 
 def test_disease_candidates_are_within_their_error_of_a_direct_solution(spark, data_dir):
-    steps = run_sql(STEP_PROBABILITIES, data_dir).to_pylist()
-    states = {state: n for n, state in enumerate({(step["src"], step["src_layer"]) for step in steps})}
-    moves = np.zeros((len(states), len(states)))
-    for step in steps:
-        moves[states[step["src"], step["src_layer"]], states[step["dst"], step["dst_layer"]]] = step["probability"]
+    states, moves = _dense(run_sql(STEP_PROBABILITIES, data_dir).to_pylist())
     visits = _visits(moves, 0.7)
     exact = {
         (disease, gene): np.cbrt(np.prod([visits[states[disease, 0], states[gene, copy]] for copy in (1, 2, 3)]))
@@ -133,3 +173,19 @@ def test_disease_candidates_are_within_their_error_of_a_direct_solution(spark, d
         assert score >= 5e-4
         assert score == pytest.approx(exact[disease, gene], abs=2e-4)
         assert known == ((disease, gene) in links)
+
+
+def test_the_arcs_of_a_hub_are_followed_by_several_tasks(spark, tight, monkeypatch):
+    edges = [("ppi", "HUB" if n % 10 == 0 else f"g{n + 1}", f"g{n}") for n in range(600)] + [("disease", "D", "E")]
+    network = Network(frame(spark, "network_edges", edges), frame(spark, "gene_diseases", [("HUB", "D")]))
+    meet, meetings = disease_genes._meet_fans, []
+    monkeypatch.setattr(disease_genes, "_meet_fans", lambda *sides: meetings.append(meet(*sides)) or meetings[-1])
+    found = rows_of(disease_genes.disease_gene_candidates(network).where("disease = 'D'"), "gene", "score")
+    tasks = meetings[1].selectExpr("state", "spark_partition_id()").distinct().groupBy("state").count()
+    assert max(row["count"] for row in tasks.collect()) > 4
+
+    states, moves = _dense(transition_matrix(network).collect())
+    visits = np.linalg.solve(np.eye(len(moves)) - 0.3 * moves.T, 0.7 * np.eye(len(moves))[states["D", 0]])
+    assert found
+    for gene, score in found:
+        assert score == pytest.approx(np.cbrt(np.prod([visits[states[gene, copy]] for copy in (1, 2, 3)])), abs=2e-4)

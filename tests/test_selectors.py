@@ -15,7 +15,7 @@ from snpwinnow.operators.selection.fits import POOLED_FIT, STUDY_FIT, pooled_fit
 from snpwinnow.queries import selection as queries
 from snpwinnow.queries.selection_sql import MATRIX_CELLS, SAMPLE_VECTORS
 from snpwinnow.queries.settings import CAUSAL_VARIANTS
-from tests.support import frame, rows_of, run_sql
+from tests.support import assert_same_rows, frame, rows_of, run_sql
 
 
 @cache
@@ -122,6 +122,17 @@ def test_a_working_set_finds_the_optimal_path_of_a_wide_study(spark, tight, monk
     _assert_optimal(x, y, rows[::400, 2].astype(float), rows[:, 3].astype(float).reshape(100, 400))
 
 
+def test_a_working_set_selects_the_same_variants_as_the_full_solver(spark, tight, monkeypatch):
+    random = np.random.default_rng(4)
+    x = random.integers(3, size=(150, 40))
+    fits = study_fits(*_sheets(spark, x, x[:, 7] - x[:, 30] + random.normal(scale=0.01, size=150)))
+    assert fits.max_variants == 40
+    full = rows_of(lasso.lasso_path(fits).where("coef != 0"), "step", "variant_id")
+    monkeypatch.setattr(lasso, "MAX_GRAM_VARIANTS", 39)
+    monkeypatch.setattr(lasso, "VARIANTS_PER_WIDENING", 20)
+    assert rows_of(lasso.lasso_path(fits).where("coef != 0"), "step", "variant_id") == full
+
+
 def test_the_lasso_selection_is_the_end_of_the_path(spark, awkward_dir):
     path = rows_of(queries.lasso_path(spark, awkward_dir).where("coef != 0"), *STUDY_FIT, "variant_id", "step", "coef")
     steps = {key: [row[3:] for row in rows] for key, rows in groupby(path, lambda row: row[:3])}
@@ -145,9 +156,20 @@ def test_forests_repeat_from_run_to_run(spark, data_dir):
 
 
 def test_blocks_of_a_fit_share_one_bootstrap_sample():
-    weights = np.hstack([bootstrap_weights((0,), 2000, start, size, 50) for start, size in [(0, 7), (7, 1), (8, 42)]])
-    assert (weights.sum(axis=1) == 50).all()
+    blocks, groves = np.split(np.arange(1300), [7, 8, 900]), (range(3), range(3, 2000))
+    weights = np.block([[bootstrap_weights(0, trees, ranks, 1300) for ranks in blocks] for trees in groves])
+    assert (weights == bootstrap_weights(0, range(2000), np.arange(1300), 1300)).all()
+    assert (weights.sum(axis=1) == 1300).all()
     np.testing.assert_allclose(weights.mean(axis=0), 1, atol=0.1)
+    assert (weights == 0).mean() == pytest.approx(np.exp(-1), abs=0.002)
+
+
+@pytest.mark.parametrize("query", [queries.forest_importance, queries.forest_pooled, queries.evaluate_forest])
+def test_forests_do_not_depend_on_the_sizes_of_blocks_and_groves(spark, sample_dir, monkeypatch, query):
+    usual = query(spark, sample_dir).toArrow()
+    monkeypatch.setattr("snpwinnow.operators.selection.fits.SAMPLES_PER_BLOCK", 128)
+    monkeypatch.setattr("snpwinnow.operators.selection.forest.TREE_VARIANTS_PER_GROVE", 64 * 170)
+    assert_same_rows(query(spark, sample_dir).toArrow(), usual)
 
 
 def test_pooled_relieff_is_exact_when_every_sample_is_an_anchor(spark, data_dir):
@@ -195,5 +217,11 @@ def test_evaluations_follow_from_the_scores(spark, awkward_dir):
     for name, query in {"lasso": queries.evaluate_lasso, "forest": queries.evaluate_forest}.items():
         by_study = expected[name].groupby("study_id").mean().reset_index()
         np.testing.assert_allclose(rows_of(query(spark, awkward_dir), "study_id", *RATES), by_study)
+    picks = queries.evaluate_study_folder(spark, awkward_dir).toArrow().to_pandas().set_index(STUDY_FIT).sort_index()
+    for name, rows in picks.groupby("selector"):
+        np.testing.assert_allclose(rows[RATES], expected[name])
+        assert dict(rows.n_samples) == {key: len(y) for key, (_, y) in _designs(awkward_dir, False).items()}
+    last = path[path.coef != 0].groupby(STUDY_FIT).variant_id.agg(lambda ids: ",".join(sorted(ids)))
+    assert dict(picks[picks.selector == "lasso"].selected) == {key: last.get(key, "") for key in picks.index}
     compared = rows_of(queries.compare_selectors(spark, awkward_dir))
     assert compared == [(name, len(fits), *map(pytest.approx, fits.mean())) for name, fits in sorted(expected.items())]
