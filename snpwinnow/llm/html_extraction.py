@@ -22,12 +22,20 @@ Weights = Mapping[tuple[str, str, str], float]
 # What a tag that never occurs in articles costs, in words that always do.
 TAG_COST = 3.25
 
-# The chance of lying in the article that is assumed before any page is seen: by zone, and on unmarked pages by role.
-# It weighs as much as this many labelled tokens.
-_ZONE_PRIORS = {"article": 0.999, "outside": 0.001}
-_ROLE_PRIORS = {
-    "word": {"paragraph": 0.95, "layout": 0.6, "list": 0.6, "link": 0.1},
-    "tag": {"paragraph": 0.95, "inline": 0.9, "list": 0.8, "link": 0.6, "layout": 0.2},
+# The chance of lying in the article that is assumed before any page is seen, by kind and zone of a token and for each
+# role. It weighs as much as a few labelled tokens.
+_ROLES = ("paragraph", "inline", "list", "layout", "link")
+_PRIORS = {
+    ("word", "article"): (0.999,) * 5,
+    ("tag", "article"): (0.999,) * 5,
+    ("word", "outside"): (0.001,) * 5,
+    ("tag", "outside"): (0.001,) * 5,
+    ("word", "core"): (0.95, 0.95, 0.9, 0.6, 0.1),
+    ("tag", "core"): (0.95, 0.95, 0.95, 0.3, 0.3),
+    ("word", "rest"): (0.9, 0.9, 0.6, 0.4, 0.1),
+    ("tag", "rest"): (0.95, 0.9, 0.8, 0.2, 0.2),
+    ("word", "margin"): (0.6, 0.6, 0.4, 0.2, 0.05),
+    ("tag", "margin"): (0.8, 0.8, 0.6, 0.1, 0.1),
 }
 _PRIOR_TOKENS = 20
 
@@ -39,14 +47,15 @@ def _pages(column: pa.Array) -> list[str]:
 def _count_labels(batch: pa.RecordBatch) -> pa.RecordBatch:
     seen, inside = Counter(), Counter()
     for html in _pages(batch["text"]):
-        for kind, zone, role, size, _, _ in tokenize(html):
-            if zone in ("article", "outside"):
-                seen[kind, zone, role] += size
-    # The same tokens also show what to expect of a page that lacks the marks.
-    for (kind, zone, role), size in list(seen.items()):
-        seen[kind, "unmarked", role] += size
-        if zone == "article":
-            inside[kind, zone, role] = inside[kind, "unmarked", role] = size
+        tokens = tokenize(html)
+        if all(token.zone != "article" for token in tokens):
+            continue
+        for kind, zone, role, size, _, _, in_core in tokens:
+            # A token also shows what to expect where it would lie if the page lacked some or all of its marks.
+            unmarked = ("core",) if in_core else ("rest", "margin")
+            for place in (zone, *unmarked) if zone != "furniture" else unmarked[-1:]:
+                seen[kind, place, role] += size
+                inside[kind, place, role] += size * (zone == "article")
     columns = {
         "feature": pa.array([" ".join(feature) for feature in seen], pa.string()),
         "seen": pa.array(seen.values(), pa.int64()),
@@ -65,12 +74,11 @@ def fit_weights(pages: DataFrame) -> Weights:
     counted = map_texts(html, _count_labels, "feature string, seen long, inside long").groupBy("feature").sum()
     counts = {tuple(feature.split()): (seen, inside) for feature, seen, inside in counted.collect()}
     weights = {}
-    for kind, role_priors in _ROLE_PRIORS.items():
-        for role, role_prior in role_priors.items():
-            for zone, prior in {**_ZONE_PRIORS, "unmarked": role_prior}.items():
-                seen, inside = counts.get((kind, zone, role), (0, 0))
-                chance = (inside + _PRIOR_TOKENS * prior) / (seen + _PRIOR_TOKENS)
-                weights[kind, zone, role] = chance if kind == "word" else -TAG_COST * (1 - chance)
+    for (kind, zone), priors in _PRIORS.items():
+        for role, prior in zip(_ROLES, priors):
+            seen, inside = counts.get((kind, zone, role), (0, 0))
+            chance = (inside + _PRIOR_TOKENS * prior) / (seen + _PRIOR_TOKENS)
+            weights[kind, zone, role] = chance if kind == "word" else -TAG_COST * (1 - chance)
     return weights
 
 
@@ -90,7 +98,7 @@ def main_text(tokens: Sequence[Token], weights: Weights) -> str:
     """The blocks that the best region touches. Furniture is passed over, so an advert does not cut an article short."""
     region = best_region([0 if token.zone == "furniture" else token.size * weights[token[:3]] for token in tokens])
     blocks, pieces, chosen = [], [], False
-    for place, token in enumerate([*tokens, Token("tag", "outside", "layout", 0, "", True)]):
+    for place, token in enumerate([*tokens, Token("tag", "outside", "layout")]):
         if token.ends_block:
             if chosen:
                 blocks.append(" ".join("".join(pieces).split()))

@@ -17,9 +17,11 @@ _INLINE = frozenset(
 _ROLES = {
     **dict.fromkeys("p br pre blockquote h1 h2 h3 h4 h5 h6 hgroup figure figcaption".split(), "paragraph"),
     **dict.fromkeys("ul ol li dl dt dd table caption thead tbody tfoot tr th td".split(), "list"),
-    "a": "link",
 }
 
+# The text of an element counts this much for its parent, so the parent of several sections outweighs each of them.
+_PARENT_SHARE = 0.65
+
 # Elements that end where the next one of their name starts.
 _SELF_ENDING = frozenset("a dd dt li option p td th tr".split())
 
@@ -52,29 +54,41 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 
 class Token(NamedTuple):
-    """A tag or a text.
+    """A tag or a text, whose ``role`` is "paragraph", "list", "link", "inline" or "layout".
 
-    ``zone`` is "furniture", or else "article" or "outside" on a page that marks its article and "unmarked" on one
-    that does not. ``role`` is "paragraph", "list", "link", "inline" or "layout".
+    ``zone`` is "furniture", or else "article" or "outside" on a page that marks its article. On other pages it is
+    "core" within the element that holds the most prose, and beyond that "rest", or "margin" if no furniture was found.
     """
 
     kind: str
     zone: str
     role: str
-    size: int
-    text: str
-    ends_block: bool
+    size: int = 0
+    text: str = ""
+    ends_block: bool = True
+    in_core: bool = False
 
 
 @dataclass(slots=True, eq=False)
 class _Element:
     name: str
     parent: "_Element | None"
-    text_role: str = "layout"
-    furniture: bool = False
+    block: "_Element | None" = None
+    in_link: bool = False
     in_article: bool = False
     in_main: bool = False
+    in_core: bool = False
+    furniture: bool = False
     holds_content: bool = False
+    n_words: int = 0
+    n_link_words: int = 0
+
+    @property
+    def role(self) -> str:
+        """Links make a menu only where they are most of a block's text."""
+        if 2 * self.block.n_link_words > self.block.n_words:
+            return "link"
+        return "inline" if self.name in _INLINE else _ROLES.get(self.name, "layout")
 
 
 def _hints(name: str, attributes: dict[str, str]) -> set[str]:
@@ -95,7 +109,8 @@ class _Tree:
     """The elements of a page so far, and which of them are still open."""
 
     def __init__(self):
-        self.current = _Element("", None)
+        self.root = self.current = _Element("", None)
+        self.root.block = self.root
         self.elements: list[_Element] = []
         self._n_open: Counter[str] = Counter()
 
@@ -117,8 +132,8 @@ class _Tree:
         parent = self.current
         attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(rest)}
         is_main = name == "main" or attributes.get("role") == "main"
-        inherits = parent.text_role == "link" or (name in _INLINE and name != "a")
-        element = _Element(name, parent, parent.text_role if inherits else _ROLES.get(name, "layout"))
+        element = _Element(name, parent, in_link=parent.in_link or name == "a")
+        element.block = parent.block if name in _INLINE else element
         element.in_article, element.in_main = parent.in_article or name == "article", parent.in_main or is_main
         if name not in ("html", "body") and (attributes or name in _FURNITURE_ELEMENTS):
             # The header of an article holds its title.
@@ -131,6 +146,27 @@ class _Tree:
             self._n_open[name] += 1
         return element
 
+    def settle(self, texts: list[tuple[_Element, int]]) -> None:
+        """Given the number of words in each text, find out what only the whole page can tell about an element."""
+        for element in self.elements:
+            element.furniture |= element.parent.furniture
+        prose = Counter({self.root: 0})
+        for element, n_words in texts:
+            element.n_words += n_words
+            if element.in_link:
+                element.n_link_words += n_words
+            elif not element.furniture:
+                holder = element.block.parent.block if _ROLES.get(element.block.name) == "paragraph" else element.block
+                prose[holder] += n_words
+                if holder.parent:
+                    prose[holder.parent] += _PARENT_SHARE * n_words
+        for element in reversed(self.elements):
+            element.parent.n_words += element.n_words
+            element.parent.n_link_words += element.n_link_words
+        max(prose, key=prose.get).in_core = True
+        for element in self.elements:
+            element.in_core |= element.parent.in_core
+
     @staticmethod
     def _mark_content(element: _Element | None) -> None:
         """What contains the main content is no furniture, though it be a form around the page or an unclosed menu."""
@@ -141,28 +177,31 @@ class _Tree:
 def tokenize(html: str) -> list[Token]:
     """The tags and texts of a page in order, with references decoded and without scripts, styles and comments."""
     tree, parts = _Tree(), _MARKUP.split(html)
-    found: list[tuple[_Element, str | None, str]] = [(tree.current, None, parts[0])]
+    found: list[tuple[_Element, str | None, str]] = [(tree.current, None, unescape(parts[0]))]
     for slash, name, rest, after in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if name:
             name = name.lower()
             found.append((tree.close(name) if slash else tree.open(name, rest), name, ""))
         if after:
-            found.append((tree.current, None, after))
+            found.append((tree.current, None, unescape(after)))
 
-    for element in tree.elements:
-        element.furniture |= element.parent.furniture
-    with_text = {element for element, _, content in found if content and not element.furniture and content.strip()}
-    by_article = any(element.in_article for element in with_text)
-    other_zone = "outside" if by_article or any(element.in_main for element in with_text) else "unmarked"
+    sizes = [len(content.split()) for _, _, content in found]
+    texts = [(element, size) for (element, _, _), size in zip(found, sizes) if size]
+    tree.settle(texts)
+    visible = [element for element, _ in texts if not element.furniture]
+    by_article = any(element.in_article for element in visible)
+    is_marked = by_article or any(element.in_main for element in visible)
 
     tokens = []
-    for element, name, content in found:
-        marked = other_zone == "outside" and (element.in_article if by_article else element.in_main)
-        zone = "furniture" if element.furniture else "article" if marked else other_zone
+    for (element, name, content), size in zip(found, sizes):
+        if element.furniture:
+            zone = "furniture"
+        elif is_marked:
+            zone = "article" if (element.in_article if by_article else element.in_main) else "outside"
+        else:
+            zone = "core" if element.in_core else "rest" if len(visible) < len(texts) else "margin"
         if name is None:
-            content = unescape(content)
-            tokens.append(Token("word", zone, element.text_role, len(content.split()), content, False))
+            tokens.append(Token("word", zone, element.block.role, size, content, False, element.in_core))
         else:
-            role = _ROLES.get(name, "inline" if name in _INLINE else "layout")
-            tokens.append(Token("tag", zone, role, 1, "", name not in _INLINE))
+            tokens.append(Token("tag", zone, element.role, 1, "", name not in _INLINE, element.in_core))
     return tokens

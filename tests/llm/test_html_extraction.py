@@ -26,6 +26,8 @@ PAGES = {
     f"<div class='cookie-notice'><p>{OTHER}</p></div><main>{BODY}<form><p>{OTHER}</p></form></main>": TEXT,
     f"<body class='sidebar'><form><div class='has-sidebar'><main>{BODY}</main></div></form></body>": TEXT,
     f"<div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div><div>All rights reserved</div>": TEXT,
+    f"<table><tr><td>{LINKS}</td><td>{BODY}</td></tr><tr><td><a href=/>Legal terms</a></td></tr></table>": TEXT,
+    f"<div><div><p>{FIRST}</div><div><ul><li>a<li>b</ul><p>{SECOND}</div></div>{LINKS}": f"{FIRST}\na\nb\n{SECOND}",
     f"<div class='story'>{BODY}</div><div class='userComments'><p>{OTHER}</p></div>": TEXT,
     f"<article><header><h1>Title</h1></header><div class='ad'>{OTHER}</div><p>{FIRST}</article>": f"Title\n{FIRST}",
     "<article><h2 id='related'>A</h2><ul><li>b<li>c</ul><table><tr><td>d<td>e</table></article>": "A\nb\nc\nd\ne",
@@ -65,7 +67,7 @@ def test_odd_pages(spark, sample_weights, fitted_elsewhere):
 def test_weights_are_learnt_with_words_positive_and_tags_negative(spark, sample_weights):
     priors = fit_weights(spark.createDataFrame([], "html string"))
     assert all((weight > 0) == (kind == "word") for (kind, _, _), weight in sample_weights.items())
-    assert sample_weights["tag", "unmarked", "paragraph"] > priors["tag", "unmarked", "paragraph"]
+    assert sample_weights["tag", "core", "paragraph"] > priors["tag", "core", "paragraph"]
 
 
 def test_held_out_pages_without_any_marks(sample_dir, sample_weights):
@@ -78,7 +80,7 @@ def test_held_out_pages_without_any_marks(sample_dir, sample_weights):
             n_right += (found & wanted).total()
             n_found, n_wanted = n_found + found.total(), n_wanted + wanted.total()
     assert n_right / n_wanted > 0.99
-    assert n_right / n_found > 0.93
+    assert n_right / n_found > 0.99
 
 
 def test_empty_table(spark):
