@@ -128,7 +128,7 @@ def coding_consequences(alleles: DataFrame, transcripts: DataFrame, sequences: D
     * ``cds_position`` and ``codon_no``, where the change starts, from 1;
     * ``ref_codons`` and ``alt_codons`` with ``N`` for an unknown base, and their amino acids with ``X`` for one;
     * the ``consequence``, which counts coding bases only, and ``splice_site`` if the allele reaches one as well;
-    * ``ref_agrees``: whether the sequence has the allele's reference bases; null if it does not know them. The
+    * ``ref_agrees``: whether the sequence has the bases of ``ref_allele``; null if it does not know them. The
       consequence is always that for the sequence as given;
     * ``whole_frame``: false if the coding range is no whole number of codons, which makes the model doubtful.
     """

@@ -11,6 +11,7 @@ from snpwinnow.operators.genotypes.dataset import Genotypes
 from snpwinnow.operators.selection.sheets import matrix_cells
 from snpwinnow.plans import variant_filter
 from snpwinnow.plans.variant_filter import MatrixRules
+from snpwinnow.session import concurrently
 from snpwinnow.sources import annotation_files, genotype_files
 from snpwinnow.sources.matrix_files import MATRIX_SUFFIX, read_studies, write_matrix
 from snpwinnow.sources.storage import Storage, published
@@ -54,7 +55,7 @@ class KeywordWorkflow:
             self._restart_record(done)
         actions = [self._list_genes, self._call_blocks, self._annotate, self._write_matrix]
         for stage in to_run:
-            actions[stages.index(stage)]()
+            concurrently(self.tables.spark, actions[stages.index(stage)], lambda: self.genotypes.checksum)
             self._storage.touch(f"{self._progress}/{self._marker(stage)}")
         return to_run
 
