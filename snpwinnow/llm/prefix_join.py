@@ -5,54 +5,47 @@ or are disjoint. So when their ends are sorted together with the keys, the open
 key is the answer. No key is ever compared with a prefix that it does not have.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snpwinnow.partitioning import task_count
+from snpwinnow.scratch import materialize
 
 # What an event does to the depth of the stack. At equal places, a prefix opens before a key is looked up.
 _OPEN, _LOOK_UP, _CLOSE = 1, 0, -1
 
 
-def _so_far(*partition: str) -> Window:
-    order = Window.partitionBy(*partition).orderBy("place", F.desc("step"))
-    return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _sorted_cells(keys: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """The keys and both ends of each interval, sorted by range into numbered cells. Equal keys may span cells."""
+    ends = f"stack(2, binary(prefix), {_OPEN}, concat(binary(prefix), X'FF'), {_CLOSE}) AS (place, step)"
+    look_ups = keys.selectExpr("binary(key) AS place", f"{_LOOK_UP} AS step", "struct(* EXCEPT (key)) AS row")
+    events = look_ups.unionByName(prefixes.selectExpr("prefix", "value", ends), allowMissingColumns=True)
+    ranged = events.repartitionByRange("place", F.desc("step"), F.hash("row"))
+    return materialize(ranged.withColumn("cell", F.spark_partition_id()))
 
 
-def _events(prefixes: DataFrame, lane: Column, n_lanes: int) -> DataFrame:
-    """Both ends of each interval, in the lane of its group or, without a group, in every lane."""
-    lanes = F.when(F.isnull("group"), F.sequence(F.lit(0), F.lit(n_lanes - 1))).otherwise(F.array(lane))
-    ends = f"stack(2, binary(prefix), {_OPEN}, concat(binary(prefix), X'FF'), {_CLOSE}) AS (place, step)"
-    return prefixes.select("prefix", "value", F.explode(lanes).alias("lane")).selectExpr("lane", "value", ends)
+def _carried_in(events: DataFrame) -> DataFrame:
+    """An interval that reaches past its cell opens again in each later one, so every cell can be swept on its own."""
+    reach = events.where(f"step != {_LOOK_UP}").groupBy("prefix", "value")
+    crossing = reach.agg(F.min("cell").alias("first"), F.max("cell").alias("last")).where("first < last")
+    later_cells = "explode(sequence(first + 1, last)) AS cell"
+    return crossing.selectExpr("binary(prefix) AS place", f"{_OPEN} AS step", "value", later_cells)
 
 
 def join_prefixes(keys: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Add to each row with a ``key`` the ``stack``: the ``value`` of each ``prefix`` of that key, outermost first.
+    """Replace the ``key`` of each row by its ``stack``: the ``value`` of each ``prefix`` that it has, outermost first.
 
-    Prefixes must be distinct. Both sides have a ``group``, which must be the same for a prefix and all keys that
-    start with it; a prefix too short for that has a null group. Groups are hashed to lanes, which are swept in
-    parallel. A lane with more than its share of the keys is split, and its prefixes go to each part. Both inputs are
-    read twice, so they should be cheap to compute.
+    Prefixes must be distinct. Cells are equally full however the keys and prefixes crowd, and beyond its own rows a
+    cell gets only the few intervals that are open at its start.
     """
-    n_lanes = task_count(keys.sparkSession)
-    lane = F.pmod(F.hash("group"), F.lit(n_lanes))
-    sizes = dict(keys.groupBy(lane).count().collect())
-    share = sum(sizes.values()) // (4 * n_lanes) + 1
-    n_parts = F.lit([sizes.get(number, 0) // share + 1 for number in range(n_lanes)])[F.col("lane")]
-
-    events = _events(prefixes, lane, n_lanes)
-    depths = events.select(F.sum("step").over(_so_far("lane")).alias("depth"))
-    max_depth = depths.agg(F.max("depth")).first()[0] or 1
-
-    look_ups = keys.withColumns({"lane": lane, "place": F.col("key").cast("binary"), "step": F.lit(_LOOK_UP)})
-    look_ups = look_ups.withColumn("part", F.pmod(F.hash(*keys.columns), n_parts))
-    events = events.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-    sweep = _so_far("lane", "part")
-    merged = look_ups.unionByName(events, allowMissingColumns=True).withColumn("depth", F.sum("step").over(sweep))
-    # Level d of the stack holds the interval that opened last at depth d.
+    events = _sorted_cells(keys, prefixes)
+    events = events.unionByName(_carried_in(events), allowMissingColumns=True)
+    sweep = Window.partitionBy("cell").orderBy("place", F.desc("step")).rowsBetween(Window.unboundedPreceding, 0)
+    depth = F.sum("step").over(sweep).cast("int").alias("depth")
+    max_depth = events.where(f"step != {_LOOK_UP}").select(depth).agg(F.max("depth")).first()[0] or 1
+    # Each level of the stack holds the interval that opened last at that depth.
     levels = [
-        F.last(F.expr(f"if(step = {_OPEN} AND depth = {depth}, value, NULL)"), ignorenulls=True).over(sweep)
-        for depth in range(1, max_depth + 1)
+        F.last(F.expr(f"if(step = {_OPEN} AND depth = {level}, value, NULL)"), ignorenulls=True).over(sweep)
+        for level in range(1, max_depth + 1)
     ]
-    stacked = merged.withColumn("stack", F.slice(F.array(*levels), 1, F.col("depth").cast("int")))
-    return stacked.where(f"step = {_LOOK_UP}").select(*keys.columns, "stack")
+    stacked = events.select("*", depth).withColumn("stack", F.slice(F.array(*levels), 1, F.col("depth")))
+    return stacked.where(f"step = {_LOOK_UP}").select("row.*", "stack")

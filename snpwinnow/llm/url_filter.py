@@ -24,16 +24,14 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)), F.regexp_extract(url, _HOST_AND_PATH, 2)
 
 
-def _host_key(name: str) -> list[Column]:
-    """``com.example.www.`` for ``www.example.com``, and as its group the first two labels, if it has as many."""
-    labels = F.reverse(F.split("host", r"\."))
-    site = F.when(F.size(labels) > 1, F.array_join(F.slice(labels, 1, 2), "."))
-    return [F.concat(F.array_join(labels, "."), F.lit(".")).alias(name), site.alias("group")]
+def _host_key() -> Column:
+    """``com.example.www.`` for ``www.example.com``. The last dot keeps ``net`` from fitting ``network``."""
+    return F.concat(F.array_join(F.reverse(F.split("host", r"\.")), "."), F.lit("."))
 
 
-def _path_key(host: str, name: str) -> list[Column]:
+def _path_key(host: str) -> Column:
     """A path under a rule's host. They are joined by a character that no host contains."""
-    return [F.concat(host, F.lit("#"), "path").alias(name), F.col(host).alias("group")]
+    return F.concat(host, F.lit("#"), "path")
 
 
 def _canonical_rules(rules: DataFrame) -> DataFrame:
@@ -44,13 +42,13 @@ def _canonical_rules(rules: DataFrame) -> DataFrame:
 
 def _winning_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
     """``host, path, winner`` for each of the distinct places that a rule fits."""
-    rule_hosts = rules.select("host").distinct().select(F.col("host").alias("value"), *_host_key("prefix"))
-    in_hosts = join_prefixes(places.select("*", *_host_key("key")), rule_hosts)
+    rule_hosts = rules.select("host").distinct().select(F.col("host").alias("value"), _host_key().alias("prefix"))
+    in_hosts = join_prefixes(places.select("*", _host_key().alias("key")), rule_hosts)
     in_hosts = materialize(in_hosts.selectExpr("host", "path", "explode(stack) AS rule_host"))
 
     ranked = "struct(length(host || path) AS length, length(host) AS host_length, host || path AS rule, verdict)"
-    rule_paths = rules.select(F.expr(ranked).alias("value"), *_path_key("host", "prefix"))
-    in_paths = join_prefixes(in_hosts.select("host", "path", *_path_key("rule_host", "key")), rule_paths)
+    rule_paths = rules.select(F.expr(ranked).alias("value"), _path_key("host").alias("prefix"))
+    in_paths = join_prefixes(in_hosts.select("host", "path", _path_key("rule_host").alias("key")), rule_paths)
     return in_paths.where("size(stack) > 0").groupBy("host", "path").agg(F.expr("max(array_max(stack)) AS winner"))
 
 

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 
 from snpwinnow.llm import queries
 from snpwinnow.llm.url_filter import judge_urls
+from snpwinnow.session import overridden
 from tests.llm.corpus import rows_of
 
 RULES = "host string, path string, verdict string"
@@ -60,7 +61,7 @@ def test_odd_urls(spark):
     check(spark, ODD_URLS, queries.URL_RULES)
 
 
-def test_deeply_nested_rules_and_a_hot_host(spark):
+def test_deeply_nested_rules_and_a_hot_host_across_cells(spark):
     draw = random.Random(0)
 
     def place() -> tuple[str, str]:
@@ -69,7 +70,8 @@ def test_deeply_nested_rules_and_a_hot_host(spark):
 
     rules = [(*place(), draw.choice(["allow", "block"])) for _ in range(300)]
     urls = ["http://{}{}".format(*place()) for _ in range(1000)] + [f"http://b.a/x/{n}" for n in range(600)]
-    check(spark, urls, rules, default="block")
+    with overridden(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        check(spark, urls, rules, default="block")
 
 
 def test_odd_rules(spark):
