@@ -39,7 +39,11 @@ _FURNITURE_WORDS = frozenset(
     "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # Words that make a class describe a state or a topic, as in "has-sidebar" and "tag-advertising".
-_QUALIFIERS = frozenset("category has no tag with without".split())
+_QUALIFIERS = frozenset("category closed disabled enabled has no open tag with without".split())
+
+# Words that make a header that of the article, as in "entry-header", and elements that may wrap a whole page.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_WRAPPERS = frozenset("article div form section table td".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -80,6 +84,7 @@ class _Element:
     in_core: bool = False
     furniture: bool = False
     holds_content: bool = False
+    holds_title: bool = False
     n_words: int = 0
     n_link_words: int = 0
 
@@ -101,7 +106,7 @@ def _hints(name: str, attributes: dict[str, str]) -> set[str]:
     for label in labels:
         words = {word.lower() for word in _NAME_WORD.findall(label)}
         if not words & _QUALIFIERS:
-            hints |= words & _FURNITURE_WORDS
+            hints |= (words - {"header"} if words & _ARTICLE_WORDS else words) & _FURNITURE_WORDS
     return hints
 
 
@@ -132,12 +137,13 @@ class _Tree:
         parent = self.current
         attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(rest)}
         is_main = name == "main" or attributes.get("role") == "main"
-        element = _Element(name, parent, in_link=parent.in_link or name == "a")
+        element = _Element(name, parent, in_link=parent.in_link or name == "a", holds_title=name == "h1")
         element.block = parent.block if name in _INLINE else element
         element.in_article, element.in_main = parent.in_article or name == "article", parent.in_main or is_main
         if name not in ("html", "body") and (attributes or name in _FURNITURE_ELEMENTS):
             # The header of an article holds its title.
-            element.furniture = bool(_hints(name, attributes) - ({"header"} if parent.in_article else set()))
+            excused = {"header"} if parent.in_article or parent.in_main else set()
+            element.furniture = bool(_hints(name, attributes) - excused)
         if is_main or (name == "h1" and element.in_article):
             self._mark_content(element)
         self.elements.append(element)
@@ -148,21 +154,24 @@ class _Tree:
 
     def settle(self, texts: list[tuple[_Element, int]]) -> None:
         """Given the number of words in each text, find out what only the whole page can tell about an element."""
+        for element, n_words in texts:
+            element.n_words += n_words
+            element.n_link_words += n_words * element.in_link
+        for element in reversed(self.elements):
+            element.parent.n_words += element.n_words
+            element.parent.n_link_words += element.n_link_words
+            element.parent.holds_title |= element.holds_title
         for element in self.elements:
-            element.furniture |= element.parent.furniture
+            wraps_page = element.holds_title and element.name in _WRAPPERS and 2 * element.n_words > self.root.n_words
+            element.furniture = element.parent.furniture or (element.furniture and not wraps_page)
+
         prose = Counter({self.root: 0})
         for element, n_words in texts:
-            element.n_words += n_words
-            if element.in_link:
-                element.n_link_words += n_words
-            elif not element.furniture:
+            if not (element.in_link or element.furniture):
                 holder = element.block.parent.block if _ROLES.get(element.block.name) == "paragraph" else element.block
                 prose[holder] += n_words
                 if holder.parent:
                     prose[holder.parent] += _PARENT_SHARE * n_words
-        for element in reversed(self.elements):
-            element.parent.n_words += element.n_words
-            element.parent.n_link_words += element.n_link_words
         max(prose, key=prose.get).in_core = True
         for element in self.elements:
             element.in_core |= element.parent.in_core

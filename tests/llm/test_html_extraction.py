@@ -28,6 +28,7 @@ PAGES = {
     f"<div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div><div>All rights reserved</div>": TEXT,
     f"<table><tr><td>{LINKS}</td><td>{BODY}</td></tr><tr><td><a href=/>Legal terms</a></td></tr></table>": TEXT,
     f"<div><div><p>{FIRST}</div><div><ul><li>a<li>b</ul><p>{SECOND}</div></div>{LINKS}": f"{FIRST}\na\nb\n{SECOND}",
+    f"<div class='sidebar-left'><div class='sidebar'>{SECOND}</div><div>{BODY}</div></div>": TEXT,
     f"<div class='story'>{BODY}</div><div class='userComments'><p>{OTHER}</p></div>": TEXT,
     f"<article><header><h1>Title</h1></header><div class='ad'>{OTHER}</div><p>{FIRST}</article>": f"Title\n{FIRST}",
     "<article><h2 id='related'>A</h2><ul><li>b<li>c</ul><table><tr><td>d<td>e</table></article>": "A\nb\nc\nd\ne",
