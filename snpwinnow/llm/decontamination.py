@@ -59,7 +59,9 @@ def build_index(documents: DataFrame) -> DataFrame:
     """
     directory = f"array<struct<doc_id: {id_type(documents)}, version: long, n_words: long>>"
     schema = f"segment long, term binary, positions binary, documents {directory}"
-    return map_texts(keyed(documents), partial(_index_segment, iter(range(1 << 32))), schema, SEGMENT_BYTES)
+    # Each task gets its own copy of this counter, and puts its partition in front of the numbers.
+    numbers = iter(range(1 << 32))
+    return map_texts(keyed(documents), partial(_index_segment, numbers), schema, SEGMENT_BYTES)
 
 
 def _phrases(benchmark: DataFrame, window: int) -> DataFrame:

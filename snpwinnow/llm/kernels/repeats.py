@@ -9,7 +9,7 @@ def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes of ``symbols`` in order, and the length of the prefix that each shares with the one before it.
 
     The last symbol must be unique. This is prefix doubling that sorts only the groups still tied (Larsson and
-    Sadakane, 2007), so ordinary prose is finished after two or three short rounds.
+    Sadakane, 2007), so ordinary prose is finished after two or three short passes.
     """
     size = len(symbols)
     order, tied, keys = np.arange(size), np.arange(size), symbols

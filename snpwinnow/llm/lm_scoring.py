@@ -6,7 +6,7 @@ last factor comes from add-one counts. It lives in a table that grows with the c
 the network has a fixed size. Before training, the model equals the add-one unigram model.
 
 Documents are hashed into *blocks* of a few megabytes. A block looks up each of its distinct words once, trains a copy
-of the network, and is scored in one piece. The copies are averaged after each round (McDonald et al., 2010).
+of the network, and is scored in one piece. The copies are averaged after each phase (McDonald et al., 2010).
 """
 
 import math
@@ -25,6 +25,7 @@ from snpwinnow.llm.documents import id_type, text, version
 from snpwinnow.llm.kernels.arrays import lists_of, offsets_of, struct_of
 from snpwinnow.llm.kernels.gru import RecurrentModel
 from snpwinnow.llm.kernels.texts import Texts, Words
+from snpwinnow.operators.numbering import repeat_rows
 from snpwinnow.partitioning import skew_join, task_count
 from snpwinnow.scratch import materialize, releasing_shuffles, temporary_table
 
@@ -46,7 +47,7 @@ class ModelSettings:
     hidden: int = 16
     window: int = 16
     learning_rate: float = 0.03
-    rounds: int = 4
+    phases: int = 4
     block_bytes: int = 6 << 20
     seed: int = 0
 
@@ -74,14 +75,15 @@ def _tokenize_block(rows: pa.Table) -> pa.Table:
     words = Words.of(Texts.of(rows["text"]).lower())
     numbers, terms = words.encode()
     tokens, n_tokens = np.insert(numbers, words.offsets[1:], len(terms)), words.counts + 1
-    trains = np.repeat(~rows["held_out"].to_numpy(zero_copy_only=False), n_tokens)
+    weights = np.repeat(rows["n_rows"].to_numpy() * ~rows["held_out"].to_numpy(zero_copy_only=False), n_tokens)
+    described = {name: rows[name] for name in ("doc_id", "held_out", "n_rows")}
     return pa.table(
         {
             "block": rows["block"][:1],
-            "documents": _single(struct_of(doc_id=rows["doc_id"], held_out=rows["held_out"], n_tokens=n_tokens)),
+            "documents": _single(struct_of(**described, n_tokens=n_tokens)),
             "tokens": _single(tokens.astype("<i4")),
             "terms": _single(pa.concat_arrays([terms.cast(pa.binary()), pa.array([_END])])),
-            "counts": _single(pa.array(np.bincount(tokens[trains], minlength=len(terms) + 1))),
+            "counts": _single(pa.array(np.bincount(tokens, weights).astype(np.int64))),
         }
     )
 
@@ -130,8 +132,10 @@ def _encode_block(counts: _Counts, block: pa.Table, known: pa.Table) -> pa.Table
 
 def _encode(rows: DataFrame, n_blocks: int, settings: ModelSettings) -> tuple[DataFrame, _Counts]:
     """A stored row of ``block, documents, symbols`` per block, and the counts that the network needs."""
-    described = f"doc_id: {id_type(rows)}, held_out: boolean, n_tokens: long"
-    tokenized = _by_block(rows, n_blocks).groupBy("block").applyInArrow(
+    described = f"doc_id: {id_type(rows)}, held_out: boolean, n_rows: long, n_tokens: long"
+    distinct = _by_block(rows, n_blocks).groupBy("block", "version", "doc_id", "held_out")
+    distinct = distinct.agg(F.count("*").alias("n_rows"), F.any_value("text").alias("text"))
+    tokenized = distinct.groupBy("block").applyInArrow(
         _tokenize_block,
         f"block int, documents array<struct<{described}>>, tokens binary, terms array<binary>, counts array<long>",
     )
@@ -162,7 +166,7 @@ def _train_copies(
         symbols = symbols[np.repeat(~held_out, documents.field("n_tokens").to_numpy())]
         if len(symbols):
             trained = model.train(parameters, symbols, settings.window, settings.learning_rate)
-            number = block["block"][0].as_py() // settings.rounds
+            number = block["block"][0].as_py() // settings.phases
             yield pa.record_batch({"copy": [number], "n_tokens": [len(symbols)], "parameters": _single(trained)})
 
 
@@ -176,12 +180,12 @@ def _average_copies(copies: pa.Table) -> pa.Table:
 
 
 def _train(encoded: DataFrame, n_blocks: int, model: RecurrentModel, settings: ModelSettings) -> np.ndarray:
-    """One pass over all training documents. Each round takes its share of the blocks, and averages them in a tree."""
+    """One pass over all training documents. Each phase takes its share of the blocks, and averages them in a tree."""
     parameters, schema = model.initial_parameters(settings.seed), "copy long, n_tokens long, parameters binary"
-    for turn in range(min(settings.rounds, n_blocks)):
-        share = encoded.where(f"block % {settings.rounds} = {turn}")
+    for turn in range(min(settings.phases, n_blocks)):
+        share = encoded.where(f"block % {settings.phases} = {turn}")
         copies = share.mapInArrow(partial(_train_copies, model, parameters, settings), schema)
-        n_copies = math.ceil(n_blocks / settings.rounds)
+        n_copies = math.ceil(n_blocks / settings.phases)
         while n_copies > 1:
             grouped = copies.withColumn("parent", F.expr(f"copy div {FAN_IN}")).groupBy("parent")
             copies, n_copies = grouped.applyInArrow(_average_copies, schema), math.ceil(n_copies / FAN_IN)
@@ -207,9 +211,9 @@ def score_documents(
     gives a row of ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (log10 probability under the add-one unigram model) and ``score`` (under the recurrent model).
 
-    A null text is just its end. Repeated rows each count in training and each get a row. A row is trained on unless
-    ``held_out`` is true for it, so also if that is null. Without any training rows, all tokens are unknown and the
-    network stays as it starts. Other columns are ignored.
+    A null text is just its end. Repeated rows are each counted and each get a row, but the network reads them once.
+    A row is trained on unless ``held_out`` is true for it, so also if that is null. Without any training rows, all
+    tokens are unknown and the network stays as it starts. Other columns are ignored.
     """
     if settings.common_words + settings.endings + 2 > 1 << 16:
         raise ValueError("the common words and endings must fit 16 bits")
@@ -224,7 +228,8 @@ def score_documents(
     model = RecurrentModel(counts.masses, int(counts.symbol_of_code[1]), settings.hidden, settings.n_classes)
     score = partial(_score_blocks, model, _train(encoded, n_blocks, model, settings))
     document = encoded.schema["documents"].dataType.elementType.simpleString()
-    return encoded.mapInArrow(score, f"document {document}, symbol_score double").selectExpr(
+    scored = encoded.mapInArrow(score, f"document {document}, symbol_score double")
+    return repeat_rows(scored, "document.n_rows", "copy").selectExpr(
         *(f"document.{name}" for name in ("doc_id", "held_out", "n_tokens", "n_known")),
         f"{counts.train_tokens}L AS train_tokens",
         "document.base_score",

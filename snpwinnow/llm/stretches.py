@@ -77,7 +77,10 @@ def _shared_anchors(documents: DataFrame, finder: RepeatFinder) -> DataFrame:
         return materialize(shared.groupBy(*KEY).agg(F.expr("collect_set(struct(anchor, n_parts)) AS shared")))
 
 
-def _cut_shared(finder: RepeatFinder, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _cut_shared(finder: RepeatFinder, last_version: list[int], batch: pa.RecordBatch) -> pa.RecordBatch:
+    # The join brings the rows of a document together, so however often it is repeated, a task cuts it only once.
+    versions = [*last_version, *batch["version"].to_pylist()]
+    batch, last_version[:] = batch.filter(changes(np.array(versions))[len(last_version) :]), versions[-1:]
     texts, shared = Texts.of(batch["text"]), batch["shared"].flatten()
     stretches = finder.cut(texts)
     entry = pc.index_in(stretches.anchor, shared.field("anchor"))
@@ -113,7 +116,7 @@ def repeated_spans(documents: DataFrame, finder: RepeatFinder) -> DataFrame:
     joined, anchors = attach(documents, _shared_anchors(documents, finder), "inner")
     stretches = map_texts(
         joined.select(f"{anchors}.*", text().alias("text")),
-        partial(_cut_shared, finder),
+        partial(_cut_shared, finder, []),
         f"{key}, anchor long, n_parts long, start int, stretch binary",
     ).withColumn("part", F.expr("pmod(xxhash64(version, start), n_parts)"))
     spans = map_groups(

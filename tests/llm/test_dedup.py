@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from snpwinnow.llm import queries, stretches
 from snpwinnow.llm.kernels import anchors, deep_shallow
@@ -92,6 +93,12 @@ def test_different_texts_under_one_id_are_different_documents(spark):
     assert kept == {"", "yes", "no", prose(2, 60)}
 
 
+@pytest.mark.parametrize("operator", [remove_repeated_bytes, remove_repeated_phrases])
+def test_a_row_that_is_repeated_over_many_batches_is_no_repeat_of_itself(spark, operator):
+    documents = spark.range(400, numPartitions=1).select(F.lit(1).alias("doc_id"), F.lit(prose(1, 1500)).alias("text"))
+    assert rows_of(operator(documents), "removed_spans") == Counter({((),): 400})
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_bytes, remove_repeated_phrases])
 def test_tables_without_text(spark, no_documents, operator):
     assert operator(no_documents).collect() == []

@@ -66,7 +66,7 @@ def test_word_order_is_learnt_whatever_the_partitioning(spark, monkeypatch):
     draw, cycle = random.Random(0), [f"w{number}" for number in range(12)] * 12
     texts = [cycle[draw.randrange(12) :][: draw.randint(60, 120)] for _ in range(150)]
     documents = table(spark, enumerate(map(" ".join, [texts[0], draw.sample(texts[0], len(texts[0])), *texts[1:]])))
-    settings = ModelSettings(block_bytes=9000, rounds=2)
+    settings = ModelSettings(block_bytes=9000, phases=2)
     runs = [sorted(score_documents(documents.repartition(n), F.col("doc_id") < 2, settings).collect()) for n in (1, 5)]
     ordered, shuffled = runs[0][:2]
     assert ordered.base_score == pytest.approx(shuffled.base_score)
