@@ -37,7 +37,9 @@ def key_schema(documents: DataFrame) -> str:
 
 def attach(documents: DataFrame, findings: DataFrame, how: str = "left") -> tuple[DataFrame, str]:
     """Join at most one row of ``findings`` per key to the documents, as a struct; also return that column's name."""
-    name = free_name(documents, "_found")
+    name, own_version = free_name(documents, "_found"), free_name(documents, "_version")
     found = F.col(name)
-    same_key = F.col("doc_id").eqNullSafe(found["doc_id"]) & (version() == found["version"])
-    return skew_join(documents, findings.select(F.struct("*").alias(name)), same_key, how), name
+    # Hashing before the join lets Spark leave the texts out of the shuffle if nothing needs them afterwards.
+    versioned = documents.withColumn(own_version, version())
+    same_key = F.col("doc_id").eqNullSafe(found["doc_id"]) & (F.col(own_version) == found["version"])
+    return skew_join(versioned, findings.select(F.struct("*").alias(name)), same_key, how).drop(own_version), name
