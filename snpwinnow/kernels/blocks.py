@@ -6,7 +6,7 @@ All steps speak in *findings*: rows that reach from variant ``first`` at ``bp1``
 kind     meaning
 ======== ==========================================================================================
 pair     two nearby variants, with their ``evidence``
-span     a candidate whose fate is still open
+span     a candidate whose fate is still open; with ``evidence`` if shorter ones are held back
 block    a candidate that was taken, with its ``variant_ids``
 variant  a single variant that an open span may still claim
 outside  a single variant that is in no block
@@ -73,7 +73,7 @@ def settle(findings: pa.Table, safe_from: int) -> pa.Table:
 
     A span is dropped if it meets a block, and taken if all its variants are free. Otherwise it stays open, and
     contests its variants in turn. Spans of other windows may want the variants before position ``safe_from``, and
-    those beyond this window, so these are contested from the start.
+    those beyond this window, so these are contested from the start. So is what a span that was held back may want.
     """
     spans = findings.filter(pc.equal(findings["kind"], "span"))
     singles = findings.filter(pc.equal(findings["kind"], "variant"))
@@ -85,12 +85,14 @@ def settle(findings: pa.Table, safe_from: int) -> pa.Table:
 
     states = bytearray(_CONTESTED if pos < safe_from else _FREE for pos in variants["pos"].to_pylist())
     states.append(_CONTESTED)
-    fates = np.full(len(spans), _FREE)
+    fates, stands_in = np.full(len(spans), _FREE), spans["evidence"].is_valid().to_pylist()
     for span, begin, end in zip(order.tolist(), first[order].tolist(), (last[order] + 1).tolist()):
         covered = states[begin:end]
         if _TAKEN not in covered:
             fates[span] = fate = _CONTESTED if _CONTESTED in covered else _TAKEN
             states[begin:end] = [fate] * len(covered)
+        elif stands_in[span]:
+            states[begin : begin + covered.index(_TAKEN)] = [_CONTESTED] * covered.index(_TAKEN)
 
     first, last, names = first[fates == _TAKEN], last[fates == _TAKEN], ids.to_pylist()
     parts = [

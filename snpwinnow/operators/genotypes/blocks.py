@@ -6,6 +6,9 @@ informative pairs within it are strong. Candidates become blocks longest first,
 That choice is sequential only locally, so the windows of a chromosome are settled in parallel. What hangs on a
 neighbouring window stays open for the next pass, which moves the borders by half a window. The result is exactly that
 of one pass over the whole chromosome, and two passes nearly always suffice.
+
+In a crowded window the candidates grow with the square of the variants. A pass then gets only the longest few from each
+variant. The others stay in *reserve*, spread over all tasks, where most are ruled out by the blocks that are found.
 """
 
 from functools import reduce
@@ -18,8 +21,10 @@ from snpwinnow.kernels.blocks import FINDINGS, examine, settle
 from snpwinnow.operators.genotypes.dataset import Genotypes
 from snpwinnow.operators.genotypes.linkage import PairRules, map_tiles, with_window
 from snpwinnow.operators.genotypes.maps import measured_ids
-from snpwinnow.partitioning import spread
-from snpwinnow.scratch import materialize_with
+from snpwinnow.partitioning import skew_join, spread
+from snpwinnow.scratch import materialize, materialize_with
+
+SPANS_PER_VARIANT = 32
 
 
 def _spans_from_pairs(pairs: DataFrame, rules: PairRules) -> DataFrame:
@@ -35,6 +40,22 @@ def _spans_from_pairs(pairs: DataFrame, rules: PairRules) -> DataFrame:
     )
 
 
+def _hold_back(spans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The spans for the next pass, and the reserve. The last to go from each variant stands in for those behind it."""
+    place = "row_number() OVER (PARTITION BY first ORDER BY bp2 DESC, last DESC) AS place"
+    ranked = materialize(spans.selectExpr("*", place))
+    marked = ranked.withColumn("evidence", F.expr(f"if(place = {SPANS_PER_VARIANT}, 1L, NULL)"))
+    goes = F.col("place") <= SPANS_PER_VARIANT
+    return marked.where(goes).drop("place"), marked.where(~goes).drop("place")
+
+
+def _still_possible(reserve: DataFrame, findings: DataFrame) -> DataFrame:
+    """A span that overlaps a block was no longer than it, and so has an end in it. The others have two open ends."""
+    for end in ("first", "last"):
+        reserve = skew_join(reserve, findings.where("kind = 'variant'"), end, "left_semi")
+    return reserve
+
+
 def _settle_windows(undecided: DataFrame, rules: PairRules, shift: int) -> DataFrame:
     length, max_distance = rules.window_length, rules.max_distance
 
@@ -50,14 +71,20 @@ def _partition_variants(genotypes: Genotypes, rules: PairRules) -> DataFrame:
     """Findings that name every common variant once: within a ``block``, or else as a single variant."""
     sizes = {"n_pairs": "count_if(kind = 'pair')", "n_spans": "count_if(kind = 'span')"}
     findings, left_open = materialize_with(map_tiles(genotypes, rules, examine, FINDINGS), **sizes)
-    decided = []
+    decided, is_crowded = [], left_open["n_pairs"] > 0
     while any(left_open.values()):
         decided.append(findings.where("kind IN ('block', 'outside')"))
         undecided = findings.where("kind IN ('span', 'variant')")
         if left_open["n_pairs"]:
             undecided = undecided.union(_spans_from_pairs(findings.where("kind = 'pair'"), rules))
         shift = len(decided) % 2 * rules.window_length // 2
-        findings, left_open = materialize_with(_settle_windows(undecided, rules, shift), **sizes)
+        if is_crowded:
+            spans, reserve = _hold_back(undecided.where("kind = 'span'"))
+            settled = materialize(_settle_windows(undecided.where("kind = 'variant'").union(spans), rules, shift))
+            settled = settled.unionByName(_still_possible(reserve, settled))
+        else:
+            settled = _settle_windows(undecided, rules, shift)
+        findings, left_open = materialize_with(settled, **sizes)
     return reduce(DataFrame.union, decided, findings)
 
 

@@ -24,6 +24,7 @@ TIGHT_LIMITS = {
     "operators.annotation.regions.ZONE_BITS": 15,
     "operators.genotypes.calls.VARIANTS_PER_PAGE": 7,
     "operators.genotypes.calls.SAMPLES_PER_STRIPE": 16,
+    "operators.genotypes.blocks.SPANS_PER_VARIANT": 2,
     "operators.genotypes.matrix.MAX_CUT_CALLS": 3,
     "operators.genotypes.linkage.VARIANTS_PER_CHUNK": 24,
     "operators.genotypes.linkage.REACHES_PER_WINDOW": 5,

@@ -2,9 +2,13 @@
 
 import math
 from collections import defaultdict
+from itertools import combinations, groupby
+from random import Random
 
+import pyarrow as pa
 import pytest
 
+from snpwinnow.kernels import blocks as kernel
 from snpwinnow.operators.genotypes.blocks import haplotype_blocks
 from snpwinnow.operators.genotypes.linkage import PairRules, pair_counts, pairwise_ld
 from snpwinnow.queries import genotypes as queries
@@ -50,6 +54,28 @@ def test_a_chain_of_tied_spans_is_settled_from_the_left_across_windows(spark, ti
     assert rows_of(blocks, "bp1", "n_variants") == [*((1 + 120 * n, 6) for n in range(10)), (1201, 3)]
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_holding_spans_back_does_not_change_the_blocks(seed):
+    random = Random(seed)
+    pos = sorted(random.choices(range(100), k=40))
+    spans = [(a, b) for a, b in combinations(range(40), 2) if b - a < 9 and random.random() < 0.4]
+    expected = []
+    for a, b in sorted(spans, key=lambda span: (pos[span[0]] - pos[span[1]], span[0], -span[1])):
+        expected += [(a, b)] * all(b < first or last < a for first, last in expected)
+
+    variants, found = pa.table({"variant_id": [f"{n:02d}" for n in range(40)], "pos": pos}), []
+    still_open = list(range(40))
+    while spans:
+        longest = [max(group) for _, group in groupby(spans, lambda span: span[0])]
+        sent = kernel._findings("span", variants, *map(list, zip(*longest)), [1] * len(longest))
+        singles = kernel._findings("variant", variants, still_open, still_open)
+        rows = kernel.settle(pa.concat_tables([sent, singles]), 0).to_pylist()
+        found += [(int(row["first"]), int(row["last"])) for row in rows if row["kind"] == "block"]
+        still_open = [int(row["first"]) for row in rows if row["kind"] == "variant"]
+        spans = [span for span in spans if set(span) <= set(still_open)]
+    assert sorted(found) == sorted(expected)
+
+
 def test_decay_quantiles_are_within_their_rank_error(spark, data_dir):
     bands = defaultdict(list)
     for pair in run_sql(PAIR_COUNTS, data_dir).to_pylist():
