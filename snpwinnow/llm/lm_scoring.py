@@ -32,6 +32,9 @@ from snpwinnow.scratch import materialize, releasing_shuffles, temporary_table
 # The token that ends each document. No word is empty.
 _END = b""
 
+# What a block learns of each term that was trained on: its place among the block's terms, its count and its code.
+_KNOWN = {"slot": "<i4", "count": "<i8", "code": "<u2"}
+
 # How many blocks a task takes, and how many copies of the network are summed in one place.
 _BLOCKS_PER_TASK = 4
 FAN_IN = 32
@@ -110,11 +113,27 @@ def _count_symbols(vocabulary: DataFrame, settings: ModelSettings) -> _Counts:
     return _Counts(train_tokens, np.argsort(order).astype("<u2"), masses[order[: np.count_nonzero(masses)]])
 
 
+def _pack_known(known: pa.Table) -> pa.Table:
+    packed = {name: _single(known[name].to_numpy().astype(kind)) for name, kind in _KNOWN.items()}
+    return pa.table({"block": known["block"][:1], **packed})
+
+
+def _look_up(blocks: DataFrame, n_blocks: int, settings: ModelSettings) -> tuple[DataFrame, _Counts]:
+    """Count the training tokens, and store a row per block with what is known of its distinct terms."""
+    trained = blocks.selectExpr("inline(arrays_zip(terms, counts)) AS (term, n)").where("n > 0")
+    with temporary_table(trained.groupBy("term").agg(F.sum("n").alias("count"))) as vocabulary:
+        vocabulary = _with_codes(vocabulary, settings)
+        known = skew_join(blocks.selectExpr("block", "posexplode(terms) AS (slot, term)"), vocabulary, "term")
+        by_block = _by_block(known.drop("term"), n_blocks).groupBy("block")
+        packed = by_block.applyInArrow(_pack_known, "block int, slot binary, count binary, code binary")
+        return materialize(packed), _count_symbols(vocabulary, settings)
+
+
 def _encode_block(counts: _Counts, block: pa.Table, known: pa.Table) -> pa.Table:
     """Turn tokens into symbols, and sum per document all that the counts alone decide."""
     count, code = np.zeros((2, block["n_terms"][0].as_py()), np.int64)
-    slots = known["slot"].to_numpy()
-    count[slots], code[slots] = known["count"].to_numpy(), known["code"].to_numpy()
+    slots, *values = (np.frombuffer(b"".join(known[name].to_pylist()), kind) for name, kind in _KNOWN.items())
+    count[slots], code[slots] = values
     symbol = counts.symbol_of_code[code]
     total = counts.masses.sum() if counts.train_tokens else 1
     by_term = {
@@ -140,17 +159,13 @@ def _encode(rows: DataFrame, n_blocks: int, settings: ModelSettings) -> tuple[Da
         f"block int, documents array<struct<{described}>>, tokens binary, terms array<binary>, counts array<long>",
     )
     with releasing_shuffles(rows.sparkSession), temporary_table(tokenized) as blocks:
-        trained = blocks.selectExpr("inline(arrays_zip(terms, counts)) AS (term, n)").where("n > 0")
-        with temporary_table(trained.groupBy("term").agg(F.sum("n").alias("count"))) as vocabulary:
-            vocabulary = _with_codes(vocabulary, settings)
-            counts = _count_symbols(vocabulary, settings)
-            known = skew_join(blocks.selectExpr("block", "posexplode(terms) AS (slot, term)"), vocabulary, "term")
-            sides = blocks.selectExpr("block", "documents", "tokens", "size(terms) AS n_terms"), known.drop("term")
-            left, right = (_by_block(side.toDF(*side.columns), n_blocks).groupBy("block") for side in sides)
-            described += ", n_known: long, base_score: double, word_score: double"
-            schema = f"block int, documents array<struct<{described}>>, symbols binary"
-            encoded = left.cogroup(right).applyInArrow(lambda block, terms: _encode_block(counts, block, terms), schema)
-            return materialize(encoded), counts
+        known, counts = _look_up(blocks, n_blocks, settings)
+        tokens = blocks.selectExpr("block", "documents", "tokens", "size(terms) AS n_terms")
+        left, right = (_by_block(side, n_blocks).groupBy("block") for side in (tokens, known))
+        described += ", n_known: long, base_score: double, word_score: double"
+        schema = f"block int, documents array<struct<{described}>>, symbols binary"
+        encoded = left.cogroup(right).applyInArrow(lambda block, terms: _encode_block(counts, block, terms), schema)
+        return materialize(encoded), counts
 
 
 def _unpack(blocks: pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray]:
