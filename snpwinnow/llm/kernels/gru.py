@@ -22,28 +22,39 @@ _MIN_UPDATES = 150
 _MOMENTUM, _VARIANCE_DECAY, _EPSILON = 0.9, 0.99, 1e-5
 _MAX_NORM = 1.0
 
+# States lie within -1 and 1, which bounds the logits. Up to this size their exponentials need no shifting.
+_SAFE_LOGIT = 70
+
 
 class _Layers(NamedTuple):
-    """Views into a flat vector of parameters. The gates are stacked as reset, update, candidate."""
+    """Views into a flat vector of parameters. The gates are stacked as reset, update, candidate.
+
+    The last column of ``from_input``, ``to_class`` and ``to_symbol`` is a bias, which meets a constant 1.
+    """
 
     embedding: np.ndarray
     from_input: np.ndarray
     from_state: np.ndarray
-    gate_bias: np.ndarray
     to_class: np.ndarray
-    class_bias: np.ndarray
     to_symbol: np.ndarray
-    symbol_bias: np.ndarray
 
 
-def _softmax(weights: np.ndarray, bias: np.ndarray, states: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The log-probability of each state's target; and the exponentials as (outcome, state), with their sums."""
-    logits = weights @ states.T
-    logits += bias
-    logits -= logits.max(axis=0)
-    chosen = logits[targets, np.arange(len(targets))]
-    totals = np.exp(logits, out=logits).sum(axis=0)
-    return chosen - np.log(totals), logits, totals
+def _softmax(
+    weights: np.ndarray, states: np.ndarray, targets: np.ndarray, may_overflow: bool, gradient: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """The log-probability of each state's target. With a ``gradient`` to fill, also the errors of the states."""
+    logits, cells = weights @ states.T, targets * len(targets) + np.arange(len(targets))
+    if may_overflow:
+        logits -= logits.max(axis=0)
+    chosen = logits.take(cells)
+    odds = np.exp(logits, out=logits)
+    totals = np.ones(len(odds), odds.dtype) @ odds
+    if gradient is None:
+        return chosen - np.log(totals), None
+    odds *= 1 / totals
+    odds.ravel()[cells] -= 1
+    np.matmul(odds, states, out=gradient)
+    return chosen - np.log(totals), odds.T @ weights[:, :-1]
 
 
 class RecurrentModel:
@@ -60,10 +71,8 @@ class RecurrentModel:
         self.class_of = (np.cumsum(opens_class) - 1).astype(np.uint16)
         self.class_offsets = np.append(np.flatnonzero(opens_class), len(masses))
         symbols, gates, classes = len(masses), 3 * hidden, len(self.class_offsets) - 1
-        self._shapes = _Layers(
-            (symbols, hidden), (gates, hidden), (gates, hidden), (gates, 1),
-            (classes, hidden), (classes, 1), (symbols, hidden), (symbols, 1),
-        )
+        biased = hidden + 1
+        self._shapes = [(symbols, hidden), (gates, biased), (gates, hidden), (classes, biased), (symbols, biased)]
         self._borders = offsets_of([rows * columns for rows, columns in self._shapes])
 
     def _layers(self, flat: np.ndarray) -> _Layers:
@@ -77,93 +86,106 @@ class RecurrentModel:
         for matrix in (layers.from_input, layers.from_state):
             matrix[:] = random.normal(0, self.hidden**-0.5, matrix.shape)
         # Units start with memories of different lengths.
-        layers.gate_bias[self.hidden : 2 * self.hidden, 0] = np.linspace(-1, 3, self.hidden)
+        layers.from_input[:, -1] = np.pad(np.linspace(-1, 3, self.hidden), self.hidden)
         class_masses = np.add.reduceat(self.masses, self.class_offsets[:-1])
-        layers.class_bias[:, 0] = np.log(class_masses / class_masses.sum())
-        layers.symbol_bias[:, 0] = np.log(self.masses / class_masses[self.class_of])
+        layers.to_class[:, -1] = np.log(class_masses / class_masses.sum())
+        layers.to_symbol[:, -1] = np.log(self.masses / class_masses[self.class_of])
         return parameters
 
+    def _embed(self, layers: _Layers, inputs: np.ndarray) -> np.ndarray:
+        return np.column_stack([layers.embedding, np.ones_like(layers.embedding[:, 0])]).take(inputs, axis=0)
+
     def _recur(self, layers: _Layers, inputs: np.ndarray, state: np.ndarray, tape: list | None = None) -> np.ndarray:
-        """The states as (step, lane, unit) after each row of ``inputs``. A ``tape`` gets what going back will need."""
-        size = self.hidden
-        driven = layers.from_input @ layers.embedding.take(inputs, axis=0).transpose(0, 2, 1)
-        driven += layers.gate_bias
-        carried = (inputs != self.end).astype(state.dtype)
-        states = np.empty((*inputs.shape, size), state.dtype)
-        state = state.T.copy()
-        for step, drive in enumerate(driven):
-            previous = state * carried[step]
-            recalled = layers.from_state @ previous
-            gates = 0.5 * np.tanh(0.5 * (drive[: 2 * size] + recalled[: 2 * size])) + 0.5
-            candidate = np.tanh(drive[2 * size :] + gates[:size] * recalled[2 * size :])
-            state = candidate + gates[size:] * (previous - candidate)
-            states[step] = state.T
+        """The states as (step, lane, unit) after each row of ``inputs``, each followed by a constant 1.
+
+        A ``tape`` gets what going back through these steps will need.
+        """
+        size, state = self.hidden, state[:, : self.hidden].T.copy()
+        states = np.ones((*inputs.shape, size + 1), state.dtype)
+        steps = zip(self._embed(layers, inputs), (inputs != self.end).astype(state.dtype), states[..., :size])
+        for embedded, carried, result in steps:
+            previous = state * carried
+            driven, recalled = layers.from_input @ embedded.T, layers.from_state @ previous
+            gates, candidate, remembered = driven[: 2 * size], driven[2 * size :], recalled[2 * size :]
+            gates += recalled[: 2 * size]
+            # The logistic function, in place and by way of tanh, which cannot overflow.
+            gates *= 0.5
+            np.tanh(gates, out=gates)
+            gates += 1
+            gates *= 0.5
+            remembered *= gates[:size]
+            candidate += remembered
+            np.tanh(candidate, out=candidate)
+            retained = previous - candidate
+            retained *= gates[size:]
+            state = candidate + retained
+            result[:] = state.T
             if tape is not None:
-                tape.append((previous, gates[:size], gates[size:], candidate, recalled[2 * size :], carried[step]))
+                tape.append((embedded, carried, previous, gates[:size], gates[size:], candidate, remembered, retained))
         return states
 
     def _recur_back(self, layers: _Layers, inputs: np.ndarray, tape: list, errors: np.ndarray, into: _Layers) -> None:
         """Carry the errors of the states back through the window, and no further."""
-        embedded = layers.embedding.take(inputs, axis=0)
-        input_errors, error = np.empty((self.hidden, *inputs.shape), errors.dtype), 0
+        size, n_lanes = self.hidden, inputs.shape[1]
+        input_errors, error = np.empty((size, *inputs.shape), errors.dtype), np.zeros((size, n_lanes), errors.dtype)
+        at_gates = np.empty((3 * size, n_lanes), errors.dtype)
+        at_reset, at_update, at_candidate = np.split(at_gates, 3)
         for step in reversed(range(len(tape))):
-            previous, reset, update, candidate, recalled, carried = tape[step]
-            error = error + errors[step].T.copy()
-            passed = error * (1 - update)
-            at_candidate = passed * (1 - candidate * candidate)
-            at_recalled = at_candidate * reset
-            at_gates = [at_recalled * recalled * (1 - reset), passed * update * (previous - candidate)]
-            at_input, at_state = np.vstack([*at_gates, at_candidate]), np.vstack([*at_gates, at_recalled])
-            into.from_input[:] += at_input @ embedded[step]
-            into.from_state[:] += at_state @ previous.T
-            into.gate_bias[:, 0] += at_input.sum(axis=1)
-            input_errors[:, step] = layers.from_input.T @ at_input
-            error = (error * update + layers.from_state.T @ at_state) * carried
+            embedded, carried, previous, reset, update, candidate, remembered, retained = tape[step]
+            error += errors[step].T
+            kept = error * update
+            error -= kept
+            np.multiply(error, retained, out=at_update)
+            np.multiply(error, 1 - candidate * candidate, out=at_candidate)
+            np.multiply(at_candidate * remembered, 1 - reset, out=at_reset)
+            into.from_input[:] += at_gates @ embedded
+            input_errors[:, step] = layers.from_input[:, :-1].T @ at_gates
+            at_candidate *= reset
+            into.from_state[:] += at_gates @ previous.T
+            error = layers.from_state.T @ at_gates
+            error += kept
+            error *= carried
         symbols = inputs.ravel().astype(np.intp)
-        for unit, unit_errors in enumerate(input_errors):
-            into.embedding[:, unit] = np.bincount(symbols, unit_errors.ravel(), len(self.masses))
+        into.embedding.T[:] = [np.bincount(symbols, unit.ravel(), len(self.masses)) for unit in input_errors]
 
     def _predict(
         self, layers: _Layers, states: np.ndarray, targets: np.ndarray, into: _Layers | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
+    ) -> tuple[np.ndarray, np.ndarray | None]:
         """``log P(class) + log P(symbol | class)`` of each target; with ``into``, also the errors of the states."""
-        order = np.argsort(self.class_of[targets], kind="stable")
+        order = np.argsort(self.class_of.take(targets), kind="stable")
         states, targets = states.take(order, axis=0), targets[order].astype(np.intp)
-        classes = self.class_of[targets]
-        logs, errors = np.zeros(len(targets), states.dtype), np.zeros_like(states)
-
-        def apply(weights: str, bias: str, outcomes: slice, rows: slice, wanted: np.ndarray) -> None:
-            matrix = getattr(layers, weights)[outcomes]
-            log, odds, totals = _softmax(matrix, getattr(layers, bias)[outcomes], states[rows], wanted)
-            logs[rows] += log
-            if into is not None:
-                odds *= 1 / totals
-                odds[wanted, np.arange(len(wanted))] -= 1
-                getattr(into, weights)[outcomes] = odds @ states[rows]
-                getattr(into, bias)[outcomes, 0] = odds.sum(axis=1)
-                errors[rows] += odds.T @ matrix
-
-        apply("to_class", "class_bias", slice(None), slice(None), classes)
-        borders = offsets_of(np.bincount(classes))
-        for number in np.flatnonzero(np.diff(borders)):
-            rows, members = slice(*borders[number : number + 2]), slice(*self.class_offsets[number : number + 2])
-            apply("to_symbol", "symbol_bias", members, rows, targets[rows] - members.start)
+        classes = self.class_of[targets].astype(np.intp)
+        bounds = (np.abs(weights) @ np.ones_like(weights[0]) for weights in (layers.to_class, layers.to_symbol))
+        risky = max(map(np.max, bounds)) > _SAFE_LOGIT
+
+        logs, errors = _softmax(layers.to_class, states, classes, risky, into and into.to_class)
+        borders, firsts = offsets_of(np.bincount(classes)).tolist(), self.class_offsets.tolist()
+        targets -= self.class_offsets[classes]
+        for rows, members in zip(map(slice, borders, borders[1:]), map(slice, firsts, firsts[1:])):
+            if rows.start < rows.stop:
+                gradient = into and into.to_symbol[members]
+                log, error = _softmax(layers.to_symbol[members], states[rows], targets[rows], risky, gradient)
+                logs[rows] += log
+                if into:
+                    errors[rows] += error
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        return logs[back], errors if into is None else errors.take(back, axis=0)
+        return logs[back], into and errors.take(back, axis=0)
 
     def gradient(
         self, parameters: np.ndarray, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[float, np.ndarray, np.ndarray]:
         """The mean loss of a window of (step, lane) symbols, its gradient, and the last state. Target -1 is padding."""
         layers, gradient, tape = self._layers(parameters), np.zeros_like(parameters), []
-        into, real = self._layers(gradient), np.flatnonzero(targets.ravel() >= 0)
+        into, padding = self._layers(gradient), np.flatnonzero(targets < 0)
         states = self._recur(layers, inputs, state, tape)
-        errors = np.zeros((targets.size, self.hidden), states.dtype)
-        logs, errors[real] = self._predict(layers, states.reshape(errors.shape)[real], targets.ravel()[real], into)
-        self._recur_back(layers, inputs, tape, errors.reshape(states.shape), into)
-        gradient /= len(real)
-        return -float(logs.mean()), gradient, states[-1]
+        last, states = states[-1].copy(), states.reshape(targets.size, -1)
+        states[padding] = 0
+        logs, errors = self._predict(layers, states, np.maximum(targets.ravel(), 0), into)
+        logs[padding] = errors[padding] = 0
+        self._recur_back(layers, inputs, tape, errors.reshape(*targets.shape, -1), into)
+        gradient /= targets.size - len(padding)
+        return -float(logs.sum()) / (targets.size - len(padding)), gradient, last
 
     def train(self, parameters: np.ndarray, symbols: np.ndarray, window: int, learning_rate: float) -> np.ndarray:
         """The parameters after one pass over a stream of documents, backpropagating ``window`` steps at most."""
@@ -203,5 +225,5 @@ class RecurrentModel:
         for start in range(0, len(targets), window):
             states = self._recur(layers, inputs[start : start + window], state)
             state, wanted = states[-1], targets[start : start + window].ravel()
-            logs.append(self._predict(layers, states.reshape(-1, self.hidden), wanted)[0])
+            logs.append(self._predict(layers, states.reshape(len(wanted), -1), wanted)[0])
         return np.add.reduceat(np.concatenate(logs)[cells], offsets_of(lengths)[:-1], dtype=np.float64)

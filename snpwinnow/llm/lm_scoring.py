@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from snpwinnow.llm.batches import limit_transfers
 from snpwinnow.llm.documents import id_type, text, version
-from snpwinnow.llm.kernels.arrays import lists_of, offsets_of, struct_of
+from snpwinnow.llm.kernels.arrays import changes, group_sizes, lists_of, offsets_of, struct_of
 from snpwinnow.llm.kernels.gru import RecurrentModel
 from snpwinnow.llm.kernels.texts import Texts, Words
 from snpwinnow.operators.numbering import repeat_rows
@@ -33,7 +33,7 @@ from snpwinnow.scratch import materialize, releasing_shuffles, temporary_table
 _END = b""
 
 # What a block learns of each term that was trained on: its place among the block's terms, its count and its code.
-_KNOWN = {"slot": "<i4", "count": "<i8", "code": "<u2"}
+_KNOWN = np.dtype([("slot", "<i4"), ("count", "<i8"), ("code", "<u2")])
 
 # How many blocks a task takes, and how many copies of the network are summed in one place.
 _BLOCKS_PER_TASK = 4
@@ -113,27 +113,32 @@ def _count_symbols(vocabulary: DataFrame, settings: ModelSettings) -> _Counts:
     return _Counts(train_tokens, np.argsort(order).astype("<u2"), masses[order[: np.count_nonzero(masses)]])
 
 
-def _pack_known(known: pa.Table) -> pa.Table:
-    packed = {name: _single(known[name].to_numpy().astype(kind)) for name, kind in _KNOWN.items()}
-    return pa.table({"block": known["block"][:1], **packed})
+def _pack_known(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block and batch, so that far fewer rows have to travel back to the blocks."""
+    for batch in batches:
+        batch = batch.sort_by("block")
+        records = np.rec.fromarrays([batch[name].to_numpy() for name in _KNOWN.names], dtype=_KNOWN)
+        opens = changes(batch["block"].to_numpy())
+        packed = Texts(records.tobytes(), _KNOWN.itemsize * offsets_of(group_sizes(opens))).to_arrow()
+        yield pa.record_batch({"block": batch["block"].filter(opens), "records": packed.cast(pa.binary())})
 
 
-def _look_up(blocks: DataFrame, n_blocks: int, settings: ModelSettings) -> tuple[DataFrame, _Counts]:
-    """Count the training tokens, and store a row per block with what is known of its distinct terms."""
+def _look_up(blocks: DataFrame, settings: ModelSettings) -> tuple[DataFrame, _Counts]:
+    """Count the training tokens, and store what is known of each block's distinct terms."""
     trained = blocks.selectExpr("inline(arrays_zip(terms, counts)) AS (term, n)").where("n > 0")
     with temporary_table(trained.groupBy("term").agg(F.sum("n").alias("count"))) as vocabulary:
         vocabulary = _with_codes(vocabulary, settings)
-        known = skew_join(blocks.selectExpr("block", "posexplode(terms) AS (slot, term)"), vocabulary, "term")
-        by_block = _by_block(known.drop("term"), n_blocks).groupBy("block")
-        packed = by_block.applyInArrow(_pack_known, "block int, slot binary, count binary, code binary")
+        terms = blocks.selectExpr("block", "posexplode(terms) AS (slot, term)")
+        known = skew_join(terms, vocabulary.hint("shuffle_hash"), "term")
+        packed = known.drop("term").mapInArrow(_pack_known, "block int, records binary")
         return materialize(packed), _count_symbols(vocabulary, settings)
 
 
 def _encode_block(counts: _Counts, block: pa.Table, known: pa.Table) -> pa.Table:
     """Turn tokens into symbols, and sum per document all that the counts alone decide."""
     count, code = np.zeros((2, block["n_terms"][0].as_py()), np.int64)
-    slots, *values = (np.frombuffer(b"".join(known[name].to_pylist()), kind) for name, kind in _KNOWN.items())
-    count[slots], code[slots] = values
+    records = np.frombuffer(b"".join(known["records"].to_pylist()), _KNOWN)
+    count[records["slot"]], code[records["slot"]] = records["count"], records["code"]
     symbol = counts.symbol_of_code[code]
     total = counts.masses.sum() if counts.train_tokens else 1
     by_term = {
@@ -159,7 +164,7 @@ def _encode(rows: DataFrame, n_blocks: int, settings: ModelSettings) -> tuple[Da
         f"block int, documents array<struct<{described}>>, tokens binary, terms array<binary>, counts array<long>",
     )
     with releasing_shuffles(rows.sparkSession), temporary_table(tokenized) as blocks:
-        known, counts = _look_up(blocks, n_blocks, settings)
+        known, counts = _look_up(blocks, settings)
         tokens = blocks.selectExpr("block", "documents", "tokens", "size(terms) AS n_terms")
         left, right = (_by_block(side, n_blocks).groupBy("block") for side in (tokens, known))
         described += ", n_known: long, base_score: double, word_score: double"

@@ -28,8 +28,9 @@ def test_the_gradient_matches_finite_differences(network):
     assert model.gradient(parameters, *window)[1] == pytest.approx(np.subtract(above, below) / 2e-6, abs=1e-7)
 
 
-def test_the_next_symbols_have_probabilities_that_sum_to_one(network):
-    model, parameters = network
+@pytest.mark.parametrize("scale", [1, 1000])
+def test_the_next_symbols_have_probabilities_that_sum_to_one(network, scale):
+    model, parameters = network[0], scale * network[1]
     context = model.log_likelihoods(parameters, np.array([0, 5, 1]), np.array([3]))
     continued = np.array([[0, 5, 1, symbol] for symbol in range(7)])
     logs = [model.log_likelihoods(parameters, symbols, np.array([4])) for symbols in continued]
