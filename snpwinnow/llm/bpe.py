@@ -143,3 +143,13 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         return struct_of(decoded=tokenizer.decode(column))
 
     return add_columns(rows, kernel, [F.col("token_ids")], "decoded string")
+
+
+def round_trip(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """:func:`encode` followed by :func:`decode`, in one Python worker per task instead of two."""
+
+    def kernel(column: pa.Array) -> pa.StructArray:
+        ids = tokenizer.encode(column)
+        return struct_of(token_ids=ids, decoded=tokenizer.decode(ids))
+
+    return add_columns(documents, kernel, [text()], "token_ids array<int>, decoded string", _CHUNK_BYTES)

@@ -44,7 +44,7 @@ def load_tokenizer(folder: str | None = None) -> bpe.Tokenizer:
 
 def encode_and_decode(documents: DataFrame, tokenizer: bpe.Tokenizer) -> DataFrame:
     """Add ``token_ids``, their number and digest, and the digest of the text that they decode to."""
-    decoded = bpe.decode(bpe.encode(documents, tokenizer), tokenizer)
+    decoded = bpe.round_trip(documents, tokenizer)
     digests = {
         "n_tokens": F.size("token_ids").cast("long"),
         "ids_sha256": _sha256(F.concat_ws(",", F.col("token_ids").cast("array<string>"))),
