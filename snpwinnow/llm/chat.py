@@ -1,4 +1,8 @@
-"""Turning logged chat messages into canonical JSON transcripts, in which each tool result follows its call."""
+"""Turning logged chat messages into canonical JSON transcripts, in which each tool result follows its call.
+
+Calls and results are linked on rows that hold only their identifiers. The findings then travel with the messages in
+the one shuffle that gathers each conversation.
+"""
 
 from functools import partial, reduce
 
@@ -7,57 +11,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snpwinnow.llm.batches import add_columns
+from snpwinnow.llm.kernels.arrays import struct_of
 from snpwinnow.llm.kernels.json_values import check_schema
-from snpwinnow.llm.kernels.tool_calls import Tools, read_message
+from snpwinnow.llm.kernels.tool_calls import Tools, list_calls, read_message
 from snpwinnow.operators.numbering import number_rows
 from snpwinnow.partitioning import broadcast_if_small, skew_join
-from snpwinnow.scratch import materialize, materialize_with, releasing_shuffles
+from snpwinnow.scratch import materialize, materialize_with, releasing_shuffles, temporary_table
 
 _FIELDS = ("text", "role", "tool_calls", "tool_call_id")
-_READ = "json string, calls array<struct<call_id: string, depends_on: array<string>>>, problems array<string>"
+_CALLS = "calls array<struct<call_id: string, depends_on: array<string>>>"
+_READ = f"json string, {_CALLS}, problems array<string>"
 _STRINGS = pa.list_(pa.string())
-_READ_TYPE = pa.struct(
-    {
-        "json": pa.string(),
-        "calls": pa.list_(pa.struct({"call_id": pa.string(), "depends_on": _STRINGS})),
-        "problems": _STRINGS,
-    }
-)
+_CALLS_TYPE = pa.list_(pa.struct({"call_id": pa.string(), "depends_on": _STRINGS}))
+_READ_TYPE = pa.struct({"json": pa.string(), "calls": _CALLS_TYPE, "problems": _STRINGS})
 _LAST_TURN = (1 << 63) - 1
 
 
+def _decoded(column: pa.Array) -> list[str | None]:
+    return [raw if raw is None else raw.decode(errors="replace") for raw in column.cast(pa.binary()).to_pylist()]
+
+
+def _list_batch(tool_calls: pa.Array) -> pa.StructArray:
+    return struct_of(calls=pa.array(map(list_calls, _decoded(tool_calls)), _CALLS_TYPE))
+
+
 def _read_batch(tools: Tools, *columns: pa.Array) -> pa.StructArray:
-    fields = (
-        [value if value is None else value.decode(errors="replace") for value in column.cast(pa.binary()).to_pylist()]
-        for column in columns
-    )
-    return pa.array([read_message(tools, *message) for message in zip(*fields)], _READ_TYPE)
+    return pa.array([read_message(tools, *message) for message in zip(*map(_decoded, columns))], _READ_TYPE)
 
 
-def _read(messages: DataFrame, tools: Tools) -> DataFrame:
-    """``chat, message, json, calls, answers, problems``. ``message`` names a message and sorts in logged order.
+def _keyed(messages: DataFrame) -> DataFrame:
+    """``chat, message`` and the fields. ``message`` names a message and sorts in logged order.
 
     ``chat`` wraps the id in a struct, so that a null id joins like any other.
     """
     present = {name.lower() for name in messages.columns}
     fields = [(F.col(name) if name in present else F.lit(None)).cast("string").alias(name) for name in _FIELDS]
-    rows = messages.select(F.struct("conv_id").alias("chat"), "turn", *fields)
-    read = add_columns(rows, partial(_read_batch, tools), [F.col(name) for name in _FIELDS], _READ)
-    message = f"struct(coalesce(bigint(turn), {_LAST_TURN}) AS turn, xxhash64(json, problems) AS digest) AS message"
-    return read.selectExpr("chat", message, "json", "calls", "tool_call_id AS answers", "problems")
+    digest = "xxhash64(coalesce(text, ''), coalesce(tool_calls, ''), isnull(role), role, tool_call_id)"
+    message = f"struct(coalesce(bigint(turn), {_LAST_TURN}) AS turn, {digest} AS digest) AS message"
+    return messages.select(F.struct("conv_id").alias("chat"), "turn", *fields).selectExpr("chat", message, *_FIELDS)
 
 
-def _problem(rows: DataFrame, kind: str) -> DataFrame:
-    return rows.selectExpr("chat", "message", f"'{kind} ' || call_id AS problem")
+def _traffic(keyed: DataFrame) -> DataFrame:
+    """``chat, message, calls, answers`` for the messages that make or answer a call."""
+    involved = keyed.where("tool_calls != '' OR tool_call_id IS NOT NULL")
+    listed = add_columns(involved, _list_batch, [F.col("tool_calls")], _CALLS)
+    return listed.selectExpr("chat", "message", "calls", "tool_call_id AS answers")
 
 
-def _link(read: DataFrame) -> DataFrame:
+def _link(traffic: DataFrame) -> DataFrame:
     """``chat, message, call, link_problems`` for the messages that answer a call or have a problem with one."""
     key = ["chat", "call_id"]
-    calls = read.selectExpr("chat", "message", "posexplode(calls) AS (step, listed)")
+    calls = traffic.selectExpr("chat", "message", "posexplode(calls) AS (step, listed)")
     calls = calls.selectExpr("chat", "message", "listed.*", "struct(message, step) AS place")
     first_calls = calls.groupBy(*key).agg(F.min("place").alias("call"))
-    results = read.where("answers IS NOT NULL").selectExpr("chat", "answers AS call_id", "message")
+    results = traffic.where("answers IS NOT NULL").selectExpr("chat", "answers AS call_id", "message")
     first_results = results.groupBy(*key).agg(F.min("message").alias("result")).hint("shuffle_hash")
     links = materialize(first_calls.join(first_results, key, "left")).hint("shuffle_hash")
 
@@ -80,17 +87,52 @@ def _link(read: DataFrame) -> DataFrame:
     )
 
 
-def _in_parts(entries: DataFrame, read: DataFrame, max_messages: int) -> DataFrame:
-    """Add ``part``. Only the conversations that need several parts are numbered, by a sort over all tasks."""
-    sizes = read.groupBy("chat").count().where(f"count > {max_messages}").select("chat")
-    long_chats, measured = materialize_with(sizes, n_chats="count(*)")
-    if not measured["n_chats"]:
-        return entries.selectExpr("*", "0L AS part")
-    long_chats = broadcast_if_small(long_chats, measured["n_chats"])
-    numbered, _ = number_rows(skew_join(entries, long_chats, "chat", "left_semi").distinct(), ["chat", "place"], "n")
-    firsts = broadcast_if_small(numbered.groupBy("chat").agg(F.min("n").alias("first")), measured["n_chats"])
-    parted = skew_join(numbered, firsts, "chat").selectExpr(*entries.columns, f"(n - first) div {max_messages} AS part")
-    return skew_join(entries, long_chats, "chat", "left_anti").selectExpr("*", "0L AS part").union(parted)
+def _with_findings(keyed: DataFrame, links: DataFrame, tools: Tools) -> DataFrame:
+    """A row of ``chat, message, json, n_calls, problems`` for each message, and beside them the rows of ``links``."""
+    read = add_columns(keyed, partial(_read_batch, tools), [F.col(name) for name in _FIELDS], _READ)
+    read = read.selectExpr("chat", "message", "json", "size(calls) AS n_calls", "problems")
+    return read.unionByName(links, allowMissingColumns=True)
+
+
+def _entries(rows: DataFrame) -> DataFrame:
+    """``chat, place, json, n_calls, linked, problems``: each message once, merged with its row of the links."""
+    merged = (F.first(name, ignorenulls=True).alias(name) for name in rows.columns if name not in ("chat", "message"))
+    return (
+        rows.groupBy("chat", "message")
+        .agg(*merged)
+        .selectExpr(
+            "chat",
+            "struct(coalesce(call.message, message) AS after, coalesce(call.step, -1) AS step, message) AS place",
+            "json",
+            "n_calls",
+            "call IS NOT NULL AS linked",
+            "concat(problems, coalesce(link_problems, array())) AS problems",
+        )
+    )
+
+
+def _in_parts(entries: DataFrame, n_chats: int, max_messages: int) -> DataFrame:
+    """Add ``part``. The messages are numbered by a sort over all tasks, so no conversation meets in one."""
+    numbered, _ = number_rows(entries, ["chat", "place"], "n")
+    firsts = broadcast_if_small(numbered.groupBy("chat").agg(F.min("n").alias("first")), n_chats)
+    return skew_join(numbered, firsts, "chat").selectExpr(*entries.columns, f"(n - first) div {max_messages} AS part")
+
+
+def _transcripts(entries: DataFrame) -> DataFrame:
+    return (
+        entries.groupBy("chat", "part")
+        .agg(F.expr("sort_array(collect_list(struct(place, json, n_calls, linked, problems))) AS entries"))
+        .selectExpr(
+            "chat.conv_id",
+            "part",
+            """'{"messages":[' || array_join(entries.json, ',') || ']}' AS transcript""",
+            "size(entries) AS n_messages",
+            "aggregate(entries.n_calls, 0, (total, n) -> total + n) AS n_calls",
+            "size(array_remove(entries.linked, false)) AS n_linked",
+            "sort_array(array_distinct(flatten(entries.problems))) AS problems",
+        )
+        .selectExpr("*", "size(problems) = 0 AS valid")
+    )
 
 
 def format_transcripts(messages: DataFrame, tools: Tools, max_messages: int = 1000) -> DataFrame:
@@ -98,7 +140,7 @@ def format_transcripts(messages: DataFrame, tools: Tools, max_messages: int = 10
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``. It may have ``tool_calls``, a JSON list of objects
     with ``id``, ``name``, ``arguments`` and ``depends_on``, and ``tool_call_id``, the call that a message answers.
-    ``tools`` gives the JSON Schema of each tool's arguments.
+    ``tools`` gives the JSON Schema of each tool's arguments. The messages are read more than once.
 
     Messages go by turn. The calls of a message are put in the order of their dependencies, and their results follow
     that message in the same order, whenever they were logged. A conversation is cut into parts of ``max_messages``,
@@ -110,32 +152,21 @@ def format_transcripts(messages: DataFrame, tools: Tools, max_messages: int = 10
     messages of one turn are ordered by a hash. A null text is empty, a null turn comes last, a null role is a
     problem, and null ids form one conversation. Other columns are ignored.
     """
+    if max_messages < 1:
+        raise ValueError("max_messages must be at least 1")
     for schema in tools.values():
         check_schema(schema)
-    with releasing_shuffles(messages.sparkSession):
-        read = materialize(_read(messages, tools))
-        links = materialize(_link(read))
-    entries = skew_join(read, links, ["chat", "message"], "left").selectExpr(
-        "chat",
-        "struct(coalesce(call.message, message) AS after, coalesce(call.step, -1) AS step, message) AS place",
-        "json",
-        "size(calls) AS n_calls",
-        "call IS NOT NULL AS linked",
-        "concat(problems, coalesce(sort_array(link_problems), array())) AS problems",
-    )
-    gathered = "sort_array(collect_set(struct(place, json, n_calls, linked, problems))) AS entries"
-    return (
-        _in_parts(entries, read, max_messages)
-        .groupBy("chat", "part")
-        .agg(F.expr(gathered))
-        .selectExpr(
-            "chat.conv_id",
-            "part",
-            """'{"messages":[' || array_join(entries.json, ',') || ']}' AS transcript""",
-            "size(entries) AS n_messages",
-            "aggregate(entries.n_calls, 0, (total, n) -> total + n) AS n_calls",
-            "size(array_remove(entries.linked, false)) AS n_linked",
-            "sort_array(array_distinct(flatten(entries.problems))) AS problems",
-        )
-        .selectExpr("*", "size(problems) = 0 AS valid")
-    )
+    keyed = _keyed(messages)
+    with releasing_shuffles(messages.sparkSession), temporary_table(_traffic(keyed)) as traffic:
+        links = materialize(_link(traffic))
+        sizes = keyed.groupBy("chat").count()
+        long_chats, measured = materialize_with(sizes.where(f"count > {max_messages}").select("chat"), n="count(*)")
+
+    def chosen(how: str) -> DataFrame:
+        listed = broadcast_if_small(long_chats, measured["n"])
+        return _with_findings(skew_join(keyed, listed, "chat", how), skew_join(links, listed, "chat", how), tools)
+
+    whole = _transcripts(_entries(chosen("left_anti").repartition("chat")).selectExpr("*", "0L AS part"))
+    if not measured["n"]:
+        return whole
+    return whole.union(_transcripts(_in_parts(_entries(chosen("left_semi")), measured["n"], max_messages)))

@@ -64,6 +64,15 @@ def _in_dependency_order(calls: list[dict[str, Any]], problems: list[str]) -> li
     return ordered + stuck
 
 
+def _outline(calls: list[dict[str, Any]]) -> list[dict[str, Any]]:
+    return [{"call_id": call["id"], "depends_on": call["depends_on"]} for call in calls]
+
+
+def list_calls(tool_calls: str | None) -> list[dict[str, Any]]:
+    """Only the ``calls`` of :func:`read_message`, without the cost of validating and serialising them."""
+    return _outline(_in_dependency_order(_read_calls(tool_calls, {}, []), [])) if tool_calls else []
+
+
 def read_message(
     tools: Tools, text: str | None, role: str | None, tool_calls: str | None, tool_call_id: str | None
 ) -> dict[str, Any]:
@@ -80,6 +89,6 @@ def read_message(
     return {
         # Arguments were within the limit on their own, so the levels of the message around them do not count.
         "json": canonical(message, depth=-MAX_DEPTH),
-        "calls": [{"call_id": call["id"], "depends_on": call["depends_on"]} for call in calls],
+        "calls": _outline(calls),
         "problems": problems,
     }

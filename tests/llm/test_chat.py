@@ -129,6 +129,20 @@ def test_a_long_conversation_is_cut_into_parts(spark):
     assert [text for part in range(3) for text in contents(found[1, part])] == list(map(str, range(25)))
 
 
+def test_results_follow_their_calls_across_parts(spark):
+    rows = [calling(1, 0, call("a"), call("b")), *((1, turn, "user", str(turn), None, None) for turn in range(1, 6))]
+    found = transcripts(spark, [*rows, answer(1, 9, "a"), *[answer(2, 0, "a")] * 9], max_messages=4)
+    assert {key: (contents(row), row.problems) for key, row in found.items()} == {
+        (1, 0): (["", "result a", "1", "2"], ["missing_result b"]),
+        (1, 1): (["3", "4", "5"], []),
+        (2, 0): (["result a"], ["orphan_result a"]),
+    }
+
+
+def test_rows_that_differ_only_in_which_field_is_null_are_two_messages(spark):
+    assert transcripts(spark, [(1, 0, "user", "", None, None), (1, 0, None, "", None, "user")])[1, 0].n_messages == 2
+
+
 def test_empty_table(spark):
     assert transcripts(spark, []) == {}
 

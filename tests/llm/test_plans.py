@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from snpwinnow.llm import queries
+from snpwinnow.llm.chat import format_transcripts
 from snpwinnow.llm.documents import KEY, attach, keyed
 from snpwinnow.llm.quality import judge_quality
 from snpwinnow.llm.suffix_dedup import remove_repeated_bytes
@@ -37,5 +38,11 @@ def test_finding_repeats_and_cutting_them_out_share_one_shuffle_of_the_texts(odd
     assert re.search(r"ReusedExchange \[.*text#", plan_of(result))
 
 
+def test_chat_messages_are_shuffled_once(spark, sample_dir, plan_of, tight):
+    plan = plan_of(format_transcripts(spark.read.parquet(f"{sample_dir}/conversations.parquet"), {}), "formatted")
+    exchanges = re.findall(r"Exchange\n(Input.*)", plan)
+    assert sum("json#" in columns or "text#" in columns for columns in exchanges) == 1
+
+
 def test_url_rules_run_no_python_and_no_nested_loop(spark, sample_dir, plan_of):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(queries.url_verdicts(spark, sample_dir)))
