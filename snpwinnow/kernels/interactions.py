@@ -31,12 +31,15 @@ def pair_sums(codes: np.ndarray, y: np.ndarray, first: np.ndarray, second: np.nd
 def _incomplete_beta(a: np.ndarray, b: np.ndarray, x: np.ndarray, rest: np.ndarray) -> np.ndarray:
     """The regularised function at ``x = 1 - rest`` below its mean, by its continued fraction (DLMF 8.17.22)."""
     fraction, upper, lower = np.ones_like(x), np.ones_like(x), np.zeros_like(x)
+    # Each value stops on its own: with many samples, rounding keeps them from all settling on the same step.
+    moving = np.ones(len(x), bool)
     for step in count(1):
         m = step // 2
         term = (-(a + m) * (a + b + m) if step % 2 else m * (b - m)) * x / ((a + step - 1) * (a + step))
         upper, lower = 1 + term / upper, 1 / (1 + term * lower)
-        fraction *= upper * lower
-        if step % 2 and not (np.abs(upper * lower - 1) > 1e-13).any():
+        factor = np.where(moving, upper * lower, 1)
+        fraction *= factor
+        if step % 2 and not (moving := np.abs(factor - 1) > 1e-13).any():
             break
     shapes, shape_of = np.unique(a + 1j * b, return_inverse=True)
     log_beta = np.array([math.lgamma(s.real) + math.lgamma(s.imag) - math.lgamma(s.real + s.imag) for s in shapes])

@@ -41,6 +41,12 @@ def test_tail_probabilities(freedom):
     np.testing.assert_allclose(found, [_tail(value, freedom) for value in t], rtol=0, atol=1e-10)
 
 
+def test_tail_probabilities_of_a_huge_cohort_are_normal():
+    t = np.linspace(0, 5, 20_000)
+    found = two_sided_probability(t**2, np.full(len(t), 1e7))
+    np.testing.assert_allclose(found, [math.erfc(value / math.sqrt(2)) for value in t], rtol=0, atol=1e-7)
+
+
 def test_every_pair_is_tested_as_plain_least_squares_would(spark, data_dir):
     scan = queries.pair_interaction_scan(spark, data_dir).toArrow().to_pandas()
     found = dict(list(scan.sort_values(["v1", "v2"]).groupby(STUDY_FIT)))
