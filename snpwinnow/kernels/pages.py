@@ -55,17 +55,6 @@ def _located(run: pa.RecordBatch, variant: np.ndarray, **columns: pa.Array | np.
     return pa.record_batch({**place, **columns})
 
 
-def count_genotypes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the rows' ``weight`` per variant and ordered pair of alleles."""
-    for run in _runs(batches, "shard", "first_ordinal", "weight"):
-        alleles, codes = Calls.of(run["page"])
-        shape = (codes.shape[1], len(alleles), len(alleles))
-        counted = pc.value_counts(((np.arange(shape[0]) * shape[1] + codes[..., 0]) * shape[2] + codes[..., 1]).ravel())
-        variant, first, second = np.unravel_index(counted.field("values").to_numpy(), shape)
-        n = counted.field("counts").to_numpy() * run["weight"][0].as_py()
-        yield _located(run, variant, a1=alleles.take(first), a2=alleles.take(second), n=n)
-
-
 def find_carriers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per variant and allele, count the copies in complete calls, and set the ``bit_no`` of the rows that have one."""
     for run in _runs(batches, "shard", "first_ordinal"):

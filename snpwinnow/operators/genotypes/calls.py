@@ -1,14 +1,14 @@
 """Turning sample lines into calls, and into per-variant summaries of calls.
 
 A line can span a whole chromosome, so it is first cut into *pages* of a bounded number of variants. Pages, not
-calls, are what gets shuffled: calls are expanded only in the last stage, and summaries never expand them at all.
+calls, are what gets shuffled: calls are expanded only in the stage that returns them or sums them up.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snpwinnow.functions.genotype import Coding, dosage, has_short_tokens
-from snpwinnow.kernels.pages import count_genotypes, find_carriers
+from snpwinnow.kernels.pages import find_carriers
 from snpwinnow.operators.genotypes.lines import SAMPLE_KEY, current_lines
 from snpwinnow.operators.numbering import number_rows
 from snpwinnow.partitioning import broadcast_if_small, spread
@@ -22,6 +22,9 @@ VARIANTS_PER_PAGE = 1024
 # The same page of up to this many samples goes to one task; a larger cohort is spread over several.
 SAMPLES_PER_STRIPE = 2048
 
+# The call at a ``place`` of a split page.
+_CALL = ("parts[2 * place * gap] AS a1", "parts[(2 * place + 1) * gap] AS a2")
+
 
 def cut_pages(lines: DataFrame) -> DataFrame:
     """Replace ``tokens`` by ``first_ordinal, page``, a row per page."""
@@ -43,6 +46,15 @@ def _with_stripe(rows: DataFrame, number: str) -> DataFrame:
     return rows.selectExpr("*", f"{number} div {SAMPLES_PER_STRIPE} AS stripe")
 
 
+def _split_pages(pages: DataFrame) -> DataFrame:
+    """Add ``parts``, in which the tokens of the ``page`` lie ``gap`` apart."""
+    # Splitting into characters is several times faster than splitting at spaces, and leaves tokens two apart.
+    split_page = f"""if({has_short_tokens("page")}, struct(split(page, '') AS parts, 2 AS gap),
+                        struct(split(page, ' ') AS parts, 1 AS gap))"""
+    # A generator of one row makes generated code split the page once, rather than once per variant.
+    return pages.selectExpr("*", f"inline(array({split_page}))")
+
+
 def decode_calls(ped_lines: DataFrame, expected: DataFrame, variants: DataFrame) -> DataFrame:
     """``shard, sample_id, line_no, a1, a2``: the call of every current line at each of its shard's ``variants``.
 
@@ -58,16 +70,12 @@ def decode_calls(ped_lines: DataFrame, expected: DataFrame, variants: DataFrame)
         .join(stripes, "shard")
     )
     pages = _with_stripe(cut_pages(current_lines(ped_lines, expected)), "line_no")
-    # Splitting into characters is several times faster than splitting at spaces, and leaves tokens two apart.
-    split_page = f"""if({has_short_tokens("page")}, struct(split(page, '') AS parts, 2 AS gap),
-                        struct(split(page, ' ') AS parts, 1 AS gap))"""
     return (
         spread(pages, *TILE_KEY)
         .join(spread(wanted, *TILE_KEY).hint("shuffle_hash"), TILE_KEY)
-        # A generator of one row makes generated code split the page once, rather than once per variant.
-        .selectExpr("*", f"inline(array({split_page}))")
+        .transform(_split_pages)
         .selectExpr("*", "inline(wanted)")
-        .selectExpr("*", "parts[2 * place * gap] AS a1", "parts[(2 * place + 1) * gap] AS a2")
+        .selectExpr("*", *_CALL)
         .select(*carried, *SAMPLE_KEY, "line_no", "a1", "a2")
     )
 
@@ -78,9 +86,9 @@ def encode_dosages(ped_lines: DataFrame, expected: DataFrame, counted: DataFrame
     return calls.select("variant_id", "sample_id", dosage(coding).alias("dosage"), "line_no")
 
 
-def _in_stripes(pages: DataFrame, number: str, order: str) -> DataFrame:
+def _in_stripes(pages: DataFrame, number: str) -> DataFrame:
     """Lay pages out so that the same page of a stripe of lines, by their ``number``, is read in a row."""
-    return spread(_with_stripe(pages, number), *TILE_KEY).sortWithinPartitions(*PAGE_KEY, order)
+    return spread(_with_stripe(pages, number), *TILE_KEY).sortWithinPartitions(*PAGE_KEY, number)
 
 
 def genotype_counts(lines: DataFrame, weight: str = "1") -> DataFrame:
@@ -90,8 +98,15 @@ def genotype_counts(lines: DataFrame, weight: str = "1") -> DataFrame:
     aggregations per variant adds them up without another shuffle.
     """
     pages = cut_pages(lines.selectExpr("shard", "line_no", "tokens", f"bigint({weight}) AS weight"))
-    schema = "shard string, ordinal bigint, a1 string, a2 string, n bigint"
-    return spread(_in_stripes(pages, "line_no", "weight").mapInArrow(count_genotypes, schema), *VARIANT_KEY)
+    places = "explode(sequence(0, int((size(parts) - 1) div (2 * gap)))) AS place"
+    counts = (
+        _split_pages(_in_stripes(pages, "line_no"))
+        .selectExpr("*", places)
+        .selectExpr(*TILE_KEY, "place", "weight", *_CALL)
+        .groupBy(*TILE_KEY, "place", "a1", "a2")
+        .agg(F.expr("sum(weight) AS n"))
+    )
+    return spread(counts.selectExpr("shard", "first_ordinal + place AS ordinal", "a1", "a2", "n"), *VARIANT_KEY)
 
 
 def allele_carriers(lines: DataFrame, samples: DataFrame) -> DataFrame:
@@ -104,7 +119,7 @@ def allele_carriers(lines: DataFrame, samples: DataFrame) -> DataFrame:
     pages = cut_pages(lines.join(bits, "sample_id").select("shard", "bit_no", "tokens"))
     schema = "shard string, ordinal bigint, allele string, copies bigint, carriers binary"
     return (
-        spread(_in_stripes(pages, "bit_no", "bit_no").mapInArrow(find_carriers, schema), *VARIANT_KEY)
+        spread(_in_stripes(pages, "bit_no").mapInArrow(find_carriers, schema), *VARIANT_KEY)
         .groupBy(*VARIANT_KEY, "allele")
         .agg(F.expr("sum(copies) AS copies"), F.expr("listagg(carriers) AS carriers"))
     )
