@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from snpwinnow.operators.numbering import number_lines
 from snpwinnow.partitioning import skew_join
+from snpwinnow.scratch import materialize
 
 LABEL = r"substring_index(line_text, '\t', 1)"
 
@@ -80,47 +81,53 @@ def first_per_label(lines: DataFrame) -> DataFrame:
     return first.select("study_id", "label", "line.*")
 
 
-def kept_lines(lines: DataFrame) -> DataFrame:
+def kept_lines(lines: DataFrame, sheet_headers: DataFrame) -> DataFrame:
     """``study_id, label, header_no, line_no, line_text``: the first well-formed line of each label."""
-    shapes = headers(lines).select("study_id", "header_no", "n_fields")
+    shapes = sheet_headers.select("study_id", "header_no", "n_fields")
     return first_per_label(data_lines(lines, shapes).drop("n_fields"))
 
 
-def with_fields(kept: DataFrame, lines: DataFrame) -> DataFrame:
+def _parsed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The :func:`kept_lines` and the :func:`headers`. Those are stored, since finding them reads every line."""
+    sheet_headers = materialize(headers(lines))
+    return kept_lines(lines, sheet_headers), sheet_headers
+
+
+def with_fields(kept: DataFrame, sheet_headers: DataFrame) -> DataFrame:
     """Add the ``samples`` of their sheet to kept lines, and replace their text by its ``fields``."""
-    samples = headers(lines).select("study_id", "samples")
+    samples = sheet_headers.select("study_id", "samples")
     return skew_join(kept, samples, "study_id", "left").selectExpr("*", SPLIT_ONCE).drop("line_text")
 
 
-def _cells(kept: DataFrame, lines: DataFrame) -> DataFrame:
-    return with_fields(kept, lines).selectExpr("*", "inline_outer(samples)").where("field_no IS NOT NULL")
+def _cells(kept: DataFrame, sheet_headers: DataFrame) -> DataFrame:
+    return with_fields(kept, sheet_headers).selectExpr("*", "inline_outer(samples)").where("field_no IS NOT NULL")
 
 
 def matrix_cells(lines: DataFrame) -> DataFrame:
     """``study_id, variant_id, sample_id, dosage`` for every cell of dosage matrices."""
     dosage = f"{dosage_of('fields[field_no]')} AS dosage"
-    return _cells(kept_lines(lines), lines).selectExpr("study_id", "label AS variant_id", "sample_id", dosage)
+    return _cells(*_parsed(lines)).selectExpr("study_id", "label AS variant_id", "sample_id", dosage)
 
 
 def indexed_matrix_cells(lines: DataFrame) -> DataFrame:
     """:func:`matrix_cells` with ``idx``, the variant's place among those of its study, from 0."""
     dosage = f"{dosage_of('fields[field_no]')} AS dosage"
-    kept, line_key = kept_lines(lines), ["study_id", "label"]
+    (kept, sheet_headers), line_key = _parsed(lines), ["study_id", "label"]
     places = number_lines(kept.select(*line_key, "line_no"), "study_id", "idx").drop("line_no")
-    cells = _cells(kept.join(places, line_key, "left"), lines)
+    cells = _cells(kept.join(places, line_key, "left"), sheet_headers)
     return cells.selectExpr("study_id", "label AS variant_id", "sample_id", "int(idx) AS idx", dosage)
 
 
 def phenotype_cells(lines: DataFrame) -> DataFrame:
     """``study_id, trait_id, sample_id, y`` for every cell of phenotype files."""
     value = f"{number_of('fields[field_no]')} AS y"
-    return _cells(kept_lines(lines), lines).selectExpr("study_id", "label AS trait_id", "sample_id", value)
+    return _cells(*_parsed(lines)).selectExpr("study_id", "label AS trait_id", "sample_id", value)
 
 
 def l2_normalize(lines: DataFrame) -> DataFrame:
     """``study_id, variant_id, sample_id, scaled``: dosages over their line's Euclidean norm, null if that is 0."""
     return (
-        with_fields(kept_lines(lines), lines)
+        with_fields(*_parsed(lines))
         .selectExpr("*", f"explode(array(transform(samples.field_no, i -> {dosage_of('fields[i]')}))) AS dosages")
         .selectExpr("*", "sqrt(aggregate(dosages, 0L, (total, d) -> total + coalesce(d * d, 0))) AS norm")
         .selectExpr("*", "posexplode(dosages) AS (place, dosage)")
@@ -135,9 +142,9 @@ def l2_normalize(lines: DataFrame) -> DataFrame:
 
 def sample_table(lines: DataFrame, variant_ids: Sequence[str]) -> DataFrame:
     """``study_id, sample_id`` and a column of dosages for each of a few variants. Only their lines are decoded."""
-    kept = kept_lines(lines)
-    chosen = _cells(kept.where(F.col("label").isin(list(variant_ids))), lines)
-    everyone = headers(lines).join(kept.select("study_id").distinct(), "study_id", "left_semi")
+    kept, sheet_headers = _parsed(lines)
+    chosen = _cells(kept.where(F.col("label").isin(list(variant_ids))), sheet_headers)
+    everyone = sheet_headers.join(kept.select("study_id").distinct(), "study_id", "left_semi")
     columns = (F.max(F.when(F.col("label") == name, F.col("dosage"))).alias(name) for name in variant_ids)
     return (
         chosen.selectExpr("study_id", "sample_id", "label", f"{dosage_of('fields[field_no]')} AS dosage")
@@ -159,10 +166,11 @@ def validate_studies(matrix_lines: DataFrame, phenotype_lines: DataFrame) -> Dat
 
     def shape(lines: DataFrame, name: str) -> DataFrame:
         n_lines = lines.groupBy("study_id").agg(F.expr("count(DISTINCT line_no) AS n_lines"))
-        n_kept = kept_lines(lines).groupBy("study_id").count()
+        kept, sheet_headers = _parsed(lines)
+        n_kept = kept.groupBy("study_id").count()
         fields = """coalesce(count, 0) AS n_kept, n_lines - 1 - coalesce(count, 0) AS n_dropped,
                     slice(fields, 2, size(fields)) AS ids"""
-        described = headers(lines).join(n_lines, "study_id").join(n_kept, "study_id", "left")
+        described = sheet_headers.join(n_lines, "study_id").join(n_kept, "study_id", "left")
         return described.selectExpr("study_id", f"struct({fields}) AS {name}")
 
     return (

@@ -54,7 +54,7 @@ class ReplicateStream(StreamingJob):
         self._lines.commit(batch_id, batch)
         studies = self._lines.batch(batch_id).select("study_id")
         lines = materialize(self._lines.read(batch_id + 1, keys=studies))
-        kept = sheets.kept_lines(lines).withColumnRenamed("label", "trait_id").select(*_ORIGIN)
+        kept = sheets.kept_lines(lines, sheets.headers(lines)).withColumnRenamed("label", "trait_id").select(*_ORIGIN)
         scored = self.rates.read(batch_id, keys=studies).selectExpr(*STUDY_FIT, "struct(header_no, line_no) AS origin")
         changed = kept.join(scored, STUDY_FIT, "full").where("origin IS DISTINCT FROM struct(header_no, line_no)")
         changed = materialize(changed.select(*_ORIGIN))

@@ -14,7 +14,7 @@ from snpwinnow.operators.genotypes.maps import expected_tokens, measured_ids
 from snpwinnow.operators.genotypes.matrix import dosage_matrix
 from snpwinnow.operators.network.graph import Network
 from snpwinnow.operators.network.transitions import transition_matrix
-from snpwinnow.operators.selection.sheets import kept_lines
+from snpwinnow.operators.selection.sheets import headers, kept_lines
 from snpwinnow.queries import annotation, genotypes, network, selection
 from snpwinnow.scratch import materialize
 from tests.support import frame
@@ -60,7 +60,8 @@ def _hot_shard(rows: DataFrame) -> DataFrame:
 
 
 def _hot_study(rows: DataFrame) -> DataFrame:
-    return kept_lines(rows.selectExpr("key AS study_id", "id AS line_no", "text AS line_text"))
+    lines = rows.selectExpr("key AS study_id", "id AS line_no", "text AS line_text")
+    return kept_lines(lines, headers(lines))
 
 
 def _hub_gene(rows: DataFrame) -> DataFrame:
@@ -108,6 +109,18 @@ def test_scans_read_only_what_they_need(spark, sample_dir, plan_of):
     assert "In(layer" in plan_of(network.simplify_edges(spark, sample_dir))
 
 
+@pytest.mark.parametrize(
+    "query, scanned, most",
+    [
+        (network.transition_matrix, "src:string", 2),
+        (selection.read_matrix_files, "line_text:string", 3),
+        (selection.l2_normalize, "line_text:string", 1),
+    ],
+)
+def test_what_is_needed_twice_is_not_derived_twice(spark, sample_dir, plan_of, query, scanned, most):
+    assert plan_of(query(spark, sample_dir)).count(scanned) <= most
+
+
 def test_genotype_lines_are_tokenized_once(spark, sample_dir, plan_of):
     assert plan_of(genotypes.allele_frequencies(spark, sample_dir)).count("regexp_replace(alleles") == 1
 
