@@ -6,6 +6,9 @@ verify their distance.
 
 One list holds a 256th of the corpus, which is too much to tally. The index is therefore sharded by the first few
 bytes that a pair has in common, and a shard tallies only the positions after those.
+
+A large group of near copies crowds its shards. These are cut into blocks, which are first searched on their own. That
+already connects most of such a group, and only the fingerprints that it leaves out must then meet the whole shard.
 """
 
 from functools import partial
@@ -25,9 +28,12 @@ from snpwinnow.operators.network.components import label_components
 from snpwinnow.partitioning import broadcast_if_small, skew_join, spread
 from snpwinnow.scratch import materialize, materialize_with
 
-# A shard of more fingerprints is cut into blocks of about this many, and each pair of blocks is a tile of its own.
+# A shard of more fingerprints is cut into blocks of about this many. A task searches tiles of one or two blocks.
 BLOCK_FINGERPRINTS = 2048
 
+# The first search of a crowded shard need only find its core, so its blocks are this many times smaller.
+_FIRST_CUTS = 4
+
 _BATCH_ROWS = 1 << 14
 _TILE = ("shard", "low_block", "high_block")
 
@@ -51,21 +57,44 @@ def _sharded(values: DataFrame, key_bytes: int, max_distance: int) -> DataFrame:
     return values.selectExpr("fingerprint", f"inline(array({', '.join(shards)}))")
 
 
-def _tiled(entries: DataFrame) -> DataFrame:
-    """Add ``low_block, high_block, side``: side is 0 in the tile of one block, else 1 or 2 for the two blocks."""
-    sizes = entries.groupBy("shard").agg(F.expr(f"int(ceil(count(*) / {BLOCK_FINGERPRINTS})) AS n_blocks"))
-    crowded, measured = materialize_with(sizes.where("n_blocks > 1"), n_shards="count(*)")
-    return (
-        skew_join(entries, broadcast_if_small(crowded, measured["n_shards"]), "shard", "left")
-        .fillna(1, "n_blocks")
-        .selectExpr("*", "pmod(hash(fingerprint), n_blocks) AS own", "explode(sequence(0, n_blocks - 1)) AS other")
-        .selectExpr(
-            *entries.columns,
-            "least(own, other) AS low_block",
-            "greatest(own, other) AS high_block",
-            "CASE WHEN own = other THEN 0 WHEN own < other THEN 1 ELSE 2 END AS side",
-        )
+def _n_blocks(n_fingerprints: str) -> str:
+    return f"int(ceil(({n_fingerprints}) / {BLOCK_FINGERPRINTS}))"
+
+
+def _single_blocks(entries: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Add each entry's ``own`` block, and the same as the ``other`` one that it meets."""
+    own = f"pmod(xxhash64(shard, fingerprint), coalesce({_FIRST_CUTS} * n_blocks, 1)) AS own"
+    return skew_join(entries, crowded, "shard", "left").selectExpr(*entries.columns, own, "own AS other")
+
+
+def _unsettled_blocks(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``own`` and a row per ``other`` block, so that all pairs of a shard meet but those within its core.
+
+    The core of a shard is the largest of the groups that ``links`` already connect. Its blocks are numbered last.
+    """
+    labelled = materialize(label_components(entries.withColumn("id", F.col("fingerprint")), links).drop("id"))
+    groups = labelled.groupBy("shard", "label").agg(F.count("*").alias("n"))
+    shards = groups.groupBy("shard").agg(
+        F.expr("max(struct(n, label)).label AS core"),
+        F.expr(f"{_n_blocks('max(n)')} AS n_core"),
+        F.expr(f"{_n_blocks('sum(n) - max(n)')} AS n_loose"),
+    )
+    return skew_join(labelled, shards.where("n_loose > 0"), "shard").selectExpr(
+        *entries.columns,
+        "if(label = core, n_loose + pmod(hash(fingerprint), n_core), pmod(hash(fingerprint), n_loose)) AS own",
+        "explode(sequence(0, n_loose + if(label = core, 0, n_core) - 1)) AS other",
+    )
+
+
+def _tiled(blocks: DataFrame) -> DataFrame:
+    """Deal the entries out by tile. ``side`` is 0 in the tile of one block, else 1 or 2 for the two blocks."""
+    tiles = blocks.selectExpr(
+        "* EXCEPT (own, other)",
+        "least(own, other) AS low_block",
+        "greatest(own, other) AS high_block",
+        "CASE WHEN own = other THEN 0 WHEN own < other THEN 1 ELSE 2 END AS side",
     )
+    return spread(tiles, *_TILE).sortWithinPartitions(*_TILE, "side")
 
 
 def _link_tiles(min_shared: int, max_distance: int, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -84,9 +113,20 @@ def spanning_links(values: DataFrame, max_distance: int) -> DataFrame:
         raise ValueError(f"max_distance must be from 0 to {N_BYTES - 1}")
     min_shared = N_BYTES - max_distance
     key_bytes = _key_bytes(values.count(), min_shared)
-    tiles = spread(_tiled(_sharded(values, key_bytes, max_distance)), *_TILE).sortWithinPartitions(*_TILE, "side")
     link = partial(_link_tiles, min_shared - key_bytes, max_distance)
-    return map_groups(tiles, _TILE, link, "a long, b long", _BATCH_ROWS)
+
+    def search(blocks: DataFrame) -> DataFrame:
+        return map_groups(_tiled(blocks), _TILE, link, "a long, b long", _BATCH_ROWS)
+
+    entries = _sharded(values, key_bytes, max_distance)
+    sizes = entries.groupBy("shard").agg(F.expr(f"{_n_blocks('count(*)')} AS n_blocks"))
+    crowded, measured = materialize_with(sizes.where("n_blocks > 1"), n_shards="count(*)")
+    crowded = broadcast_if_small(crowded, measured["n_shards"])
+    links = search(_single_blocks(entries, crowded))
+    if not measured["n_shards"]:
+        return links
+    links = materialize(links)
+    return links.union(search(_unsettled_blocks(skew_join(entries, crowded, "shard", "left_semi"), links)))
 
 
 def add_fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
