@@ -1,7 +1,8 @@
 """Brute-force versions of the operators, which the tests hold them against."""
 
+import hashlib
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from itertools import groupby
 
@@ -87,3 +88,87 @@ def phrase_matches(text: str | None, items: Iterable[Document], width: int, slop
                         found.add((item_id, start, end))
                         break
     return found
+
+
+def spelling_groups(counts: Counter, min_length: int = 5, min_count: int = 3) -> Counter:
+    """``word, form, root, n, n_near, form_n``, by trying every single edit of every word."""
+    words = {word: n for word, n in counts.items() if len(word) >= min_length and n >= min_count}
+    alphabet, near, forms = set("".join(words)), {}, {}
+    for word, n in words.items():
+        cuts = [(word[:place], word[place + skipped :]) for place in range(len(word) + 1) for skipped in (0, 1)]
+        near[word] = {head + new + tail for head, tail in cuts for new in ["", *alphabet]} & words.keys()
+        near[word].discard(word)
+        best = min(near[word], key=lambda other: (-words[other], other), default=word)
+        forms[word] = best if words[best] >= 2 * n else None
+
+    def root(word: str) -> str:
+        return root(forms[word]) if forms[word] else word
+
+    rows = ((word, form, root(word), words[word], len(near[word]), words.get(form)) for word, form in forms.items())
+    return Counter(rows)
+
+
+def sha256(*texts: str) -> str:
+    return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+
+def leaf_of(row: Sequence) -> str:
+    return sha256(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in row))
+
+
+def _merkle_tree(leaves: list[str], fan_in: int) -> tuple[str, list[list]]:
+    """The top, and per leaf the siblings before and after its path on every level."""
+    nodes, proofs, places = leaves, [[] for _ in leaves], list(range(len(leaves)))
+    while len(nodes) > 1:
+        for proof, place in zip(proofs, places):
+            first = place - place % fan_in
+            proof.append((nodes[first:place], nodes[place + 1 : first + fan_in]))
+        nodes = [sha256(*nodes[first : first + fan_in]) for first in range(0, len(nodes), fan_in)]
+        places = [place // fan_in for place in places]
+    return nodes[0], proofs
+
+
+def merkle_proofs(rows: Iterable[Sequence], fan_in: int = 8) -> list[tuple]:
+    """``doc_id, leaf, subroot, root, proof`` for rows of ``doc_id, source, lang, n_chars, text``, from whole trees."""
+    parts = defaultdict(list)
+    for row in rows:
+        parts[row[2] is not None, (row[2] or "").encode()].append((row[0] is None, row[0], leaf_of(row)))
+    parts = [sorted(parts[name]) for name in sorted(parts)]
+    trees = [_merkle_tree([leaf for *_, leaf in part], fan_in) for part in parts]
+    root, upper = _merkle_tree([subroot for subroot, _ in trees], fan_in)
+    return [
+        (doc_id, leaf, subroot, root, proof + onward)
+        for part, (subroot, proofs), onward in zip(parts, trees, upper)
+        for (_, doc_id, leaf), proof in zip(part, proofs)
+    ]
+
+
+def folded(node: str, proof: Iterable[Sequence]) -> str:
+    for before, after in proof:
+        node = sha256(*before, node, *after)
+    return node
+
+
+def _chained_hash(values: Iterable[bytes]) -> int:
+    """Spark's ``xxhash64`` of several values, unsigned: each hash is the seed of the next."""
+    seed = 42
+    for value in values:
+        seed = xxhash.xxh64_intdigest(value, seed)
+    return seed
+
+
+def order_minhash(text: str | None, k: int = 2, tuple_size: int = 2, n_slots: int = 64) -> str:
+    """The fingerprint, by ranking all numbered k-mers anew for every slot."""
+    tokens = ["", *re.findall(r"[^\s\u0E00-\u109F\u1780-\u17FF\u2E80-\u9FFF]{1,32}|\S", text or "", re.ASCII)]
+    kmers = [_chained_hash(token.encode() for token in tokens[start : start + k]) for start in range(len(tokens))]
+    seen, numbered = Counter(), []
+    for position, kmer in enumerate(value >> 31 << 31 for value in kmers):
+        hashed = _chained_hash([kmer.to_bytes(8, "little"), seen[kmer].to_bytes(4, "little")])
+        numbered.append((hashed >> 31 << 31 ^ 1 << 63 | position, position))
+        seen[kmer] += 1
+    digits = ""
+    for point in ((number << 64) // n_slots for number in range(n_slots)):
+        least = sorted(((value - point) % (1 << 64), position) for value, position in numbered)[:tuple_size]
+        in_text_order = (kmers[position].to_bytes(8, "little") for position in sorted(at for _, at in least))
+        digits += f"{_chained_hash(in_text_order) >> 32:08x}"
+    return digits
