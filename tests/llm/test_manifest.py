@@ -46,7 +46,7 @@ def test_another_shape_and_only_some_proofs(spark, rows, tmp_path, tight):
 
 def test_only_unchanged_rows_are_verified(spark, rows, folder):
     key, source, lang, n_chars, text = rows[200]
-    changed = [(key, source, lang, n_chars, text.lower()), (key, source, "de", n_chars, text), (key, None, lang, None, "")]
+    changed = [(key, source, lang, n_chars, text.lower()), (key, source, "de", n_chars, text), (key, *[None] * 4)]
     checked = Manifest.open(spark, str(folder)).verify(frame(spark, SCHEMA, [*rows, *changed, (-999,)])).collect()
     assert sum(row.verified for row in checked) == len(rows)
     (proof,) = (found[4] for found in plain.merkle_proofs(rows) if found[0] == key)
