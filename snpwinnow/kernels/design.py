@@ -1,4 +1,4 @@
-"""A block of a design matrix: some samples of one fit, with all its variants."""
+"""A block of a design matrix: some samples with all their variants, and their values of one or of many traits."""
 
 from typing import NamedTuple
 
@@ -22,8 +22,12 @@ def numbers(values: pa.Scalar) -> np.ndarray:
     return values.values.to_numpy()
 
 
+def _features(codes: np.ndarray, means: np.ndarray) -> np.ndarray:
+    return np.where(codes == MISSING, means, codes)
+
+
 class Block(NamedTuple):
-    """The samples of a block that have a value, in byte order of their ids.
+    """The samples of a block that have a value of one trait, in byte order of their ids.
 
     ``codes`` is samples by variants; a missing cell stands for its variant's entry in ``means``. ``ranks`` numbers
     the samples in the order of their columns, which unlike the order here does not depend on where blocks are cut.
@@ -37,14 +41,48 @@ class Block(NamedTuple):
 
     @classmethod
     def of(cls, row: Row) -> "Block":
-        sample_ids, y, means = row["sample_ids"].values, row["y"].values, numbers(row["means"])
-        columns = pc.sort_indices(sample_ids)
-        columns = columns.filter(y.take(columns).is_valid()).to_numpy()
+        """The block of a row that has been narrowed to one trait."""
+        return SharedBlock.of(row).of_trait(0)
+
+    def features(self) -> np.ndarray:
+        return _features(self.codes, self.means)
+
+
+class SharedBlock(NamedTuple):
+    """Like :class:`Block`, for the samples that have a value of any trait. ``y`` is traits by samples, with NaN."""
+
+    sample_ids: pa.Array
+    codes: np.ndarray
+    means: np.ndarray
+    y: np.ndarray
+    columns: np.ndarray
+
+    @classmethod
+    def of(cls, row: Row) -> "SharedBlock":
+        sample_ids, means = row["sample_ids"].values, numbers(row["means"])
+        y = row["y"].values.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(sample_ids))
+        columns = pc.sort_indices(sample_ids).to_numpy()
+        columns = columns[~np.isnan(y).all(axis=0)[columns]]
         codes = digits(row["codes"]).reshape(len(means), -1).T[columns]
-        return cls(sample_ids.take(columns), codes, means, y.take(columns).to_numpy(), columns.argsort().argsort())
+        return cls(sample_ids.take(columns), codes, means, y[:, columns], columns)
+
+    @property
+    def valued(self) -> np.ndarray:
+        """Traits by samples: whether there is a value."""
+        return ~np.isnan(self.y)
+
+    def traits(self, row: Row) -> list[int]:
+        """The traits that have a value here. A row that is one ``lane`` of ``n_lanes`` takes only its share of them."""
+        lane, n_lanes = (row[name].as_py() for name in ("lane", "n_lanes")) if "lane" in row else (0, 1)
+        return np.flatnonzero(self.valued.any(axis=1))[lane::n_lanes].tolist()
+
+    def of_trait(self, trait: int) -> Block:
+        own = np.flatnonzero(~np.isnan(self.y[trait]))
+        ranks = self.columns[own].argsort().argsort()
+        return Block(self.sample_ids.take(own), self.codes[own], self.means, self.y[trait, own], ranks)
 
     def features(self) -> np.ndarray:
-        return np.where(self.codes == MISSING, self.means, self.codes)
+        return _features(self.codes, self.means)
 
     def categories(self) -> np.ndarray:
         """Codes that are equal exactly where the features are: a mean can itself be 0, 1 or 2."""

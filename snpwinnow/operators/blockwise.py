@@ -2,7 +2,7 @@
 
 import io
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import groupby
 
@@ -62,26 +62,36 @@ def map_blocks(rows: DataFrame, keys: Sequence[str], function: Callable[[Row], d
     return _transform(rows, keys, schema, lambda partition: ((row, function(row)) for row in partition))
 
 
+def flat_map_blocks(
+    rows: DataFrame, keys: Sequence[str], function: Callable[[Row], Iterable[dict]], schema: str
+) -> DataFrame:
+    """Like :func:`map_blocks`, for a ``function`` that yields its columns in any number of stretches."""
+    return _transform(rows, keys, schema, lambda partition: ((row, out) for row in partition for out in function(row)))
+
+
 def reduce_blocks(
     rows: DataFrame,
     keys: Sequence[str],
     summarize: Callable[[Row], np.ndarray],
     merge: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
+    shrink: Callable[[Row, np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
     """The ``keys`` and a packed ``summary``: the merged summaries of all rows with those keys.
 
     Each task merges its own rows first, and the partial results meet in a tree. Rows stream through, so no task
-    holds more than two summaries at a time.
+    holds more than two summaries at a time. ``shrink`` sees the keys and the summary of each partial result before it
+    is shuffled, and can cut one down that is known to be complete.
     """
 
-    def fold(level: DataFrame, read: Callable[[Row], np.ndarray]) -> DataFrame:
+    def fold(level: DataFrame, read: Callable[[Row], np.ndarray], shrink: Callable | None = None) -> DataFrame:
         def work(partition: Iterator[Row]) -> Iterator[tuple[Row, dict]]:
             for values, group in groupby(partition, lambda row: [row[key] for key in keys]):
-                yield dict(zip(keys, values)), {"summary": [pack(reduce(merge, map(read, group)))]}
+                key, summary = dict(zip(keys, values)), reduce(merge, map(read, group))
+                yield key, {"summary": [pack(shrink(key, summary) if shrink else summary)]}
 
         return _transform(level.sortWithinPartitions(*keys), keys, "summary binary", work)
 
-    partial = fold(rows, summarize)
+    partial = fold(rows, summarize, shrink)
     n_tasks = task_count(rows.sparkSession)
     if n_tasks > FAN_IN:
         branches = partial.withColumn("branch", F.spark_partition_id() % math.isqrt(n_tasks))

@@ -1,15 +1,17 @@
 """Design matrices for the selectors.
 
-A *fit* is one trait over the samples that have a value for it: those of one study, or of all studies pooled. A fit
-is stored as *blocks*, rows that each hold a bounded stretch of a study's sample columns, at a byte per cell:
+A *fit* is one trait over the samples that have a value for it: those of one study, or of all studies pooled. The fits
+of up to some hundred traits, a *batch*, share one *design*: one copy of the genotypes. A design is stored as *blocks*,
+rows that each hold a bounded stretch of a study's sample columns, at a byte per cell:
 
 * ``variants`` and ``means``: the variant ids, and what stands in for a missing dosage of each;
 * ``codes``: a digit per cell, variant by variant;
-* ``sample_ids`` and ``y``: the columns' samples and their values, null for a column that takes no part;
-* ``n_valued``: how many columns take part.
+* ``sample_ids``: the columns' samples;
+* ``traits``: the trait ids, the same in all blocks of a design;
+* ``y`` and ``n_valued``: per trait, the columns' values, null for one that takes no part, and how many do.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,19 +19,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snpwinnow.kernels.design import MISSING, Block, Row
-from snpwinnow.operators.numbering import number_rows, repeat_rows, running_total
+from snpwinnow.kernels.design import MISSING, Row, SharedBlock
+from snpwinnow.operators.blockwise import flat_map_blocks
+from snpwinnow.operators.numbering import number_rows, repeat_rows
 from snpwinnow.operators.selection import sheets
-from snpwinnow.operators.selection.blockwise import map_blocks
-from snpwinnow.partitioning import skew_join, spread
+from snpwinnow.partitioning import skew_join, spread, task_count
 from snpwinnow.scratch import materialize, materialize_with
 
 STUDY_FIT = ["study_id", "trait_id"]
 POOLED_FIT = ["trait_id"]
-BLOCK_KEY = [*STUDY_FIT, "block"]
+BLOCK_KEY = ["study_id", "batch", "block"]
 
 SAMPLES_PER_BLOCK = 2048
 CELLS_PER_BLOCK = 1 << 22
+TRAITS_PER_BATCH = 256
+
+# What a task makes of a row of a design: the numbers of some of its traits, each with columns of results.
+ByTrait = Iterable[tuple[int, dict]]
 
 
 def block_height(n_variants: str) -> str:
@@ -38,74 +44,93 @@ def block_height(n_variants: str) -> str:
 
 
 class Fits(NamedTuple):
-    """The blocks of many fits, told apart by the ``keys`` columns. ``alone`` marks a block that is a whole fit.
+    """The blocks of many fits, which the ``keys`` columns tell apart. ``alone`` marks a block that is a whole design.
 
-    ``max_variants`` is the width of the widest fit of several blocks. It is measured when they are stored.
+    There are ``n_alone`` such blocks and ``n_split`` others. ``max_variants`` is the greatest width of those others.
     """
 
     blocks: DataFrame
     keys: list[str]
-    any_alone: bool
-    any_split: bool
+    n_alone: int
+    n_split: int
     max_variants: int = 0
 
+    @property
+    def design_key(self) -> list[str]:
+        return ["batch" if key == "trait_id" else key for key in self.keys]
+
     def stored(self) -> "Fits":
         """The same fits, prepared once for several passes."""
-        blocks, measured = materialize_with(self.blocks, max_variants="coalesce(max(if(alone, 0, size(means))), 0)")
+        sizes = {"n_split": "count_if(NOT alone)", "max_variants": "coalesce(max(if(alone, 0, size(means))), 0)"}
+        blocks, measured = materialize_with(self.blocks, **sizes)
         return self._replace(blocks=blocks, **measured)
 
     def solve(
-        self, in_one_task: Callable[[Row], dict], schema: str, across_tasks: Callable[[DataFrame], DataFrame]
+        self, in_one_task: Callable[[DataFrame], DataFrame], across_tasks: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        """Solve each fit that is a single block where it lies, and hand the blocks of the others to a Spark job."""
-        if self.any_split and not self.any_alone:
+        """Unite what two plans make of the designs that are a single block, and of the blocks of the others."""
+        if self.n_split and not self.n_alone:
             return across_tasks(self.blocks)
-        small = map_blocks(spread(self.blocks.where("alone")), self.keys, in_one_task, schema)
-        return small.unionByName(across_tasks(self.blocks.where("NOT alone"))) if self.any_split else small
+        small = in_one_task(self.blocks.where("alone"))
+        return small.unionByName(across_tasks(self.blocks.where("NOT alone"))) if self.n_split else small
+
+    def map_traits(self, rows: DataFrame, function: Callable[[Row], ByTrait], schema: str) -> DataFrame:
+        """The ``keys`` of each fit with the columns that ``function`` yields for it, from rows that have ``traits``."""
+
+        def named(row: Row) -> Iterator[dict]:
+            for trait, columns in function(row):
+                yield {"trait_id": pa.repeat(row["traits"][trait], len(next(iter(columns.values())))), **columns}
+
+        return flat_map_blocks(rows, self.keys[:-1], named, f"trait_id string, {schema}")
+
+    def with_names(self, rows: DataFrame) -> DataFrame:
+        """Add their ``variants`` and ``traits`` to rows about the designs of several blocks."""
+        names = (F.first(name).alias(name) for name in ("variants", "traits"))
+        return rows.join(self.blocks.where("NOT alone").groupBy(*self.design_key).agg(*names), self.design_key, "left")
 
     def with_sizes(self, results: DataFrame) -> DataFrame:
         """Add each fit's ``n_samples`` to rows about the fits."""
-        return results.join(describe_fits(self.blocks, self.keys).drop("variants"), self.keys, "left")
+        counts = self.blocks.selectExpr("study_id", "inline(arrays_zip(traits, n_valued)) AS (trait_id, n)")
+        return results.join(counts.groupBy(*self.keys).agg(F.sum("n").alias("n_samples")), self.keys, "left")
 
 
-def describe_fits(blocks: DataFrame, keys: list[str]) -> DataFrame:
-    """The ``keys, n_samples, variants`` of each fit."""
-    return blocks.groupBy(*keys).agg(F.expr("sum(n_valued) AS n_samples"), F.expr("first(variants) AS variants"))
+def in_lanes(rows: DataFrame, n_rows: int, n_traits: str = "size(traits)") -> DataFrame:
+    """Deal rows with much work per trait over all tasks. Only if they are too few for that are they copied.
 
+    Each copy is a ``lane`` of ``n_lanes``. So the bytes that move are bounded by the tasks, however many the traits.
+    """
+    most = -(-task_count(rows.sparkSession) // max(n_rows, 1))
+    counted = rows.selectExpr("*", f"least({n_traits}, {most}) AS n_lanes")
+    return spread(counted.selectExpr("*", "explode(sequence(0, n_lanes - 1)) AS lane"))
 
-def with_offsets(blocks: DataFrame, keys: list[str]) -> DataFrame:
-    """Add the fit's ``n_samples, least_y`` and the samples before each block, study by study: ``start``."""
-    bucket = "pmod(xxhash64(study_id), 4096)"
-    sizes = blocks.select(*BLOCK_KEY, "n_valued")
-    starts = running_total(sizes, keys, bucket, ["study_id", "block"], "n_valued", "start").drop("n_valued")
-    totals = blocks.groupBy(*keys).agg(F.expr("sum(n_valued) AS n_samples"), F.expr("min(array_min(y)) AS least_y"))
-    return blocks.join(skew_join(starts, totals, keys), BLOCK_KEY, "left")
 
+def _headers(lines: DataFrame, name: str, n_labels: str) -> DataFrame:
+    """Per sheet, about how many labels it has, and its ``header_no, n_fields, ids`` as a struct."""
+    fields = r"split(header.line_text, '\t')"
+    described = f"header.line_no AS header_no, size({fields}) AS n_fields, slice({fields}, 2, size({fields})) AS ids"
+    first = F.expr("min(struct(line_no, line_text)) AS header")
+    found = lines.groupBy("study_id").agg(first, F.expr(f"approx_count_distinct({sheets.LABEL}, 0.2) AS {n_labels}"))
+    return found.selectExpr("study_id", n_labels, f"struct({described}) AS {name}")
 
-def _header_pairs(matrix_lines: DataFrame, phenotype_lines: DataFrame) -> DataFrame:
-    """``study_id, n_variants, matrix, phenotype``; the last two are the ``header_no, n_fields, ids`` of each sheet."""
 
-    def header(name: str) -> str:
-        fields = rf"split({name}.line_text, '\t')"
-        ids = f"coalesce(slice({fields}, 2, size({fields})), array())"
-        return f"struct({name}.line_no AS header_no, size({fields}) AS n_fields, {ids} AS ids) AS {name}"
+def _header_pairs(matrix_lines: DataFrame, phenotype_lines: DataFrame, pairs: DataFrame | None) -> DataFrame:
+    """``study_id, sheet_id, n_variants, n_traits, matrix, phenotype`` for each matrix and each of its phenotype sheets.
 
-    return (
-        matrix_lines.selectExpr("*", "true AS is_matrix")
-        .unionByName(phenotype_lines.selectExpr("*", "false AS is_matrix"))
-        .groupBy("study_id")
-        .agg(
-            F.expr("min(if(is_matrix, struct(line_no, line_text), NULL)) AS matrix"),
-            F.expr("min(if(is_matrix, NULL, struct(line_no, line_text))) AS phenotype"),
-            F.expr(f"approx_count_distinct(if(is_matrix, {sheets.LABEL}, NULL), 0.2) AS n_variants"),
-        )
-        .where(r"contains(matrix.line_text, '\t')")
-        .selectExpr("study_id", "n_variants", header("matrix"), header("phenotype"))
-    )
+    A matrix without any has a row too. One row of each matrix ``leads``. The ``tag`` goes before a sheet's trait ids.
+    """
+    phenotypes = _headers(phenotype_lines, "phenotype", "n_traits").withColumn("sheet_id", F.col("study_id"))
+    if pairs is None:
+        phenotypes = phenotypes.selectExpr("*", "sheet_id AS leader", "'' AS tag")
+    else:
+        paired = phenotypes.drop("study_id").join(pairs.select("sheet_id", "study_id"), "sheet_id")
+        totals = paired.groupBy("study_id").agg(F.sum("n_traits").alias("n_traits"), F.min("sheet_id").alias("leader"))
+        phenotypes = skew_join(paired.drop("n_traits"), totals, "study_id").selectExpr("*", r"sheet_id || '\t' AS tag")
+    matrices = _headers(matrix_lines, "matrix", "n_variants").where("matrix.n_fields > 1")
+    return matrices.join(phenotypes, "study_id", "left").selectExpr("* EXCEPT (leader)", "sheet_id <=> leader AS leads")
 
 
-def _layouts(matrix_lines: DataFrame, phenotype_lines: DataFrame) -> DataFrame:
-    """Add to :func:`_header_pairs` how the columns of the matrix match the phenotypes. Samples match once per study.
+def _layouts(matrix_lines: DataFrame, phenotype_lines: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """Add to :func:`_header_pairs` how the columns of the matrix match the phenotypes. Samples match once per sheet.
 
     ``y_fields`` has the phenotype field for each column, or null if there is none or the column repeats an earlier
     sample. ``repeats`` lists the columns that do.
@@ -113,11 +138,11 @@ def _layouts(matrix_lines: DataFrame, phenotype_lines: DataFrame) -> DataFrame:
     # Both headers are sorted together by sample, the phenotype fields under negative numbers. A matrix column then
     # comes right after its sample's first phenotype field, unless it is a repeat and comes after another column.
     merged = """sort_array(concat(transform(matrix.ids, (id, i) -> struct(id, i AS number)),
-                                  transform(phenotype.ids, (id, i) -> struct(id, -i - 1 AS number))))"""
+                                  transform(nvl(phenotype.ids, array()), (id, i) -> struct(id, -i - 1 AS number))))"""
     after = "if(get(merged, i - 1).id = c.id, merged[i - 1].number, NULL)"
     columns = f"filter(transform(merged, (c, i) -> struct(c.number, {after} AS after)), c -> c.number >= 0)"
     return (
-        _header_pairs(matrix_lines, phenotype_lines)
+        _header_pairs(matrix_lines, phenotype_lines, pairs)
         .selectExpr("*", f"{merged} AS merged")
         .selectExpr("*", f"sort_array({columns}) AS columns")
         .selectExpr(
@@ -136,7 +161,7 @@ def _coded_lines(matrix_lines: DataFrame, layouts: DataFrame) -> DataFrame:
         every, extra = (f"octet_length({c}) - octet_length(replace({c}, '{code}'))" for c in ("codes", "repeated"))
         return f"({every} - ({extra}))"
 
-    lines = sheets.data_lines(matrix_lines, layouts.select("study_id", "matrix.*", "repeats", "height"))
+    lines = sheets.data_lines(matrix_lines, layouts.where("leads").select("study_id", "matrix.*", "repeats", "height"))
     return (
         sheets.first_per_label(lines.drop("header_no", "n_fields", "ids"))
         .selectExpr("*", f"{sheets.dosage_digits(MISSING)} AS codes")
@@ -153,8 +178,42 @@ def _coded_lines(matrix_lines: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(lines: DataFrame, phenotype_lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Cut ``study_id, variant_id, line_no, height, mean, codes`` into blocks, and give each trait a copy of them."""
+def _trait_lines(phenotype_lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """``study_id, sheet_id, n_traits, trait_id, line_text`` for the kept lines of the phenotype sheets."""
+    shapes = layouts.selectExpr("sheet_id AS study_id", "study_id AS matrix_id", "phenotype.*", "n_traits", "tag")
+    kept = sheets.first_per_label(sheets.data_lines(phenotype_lines, shapes.drop("ids")).drop("header_no", "n_fields"))
+    names = ["matrix_id AS study_id", "study_id AS sheet_id", "n_traits", "tag || label AS trait_id"]
+    return kept.selectExpr(*names, "line_text")
+
+
+def _batch(n_traits: str) -> str:
+    return f"int(pmod(hash(trait_id), greatest(ceil({n_traits} / {TRAITS_PER_BATCH}), 1))) AS batch"
+
+
+def _values(trait_lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Gather trait lines that have a ``batch`` into the ``alone, sample_ids, traits, y`` of each block."""
+    columns = layouts.selectExpr("sheet_id", "height", "matrix.ids AS sample_ids", "y_fields")
+    cells = "transform(slice(y_fields, block * height + 1, height), field_no -> fields[field_no])"
+    return (
+        spread(trait_lines, "study_id", "batch")
+        .join(columns, "sheet_id", "left")
+        .selectExpr("*", sheets.SPLIT_ONCE)
+        .selectExpr("*", "explode(sequence(0, int((size(y_fields) - 1) div height))) AS block")
+        .selectExpr(
+            *BLOCK_KEY,
+            "trait_id",
+            "size(y_fields) <= height AS alone",
+            "slice(sample_ids, block * height + 1, height) AS sample_ids",
+            f"explode(array(transform({cells}, cell -> {sheets.number_of('cell')}))) AS y",
+        )
+        .groupBy(*BLOCK_KEY, "alone")
+        .agg(F.expr("first(sample_ids) AS sample_ids"), F.expr("sort_array(collect_list(struct(trait_id, y))) AS own"))
+        .selectExpr("* EXCEPT (own)", "own.trait_id AS traits", "own.y")
+    )
+
+
+def _blocks(lines: DataFrame, values: DataFrame) -> DataFrame:
+    """Cut ``study_id, variant_id, line_no, height, mean, codes`` into blocks, and add the :func:`_values` to them."""
     stretches = (
         lines.selectExpr("*", "explode(sequence(0, int((octet_length(codes) - 1) div height))) AS block")
         .selectExpr("*", "string(substring(binary(codes), block * height + 1, height)) AS piece")
@@ -168,37 +227,35 @@ def _blocks(lines: DataFrame, phenotype_lines: DataFrame, layouts: DataFrame) ->
             "array_join(lines.piece, '') AS codes",
         )
     )
-    traits = sheets.data_lines(phenotype_lines, layouts.select("study_id", "phenotype.*"))
-    cells = "transform(slice(y_fields, block * height + 1, height), field_no -> fields[field_no])"
-    values = (
-        spread(sheets.first_per_label(traits.drop("header_no", "n_fields", "ids")), "study_id", "label")
-        .join(layouts.selectExpr("study_id", "height", "matrix.ids AS sample_ids", "y_fields"), "study_id", "left")
-        .selectExpr("*", sheets.SPLIT_ONCE)
-        .selectExpr("*", "explode(sequence(0, int((size(y_fields) - 1) div height))) AS block")
-        .selectExpr(
-            "study_id",
-            "label AS trait_id",
-            "block",
-            "size(y_fields) <= height AS alone",
-            "slice(sample_ids, block * height + 1, height) AS sample_ids",
-            f"explode(array(transform({cells}, cell -> {sheets.number_of('cell')}))) AS y",
-        )
-        .selectExpr("*", "size(array_compact(y)) AS n_valued")
-        .where("n_valued > 0")
-    )
-    return values.join(stretches.hint("merge"), ["study_id", "block"])
+    counted = values.selectExpr("*", "explode(array(transform(y, own -> size(array_compact(own))))) AS n_valued")
+    return counted.where("array_max(n_valued) > 0").join(stretches.hint("merge"), ["study_id", "block"])
+
 
+def study_fits(matrix_lines: DataFrame, phenotype_lines: DataFrame, pairs: DataFrame | None = None) -> Fits:
+    """A fit per study and trait. Samples match by id, and a missing dosage is its variant's mean in the study.
 
-def study_fits(matrix_lines: DataFrame, phenotype_lines: DataFrame) -> Fits:
-    """A fit per study and trait. Samples match by id, and a missing dosage is its variant's mean in the study."""
+    With ``pairs``, one matrix can serve many phenotype sheets. Their lines then have ids of their own, and ``pairs``
+    gives each such ``sheet_id`` the ``study_id`` of its matrix. A trait id is then the sheet's, a tab and the label.
+    """
     layouts, measured = materialize_with(
-        _layouts(matrix_lines, phenotype_lines).selectExpr("*", f"{block_height('n_variants')} AS height"),
-        any_alone="count_if(size(y_fields) <= height) > 0",
-        any_split="count_if(size(y_fields) > height) > 0",
+        _layouts(matrix_lines, phenotype_lines, pairs).selectExpr("*", f"{block_height('n_variants')} AS height"),
+        n_alone="count_if(leads AND size(y_fields) <= height)",
+        n_split="count_if(size(y_fields) > height)",
     )
     lines = _coded_lines(matrix_lines, layouts).selectExpr("*", "coalesce(try_divide(total, n_known), 0) AS mean")
-    fits = Fits(_blocks(lines, phenotype_lines, layouts), STUDY_FIT, **measured)
-    return fits.stored() if fits.any_split else fits
+    values = _values(_trait_lines(phenotype_lines, layouts).selectExpr("*", _batch("n_traits")), layouts)
+    fits = Fits(_blocks(lines, values), STUDY_FIT, **measured)
+    return fits.stored() if fits.n_split else fits
+
+
+def _pooled_values(phenotype_lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """:func:`_values` where a batch has the same traits in every study, with nulls for those that a study lacks."""
+    lines, measured = materialize_with(_trait_lines(phenotype_lines, layouts), n="approx_count_distinct(trait_id)")
+    lines = lines.selectExpr("*", _batch(str(measured["n"])))
+    batches = lines.groupBy("batch").agg(F.expr("sort_array(collect_set(trait_id)) AS wanted"))
+    own = "coalesce(get(y, int(array_position(traits, id)) - 1), array_repeat(double(NULL), size(sample_ids)))"
+    aligned = {"traits": F.col("wanted"), "y": F.expr(f"transform(wanted, id -> {own})")}
+    return skew_join(_values(lines, layouts), batches, "batch", "left").withColumns(aligned).drop("wanted")
 
 
 def pooled_fits(matrix_lines: DataFrame, phenotype_lines: DataFrame) -> Fits:
@@ -215,18 +272,20 @@ def pooled_fits(matrix_lines: DataFrame, phenotype_lines: DataFrame) -> Fits:
         .join(coded.select("study_id", "variant_id", "codes").hint("shuffle_hash"), ["study_id", "variant_id"], "left")
         .withColumn("codes", F.expr(f"coalesce(codes, repeat('{MISSING}', width))"))
     )
-    blocks = _blocks(lines, phenotype_lines, layouts.selectExpr("*", height)).withColumn("alone", F.lit(False))
-    return Fits(blocks, POOLED_FIT, any_alone=False, any_split=True).stored()
+    values = _pooled_values(phenotype_lines, layouts.selectExpr("*", height))
+    return Fits(_blocks(lines, values).withColumn("alone", F.lit(False)), POOLED_FIT, 0, 0).stored()
 
 
 def sample_vectors(fits: Fits) -> DataFrame:
     """``study_id, trait_id, sample_id, y, features``: a row per sample of each fit."""
 
-    def unfold(row: Row) -> dict:
-        block = Block.of(row)
-        offsets = np.arange(len(block.y) + 1) * len(block.means)
-        features = pa.ListArray.from_arrays(offsets, block.features().ravel())
-        return {"sample_id": block.sample_ids, "y": block.y, "features": features}
+    def unfold(row: Row) -> ByTrait:
+        shared = SharedBlock.of(row)
+        for trait in shared.traits(row):
+            block = shared.of_trait(trait)
+            offsets = np.arange(len(block.y) + 1) * len(block.means)
+            features = pa.ListArray.from_arrays(offsets, block.features().ravel())
+            yield trait, {"sample_id": block.sample_ids, "y": block.y, "features": features}
 
     schema = "sample_id string, y double, features array<double>"
-    return map_blocks(spread(fits.blocks.drop("variants"), *BLOCK_KEY), STUDY_FIT, unfold, schema)
+    return fits._replace(keys=STUDY_FIT).map_traits(spread(fits.blocks.drop("variants"), *BLOCK_KEY), unfold, schema)

@@ -4,8 +4,6 @@ The pairs of a fit are cut into *tiles* of two ranges of variants. A tile needs
 few sums per pair are merged over the blocks of a large fit.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 
 from snpwinnow.kernels.design import Block, Row
 from snpwinnow.kernels.interactions import pair_sums, product_terms
-from snpwinnow.operators.selection.blockwise import map_blocks, reduce_blocks, summary_of
+from snpwinnow.operators.blockwise import map_blocks, reduce_blocks, summary_of
 from snpwinnow.operators.selection.fits import BLOCK_KEY, Fits
 from snpwinnow.partitioning import skew_join, spread
 from snpwinnow.scratch import materialize
@@ -25,21 +23,24 @@ _TILE = ["low", "high", "n_low"]
 _SCHEMA = "v1 string, v2 string, n int, beta double, p_value double"
 
 
-def _tiles(fits: Fits) -> Fits:
-    """The same fits with a key per tile. A block has the ``n_low`` variants of one range, then those of the other."""
+def _tiles(blocks: DataFrame, keys: list[str]) -> DataFrame:
+    """A row per block, trait and tile. It has the ``n_low`` variants of one range, then those of the other."""
     size = VARIANTS_PER_RANGE
 
     def both(cut: str) -> str:
         return f"if(low = high, {cut.format('low')}, concat({cut.format('low')}, {cut.format('high')}))"
 
-    origins = fits.blocks.groupBy(*fits.keys).agg(F.expr("min(array_min(y)) AS least_y"))
-    tiles = (
-        skew_join(fits.blocks, origins, fits.keys, "left")
+    own = "inline(arrays_zip(traits, y, n_valued)) AS (trait_id, y, n_valued)"
+    blocks = blocks.selectExpr("* EXCEPT (traits, y, n_valued)", own).where("n_valued > 0")
+    origins = blocks.groupBy(*keys).agg(F.expr("min(array_min(y)) AS least_y"))
+    return (
+        skew_join(blocks, origins, keys, "left")
         .withColumn("codes", F.col("codes").cast("binary"))
         .selectExpr("*", f"explode(sequence(0, size(means) - 1, {size})) AS low")
         .selectExpr("*", f"explode(sequence(low, size(means) - 1, {size})) AS high")
         .withColumns(
             {
+                "y": F.array("y"),
                 "n_low": F.expr(f"least({size}, size(means) - low)"),
                 "variants": F.expr(both(f"slice(variants, {{}} + 1, {size})")),
                 "means": F.expr(both(f"slice(means, {{}} + 1, {size})")),
@@ -47,7 +48,6 @@ def _tiles(fits: Fits) -> Fits:
             }
         )
     )
-    return fits._replace(blocks=tiles, keys=[*fits.keys, *_TILE])
 
 
 def _pairs(row: Row) -> tuple[np.ndarray, np.ndarray]:
@@ -71,8 +71,12 @@ def _report(row: Row, sums: np.ndarray) -> dict:
     return {"v1": v1, "v2": v2, "n": n, "beta": beta, "p_value": p_value}
 
 
+def _in_one_task(blocks: DataFrame, keys: list[str]) -> DataFrame:
+    return map_blocks(spread(blocks), keys, lambda row: _report(row, _sums(row)), _SCHEMA)
+
+
 def _across_tasks(blocks: DataFrame, keys: list[str]) -> DataFrame:
-    summed = reduce_blocks(spread(blocks, *BLOCK_KEY, *_TILE), keys, _sums)
+    summed = reduce_blocks(spread(blocks, *BLOCK_KEY, "trait_id", *_TILE), keys, _sums)
     described = blocks.groupBy(*keys).agg(F.first("variants").alias("variants"), F.first("least_y").alias("least_y"))
     return map_blocks(summed.join(described, keys, "left"), keys, lambda row: _report(row, summary_of(row)), _SCHEMA)
 
@@ -85,8 +89,11 @@ def interaction_scan(fits: Fits) -> DataFrame:
     Bonferroni correction for the fit's tested pairs. All three are null if there are at most four samples, if the
     regressors depend on each other, or if they fit exactly.
     """
-    tiles = _tiles(fits)
-    pairs = tiles.solve(lambda row: _report(row, _sums(row)), _SCHEMA, partial(_across_tasks, keys=tiles.keys))
+    keys = [*fits.keys, *_TILE]
+    pairs = fits.solve(
+        lambda blocks: _in_one_task(_tiles(blocks, fits.keys), keys),
+        lambda blocks: _across_tasks(_tiles(blocks, fits.keys), keys),
+    )
     pairs = materialize(pairs.drop(*_TILE))
     n_tests = pairs.groupBy(*fits.keys).agg(F.count("p_value").alias("n_tests"))
     adjusted = "if(p_value IS NULL, NULL, least(1, p_value * n_tests)) AS p_adjusted"
