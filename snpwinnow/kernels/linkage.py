@@ -39,7 +39,7 @@ class Pairs(NamedTuple):
 
 
 class Tile(NamedTuple):
-    """``variant_id, pos, chunk, major, minor`` rows in genome order, from one or two chunks of a window.
+    """``variant_id, pos, chunk`` rows in genome order, from one or two chunks of a window.
 
     The window owns the positions ``start`` to ``end - 1``, and also sees those up to ``max_distance`` further on.
     """
@@ -51,7 +51,7 @@ class Tile(NamedTuple):
     is_one_chunk: bool
     is_whole_window: bool
 
-    def pairs(self, owned_only: bool = True) -> Pairs:
+    def pair_ends(self, owned_only: bool) -> tuple[np.ndarray, np.ndarray]:
         """The pairs within reach of each other; of two chunks, only those with a variant in each."""
         pos, chunk = (self.variants[name].to_numpy() for name in ("pos", "chunk"))
         leading = np.arange(np.searchsorted(pos, self.end) if owned_only else len(pos))
@@ -59,14 +59,7 @@ class Tile(NamedTuple):
         first = np.repeat(leading, n_partners)
         last = first + 1 + np.arange(len(first)) - np.repeat(np.cumsum(n_partners) - n_partners, n_partners)
         wanted = self.is_one_chunk | (chunk[first] != chunk[last])
-        first, last = first[wanted], last[wanted]
-
-        sets = _dosage_sets(self.variants)
-        counts = np.empty((len(first), 3, 3), np.int64)
-        for part in _slices(len(first), len(sets)):
-            shared = sets[:, :, None, first[part]] & sets[:, None, :, last[part]]
-            counts[part] = np.bitwise_count(shared).sum(axis=0, dtype=np.int32).transpose(2, 0, 1)
-        return Pairs(first, last, counts)
+        return first[wanted], last[wanted]
 
     def names(self, pairs: Pairs) -> dict[str, pa.ChunkedArray]:
         ids = self.variants["variant_id"]
@@ -80,7 +73,7 @@ def _slices(n_rows: int, row_size: int) -> list[slice]:
 
 def _dosage_sets(variants: pa.Table) -> np.ndarray:
     """The samples as dense bit sets, by word, minor allele dosage and variant."""
-    sparse = pa.chunked_array([*variants["major"].chunks, *variants["minor"].chunks])
+    sparse = pa.chunked_array([*variants["major"].chunks, *variants["minor"].chunks]).fill_null(b"")
     word_no, bits = np.frombuffer(b"".join(sparse.to_pylist()), np.int64).reshape(-1, 2).T
     word_numbers, word = np.unique(word_no, return_inverse=True)
     owner = np.repeat(np.arange(len(sparse)), pc.binary_length(sparse).to_numpy() // 16)
@@ -90,6 +83,15 @@ def _dosage_sets(variants: pa.Table) -> np.ndarray:
     return np.stack([major & ~minor, major & minor, minor & ~major], axis=1)
 
 
+def joint_counts(carriers: pa.Table, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The 3 x 3 counts of pairs of rows with ``major`` and ``minor`` carriers. They add up over sets of samples."""
+    sets, counts = _dosage_sets(carriers), np.empty((len(first), 3, 3), np.int32)
+    for part in _slices(len(first), len(sets)):
+        shared = sets[:, :, None, first[part]] & sets[:, None, :, last[part]]
+        counts[part] = np.bitwise_count(shared).sum(axis=0, dtype=np.int32).transpose(2, 0, 1)
+    return counts
+
+
 def _moment(counts: np.ndarray, x_power: int, y_power: int) -> np.ndarray:
     """Per pair, the sum over samples of a product of powers of the two dosages."""
     return counts.reshape(-1, 9) @ np.outer(_DOSAGES**x_power, _DOSAGES**y_power).ravel()

@@ -57,7 +57,7 @@ def _located(run: pa.RecordBatch, variant: np.ndarray, **columns: pa.Array | np.
 
 def find_carriers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per variant and allele, count the copies in complete calls, and set the ``bit_no`` of the rows that have one."""
-    for run in _runs(batches, "shard", "first_ordinal"):
+    for run in _runs(batches, "shard", "first_ordinal", "cohort_part"):
         alleles, codes = calls = Calls.of(run["page"])
         # Each pairing of a variant and an allele becomes a group. Incomplete calls fall into group -1.
         keys = np.where(calls.complete()[..., None], np.arange(codes.shape[1])[:, None] * len(alleles) + codes, -1)
@@ -75,6 +75,7 @@ def find_carriers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield _located(
             run,
             key[real] // len(alleles),
+            cohort_part=pa.repeat(run["cohort_part"][0], int(real.sum())),
             allele=alleles.take(key[real] % len(alleles)),
             copies=np.bincount(group.ravel())[real],
             carriers=pa.array([entries.tobytes() for entries in sets[real]], pa.binary()),

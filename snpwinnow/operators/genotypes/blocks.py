@@ -70,7 +70,7 @@ def _settle_windows(undecided: DataFrame, rules: PairRules, shift: int) -> DataF
 def _partition_variants(genotypes: Genotypes, rules: PairRules) -> DataFrame:
     """Findings that name every common variant once: within a ``block``, or else as a single variant."""
     sizes = {"n_pairs": "count_if(kind = 'pair')", "n_spans": "count_if(kind = 'span')"}
-    findings, left_open = materialize_with(map_tiles(genotypes, rules, examine, FINDINGS), **sizes)
+    findings, left_open = materialize_with(map_tiles(genotypes, rules, examine, FINDINGS, owned_only=False), **sizes)
     decided, is_crowded = [], left_open["n_pairs"] > 0
     while any(left_open.values()):
         decided.append(findings.where("kind IN ('block', 'outside')"))

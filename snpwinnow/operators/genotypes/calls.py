@@ -109,17 +109,18 @@ def genotype_counts(lines: DataFrame, weight: str = "1") -> DataFrame:
     return spread(counts.selectExpr("shard", "first_ordinal + place AS ordinal", "a1", "a2", "n"), *VARIANT_KEY)
 
 
-def allele_carriers(lines: DataFrame, samples: DataFrame) -> DataFrame:
-    """``shard, ordinal, allele, copies, carriers`` over complete calls; ``samples`` has every ``sample_id``.
+def allele_carriers(lines: DataFrame, samples: DataFrame, part_size: int) -> tuple[DataFrame, int]:
+    """``shard, ordinal, cohort_part, allele, copies, carriers`` over complete calls, and the number of parts.
 
-    ``carriers`` is the set of samples with at least one copy, as a sparse bit set: 64-bit word numbers and words
-    in turn. Such sets are united by concatenation.
+    ``samples`` has every ``sample_id``; they are cut into parts of ``part_size``. ``carriers`` is the set of a part's
+    samples with at least one copy, as a sparse bit set: 64-bit word numbers and words in turn. Such sets are united by
+    concatenation.
     """
-    bits = broadcast_if_small(*number_rows(samples.select("sample_id").distinct(), [], "bit_no"))
-    pages = cut_pages(lines.join(bits, "sample_id").select("shard", "bit_no", "tokens"))
-    schema = "shard string, ordinal bigint, allele string, copies bigint, carriers binary"
-    return (
-        spread(_in_stripes(pages, "bit_no").mapInArrow(find_carriers, schema), *VARIANT_KEY)
-        .groupBy(*VARIANT_KEY, "allele")
-        .agg(F.expr("sum(copies) AS copies"), F.expr("listagg(carriers) AS carriers"))
-    )
+    bits, n_samples = number_rows(samples.select("sample_id").distinct(), [], "bit_no")
+    numbered = lines.join(broadcast_if_small(bits, n_samples), "sample_id")
+    pages = cut_pages(numbered.selectExpr("shard", "bit_no", f"bit_no div {part_size} AS cohort_part", "tokens"))
+    schema = "shard string, ordinal bigint, cohort_part bigint, allele string, copies bigint, carriers binary"
+    found, n_parts = _in_stripes(pages, "bit_no").mapInArrow(find_carriers, schema), -(-n_samples // part_size)
+    dealt = spread(found, *VARIANT_KEY, "cohort_part") if n_parts > 1 else spread(found, *VARIANT_KEY)
+    united = F.expr("sum(copies) AS copies"), F.expr("listagg(carriers) AS carriers")
+    return dealt.groupBy(*VARIANT_KEY, "cohort_part", "allele").agg(*united), n_parts

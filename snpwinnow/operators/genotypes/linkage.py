@@ -4,27 +4,37 @@ Each variant is reduced to two bit sets of samples and sent to its *window* of t
 before if that reaches it. A window with too many variants for one task is dealt into *chunks*, and every pair of its
 chunks is a *tile* of its own. So a task's size is bounded however densely the variants lie, and pairs of variants are
 never the input of a join.
+
+Nor does it grow with the samples. A large cohort is cut into parts, each of which counts the joint genotypes of a
+tile's pairs by itself. Only these 3 x 3 counts are added up, and the tile is then judged without its bit sets.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snpwinnow.kernels.linkage import Tile, classify, d_prime_bounds, r_squared
+from snpwinnow.kernels.design import Row
+from snpwinnow.kernels.linkage import Pairs, Tile, classify, d_prime_bounds, joint_counts, r_squared
+from snpwinnow.operators.blockwise import flat_map_blocks, reduce_blocks, summary_of
 from snpwinnow.operators.genotypes.calls import VARIANT_KEY, allele_carriers
 from snpwinnow.operators.genotypes.dataset import Genotypes
-from snpwinnow.partitioning import spread
+from snpwinnow.partitioning import skew_join, spread
+from snpwinnow.scratch import materialize
 
 VARIANTS_PER_CHUNK = 1024
+SAMPLES_PER_TILE = 1 << 15
 
 # A window is this many times as long as a pair can be, so that few variants belong to two.
 REACHES_PER_WINDOW = 12
 
 LD_CLASSES = ("uninformative", "strong", "recombinant")
 
+_TILE_KEY = ["chrom", "window", "n_chunks", "left", "right"]
 _COUNT_COLUMNS = [f"n{first}{second}" for first in range(3) for second in range(3)]
 
 
@@ -40,24 +50,20 @@ class PairRules:
         return REACHES_PER_WINDOW * max(self.max_distance, 1)
 
 
-def common_variants(genotypes: Genotypes, min_maf: float) -> DataFrame:
-    """``chrom, pos, variant_id, major, minor`` of the placed variants with two alleles, neither rare.
-
-    ``major`` and ``minor`` are the carriers of the two alleles.
-    """
+def _common_variants(alleles: DataFrame, shown: str, genotypes: Genotypes, min_maf: float) -> DataFrame:
+    """The placed variants with two alleles, neither rare. ``major`` and ``minor`` are column ``shown`` of those."""
     biallelic = (
-        allele_carriers(genotypes.lines, genotypes.ped_lines)
-        .groupBy(*VARIANT_KEY)
+        alleles.groupBy(*VARIANT_KEY)
         .agg(
             F.expr("count(*) AS n_alleles"),
             F.expr("min(copies) / sum(copies) AS maf"),
-            F.expr("max_by(carriers, struct(copies, allele)) AS major"),
-            F.expr("min_by(carriers, struct(copies, allele)) AS minor"),
+            F.expr(f"max_by({shown}, struct(copies, allele)) AS major"),
+            F.expr(f"min_by({shown}, struct(copies, allele)) AS minor"),
         )
         .where(f"n_alleles = 2 AND maf >= {min_maf}D")
     )
     placed = genotypes.variants.where("pos > 0").hint("shuffle_hash")
-    return biallelic.join(placed, VARIANT_KEY).select("chrom", "pos", "variant_id", "major", "minor")
+    return biallelic.join(placed, VARIANT_KEY).drop("n_alleles", "maf")
 
 
 def _in_windows(variants: DataFrame, rules: PairRules) -> DataFrame:
@@ -75,25 +81,78 @@ def _crowded_windows(map_lines: DataFrame, rules: PairRules) -> DataFrame:
     )
 
 
-def map_tiles(genotypes: Genotypes, rules: PairRules, measure: Callable[[Tile], pa.Table], schema: str) -> DataFrame:
-    """``chrom, window`` and the columns that ``measure`` makes of each tile."""
-    length, max_distance = rules.window_length, rules.max_distance
-
-    def run(key: tuple, variants: pa.Table) -> pa.Table:
-        _, window, n_chunks, left, right = (value.as_py() for value in key)
-        ordered = variants.sort_by([("pos", "ascending"), ("variant_id", "ascending")])
-        tile = Tile(ordered, window * length, (window + 1) * length, max_distance, left == right, n_chunks == 1)
-        return with_window(key, measure(tile))
-
-    tile_key = ["chrom", "window", "n_chunks", "left", "right"]
-    members = (
-        _in_windows(common_variants(genotypes, rules.min_maf), rules)
+def _in_tiles(variants: DataFrame, genotypes: Genotypes, rules: PairRules) -> DataFrame:
+    """A row for each tile that a variant belongs to, with its ``chunk``."""
+    return (
+        _in_windows(variants, rules)
         .join(_crowded_windows(genotypes.map_lines, rules), ["chrom", "window"], "left")
         .fillna({"n_chunks": 1})
         .selectExpr("*", "pmod(hash(variant_id), n_chunks) AS chunk", "explode(sequence(0, n_chunks - 1)) AS partner")
-        .selectExpr("*", "least(chunk, partner) AS left", "greatest(chunk, partner) AS right")
+        .selectExpr("* EXCEPT (partner)", "least(chunk, partner) AS left", "greatest(chunk, partner) AS right")
+    )
+
+
+def _tiles_by_cohort_part(carriers: DataFrame, genotypes: Genotypes, rules: PairRules) -> tuple[DataFrame, DataFrame]:
+    """The ``roster`` of each tile's variants, and their bit ``sets`` in each part of the cohort."""
+    carriers = materialize(carriers)
+    totals = carriers.groupBy(*VARIANT_KEY, "allele").agg(F.sum("copies").alias("copies"))
+    members = materialize(_in_tiles(_common_variants(totals, "allele", genotypes, rules.min_maf), genotypes, rules))
+    rosters = members.groupBy(*_TILE_KEY).agg(F.expr("collect_list(struct(variant_id, pos, chunk)) AS roster"))
+    sets = (
+        spread(skew_join(carriers, members, VARIANT_KEY), *_TILE_KEY, "cohort_part")
+        .groupBy(*_TILE_KEY, "cohort_part", "variant_id")
+        .agg(*(F.expr(f"max(if(allele = {name}, carriers, NULL)) AS {name}") for name in ("major", "minor")))
+        .groupBy(*_TILE_KEY, "cohort_part")
+        .agg(F.expr("collect_list(struct(variant_id, major, minor)) AS sets"))
     )
-    return spread(members, *tile_key).groupBy(*tile_key).applyInArrow(run, f"chrom string, window bigint, {schema}")
+    return rosters, sets
+
+
+def map_tiles(
+    genotypes: Genotypes,
+    rules: PairRules,
+    measure: Callable[[Tile, Pairs], pa.Table],
+    schema: str,
+    owned_only: bool = True,
+) -> DataFrame:
+    """``chrom, window`` and the columns that ``measure`` makes of each tile and its pairs.
+
+    Those are the pairs that begin in the tile's own window, or without ``owned_only`` all that it sees.
+    """
+    length, max_distance = rules.window_length, rules.max_distance
+
+    def tile_of(key: Row, variants: pa.Table) -> Tile:
+        window, n_chunks, left, right = (key[name].as_py() for name in _TILE_KEY[1:])
+        ordered = variants.sort_by([("pos", "ascending"), ("variant_id", "ascending")])
+        return Tile(ordered, window * length, (window + 1) * length, max_distance, left == right, n_chunks == 1)
+
+    def count_and_measure(key: tuple, variants: pa.Table) -> pa.Table:
+        tile = tile_of(dict(zip(_TILE_KEY, key)), variants)
+        ends = tile.pair_ends(owned_only)
+        return with_window(key, measure(tile, Pairs(*ends, joint_counts(tile.variants, *ends).astype(np.int64))))
+
+    def count_part(row: Row) -> np.ndarray:
+        roster, sets = (pa.Table.from_struct_array(row[name].values) for name in ("roster", "sets"))
+        tile = tile_of(row, roster)
+        in_order = sets.take(pc.index_in(tile.variants["variant_id"], sets["variant_id"]))
+        return joint_counts(in_order, *tile.pair_ends(owned_only))
+
+    def measure_counted(row: Row) -> Iterator[dict]:
+        tile = tile_of(row, pa.Table.from_struct_array(row["roster"].values))
+        measured = measure(tile, Pairs(*tile.pair_ends(owned_only), summary_of(row).astype(np.int64)))
+        return (dict(zip(batch.column_names, batch.columns)) for batch in measured.to_batches())
+
+    carriers, n_parts = allele_carriers(genotypes.lines, genotypes.ped_lines, SAMPLES_PER_TILE)
+    if n_parts <= 1:
+        common = _common_variants(carriers, "carriers", genotypes, rules.min_maf).drop(*VARIANT_KEY)
+        tiles = spread(_in_tiles(common, genotypes, rules), *_TILE_KEY).groupBy(*_TILE_KEY)
+        return tiles.applyInArrow(count_and_measure, f"chrom string, window bigint, {schema}")
+
+    rosters, sets = _tiles_by_cohort_part(carriers, genotypes, rules)
+    part_key = [*_TILE_KEY, "cohort_part"]
+    copies = spread(rosters.selectExpr("*", f"explode(sequence(0L, {n_parts - 1})) AS cohort_part"), *part_key)
+    counts = reduce_blocks(sets.join(copies.hint("merge"), part_key), _TILE_KEY, count_part)
+    return flat_map_blocks(counts.join(rosters.hint("merge"), _TILE_KEY), ["chrom", "window"], measure_counted, schema)
 
 
 def with_window(key: tuple, rows: pa.Table) -> pa.Table:
@@ -108,8 +167,8 @@ def pair_counts(genotypes: Genotypes, rules: PairRules = PairRules()) -> DataFra
     ``counts`` lists the samples with the dosages 00, 01, ... 22, and ``r2`` is their squared correlation.
     """
 
-    def measure(tile: Tile) -> pa.Table:
-        pairs, pos = tile.pairs(), tile.variants["pos"].to_numpy()
+    def measure(tile: Tile, pairs: Pairs) -> pa.Table:
+        pos = tile.variants["pos"].to_numpy()
         cells = dict(zip(_COUNT_COLUMNS, pairs.counts.reshape(-1, 9).T.copy()))
         distance = pos[pairs.last] - pos[pairs.first]
         return pa.table({**tile.names(pairs), "distance": distance, "r2": r_squared(pairs.counts), **cells})
@@ -123,8 +182,7 @@ def pair_counts(genotypes: Genotypes, rules: PairRules = PairRules()) -> DataFra
 def pairwise_ld(genotypes: Genotypes, rules: PairRules = PairRules()) -> DataFrame:
     """``v1, v2, ci_low, ci_high, ld_class``: confidence bounds on D' in percent, wherever D' is defined."""
 
-    def measure(tile: Tile) -> pa.Table:
-        pairs = tile.pairs()
+    def measure(tile: Tile, pairs: Pairs) -> pa.Table:
         low, high = bounds = d_prime_bounds(pairs.counts)
         strong, recombinant = classify(bounds)
         ld_class = pa.array(LD_CLASSES).take(strong + 2 * recombinant)

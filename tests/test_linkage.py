@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from snpwinnow.kernels import blocks as kernel
+from snpwinnow.operators.genotypes import linkage
 from snpwinnow.operators.genotypes.blocks import haplotype_blocks
 from snpwinnow.operators.genotypes.linkage import PairRules, pair_counts, pairwise_ld
 from snpwinnow.queries import genotypes as queries
@@ -18,7 +19,7 @@ from tests.support import genotypes_of, ped_line, rows_of, run_sql
 N_SAMPLES = 192
 
 
-def _genotypes(spark, variants: list[tuple[int, int]]):
+def _genotypes(spark, variants: list[tuple[int, int]], n_samples: int = N_SAMPLES):
     """Variants given as position and source: those of one source are copies, and sources are independent."""
 
     def call(sample: int, source: int) -> str:
@@ -27,7 +28,7 @@ def _genotypes(spark, variants: list[tuple[int, int]]):
     maps = [("shard", n, "1", f"v{n:03d}", None, pos) for n, (pos, _) in enumerate(variants)]
     lines = [
         ped_line("shard", sample, f"s{sample}", " ".join(call(sample, source) for _, source in variants))
-        for sample in range(N_SAMPLES)
+        for sample in range(n_samples)
     ]
     return genotypes_of(spark, lines, maps)
 
@@ -43,6 +44,23 @@ def test_copies_are_strongly_linked_and_independent_variants_recombine(spark):
     assert [row[-1] for row in rows_of(pairwise_ld(genotypes))] == ["strong", "recombinant", "recombinant"]
 
 
+def test_a_tile_holds_no_more_bytes_at_ten_times_the_samples_and_gives_the_same_bounds(spark, monkeypatch, tmp_path):
+    variants, count, most_bytes = [(1, 0), (2, 0), (3, 1), (4, 2)], linkage.joint_counts, []
+    whole = rows_of(pairwise_ld(_genotypes(spark, variants, 1280)))
+    monkeypatch.setattr(linkage, "SAMPLES_PER_TILE", 128)
+    for n_samples in (128, 1280):
+
+        def measuring(carriers: pa.Table, *ends):
+            (tmp_path / str(sum(len(bits or b"") for bits in carriers["major"].to_pylist()))).touch()
+            return count(carriers, *ends)
+
+        monkeypatch.setattr(linkage, "joint_counts", measuring)
+        in_parts = rows_of(pairwise_ld(_genotypes(spark, variants, n_samples)))
+        most_bytes.append(max(int(path.name) for path in tmp_path.iterdir()))
+    assert in_parts == whole
+    assert most_bytes[0] == most_bytes[1]
+
+
 @pytest.mark.parametrize(("n_variants", "sizes"), [(40, [40]), (39, [20, 18])])
 def test_a_block_tolerates_one_recombinant_pair_in_twenty(spark, n_variants, sizes):
     variants = [(100 + n, int(n == 20)) for n in range(n_variants)]
