@@ -12,7 +12,7 @@ from snpwinnow.scratch import materialize_with
 LINES_PER_BUCKET = 1 << 14
 
 # monotonically_increasing_id() keeps the row within its partition in this many low bits.
-_ROW_BITS = 33
+ROW_BITS = 33
 _LONGEST_SEQUENCE = 4096
 
 
@@ -68,11 +68,11 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataF
     marked, measured = materialize_with(ordered, n_rows="count(*)", last_id=f"coalesce(max({name}), -1)")
     if measured["last_id"] == measured["n_rows"] - 1:
         return marked, measured["n_rows"]
-    partition = f"int(shiftright({name}, {_ROW_BITS}))"
+    partition = f"int(shiftright({name}, {ROW_BITS}))"
     sizes = dict(marked.groupBy(F.expr(partition)).count().collect())
     offsets = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes)))]
     offset = f"array({', '.join(f'{value}L' for value in offsets)})[{partition}]"
-    return marked.withColumn(name, F.expr(f"{offset} + {name} % {1 << _ROW_BITS}")), measured["n_rows"]
+    return marked.withColumn(name, F.expr(f"{offset} + {name} % {1 << ROW_BITS}")), measured["n_rows"]
 
 
 def repeat_rows(rows: DataFrame, count: str, name: str) -> DataFrame:

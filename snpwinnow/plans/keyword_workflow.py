@@ -66,8 +66,9 @@ class KeywordWorkflow:
         """
         self.run(stop_after="blocks")
         ids = self._ids()
+        alleles = resolve_variant_ids(ids, self.tables["snp_catalog"])
         with published(self.tables.spark, self.output("annotations")) as target:
-            variant_filter.write_allele_files(ids, resolve_variant_ids(ids, self.tables["snp_catalog"]), target)
+            variant_filter.write_allele_files(ids, alleles, target, self.rules.in_parts)
 
     def completed_stages(self) -> list[str]:
         """The leading stages that are recorded as complete and whose output is still there."""
@@ -110,7 +111,7 @@ class KeywordWorkflow:
         variant_filter.keyword_to_gene_list(self.tables, self.keyword, self.output("genes"))
 
     def _call_blocks(self) -> None:
-        variant_filter.call_haplotype_blocks(self.genotypes, self.output("blocks"))
+        variant_filter.call_haplotype_blocks(self.genotypes, self.output("blocks"), in_parts=self.rules.in_parts)
 
     def _ids(self) -> DataFrame:
         if self.tags_only:
@@ -118,15 +119,15 @@ class KeywordWorkflow:
         return self.genotypes.variants
 
     def _annotate(self) -> None:
-        variant_filter.annotate_ids(self._ids(), self.tables, self.output("annotations"))
+        variant_filter.annotate_ids(self._ids(), self.tables, self.output("annotations"), self.rules.in_parts)
 
     def _write_matrix(self) -> None:
         spark = self.tables.spark
-        matrix = variant_filter.filter_genotypes(
-            self.genotypes,
-            annotation_files.read_alleles(spark, self.output("annotations")),
-            annotation_files.read_annotations(spark, self.output("annotations")),
-            annotation_files.read_gene_list(spark, self.output("genes")),
-            self.rules,
+        selection = concurrently(
+            spark,
+            lambda: annotation_files.read_alleles(spark, self.output("annotations")),
+            lambda: annotation_files.read_annotations(spark, self.output("annotations")),
+            lambda: annotation_files.read_gene_list(spark, self.output("genes")),
         )
+        matrix = variant_filter.filter_genotypes(self.genotypes, *selection, self.rules)
         write_matrix(matrix, self.output("matrix"), in_parts=self.rules.in_parts)

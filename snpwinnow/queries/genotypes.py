@@ -24,7 +24,7 @@ def read_ped_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the genotypes as two files per shard and decode those into a call per variant and sample."""
     folder = scratch_path(spark, "genotypes")
     genotype_files.write_genotypes(load_genotypes(spark, data_dir), folder)
-    genotypes = genotype_files.read_genotypes(spark, folder)
+    genotypes = genotype_files.read_genotypes(spark, folder, dense=False)
     decoded = calls.decode_calls(genotypes.ped_lines, genotypes.expected, genotypes.variants.drop("chrom", "pos"))
     return decoded.select("variant_id", "sample_id", "shard", "a1", "a2")
 

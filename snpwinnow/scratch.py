@@ -4,6 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snpwinnow.session import overridden
-from snpwinnow.sources.storage import Storage
+from snpwinnow.sources.storage import Storage, split_path
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -67,6 +68,26 @@ class ScratchTable(NamedTuple):
         return spark.read.schema(self.schema).parquet(self.path)
 
 
+class RollingTables:
+    """The scratch tables of a loop, of which only the latest ``n_kept`` stay on disk.
+
+    An older one is removed once a new one is complete, so the loop can always go on from a stored state.
+    """
+
+    def __init__(self, spark: SparkSession, n_kept: int = 1):
+        self._spark, self._n_kept, self._removals = spark, n_kept, deque()
+
+    def store(self, rows: DataFrame, **aggregates: str) -> ScratchTable:
+        """Like :func:`store`."""
+        parent, _ = split_path(scratch_path(self._spark, "rolling"))
+        folder, remove = Storage(self._spark, parent).new_folder(parent, "rolling")
+        self._removals.append(remove)
+        table = _write(rows, f"{folder}/table", aggregates)
+        while len(self._removals) > self._n_kept:
+            self._removals.popleft()()
+        return table
+
+
 def _write(rows: DataFrame, path: str, aggregates: dict[str, str]) -> ScratchTable:
     observation = Observation()
     columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]

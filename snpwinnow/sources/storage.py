@@ -3,7 +3,7 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -17,7 +17,7 @@ class Storage:
 
     def __init__(self, spark: SparkSession, location: str):
         context = spark.sparkContext
-        self._path = context._jvm.org.apache.hadoop.fs.Path
+        self._gateway, self._path = context._gateway, context._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -31,16 +31,24 @@ class Storage:
         """The path in full, with the scheme and host of its file system."""
         return self._files.makeQualified(self._path(path)).toString()
 
-    def uri(self, path: str) -> str:
-        """The path as a percent-encoded URI, by which a task can open it."""
-        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+    def is_folder(self, path: str) -> bool:
+        return self._files.isDirectory(self._path(path))
+
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the operating system knows the paths too. On a cluster they must then lie on a shared mount."""
+        return self._files.getUri().getScheme() == "file"
+
+    def mounted_path(self, path: str) -> str:
+        """The absolute path by which a task opens a file on a mount."""
+        return self._files.makeQualified(self._path(path)).toUri().getPath()
 
     def has_match(self, pattern: str) -> bool:
         return len(self._files.globStatus(self._path(pattern)) or ()) > 0
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without the hidden ones that Spark skips too."""
-        statuses = self._files.globStatus(self._path(f"{escape_glob(folder)}/*"))
+        statuses = self._files.globStatus(self._path(f"{escape_glob(folder)}/*")) or ()
         found = (status.getPath().getName() for status in statuses)
         return sorted(name for name in found if name[0] not in "_.")
 
@@ -54,6 +62,22 @@ class Storage:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def can_join(self, folder: str) -> bool:
+        """Whether :meth:`join_parts` takes several parts."""
+        return self._files.hasPathCapability(self._path(folder), "fs.capability.paths.concat")
+
+    def join_parts(self, folder: str) -> str:
+        """Turn the parts that one Spark job wrote to a folder into a single file there, and return its path."""
+        parts = [f"{folder}/{name}" for name in sorted(self.names(folder), key=len)]
+        if len(parts) == 1:
+            return parts[0]
+        self.touch(whole := f"{folder}/whole")
+        if parts:
+            sources = self._gateway.new_array(self._path, len(parts))
+            sources[:] = [self._path(part) for part in parts]
+            self._files.concat(self._path(whole), sources)
+        return whole
+
     def archive(self, path: str) -> None:
         """Move an output that is no longer in use out of sight of all readers. Removing it is left to its owner."""
         folder, name = split_path(path)
@@ -66,15 +90,20 @@ class Storage:
             self.archive(target)
         self.rename(source, target)
 
+    def new_folder(self, parent: str, name: str) -> tuple[str, Callable[[], object]]:
+        """Make a folder with a name of its own. Returns its path and the only means by which it can be removed."""
+        path = posixpath.join(parent, f"{name}-{uuid.uuid4().hex}")
+        self.make_folder(path)
+        return path, lambda: self._files.delete(self._path(path), True)
+
     @contextmanager
     def staging(self, folder: str) -> Iterator[str]:
         """A new hidden folder inside ``folder``, removed afterwards with whatever was not published from it."""
-        path = posixpath.join(folder, f"_staging-{uuid.uuid4().hex}")
-        self.make_folder(path)
+        path, remove = self.new_folder(folder, "_staging")
         try:
             yield path
         finally:
-            self._files.delete(self._path(path), True)
+            remove()
 
 
 def escape_glob(path: str) -> str:

@@ -1,28 +1,32 @@
-"""Text files, read and written many at a time as one data set.
+"""Text files, read many at a time as one data set.
 
-A *set* of files is named prefix + id + suffix. Wherever a file is read, it may also be a folder of that name whose
-parts follow each other. Which of the two is written is the caller's choice, and never depends on the size.
+A *set* of files is named prefix + id + suffix. Wherever a file is named, it may also be a folder of that name whose
+parts follow each other.
+
+No text is copied or shuffled to learn its order. A scan already knows each line's *place*: its file, the offset of its
+split, and a row that counts up within the task. The splits are fixed when the scan is made, so a line has the same
+place in every pass and every retry. Places give an order for free, and line numbers for one count per split.
 """
 
-import posixpath
-import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import partial
-from itertools import groupby
-from typing import NamedTuple
+import re
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple, Self
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from snpwinnow.functions.text import percent_decode, percent_encode
-from snpwinnow.partitioning import broadcast_if_small, skew_join, spread, task_count
-from snpwinnow.scratch import materialize, materialize_with
+from snpwinnow.operators.numbering import ROW_BITS
+from snpwinnow.partitioning import broadcast_if_small, skew_join
+from snpwinnow.scratch import materialize_with
+from snpwinnow.session import side_session
 from snpwinnow.sources.storage import Storage, escape_glob
 
+_SPLIT_KEY = ["file_id", "path", "split"]
+
 
 class FileNames(NamedTuple):
     """How the files of a set are named."""
@@ -34,139 +38,175 @@ class FileNames(NamedTuple):
         """The name for an id column. Ids are percent-encoded, so that data cannot point outside the folder."""
         return F.concat(F.lit(self.prefix), percent_encode(file_id), F.lit(self.suffix))
 
+    def ids_among(self, file_names: Sequence[str]) -> list[str]:
+        """The ids of those of the names that belong to the set."""
+        pattern = re.compile(f"{re.escape(self.prefix)}(.*){re.escape(self.suffix)}", re.DOTALL)
+        return [unquote(found[1]) for found in map(pattern.fullmatch, file_names) if found]
 
-def _scan_set(
-    spark: SparkSession, folder: str, names: FileNames, ids: Sequence[str] | None, line_end: str | None
-) -> DataFrame:
-    depth = Storage(spark, folder).qualified(folder).rstrip("/").count("/")
-    name = percent_decode(f"substring_index(substring_index(_metadata.file_path, '/', {depth + 2}), '/', -1)")
-    encoded_id = f"substring(name, {len(names.prefix) + 1}, length(name) - {len(names.prefix + names.suffix)})"
-    lines = (
-        spark.read.text(escape_glob(folder), lineSep=line_end, recursiveFileLookup=True)
-        .selectExpr("value AS line_text", "_metadata", f"{name} AS name")
-        .where(F.col("name").startswith(names.prefix) & F.col("name").endswith(names.suffix))
-        .selectExpr("*", f"{encoded_id} AS encoded_id", f"{percent_decode('encoded_id')} AS file_id")
-    )
-    return lines if ids is None else lines.where(F.col("file_id").isin(list(ids)))
-
-
-def _placed(lines: DataFrame, *columns: str) -> DataFrame:
-    """Add the ``path`` and ``split`` that a scanned line comes from, and a ``row`` that counts up within the split."""
-    origin = ["_metadata.file_path AS path", "_metadata.file_block_start AS split"]
-    return lines.selectExpr(*columns, *origin, "monotonically_increasing_id() AS row")
-
-
-def _numbered(placed: DataFrame) -> DataFrame:
-    """``file_id, line_no, line_text``. The lines are stored as they were read; only a count per split is shuffled."""
-    lines, split_key = materialize(placed), ["file_id", "path", "split"]
-    # Spark pads the numbers in the names of its parts to a fixed width only, so longer names come later.
-    part = "try_cast(regexp_extract(path, '/part-([0-9]+)[^/]*$') AS bigint)"
-    order = ["regexp_replace(path, '[^/]*$', '')", part, f"nvl2({part}, length(path), 0)", "path", "split"]
-    so_far = Window.partitionBy("file_id").orderBy(*map(F.expr, order))
-    counts = lines.groupBy(*split_key).agg(F.count("*").alias("n_lines"), F.max("row").alias("last_row"))
-    shift = (F.sum("n_lines").over(so_far) - 1 - F.col("last_row")).alias("shift")
-    shifts, measured = materialize_with(counts.select(*split_key, shift), n_splits="count(*)")
-    shifted = skew_join(lines, broadcast_if_small(shifts, measured["n_splits"]), split_key)
-    return shifted.selectExpr("file_id", "row + shift AS line_no", "line_text")
 
+def require_files(spark: SparkSession, folder: str, ids: Sequence[str] | None, *sets: FileNames) -> None:
+    """Raise an error that names every file which one of the listed ids lacks. An empty file is there."""
+    if not ids:
+        return
+    present, missing = Storage(spark, folder).names(folder), []
+    for names in sets:
+        lacking = sorted(set(ids).difference(names.ids_among(present)))
+        missing += [f"{names.prefix}{quote(file_id, safe='')}{names.suffix} (shard {file_id})" for file_id in lacking]
+    if missing:
+        raise FileNotFoundError(f"{folder} lacks {', '.join(missing)}")
 
-def read_lines(spark: SparkSession, folder: str, names: FileNames, ids: Sequence[str] | None = None) -> DataFrame:
-    """``file_id, line_text`` of a set of files, or of those among them with the given ids.
 
-    The filters are on file metadata, so other files are never opened.
-    """
-    return _scan_set(spark, folder, names, ids, None).select("file_id", "line_text")
+def list_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_id``: the relative path of every file below a folder, empty ones too. Hidden names are left out."""
+    uris = spark.read.text(escape_glob(folder), recursiveFileLookup=True).inputFiles()
+    paths = spark.createDataFrame(pa.table({"path": pa.array(uris, pa.string())}))
+    return paths.selectExpr(f"{_relative_path(spark, folder)} AS file_id")
 
 
-def read_files(
-    spark: SparkSession, folder: str, names: FileNames, ids: Sequence[str] | None = None, line_end: str | None = None
-) -> DataFrame:
-    """:func:`read_lines` with ``line_no``: each line's place in its file from 0, however Spark splits the files.
+def _relative_path(spark: SparkSession, folder: str) -> str:
+    """SQL for what follows ``folder`` in the URI ``path``."""
+    scheme_and_host = "^[^/]*(?://[^/]*)?"
+    depth = re.sub(scheme_and_host, "", Storage(spark, folder).qualified(folder)).rstrip("/").count("/")
+    return percent_decode(f"regexp_replace(path, '{scheme_and_host}+(?:/[^/]*){{{depth}}}/', '')")
 
-    Lines end with LF, CR or both, unless ``line_end`` says otherwise.
-    """
-    return _numbered(_placed(_scan_set(spark, folder, names, ids, line_end), "file_id", "line_text"))
-
-
-def read_listed_files(spark: SparkSession, paths: Mapping[int, str]) -> DataFrame:
-    """``file_id, line_no, line_text`` of files that are listed by their ids. One scan reads them all."""
-    if not paths:
-        return spark.createDataFrame([], "file_id bigint, line_no bigint, line_text string")
-    qualified = [Storage(spark, path).qualified(path) for path in paths.values()]
-    listed = spark.createDataFrame(pa.table({"file_id": list(paths), "listed": qualified}))
-    path = percent_decode("path")
-    lines = _placed(spark.read.text([escape_glob(path) for path in set(qualified)]), "value AS line_text")
-    lines = lines.selectExpr("*", f"explode(array({path}, regexp_replace({path}, '/[^/]*$', ''))) AS listed")
-    return _numbered(lines.join(broadcast_if_small(listed, len(paths)), "listed").drop("listed"))
-
-
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    """The name and the text of each run of lines that go to the same file."""
-    for batch in batches:
-        names = pc.run_end_encode(batch["file_name"])
-        ends = names.run_ends.to_pylist()
-        for name, start, end in zip(names.values.to_pylist(), [0, *ends], ends):
-            yield name, b"\n".join([*batch["line_text"][start:end].drop_null().cast(pa.binary()).to_pylist(), b""])
-
-
-def _write_task(folder_uri: str, in_parts: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each file gets its name only when it is complete, so a task that is tried again just writes it anew."""
-    files, folder = FileSystem.from_uri(folder_uri)
-    for name, runs in groupby(_runs(batches), lambda run: run[0]):
-        unfinished, target = f"{folder}/_writing-{uuid.uuid4().hex}", f"{folder}/{name}"
-        with files.open_output_stream(unfinished) as stream:
-            for _, text in runs:
-                stream.write(text)
-        if in_parts:
-            files.create_dir(target)
-            target += f"/part-{TaskContext.get().partitionId():05d}"
-        files.move(unfinished, target)
-        yield pa.record_batch({"file_name": [name]})
-
-
-def _write(lines: DataFrame, folder: str, in_parts: bool) -> None:
-    """Have the tasks write ``file_name, line_no, line_text`` rows straight to their files in ``folder``.
-
-    Lines go by ``line_no`` with null first, then by their text. A null text is no line, but makes its file exist.
-    """
-    spark, order = lines.sparkSession, ["file_name", "line_no", "line_text"]
-    storage = Storage(spark, folder)
-    storage.make_folder(folder)
-    dealt = lines.repartitionByRange(task_count(spark), *order) if in_parts else spread(lines, "file_name")
-    task = partial(_write_task, storage.uri(folder), in_parts)
-    written = dealt.sortWithinPartitions(*order).select("file_name", "line_text").mapInArrow(task, "file_name string")
-    written.write.format("noop").mode("append").save()
+
+def _least_split(spark: SparkSession) -> int:
+    """Spark cuts a file into splits of at least this many bytes."""
+    sizes = (spark.conf.get(f"spark.sql.files.{name}").lower() for name in ("maxPartitionBytes", "openCostInBytes"))
+    parsed = (re.match(r"\s*([0-9]+)([kmgtp]?)", size).groups() for size in sizes)
+    return max(1, min(int(number) * 1024 ** " kmgtp".index(unit) for number, unit in parsed))
 
 
-def write_sets(lines: DataFrame, folder: str, *sets: FileNames, in_parts: bool = False) -> None:
-    """Write ``file_name, line_no, line_text`` rows as the files of the given sets, which ``folder`` must not hold yet.
+def _in_file_order(*within_part: str) -> WindowSpec:
+    # Spark pads the numbers in the names of its parts to a fixed width only, so longer names come later.
+    part = "try_cast(regexp_extract(path, '/part-([0-9]+)[^/]*$') AS bigint)"
+    order = ["regexp_replace(path, '[^/]*$', '')", part, f"nvl2({part}, length(path), 0)", "path", *within_part]
+    return Window.partitionBy("file_id").orderBy(*map(F.expr, order))
+
 
-    One task streams one plain file. With ``in_parts``, each file is a folder of parts instead, and all tasks share it.
+def number_placed(placed: DataFrame) -> DataFrame:
+    """Replace the place of each row by ``line_no``, from 0 in its file. Only a count per split is shuffled or stored.
+
+    ``placed`` has a row for every line of :meth:`TextFiles.placed`, with or without its text.
     """
-    storage = Storage(lines.sparkSession, folder)
-    for prefix, suffix in sets:
-        if storage.has_match(f"{escape_glob(posixpath.join(folder, prefix))}*{escape_glob(suffix)}"):
-            raise FileExistsError(f"{folder} already has files named {prefix}*{suffix}")
-    _write(lines, folder, in_parts)
+    counts = placed.groupBy(*_SPLIT_KEY).agg(F.count("*").alias("n_lines"), F.max("row").alias("last_row"))
+    shift = (F.sum("n_lines").over(_in_file_order("split")) - 1 - F.col("last_row")).alias("shift")
+    shifts, measured = materialize_with(counts.select(*_SPLIT_KEY, shift), n_splits="count(*)")
+    shifted = skew_join(placed, broadcast_if_small(shifts, measured["n_splits"]), _SPLIT_KEY)
+    return shifted.selectExpr("file_id", "row + shift AS line_no", *placed.drop(*_SPLIT_KEY, "row").columns)
+
 
+@dataclass(frozen=True)
+class TextFiles:
+    """The files at or below ``roots`` whose ``path`` is ``wanted``. ``identify`` adds the ``file_id`` of a ``path``.
 
-def write_ordered_files(lines: DataFrame, folder: str, names: FileNames, in_parts: bool = False) -> None:
-    """Write the distinct ``file_id, line_no, line_text`` rows as a new set of files; see :func:`write_sets`."""
-    named = lines.select(names.of("file_id").alias("file_name"), "line_no", "line_text")
-    write_sets(named.distinct(), folder, names, in_parts=in_parts)
+    Lines end with LF, CR or both, unless ``line_end`` says otherwise. Other files are never opened.
+    """
 
+    spark: SparkSession
+    roots: Sequence[str]
+    wanted: Column
+    identify: Callable[[DataFrame], DataFrame]
+    has_parts: bool
+    line_end: str | None = None
+
+    @classmethod
+    def of_set(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        names: FileNames,
+        ids: Sequence[str] | None = None,
+        line_end: str | None = None,
+    ) -> Self:
+        """A set of files, or those among them with the given ids."""
+        name = f"substring_index({_relative_path(spark, folder)}, '/', 1)"
+        encoded_id = f"substring({name}, {len(names.prefix) + 1}, length({name}) - {len(names.prefix + names.suffix)})"
+        file_id = F.expr(percent_decode(encoded_id))
+        wanted = F.expr(name).startswith(names.prefix) & F.expr(name).endswith(names.suffix)
+        if ids is not None:
+            wanted &= file_id.isin(list(ids))
+        parts = f"{escape_glob(folder)}/{escape_glob(names.prefix)}*{escape_glob(names.suffix)}/*"
+        has_parts = Storage(spark, folder).has_match(parts)
+        return cls(spark, [folder], wanted, lambda rows: rows.withColumn("file_id", file_id), has_parts, line_end)
+
+    @classmethod
+    def of_tree(cls, spark: SparkSession, folder: str, suffix: str, line_end: str | None = None) -> Self:
+        """The plain files with a suffix at any depth below a folder. Their ids are their relative paths."""
+        file_id = F.expr(_relative_path(spark, folder))
+        wanted = file_id.endswith(suffix)
+        return cls(spark, [folder], wanted, lambda rows: rows.withColumn("file_id", file_id), False, line_end)
+
+    @classmethod
+    def of_list(cls, spark: SparkSession, paths: Mapping[int, str]) -> Self:
+        """Files that are listed by their ids. One scan reads them all."""
+        storages = [(Storage(spark, path), path) for path in paths.values()]
+        qualified = [storage.qualified(path) for storage, path in storages]
+        table = pa.table({"file_id": pa.array(list(paths), pa.int64()), "listed": pa.array(qualified, pa.string())})
+        listed, path = broadcast_if_small(spark.createDataFrame(table), len(paths)), percent_decode("path")
+
+        def identify(rows: DataFrame) -> DataFrame:
+            named = rows.selectExpr("*", f"explode(array({path}, regexp_replace({path}, '/[^/]*$', ''))) AS listed")
+            return named.join(listed, "listed").drop("listed")
+
+        has_parts = any(storage.is_folder(path) for storage, path in storages)
+        return cls(spark, sorted(set(qualified)), F.lit(True), identify, has_parts)
+
+    def lines(self) -> DataFrame:
+        """``file_id, line_text``."""
+        return self.identify(self._scan(self.spark, "text")).selectExpr("file_id", "value AS line_text")
+
+    def placed(self) -> DataFrame:
+        """``line_text, path, split, row, file_id``."""
+        # A scan is split by the settings of the session that made it, and else by the cores that happen to be up.
+        setting = "spark.sql.files.minPartitionNum"
+        n_tasks = self.spark.conf.get(setting, None) or str(self.spark.sparkContext.defaultParallelism)
+        scan = self._scan(side_session(self.spark, {setting: n_tasks}), "text")
+        place = ["path", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS row"]
+        # A union with nothing hands the scan over to the caller's session.
+        nothing = self.spark.sql("SELECT '' AS line_text, '' AS path, 0L AS split, 0L AS row LIMIT 0")
+        return self.identify(nothing.union(scan.selectExpr("value", *place)))
+
+    def ordered(self) -> DataFrame:
+        """``file_id, line_no, line_text``, where ``line_no`` ascends through each file with gaps. It takes no pass."""
+        lines, least_split = self.placed(), _least_split(self.spark)
+        slot = f"split div {least_split}"
+        if self.has_parts:
+            n_slots = F.expr(f"length div {least_split} + 1")
+            first_slot = (F.sum(n_slots).over(_in_file_order()) - n_slots).alias("first_slot")
+            parts = self.identify(self._scan(self.spark, "binaryFile")).select("file_id", "path", first_slot)
+            parts, measured = materialize_with(parts, n_parts="count(*)")
+            lines = skew_join(lines, broadcast_if_small(parts, measured["n_parts"]), ["file_id", "path"])
+            slot += " + first_slot"
+        line_no = f"({slot}) * {1 << ROW_BITS} + row % {1 << ROW_BITS} AS line_no"
+        return lines.selectExpr("file_id", line_no, "line_text")
+
+    def numbered(self) -> DataFrame:
+        """``file_id, line_no, line_text``, where ``line_no`` counts from 0. It takes a pass to count the lines."""
+        return number_placed(self.placed())
+
+    def _scan(self, session: SparkSession, source: str) -> DataFrame:
+        reader = session.read.format(source).option("recursiveFileLookup", True)
+        if self.line_end:
+            reader = reader.option("lineSep", self.line_end)
+        rows = reader.load([escape_glob(root) for root in self.roots])
+        return rows.select("*", "_metadata").withColumn("path", F.col("_metadata.file_path")).where(self.wanted)
 
-def publish_files(
-    body: DataFrame, header: DataFrame, file_names: Sequence[str], folder: str, in_parts: bool = False
-) -> None:
-    """Write a few named files: the one ``line_text`` of ``header``, then their ``file_name, line_text`` rows.
 
-    The rows are sorted by their text. A finished file takes the place of an older one, which is archived.
+def read_files(
+    spark: SparkSession, folder: str, names: FileNames, ids: Sequence[str] | None = None, dense: bool = True
+) -> DataFrame:
+    """``file_id, line_no, line_text`` of a set of files, or of those with the given ids, which must all be there.
+
+    Lines are numbered from 0, however Spark splits the files. Without ``dense`` their numbers only ascend, and can
+    differ from one call to the next, but the files are read once less.
     """
-    headers = header.select(F.explode(F.lit(list(file_names))).alias("file_name"), "line_text")
-    lines = headers.withColumn("line_no", F.lit(0)).unionByName(body.withColumn("line_no", F.lit(1)))
-    storage = Storage(body.sparkSession, folder)
-    with storage.staging(folder) as staging:
-        _write(lines, staging, in_parts)
-        for name in file_names:
-            storage.publish(f"{staging}/{name}", posixpath.join(folder, name))
+    require_files(spark, folder, ids, names)
+    files = TextFiles.of_set(spark, folder, names, ids)
+    return files.numbered() if dense else files.ordered()
+
+
+def refusal(file_name: Column, expected: str) -> Column:
+    """An error that names the file, the number and the start of a line of :func:`read_files`."""
+    template = f"%s, line %d: expected {expected}, but found: %s"
+    return F.raise_error(F.format_string(template, file_name, F.col("line_no") + 1, F.expr("left(line_text, 200)")))

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from snpwinnow.session import build_session
+from snpwinnow.session import build_session, overridden
 from tests.awkward import awkward_tables
 from tests.support import tight_limits, write_tables
 
@@ -45,6 +45,12 @@ def tight(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    with overridden(spark, "spark.sql.files.maxPartitionBytes", "3000"):
+        yield
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """The sample tables under the usual limits, then the awkward tables under tight ones."""

@@ -20,6 +20,7 @@ from snpwinnow.sources.tables import SCHEMAS
 TIGHT_LIMITS = {
     "partitioning.MAX_BROADCAST_ROWS": 0,
     "sources.batch_table.BATCHES_PER_SNAPSHOT": 2,
+    "sources.text_output.BYTES_PER_TASK": 8000,
     "operators.numbering.LINES_PER_BUCKET": 8,
     "operators.annotation.regions.ZONE_BITS": 15,
     "operators.genotypes.calls.VARIANTS_PER_PAGE": 7,
@@ -27,6 +28,7 @@ TIGHT_LIMITS = {
     "operators.genotypes.blocks.SPANS_PER_VARIANT": 2,
     "operators.genotypes.matrix.MAX_CUT_CALLS": 3,
     "operators.genotypes.linkage.VARIANTS_PER_CHUNK": 24,
+    "operators.genotypes.linkage.SAMPLES_PER_TILE": 32,
     "operators.genotypes.linkage.REACHES_PER_WINDOW": 5,
     "operators.network.walk.ARCS_PER_STATE": 12,
     "operators.network.walk.MIN_ARCS_PER_TASK": 200,
@@ -35,7 +37,9 @@ TIGHT_LIMITS = {
     "operators.network.disease_genes.ARCS_PER_FAN": 4,
     "operators.selection.fits.SAMPLES_PER_BLOCK": 32,
     "operators.selection.interactions.VARIANTS_PER_RANGE": 12,
-    "operators.selection.blockwise.FAN_IN": 2,
+    "operators.selection.fits.TRAITS_PER_BATCH": 3,
+    "operators.selection.forest.SAMPLES_PER_SHARE": 64,
+    "operators.blockwise.FAN_IN": 2,
 }
 
 

@@ -8,7 +8,8 @@ from snpwinnow.operators.network.transitions import WalkParameters
 from snpwinnow.operators.selection import sheets
 from snpwinnow.sources import annotation_files, genotype_files, matrix_files, network_files
 from snpwinnow.sources.storage import Storage
-from snpwinnow.sources.text import FileNames, read_files, write_ordered_files
+from snpwinnow.sources.text import FileNames, read_files
+from snpwinnow.sources.text_output import write_ordered_files
 from tests.support import frame, lines_of, lines_of_parts, ped_line, rows_of
 
 ANNOTATIONS = (
@@ -17,13 +18,6 @@ ANNOTATIONS = (
 )
 
 
-@pytest.fixture
-def small_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
 def test_maps_have_three_or_four_columns(spark, tmp_path):
     (tmp_path / "mapped_a.map").write_text("1\trs1\t100\r\n\n1  .  5000000000\n")
     (tmp_path / "mapped_b.map").write_text("2 rs2 0.25 7")
@@ -88,15 +82,16 @@ def test_the_caller_chooses_the_layout_and_ids_cannot_escape_the_folder(spark, t
     assert [path.name for path in tmp_path.iterdir()] == [folder.name]
     assert read_lines(folder / "x-k%3Dv.txt") == [f"line {n}" for n in range(12_000)]
     assert read_lines(folder / "x-.txt") == ["line 0"]
-    read = rows_of(read_files(spark, str(folder), names))
-    assert [(file_id, text) for file_id, _, text in read] == [(file_id, text) for file_id, _, text in sorted(rows)]
+    for dense in (True, False):
+        read = rows_of(read_files(spark, str(folder), names, dense=dense))
+        assert [(file_id, text) for file_id, _, text in read] == [(file_id, text) for file_id, _, text in sorted(rows)]
 
 
 def test_many_studies_take_no_rename_and_one_scan(spark, tmp_path, monkeypatch):
     rows = [(study_id, line_no, f"{study_id}\t{line_no}") for study_id in range(30) for line_no in range(3)]
-    scans, scan = [], type(spark.read).text
+    scans, scan = [], type(spark.read).load
     monkeypatch.delattr(Storage, "rename")
-    monkeypatch.setattr(type(spark.read), "text", lambda *arguments: scans.append(arguments) or scan(*arguments))
+    monkeypatch.setattr(type(spark.read), "load", lambda *arguments: scans.append(arguments) or scan(*arguments))
     folder = tmp_path / "a b+%20"
     matrix_files.write_study_files(frame(spark, "matrix_lines", rows), str(folder), matrix_files.MATRIX_FILES)
     paths = {study_id: f"{folder}/study_{study_id % 30}.epiq" for study_id in range(31)}
