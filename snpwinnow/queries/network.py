@@ -11,7 +11,7 @@ from snpwinnow.operators.network.graph import DISEASE_LAYER, GENE_LAYERS
 from snpwinnow.operators.network.walk import walk_from_genes
 from snpwinnow.plans import gene_ranking
 from snpwinnow.queries.annotation import selected_variants, variant_gene_links
-from snpwinnow.queries.settings import listed_genes, load_network
+from snpwinnow.queries.settings import DIFFUSION_RESTARTS, listed_genes, load_network
 from snpwinnow.scratch import materialize, scratch_path
 from snpwinnow.session import concurrently
 from snpwinnow.sources import network_files
@@ -129,6 +129,12 @@ def keyword_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.where("kind = 'gene'").selectExpr("node AS gene", "score", "is_start AS listed")
 
 
+def keyword_diffusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gene's and disease's score in a walk that seldom returns to the keyword's genes, and so reaches far."""
+    parameters = transitions.WalkParameters(r=DIFFUSION_RESTARTS)
+    return walk_from_genes(load_network(spark, data_dir), listed_genes(spark, data_dir), parameters)
+
+
 def rank_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measured variants, ranked by how close their genes lie to the keyword's genes."""
     scores, links = concurrently(

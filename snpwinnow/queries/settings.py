@@ -12,6 +12,9 @@ from snpwinnow.sources.tables import Tables
 KEYWORD = "immune"
 KEYWORDS = ("immune", "lipid", "synapse", "DNA repair")
 
+# The chance of a restart in the walk that looks far beyond the keyword's genes.
+DIFFUSION_RESTARTS = 0.05
+
 # The variants that are known to drive the traits of the studies.
 CAUSAL_VARIANTS = CausalVariants(additive=("snp156", "snp615"), epistatic=("snp420", "snp583"))
 

@@ -1,18 +1,24 @@
 """The gene and disease network, on a case worked out by hand and against direct linear algebra."""
 
+import math
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
+from snpwinnow import scratch
 from snpwinnow.operators.network import disease_genes, ranking
 from snpwinnow.operators.network.components import network_components
 from snpwinnow.operators.network.graph import Network
+from snpwinnow.operators.network.krylov import ResidualMinimizer
 from snpwinnow.operators.network.transitions import WalkParameters, transition_matrix
-from snpwinnow.operators.network.walk import walk_from_genes
+from snpwinnow.operators.network.walk import TOLERANCE, Walk, WalkGraph, gene_starts, walk_from_genes
 from snpwinnow.plans import gene_ranking
 from snpwinnow.queries import network as queries
 from snpwinnow.queries.network_sql import GENE_DISEASE_LINKS, STEP_PROBABILITIES
+from snpwinnow.queries.settings import DIFFUSION_RESTARTS
 from tests.support import frame, lines_of_parts, rows_of, run_sql
 
 LAYERS = {"ppi": ["AB", "BA", "BC", "CC"], "pathway": ["AC"], "coexpression": ["CD"], "disease": ["PQ"]}
@@ -88,6 +94,42 @@ def test_a_single_layer_gives_personalised_pagerank(spark):
     np.testing.assert_allclose([score for _, score in rows_of(scores, "node", "score")], expected, atol=1e-11)
 
 
+def test_rare_restarts_on_a_long_path_take_few_steps_and_two_checkpoints(spark, monkeypatch):
+    size, r, on_disk, write = 120, 0.01, [], scratch._write
+
+    def counting(rows, path: str, aggregates):
+        table = write(rows, path, aggregates)
+        on_disk.append(len(list(Path(urlparse(path).path).parents[1].glob("rolling-*"))))
+        return table
+
+    monkeypatch.setattr(scratch, "_write", counting)
+    start, runs = gene_starts(frame(spark, "gene string", [("g0000",)])), {0: WalkParameters(r=r, tau=[1])}
+    with scratch.scratch_scope(spark), Walk(WalkGraph.of(_chain(spark, size)), start, runs) as walk:
+        walk.advance(TOLERANCE)
+        scores = [score for _, score in rows_of(walk.scores(), "node", "score")]
+    adjacency = np.eye(size, k=1) + np.eye(size, k=-1)
+    exact = np.linalg.solve(np.eye(size) - (1 - r) * adjacency / adjacency.sum(axis=0), r * np.eye(size)[0])
+    np.testing.assert_allclose(scores, exact, atol=1e-11, rtol=0)
+    assert walk.n_steps < math.log(TOLERANCE) / math.log(1 - r) / 5
+    assert max(on_disk) == 2
+
+
+def test_the_krylov_method_gives_way_where_plain_rounds_would_be_faster():
+    minimizer = ResidualMinimizer(0, shrink=0.5)
+    assert [minimizer.helps(change) for change in (1, 0.9, 0.1, 0.09, 0.08, 0.07)] == [True] * 5 + [False]
+
+
+def test_diffusion_from_the_keyword_equals_a_direct_solution(spark, awkward_dir):
+    states, moves = _dense(run_sql(STEP_PROBABILITIES, awkward_dir).to_pylist())
+    rows, restarts = queries.keyword_diffusion(spark, awkward_dir).collect(), np.zeros(len(states))
+    restarts[[states[row.node, layer] for row in rows if row.is_start for layer in (1, 2, 3)]] = 1
+    masses = np.linalg.solve(np.eye(len(states)) - (1 - DIFFUSION_RESTARTS) * moves.T, restarts)
+    for kind, node, score, _ in rows:
+        layers = (1, 2, 3) if kind == "gene" else (0,)
+        copies = [masses[states[node, layer]] / masses.sum() if (node, layer) in states else 0 for layer in layers]
+        assert score == pytest.approx(np.prod(copies) ** (1 / len(copies)), abs=1e-10, rel=0)
+
+
 @pytest.mark.parametrize("delta", [0.0, 1e-9])
 def test_a_gene_with_a_barely_reached_copy_gets_its_true_score(spark, delta):
     edges = [(layer, f"G{n}", f"G{n + 1}") for layer in ("ppi", "coexpression") for n in range(10)]
