@@ -13,13 +13,22 @@ from snpwinnow.operators.genotypes.merge import Merge
 from snpwinnow.operators.network.graph import Network
 from snpwinnow.operators.network.transitions import WalkParameters
 from snpwinnow.operators.selection.evaluation import CausalVariants
-from snpwinnow.plans import gene_ranking, intake, selector_benchmark, variant_filter, wider_selections
+from snpwinnow.plans import (
+    folder_check,
+    gene_ranking,
+    intake,
+    named_studies,
+    screening,
+    selector_benchmark,
+    variant_filter,
+    wider_selections,
+)
 from snpwinnow.plans.keyword_workflow import KeywordWorkflow
 from snpwinnow.plans.variant_filter import FolderLayout, MatrixRules
 from snpwinnow.scratch import scratch_scope
 from snpwinnow.session import build_session
 from snpwinnow.sources import genotype_files, network_files
-from snpwinnow.sources.storage import published
+from snpwinnow.sources.storage import Storage, published
 from snpwinnow.sources.tables import Tables
 from snpwinnow.sources.text import FileNames
 
@@ -48,7 +57,8 @@ _OPTIONS = {
     "coding": {"choices": get_args(Coding), "default": MatrixRules.coding, "help": "how a call becomes a dosage"},
     "merge": {"choices": get_args(Merge), "default": MatrixRules.merge, "help": "which samples stay"},
     "split-genes": {"action": "store_true", "help": "also match variants that lie in several genes"},
-    "in-parts": {"action": "store_true", "help": "write a matrix as a folder of parts, with all tasks at once"},
+    "in-parts": {"action": "store_true", "help": "write each file as a folder of parts"},
+    "skip-broken": {"action": "store_true", "help": "go on after broken map, allele and annotation lines"},
     "all-variants": {"action": "store_true", "help": "annotate every variant, not only the block tags"},
     "resume": {"action": "store_true", "help": "reuse the stages that an earlier run completed"},
     "layer": {"required": True, "action": "append", "nargs": 2, "metavar": ("NAME", "FILE"), "help": "gene edge list"},
@@ -59,18 +69,23 @@ _OPTIONS = {
     "parameters": {"help": "file with a header and the six walk parameters"},
     "selector": {"required": True, "choices": list(selector_benchmark.SELECTORS)},
     "study": {"required": True, "action": "append", "nargs": 2, "metavar": ("MATRIX", "PHENOTYPES")},
-    "studies": {"required": True, "help": "folder with study_<id>.epiq and study_<id>.pheno files"},
+    "studies": {"required": True, "help": "folder of matrix and phenotype files"},
+    "phenotype-suffix": {"default": named_studies.PHENOTYPE_SUFFIX, "help": "how the names of phenotype files end"},
     "additive": {"nargs": "*", "default": [], "help": "the variants that are causal on their own"},
     "epistatic": {"nargs": "*", "default": [], "help": "the variants that are causal by interacting"},
 }
-_GENOTYPE_OPTIONS = ("genotypes", "shards", "ped-names", "map-names")
+_GENOTYPE_OPTIONS = ("genotypes", "shards", "ped-names", "map-names", "skip-broken")
 _RULE_OPTIONS = ("coding", "merge", "split-genes", "in-parts")
 _NETWORK_OPTIONS = ("layer", "diseases", "links")
 
 
 def _genotypes(spark: SparkSession, args: Namespace) -> Genotypes:
     names = FileNames(*args.ped_names), FileNames(*args.map_names)
-    return genotype_files.read_genotypes(spark, args.genotypes, args.shards, *names)
+    return genotype_files.read_genotypes(spark, args.genotypes, args.shards, *names, args.skip_broken)
+
+
+def _layout(args: Namespace) -> FolderLayout:
+    return FolderLayout(*(FileNames(*getattr(args, f"{kind}_names")) for kind in _FILE_KINDS))
 
 
 def _rules(args: Namespace) -> MatrixRules:
@@ -111,18 +126,26 @@ def genes(spark: SparkSession, args: Namespace) -> None:
 def blocks(spark: SparkSession, args: Namespace) -> None:
     """Find the runs of variants that are inherited together, and write the block files."""
     rules = PairRules(args.max_distance, args.min_maf)
-    variant_filter.call_haplotype_blocks(_genotypes(spark, args), args.output, rules)
+    variant_filter.call_haplotype_blocks(_genotypes(spark, args), args.output, rules, args.in_parts)
 
 
 def annotate(spark: SparkSession, args: Namespace) -> None:
     """Give the first variant of each block its gene region and genes."""
-    variant_filter.annotate_block_tags(Tables(spark, args.tables), args.blocks, args.output)
+    variant_filter.annotate_block_tags(Tables(spark, args.tables), args.blocks, args.output, args.in_parts)
 
 
 def matrix(spark: SparkSession, args: Namespace) -> None:
     """Write the dosage matrix of a gene list's exonic variants, from one folder that holds all the files."""
-    layout = FolderLayout(*(FileNames(*getattr(args, f"{kind}_names")) for kind in _FILE_KINDS))
-    variant_filter.filter_genotypes_to_matrix(spark, args.genotypes, args.name, args.shards, layout, _rules(args))
+    settings = _layout(args), _rules(args), args.skip_broken
+    variant_filter.filter_genotypes_to_matrix(spark, args.genotypes, args.name, args.shards, *settings)
+
+
+def check(spark: SparkSession, args: Namespace) -> None:
+    """Name every missing file and broken line in the input folder of the matrix job."""
+    layout, present = _layout(args), Storage(spark, args.genotypes).names(args.genotypes)
+    shards = args.shards or sorted({*layout.ped.ids_among(present), *layout.map.ids_among(present)})
+    with published(spark, args.output) as target:
+        network_files.write_table(folder_check.check_filter_folder(spark, args.genotypes, shards, layout), target)
 
 
 def matrices(spark: SparkSession, args: Namespace) -> None:
@@ -157,25 +180,39 @@ def evaluate(spark: SparkSession, args: Namespace) -> None:
 
 
 def compare(spark: SparkSession, args: Namespace) -> None:
-    """List and rate the variants that each feature selector picks in every study of a folder."""
+    """List and rate the variants that each feature selector picks in each study_<id>.epiq and study_<id>.pheno."""
     causal = CausalVariants(args.additive, args.epistatic)
     selector_benchmark.evaluate_study_folder(spark, args.studies, args.output, causal)
 
 
+def discover(spark: SparkSession, args: Namespace) -> None:
+    """Find the matrix of each phenotype file in a tree of freely named files, and evaluate a selector on the pair."""
+    selector, causal = selector_benchmark.SELECTORS[args.selector], CausalVariants(args.additive, args.epistatic)
+    named_studies.evaluate_named_studies(spark, args.studies, args.output, selector, causal, args.phenotype_suffix)
+
+
+def screen(spark: SparkSession, args: Namespace) -> None:
+    """Score the exonic variants of a keyword's genes against the case status, with all three selectors."""
+    screening.screen_keyword_variants(args.keyword, _genotypes(spark, args), Tables(spark, args.tables), args.output)
+
+
 _JOBS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {
     workflow: ("keyword", *_GENOTYPE_OPTIONS, "tables", "output", *_RULE_OPTIONS, "all-variants", "resume"),
     validate: (*_GENOTYPE_OPTIONS, "output"),
     tidy: (*_GENOTYPE_OPTIONS, "output"),
     genes: ("keyword", "tables", "output"),
-    blocks: (*_GENOTYPE_OPTIONS, "output", "max-distance", "min-maf"),
-    annotate: ("blocks", "tables", "output"),
+    blocks: (*_GENOTYPE_OPTIONS, "output", "max-distance", "min-maf", "in-parts"),
+    annotate: ("blocks", "tables", "output", "in-parts"),
     matrix: (*_GENOTYPE_OPTIONS, "alleles-names", "annotations-names", "name", *_RULE_OPTIONS),
+    check: ("genotypes", "shards", *(f"{kind}-names" for kind in _FILE_KINDS), "output"),
     matrices: ("keywords", *_GENOTYPE_OPTIONS, "tables", "output", "in-parts"),
     expand: ("keyword", *_GENOTYPE_OPTIONS, "tables", *_NETWORK_OPTIONS, "output", "parameters", "in-parts"),
     network: (*_NETWORK_OPTIONS, "output", "delta"),
     rank: (*_NETWORK_OPTIONS, "seeds", "output", "parameters"),
     evaluate: ("selector", "study", "additive", "epistatic", "output"),
     compare: ("studies", "additive", "epistatic", "output"),
+    discover: ("selector", "studies", "phenotype-suffix", "additive", "epistatic", "output"),
+    screen: ("keyword", *_GENOTYPE_OPTIONS, "tables", "output"),
 }
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from snpwinnow.operators import inventory
-from snpwinnow.operators.annotation import consequences, filters, ontology, regions, term_search
+from snpwinnow.operators.annotation import codons, consequences, filters, ontology, regions, regulation, term_search
 from snpwinnow.operators.genotypes.blocks import haplotype_blocks, tag_assignments
 from snpwinnow.operators.genotypes.maps import measured_ids
 from snpwinnow.queries.settings import KEYWORDS, listed_genes, load_genotypes
@@ -41,7 +41,13 @@ def block_gene_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coding_consequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The effect of each catalogue allele in a coding exon on the protein of each transcript."""
+    """The class of each coding catalogue allele in each transcript, with the amino acids of single changed bases."""
+    tables = Tables(spark, data_dir)
+    return codons.codon_changes(tables["snp_catalog"], tables["transcripts"], tables["coding_sequences"])
+
+
+def protein_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codons and amino acids that each coding catalogue allele changes, also if it is long or leaves its exon."""
     tables = Tables(spark, data_dir)
     return consequences.coding_consequences(tables["snp_catalog"], tables["transcripts"], tables["coding_sequences"])
 
@@ -75,7 +81,14 @@ def tag_selection_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regulatory_variant_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measured variants that code for the keyword's genes, or lie where they may regulate them."""
+    """The measured variants that are exonic in the keyword's genes or regulate them, with the regions and elements."""
+    tables = Tables(spark, data_dir)
+    alleles, genes = resolve_variant_ids(spark, data_dir), listed_genes(spark, data_dir)
+    return regulation.regulating_variants(alleles, tables["transcripts"], genes, tables["regulatory_elements"])
+
+
+def regulatory_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most direct role of each measured variant for the keyword's genes, and its distance from their start."""
     tables = Tables(spark, data_dir)
     alleles, genes = resolve_variant_ids(spark, data_dir), listed_genes(spark, data_dir)
     return filters.regulatory_variants(alleles, tables["transcripts"], genes, tables["regulatory_elements"])

@@ -1,5 +1,6 @@
 """The annotation queries in DuckDB SQL."""
 
+from snpwinnow.operators.annotation.consequences import AMINO_ACIDS, BASES
 from snpwinnow.queries.genotypes_sql import BLOCK_STEPS
 
 ANNOTATION_STEPS = """
@@ -105,3 +106,56 @@ SELECT tag, gene, count(DISTINCT transcript_id)::INT AS n_transcripts,
                                                 <= least(bp2, tx_end, cds_end, e.exon_end))) > 0) AS coding
 FROM blocks JOIN transcripts ON transcripts.chrom = 'chr' || blocks.chrom
 WHERE greatest(bp1, tx_start + 1) <= least(bp2, tx_end) GROUP BY ALL"""
+
+REGULATING_VARIANTS = f"""WITH {ANNOTATION_STEPS},
+non_coding AS (
+    SELECT variant_id, chrom, start_pos FROM annotated SEMI JOIN resolved USING (variant_id, chrom, start_pos)
+    WHERE NOT starts_with(region, 'exonic')),
+evidence AS (
+    SELECT variant_id, gene, true AS exonic FROM exonic_genes
+    UNION ALL BY NAME
+    SELECT variant_id, gene, region FROM regions JOIN non_coding USING (variant_id, chrom, start_pos)
+    WHERE region IN ('upstream', 'UTR5', 'UTR3', 'splicing')
+    UNION ALL BY NAME
+    SELECT variant_id, target_gene AS gene, element_id, coalesce(element_type, 'untyped') AS kind
+    FROM regulatory_elements JOIN non_coding USING (chrom) WHERE element_start < start_pos AND start_pos <= element_end)
+SELECT variant_id, gene, count(exonic) > 0 AS exonic,
+       coalesce(string_agg(DISTINCT region, ',' ORDER BY region), '') AS regions,
+       coalesce(string_agg(DISTINCT kind, ',' ORDER BY kind), '') AS element_types,
+       count(DISTINCT element_id) AS n_elements
+FROM evidence JOIN listed USING (gene) GROUP BY variant_id, gene"""
+
+CODON_CHANGES = f"""WITH
+models AS (
+    SELECT *, count(*) OVER (PARTITION BY transcript_id, chrom) > 1 AS ambiguous,
+           list_sort(list_distinct(flatten([range(greatest(e.exon_start, cds_start) + 1, least(e.exon_end, cds_end) + 1)
+                                            FOR e IN exons IF e.exon_start < e.exon_end]))) AS ascending,
+           if(strand = '-', list_reverse(ascending), ascending) AS positions
+    FROM (SELECT DISTINCT * FROM transcripts)),
+code AS (
+    SELECT '{BASES}'[n // 16 + 1] || '{BASES}'[n // 4 % 4 + 1] || '{BASES}'[n % 4 + 1] AS codon,
+           '{AMINO_ACIDS}'[n + 1] AS aa
+    FROM range(64) AS numbers(n)),
+changes AS (
+    SELECT * EXCLUDE (ascending, positions, bases, exons),
+           len([p FOR p IN positions IF p BETWEEN start_pos AND end_pos]) AS n_coding,
+           if(ref_allele = '-', 0, len(ref_allele)) AS n_ref, if(alt_allele = '-', 0, len(alt_allele)) AS n_alt,
+           list_position(positions, start_pos) - 1 AS place,
+           if(len(bases) = len(positions), upper(substring(bases, place - place % 3 + 1, 3)), NULL) AS old_codon,
+           old_codon[:place % 3] || translate(upper(alt_allele), 'ACGT', if(strand = '-', 'TGCA', 'ACGT'))
+                                 || old_codon[place % 3 + 2:] AS new_codon
+    FROM snp_catalog JOIN models USING (chrom) LEFT JOIN coding_sequences USING (transcript_id, chrom)
+    WHERE alt_allele IS NOT NULL AND start_pos <= cds_end AND cds_start < end_pos),
+classed AS (
+    SELECT changes.*, was.aa AS old_aa, becomes.aa AS new_aa,
+           CASE WHEN ambiguous THEN 'ambiguous' WHEN n_coding < end_pos - start_pos + 1 THEN 'border'
+                WHEN n_ref % 3 != n_alt % 3 THEN 'frameshift' WHEN n_ref * n_alt != 1 THEN 'inframe'
+                WHEN old_aa IS NULL OR new_aa IS NULL THEN 'unknown' END AS untranslated
+    FROM changes LEFT JOIN code was ON was.codon = old_codon LEFT JOIN code becomes ON becomes.codon = new_codon
+    WHERE n_coding > 0)
+SELECT DISTINCT variant_id, chrom, start_pos, end_pos, ref_allele, alt_allele, gene, transcript_id,
+       coalesce(untranslated, CASE WHEN old_aa = new_aa THEN 'synonymous' WHEN new_aa = '*' THEN 'stopgain'
+                                   WHEN old_aa = '*' THEN 'stoploss' ELSE 'missense' END) AS consequence,
+       if(untranslated IS NULL, place // 3 + 1, NULL)::INT AS codon_no,
+       if(untranslated IS NULL, old_aa, NULL) AS ref_aa, if(untranslated IS NULL, new_aa, NULL) AS alt_aa
+FROM classed"""

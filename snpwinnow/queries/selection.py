@@ -5,9 +5,16 @@ from pyspark.sql import functions as F
 
 from snpwinnow.operators.selection import evaluation, fits, forest, interactions, lasso, relieff, sheets
 from snpwinnow.operators.selection.fits import STUDY_FIT, Fits
-from snpwinnow.plans import selector_benchmark
+from snpwinnow.plans import screening, selector_benchmark
 from snpwinnow.plans.selector_benchmark import Selector, select_by_forest, select_by_lasso, select_by_relieff
-from snpwinnow.queries.settings import CAUSAL_VARIANTS, FEATURE_POSITIONS, HIGH_THRESHOLD, LOW_THRESHOLD
+from snpwinnow.queries.settings import (
+    CAUSAL_VARIANTS,
+    FEATURE_POSITIONS,
+    HIGH_THRESHOLD,
+    KEYWORD,
+    LOW_THRESHOLD,
+    load_genotypes,
+)
 from snpwinnow.scratch import materialize, scratch_path
 from snpwinnow.session import concurrently
 from snpwinnow.sources import matrix_files
@@ -189,3 +196,9 @@ def pair_interaction_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: interactions.interaction_scan(prepared), lambda: materialize(select_by_relieff(prepared))
     )
     return interactions.flag_kept_pairs(pairs, selection, STUDY_FIT)
+
+
+def screen_keyword_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the keyword's matrix, and score its variants against the case status with all three selectors."""
+    inputs = load_genotypes(spark, data_dir), Tables(spark, data_dir)
+    return screening.screen_keyword_variants(KEYWORD, *inputs, scratch_path(spark, "screen"))

@@ -46,3 +46,8 @@ FROM (SELECT 1 AS stage_no, 'measured' AS stage, count(*) AS n_variants FROM mea
       UNION ALL SELECT 3, 'tagged', count(DISTINCT variant_id) FROM tag_lines
       UNION ALL SELECT 4, 'exonic', count(DISTINCT variant_id) FROM exonic_tags
       UNION ALL SELECT 5, 'selected', count(DISTINCT variant_id) FROM selected_tags)"""
+
+CASE_STATUS = f"""WITH {CALL_STEPS}
+SELECT sample_id, max(phenotype)::INT - 1 AS y
+FROM ped_lines SEMI JOIN (SELECT shard, line_no FROM statuses WHERE status = 'current') USING (shard, line_no)
+WHERE phenotype IN ('1', '2') GROUP BY sample_id HAVING count(DISTINCT phenotype) = 1"""

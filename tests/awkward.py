@@ -163,6 +163,18 @@ def _studies(random: Random) -> dict[str, list[tuple]]:
     return {"matrix_lines": matrix, "phenotype_lines": phenotypes}
 
 
+def _gene_details(random: Random, transcripts: list[tuple]) -> dict[str, list[tuple]]:
+    names = sorted({(row[0], row[2]) for row in transcripts})
+    spelled = ("".join(random.choices("ACGTaN", [9, 9, 9, 9, 2, 1], k=500)) for _ in names)
+    sequences = [(*name, random.choice([bases] * 8 + [bases[1:], None])) for name, bases in zip(names[3:], spelled)]
+    elements = [
+        (number // 2, row[2], row[4], row[4] + length, random.choice(["enhancer", "silencer", None]), gene)
+        for number, (row, length) in enumerate(zip(transcripts, random.choices([0, 1, 150, 90_000], k=80)))
+        for gene in random.choices([*GENES, "hub", "", None], k=2)
+    ]
+    return {"coding_sequences": sequences + sequences[::9], "regulatory_elements": elements + elements[::9]}
+
+
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     """The rows of all input tables, shuffled and with some of them twice."""
     random = Random(seed)
@@ -180,4 +192,4 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         if name not in ("ontology_terms", "walk_runs"):
             rows += random.choices(rows, k=len(rows) // 8)
         random.shuffle(rows)
-    return tables
+    return tables | _gene_details(random, tables["transcripts"])

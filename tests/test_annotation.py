@@ -107,7 +107,7 @@ def test_elements_regulate_their_targets_from_any_distance(spark):
 
 
 def test_the_regulatory_filter_widens_the_exonic_selection(spark, data_dir):
-    kept = queries.regulatory_variant_filter(spark, data_dir).collect()
+    kept = queries.regulatory_roles(spark, data_dir).collect()
     exonic = set(run_sql(annotation_sql.SELECTED_VARIANTS, data_dir)["variant_id"].to_pylist())
     coding = {row.variant_id for row in kept if row.coding}
     # A site that is exonic in one gene and a splice site of another is annotated as exonic for both.

@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from snpwinnow.operators.annotation.codons import codon_changes
 from snpwinnow.operators.annotation.consequences import GENETIC_CODE, coding_consequences
 from snpwinnow.queries import annotation as queries
 from snpwinnow.queries import annotation_sql
@@ -106,8 +107,36 @@ def test_every_exonic_allele_gets_a_consequence(spark, data_dir):
         WHERE region = 'exonic' AND alt_allele IS NOT NULL"""
     table = run_sql(exonic, data_dir)
     expected = {tuple(row.values()) for row in table.to_pylist()}
-    classed = queries.coding_consequences(spark, data_dir).where("consequence IS NOT NULL")
+    classed = queries.protein_changes(spark, data_dir).where("consequence IS NOT NULL")
     found = set(rows_of(classed, *table.column_names))
     assert found >= expected
     # Only an allele that is no single changed base can reach into an exon from outside.
     assert not any(re.fullmatch("[ACGT]{2}", ref + alt) for _, _, alt, _, ref in found - expected)
+
+
+@pytest.mark.parametrize("strand", "+-")
+def test_the_short_classes_and_their_order(spark, strand):
+    exons = [{"exon_start": start, "exon_end": end} for start, end in [(20, 27), (0, 14), (12, 14)]]
+    places = [*range(11, 15), *range(21, 27)][:: 1 if strand == "+" else -1]
+    models = [(name, "G", "chr1", strand, 0, 27, 10, 26, exons) for name in ("T", "T", "twice", "short")]
+    expected = {
+        (places[0], "A", "C"): ("missense", 1, "M", "L"),
+        (places[5], "G", "A"): ("stopgain", 2, "W", "*"),
+        (places[8], "A", "G"): ("synonymous", 3, "*", "*"),
+        (places[6], "G", "C"): ("stoploss", 3, "*", "Q"),
+        (places[9], "A", "C"): ("unknown", None, None, None),
+        (places[1], "T", "N"): ("unknown", None, None, None),
+        (13, "AAA", "-"): ("border", None, None, None),
+        (12, "AAA", "-"): ("inframe", None, None, None),
+        (12, "-", "A"): ("frameshift", None, None, None),
+    }
+    alleles = [(n, pos, pos + len(ref) - 1, ref, _on_strand(alt, strand)) for n, (pos, ref, alt) in enumerate(expected)]
+    tables = {
+        "snp_catalog": [(str(n), "chr1", *rest) for n, *rest in [*alleles, (9, 15, 20, "A" * 6, "-")]],
+        "transcripts": [*models, ("twice", "G", "chr1", strand, 0, 27, 0, 0, exons)],
+        "coding_sequences": [("T", "chr1", "atgTGGTAAC"), ("short", "chr1", "ATG")],
+    }
+    classed = rows_of(codon_changes(*(frame(spark, name, rows) for name, rows in tables.items())))
+    assert [row[8:] for row in classed if row[7] == "T"] == list(expected.values())
+    assert [row[8] for row in classed if row[7] == "twice"] == ["ambiguous"] * 9
+    assert [row[8] for row in classed if row[7] == "short"][:6] == ["unknown"] * 6
