@@ -7,7 +7,7 @@ the one shuffle that gathers each conversation.
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snpwinnow.llm.batches import add_columns
@@ -74,8 +74,9 @@ def _link(traffic: DataFrame) -> DataFrame:
     result_problem = "CASE WHEN call IS NULL THEN 'orphan_result ' WHEN message != result THEN 'repeated_result ' END"
     call_problem = "CASE WHEN place != call THEN 'repeated_call ' WHEN result IS NULL THEN 'missing_result ' END"
     need_problem = "CASE WHEN call IS NULL OR call.message > message THEN 'unmet_dependency ' END"
+    answered = "if(message = result, call, NULL) AS call"
     findings = [
-        results.selectExpr("chat", "message", "call", f"{result_problem} || call_id AS problem"),
+        results.selectExpr("chat", "message", answered, f"{result_problem} || call_id AS problem"),
         linked_calls.selectExpr("chat", "message", "NULL", f"{call_problem} || call_id"),
         needs.selectExpr("chat", "message", "NULL", f"{need_problem} || call_id"),
     ]
@@ -111,19 +112,12 @@ def _entries(rows: DataFrame) -> DataFrame:
     )
 
 
-def _in_parts(entries: DataFrame, n_chats: int, max_messages: int) -> DataFrame:
-    """Add ``part``. The messages are numbered by a sort over all tasks, so no conversation meets in one."""
-    numbered, _ = number_rows(entries, ["chat", "place"], "n")
-    firsts = broadcast_if_small(numbered.groupBy("chat").agg(F.min("n").alias("first")), n_chats)
-    return skew_join(numbered, firsts, "chat").selectExpr(*entries.columns, f"(n - first) div {max_messages} AS part")
-
-
 def _transcripts(entries: DataFrame) -> DataFrame:
     return (
         entries.groupBy("chat", "part")
         .agg(F.expr("sort_array(collect_list(struct(place, json, n_calls, linked, problems))) AS entries"))
         .selectExpr(
-            "chat.conv_id",
+            "chat",
             "part",
             """'{"messages":[' || array_join(entries.json, ',') || ']}' AS transcript""",
             "size(entries) AS n_messages",
@@ -131,26 +125,46 @@ def _transcripts(entries: DataFrame) -> DataFrame:
             "size(array_remove(entries.linked, false)) AS n_linked",
             "sort_array(array_distinct(flatten(entries.problems))) AS problems",
         )
-        .selectExpr("*", "size(problems) = 0 AS valid")
     )
 
 
+def _transcripts_in_parts(entries: DataFrame, n_chats: int, max_messages: int) -> DataFrame:
+    """The messages are numbered by a sort over all tasks, so no conversation meets in one. Only its parts' flags do."""
+    numbered, _ = number_rows(entries, ["chat", "place"], "n")
+    firsts = broadcast_if_small(numbered.groupBy("chat").agg(F.min("n").alias("first")), n_chats)
+    # A result goes by the number of the message that it follows, so no border parts it from its call.
+    part = f"(min(n) OVER (PARTITION BY chat, place.after) - first) div {max_messages} AS part"
+    parts = materialize(_transcripts(skew_join(numbered, firsts, "chat").selectExpr(*entries.columns, part)))
+    whole = Window.partitionBy("chat")
+    flags = parts.selectExpr("chat", "part", "size(problems) = 0 AS valid").withColumns(
+        {
+            "number": F.row_number().over(whole.orderBy("part")) - 1,
+            "valid": F.every("valid").over(whole),
+            "n_parts": F.count("*").over(whole),
+        }
+    )
+    return parts.join(flags, ["chat", "part"], "left").withColumn("part", F.col("number")).drop("number")
+
+
 def format_transcripts(messages: DataFrame, tools: Tools, max_messages: int = 1000) -> DataFrame:
     """A canonical JSON transcript per conversation, with its tool calls validated and linked to their results.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``. It may have ``tool_calls``, a JSON list of objects
-    with ``id``, ``name``, ``arguments`` and ``depends_on``, and ``tool_call_id``, the call that a message answers.
-    ``tools`` gives the JSON Schema of each tool's arguments. The messages are read more than once.
+    with ``id``, ``name``, ``arguments`` and ``depends_on``, and ``tool_call_id``, the call that a message answers. Name
+    and arguments may be nested in ``function``. ``tools`` gives the JSON Schema of each tool's arguments. The messages
+    are read more than once.
 
     Messages go by turn. The calls of a message are put in the order of their dependencies, and their results follow
     that message in the same order, whenever they were logged. A conversation is cut into parts of ``max_messages``,
-    so no row or task has to hold a huge one. The columns are ``conv_id``, ``part``, ``transcript``, ``n_messages``,
-    ``n_calls``, ``n_linked`` (results that found their call), the sorted ``problems``, and ``valid`` if there are none.
-
-    Nothing is dropped for being faulty, but for a list of calls that cannot be read. A result without a call keeps
-    its own turn, and one whose id was used twice goes to the first use. Repeated rows count once, and different
-    messages of one turn are ordered by a hash. A null text is empty, a null turn comes last, a null role is a
-    problem, and null ids form one conversation. Other columns are ignored.
+    so no row or task has to hold a huge one; a part runs on until the results of its last calls are in. The columns
+    are ``conv_id``, ``part``, ``transcript``, ``n_messages``, ``n_calls``, ``n_linked`` (results that follow their
+    call) and the part's sorted ``problems``, then ``valid`` (no part has any) and ``n_parts`` for the conversation.
+
+    Nothing is dropped for being faulty: a call that cannot be read stays as text in ``unreadable_calls``. A result
+    without a call keeps its own turn, as does a second result for one call, and a result whose id two calls use goes
+    to the first. Repeated rows count once, and different messages of one turn are ordered by a hash. A null text is
+    empty, a null turn comes last, a null role is a problem, and null ids form one conversation. Other columns are
+    ignored.
     """
     if max_messages < 1:
         raise ValueError("max_messages must be at least 1")
@@ -167,6 +181,7 @@ def format_transcripts(messages: DataFrame, tools: Tools, max_messages: int = 10
         return _with_findings(skew_join(keyed, listed, "chat", how), skew_join(links, listed, "chat", how), tools)
 
     whole = _transcripts(_entries(chosen("left_anti").repartition("chat")).selectExpr("*", "0L AS part"))
-    if not measured["n"]:
-        return whole
-    return whole.union(_transcripts(_in_parts(_entries(chosen("left_semi")), measured["n"], max_messages)))
+    result = whole.selectExpr("*", "size(problems) = 0 AS valid", "1L AS n_parts")
+    if measured["n"]:
+        result = result.unionByName(_transcripts_in_parts(_entries(chosen("left_semi")), measured["n"], max_messages))
+    return result.selectExpr("chat.conv_id", "* EXCEPT (chat)")

@@ -12,22 +12,28 @@ ROLES = ("system", "user", "assistant", "tool")
 Tools = Mapping[str, Mapping[str, Any]]
 
 
-def _is_call(call: Any) -> bool:
-    if not isinstance(call, dict) or not isinstance(call.get("depends_on", []), list):
-        return False
-    return all(isinstance(name, str) for name in (call.get("id"), call.get("name"), *call.get("depends_on", [])))
-
-
-def _read_calls(source: str, tools: Tools, problems: list[str]) -> list[dict[str, Any]]:
+def _as_call(entry: Any) -> dict[str, Any] | None:
+    """An entry in the flat form, or None if it is no call. Its name and arguments may be nested in ``function``."""
+    if not isinstance(entry, dict):
+        return None
+    nested = entry["function"] if isinstance(entry.get("function"), dict) else {}
+    call = {"depends_on": []} | {key: value for key, value in [*nested.items(), *entry.items()] if value is not None}
+    names = [call.get("id"), call.get("name"), *call["depends_on"]] if isinstance(call["depends_on"], list) else [None]
+    return call if all(isinstance(name, str) for name in names) else None
+
+
+def _read_calls(source: str, tools: Tools, problems: list[str], unreadable: list[str]) -> list[dict[str, Any]]:
+    """The sound calls. Each entry is judged alone, and the text of the others is added to ``unreadable``."""
     try:
         listed = parse(source)
     except ValueError:
-        listed = None
-    if not isinstance(listed, list) or not all(map(_is_call, listed)):
-        problems.append("malformed_calls")
+        unreadable.append(source)
         return []
     calls = []
-    for call in listed:
+    for entry in listed if isinstance(listed, list) else [listed] * (listed is not None):
+        if (call := _as_call(entry)) is None:
+            unreadable.append(canonical(entry))
+            continue
         arguments = call.get("arguments", {})
         try:
             arguments = parse(arguments) if isinstance(arguments, str) else arguments
@@ -70,18 +76,21 @@ def _outline(calls: list[dict[str, Any]]) -> list[dict[str, Any]]:
 
 def list_calls(tool_calls: str | None) -> list[dict[str, Any]]:
     """Only the ``calls`` of :func:`read_message`, without the cost of validating and serialising them."""
-    return _outline(_in_dependency_order(_read_calls(tool_calls, {}, []), [])) if tool_calls else []
+    return _outline(_in_dependency_order(_read_calls(tool_calls, {}, [], []), [])) if tool_calls else []
 
 
 def read_message(
     tools: Tools, text: str | None, role: str | None, tool_calls: str | None, tool_call_id: str | None
 ) -> dict[str, Any]:
     """``json``, the ``calls`` in their order, and the ``problems`` that the message shows by itself."""
-    problems = [] if role in ROLES else ["unknown_role"]
-    calls = _in_dependency_order(_read_calls(tool_calls, tools, problems), problems) if tool_calls else []
+    problems, unreadable = [] if role in ROLES else ["unknown_role"], []
+    calls = _in_dependency_order(_read_calls(tool_calls, tools, problems, unreadable), problems) if tool_calls else []
     message = {"role": role, "content": text or ""}
     if calls:
         message["tool_calls"] = calls
+    if unreadable:
+        message["unreadable_calls"] = unreadable
+        problems.append("malformed_calls")
     if tool_call_id is not None:
         message["tool_call_id"] = tool_call_id
     if (calls and role != "assistant") or (tool_call_id is not None) != (role == "tool"):

@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snpwinnow.llm import bpe
+from snpwinnow.llm.batches import free_name
+from snpwinnow.llm.chat import format_transcripts
 from snpwinnow.llm.decontamination import flag_contamination
 from snpwinnow.llm.html_extraction import extract_main_text
+from snpwinnow.llm.kernels.tool_calls import Tools
 from snpwinnow.llm.lm_scoring import score_documents
 from snpwinnow.llm.quality import judge_quality
 from snpwinnow.llm.simhash import group_near_duplicates
@@ -43,14 +46,18 @@ def load_tokenizer(folder: str | None = None) -> bpe.Tokenizer:
 
 
 def encode_and_decode(documents: DataFrame, tokenizer: bpe.Tokenizer) -> DataFrame:
-    """Add ``token_ids``, their number and digest, and the digest of the text that they decode to."""
-    decoded = bpe.round_trip(documents, tokenizer)
+    """Add ``token_ids``, their number and digest, and the digest of the text that they decode to.
+
+    Columns with one of these four names are replaced. All others stay, also one named ``decoded``.
+    """
+    aside = free_name(documents, "_decoded")
+    decoded = bpe.round_trip(documents.withColumnRenamed("decoded", aside), tokenizer)
     digests = {
         "n_tokens": F.size("token_ids").cast("long"),
         "ids_sha256": _sha256(F.concat_ws(",", F.col("token_ids").cast("array<string>"))),
         "decoded_sha256": _sha256("decoded"),
     }
-    return decoded.withColumns(digests).drop("decoded")
+    return decoded.withColumns(digests).drop("decoded").withColumnRenamed(aside, "decoded")
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,6 +117,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.selectExpr("doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id")
 
 
+def chat_transcripts(spark: SparkSession, folder: str, tools: Tools | None = None) -> DataFrame:
+    """The canonical transcript of each conversation. Tool calls are linked if the table has columns for them."""
+    return format_transcripts(read_texts(spark, folder, "conversations"), tools or {})
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's host and path, the longest of :data:`URL_RULES` that fits, and the verdict; no rule means allow."""
     rules = spark.range(1, numPartitions=1).select(F.explode(F.lit([list(rule) for rule in URL_RULES])).alias("rule"))

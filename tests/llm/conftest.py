@@ -13,6 +13,7 @@ def odd_rows() -> list[Document]:
 def odd_table(spark: SparkSession, odd_rows: list[Document], tmp_path_factory: pytest.TempPathFactory) -> DataFrame:
     """The odd documents, with further columns that are named like outputs and working columns of the operators."""
     clashing = "version _version _found _computed _place spans n_words kept fingerprint token_ids block rest".split()
+    clashing += ["n_chars", "decoded"]
     path = str(tmp_path_factory.mktemp("odd") / "documents.parquet")
     table(spark, odd_rows).selectExpr("*", *(f"'mine' AS {name}" for name in clashing)).write.parquet(path)
     return spark.read.parquet(path)

@@ -1,10 +1,12 @@
 """All chat turns and tool calls here are made up for the tests."""
 
 import json
+import random
 
 import pyarrow.parquet as pq
 import pytest
 
+from snpwinnow.llm import queries
 from snpwinnow.llm.chat import format_transcripts
 from snpwinnow.llm.kernels.json_values import canonical, check_schema, parse, violations
 from snpwinnow.llm.kernels.tool_calls import read_message
@@ -98,7 +100,7 @@ def test_results_are_moved_behind_their_calls(spark):
         '{"content":"result a","role":"tool","tool_call_id":"a"},'
         '{"content":"result b","role":"tool","tool_call_id":"b"},{"content":"Done","role":"assistant"}]}'
     )
-    assert row[3:] == (5, 2, 2, [], True)
+    assert row[3:] == (5, 2, 2, [], True, 1)
 
 
 def test_faults_are_reported_and_no_message_is_lost(spark):
@@ -139,6 +141,45 @@ def test_results_follow_their_calls_across_parts(spark):
     }
 
 
+def test_each_call_is_judged_alone_and_may_be_nested():
+    nested = {"id": "b", "type": "function", "function": {"name": "add", "arguments": '{"terms": [1]}'}}
+    read = read_message(TOOLS, None, "assistant", json.dumps([call("a", depends_on=None), {"id": 7}, nested]), None)
+    message = json.loads(read["json"])
+    assert (message["tool_calls"], message["unreadable_calls"]) == ([call("a"), call("b")], ['{"id":7}'])
+    assert read["problems"] == ["malformed_calls"]
+    assert json.loads(read_message(TOOLS, None, "assistant", "[{]", None)["json"])["unreadable_calls"] == ["[{]"]
+
+
+def plainly_linked(rows: list[tuple]) -> tuple[list[str], bool]:
+    """The contents of one conversation in order, and whether every call has one id and one result of its own."""
+    made = [(row, listed["id"]) for row in rows for listed in json.loads(row[4] or "[]")]
+    answers = [row for row in rows if row[5]]
+    waiting = {row[5]: row for row in reversed(answers) if row[5] in {name for _, name in made}}
+    moved, ordered = list(waiting.values()), []
+    for row in (row for row in rows if row not in moved):
+        ordered += [row, *(waiting.pop(name) for maker, name in made if maker == row and name in waiting)]
+    names = sorted(name for _, name in made)
+    return [row[3] or "" for row in ordered], names == sorted(set(names)) == sorted(row[5] for row in answers)
+
+
+@pytest.mark.parametrize("max_messages", [2, 1000])
+def test_random_conversations_equal_a_plain_linker_wherever_they_are_cut(spark, max_messages):
+    draw, chats = random.Random(3), []
+    for chat in range(60):
+        rows = [(chat, 0, "user", str(number), None, None) for number in range(draw.randint(1, 3))]
+        for number in range(draw.randrange(4)):
+            names = [f"{number * (draw.random() < 0.9)}-{step}" for step in range(draw.randint(1, 5))]
+            rows += [calling(chat, 0, *map(call, names))] * (draw.random() < 0.95)
+            rows += [answer(chat, 0, name) for name in names for _ in range(draw.choices([0, 1, 2], [1, 30, 1])[0])]
+        chats.append([(chat, turn, *row[2:]) for turn, row in enumerate(draw.sample(rows, len(rows)))])
+    found = transcripts(spark, [row for rows in chats for row in rows], max_messages=max_messages)
+    for chat, rows in enumerate(chats):
+        parts, (expected, valid) = [found[chat, part] for part in range(found[chat, 0].n_parts)], plainly_linked(rows)
+        assert [text for part in parts for text in contents(part)] == expected
+        assert {part.valid for part in parts} == {valid}
+        assert not valid or all(part.n_calls == part.n_linked for part in parts)
+
+
 def test_rows_that_differ_only_in_which_field_is_null_are_two_messages(spark):
     assert transcripts(spark, [(1, 0, "user", "", None, None), (1, 0, None, "", None, "user")])[1, 0].n_messages == 2
 
@@ -151,5 +192,5 @@ def test_the_sample_table_makes_the_round_trip(spark, sample_dir):
     path, expected = f"{sample_dir}/conversations.parquet", {}
     for row in pq.read_table(path).sort_by("turn").to_pylist():
         expected.setdefault(row["conv_id"], []).append({"role": row["role"], "content": row["text"]})
-    rows = format_transcripts(spark.read.parquet(path), {}).collect()
+    rows = queries.chat_transcripts(spark, sample_dir).collect()
     assert {row.conv_id: json.loads(row.transcript)["messages"] for row in rows} == expected

@@ -48,7 +48,8 @@ def test_filtering_stages_keep_the_columns_of_odd_rows(spark, folder, odd_table,
 
 
 def test_the_last_stage_encodes_every_odd_row(spark, folder, odd_table, odd_rows):
-    assert rows_of(corpus_pipeline.encode_tokens(spark, odd_table, folder), "doc_id", "text") == Counter(odd_rows)
+    encoded = corpus_pipeline.encode_tokens(spark, odd_table, folder)
+    assert rows_of(encoded, "doc_id", "text", "decoded") == Counter((*row, "mine") for row in odd_rows)
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
