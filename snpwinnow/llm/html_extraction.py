@@ -2,11 +2,15 @@
 
 A word scores the chance that a word like it belongs to an article. A tag costs in proportion to the chance that a tag
 like it does not. The article is then the run of tokens with the greatest sum, which one scan finds.
+
+The scan alone sets where the article begins and ends; furniture that interrupts it is then cut out. A class name that
+only mentions a furniture word is no verdict: each such word has a weight of its own, learnt like the others.
 """
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,9 +18,9 @@ from pyspark.sql import functions as F
 
 from snpwinnow.llm.batches import add_columns, map_texts
 from snpwinnow.llm.kernels.arrays import struct_of
-from snpwinnow.llm.kernels.markup import Token, tokenize
+from snpwinnow.llm.kernels.markup import FURNITURE_WORDS, Token, tokenize
 
-# A weight for each kind, zone and role of token.
+# A weight for each kind, zone and role of token, and for each kind, side of the article and mentioned word.
 Weights = Mapping[tuple[str, str, str], float]
 
 # What a tag that never occurs in articles costs, in words that always do.
@@ -37,6 +41,7 @@ _PRIORS = {
     ("word", "margin"): (0.6, 0.6, 0.4, 0.2, 0.05),
     ("tag", "margin"): (0.8, 0.8, 0.6, 0.1, 0.1),
 }
+_MENTION_PRIORS = {"within": 0.8, "beyond": 0.001}
 _PRIOR_TOKENS = 20
 
 
@@ -50,7 +55,11 @@ def _count_labels(batch: pa.RecordBatch) -> pa.RecordBatch:
         tokens = tokenize(html)
         if all(token.zone != "article" for token in tokens):
             continue
-        for kind, zone, role, size, _, _, in_core in tokens:
+        for kind, zone, role, size, _, _, in_core, mention in tokens:
+            if mention:
+                seen[kind, "mention", mention] += size
+                inside[kind, "mention", mention] += size * (zone == "article")
+                continue
             # A token also shows what to expect where it would lie if the page lacked some or all of its marks.
             unmarked = ("core",) if in_core else ("rest", "margin")
             for place in (zone, *unmarked) if zone != "furniture" else unmarked[-1:]:
@@ -67,18 +76,22 @@ def _count_labels(batch: pa.RecordBatch) -> pa.RecordBatch:
 def fit_weights(pages: DataFrame) -> Weights:
     """Learn the weights from all pages whose ``html`` labels its own article with ``<article>`` or ``<main>``.
 
-    Only a few dozen counts are collected. Tokens that no labelled page shows keep their prior weight, so a table
+    Only a few hundred counts are collected. Tokens that no labelled page shows keep their prior weight, so a table
     without such pages still gives usable weights.
     """
     html = pages.select(F.col("html").cast("string").alias("text"))
     counted = map_texts(html, _count_labels, "feature string, seen long, inside long").groupBy("feature").sum()
     counts = {tuple(feature.split()): (seen, inside) for feature, seen, inside in counted.collect()}
-    weights = {}
-    for (kind, zone), priors in _PRIORS.items():
-        for role, prior in zip(_ROLES, priors):
-            seen, inside = counts.get((kind, zone, role), (0, 0))
-            chance = (inside + _PRIOR_TOKENS * prior) / (seen + _PRIOR_TOKENS)
-            weights[kind, zone, role] = chance if kind == "word" else -TAG_COST * (1 - chance)
+
+    def weight(feature: tuple[str, str, str], prior: float) -> float:
+        seen, inside = counts.get(feature, (0, 0))
+        chance = (inside + _PRIOR_TOKENS * prior) / (seen + _PRIOR_TOKENS)
+        return chance if feature[0] == "word" else -TAG_COST * (1 - chance)
+
+    priors = {(*place, role): prior for place, row in _PRIORS.items() for role, prior in zip(_ROLES, row)}
+    weights = {feature: weight(feature, prior) for feature, prior in priors.items()}
+    for kind, (side, prior), word in product(("word", "tag"), _MENTION_PRIORS.items(), FURNITURE_WORDS):
+        weights[kind, side, word] = weight((kind, "mention", word), prior)
     return weights
 
 
@@ -94,16 +107,44 @@ def best_region(scores: Sequence[float]) -> slice:
     return best
 
 
+def _weight(token: Token, weights: Weights, kind: str) -> float:
+    """The weight of a token of this kind in the token's place."""
+    if token.zone in ("furniture", "outside"):
+        return weights[kind, "outside", token.role]
+    if token.mention:
+        return weights[kind, "within" if token.zone in ("article", "core") else "beyond", token.mention]
+    return weights[kind, token.zone, token.role]
+
+
+def _is_furniture(token: Token, weights: Weights) -> bool:
+    return token.zone == "furniture" or (token.mention != "" and _weight(token, weights, "word") < 0.5)
+
+
+def _interruptions(tokens: Sequence[Token], furniture: set[int]) -> set[int]:
+    """The furniture among the blocks that may be the article, or all of it if there are none."""
+    texts = (place for place, token in enumerate(tokens) if token.text and token.size and token.zone != "outside")
+    if not (places := [place for place in texts if place not in furniture]):
+        return furniture
+    first = next((place for place in range(places[0], -1, -1) if tokens[place].ends_block), -1)
+    last = next((place for place in range(places[-1], len(tokens)) if tokens[place].ends_block), len(tokens))
+    return {place for place in furniture if first < place < last}
+
+
 def main_text(tokens: Sequence[Token], weights: Weights) -> str:
-    """The blocks that the best region touches. Furniture is passed over, so an advert does not cut an article short."""
-    region = best_region([0 if token.zone == "furniture" else token.size * weights[token[:3]] for token in tokens])
+    """The blocks that the best region touches. Interruptions cost nothing, so an advert does not cut it short."""
+    furniture = {place for place, token in enumerate(tokens) if _is_furniture(token, weights)}
+    scores = [token.size * _weight(token, weights, token.kind) for token in tokens]
+    skipped = _interruptions(tokens, furniture)
+    for place in furniture:
+        scores[place] = 0 if place in skipped else min(scores[place], 0)
+    region = best_region(scores)
     blocks, pieces, chosen = [], [], False
     for place, token in enumerate([*tokens, Token("tag", "outside", "layout")]):
         if token.ends_block:
             if chosen:
                 blocks.append(" ".join("".join(pieces).split()))
             pieces, chosen = [], False
-        elif token.text and token.zone != "furniture":
+        elif token.text and place not in skipped:
             pieces.append(token.text)
             chosen |= token.size > 0 and region.start <= place < region.stop
     return "\n".join(blocks)

@@ -22,6 +22,12 @@ _ROLES = {
 # The text of an element counts this much for its parent, so the parent of several sections outweighs each of them.
 _PARENT_SHARE = 0.65
 
+# A page is believed where it marks its article, unless another element has over this many times as much prose.
+_TRUST = 3
+
+# Prose counts this much where a class mentions furniture.
+_DOUBTED_SHARE = 0.3
+
 # Elements that end where the next one of their name starts.
 _SELF_ENDING = frozenset("a dd dt li option p td th tr".split())
 
@@ -32,12 +38,17 @@ _FURNITURE_ELEMENTS = frozenset(
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
-_FURNITURE_WORDS = frozenset(
+FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist "
     "comments consent cookie cookies copyright disqus foot footer gdpr header masthead menu modal nav navbar "
     "navigation newsletter notice pager pagination popup promo related replies reply respond share sharing side "
     "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Words that add nothing to a name, as in "share-buttons". With any other word, a class only mentions furniture.
+_FILLERS = frozenset(
+    "area bar block bottom box buttons container global inner left links list main media page post posts primary "
+    "right section site slot top unit user wrap wrapper".split()
+)
 # Words that make a class describe a state or a topic, as in "has-sidebar" and "tag-advertising".
 _QUALIFIERS = frozenset("category closed disabled enabled has no open tag with without".split())
 
@@ -54,6 +65,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_UNSPACED = re.compile(f"[{chr(0x0E00)}-{chr(0x109F)}{chr(0x2E80)}-{chr(0x9FFF)}]{{2}}")
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{8})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -62,6 +75,7 @@ class Token(NamedTuple):
 
     ``zone`` is "furniture", or else "article" or "outside" on a page that marks its article. On other pages it is
     "core" within the element that holds the most prose, and beyond that "rest", or "margin" if no furniture was found.
+    ``mention`` is a furniture word in a longer class name around the token, as in "related-work".
     """
 
     kind: str
@@ -71,6 +85,7 @@ class Token(NamedTuple):
     text: str = ""
     ends_block: bool = True
     in_core: bool = False
+    mention: str = ""
 
 
 @dataclass(slots=True, eq=False)
@@ -78,16 +93,25 @@ class _Element:
     name: str
     parent: "_Element | None"
     block: "_Element | None" = None
+    layout: "_Element | None" = None
     in_link: bool = False
     in_article: bool = False
     in_main: bool = False
     in_core: bool = False
+    in_mark: bool = False
     furniture: bool = False
+    mention: str = ""
+    prose: float = 0
     holds_content: bool = False
     holds_title: bool = False
     n_words: int = 0
     n_link_words: int = 0
 
+    @property
+    def holder(self) -> "_Element":
+        """The element that holds this one's text together with the paragraphs, lists and tables beside it."""
+        return self.block.parent.block if _ROLES.get(self.block.name) == "paragraph" else self.layout
+
     @property
     def role(self) -> str:
         """Links make a menu only where they are most of a block's text."""
@@ -96,9 +120,9 @@ class _Element:
         return "inline" if self.name in _INLINE else _ROLES.get(self.name, "layout")
 
 
-def _hints(name: str, attributes: dict[str, str]) -> set[str]:
-    """The reasons to take an element for furniture."""
-    hints = {name} & _FURNITURE_ELEMENTS | {attributes.get("role", "").lower()} & _FURNITURE_ROLES
+def _hints(name: str, attributes: dict[str, str]) -> tuple[set[str], set[str]]:
+    """The reasons to take an element for furniture, and the furniture words that its names merely mention."""
+    hints, mentions = {name} & _FURNITURE_ELEMENTS | {attributes.get("role", "").lower()} & _FURNITURE_ROLES, set()
     if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
         hints.add("hidden")
     # The id of a heading or paragraph tends to repeat its words, whatever they are.
@@ -106,8 +130,19 @@ def _hints(name: str, attributes: dict[str, str]) -> set[str]:
     for label in labels:
         words = {word.lower() for word in _NAME_WORD.findall(label)}
         if not words & _QUALIFIERS:
-            hints |= (words - {"header"} if words & _ARTICLE_WORDS else words) & _FURNITURE_WORDS
-    return hints
+            found = (words - {"header"} if words & _ARTICLE_WORDS else words) & FURNITURE_WORDS
+            (mentions if words - found - _FILLERS else hints).update(found)
+    return hints, mentions
+
+
+def _decoded(text: str) -> str:
+    """Decode references. Eight digits are enough to know that a number is no character, however long it goes on."""
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
+
+
+def _size(text: str) -> int:
+    """The number of words. In scripts without spaces, two characters count as one."""
+    return len(text.split()) + (0 if text.isascii() else len(_UNSPACED.findall(text)))
 
 
 class _Tree:
@@ -115,7 +150,7 @@ class _Tree:
 
     def __init__(self):
         self.root = self.current = _Element("", None)
-        self.root.block = self.root
+        self.root.block = self.root.layout = self.root
         self.elements: list[_Element] = []
         self._n_open: Counter[str] = Counter()
 
@@ -139,11 +174,13 @@ class _Tree:
         is_main = name == "main" or attributes.get("role") == "main"
         element = _Element(name, parent, in_link=parent.in_link or name == "a", holds_title=name == "h1")
         element.block = parent.block if name in _INLINE else element
+        element.layout = parent.layout if name in _INLINE or name in _ROLES else element
         element.in_article, element.in_main = parent.in_article or name == "article", parent.in_main or is_main
         if name not in ("html", "body") and (attributes or name in _FURNITURE_ELEMENTS):
             # The header of an article holds its title.
             excused = {"header"} if parent.in_article or parent.in_main else set()
-            element.furniture = bool(_hints(name, attributes) - excused)
+            hints, mentions = _hints(name, attributes)
+            element.furniture, element.mention = bool(hints - excused), min(mentions - excused, default="")
         if is_main or (name == "h1" and element.in_article):
             self._mark_content(element)
         self.elements.append(element)
@@ -152,8 +189,8 @@ class _Tree:
             self._n_open[name] += 1
         return element
 
-    def settle(self, texts: list[tuple[_Element, int]]) -> None:
-        """Given the number of words in each text, find out what only the whole page can tell about an element."""
+    def settle(self, texts: list[tuple[_Element, int]]) -> bool:
+        """Given the size of each text, find out what only the whole page can tell, and if it marks its article."""
         for element, n_words in texts:
             element.n_words += n_words
             element.n_link_words += n_words * element.in_link
@@ -165,16 +202,42 @@ class _Tree:
             wraps_page = element.holds_title and element.name in _WRAPPERS and 2 * element.n_words > self.root.n_words
             element.furniture = element.parent.furniture or (element.furniture and not wraps_page)
 
-        prose = Counter({self.root: 0})
+        held, doubted = Counter({self.root: 0}), set()
+        for element in self.elements:
+            if element.mention or element.parent in doubted:
+                doubted.add(element)
         for element, n_words in texts:
-            if not (element.in_link or element.furniture):
-                holder = element.block.parent.block if _ROLES.get(element.block.name) == "paragraph" else element.block
-                prose[holder] += n_words
-                if holder.parent:
-                    prose[holder.parent] += _PARENT_SHARE * n_words
-        max(prose, key=prose.get).in_core = True
+            if not element.furniture:
+                prose, holder = n_words * (_DOUBTED_SHARE if element in doubted else 1), element.holder
+                element.prose += prose
+                held[holder] += prose * (not element.in_link)
+                held[holder.parent] += _PARENT_SHARE * prose * (not element.in_link)
+        del held[None]
+        for element in reversed(self.elements):
+            element.parent.prose += element.prose
+        core, mark = max(held, key=held.get), self._trusted_mark(max(held.values()))
+        self._hand_down(core, mark)
+        return mark is not None
+
+    def _trusted_mark(self, most_prose: float) -> _Element | None:
+        """The greatest article, or else the main part, unless it is a mere teaser beside the text of the page."""
+        articles = [element for element in self.elements if element.name == "article"]
+        for marked in (articles, [element for element in self.elements if element.in_main]):
+            greatest = max(marked, key=lambda element: element.prose, default=None)
+            if greatest and _TRUST * greatest.prose > most_prose:
+                return greatest
+        return None
+
+    def _hand_down(self, core: _Element, mark: _Element | None) -> None:
+        """Let every element know what it lies in. The names of what holds the article say nothing against it."""
+        core.in_core, holder = True, mark or core
+        holder.in_mark = mark is not None
+        while holder:
+            holder.mention, holder = "", holder.parent
         for element in self.elements:
             element.in_core |= element.parent.in_core
+            element.in_mark |= element.parent.in_mark and (element.name != "article" or element.parent.in_article)
+            element.mention = element.parent.mention or element.mention
 
     @staticmethod
     def _mark_content(element: _Element | None) -> None:
@@ -186,31 +249,29 @@ class _Tree:
 def tokenize(html: str) -> list[Token]:
     """The tags and texts of a page in order, with references decoded and without scripts, styles and comments."""
     tree, parts = _Tree(), _MARKUP.split(html)
-    found: list[tuple[_Element, str | None, str]] = [(tree.current, None, unescape(parts[0]))]
+    found: list[tuple[_Element, str | None, str]] = [(tree.current, None, _decoded(parts[0]))]
     for slash, name, rest, after in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if name:
             name = name.lower()
             found.append((tree.close(name) if slash else tree.open(name, rest), name, ""))
         if after:
-            found.append((tree.current, None, unescape(after)))
+            found.append((tree.current, None, _decoded(after)))
 
-    sizes = [len(content.split()) for _, _, content in found]
+    sizes = [_size(content) for _, _, content in found]
     texts = [(element, size) for (element, _, _), size in zip(found, sizes) if size]
-    tree.settle(texts)
-    visible = [element for element, _ in texts if not element.furniture]
-    by_article = any(element.in_article for element in visible)
-    is_marked = by_article or any(element.in_main for element in visible)
+    is_marked, has_furniture = tree.settle(texts), any(element.furniture for element, _ in texts)
 
     tokens = []
     for (element, name, content), size in zip(found, sizes):
         if element.furniture:
             zone = "furniture"
         elif is_marked:
-            zone = "article" if (element.in_article if by_article else element.in_main) else "outside"
+            zone = "article" if element.in_mark else "outside"
         else:
-            zone = "core" if element.in_core else "rest" if len(visible) < len(texts) else "margin"
+            zone = "core" if element.in_core else "rest" if has_furniture else "margin"
+        context = element.in_core, element.mention
         if name is None:
-            tokens.append(Token("word", zone, element.block.role, size, content, False, element.in_core))
+            tokens.append(Token("word", zone, element.block.role, size, content, False, *context))
         else:
-            tokens.append(Token("tag", zone, element.role, 1, "", name not in _INLINE, element.in_core))
+            tokens.append(Token("tag", zone, element.role, 1, "", name not in _INLINE, *context))
     return tokens

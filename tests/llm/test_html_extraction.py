@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from snpwinnow.llm import queries
+from snpwinnow.llm import html_extraction, queries
 from snpwinnow.llm.html_extraction import best_region, extract_main_text, fit_weights, main_text
 from snpwinnow.llm.kernels.markup import tokenize
 from tests.llm.corpus import prose, rows_of
@@ -37,6 +37,15 @@ PAGES = {
     "<p>a b<script>x = '</p><p>no'</script><!-- <p>no --> c<style>p{}</style>": "a b c",
     "<p>a b<br>c d<span hidden>no</span>": "a b\nc d",
     "<p>cut short</p></div></div><script>never closed <p>no": "cut short",
+    f"<main>{BODY}<article>Read this teaser</article></main>": TEXT,
+    f"<div>{BODY}</div><article>Read this teaser</article>": TEXT,
+    f"<article>Read this teaser</article><article>{BODY}</article>": TEXT,
+    f"<nav>{LINKS}</nav><article class='post format-social'><h2>Title</h2><p>{FIRST}</article>": f"Title\n{FIRST}",
+    f"<article>{BODY}<section id='related-work'>a b</section><div class='side-by-side'>c d</div>": f"{TEXT}\na b\nc d",
+    f"<article>{BODY}<pre>x = 1 <span class='hljs-comment'># one</span></pre></article>": f"{TEXT}\nx = 1 # one",
+    f"<article>{BODY}<div class='share-buttons'>Share it</div></article><div class='story-promo'>{OTHER}</div>": TEXT,
+    f"<div>{prose(5, 10)}</div>{LINKS}<div><p>{'語' * 1100}</p></div>": "語" * 1100,
+    f"<p>a &#{'9' * 5000}; &#{'0' * 5000}66;": f"a {chr(0xFFFD)} B",
     "<div>" * 20_000 + f"<p>{prose(4, 50_000)}": prose(4, 50_000),
 }
 
@@ -84,6 +93,19 @@ def test_held_out_pages_without_any_marks(sample_dir, sample_weights):
     assert n_right / n_found > 0.99
 
 
+def test_what_a_mentioned_word_means_is_learnt(spark, sample_weights):
+    promotion = f"<div class='summer-promo'><p>{OTHER}</p></div>"
+    learnt = fit_weights(spark.createDataFrame([(f"<article>{BODY}</article>{promotion}",)], "html string"))
+    tokens = tokenize(f"<article><p>{FIRST}</p>{promotion}<p>{SECOND}</p></article>")
+    assert [OTHER in main_text(tokens, weights) for weights in (sample_weights, learnt)] == [True, False]
+
+
+def test_without_the_scan_the_query_finds_no_article(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(html_extraction, "best_region", lambda scores: slice(0, len(scores)))
+    articles = {article_of(html) for html in pq.read_table(f"{sample_dir}/pages.parquet")["html"].to_pylist()}
+    assert not articles & {row.text for row in queries.main_texts(spark, sample_dir).collect()}
+
+
 def test_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], "html string")).collect() == []
 
