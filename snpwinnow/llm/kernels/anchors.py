@@ -2,6 +2,9 @@
 
 The anchor of a window is the least hash among the shorter grams inside it. It depends on the window's content alone,
 so equal windows have equal anchors, while neighbouring windows mostly share theirs.
+
+Not so in periodic text, where every period starts a new run. A run with the same content as the one before it is an
+*echo*. All its windows are known to be repeats, so the first of a row of echoes can stand for the others.
 """
 
 from collections.abc import Callable
@@ -9,10 +12,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from snpwinnow.llm.kernels.arrays import changes, owner_at
+from snpwinnow.llm.kernels.arrays import changes, group_sizes, offsets_of, owner_at, ranges, slices
 
 # Windows are hashed this many at a time, so that the arrays stay in the processor's cache.
 _TILE = 1 << 14
+
+# Echoes are folded after this many windows, which bounds the runs that a long periodic text holds at a time.
+_SLAB = 1 << 20
+
 _PLACE_BITS = np.uint64((1 << 24) - 1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -65,3 +72,40 @@ def anchored_runs(units: np.ndarray, offsets: np.ndarray, window: int, gram: int
     end = np.minimum(np.append(firsts, n_windows)[1:] + window - 1, offsets[text + 1])
     whole = end - start >= window
     return Runs(text[whole], anchors[whole], start[whole], end[whole])
+
+
+def _echoes(units: np.ndarray, runs: Runs) -> np.ndarray:
+    """Whether each run is an echo. A row of runs that look alike is compared with itself once, shifted by a period."""
+    alike = np.flatnonzero(~changes(runs.text, runs.anchor, runs.end - runs.start))
+    start, end, period = runs.start[alike], runs.end[alike], runs.start[alike] - runs.start[alike - 1]
+    opens = changes(alike - np.arange(len(alike)))
+    lengths = end[np.roll(opens, -1)] - start[opens]
+    places = ranges(start[opens], lengths)
+    n_unequal = offsets_of(units[places] != units[places - np.repeat(period[opens], lengths)])
+    shift = np.repeat(offsets_of(lengths)[:-1] - start[opens], group_sizes(opens))
+    is_echo = np.zeros(len(runs.start), bool)
+    is_echo[alike] = n_unequal[start + shift] == n_unequal[end + shift]
+    return is_echo
+
+
+def folded_runs(
+    units: np.ndarray, hashes: np.ndarray, offsets: np.ndarray, window: int, gram: int
+) -> tuple[Runs, np.ndarray]:
+    """The :func:`anchored_runs` of the units' ``hashes``, with only the first of each row of echoes.
+
+    Also returns, for such a first echo, how many units the whole row covers, and for other runs 0. How a text is cut
+    does not depend on the texts around it.
+    """
+    found = [np.empty((5, 0), np.int64)]
+    for texts in slices(np.diff(offsets), _SLAB):
+        borders = offsets[texts.start : texts.stop + 1]
+        for low in range(borders[0], borders[-1], _SLAB):
+            high = min(low + _SLAB + window - 1, borders[-1])
+            runs = anchored_runs(hashes[low:high], borders.clip(low, high) - low, window, gram)
+            is_echo = _echoes(units[low:high], runs)
+            kept = ~is_echo | changes(is_echo)
+            text, anchor, start, end = (field[kept] for field in runs)
+            echoed = (runs.end[np.roll(kept, -1)] - start) * is_echo[kept]
+            found.append(np.stack([text + texts.start, anchor, start + low, end + low, echoed]))
+    *fields, echoed = np.concatenate(found, axis=1)
+    return Runs(*fields), echoed

@@ -6,6 +6,8 @@ anchor in *shards* of bounded size, where an operator compares their real conten
 
 An anchor with too many stretches is dealt over several parts. Each part settles the repeats that it sees itself, and
 reports one 128-bit digest per distinct window, by which the repeats between parts are found.
+
+A periodic passage is settled within its document, and sends two stretches however long it is.
 """
 
 from collections.abc import Callable
@@ -32,13 +34,17 @@ SHARD_STRETCHES = 1024
 
 
 class Stretches(NamedTuple):
-    """Stretches of a batch of texts. ``start`` counts units within the text, and the bytes count within the batch."""
+    """Stretches of a batch of texts. ``start`` counts units within the text, and the bytes count within the batch.
+
+    The first ``echoed`` units from ``start`` on are known to repeat earlier ones, and may reach beyond the stretch.
+    """
 
     text: np.ndarray
     anchor: np.ndarray
     start: np.ndarray
     first_byte: np.ndarray
     end_byte: np.ndarray
+    echoed: np.ndarray
 
 
 class Comparison(NamedTuple):
@@ -85,12 +91,13 @@ def _cut_shared(finder: RepeatFinder, last_version: list[int], batch: pa.RecordB
     stretches = finder.cut(texts)
     entry = pc.index_in(stretches.anchor, shared.field("anchor"))
     is_shared = entry.is_valid().to_numpy(zero_copy_only=False)
-    row, anchor, start, first_byte, end_byte = (field[is_shared] for field in stretches)
+    row, anchor, start, first_byte, end_byte, echoed = (field[is_shared] for field in stretches)
     contents = [texts.raw[first:end] for first, end in zip(first_byte.tolist(), end_byte.tolist())]
     columns = {
         "anchor": anchor,
         "n_parts": shared.field("n_parts").take(entry.drop_null()),
         "start": start.astype(np.int32),
+        "echoed": echoed.astype(np.int32),
         "stretch": pa.array(contents, pa.binary()),
     }
     return pa.record_batch({name: batch[name].take(row) for name in KEY} | columns)
@@ -102,7 +109,10 @@ def _search_shard(finder: RepeatFinder, shard: pa.RecordBatch) -> pa.RecordBatch
     bucket_sizes = group_sizes(changes(shard["anchor"].to_numpy(), shard["part"].to_numpy()))
     found = finder.compare(Texts.of(shard["stretch"]), bucket_sizes)
     row, start = owners(found.n_windows), ranges(shard["start"].to_numpy(), found.n_windows)
-    settled = merge_spans(row[found.removed], start[found.removed], start[found.removed] + finder.window)
+    first, echoed = shard["start"].to_numpy(), shard["echoed"].to_numpy()
+    echoes = np.stack([np.arange(len(shard)), first, first + echoed])[:, echoed > 0]
+    repeats = [row[found.removed], start[found.removed], start[found.removed] + finder.window]
+    settled = merge_spans(*np.hstack([echoes, repeats]))
     reported = np.flatnonzero(found.first_of_kind & (shard["n_parts"].to_numpy() > 1)[row])
     digests = [None] * len(settled[0]) + [xxhash.xxh3_128_digest(content) for content in found.contents(reported)]
     rows, starts, ends = np.hstack([settled, [row[reported], start[reported], start[reported] + finder.window]])
@@ -117,7 +127,7 @@ def repeated_spans(documents: DataFrame, finder: RepeatFinder) -> DataFrame:
     stretches = map_texts(
         joined.select(f"{anchors}.*", text().alias("text")),
         partial(_cut_shared, finder, []),
-        f"{key}, anchor long, n_parts long, start int, stretch binary",
+        f"{key}, anchor long, n_parts long, start int, echoed int, stretch binary",
     ).withColumn("part", F.expr("pmod(xxhash64(version, start), n_parts)"))
     spans = map_groups(
         spread(stretches, "anchor", "part").sortWithinPartitions("anchor", "part", *corpus_order),

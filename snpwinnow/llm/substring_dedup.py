@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from snpwinnow.llm.batches import add_columns
 from snpwinnow.llm.documents import SPANS, attach, text
-from snpwinnow.llm.kernels.anchors import anchored_runs
+from snpwinnow.llm.kernels.anchors import folded_runs
 from snpwinnow.llm.kernels.arrays import merged_span_lists, owners, ranges, span_lists, struct_of
 from snpwinnow.llm.kernels.texts import Texts, Words
 from snpwinnow.llm.stretches import Comparison, Stretches, repeated_spans
@@ -54,9 +54,9 @@ class _PhraseMatcher:
         words = Words.of(texts)
         numbers, distinct = words.encode()
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.to_numpy(zero_copy_only=False)), np.uint64)
-        runs = anchored_runs(hashes[numbers], words.offsets, self.window, gram=max(1, self.window // 3))
+        runs, echoed = folded_runs(numbers, hashes[numbers], words.offsets, self.window, gram=max(1, self.window // 3))
         start = runs.start - words.offsets[runs.text]
-        return Stretches(runs.text, runs.anchor, start, words.starts[runs.start], words.ends[runs.end - 1])
+        return Stretches(runs.text, runs.anchor, start, words.starts[runs.start], words.ends[runs.end - 1], echoed)
 
     def compare(self, stretches: Texts, bucket_sizes: np.ndarray) -> Comparison:
         words = Words.of(stretches)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from snpwinnow.llm.batches import add_columns
 from snpwinnow.llm.documents import SPANS, attach, text
-from snpwinnow.llm.kernels.anchors import anchored_runs
+from snpwinnow.llm.kernels.anchors import folded_runs
 from snpwinnow.llm.kernels.arrays import merged_span_lists, ranges, span_lists, struct_of
 from snpwinnow.llm.kernels.deep_shallow import KEY_BYTES, sort_suffixes
 from snpwinnow.llm.kernels.texts import Texts
@@ -26,8 +26,8 @@ class _SuffixSorter:
     keeps_first = False
 
     def cut(self, texts: Texts) -> Stretches:
-        runs = anchored_runs(texts.data, texts.offsets, self.window, gram=self.window // 3)
-        return Stretches(runs.text, runs.anchor, runs.start - texts.offsets[runs.text], runs.start, runs.end)
+        runs, echoed = folded_runs(texts.data, texts.data, texts.offsets, self.window, gram=self.window // 3)
+        return Stretches(runs.text, runs.anchor, runs.start - texts.offsets[runs.text], runs.start, runs.end, echoed)
 
     def compare(self, stretches: Texts, bucket_sizes: np.ndarray) -> Comparison:
         n_windows = stretches.lengths - self.window + 1

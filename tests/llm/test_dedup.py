@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from snpwinnow.llm import queries, stretches
 from snpwinnow.llm.kernels import anchors, deep_shallow
 from snpwinnow.llm.kernels.texts import Texts
-from snpwinnow.llm.substring_dedup import remove_repeated_phrases
-from snpwinnow.llm.suffix_dedup import remove_repeated_bytes
+from snpwinnow.llm.substring_dedup import _PhraseMatcher, remove_repeated_phrases
+from snpwinnow.llm.suffix_dedup import _SuffixSorter, remove_repeated_bytes
 from tests.llm import plain
 from tests.llm.corpus import prose, rows_of, table
 
@@ -85,6 +85,26 @@ def test_repeated_phrases_of_odd_rows(odd_table, odd_rows, any_part_size, width)
         assert row["_found"] == "mine"
 
 
+@pytest.mark.parametrize("period", ["=", "0 ", "all work, no. "])
+@pytest.mark.parametrize("finder", [_SuffixSorter(200), _PhraseMatcher(20)], ids=["bytes", "phrases"])
+def test_a_long_periodic_text_sends_next_to_nothing(finder, period):
+    found = finder.cut(Texts.of(pa.array([period * (2_200_000 // len(period))])))
+    assert (found.end_byte - found.first_byte).sum() < 5000
+
+
+def test_periodic_passages_give_exact_results_across_slabs(spark, monkeypatch):
+    monkeypatch.setattr(anchors, "_SLAB", 300)
+    draw, periods = random.Random(4), ["=", "0 ", "0 0 1 ", "all work, no. ", "x" * 45 + " y "]
+    passages = ((draw.choice(periods) * draw.randint(1, 90) for _ in range(draw.randint(1, 5))) for _ in range(40))
+    rows = [(key, f" {prose(key, 3)} ".join(own)) for key, own in enumerate(passages)] + [(99, "only here " * 200)]
+    for operator, brute_force, width in [
+        (remove_repeated_bytes, plain.repeated_bytes, 60),
+        (remove_repeated_phrases, plain.repeated_words, 12),
+    ]:
+        expected = Counter((key, plain.runs(lost)) for (key, _), lost in brute_force(rows, width).items())
+        assert rows_of(operator(table(spark, rows), width), "doc_id", "removed_spans") == expected
+
+
 def test_different_texts_under_one_id_are_different_documents(spark):
     passage, endings = prose(1, 60), ["", " yes", " no"]
     documents = table(spark, [(5, passage + ending) for ending in endings] + [(5, prose(2, 60))])
