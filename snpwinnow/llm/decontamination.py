@@ -22,7 +22,7 @@ from snpwinnow.llm.kernels.arrays import lists_of, offsets_of, struct_of, sums
 from snpwinnow.llm.kernels.postings import Segment
 from snpwinnow.llm.kernels.texts import Texts, Words
 from snpwinnow.operators.numbering import number_rows
-from snpwinnow.partitioning import broadcast_if_small, spread
+from snpwinnow.partitioning import broadcast_if_small, skew_join, spread
 from snpwinnow.scratch import materialize, materialize_with, releasing_shuffles, temporary_table
 
 # After A to Z are lower-cased, a term is a run of digits, letters a to z and characters beyond ASCII.
@@ -78,7 +78,7 @@ def _search_segment(block: Broadcast, slop: int, postings: pa.Table) -> pa.Table
     document_offsets = offsets_of(documents.field("n_words").to_numpy())
     segment = Segment(np.frombuffer(lists.raw, "<u4"), lists.lengths // 4, document_offsets)
 
-    item_ids, lengths, words = block.value
+    numbers, lengths, words = block.value
     known = pc.index_in(words.dictionary, postings["term"].combine_chunks()).fill_null(-1).to_numpy()
     terms, offsets = known.astype(np.int64)[words.indices.to_numpy()], offsets_of(lengths)
     possible = sums(terms < 0, offsets) == 0
@@ -90,23 +90,39 @@ def _search_segment(block: Broadcast, slop: int, postings: pa.Table) -> pa.Table
     phrase, document, start, end = np.hstack(found)
     keys = {name: documents.field(name).take(document) for name in KEY}
     spans = {"start": start, "end": end, "exact": end - start == lengths[phrase]}
-    return pa.table({**keys, "item_id": item_ids.take(phrase), **spans})
+    return pa.table({**keys, "number": numbers.take(phrase), **spans})
 
 
 def _search_block(index: DataFrame, phrases: DataFrame, slop: int) -> DataFrame:
     table = phrases.toArrow()
     lists = table["terms"].combine_chunks()
     words = lists.flatten().dictionary_encode()
-    block = index.sparkSession.sparkContext.broadcast((table["item_id"], lists.value_lengths().to_numpy(), words))
+    block = index.sparkSession.sparkContext.broadcast((table["number"], lists.value_lengths().to_numpy(), words))
     terms = phrases.selectExpr("explode(array_append(terms, NULL)) AS wanted").distinct()
     postings = index.join(broadcast_if_small(terms, len(words.dictionary)), F.expr("term <=> wanted"), "left_semi")
     keys = key_schema(index.selectExpr("inline(documents)"))
-    schema = f"{keys}, item_id {dict(phrases.dtypes)['item_id']}, start long, end long, exact boolean"
+    schema = f"{keys}, number long, start long, end long, exact boolean"
 
     def search(segment: pa.Table) -> pa.Table:
         return _search_segment(block, slop, segment)
 
-    return spread(postings, "segment").groupBy("segment").applyInArrow(search, schema)
+    found = materialize(spread(postings, "segment").groupBy("segment").applyInArrow(search, schema))
+    block.unpersist()
+    return found
+
+
+def _find_phrases(index: DataFrame, benchmark: DataFrame, window: int, slop: int) -> tuple[DataFrame, DataFrame]:
+    """The occurrences of each distinct phrase by its ``number``, and ``number, item_id`` for the items that have it.
+
+    A phrase is searched once, however many items share it.
+    """
+    windows = _phrases(benchmark, window)
+    phrases, n_phrases = number_rows(windows.select("terms").distinct(), [], "number")
+    blocks = (
+        _search_block(index, phrases.where(F.col("number").between(low, low + BLOCK_PHRASES - 1)), slop)
+        for low in range(0, max(n_phrases, 1), BLOCK_PHRASES)
+    )
+    return reduce(DataFrame.union, blocks), skew_join(windows, phrases, "terms").drop("terms")
 
 
 def find_matches(index: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
@@ -116,12 +132,8 @@ def find_matches(index: DataFrame, benchmark: DataFrame, window: int = 10, slop:
     up to that many other words may stand between the terms; such a match is the shortest from its start, and is not
     ``exact``. Spans count a document's terms from 0, and never cross documents.
     """
-    phrases, n_phrases = number_rows(_phrases(benchmark, window), [], "number")
-    blocks = (
-        materialize(_search_block(index, phrases.where(F.col("number").between(low, low + BLOCK_PHRASES - 1)), slop))
-        for low in range(0, max(n_phrases, 1), BLOCK_PHRASES)
-    )
-    return reduce(DataFrame.union, blocks).distinct()
+    spans, items = _find_phrases(index, benchmark, window, slop)
+    return skew_join(spans, items, "number").select(*KEY, "item_id", "start", "end", "exact").distinct()
 
 
 def flag_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
@@ -131,7 +143,7 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     words like any other, but is not listed. An empty benchmark contaminates nothing.
     """
     with releasing_shuffles(documents.sparkSession), temporary_table(build_index(documents)) as index:
-        matches = find_matches(index, benchmark, window, slop)
+        spans, items = _find_phrases(index, benchmark, window, slop)
         lengths = materialize(index.where("term IS NULL").selectExpr("inline(documents)"))
     covered = """aggregate(
         sort_array(collect_set(struct(start, end)) FILTER (WHERE start IS NOT NULL)),
@@ -140,8 +152,10 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
             seen.n + greatest(0, span.end - greatest(span.start, seen.reach)), greatest(seen.reach, span.end)
         )
     ).n"""
+    named = skew_join(spans.select(*KEY, "number").distinct(), items, "number")
     report = (
-        lengths.unionByName(matches, allowMissingColumns=True)
+        lengths.unionByName(spans, allowMissingColumns=True)
+        .unionByName(named, allowMissingColumns=True)
         .groupBy(*KEY)
         .agg(
             F.max("n_words").alias("n_words"),
@@ -157,6 +171,6 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
     """The rows that :func:`flag_contamination` would not call contaminated, unchanged."""
     with releasing_shuffles(documents.sparkSession), temporary_table(build_index(documents)) as index:
-        keys = find_matches(index, benchmark, window, slop).select(*KEY).distinct()
+        keys = _find_phrases(index, benchmark, window, slop)[0].select(*KEY).distinct()
         contaminated, measured = materialize_with(keys, n_keys="count(*)")
     return attach(documents, broadcast_if_small(contaminated, measured["n_keys"]), "left_anti")[0]

@@ -56,6 +56,12 @@ def test_phrase_and_proximity_matches(odd_table, odd_rows, benchmark, slop):
     assert {row.exact for row in found if row.item_id == 11} == ({False} if slop >= 2 else set())
 
 
+def test_a_phrase_that_many_items_share_is_searched_once(spark):
+    index = materialize(decontamination.build_index(table(spark, [(1, "answer the question, " * 50)])))
+    benchmark = spark.range(300).selectExpr("id AS item_id", "'Answer the question' AS text")
+    assert [rows.count() for rows in decontamination._find_phrases(index, benchmark, 10, 0)] == [50, 300]
+
+
 def test_a_match_never_crosses_documents(spark):
     documents = table(spark, [(1, "x alpha beta"), (2, "gamma delta y")]).coalesce(1)
     benchmark = spark.createDataFrame([(1, "alpha beta gamma delta")], "item_id long, text string")
