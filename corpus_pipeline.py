@@ -1,11 +1,13 @@
 """From raw documents to token ids: quality rules, near duplicates, repeated phrases, benchmark leaks, encoding.
 
 Each stage takes ``(spark, docs, sf_dir)``: what the stage before it kept, and the folder of the input tables. Its
-result is written as Parquet and read again, so a lost executor costs part of one stage at most.
+result is written as Parquet and read again, so a lost executor costs part of one stage at most. A stage's table is
+removed as soon as that of the next one is complete.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
 from snpwinnow.llm.decontamination import drop_contaminated
 from snpwinnow.llm.quality import judge_quality
@@ -13,7 +15,7 @@ from snpwinnow.llm.queries import encode_and_decode, load_tokenizer
 from snpwinnow.llm.simhash import drop_near_duplicates
 from snpwinnow.llm.substring_dedup import remove_repeated_phrases
 from snpwinnow.llm.tables import read_table, read_texts
-from snpwinnow.scratch import materialize, releasing_shuffles
+from snpwinnow.scratch import RollingTables, releasing_shuffles
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -40,10 +42,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def cut_repeated_phrases(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what repeats an earlier phrase of 20 words, and drop the documents that lose all their words.
 
-    A document that loses nothing stays exactly as it is, even with a null text. The others get a new ``n_chars``.
+    A document that loses nothing stays exactly as it is, even with a null text. The others get a new ``n_chars``,
+    if that is an int or a long; a column of that name with any other type is passed on untouched.
     """
     cut = remove_repeated_phrases(_packed(docs)).where("n_removed = 0 OR n_removed < n_words")
     text = F.expr("if(n_removed > 0, kept_text, text)")
+    if "n_chars" not in docs.columns or not isinstance(docs.schema["n_chars"].dataType, IntegerType | LongType):
+        return _unpacked(cut, docs, text=text)
     return _unpacked(cut, docs, text=text, n_chars=F.expr("if(n_removed > 0, length(kept_text), rest.n_chars)"))
 
 
@@ -68,8 +73,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in ``sf_dir``. An empty table gives an empty result."""
-    docs = read_texts(spark, sf_dir, "documents")
+    docs, stored = read_texts(spark, sf_dir, "documents"), RollingTables(spark)
     for _, stage in STAGES:
         with releasing_shuffles(spark):
-            docs = materialize(stage(spark, docs, sf_dir))
+            docs = stored.store(stage(spark, docs, sf_dir)).read(spark)
     return docs

@@ -85,7 +85,7 @@ class KeywordWorkflow:
 
     def dosages(self) -> DataFrame:
         """``variant_id, sample_id, dosage``: the cells of the published matrix."""
-        return matrix_cells(read_studies(self.tables.spark, {1: self.output("matrix")})).drop("study_id")
+        return matrix_cells(read_studies(self.tables.spark, {1: self.output("matrix")}, dense=False)).drop("study_id")
 
     @property
     def _storage(self) -> Storage:

@@ -35,7 +35,7 @@ def workflow(spark, awkward_dir, tmp_path):
 
 
 def test_a_workflow_that_broke_off_resumes_where_it_stopped(workflow, awkward_dir, monkeypatch):
-    def break_off(*_):
+    def break_off(*_, **__):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
