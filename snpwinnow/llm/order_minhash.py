@@ -18,7 +18,10 @@ from snpwinnow.llm.documents import text
 
 # A token is a word between ASCII white space, in pieces of up to 32 characters. In the scripts that are written
 # without spaces (Thai to Myanmar, Khmer, Chinese and Japanese) each character is one.
-TOKEN_PATTERN = r"[^\s฀-႟ក-៿⺀-鿿]{1,32}+|\S"
+TOKEN_PATTERN = r"[^\s\x{0E00}-\x{109F}\x{1780}-\x{17FF}\x{2E80}-\x{9FFF}]{1,32}+|\S"
+
+# A text without a character in this range has the same tokens by the second pattern, which is several times faster.
+_MAYBE_UNSPACED, _SPACED_PATTERN = r"[\x{0E00}-\x{9FFF}]", r"\S{1,32}+"
 
 SLOT_DIGITS = 8
 
@@ -106,7 +109,9 @@ def order_minhash(content: Column, shape: SketchShape = SketchShape()) -> Column
     def sketch(tokens: Column) -> Column:
         return _let(_let(_sorted_kmers(tokens, shape.k), _circle), lambda circle: _slots(tokens, circle, shape))
 
-    words = F.regexp_extract_all(F.coalesce(content, F.lit("")), F.lit(TOKEN_PATTERN), 0)
+    content = F.coalesce(content, F.lit(""))
+    general, spaced = (F.regexp_extract_all(content, F.lit(pattern), 0) for pattern in (TOKEN_PATTERN, _SPACED_PATTERN))
+    words = F.when(content.rlike(_MAYBE_UNSPACED), general).otherwise(spaced)
     return _let(F.concat(F.array(F.lit("")), words), sketch)
 
 
