@@ -17,6 +17,9 @@ TRANSFER_BYTES = 8 << 20
 # The text that a kernel works on at a time. Its arrays take some tens of times as much.
 KERNEL_BYTES = 1 << 20
 
+# What a row counts beyond its text, so that a batch of empty texts is bounded too.
+_ROW_BYTES = 32
+
 
 def limit_transfers(spark: SparkSession) -> None:
     """Lower Spark's default batch size, which suits short rows but not whole documents. No result depends on it."""
@@ -38,6 +41,18 @@ def _chunks(column: pa.Array, limit: int) -> Iterator[slice]:
     return slices(lengths.fill_null(0).to_numpy(), limit)
 
 
+def gather_texts(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that are filled up to ``limit`` bytes of ``text``. A longer text is a batch alone."""
+    unfinished = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*unfinished, batch])
+        weights = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_BYTES
+        *full, last = slices(weights, limit)
+        yield from (batch[part] for part in full)
+        unfinished = [batch[last]]
+    yield from unfinished
+
+
 def add_columns(
     rows: DataFrame,
     kernel: Callable[..., pa.StructArray],

@@ -4,17 +4,21 @@ Many streams of symbols advance side by side as *lanes*. States are laid out as
 contiguous block.
 """
 
-import heapq
 from typing import NamedTuple
 
 import numpy as np
 
-from snpwinnow.llm.kernels.arrays import changes, offsets_of, ranges
+from snpwinnow.llm.kernels.arrays import changes, offsets_of, owners, ranges
 
 # The most lanes side by side, and about how many predictions are made at a time when scoring.
 _MAX_LANES = 512
 _SCORED_AT_ONCE = 8192
 
+# Documents are scored in pieces of this many symbols. A piece starts with the state that the one before it ends
+# with, up to this difference, which is about the rounding error of the states.
+_PIECE = 1024
+_SETTLED = 1e-6
+
 # Short streams get fewer lanes, so that they too give about this many updates.
 _MIN_UPDATES = 150
 
@@ -187,8 +191,11 @@ class RecurrentModel:
         gradient /= targets.size - len(padding)
         return -float(logs.sum()) / (targets.size - len(padding)), gradient, last
 
-    def train(self, parameters: np.ndarray, symbols: np.ndarray, window: int, learning_rate: float) -> np.ndarray:
-        """The parameters after one pass over a stream of documents, backpropagating ``window`` steps at most."""
+    def train(self, parameters: np.ndarray, symbols: np.ndarray, window: int, rates: tuple[float, float]) -> np.ndarray:
+        """The parameters after one pass over a stream of documents, backpropagating ``window`` steps at most.
+
+        The learning rate moves evenly from the first of the ``rates`` to the second.
+        """
         n_lanes = min(_MAX_LANES, len(symbols) // (window * _MIN_UPDATES) + 1)
         padded = np.pad(symbols.astype(np.int32), (0, -len(symbols) % n_lanes), constant_values=-1)
         targets = padded.reshape(n_lanes, -1).T.copy()
@@ -202,28 +209,52 @@ class RecurrentModel:
             gradient *= _MAX_NORM / max(_MAX_NORM, float(np.linalg.norm(gradient)))
             mean += (1 - _MOMENTUM) * (gradient - mean)
             variance += (1 - _VARIANCE_DECAY) * (gradient * gradient - variance)
-            rate = learning_rate * (1 - first / len(targets))
+            rate = rates[0] + (rates[1] - rates[0]) * first / len(targets)
             rate *= (1 - _VARIANCE_DECAY**update) ** 0.5 / (1 - _MOMENTUM**update)
             parameters -= rate * mean / (np.sqrt(variance) + _EPSILON)
         return parameters
 
+    def _entry_states(self, layers: _Layers, inputs: np.ndarray, starts: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
+        """The state with which each piece starts, given which pieces have a next one in their document.
+
+        The pieces of a long document run side by side, from zero at first, and a piece runs again whenever the one
+        before it has ended in another state. The earliest of a pass is always final, so this ends. As the gates
+        forget, it usually does after two passes, however long the document is.
+        """
+        entries, stale = np.zeros((len(starts), self.hidden), layers.embedding.dtype), goes_on.copy()
+        while len(pieces := np.flatnonzero(stale)[:_MAX_LANES]):
+            places = starts[pieces] + np.arange(_PIECE)[:, None]
+            exits = self._recur(layers, inputs[places], entries[pieces])[-1, :, : self.hidden]
+            moved = np.abs(exits - entries[pieces + 1]).max(axis=1) > _SETTLED
+            following = pieces[moved] + 1
+            stale[pieces] = False
+            entries[following], stale[following] = exits[moved], goes_on[following]
+        return entries
+
+    def _score_pieces(
+        self, layers: _Layers, stream: np.ndarray, starts: np.ndarray, sizes: np.ndarray, state: np.ndarray
+    ) -> np.ndarray:
+        """The log-probabilities of pieces of falling ``sizes`` in a ``stream`` of inputs and targets, side by side."""
+        totals, done = np.zeros(len(starts)), 0
+        while n_lanes := np.count_nonzero(sizes > done):
+            steps = np.arange(done, min(done + _SCORED_AT_ONCE // n_lanes + 1, sizes[0]))[:, None]
+            inputs, targets = stream.take(starts[:n_lanes] + steps, axis=1, mode="clip")
+            states = self._recur(layers, inputs, state[:n_lanes])
+            logs = self._predict(layers, states.reshape(targets.size, -1), targets.ravel())[0].reshape(targets.shape)
+            totals[:n_lanes] += logs.sum(axis=0, dtype=np.float64, where=steps < sizes[:n_lanes])
+            state, done = states[-1], done + len(steps)
+        return totals
+
     def log_likelihoods(self, parameters: np.ndarray, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The natural log-probability of each document. Each lies whole in one lane, whose state outlasts windows."""
-        n_lanes = min(_MAX_LANES, len(symbols) // lengths.max())
-        lane, first = np.zeros((2, len(lengths)), np.int64)
-        loads = [(0, number) for number in range(n_lanes)]
-        for document in np.argsort(-lengths, kind="stable"):
-            first[document], lane[document] = load, number = loads[0]
-            heapq.heapreplace(loads, (load + int(lengths[document]), number))
-        cells = ranges(first, lengths) * n_lanes + np.repeat(lane, lengths)
-        grid = np.full((max(loads)[0] + 1, n_lanes), self.end, symbols.dtype)
-        inputs, targets = grid[:-1], grid[1:]
-        targets.ravel()[cells] = symbols
-
-        layers, state = self._layers(parameters), np.zeros((n_lanes, self.hidden), parameters.dtype)
-        logs, window = [], _SCORED_AT_ONCE // n_lanes + 1
-        for start in range(0, len(targets), window):
-            states = self._recur(layers, inputs[start : start + window], state)
-            state, wanted = states[-1], targets[start : start + window].ravel()
-            logs.append(self._predict(layers, states.reshape(len(wanted), -1), wanted)[0])
-        return np.add.reduceat(np.concatenate(logs)[cells], offsets_of(lengths)[:-1], dtype=np.float64)
+        """The natural log-probability of each document, with the state carried from its first symbol to its last."""
+        layers, firsts, n_pieces = self._layers(parameters), offsets_of(lengths)[:-1], -(-lengths // _PIECE)
+        stream = np.stack([np.roll(symbols, 1), symbols])
+        stream[0, firsts] = self.end
+        document, skipped = owners(n_pieces), _PIECE * ranges(np.zeros_like(n_pieces), n_pieces)
+        starts, remaining = firsts[document] + skipped, lengths[document] - skipped
+        entries = self._entry_states(layers, stream[0], starts, remaining > _PIECE)
+
+        sizes, logs = np.minimum(remaining, _PIECE), np.empty(len(starts))
+        for pieces in np.split(np.argsort(-sizes, kind="stable"), range(_MAX_LANES, len(sizes), _MAX_LANES)):
+            logs[pieces] = self._score_pieces(layers, stream, starts[pieces], sizes[pieces], entries[pieces])
+        return np.bincount(document, logs, len(lengths))

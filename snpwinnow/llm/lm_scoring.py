@@ -5,13 +5,12 @@ symbol of its own. The others share one by their ending, and those seen once sha
 last factor comes from add-one counts. It lives in a table that grows with the corpus and is only ever joined, while
 the network has a fixed size. Before training, the model equals the add-one unigram model.
 
-Documents are hashed into *blocks* of a few megabytes. A block looks up each of its distinct words once, trains a copy
-of the network, and is scored in one piece. The copies are averaged after each phase (McDonald et al., 2010).
+Texts are tokenised where they are read, in *blocks* of a few megabytes, and are never shuffled. A block looks up each
+of its distinct words once. Blocks only bound memory: :mod:`~snpwinnow.llm.lm_training` has a schedule of its own.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -20,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snpwinnow.llm.batches import limit_transfers
+from snpwinnow.llm.batches import gather_texts, limit_transfers
 from snpwinnow.llm.documents import id_type, text, version
 from snpwinnow.llm.kernels.arrays import changes, group_sizes, lists_of, offsets_of, struct_of
 from snpwinnow.llm.kernels.gru import RecurrentModel
 from snpwinnow.llm.kernels.texts import Texts, Words
-from snpwinnow.operators.numbering import repeat_rows
+from snpwinnow.llm.lm_training import ModelSettings, train_network
 from snpwinnow.partitioning import skew_join, task_count
 from snpwinnow.scratch import materialize, releasing_shuffles, temporary_table
 
@@ -35,24 +34,9 @@ _END = b""
 # What a block learns of each term that was trained on: its place among the block's terms, its count and its code.
 _KNOWN = np.dtype([("slot", "<i4"), ("count", "<i8"), ("code", "<u2")])
 
-# How many blocks a task takes, and how many copies of the network are summed in one place.
+# The text that is tokenised at a time, and how many such blocks a task takes when they meet their words again.
+BLOCK_BYTES = 6 << 20
 _BLOCKS_PER_TASK = 4
-FAN_IN = 32
-
-
-@dataclass(frozen=True)
-class ModelSettings:
-    """The size of the model and how it is trained. The scores depend on these, but not on how the input is split."""
-
-    common_words: int = 2048
-    endings: int = 1024
-    n_classes: int = 32
-    hidden: int = 16
-    window: int = 16
-    learning_rate: float = 0.03
-    phases: int = 4
-    block_bytes: int = 6 << 20
-    seed: int = 0
 
 
 class _Counts(NamedTuple):
@@ -69,20 +53,18 @@ def _single(values: np.ndarray | pa.Array) -> pa.Array:
 
 
 def _by_block(rows: DataFrame, n_blocks: int) -> DataFrame:
-    n_tasks = max(min(n_blocks, task_count(rows.sparkSession)), n_blocks // _BLOCKS_PER_TASK)
-    return rows.repartitionById(n_tasks, "block")
+    n_tasks = max(min(2 * n_blocks, task_count(rows.sparkSession)), n_blocks // _BLOCKS_PER_TASK, 1)
+    return rows.repartition(n_tasks, "block")
 
 
-def _tokenize_block(rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by([("version", "ascending"), ("held_out", "ascending")]).combine_chunks().to_batches()[0]
+def _tokenize_block(rows: pa.RecordBatch) -> pa.RecordBatch:
     words = Words.of(Texts.of(rows["text"]).lower())
     numbers, terms = words.encode()
     tokens, n_tokens = np.insert(numbers, words.offsets[1:], len(terms)), words.counts + 1
-    weights = np.repeat(rows["n_rows"].to_numpy() * ~rows["held_out"].to_numpy(zero_copy_only=False), n_tokens)
-    described = {name: rows[name] for name in ("doc_id", "held_out", "n_rows")}
-    return pa.table(
+    weights = np.repeat(~rows["held_out"].to_numpy(zero_copy_only=False), n_tokens)
+    described = {name: rows[name] for name in ("doc_id", "version", "held_out")}
+    return pa.record_batch(
         {
-            "block": rows["block"][:1],
             "documents": _single(struct_of(**described, n_tokens=n_tokens)),
             "tokens": _single(tokens.astype("<i4")),
             "terms": _single(pa.concat_arrays([terms.cast(pa.binary()), pa.array([_END])])),
@@ -130,7 +112,7 @@ def _look_up(blocks: DataFrame, settings: ModelSettings) -> tuple[DataFrame, _Co
         vocabulary = _with_codes(vocabulary, settings)
         terms = blocks.selectExpr("block", "posexplode(terms) AS (slot, term)")
         known = skew_join(terms, vocabulary.hint("shuffle_hash"), "term")
-        packed = known.drop("term").mapInArrow(_pack_known, "block int, records binary")
+        packed = known.drop("term").mapInArrow(_pack_known, "block long, records binary")
         return materialize(packed), _count_symbols(vocabulary, settings)
 
 
@@ -154,21 +136,21 @@ def _encode_block(counts: _Counts, block: pa.Table, known: pa.Table) -> pa.Table
     return pa.table({"block": block["block"], "documents": _single(documents), "symbols": _single(symbol[tokens])})
 
 
-def _encode(rows: DataFrame, n_blocks: int, settings: ModelSettings) -> tuple[DataFrame, _Counts]:
+def _encode(rows: DataFrame, block_bytes: int, settings: ModelSettings) -> tuple[DataFrame, _Counts]:
     """A stored row of ``block, documents, symbols`` per block, and the counts that the network needs."""
-    described = f"doc_id: {id_type(rows)}, held_out: boolean, n_rows: long, n_tokens: long"
-    distinct = _by_block(rows, n_blocks).groupBy("block", "version", "doc_id", "held_out")
-    distinct = distinct.agg(F.count("*").alias("n_rows"), F.any_value("text").alias("text"))
-    tokenized = distinct.groupBy("block").applyInArrow(
-        _tokenize_block,
-        f"block int, documents array<struct<{described}>>, tokens binary, terms array<binary>, counts array<long>",
+    described = f"doc_id: {id_type(rows)}, version: long, held_out: boolean, n_tokens: long"
+    tokenized = rows.mapInArrow(
+        lambda batches: map(_tokenize_block, gather_texts(batches, block_bytes)),
+        f"documents array<struct<{described}>>, tokens binary, terms array<binary>, counts array<long>",
     )
-    with releasing_shuffles(rows.sparkSession), temporary_table(tokenized) as blocks:
-        known, counts = _look_up(blocks, settings)
+    # The blocks are stored with their numbers, so that a task that runs again cannot change them.
+    numbered = tokenized.withColumn("block", F.monotonically_increasing_id())
+    with releasing_shuffles(rows.sparkSession), temporary_table(numbered) as blocks:
+        n_blocks, (known, counts) = blocks.count(), _look_up(blocks, settings)
         tokens = blocks.selectExpr("block", "documents", "tokens", "size(terms) AS n_terms")
         left, right = (_by_block(side, n_blocks).groupBy("block") for side in (tokens, known))
         described += ", n_known: long, base_score: double, word_score: double"
-        schema = f"block int, documents array<struct<{described}>>, symbols binary"
+        schema = f"block long, documents array<struct<{described}>>, symbols binary"
         encoded = left.cogroup(right).applyInArrow(lambda block, terms: _encode_block(counts, block, terms), schema)
         return materialize(encoded), counts
 
@@ -177,41 +159,11 @@ def _unpack(blocks: pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray]:
     return blocks["documents"].flatten(), np.frombuffer(Texts.of(blocks["symbols"]).raw, "<u2")
 
 
-def _train_copies(
-    model: RecurrentModel, parameters: np.ndarray, settings: ModelSettings, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        documents, symbols = _unpack(block)
-        held_out = documents.field("held_out").to_numpy(zero_copy_only=False)
-        symbols = symbols[np.repeat(~held_out, documents.field("n_tokens").to_numpy())]
-        if len(symbols):
-            trained = model.train(parameters, symbols, settings.window, settings.learning_rate)
-            number = block["block"][0].as_py() // settings.phases
-            yield pa.record_batch({"copy": [number], "n_tokens": [len(symbols)], "parameters": _single(trained)})
-
-
-def _average_copies(copies: pa.Table) -> pa.Table:
-    copies = copies.sort_by("copy")
-    parameters = [np.frombuffer(copy.as_buffer(), np.float32) for copy in copies["parameters"]]
-    n_tokens = copies["n_tokens"].to_numpy()
-    mean = np.average(parameters, axis=0, weights=n_tokens).astype(np.float32)
-    number = copies["copy"][0].as_py() // FAN_IN
-    return pa.table({"copy": [number], "n_tokens": [n_tokens.sum()], "parameters": _single(mean)})
-
-
-def _train(encoded: DataFrame, n_blocks: int, model: RecurrentModel, settings: ModelSettings) -> np.ndarray:
-    """One pass over all training documents. Each phase takes its share of the blocks, and averages them in a tree."""
-    parameters, schema = model.initial_parameters(settings.seed), "copy long, n_tokens long, parameters binary"
-    for turn in range(min(settings.phases, n_blocks)):
-        share = encoded.where(f"block % {settings.phases} = {turn}")
-        copies = share.mapInArrow(partial(_train_copies, model, parameters, settings), schema)
-        n_copies = math.ceil(n_blocks / settings.phases)
-        while n_copies > 1:
-            grouped = copies.withColumn("parent", F.expr(f"copy div {FAN_IN}")).groupBy("parent")
-            copies, n_copies = grouped.applyInArrow(_average_copies, schema), math.ceil(n_copies / FAN_IN)
-        for average in copies.collect():
-            parameters = np.frombuffer(average.parameters, np.float32)
-    return parameters
+def _training_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for documents, symbols in map(_unpack, batches):
+        texts = Texts(symbols.tobytes(), symbols.itemsize * offsets_of(documents.field("n_tokens").to_numpy()))
+        rows = pa.record_batch({"version": documents.field("version"), "symbols": texts.to_arrow().cast(pa.binary())})
+        yield rows.filter(~documents.field("held_out").to_numpy(zero_copy_only=False))
 
 
 def _score_blocks(
@@ -223,7 +175,10 @@ def _score_blocks(
 
 
 def score_documents(
-    documents: DataFrame, held_out: Column | None = None, settings: ModelSettings = ModelSettings()
+    documents: DataFrame,
+    held_out: Column | None = None,
+    settings: ModelSettings = ModelSettings(),
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Train on all documents that are not ``held_out``, and score every whole document.
 
@@ -234,22 +189,22 @@ def score_documents(
     A null text is just its end. Repeated rows are each counted and each get a row, but the network reads them once.
     A row is trained on unless ``held_out`` is true for it, so also if that is null. Without any training rows, all
     tokens are unknown and the network stays as it starts. Other columns are ignored.
+
+    ``block_bytes`` bounds a task's memory. Neither it nor the partitioning changes the model.
     """
     if settings.common_words + settings.endings + 2 > 1 << 16:
         raise ValueError("the common words and endings must fit 16 bits")
     limit_transfers(documents.sparkSession)
     held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     rows = documents.select("doc_id", version().alias("version"), held_out.alias("held_out"), text().alias("text"))
-    # A row counts some bytes beyond its text, so that a block of empty texts is bounded too.
-    n_bytes = rows.agg(F.expr("sum(coalesce(octet_length(text), 0) + 32)")).first()[0] or 1
-    n_blocks = math.ceil(n_bytes / settings.block_bytes)
-    encoded, counts = _encode(rows.selectExpr("*", f"int(pmod(version, {n_blocks})) AS block"), n_blocks, settings)
+    encoded, counts = _encode(rows, block_bytes, settings)
 
     model = RecurrentModel(counts.masses, int(counts.symbol_of_code[1]), settings.hidden, settings.n_classes)
-    score = partial(_score_blocks, model, _train(encoded, n_blocks, model, settings))
+    training = encoded.mapInArrow(_training_documents, "version long, symbols binary")
+    score = partial(_score_blocks, model, train_network(training, counts.train_tokens, model, settings))
     document = encoded.schema["documents"].dataType.elementType.simpleString()
     scored = encoded.mapInArrow(score, f"document {document}, symbol_score double")
-    return repeat_rows(scored, "document.n_rows", "copy").selectExpr(
+    return scored.selectExpr(
         *(f"document.{name}" for name in ("doc_id", "held_out", "n_tokens", "n_known")),
         f"{counts.train_tokens}L AS train_tokens",
         "document.base_score",

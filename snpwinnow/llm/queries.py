@@ -108,7 +108,7 @@ def repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of each document under a unigram and a recurrent model, with one fold held out."""
     fold = F.crc32(F.col("doc_id").cast("string")) % N_FOLDS
-    return score_documents(read_table(spark, folder, "documents"), held_out=fold == HELD_OUT_FOLD)
+    return score_documents(read_texts(spark, folder, "documents"), held_out=fold == HELD_OUT_FOLD)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from snpwinnow.llm import lm_scoring, queries
+from snpwinnow.llm import lm_scoring, lm_training, queries
 from snpwinnow.llm.kernels import gru
-from snpwinnow.llm.lm_scoring import ModelSettings, score_documents
+from snpwinnow.llm.lm_scoring import score_documents
+from snpwinnow.llm.lm_training import ModelSettings, Schedule
 from tests.llm import plain
 from tests.llm.corpus import table
 
@@ -20,6 +21,20 @@ def network() -> tuple[gru.RecurrentModel, np.ndarray]:
     return model, np.random.default_rng(0).normal(0, 0.7, len(model.initial_parameters(0)))
 
 
+def symbol_by_symbol(model: gru.RecurrentModel, parameters: np.ndarray, symbols: list[int]) -> float:
+    """A document's natural log-probability, from the textbook equations and in double precision."""
+    embedding, from_input, from_state, to_class, to_symbol = model._layers(parameters.astype(np.float64))
+    state, total = np.zeros(model.hidden), 0.0
+    for previous, symbol in zip([model.end, *symbols], symbols):
+        driven, recalled = np.split(from_input @ [*embedding[previous], 1], 3), np.split(from_state @ state, 3)
+        reset, update = (1 / (1 + np.exp(-driven[gate] - recalled[gate])) for gate in (0, 1))
+        state = update * state + (1 - update) * np.tanh(driven[2] + reset * recalled[2])
+        classes, members = np.exp(to_class @ [*state, 1]), np.exp(to_symbol @ [*state, 1])
+        own = model.class_of[symbol]
+        total += math.log(classes[own] / classes.sum() * members[symbol] / members[model.class_of == own].sum())
+    return total
+
+
 def test_the_gradient_matches_finite_differences(network):
     (model, parameters), draw = network, np.random.default_rng(1)
     window = draw.integers(7, size=(6, 4)), draw.integers(-1, 7, size=(6, 4)), draw.normal(size=(4, 3))
@@ -46,11 +61,75 @@ def test_a_score_depends_neither_on_windows_nor_on_other_documents(network, monk
     assert together == pytest.approx(alone)
 
 
+@pytest.mark.parametrize("retention", [0, 8])
+def test_the_state_is_carried_through_all_pieces_even_if_the_gates_hardly_forget(network, monkeypatch, retention):
+    (model, parameters), draw = network, np.random.default_rng(3)
+    model._layers(parameters).from_input[model.hidden : 2 * model.hidden, -1] += retention
+    monkeypatch.setattr(gru, "_PIECE", 8)
+    monkeypatch.setattr(gru, "_MAX_LANES", 5)
+    documents = [[*draw.choice([0, 1, 3, 4, 5, 6], length), 2] for length in (0, 6, 7, 8, 15, 16, 300, 1, 99)]
+    logs = model.log_likelihoods(parameters, np.concatenate(documents), np.array(list(map(len, documents))))
+    assert logs == pytest.approx([symbol_by_symbol(model, parameters, document) for document in documents], rel=1e-6)
+
+
+def test_a_long_document_takes_few_steps_in_sequence(network, monkeypatch):
+    (model, parameters), steps = network, []
+    recur = model._recur
+    monkeypatch.setattr(model, "_recur", lambda *given: steps.append(len(given[1])) or recur(*given))
+    symbols = np.random.default_rng(4).choice([0, 1, 3, 4, 5, 6], 200_000)
+    model.log_likelihoods(parameters, symbols, np.array([len(symbols)]))
+    assert sum(steps) < len(symbols) / 50
+
+
+def test_more_tokens_give_more_rounds_with_one_falling_rate():
+    settings = ModelSettings(lesson_tokens=100)
+    schedules = [Schedule.of(n_tokens, settings) for n_tokens in (0, 100, 101, 5000, 2 * 10**8)]
+    assert schedules == [(1, 1), (1, 1), (2, 2), (50, 10), (2 * 10**6, 2000)]
+    starts, ends = zip(*(Schedule(100, 10).rates(number, settings) for number in range(10)))
+    assert (*starts, 0) == pytest.approx((settings.learning_rate, *ends))
+
+
+def test_trained_scores_equal_a_model_that_reads_token_by_token(spark, monkeypatch):
+    trained = []
+
+    def train_and_keep(documents, n_tokens, model, settings):
+        trained.extend([model, lm_training.train_network(documents, n_tokens, model, settings)])
+        return trained[1]
+
+    monkeypatch.setattr(lm_scoring, "train_network", train_and_keep)
+    draw, words = random.Random(1), [f"W{number}é" for number in range(400)]
+    lengths = [2500, 0, 1, 1500, *(draw.randrange(80) for _ in range(30))]
+    texts = [None, *(" ".join(draw.choices(words, [1 / rank for rank in range(1, 401)], k=n)) for n in lengths)]
+    settings = ModelSettings(common_words=20, endings=8, n_classes=4, lesson_tokens=1000)
+    rows = score_documents(table(spark, enumerate(texts)), F.col("doc_id") % 4 == 0, settings).collect()
+
+    tokens = [[word.encode() for word in (*plain.words_of(text, lower=True), "")] for text in texts]
+    counts = Counter(token for key, own in enumerate(tokens) if key % 4 for token in own)
+    common = [b"", *sorted(filter(None, counts), key=lambda token: (-counts[token], token))[:20]]
+
+    def code(token: bytes) -> int:
+        if token in common:
+            return 1 + common.index(token)
+        return 22 + zlib.crc32(token[-3:]) % 8 if counts[token] > 1 else 0
+
+    masses = Counter({0: 1})
+    for token, count in counts.items():
+        masses[code(token)] += count + 1
+    ranked = sorted(masses, key=lambda own: (-masses[own], own))
+    assert len(rows) == len(texts)
+    for row in rows:
+        own = tokens[row.doc_id]
+        expected = symbol_by_symbol(*trained, [ranked.index(code(token)) for token in own]) / math.log(10)
+        expected += sum(math.log10((counts[token] + 1) / masses[code(token)]) for token in own)
+        assert row.score == pytest.approx(expected, rel=1e-5)
+    assert any(row.score != pytest.approx(row.base_score, rel=1e-2) for row in rows)
+
+
 def test_counts_of_odd_rows_and_that_the_untrained_model_is_the_unigram_model(odd_table, odd_rows):
     tokens = {row: [*plain.words_of(row[1], lower=True), ""] for row in odd_rows}
     counts = Counter(token for row in odd_rows if row[0] is None or row[0] % 3 for token in tokens[row])
-    settings = ModelSettings(common_words=50, endings=8, learning_rate=0, block_bytes=60_000)
-    rows = score_documents(odd_table, F.col("doc_id") % 3 == 0, settings).collect()
+    settings = ModelSettings(common_words=50, endings=8, learning_rate=0, lesson_tokens=10_000)
+    rows = score_documents(odd_table, F.col("doc_id") % 3 == 0, settings, block_bytes=60_000).collect()
     assert Counter(row.doc_id for row in rows) == Counter(key for key, _ in odd_rows)
     for row in rows:
         own = tokens[row.doc_id, dict(odd_rows)[row.doc_id]]
@@ -62,17 +141,19 @@ def test_counts_of_odd_rows_and_that_the_untrained_model_is_the_unigram_model(od
         assert row.score == pytest.approx(row.base_score, rel=1e-5)
 
 
-def test_word_order_is_learnt_whatever_the_partitioning(spark, monkeypatch):
-    monkeypatch.setattr(lm_scoring, "FAN_IN", 2)
+def test_word_order_is_learnt_whatever_the_partitions_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(lm_training, "FAN_IN", 2)
     draw, cycle = random.Random(0), [f"w{number}" for number in range(12)] * 12
     texts = [cycle[draw.randrange(12) :][: draw.randint(60, 120)] for _ in range(150)]
     documents = table(spark, enumerate(map(" ".join, [texts[0], draw.sample(texts[0], len(texts[0])), *texts[1:]])))
-    settings = ModelSettings(block_bytes=9000, phases=2)
-    runs = [sorted(score_documents(documents.repartition(n), F.col("doc_id") < 2, settings).collect()) for n in (1, 5)]
+    held_out, settings = F.col("doc_id") < 2, ModelSettings(lesson_tokens=2000)
+    layouts = [(documents.repartition(1), 1 << 20), (documents.repartition(5), 3000)]
+    runs = [sorted(score_documents(rows, held_out, settings, size).collect()) for rows, size in layouts]
     ordered, shuffled = runs[0][:2]
     assert ordered.base_score == pytest.approx(shuffled.base_score)
     assert shuffled.score < shuffled.base_score < 5 * ordered.score
-    assert runs[0] == runs[1]
+    assert [row[:-1] for row in runs[0]] == [row[:-1] for row in runs[1]]
+    assert [row.score for row in runs[0]] == pytest.approx([row.score for row in runs[1]], abs=1e-4)
 
 
 def test_nothing_to_train_on(spark, no_documents):
