@@ -76,6 +76,13 @@ class SharedBlock(NamedTuple):
         lane, n_lanes = (row[name].as_py() for name in ("lane", "n_lanes")) if "lane" in row else (0, 1)
         return np.flatnonzero(self.valued.any(axis=1))[lane::n_lanes].tolist()
 
+    def sample_sets(self, row: Row) -> list[list[int]]:
+        """The :meth:`traits` in groups that have values for the same samples."""
+        groups, valued = {}, self.valued
+        for trait in self.traits(row):
+            groups.setdefault(valued[trait].tobytes(), []).append(trait)
+        return list(groups.values())
+
     def of_trait(self, trait: int) -> Block:
         own = np.flatnonzero(~np.isnan(self.y[trait]))
         ranks = self.columns[own].argsort().argsort()
