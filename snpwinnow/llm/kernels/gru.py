@@ -14,8 +14,9 @@ from snpwinnow.llm.kernels.arrays import changes, offsets_of, owners, ranges
 _MAX_LANES = 512
 _SCORED_AT_ONCE = 8192
 
-# Documents are scored in pieces of this many symbols. A piece starts with the state that the one before it ends
-# with, up to this difference, which is about the rounding error of the states.
+# A document so long that it would leave fewer lanes busy is scored in pieces of at least this many symbols. A piece
+# starts with the state that the one before it ends with, up to this difference, which is about the rounding error.
+_BUSY_LANES = 256
 _PIECE = 1024
 _SETTLED = 1e-6
 
@@ -214,8 +215,10 @@ class RecurrentModel:
             parameters -= rate * mean / (np.sqrt(variance) + _EPSILON)
         return parameters
 
-    def _entry_states(self, layers: _Layers, inputs: np.ndarray, starts: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
-        """The state with which each piece starts, given which pieces have a next one in their document.
+    def _entry_states(
+        self, layers: _Layers, inputs: np.ndarray, starts: np.ndarray, size: int, goes_on: np.ndarray
+    ) -> np.ndarray:
+        """The state with which each piece starts, given which pieces have the full ``size`` and a next one.
 
         The pieces of a long document run side by side, from zero at first, and a piece runs again whenever the one
         before it has ended in another state. The earliest of a pass is always final, so this ends. As the gates
@@ -223,8 +226,9 @@ class RecurrentModel:
         """
         entries, stale = np.zeros((len(starts), self.hidden), layers.embedding.dtype), goes_on.copy()
         while len(pieces := np.flatnonzero(stale)[:_MAX_LANES]):
-            places = starts[pieces] + np.arange(_PIECE)[:, None]
-            exits = self._recur(layers, inputs[places], entries[pieces])[-1, :, : self.hidden]
+            exits = entries[pieces]
+            for steps in np.split(np.arange(size)[:, None], range(_PIECE, size, _PIECE)):
+                exits = self._recur(layers, inputs[starts[pieces] + steps], exits)[-1, :, : self.hidden]
             moved = np.abs(exits - entries[pieces + 1]).max(axis=1) > _SETTLED
             following = pieces[moved] + 1
             stale[pieces] = False
@@ -247,14 +251,15 @@ class RecurrentModel:
 
     def log_likelihoods(self, parameters: np.ndarray, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The natural log-probability of each document, with the state carried from its first symbol to its last."""
-        layers, firsts, n_pieces = self._layers(parameters), offsets_of(lengths)[:-1], -(-lengths // _PIECE)
+        size = max(_PIECE, len(symbols) // _BUSY_LANES)
+        layers, firsts, n_pieces = self._layers(parameters), offsets_of(lengths)[:-1], -(-lengths // size)
         stream = np.stack([np.roll(symbols, 1), symbols])
         stream[0, firsts] = self.end
-        document, skipped = owners(n_pieces), _PIECE * ranges(np.zeros_like(n_pieces), n_pieces)
+        document, skipped = owners(n_pieces), size * ranges(np.zeros_like(n_pieces), n_pieces)
         starts, remaining = firsts[document] + skipped, lengths[document] - skipped
-        entries = self._entry_states(layers, stream[0], starts, remaining > _PIECE)
+        entries = self._entry_states(layers, stream[0], starts, size, remaining > size)
 
-        sizes, logs = np.minimum(remaining, _PIECE), np.empty(len(starts))
+        sizes, logs = np.minimum(remaining, size), np.empty(len(starts))
         for pieces in np.split(np.argsort(-sizes, kind="stable"), range(_MAX_LANES, len(sizes), _MAX_LANES)):
             logs[pieces] = self._score_pieces(layers, stream, starts[pieces], sizes[pieces], entries[pieces])
         return np.bincount(document, logs, len(lengths))
