@@ -7,12 +7,13 @@ of the *root*. A manifest is a folder; it can be opened later to prove or verify
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snpwinnow.llm.merkle_trees import PROOF, StoredTrees, TreeShape, fold
+from snpwinnow.llm.merkle_trees import PROOF, StoredTrees, TreeShape, fold, unequal_nodes
 from snpwinnow.operators.numbering import number_rows
 from snpwinnow.partitioning import broadcast_if_small, skew_join
 from snpwinnow.scratch import materialize, materialize_with, releasing_shuffles, temporary_table
@@ -61,7 +62,8 @@ class Manifest:
         A row is held against the leaf with its digest, or else against the first with its ``doc_id``. It gets the
         columns of :meth:`proofs` for that leaf, ``folded_root`` (where its own digest leads by that proof) and
         ``verified`` (whether that is the root). A row with an unknown id has no leaf or proof, and is not verified.
-        Repeated rows get a result each, and columns that are no fields are ignored.
+        Repeated rows get a result each, and columns that are no fields are ignored. A proof cannot show that a row
+        was lost or repeated; :meth:`differences` does.
         """
         leaves, place = self._leaves(), F.expr("min(struct(tree, index, leaf))")
         by_digest = leaves.groupBy(F.col("leaf").alias("presented")).agg(place.alias("same_digest"))
@@ -77,6 +79,37 @@ class Manifest:
         verified = "(folded_root = root) IS TRUE AS verified"
         return folded.selectExpr("doc_id", "leaf", "subroot", "root", "proof", "folded_root", verified)
 
+    def differences(self, documents: DataFrame) -> DataFrame:
+        """``doc_id, change, n_missing, n_surplus`` for each id whose rows are not those of the manifest.
+
+        ``n_missing`` counts the id's leaves that no row accounts for, and ``n_surplus`` its rows beyond the leaves. The
+        ``change`` is "removed" with only the first, "added" with only the second, and "changed" with both. Repeated
+        rows count each, null is an id like any other, and columns that are no fields are ignored. So the result is
+        empty just if ``documents`` has the same rows, in any order. Only counted digests are shuffled.
+        """
+        found = documents.select("doc_id", leaf_digest(self.fields).alias("leaf"), F.lit(1).alias("n"))
+        both = found.union(self._leaves().selectExpr("doc_id", "leaf", "-1 AS n"))
+        uneven = both.groupBy("doc_id", "leaf").agg(F.sum("n").alias("n")).where("n != 0")
+        counts = F.expr("sum(greatest(-n, 0)) AS n_missing"), F.expr("sum(greatest(n, 0)) AS n_surplus")
+        change = "CASE WHEN n_surplus = 0 THEN 'removed' WHEN n_missing = 0 THEN 'added' ELSE 'changed' END AS change"
+        return uneven.groupBy("doc_id").agg(*counts).selectExpr("doc_id", change, "n_missing", "n_surplus")
+
+    def faults(self) -> DataFrame:
+        """``trees, tree, level, index`` of each stored node that does not follow from those below it, or is missing.
+
+        ``trees`` is "rows", "parts" or, for the summary, "root". This finds lost files and damaged digests in a copy of
+        the manifest without reading any document. An empty manifest has no faults.
+        """
+        subroots = self.rows.tops().selectExpr("0L AS tree", "tree AS index", "digest")
+        top = self.parts.tops().selectExpr("tree", "0L AS index", "digest")
+        stated = self.rows.spark.range(int(self.root is not None)).selectExpr("id AS tree", "id AS index")
+        found = [
+            ("rows", self.rows.faults()),
+            ("parts", unequal_nodes(subroots, self.parts.leaves(), 0).union(self.parts.faults())),
+            ("root", unequal_nodes(top, stated.withColumn("digest", F.lit(self.root).cast("string")), 0)),
+        ]
+        return reduce(DataFrame.union, (nodes.select(F.lit(name).alias("trees"), "*") for name, nodes in found))
+
     def _leaves(self) -> DataFrame:
         return self.rows.leaves().selectExpr("tree", "index", "doc_id", "digest AS leaf")
 

@@ -49,6 +49,14 @@ def fold(leaf: Column, proof: Column) -> Column:
     return F.aggregate(proof, leaf, lambda node, step: F.sha2(F.concat_ws("", step.before, node, step.after), 256))
 
 
+def unequal_nodes(expected: DataFrame, stored: DataFrame, level: int) -> DataFrame:
+    """``tree, level, index`` of each place that does not hold one and the same ``digest`` once on both sides."""
+    sides = [nodes.selectExpr("tree", "index", "digest", f"{n} AS side") for n, nodes in enumerate((expected, stored))]
+    agrees = F.expr("(count(digest) = 2 AND count(*) = 2 AND sum(side) = 1 AND min(digest) = max(digest)) AS agrees")
+    places = sides[0].union(sides[1]).groupBy("tree", "index").agg(agrees)
+    return places.where("NOT agrees").select("tree", F.lit(level).alias("level"), "index")
+
+
 @dataclass(frozen=True)
 class StoredTrees:
     """The levels 0, ``stride``, ... ``last_level`` of some trees, as tables in ``folder``.
@@ -67,9 +75,7 @@ class StoredTrees:
         trees = cls(leaves.sparkSession, folder, shape, shape.last_stored_level(most_leaves))
         leaves.write.parquet(trees._path(0))
         for level in range(0, trees.last_level, shape.stride):
-            subtrees = trees._subtrees(trees._level(level), level)
-            tops = subtrees.selectExpr("tree", "n_leaves", "subtree AS index", f"nodes_{shape.stride}[0] AS digest")
-            tops.write.parquet(trees._path(level + shape.stride))
+            trees._hashed_from(level).write.parquet(trees._path(level + shape.stride))
         return trees
 
     def leaves(self) -> DataFrame:
@@ -95,6 +101,19 @@ class StoredTrees:
         met = met.withColumn("proof", F.concat(self._steps(level), "proof"))
         return met.select(*nodes.columns, *above.drop("tree").columns)
 
+    def faults(self) -> DataFrame:
+        """The :func:`unequal_nodes` between each stored level and the same level hashed anew from the one below."""
+        found = self.spark.createDataFrame([], "tree long, level int, index long")
+        for level in range(0, self.last_level, self.shape.stride):
+            above = level + self.shape.stride
+            found = found.union(unequal_nodes(self._hashed_from(level), self._level(above), above))
+        return found
+
+    def _hashed_from(self, level: int) -> DataFrame:
+        """The next stored level above ``level``."""
+        subtrees = self._subtrees(self._level(level), level)
+        return subtrees.selectExpr("tree", "n_leaves", "subtree AS index", f"nodes_{self.shape.stride}[0] AS digest")
+
     def _path(self, level: int) -> str:
         return f"{self.folder}/level-{level}"
 

@@ -1,11 +1,14 @@
 """All rows here are made up for the tests, and some are tampered with on purpose."""
 
+import shutil
+from dataclasses import replace
+
 import pytest
 
 from snpwinnow.llm.manifest import Manifest, build_manifest
 from snpwinnow.llm.merkle_trees import TreeShape
 from tests.llm import plain
-from tests.support import frame
+from tests.support import frame, rows_of
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
 PART_SIZES = {None: 3, "": 1, "Z": 8, "de": 9, "en": 513, "é": 64, "\U0001f600": 2, "Ａ": 1, "fr": 65}
@@ -54,6 +57,32 @@ def test_only_unchanged_rows_are_verified(spark, rows, folder):
     assert {(row.doc_id, row.folded_root) for row in checked if not row.verified} == expected
 
 
+def test_lost_added_repeated_and_changed_rows_are_told_apart(spark, rows, folder):
+    manifest = Manifest.open(spark, str(folder))
+    assert manifest.differences(frame(spark, SCHEMA, rows[::-1]).selectExpr("*", "1 AS leaf", "2 AS n")).collect() == []
+    mirror = [(*rows[1][:4], None), *rows[2:-1], rows[2], rows[2], (-999,), (None, "new")]
+    assert set(rows_of(manifest.differences(frame(spark, SCHEMA, mirror)))) == {
+        (rows[0][0], "removed", 1, 0),
+        (rows[1][0], "changed", 1, 1),
+        (rows[2][0], "added", 0, 2),
+        (5000, "removed", 1, 0),
+        (-999, "added", 0, 1),
+        (None, "added", 0, 1),
+    }
+
+
+def test_damage_to_a_stored_manifest_is_located(spark, folder, tmp_path):
+    manifest, copy = Manifest.open(spark, str(folder)), tmp_path / "copy"
+    assert manifest.faults().collect() == []
+    shutil.copytree(folder, copy, ignore=lambda path, _: ["level-0"] if path.endswith("rows") else [])
+    leaves = manifest.rows.leaves()
+    tall = leaves.where("n_leaves = 513").first().tree
+    digest = f"if(tree = {tall} AND index = 512, sha2('other', 256), digest) AS digest"
+    leaves.where("tree != 0").selectExpr("* EXCEPT (digest)", digest).write.parquet(str(copy / "rows" / "level-0"))
+    damaged = replace(Manifest.open(spark, str(copy)), root="0" * 64)
+    assert rows_of(damaged.faults()) == [("root", 0, 0, 0), ("rows", 0, 3, 0), ("rows", tall, 3, 1)]
+
+
 def test_a_single_row_is_its_own_root_and_no_row_has_none(spark, rows, tmp_path):
     leaf = plain.leaf_of(rows[0])
     single = build_manifest(frame(spark, SCHEMA, rows[:1]), str(tmp_path / "single"))
@@ -61,3 +90,6 @@ def test_a_single_row_is_its_own_root_and_no_row_has_none(spark, rows, tmp_path)
     empty = build_manifest(frame(spark, SCHEMA, []), str(tmp_path / "empty"))
     assert (empty.root, empty.proofs().collect()) == (None, [])
     assert [row.verified for row in empty.verify(frame(spark, SCHEMA, rows[:1])).collect()] == [False]
+    assert rows_of(empty.differences(frame(spark, SCHEMA, rows[:1]))) == [(rows[0][0], "added", 0, 1)]
+    assert rows_of(single.differences(frame(spark, SCHEMA, []))) == [(rows[0][0], "removed", 1, 0)]
+    assert single.faults().union(empty.faults()).collect() == []
