@@ -12,12 +12,13 @@ file is a plain one or, if the caller says ``in_parts``, a folder of parts. Its
 import hashlib
 import posixpath
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snpwinnow.partitioning import broadcast_if_small, skew_join, spread, task_count
-from snpwinnow.scratch import materialize_with
+from snpwinnow.scratch import computed_once, materialize_with
 from snpwinnow.sources.mounted_files import assemble_files, stream_files
 from snpwinnow.sources.storage import Storage, escape_glob
 from snpwinnow.sources.text import FileNames
@@ -45,13 +46,15 @@ def _in_ranges(lines: DataFrame) -> DataFrame:
 
 
 def _write_to_mount(lines: DataFrame, staging: str, folder: str, prepare: Step) -> None:
-    sizes = lines.groupBy("file_name").agg(F.expr("sum(octet_length(line_text) + 1) AS size"))
-    large, measured = materialize_with(sizes.where(f"size > {BYTES_PER_TASK}"), n_files="count(*)")
-    if measured["n_files"]:
-        large = broadcast_if_small(large, measured["n_files"])
+    is_large = F.expr(f"(sum(octet_length(line_text) + 1) > {BYTES_PER_TASK}) IS TRUE AS is_large")
+    files = lines.groupBy("file_name").agg(is_large)
+    files, measured = materialize_with(files, n_large="count_if(is_large)", n_small="count_if(NOT is_large)")
+    if measured["n_large"]:
+        large = broadcast_if_small(files.where("is_large").select("file_name"), measured["n_large"])
         assemble_files(_in_ranges(prepare(skew_join(lines, large, "file_name", "left_semi"))), staging, folder)
         lines = skew_join(lines, large, "file_name", "left_anti")
-    stream_files(_sorted(prepare(spread(lines, "file_name"))), staging, folder)
+    if measured["n_small"]:
+        stream_files(_sorted(prepare(spread(lines, "file_name"))), staging, folder)
 
 
 def _commit(lines: DataFrame, names: Iterable[str], staging: str, folder: str, in_parts: bool) -> None:
@@ -79,6 +82,13 @@ def _write(
             _commit(prepare(lines), names, staging, folder, in_parts)
 
 
+def _write_results(lines: DataFrame, folder: str, in_parts: bool, names: Iterable[str] | None = None) -> None:
+    """:func:`_write` for lines that are costly to make: naming and measuring the files does not make them again."""
+    is_one_job = names is not None and (in_parts or not Storage(lines.sparkSession, folder).is_mounted)
+    with (nullcontext if is_one_job else computed_once)(lines.select(*_ORDER)) as kept:
+        _write(kept, folder, in_parts, names)
+
+
 def _require_new(lines: DataFrame, folder: str, sets: Sequence[FileNames]) -> None:
     storage = Storage(lines.sparkSession, folder)
     for prefix, suffix in sets:
@@ -89,7 +99,7 @@ def _require_new(lines: DataFrame, folder: str, sets: Sequence[FileNames]) -> No
 def write_sets(lines: DataFrame, folder: str, *sets: FileNames, in_parts: bool = False) -> None:
     """Write the lines as the files of the given sets, which ``folder`` must not hold yet."""
     _require_new(lines, folder, sets)
-    _write(lines, folder, in_parts)
+    _write_results(lines, folder, in_parts)
 
 
 def write_ordered_files(lines: DataFrame, folder: str, names: FileNames, in_parts: bool = False) -> None:
@@ -110,6 +120,6 @@ def publish_files(
     lines = headers.withColumn("line_no", F.lit(0)).unionByName(body.withColumn("line_no", F.lit(1)))
     storage = Storage(body.sparkSession, folder)
     with storage.staging(folder) as staging:
-        _write(lines, staging, in_parts, file_names)
+        _write_results(lines, staging, in_parts, file_names)
         for name in file_names:
             storage.publish(f"{staging}/{name}", posixpath.join(folder, name))

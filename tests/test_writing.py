@@ -68,6 +68,26 @@ def test_several_tasks_write_a_hot_chromosome_to_the_same_bytes(variants, tmp_pa
     assert len(os.listdir(marks)) > 1
 
 
+@pytest.mark.parametrize("bytes_per_task", [1, 2000, 1 << 20], ids=["large", "mixed", "small"])
+def test_each_line_is_made_once_whatever_the_sizes_of_the_files(spark, tmp_path, monkeypatch, bytes_per_task):
+    n_made = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_made.add(len(batch))
+            yield batch
+
+    columns = "if(id % 500 = 0, 'few', 'many') AS file_name", "string(id) AS line_text"
+    body = spark.range(N_ROWS, numPartitions=3).selectExpr(*columns)
+    header, n_cached = spark.sql("SELECT 'head' AS line_text"), len(spark.sparkContext._jsc.getPersistentRDDs())
+    monkeypatch.setattr(text_output, "BYTES_PER_TASK", bytes_per_task)
+    text_output.publish_files(body.mapInArrow(counting, body.schema), header, ["few", "many"], str(tmp_path))
+    assert lines_of(tmp_path / "few") == ["head", *sorted(str(n) for n in range(0, N_ROWS, 500))]
+    assert lines_of(tmp_path / "many") == ["head", *sorted(str(n) for n in range(N_ROWS) if n % 500)]
+    assert n_made.value == N_ROWS
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= n_cached
+
+
 @pytest.mark.parametrize(("in_parts", "read"), [(False, lines_of), (True, lines_of_parts)])
 def test_a_matrix_goes_through_sparks_file_system_with_two_renames(
     spark, hadoop_only, tmp_path, monkeypatch, in_parts, read
