@@ -3,9 +3,24 @@
 import pytest
 
 from snpwinnow.llm import queries
+from snpwinnow.llm.manifest import build_manifest
+from snpwinnow.llm.spelling import spelling_variants
+from snpwinnow.llm.tables import read_texts
+from snpwinnow.scratch import scratch_path
 from tests.recovery import assert_survives_losses
 
 
 @pytest.mark.parametrize("query", [queries.repeated_phrases, queries.document_likelihoods], ids=["phrases", "model"])
 def test_lost_shuffle_files_are_recomputed_to_the_same_result(spark, sample_dir, tight, query):
     assert_survives_losses(spark, lambda: query(spark, sample_dir), query(spark, sample_dir).toArrow())
+
+
+def _verified(documents):
+    manifest = build_manifest(documents, scratch_path(documents.sparkSession, "manifest"))
+    return manifest.verify(documents).drop("proof")
+
+
+@pytest.mark.parametrize("operator", [spelling_variants, _verified], ids=["spelling", "manifest"])
+def test_ranks_and_leaf_numbers_survive_lost_shuffle_files(spark, sample_dir, tight, operator):
+    documents = read_texts(spark, sample_dir, "documents")
+    assert_survives_losses(spark, lambda: operator(documents), operator(documents).toArrow())
