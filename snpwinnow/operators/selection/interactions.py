@@ -14,11 +14,14 @@ from snpwinnow.kernels.design import Block, Row
 from snpwinnow.kernels.interactions import pair_sums, product_terms
 from snpwinnow.operators.blockwise import map_blocks, reduce_blocks, summary_of
 from snpwinnow.operators.selection.fits import BLOCK_KEY, Fits
-from snpwinnow.partitioning import skew_join, spread
-from snpwinnow.scratch import materialize
+from snpwinnow.partitioning import broadcast_if_small, skew_join, spread
+from snpwinnow.scratch import materialize, materialize_with
 
 VARIANTS_PER_RANGE = 128
 
+# Up to this many picks of a fit are searched as one list. So many listed ids weigh about as much as a narrow row.
+MAX_LISTED_PICKS, _PICKS_PER_ROW = 64, 8
+
 _TILE = ["low", "high", "n_low"]
 _SCHEMA = "v1 string, v2 string, n int, beta double, p_value double"
 
@@ -96,14 +99,30 @@ def interaction_scan(fits: Fits) -> DataFrame:
     )
     pairs = materialize(pairs.drop(*_TILE))
     n_tests = pairs.groupBy(*fits.keys).agg(F.count("p_value").alias("n_tests"))
+    n_tests, measured = materialize_with(n_tests, n_fits="count(*)")
+    n_tests = broadcast_if_small(n_tests, measured["n_fits"])
     adjusted = "if(p_value IS NULL, NULL, least(1, p_value * n_tests)) AS p_adjusted"
     return skew_join(pairs, n_tests, fits.keys, "left").selectExpr(*pairs.columns, adjusted)
 
 
 def flag_kept_pairs(pairs: DataFrame, selection: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``kept``: whether the selection of the pair's fit has both ``v1`` and ``v2``."""
-    flagged = pairs
-    for end in ("v1", "v2"):
-        picks = selection.where("selected").selectExpr(*keys, f"variant_id AS {end}", f"true AS has_{end}")
-        flagged = skew_join(flagged, picks, [*keys, end], "left")
-    return flagged.selectExpr(*pairs.columns, "(has_v1 AND has_v2) IS TRUE AS kept")
+    """Add ``kept``: whether the selection of the pair's fit has both ``v1`` and ``v2``.
+
+    The pairs far outnumber the picks, so those come to them wherever their measured size allows it. A fit with few
+    picks has them in one list, which serves both ends of a pair. The picks of other fits are looked up one by one.
+    """
+    gathered = selection.where("selected").groupBy(*keys).agg(F.collect_set("variant_id").alias("picks"))
+    is_few = f"size(picks) <= {MAX_LISTED_PICKS}"
+    picks, measured = materialize_with(
+        gathered,
+        n_listed=f"coalesce(sum(if({is_few}, ceil(size(picks) / {_PICKS_PER_ROW}), 0)), 0)",
+        n_single=f"coalesce(sum(if({is_few}, 0, size(picks))), 0)",
+    )
+    flagged = skew_join(pairs, broadcast_if_small(picks.where(is_few), measured["n_listed"]), keys, "left")
+    kept = "array_contains(picks, v1) AND array_contains(picks, v2)"
+    if measured["n_single"]:
+        kept += " OR has_v1 AND has_v2"
+        for end in ("v1", "v2"):
+            single = picks.where(f"NOT {is_few}").selectExpr(*keys, f"explode(picks) AS {end}", f"true AS has_{end}")
+            flagged = skew_join(flagged, broadcast_if_small(single, measured["n_single"]), [*keys, end], "left")
+    return flagged.selectExpr(*pairs.columns, f"({kept}) IS TRUE AS kept")

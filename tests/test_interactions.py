@@ -7,10 +7,14 @@ import numpy as np
 import pytest
 
 from snpwinnow.kernels.interactions import two_sided_probability
+from snpwinnow.operators.selection import interactions
 from snpwinnow.operators.selection.fits import STUDY_FIT
 from snpwinnow.queries import selection as queries
 from snpwinnow.queries.selection_sql import MATRIX_CELLS, SAMPLE_VECTORS, SCORES_ABOVE_MEAN
-from tests.support import run_sql
+from snpwinnow.session import overridden
+from tests.support import frame, rows_of, run_sql
+from tests.test_shared_designs import _fits, _study
+from tests.traffic import shuffled
 
 
 def _tail(t: float, freedom: int) -> float:
@@ -62,3 +66,17 @@ def test_every_pair_is_tested_as_plain_least_squares_would(spark, data_dir):
         np.testing.assert_allclose(rows[["n", "beta", "p_value"]].T, [n, beta, p_value], rtol=1e-9, atol=1e-10)
         np.testing.assert_allclose(rows.p_adjusted, np.minimum(1, rows.p_value * np.isfinite(p_value).sum()))
         assert list(rows.kept) == [(*key, a) in selected and (*key, b) in selected for a, b in pairs]
+
+
+def test_pairs_are_corrected_and_flagged_without_being_shuffled(spark):
+    chosen = {"00000": range(3), "00001": range(2, 70), "00002": []}
+    picks = [(1, trait, f"{n:05d}", n in own) for trait, own in chosen.items() for n in range(72)]
+    selection = frame(spark, "study_id bigint, trait_id string, variant_id string, selected boolean", picks)
+    with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        pairs = interactions.interaction_scan(_fits(spark, *_study(30, 72, 3)))
+        flagged = interactions.flag_kept_pairs(pairs, selection, STUDY_FIT)
+        rows, n_bytes = shuffled(spark, lambda: rows_of(flagged, "trait_id", "v1", "v2", "kept", "p_adjusted"))
+    expected = [(trait, f"{a:05d}", f"{b:05d}") for trait, own in chosen.items() for a, b in combinations(own, 2)]
+    assert [row[:3] for row in rows if row[3]] == expected
+    assert len(rows) == 3 * math.comb(72, 2)
+    assert n_bytes == 0
