@@ -12,13 +12,13 @@ from tests.support import assert_same_rows
 
 
 @contextmanager
-def _losing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+def _losing_shuffle_files(spark: SparkSession, first_pause: float) -> Iterator[None]:
     """Make Spark forget all map outputs again and again, at growing intervals so that a slow machine still finishes."""
     tracker, stopped = spark.sparkContext._jsc.sc().env().mapOutputTracker(), Event()
     executor = spark.sparkContext.getConf().get("spark.executor.id")
 
     def lose() -> None:
-        pause = 0.5
+        pause = first_pause
         while not stopped.wait(pause):
             tracker.removeOutputsOnExecutor(executor)
             pause *= 1.15
@@ -39,8 +39,9 @@ def _failed_tasks(spark: SparkSession) -> int:
 def assert_survives_losses(spark: SparkSession, job: Callable[[], DataFrame], expected: pa.Table) -> None:
     """The job gives the expected rows in a run where at least one task failed for a lost file."""
     failed_before = _failed_tasks(spark)
-    for _ in range(5):
-        with _losing_shuffle_files(spark):
+    for attempt in range(5):
+        # A fast job can end before the first loss, so each attempt loses its files sooner.
+        with _losing_shuffle_files(spark, 0.5 / 3**attempt):
             rows = job().toArrow()
         assert_same_rows(rows, expected)
         if _failed_tasks(spark) > failed_before:
