@@ -2,6 +2,9 @@
 
 A state's *outflow* is what it sends along an arc of one kind and of weight 1. A block sends another each outflow that
 it needs once, in an order that they have agreed on, so no keys travel with the values. Masses are lanes by states.
+
+An arc is held by the block of its target, which asks for the outflow. Only an arc into a *hub* is held by the block of
+its source, which sends the sum over all such arcs. So a hub's arcs lie spread over the blocks, and cost no extra step.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,8 +16,9 @@ import pyarrow as pa
 # The bits of a double after its leading one.
 ALL_BITS = 52
 
-# With more arcs from a block to one state, the block sends their sum. So the arcs into a hub stay spread over tasks.
-ARCS_WORTH_SUMMING = 16
+# An *address* has a state's block in its high bits and its 32-bit check below. The lowest bits can name a kind of arc.
+_KIND_BITS = 2
+_BLOCK_SHIFT = 32 + _KIND_BITS
 
 
 def rounded(values: np.ndarray, bits: int) -> np.ndarray:
@@ -45,6 +49,20 @@ def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[:, is_new], places
 
 
+def state_keys(blocks: np.ndarray, checks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """A table of two rows, with the address and the hash of each state."""
+    addresses = blocks.astype(np.int64) << _BLOCK_SHIFT | checks.astype(np.uint32).astype(np.int64) << _KIND_BITS
+    return np.stack([addresses, hashes])
+
+
+def _find(keys: np.ndarray, sought: np.ndarray) -> np.ndarray:
+    """The place of each of the ``sought`` keys among ``keys``, or -1."""
+    known, places = distinct_keys(np.hstack([keys, sought]))
+    states = np.full(known.shape[1], -1, np.int32)
+    states[places[: keys.shape[1]]] = np.arange(keys.shape[1])
+    return states[places[keys.shape[1] :]]
+
+
 def by_block(blocks: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each of the block numbers, with the positions at which it occurs."""
     order = blocks.argsort(kind="stable")
@@ -65,9 +83,8 @@ class Sums(NamedTuple):
     weights: np.ndarray
 
     @classmethod
-    def of(cls, entries: Sequence[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> "Sums":
-        """From stretches of entries, each given as places, terms and weights."""
-        places, terms, weights = (np.concatenate([np.zeros(0, np.int32), *(e[n] for e in entries)]) for n in range(3))
+    def of(cls, places: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> "Sums":
+        """From the place, term and weight of each entry."""
         order = places.argsort(kind="stable")
         places, terms, weights = places[order], terms[order], weights[order]
         starts, weighted = np.flatnonzero(np.diff(places, prepend=-1)), np.flatnonzero(weights != 1)
@@ -83,39 +100,45 @@ class Sums(NamedTuple):
         return sums
 
 
+def plan_following(
+    keys: np.ndarray, sources: np.ndarray, targets: np.ndarray, kinds: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, Sums]:
+    """For arcs into the states with ``keys``: the outflows to ask for, and what turns them into masses."""
+    states = _find(keys, targets)
+    wanted, values = distinct_keys(np.stack([sources[0] | kinds, sources[1]])[:, states >= 0])
+    return wanted, Sums.of(states[states >= 0], values, weights[states >= 0])
+
+
+def plan_summing(
+    keys: np.ndarray, sources: np.ndarray, targets: np.ndarray, kinds: np.ndarray, weights: np.ndarray, n_kinds: int
+) -> tuple[np.ndarray, Sums]:
+    """For arcs from the states with ``keys`` into hubs: those hubs, and what turns outflows into a sum for each."""
+    hubs, places = distinct_keys(targets)
+    return hubs, Sums.of(places, _find(keys, sources) * n_kinds + kinds, weights)
+
+
+def blocks_of(keys: np.ndarray) -> np.ndarray:
+    """The block that each key belongs to."""
+    return (keys[0] >> _BLOCK_SHIFT).astype(np.int32)
+
+
 def plan_sending(
-    outflows: np.ndarray, targets: np.ndarray, weights: np.ndarray, blocks: np.ndarray
-) -> tuple[list[np.ndarray], dict[int, list[np.ndarray]]]:
-    """From the arcs that leave a block: the plan for :func:`send`, and a notice for each block that they lead to.
+    keys: np.ndarray, asked: np.ndarray, receivers: np.ndarray, summing: Sums, n_kinds: int
+) -> list[np.ndarray]:
+    """The plan for :func:`send`. ``receivers`` has the block for each outflow that is ``asked`` for, then each sum."""
+    kinds = asked[0] % (1 << _KIND_BITS)
+    outflows = _find(keys, np.stack([asked[0] - kinds, asked[1]])) * n_kinds + kinds
+    values = np.r_[outflows, keys.shape[1] * n_kinds + summing.places].astype(np.int32)
+    blocks, counts = np.unique(receivers, return_counts=True)
+    return [blocks, np.r_[0, counts.cumsum()], values[receivers.argsort(kind="stable")], *summing]
 
-    A notice has the keys of the targets, and for each arc that the receiver follows its target, value and weight.
-    """
-    entries, ends, notices = [], [0], {}
-    for block, arcs in by_block(blocks):
-        keys, target = distinct_keys(targets[:, arcs])
-        is_summed = np.bincount(target)[target] > ARCS_WORTH_SUMMING
-        plain, summed = arcs[~is_summed], arcs[is_summed]
-        copied, value = np.unique(outflows[plain], return_inverse=True)
-        hubs, hub = np.unique(target[is_summed], return_inverse=True)
-        entries.append((ends[-1] + np.arange(len(copied)), copied, np.ones(len(copied))))
-        entries.append((ends[-1] + len(copied) + hub, outflows[summed], weights[summed]))
-        ends.append(ends[-1] + len(copied) + len(hubs))
-        values = np.r_[value, len(copied) + np.arange(len(hubs))].astype(np.int32)
-        notices[block] = [keys, np.r_[target[~is_summed], hubs], values, np.r_[weights[plain], np.ones(len(hubs))]]
-    return [np.array(list(notices), np.int32), np.array(ends), *Sums.of(entries)], notices
-
-
-def plan_receiving(keys: np.ndarray, notices: Sequence[Sequence[np.ndarray]]) -> Sums:
-    """What turns the values that a block receives, sender by sender, into the masses of the states with ``keys``."""
-    known, places = distinct_keys(np.hstack([keys, *(notice[0] for notice in notices)]))
-    states = np.full(known.shape[1], -1, np.int32)
-    states[places[: keys.shape[1]]] = np.arange(keys.shape[1])
-    entries, n_keys, n_values = [], keys.shape[1], 0
-    for named, target, value, weights in notices:
-        state = states[places[n_keys + target]]
-        entries.append((state[state >= 0], n_values + value[state >= 0], weights[state >= 0]))
-        n_keys, n_values = n_keys + named.shape[1], n_values + value.max() + 1
-    return Sums.of(entries)
+
+def plan_receiving(keys: np.ndarray, hubs: np.ndarray, senders: np.ndarray, following: Sums) -> list[np.ndarray]:
+    """The plan for :func:`receive`. ``senders`` has the block of each wanted outflow, then of each sum for ``hubs``."""
+    arrivals, n_wanted = np.empty(len(senders), np.int32), len(senders) - hubs.shape[1]
+    arrivals[senders.argsort(kind="stable")] = np.arange(len(senders))
+    collecting = Sums.of(_find(keys, hubs), arrivals[n_wanted:], np.ones(hubs.shape[1]))
+    return [*following._replace(terms=arrivals[following.terms]), *collecting]
 
 
 def send(plan: Sequence[np.ndarray], masses: np.ndarray, rates: np.ndarray, bits: int) -> dict[int, bytes]:
@@ -123,11 +146,14 @@ def send(plan: Sequence[np.ndarray], masses: np.ndarray, rates: np.ndarray, bits
 
     Outflows are rounded and sums are not, so states that are alike get the same mass, whichever blocks they lie in.
     """
-    blocks, ends, *sums = plan
-    values = Sums(*sums).times(rounded(masses[..., None] * rates, bits).reshape(len(masses), -1), ends[-1])
-    return {block: squeeze(values[:, start:end]) for block, start, end in zip(blocks.tolist(), ends, ends[1:])}
+    (blocks, ends, chosen), summing = plan[:3], Sums(*plan[3:])
+    outflows = rounded(masses[..., None] * rates, bits).reshape(len(masses), -1)
+    values = np.hstack([outflows, summing.times(outflows, len(summing.places))])
+    stretches = zip(blocks.tolist(), ends, ends[1:])
+    return {block: squeeze(values.take(chosen[start:end], axis=1)) for block, start, end in stretches}
 
 
 def receive(plan: Sequence[np.ndarray], sent: Sequence[bytes], shape: tuple[int, int]) -> np.ndarray:
     """The masses that arrive in a block, from what was sent to it in the order of the senders."""
-    return Sums(*plan).times(np.hstack([np.zeros((shape[0], 0)), *map(unsqueeze, sent)]), shape[1])
+    values, n_parts = np.hstack([np.zeros((shape[0], 0)), *map(unsqueeze, sent)]), len(Sums._fields)
+    return Sums(*plan[:n_parts]).times(values, shape[1]) + Sums(*plan[n_parts:]).times(values, shape[1])

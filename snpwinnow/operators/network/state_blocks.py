@@ -3,6 +3,9 @@
 A step joins each block to its *inbox*, the packed values that the blocks sent it, and makes the next ones. The blocks
 never move. Between rounds the masses are a row per state, known by its ``block`` and its ``place`` there.
 
+The blocks are set up in two exchanges. States and arcs reach them in compressed *bundles*, and the blocks then tell
+each other in *notices* which outflows they want and which hubs they sum for.
+
 The first step of a round finds the *residual*, how far one step moves the masses, at full precision. The other steps
 only work out the correction that follows from it. That needs few digits, as the next round makes up for the rest.
 """
@@ -17,16 +20,23 @@ from pyspark.sql import functions as F
 
 from snpwinnow.kernels import walk
 from snpwinnow.kernels.design import Row
-from snpwinnow.operators.blockwise import map_blocks, pack, pack_all, unpack, unpack_all
+from snpwinnow.kernels.walk import Sums
+from snpwinnow.operators.blockwise import flat_map_blocks, map_blocks, pack, pack_all, unpack, unpack_all
 from snpwinnow.operators.network.transitions import ARC_KINDS
+from snpwinnow.scratch import store
+from snpwinnow.session import loop_session
 
 Batches = Iterator[pa.RecordBatch]
 
 # What a block knows of its own states, apart from their names.
-_OWN = ["keys", "details", "first_masses", "restarts", "rates", "sending"]
+_OWN = ["keys", "details", "first_masses", "restarts", "rates"]
 _OWN_SCHEMA = ", ".join(["nodes array<string>", *(f"{name} binary" for name in _OWN)])
+_NOTICE_SCHEMA = f"block int, sender int, notice binary, following binary, summing binary, {_OWN_SCHEMA}"
 _MESSAGE_SCHEMA = "block int, sender int, sent binary, kept binary"
 
+# A task gathers about this many bytes of rows before it cuts them into a bundle for each block.
+_BYTES_PER_BUNDLING = 32 << 20
+
 
 def _table(rows: pa.Table | pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
     return np.stack([rows[name].to_numpy() for name in names])
@@ -36,31 +46,76 @@ def _per_state(states: pa.Table, name: str) -> np.ndarray:
     return states[name].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(states), -1)
 
 
-def _announce(batches: Batches, n_blocks: int) -> Batches:
-    """Number the states of a partition, and tell each block which arcs lead to it."""
-    if not (batches := list(batches)):
+def _piles(batches: Batches) -> Iterator[pa.RecordBatch]:
+    pile, size = [], 0
+    for batch in batches:
+        pile.append(batch)
+        size += batch.nbytes
+        if size >= _BYTES_PER_BUNDLING:
+            yield pa.concat_batches(pile)
+            pile, size = [], 0
+    if pile:
+        yield pa.concat_batches(pile)
+
+
+def _bundle(batches: Batches, name: str, order: str) -> Batches:
+    """Rows as a compressed table for each ``block``. Sorting by ``order`` brings repeated keys together."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for pile in _piles(batches):
+        for block, rows in walk.by_block(pile["block"].to_numpy()):
+            with pa.ipc.new_stream(sink := pa.BufferOutputStream(), pile.schema, options=options) as writer:
+                writer.write_batch(pile.take(rows).sort_by(order))
+            yield pa.record_batch({"block": pa.array([block], pa.int32()), name: [sink.getvalue().to_pybytes()]})
+
+
+def _bundled(rows: DataFrame, name: str, order: str) -> DataFrame:
+    return rows.mapInArrow(partial(_bundle, name=name, order=order), f"block int, {name} binary")
+
+
+def _unbundled(row: Row, name: str) -> Iterator[pa.Table]:
+    bundles = (message[name] for message in row["inbox"] if message[name].is_valid)
+    return (pa.ipc.open_stream(bundle.as_py()).read_all() for bundle in bundles)
+
+
+def _keys(rows: pa.Table, n_blocks: int, end: str = "") -> np.ndarray:
+    checks, hashes = (rows[f"{end}{name}"].to_numpy() for name in ("check", "key"))
+    return walk.state_keys(checks % n_blocks, checks, hashes)
+
+
+def _arcs(row: Row, n_blocks: int, into_hub: bool) -> list[np.ndarray]:
+    """The sources, targets, kinds and weights of a block's arcs into hubs, or of its other ones."""
+    parts = [(np.zeros((2, 0), np.int64), np.zeros((2, 0), np.int64), np.zeros(0, np.int8), np.zeros(0))]
+    for bundle in _unbundled(row, "arcs"):
+        arcs = bundle.filter(bundle["into_hub"].to_numpy() == into_hub)
+        ends = (_keys(arcs, n_blocks, end) for end in ("src_", "dst_"))
+        parts.append((*ends, arcs["kind_no"].to_numpy(), arcs["weight"].to_numpy()))
+    return [np.hstack(stretches) for stretches in zip(*parts)]
+
+
+def _announce(row: Row, n_blocks: int) -> Iterator[dict]:
+    """Number the states of a block, and send a notice to each block that its arcs have to do with."""
+    if not (bundles := list(_unbundled(row, "states"))):
         return
-    states = pa.Table.from_batches(batches).sort_by([("key", "ascending"), ("check", "ascending")])
-    sender, listed = states["block"][0].as_py(), states["arcs"].combine_chunks()
-    arcs, n_arcs = pa.RecordBatch.from_struct_array(listed.flatten()), listed.value_lengths().to_numpy()
-    outflows = np.repeat(np.arange(len(states)) * len(ARC_KINDS), n_arcs) + arcs["kind_no"].to_numpy()
-    keys, targets = (_table(rows, ["key", "check"]) for rows in (states, arcs))
-    sending, notices = walk.plan_sending(outflows, targets, arcs["weight"].to_numpy(), targets[1] % n_blocks)
+    states = pa.concat_tables(bundles).sort_by([("check", "ascending"), ("key", "ascending")])
+    sender, keys = row["block"].as_py(), _keys(states, n_blocks)
+    wanted, following = walk.plan_following(keys, *_arcs(row, n_blocks, into_hub=False))
+    hubs, summing = walk.plan_summing(keys, *_arcs(row, n_blocks, into_hub=True), len(ARC_KINDS))
     clashes = np.r_[False, (keys[:, 1:] == keys[:, :-1]).all(axis=0)]
     own = {
-        "nodes": states["node"].combine_chunks(),
+        "following": pack_all([walk.blocks_of(wanted), *following]),
+        "summing": pack_all([walk.blocks_of(hubs), *summing]),
+        "nodes": states["node"].to_pylist(),
         "keys": pack(keys),
-        "details": pack_all([states["layer"].to_numpy(), n_arcs.clip(1), clashes, *_per_state(states, "started").T]),
+        "details": pack_all([*_table(states, ["layer", "degree"]), clashes, *_per_state(states, "started").T]),
         "first_masses": pack(_per_state(states, "first_masses").T),
         "restarts": pack(_per_state(states, "restarts").T),
         "rates": pack(_per_state(states, "rates").reshape(len(states), -1, len(ARC_KINDS)).swapaxes(0, 1).copy()),
-        "sending": pack_all(sending),
     }
-    types = {"block": pa.int32(), "sender": pa.int32(), "notice": pa.binary(), "nodes": pa.list_(pa.string())}
-    schema = pa.schema(types | dict.fromkeys(_OWN, pa.binary()))
-    for block in {sender, *notices}:
-        message = {"block": block, "sender": sender, "notice": pack_all(notices[block]) if block in notices else None}
-        yield pa.RecordBatch.from_pylist([message | (own if block == sender else {})], schema)
+    dealt = [np.hsplit(named, walk.blocks_of(named).searchsorted(np.arange(1, n_blocks))) for named in (wanted, hubs)]
+    for block, notice in enumerate(zip(*dealt)):
+        if block == sender or any(named.size for named in notice):
+            kept = {name: [value if block == sender else None] for name, value in own.items()}
+            yield {"block": [block], "sender": [sender], "notice": [pack_all(notice)], **kept}
 
 
 def _inbox(row: Row) -> list[pa.StructScalar]:
@@ -70,9 +125,16 @@ def _inbox(row: Row) -> list[pa.StructScalar]:
 def _assemble(row: Row) -> dict:
     inbox = _inbox(row)
     (own,) = (message for message in inbox if message["keys"].is_valid)
-    notices = [unpack_all(message["notice"]) for message in inbox if message["notice"].is_valid]
-    receiving = pack_all(walk.plan_receiving(unpack(own["keys"]), notices))
-    return {"receiving": [receiving], **{name: pa.repeat(own[name], 1) for name in ["nodes", *_OWN]}}
+    keys, partners = unpack(own["keys"]), [message["sender"].as_py() for message in inbox]
+    asked, hubs = zip(*(unpack_all(message["notice"]) for message in inbox))
+    (wanted_from, *following), (summed_for, *summing) = unpack_all(own["following"]), unpack_all(own["summing"])
+    asked_by, summed_by = (np.repeat(partners, [named.shape[1] for named in lists]) for lists in (asked, hubs))
+    receivers, senders = np.r_[asked_by, summed_for], np.r_[wanted_from, summed_by]
+    return {
+        "sending": [pack_all(walk.plan_sending(keys, np.hstack(asked), receivers, Sums(*summing), len(ARC_KINDS)))],
+        "receiving": [pack_all(walk.plan_receiving(keys, np.hstack(hubs), senders, Sums(*following)))],
+        **{name: pa.repeat(own[name], 1) for name in ["nodes", *_OWN]},
+    }
 
 
 def _pack_columns(batches: Batches) -> Batches:
@@ -137,19 +199,24 @@ def _finish(row: Row, names: Sequence[str]) -> dict:
 
 
 class StateBlocks:
-    """Blocks of states with ``key, check, node, layer, arcs`` and, by lane, ``started, first_masses, restarts, rates``.
+    """Blocks of states and of the arcs between them. The caller caches ``rows`` for as long as it takes steps.
 
-    A state's ``check`` chooses its block. The caller caches ``rows`` for as long as it takes steps.
+    A state has ``key, check, node, layer, degree`` and, by lane, ``started, first_masses, restarts, rates``. Its
+    ``check`` chooses its block. An arc has ``src_key, src_check, dst_key, dst_check, kind_no, weight, into_hub``.
     """
 
-    def __init__(self, states: DataFrame, n_blocks: int, n_lanes: int):
+    def __init__(self, states: DataFrame, arcs: DataFrame, n_blocks: int, n_lanes: int):
         self._n_blocks, self._lanes = n_blocks, range(n_lanes)
-        dealt = self._dealt(states.selectExpr("*", f"int(pmod(check, {n_blocks})) AS block"))
-        schema = f"block int, sender int, notice binary, {_OWN_SCHEMA}"
-        notices = self._gathered(dealt.mapInArrow(partial(_announce, n_blocks=n_blocks), schema), "inbox")
-        inhabited = notices.where("array_contains(inbox.sender, block)")
-        blocks = map_blocks(inhabited, ["block"], _assemble, f"receiving binary, {_OWN_SCHEMA}")
-        self.rows = self._dealt(blocks.drop("keys"))
+        states = states.selectExpr("*", f"int(pmod(check, {n_blocks})) AS block")
+        arcs = arcs.selectExpr("*", f"int(pmod(if(into_hub, src_check, dst_check), {n_blocks})) AS block")
+        states, arcs = _bundled(states, "states", "check"), _bundled(arcs, "arcs", "src_check")
+        self.session = loop_session(states.sparkSession, n_blocks)
+        bundles = self._gathered(states.unionByName(arcs, allowMissingColumns=True), "inbox")
+        notices = flat_map_blocks(bundles, [], partial(_announce, n_blocks=n_blocks), _NOTICE_SCHEMA)
+        schema = f"sending binary, receiving binary, {_OWN_SCHEMA}"
+        blocks = map_blocks(self._gathered(notices, "inbox"), ["block"], _assemble, schema)
+        blocks = store(blocks.drop("keys")).read(self.session)
+        self.rows = self._dealt(blocks)
 
     def take_steps(self, start: DataFrame | None, bits: Sequence[int]) -> DataFrame:
         """A round from the first masses, or from ``block, place, mass_<lane>`` and other doubles, which are kept.

@@ -37,3 +37,20 @@ def test_walks_shuffle_a_few_bytes_per_state_and_block_and_stay_exact(spark, mon
         exact = np.linalg.solve(np.eye(size) - (1 - r) * adjacency / adjacency.sum(axis=0), r * np.eye(size)[7])
         np.testing.assert_allclose(found, exact, rtol=1e-9, atol=0)
     assert 0 < n_bytes / (walk.n_steps - n_before) < 8 * size * n_blocks * len(chances)
+
+
+def test_hubs_cost_no_extra_steps(spark, tight):
+    size, r = 100, 0.7
+    ends = np.array([(other, n) for n in range(1, size) for other in (0, 1, n - 1) if other != n])
+    edges = frame(spark, "network_edges", [("only", f"g{a:04d}", f"g{b:04d}") for a, b in ends])
+    graph = WalkGraph.of(Network(edges, frame(spark, "gene_diseases", []), ["only"]))
+    starts = frame(spark, "run_id bigint, kind string, node string", [(0, "gene", "g0007")])
+    with Walk(graph, starts, {0: WalkParameters(r=r, tau=[1])}) as walk:
+        walk.advance(TOLERANCE)
+        scores = [score for _, score in rows_of(walk.scores(), "node", "score")]
+
+    adjacency = np.zeros((size, size))
+    adjacency[ends[:, 0], ends[:, 1]] = adjacency[ends[:, 1], ends[:, 0]] = 1
+    exact = np.linalg.solve(np.eye(size) - (1 - r) * adjacency / adjacency.sum(axis=0), r * np.eye(size)[7])
+    np.testing.assert_allclose(scores, exact, rtol=1e-9, atol=0)
+    assert walk.n_steps <= np.ceil(np.log(TOLERANCE / 2) / np.log(1 - r))
