@@ -13,7 +13,7 @@ from snpwinnow.plans.variant_filter import filter_genotypes_to_matrix
 from snpwinnow.scratch import scratch_path, scratch_scope
 from snpwinnow.session import overridden
 from snpwinnow.sources import annotation_files, genotype_files, matrix_files
-from snpwinnow.sources.text import FileNames, read_files
+from snpwinnow.sources.text import FileNames, TextFiles, read_files
 from tests.recovery import assert_survives_losses
 from tests.support import lines_of, lines_of_parts, rows_of
 
@@ -130,3 +130,11 @@ def test_a_folder_check_reports_all_problems_at_once(spark, tmp_path, small_spli
 def test_the_check_job_finds_nothing_in_a_sound_folder(spark, tmp_path):
     main(["check", "--genotypes", _folder(tmp_path), "--output", str(tmp_path / "report")])
     assert lines_of_parts(tmp_path / "report") == ["shard\tfile_name\tline_number\tproblem\tn_fields"]
+
+
+def test_sound_shard_files_are_not_read_again_to_count_their_lines(spark, tmp_path, monkeypatch):
+    numbered, counted = TextFiles.numbered, []
+    monkeypatch.setattr(TextFiles, "numbered", lambda files: counted.extend(files.roots) or numbered(files))
+    filter_genotypes_to_matrix(spark, _folder(tmp_path), "out")
+    assert [Path(root).name for root in counted] == ["selectedGenes.txt"]
+    assert lines_of(tmp_path / "out.epiq") == ["headerLine\ts1\ts2", "rs1\t0\t1"]
