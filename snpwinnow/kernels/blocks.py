@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from snpwinnow.kernels.linkage import Pairs, Tile, classify, d_prime_bounds
+from snpwinnow.kernels.linkage import Pairs, Tile, classify_counts
 
 # A strong pair is evidence of 1 and a recombinant one of -19, so a sum of at least 0 means at least 95% strong.
 STRONG_PAIRS_PER_RECOMBINANT = 19
@@ -52,7 +52,7 @@ def _findings(
 def examine(tile: Tile, nearby: Pairs) -> pa.Table:
     """The findings of a tile. One that is a whole window is settled at once; a part of one reports its pairs."""
     first, last, counts = nearby
-    strong, recombinant = classify(d_prime_bounds(counts))
+    strong, recombinant = classify_counts(counts)
     evidence = strong - STRONG_PAIRS_PER_RECOMBINANT * recombinant
     owned = np.flatnonzero(tile.variants["pos"].to_numpy() < tile.end)
     singles = _findings("variant", tile.variants, owned, owned)

@@ -14,6 +14,9 @@ LEAST_HAPLOTYPE_FREQUENCY = 1e-10
 _DOSAGES = np.arange(3)
 _D_PRIME_GRID = np.arange(101) / 100
 
+# A first look at a pair takes points of the grid that lie this far apart.
+_PROBE_SPACING = 12
+
 # How many of the haplotypes minor-minor, minor-major, major-minor and major-major each of the nine genotypes
 # 00, 01, ... 22 is known to hold. The last row marks the double heterozygote, whose phase is unknown.
 _HAPLOTYPES_BY_GENOTYPE = np.array(
@@ -105,8 +108,8 @@ def r_squared(counts: np.ndarray) -> pa.Array:
     return pa.array(covariance**2 / np.maximum(variances, 1), mask=variances == 0)
 
 
-def d_prime_bounds(counts: np.ndarray) -> np.ndarray:
-    """The lower and upper confidence bound on D' per pair; -1 where a variant has one allele only."""
+def _haplotypes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs whose D' is defined, with their observed haplotypes, the chances of those if unlinked, and D at 1."""
     n, x, y = _moment(counts, 0, 0), _moment(counts, 1, 0), _moment(counts, 0, 1)
     defined = np.flatnonzero((0 < x) & (x < 2 * n) & (0 < y) & (y < 2 * n))
     p, q = x[defined] / (2 * n[defined]), y[defined] / (2 * n[defined])
@@ -114,7 +117,12 @@ def d_prime_bounds(counts: np.ndarray) -> np.ndarray:
     coupled = (n * _moment(counts, 1, 1) >= x * y)[defined]
     greatest_d = np.where(coupled, unlinked[1:3].min(axis=0), -unlinked[::3].min(axis=0))
     observed = (_HAPLOTYPES_BY_GENOTYPE @ counts[defined].reshape(-1, 9).T).astype(float)
+    return defined, observed, unlinked, greatest_d
+
 
+def d_prime_bounds(counts: np.ndarray) -> np.ndarray:
+    """The lower and upper confidence bound on D' per pair; -1 where a variant has one allele only."""
+    defined, observed, unlinked, greatest_d = _haplotypes(counts)
     bounds = np.full((2, len(counts)), -1, np.int32)
     for part in _slices(len(defined), len(_D_PRIME_GRID)):
         cumulative = _likelihoods(observed[:, part], unlinked[:, part], greatest_d[part]).cumsum(axis=1)
@@ -123,15 +131,19 @@ def d_prime_bounds(counts: np.ndarray) -> np.ndarray:
     return bounds
 
 
-def _likelihoods(observed: np.ndarray, unlinked: np.ndarray, greatest_d: np.ndarray) -> np.ndarray:
-    """The likelihood of each pair's observed haplotypes along the D' grid, relative to its greatest value."""
-    d = greatest_d[:, None] * _D_PRIME_GRID
+def _log_chances(unlinked: np.ndarray, d: np.ndarray) -> np.ndarray:
+    """The log chance of the four haplotypes and of the double heterozygote, at each value of ``d``."""
     chances = np.empty((5, *d.shape))
-    np.add(unlinked[::3, :, None], d, out=chances[:4:3])
-    np.subtract(unlinked[1:3, :, None], d, out=chances[1:3])
+    np.add(unlinked[::3], d, out=chances[:4:3])
+    np.subtract(unlinked[1:3], d, out=chances[1:3])
     np.maximum(chances[:4], LEAST_HAPLOTYPE_FREQUENCY, out=chances[:4])
     np.add(chances[0] * chances[3], chances[1] * chances[2], out=chances[4])
-    log = np.einsum("hp,hpd->pd", observed, np.log(chances, out=chances))
+    return np.log(chances, out=chances)
+
+
+def _likelihoods(observed: np.ndarray, unlinked: np.ndarray, greatest_d: np.ndarray) -> np.ndarray:
+    """The likelihood of each pair's observed haplotypes along the D' grid, relative to its greatest value."""
+    log = np.einsum("hp,hpd->pd", observed, _log_chances(unlinked[..., None], greatest_d[:, None] * _D_PRIME_GRID))
     return np.exp(log - log.max(axis=1, keepdims=True))
 
 
@@ -139,3 +151,29 @@ def classify(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which pairs are strongly linked, and which show recombination. The others are uninformative."""
     low, high = bounds
     return (low >= STRONG_LOW) & (high >= STRONG_HIGH), (0 <= high) & (high < RECOMBINANT_HIGH)
+
+
+def _surely_recombinant(counts: np.ndarray) -> np.ndarray:
+    """Which pairs a few points of the D' grid prove to be recombinant.
+
+    Each chance is convex in D', so the larger of its values at the two ends bounds it over the top of the grid. If even
+    that leaves the top too little beside a few lower points alone, the upper confidence bound lies below the top.
+    """
+    defined, observed, unlinked, greatest_d = _haplotypes(counts)
+    lower, top = _D_PRIME_GRID[:RECOMBINANT_HIGH:_PROBE_SPACING], _D_PRIME_GRID[RECOMBINANT_HIGH:]
+    points, proven = np.r_[lower, top[0], top[-1]], np.zeros(len(counts), bool)
+    for part in _slices(len(defined), len(points)):
+        logs = _log_chances(unlinked[:, None, part], points[:, None] * greatest_d[part]) * observed[:, None, part]
+        below, most = logs[:, :-2].sum(axis=0), logs[:, -2:].max(axis=1).sum(axis=0)
+        peak = np.maximum(below.max(axis=0), most)
+        allowed = (1 - CONFIDENCE_LEVELS[1]) * np.exp(below - peak).sum(axis=0)
+        proven[defined[part]] = len(top) * np.exp(most - peak) <= allowed
+    return proven
+
+
+def classify_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`classify` of the :func:`d_prime_bounds`, which are worked out only where the class hangs on them."""
+    strong, recombinant = np.zeros(len(counts), bool), _surely_recombinant(counts)
+    undecided = np.flatnonzero(~recombinant)
+    strong[undecided], recombinant[undecided] = classify(d_prime_bounds(counts[undecided]))
+    return strong, recombinant

@@ -5,10 +5,12 @@ from collections import defaultdict
 from itertools import combinations, groupby
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from snpwinnow.kernels import blocks as kernel
+from snpwinnow.kernels import linkage as ld
 from snpwinnow.operators.genotypes import linkage
 from snpwinnow.operators.genotypes.blocks import haplotype_blocks
 from snpwinnow.operators.genotypes.linkage import PairRules, pair_counts, pairwise_ld
@@ -106,3 +108,27 @@ def test_decay_quantiles_are_within_their_rank_error(spark, data_dir):
         for share, estimate in zip((0.5, 0.9), quantiles):
             low, high = max(1, math.floor((share - 0.01) * n)), min(n, math.ceil((share + 0.01) * n))
             assert values[low - 1] - 1e-12 <= estimate <= values[high - 1] + 1e-12
+
+
+def _random_counts(n_pairs: int, n_samples: int, most_linkage: float) -> np.ndarray:
+    """Joint genotypes of pairs whose second variant copies the first on some share of the haplotypes."""
+    random, shape = np.random.default_rng(1), (n_pairs, n_samples, 2)
+    first, other = (random.random(shape) < random.uniform(0.05, 0.95, (n_pairs, 1, 1)) for _ in range(2))
+    second = np.where(random.random(shape) < random.uniform(0, most_linkage, (n_pairs, 1, 1)), first, other)
+    return np.eye(9, dtype=np.int64)[3 * first.sum(axis=2) + second.sum(axis=2)].sum(axis=1).reshape(-1, 3, 3)
+
+
+@pytest.mark.parametrize("n_samples", [2, 20, 150, 1000])
+def test_pairs_get_the_class_of_their_confidence_bounds(n_samples):
+    counts = _random_counts(2000, n_samples, most_linkage=1)
+    np.testing.assert_array_equal(ld.classify_counts(counts), ld.classify(ld.d_prime_bounds(counts)))
+
+
+def test_most_unlinked_pairs_are_classed_without_their_whole_likelihood(monkeypatch):
+    variants = pa.table({"variant_id": [f"v{n:02d}" for n in range(40)], "pos": range(1, 41), "chunk": [0] * 40})
+    tile, likelihoods, sizes = ld.Tile(variants, 0, 1000, 100, True, True), ld._likelihoods, []
+    first, last = tile.pair_ends(owned_only=False)
+    monkeypatch.setattr(ld, "_likelihoods", lambda *terms: sizes.append(len(terms[-1])) or likelihoods(*terms))
+    findings = kernel.examine(tile, ld.Pairs(first, last, _random_counts(len(first), N_SAMPLES, most_linkage=0)))
+    assert "block" not in findings["kind"].to_pylist()
+    assert sum(sizes) < len(first) / 4
