@@ -21,12 +21,26 @@ _KIND_BITS = 2
 _BLOCK_SHIFT = 32 + _KIND_BITS
 
 
-def rounded(values: np.ndarray, bits: int) -> np.ndarray:
+def rounded(values: np.ndarray, bits: int | np.ndarray) -> np.ndarray:
     """Doubles with only ``bits`` bits after the leading one. None changes by over ``2 ** -(bits + 1)`` of itself."""
     dropped = ALL_BITS - bits
     return ((values.view(np.uint64) + (1 << dropped >> 1)) >> dropped << dropped).view(float)
 
 
+class Precision(NamedTuple):
+    """How far rounding may change a value: by ``error`` at most, and by no more than a ``share`` of itself."""
+
+    error: float
+    share: float
+
+    def round(self, values: np.ndarray) -> np.ndarray:
+        """The values with no more bits than they need. The smaller ones, which are most, need the fewest."""
+        if not self.error or not self.share:
+            return values
+        bits = np.maximum(np.frexp(values)[1] - np.frexp(2 * self.error)[1], -np.frexp(self.share)[1])
+        return rounded(values, bits.clip(0, ALL_BITS).astype(np.uint64))
+
+
 def squeeze(values: np.ndarray) -> bytes:
     """Compress a table of doubles without loss. Bytes of equal rank lie together, so rounded ones take little room."""
     planes = np.ascontiguousarray(values).reshape(-1).view(np.uint8).reshape(-1, 8).T.ravel()
@@ -141,13 +155,13 @@ def plan_receiving(keys: np.ndarray, hubs: np.ndarray, senders: np.ndarray, foll
     return [*following._replace(terms=arrivals[following.terms]), *collecting]
 
 
-def send(plan: Sequence[np.ndarray], masses: np.ndarray, rates: np.ndarray, bits: int) -> dict[int, bytes]:
-    """The values for each receiving block. ``rates`` is lanes by states by kinds of arcs.
+def send(plan: Sequence[np.ndarray], outflows: np.ndarray) -> dict[int, bytes]:
+    """The values for each receiving block. ``outflows`` is lanes by states by kinds of arcs.
 
-    Outflows are rounded and sums are not, so states that are alike get the same mass, whichever blocks they lie in.
+    Sums are not rounded, so states that are alike get the same mass, whichever blocks they lie in.
     """
     (blocks, ends, chosen), summing = plan[:3], Sums(*plan[3:])
-    outflows = rounded(masses[..., None] * rates, bits).reshape(len(masses), -1)
+    outflows = outflows.reshape(len(outflows), -1)
     values = np.hstack([outflows, summing.times(outflows, len(summing.places))])
     stretches = zip(blocks.tolist(), ends, ends[1:])
     return {block: squeeze(values.take(chosen[start:end], axis=1)) for block, start, end in stretches}

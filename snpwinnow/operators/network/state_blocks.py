@@ -8,6 +8,9 @@ each other in *notices* which outflows they want and which hubs they sum for.
 
 The first step of a round finds the *residual*, how far one step moves the masses, at full precision. The other steps
 only work out the correction that follows from it. That needs few digits, as the next round makes up for the rest.
+
+The more blocks there are, the more of them ask for each outflow. So a block keeps the sum of what it has received, and
+is only sent how each rounded outflow has changed since the last step, which takes a few bits.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from snpwinnow.kernels import walk
 from snpwinnow.kernels.design import Row
-from snpwinnow.kernels.walk import Sums
+from snpwinnow.kernels.walk import Precision, Sums
 from snpwinnow.operators.blockwise import flat_map_blocks, map_blocks, pack, pack_all, unpack, unpack_all
 from snpwinnow.operators.network.transitions import ARC_KINDS
 from snpwinnow.scratch import store
@@ -174,19 +177,18 @@ def _opened(row: Row) -> tuple[list[bytes], np.ndarray]:
 def _begin(row: Row) -> dict:
     restarts = unpack(row["restarts"])
     masses = _columns(row)[: len(restarts)]
-    sent = walk.send(unpack_all(row["sending"]), masses, unpack(row["rates"]), walk.ALL_BITS)
+    sent = walk.send(unpack_all(row["sending"]), masses[..., None] * unpack(row["rates"]))
     return _messages(row, sent, restarts - masses)
 
 
-def _go_on(row: Row, steps: Sequence[int], bits: Sequence[int]) -> dict:
+def _go_on(row: Row, steps: Sequence[int], precisions: Sequence[Precision]) -> dict:
     """Take one of the later steps of a round, or several if the block is the only one."""
     (arrived, kept), rates = _opened(row), unpack(row["rates"])
     sending, receiving = unpack_all(row["sending"]), unpack_all(row["receiving"])
     for step in steps:
-        correction = kept + walk.receive(receiving, arrived, kept.shape)
-        if step == 1:
-            kept = walk.rounded(correction, bits[0])
-        sent = walk.send(sending, correction, rates, bits[step])
+        sent_so_far = precisions[step - 1].round(kept[..., None] * rates) if step > 1 else 0
+        kept = precisions[0].round(kept + walk.receive(receiving, arrived, kept.shape))
+        sent = walk.send(sending, precisions[step].round(kept[..., None] * rates) - sent_so_far)
         arrived = list(sent.values())
     return _messages(row, sent, kept)
 
@@ -218,10 +220,10 @@ class StateBlocks:
         blocks = store(blocks.drop("keys")).read(self.session)
         self.rows = self._dealt(blocks)
 
-    def take_steps(self, start: DataFrame | None, bits: Sequence[int]) -> DataFrame:
+    def take_steps(self, start: DataFrame | None, precisions: Sequence[Precision]) -> DataFrame:
         """A round from the first masses, or from ``block, place, mass_<lane>`` and other doubles, which are kept.
 
-        There is a step per entry of ``bits``: the precision of the residual, and then of what each later step sends.
+        There is a step per entry of ``precisions``: that of the correction, and then of each later step's outflows.
         Adds ``node, layer, degree``, whether the key ``clashes``, and ``started_<lane>`` and ``before_<lane>``.
         """
         masses, before = ([f"{name}_{lane}" for lane in self._lanes] for name in ("mass", "before"))
@@ -232,9 +234,9 @@ class StateBlocks:
             numbers = start.select("block", "place", *masses, *carried)
             started = self._joined(self.rows, numbers.mapInArrow(_pack_columns, "block int, stretch binary"), "start")
         sent = map_blocks(started.select("block", "start", "restarts", "rates", "sending"), [], _begin, _MESSAGE_SCHEMA)
-        blocks, later = self.rows.select("block", "rates", "sending", "receiving"), range(1, len(bits))
+        blocks, later = self.rows.select("block", "rates", "sending", "receiving"), range(1, len(precisions))
         for steps in [later] if self._n_blocks == 1 else zip(later):
-            step = partial(_go_on, steps=steps, bits=bits)
+            step = partial(_go_on, steps=steps, precisions=precisions)
             sent = map_blocks(self._joined(blocks, sent, "inbox"), [], step, _MESSAGE_SCHEMA)
         types = {"place": "int", "node": "string", "layer": "int", "degree": "int", "clashes": "boolean"}
         types |= {f"started_{lane}": "boolean" for lane in self._lanes}

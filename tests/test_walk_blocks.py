@@ -3,10 +3,10 @@
 import numpy as np
 import pytest
 
-from snpwinnow.kernels.walk import ALL_BITS, rounded, squeeze, unsqueeze
+from snpwinnow.kernels.walk import ALL_BITS, Precision, rounded, squeeze, unsqueeze
 from snpwinnow.operators.network.graph import Network
 from snpwinnow.operators.network.transitions import WalkParameters
-from snpwinnow.operators.network.walk import TOLERANCE, Walk, WalkGraph
+from snpwinnow.operators.network.walk import STEPS_PER_CHECKPOINT, TOLERANCE, Walk, WalkGraph
 from tests.support import frame, rows_of
 from tests.traffic import shuffled
 
@@ -17,6 +17,12 @@ def test_values_of_any_size_keep_their_relative_precision(bits):
     np.testing.assert_allclose(unsqueeze(squeeze(rounded(values, bits))), values, rtol=2.0 ** -(bits + 1), atol=0)
 
 
+@pytest.mark.parametrize("precision", [Precision(3e-9, 0.06), Precision(1e-200, 1e-6), Precision(0, 0)])
+def test_rounding_keeps_within_both_its_error_and_its_share(precision):
+    values = np.random.default_rng(1).normal(size=(50, 300)) * 10.0 ** -np.arange(300) * (np.arange(300) % 7 > 0)
+    assert (abs(precision.round(values) - values) <= np.minimum(precision.error, precision.share * abs(values))).all()
+
+
 def test_walks_shuffle_a_few_bytes_per_state_and_block_and_stay_exact(spark, monkeypatch):
     size, n_blocks, chances = 1500, 3, (0.7, 0.8)
     ends = np.random.default_rng(1).integers(size, size=(size * 10, 2))
@@ -54,3 +60,28 @@ def test_hubs_cost_no_extra_steps(spark, tight):
     exact = np.linalg.solve(np.eye(size) - (1 - r) * adjacency / adjacency.sum(axis=0), r * np.eye(size)[7])
     np.testing.assert_allclose(scores, exact, rtol=1e-9, atol=0)
     assert walk.n_steps <= np.ceil(np.log(TOLERANCE / 2) / np.log(1 - r))
+
+
+def test_each_further_block_adds_under_two_bytes_per_state_and_step(spark, monkeypatch):
+    size, r, n_bytes = 4000, 0.7, {}
+    ends = np.random.default_rng(2).integers(size, size=(size * 15, 2))
+    edges = frame(spark, "network_edges", [("only", f"g{a:04d}", f"g{b:04d}") for a, b in ends])
+    graph = WalkGraph.of(Network(edges, frame(spark, "gene_diseases", []), ["only"]))
+    starts = frame(spark, "run_id bigint, kind string, node string", [(0, "gene", "g0007")])
+
+    arcs = np.unique(np.r_[ends, ends[:, ::-1]], axis=0)
+    sources, targets = arcs[arcs[:, 0] != arcs[:, 1]].T
+    exact = restarts = r * (np.arange(size) == 7)
+    for _ in range(40):
+        exact = restarts + (1 - r) * np.bincount(targets, (exact / np.bincount(sources))[sources])
+
+    monkeypatch.setattr("snpwinnow.operators.network.walk.MIN_ARCS_PER_TASK", graph.n_arcs)
+    for n_blocks in (2, 8):
+        monkeypatch.setattr("snpwinnow.operators.network.walk.MAX_ARCS_PER_TASK", graph.n_arcs // n_blocks)
+        with Walk(graph, starts, {0: WalkParameters(r=r, tau=[1])}) as walk:
+            walk.advance(1e-5)
+            _, n_bytes[n_blocks] = shuffled(spark, lambda: walk.advance(TOLERANCE))
+            scores = [score for _, score in rows_of(walk.scores(), "node", "score")]
+        assert walk.n_steps == 2 * STEPS_PER_CHECKPOINT
+        np.testing.assert_allclose(scores, exact, rtol=1e-10, atol=0)
+    assert (n_bytes[8] - n_bytes[2]) / (6 * size * STEPS_PER_CHECKPOINT) < 2
