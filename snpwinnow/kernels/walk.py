@@ -3,8 +3,9 @@
 A state's *outflow* is what it sends along an arc of one kind and of weight 1. A block sends another each outflow that
 it needs once, in an order that they have agreed on, so no keys travel with the values. Masses are lanes by states.
 
-An arc is held by the block of its target, which asks for the outflow. Only an arc into a *hub* is held by the block of
-its source, which sends the sum over all such arcs. So a hub's arcs lie spread over the blocks, and cost no extra step.
+A *connection* is a pair of opposite arcs, and one block can follow both. It is sent the outflow of the far end for its
+own state, and sends back the sum over all its arcs into that end. So the connections of a *hub* can lie spread over the
+blocks of its neighbours, and cost no extra step.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,9 +17,12 @@ import pyarrow as pa
 # The bits of a double after its leading one.
 ALL_BITS = 52
 
-# An *address* has a state's block in its high bits and its 32-bit check below. The lowest bits can name a kind of arc.
+# An *address* has a state's block in its high bits and its 32-bit check below. The lowest bits can name a kind of arc,
+# and say that a sum is sent back.
 _KIND_BITS = 2
-_BLOCK_SHIFT = 32 + _KIND_BITS
+_SUMMED = 1 << _KIND_BITS
+_CHECK_SHIFT = _KIND_BITS + 1
+_BLOCK_SHIFT = 32 + _CHECK_SHIFT
 
 
 def rounded(values: np.ndarray, bits: int | np.ndarray) -> np.ndarray:
@@ -65,7 +69,7 @@ def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def state_keys(blocks: np.ndarray, checks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """A table of two rows, with the address and the hash of each state."""
-    addresses = blocks.astype(np.int64) << _BLOCK_SHIFT | checks.astype(np.uint32).astype(np.int64) << _KIND_BITS
+    addresses = blocks.astype(np.int64) << _BLOCK_SHIFT | checks.astype(np.uint32).astype(np.int64) << _CHECK_SHIFT
     return np.stack([addresses, hashes])
 
 
@@ -84,90 +88,94 @@ def by_block(blocks: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(blocks[order[starts]].tolist(), np.split(order, starts[1:]))
 
 
-class Sums(NamedTuple):
-    """A sparse matrix. The sum at each of the ``places`` takes the ``terms`` from its entry in ``starts`` on.
+def blocks_of(keys: np.ndarray) -> np.ndarray:
+    """The block that each key belongs to."""
+    return (keys[0] >> _BLOCK_SHIFT).astype(np.int32)
+
+
+class Held(NamedTuple):
+    """The connections that a block holds, in the order of their *contacts*: their far ends, by kind.
 
-    Only the ``weighted`` terms have ``weights`` other than 1.
+    ``counts`` says how many each contact has, and ``summed`` whether it is sent their sum. The near ends are ``ports``,
+    which number the block's states by kind. Only the ``weighted`` connections have ``weights`` other than 1.
     """
 
-    places: np.ndarray
-    starts: np.ndarray
-    terms: np.ndarray
+    counts: np.ndarray
+    summed: np.ndarray
+    ports: np.ndarray
     weighted: np.ndarray
     weights: np.ndarray
 
-    @classmethod
-    def of(cls, places: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> "Sums":
-        """From the place, term and weight of each entry."""
-        order = places.argsort(kind="stable")
-        places, terms, weights = places[order], terms[order], weights[order]
-        starts, weighted = np.flatnonzero(np.diff(places, prepend=-1)), np.flatnonzero(weights != 1)
-        return cls(*(part.astype(np.int32) for part in (places[starts], starts, terms, weighted)), weights[weighted])
-
-    def times(self, values: np.ndarray, size: int) -> np.ndarray:
-        """The ``size`` sums of each row of values."""
-        sums = np.zeros((len(values), size))
-        for lane, own in zip(sums, values):
-            terms = own.take(self.terms)
-            terms[self.weighted] *= self.weights
-            lane[self.places] = np.add.reduceat(terms, self.starts)
-        return sums
-
-
-def plan_following(
-    keys: np.ndarray, sources: np.ndarray, targets: np.ndarray, kinds: np.ndarray, weights: np.ndarray
-) -> tuple[np.ndarray, Sums]:
-    """For arcs into the states with ``keys``: the outflows to ask for, and what turns them into masses."""
-    states = _find(keys, targets)
-    wanted, values = distinct_keys(np.stack([sources[0] | kinds, sources[1]])[:, states >= 0])
-    return wanted, Sums.of(states[states >= 0], values, weights[states >= 0])
-
-
-def plan_summing(
-    keys: np.ndarray, sources: np.ndarray, targets: np.ndarray, kinds: np.ndarray, weights: np.ndarray, n_kinds: int
-) -> tuple[np.ndarray, Sums]:
-    """For arcs from the states with ``keys`` into hubs: those hubs, and what turns outflows into a sum for each."""
-    hubs, places = distinct_keys(targets)
-    return hubs, Sums.of(places, _find(keys, sources) * n_kinds + kinds, weights)
-
+    def outward(self, outflows: np.ndarray) -> np.ndarray:
+        """What reaches each contact, from one lane's outflow at each port."""
+        return np.add.reduceat(self._weigh(outflows.take(self.ports)), self.counts.cumsum() - self.counts)
 
-def blocks_of(keys: np.ndarray) -> np.ndarray:
-    """The block that each key belongs to."""
-    return (keys[0] >> _BLOCK_SHIFT).astype(np.int32)
+    def inward(self, outflows: np.ndarray, n_ports: int) -> np.ndarray:
+        """What reaches each port, from one lane's outflow at each contact."""
+        return np.bincount(self.ports, self._weigh(outflows.repeat(self.counts)), n_ports)
 
+    def _weigh(self, terms: np.ndarray) -> np.ndarray:
+        terms[self.weighted] *= self.weights
+        return terms
 
-def plan_sending(
-    keys: np.ndarray, asked: np.ndarray, receivers: np.ndarray, summing: Sums, n_kinds: int
-) -> list[np.ndarray]:
-    """The plan for :func:`send`. ``receivers`` has the block for each outflow that is ``asked`` for, then each sum."""
-    kinds = asked[0] % (1 << _KIND_BITS)
-    outflows = _find(keys, np.stack([asked[0] - kinds, asked[1]])) * n_kinds + kinds
-    values = np.r_[outflows, keys.shape[1] * n_kinds + summing.places].astype(np.int32)
-    blocks, counts = np.unique(receivers, return_counts=True)
-    return [blocks, np.r_[0, counts.cumsum()], values[receivers.argsort(kind="stable")], *summing]
 
+def hold(keys: np.ndarray, connections: Sequence[np.ndarray], n_kinds: int) -> tuple[np.ndarray, Held]:
+    """The contacts of the states with ``keys``, and their connections without repeats.
 
-def plan_receiving(keys: np.ndarray, hubs: np.ndarray, senders: np.ndarray, following: Sums) -> list[np.ndarray]:
-    """The plan for :func:`receive`. ``senders`` has the block of each wanted outflow, then of each sum for ``hubs``."""
-    arrivals, n_wanted = np.empty(len(senders), np.int32), len(senders) - hubs.shape[1]
-    arrivals[senders.argsort(kind="stable")] = np.arange(len(senders))
-    collecting = Sums.of(_find(keys, hubs), arrivals[n_wanted:], np.ones(hubs.shape[1]))
-    return [*following._replace(terms=arrivals[following.terms]), *collecting]
+    ``connections`` are the keys of the near and of the far ends, the kinds, the weights and whether they are summed.
+    """
+    near, far, kinds, weights, summed = connections
+    ports = _find(keys, near) * n_kinds + kinds
+    contacts, places = distinct_keys(np.stack([far[0] | summed * _SUMMED | kinds, far[1]]))
+    _, firsts = np.unique(places.astype(np.int64) << 32 | ports, return_index=True)
+    counts, weighted = np.bincount(places[firsts]), np.flatnonzero(weights[firsts] != 1)
+    parts = counts.astype(np.int32), (contacts[0] & _SUMMED) > 0, ports[firsts], weighted.astype(np.int32)
+    return contacts, Held(*parts, weights[firsts[weighted]])
 
 
-def send(plan: Sequence[np.ndarray], outflows: np.ndarray) -> dict[int, bytes]:
-    """The values for each receiving block. ``outflows`` is lanes by states by kinds of arcs.
+class Routes(NamedTuple):
+    """What a block exchanges with each of its ``partners``, whose stretches lie between two of the ``*_ends``.
 
-    Sums are not rounded, so states that are alike get the same mass, whichever blocks they lie in.
+    The partners have ``asked`` for the outflows at some ports, and send sums back for those that are ``answered``.
     """
-    (blocks, ends, chosen), summing = plan[:3], Sums(*plan[3:])
-    outflows = outflows.reshape(len(outflows), -1)
-    values = np.hstack([outflows, summing.times(outflows, len(summing.places))])
-    stretches = zip(blocks.tolist(), ends, ends[1:])
-    return {block: squeeze(values.take(chosen[start:end], axis=1)) for block, start, end in stretches}
 
+    partners: np.ndarray
+    contact_ends: np.ndarray
+    asked_ends: np.ndarray
+    asked: np.ndarray
+    answered: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, homes: np.ndarray, asked: np.ndarray, askers: np.ndarray, n_kinds: int) -> "Routes":
+        """From the block of each own contact, and the contacts that others have here with the block of each asker."""
+        partners, flags = np.union1d(homes, askers), asked[0] % (1 << _CHECK_SHIFT)
+        ends = (np.r_[0, blocks.searchsorted(partners, "right")] for blocks in (homes, askers))
+        ports = _find(keys, np.stack([asked[0] - flags, asked[1]])) * n_kinds + flags % _SUMMED
+        return cls(partners, *ends, ports.astype(np.int32), flags >= _SUMMED)
+
+    def collect(self, sums: np.ndarray, n_ports: int) -> np.ndarray:
+        """What reaches each port, from one lane's sums."""
+        return np.bincount(self.asked[self.answered], sums, n_ports)
 
-def receive(plan: Sequence[np.ndarray], sent: Sequence[bytes], shape: tuple[int, int]) -> np.ndarray:
-    """The masses that arrive in a block, from what was sent to it in the order of the senders."""
-    values, n_parts = np.hstack([np.zeros((shape[0], 0)), *map(unsqueeze, sent)]), len(Sums._fields)
-    return Sums(*plan[:n_parts]).times(values, shape[1]) + Sums(*plan[n_parts:]).times(values, shape[1])
+
+def send(routes: Routes, held: Held, outflows: np.ndarray) -> dict[int, bytes]:
+    """The values for each partner. ``outflows`` is lanes by states by kinds of arcs.
+
+    Sums are not rounded, so states that are alike get the same mass, whichever blocks they lie in.
+    """
+    outflows, sent = outflows.reshape(len(outflows), -1), {}
+    sums = np.stack([held.outward(lane) for lane in outflows])
+    for number, partner in enumerate(routes.partners.tolist()):
+        asked, contacts = (slice(*ends[number : number + 2]) for ends in (routes.asked_ends, routes.contact_ends))
+        values = outflows.take(routes.asked[asked], axis=1), sums[:, contacts].compress(held.summed[contacts], axis=1)
+        sent[partner] = squeeze(np.hstack(values))
+    return sent
+
+
+def receive(routes: Routes, held: Held, sent: Sequence[bytes], shape: tuple[int, int, int]) -> np.ndarray:
+    """The masses that arrive in a block with outflows of this ``shape``, from what each of its partners has sent."""
+    nothing, n_ports = np.zeros((shape[0], 0)), shape[1] * shape[2]
+    parts = (np.hsplit(unsqueeze(data), [size]) for data, size in zip(sent, np.diff(routes.contact_ends), strict=True))
+    lanes = zip(*map(np.hstack, zip((nothing, nothing), *parts)))
+    arrived = [held.inward(outflows, n_ports) + routes.collect(sums, n_ports) for outflows, sums in lanes]
+    return np.reshape(arrived, shape).sum(axis=2)

@@ -3,8 +3,8 @@
 A step joins each block to its *inbox*, the packed values that the blocks sent it, and makes the next ones. The blocks
 never move. Between rounds the masses are a row per state, known by its ``block`` and its ``place`` there.
 
-The blocks are set up in two exchanges. States and arcs reach them in compressed *bundles*, and the blocks then tell
-each other in *notices* which outflows they want and which hubs they sum for.
+The blocks are set up in two exchanges. States and connections reach them in compressed *bundles*, and the blocks then
+tell each other in *notices* which states they hold connections of, and how many. From that follow the step rates.
 
 The first step of a round finds the *residual*, how far one step moves the masses, at full precision. The other steps
 only work out the correction that follows from it. That needs few digits, as the next round makes up for the rest.
@@ -13,7 +13,7 @@ The more blocks there are, the more of them ask for each outflow. So a block kee
 is only sent how each rounded outflow has changed since the last step, which takes a few bits.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -23,18 +23,17 @@ from pyspark.sql import functions as F
 
 from snpwinnow.kernels import walk
 from snpwinnow.kernels.design import Row
-from snpwinnow.kernels.walk import Precision, Sums
+from snpwinnow.kernels.walk import Held, Precision, Routes
 from snpwinnow.operators.blockwise import flat_map_blocks, map_blocks, pack, pack_all, unpack, unpack_all
-from snpwinnow.operators.network.transitions import ARC_KINDS
+from snpwinnow.operators.network.transitions import ARC_KINDS, WalkParameters, step_rates
 from snpwinnow.scratch import store
 from snpwinnow.session import loop_session
 
 Batches = Iterator[pa.RecordBatch]
 
-# What a block knows of its own states, apart from their names.
-_OWN = ["keys", "details", "first_masses", "restarts", "rates"]
-_OWN_SCHEMA = ", ".join(["nodes array<string>", *(f"{name} binary" for name in _OWN)])
-_NOTICE_SCHEMA = f"block int, sender int, notice binary, following binary, summing binary, {_OWN_SCHEMA}"
+_OWN_SCHEMA = "nodes array<string>, details binary, first_masses binary, restarts binary, held binary"
+_NOTICE_SCHEMA = f"block int, sender int, notice binary, keys binary, homes binary, {_OWN_SCHEMA}"
+_BLOCK_SCHEMA = f"routes binary, rates binary, weight double, {_OWN_SCHEMA}"
 _MESSAGE_SCHEMA = "block int, sender int, sent binary, kept binary"
 
 # A task gathers about this many bytes of rows before it cuts them into a bundle for each block.
@@ -49,30 +48,57 @@ def _per_state(states: pa.Table, name: str) -> np.ndarray:
     return states[name].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(states), -1)
 
 
-def _piles(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _piles(batches: Batches) -> Iterator[pa.Table]:
     pile, size = [], 0
     for batch in batches:
         pile.append(batch)
         size += batch.nbytes
         if size >= _BYTES_PER_BUNDLING:
-            yield pa.concat_batches(pile)
+            yield pa.table(pa.concat_batches(pile))
             pile, size = [], 0
     if pile:
-        yield pa.concat_batches(pile)
+        yield pa.table(pa.concat_batches(pile))
 
 
-def _bundle(batches: Batches, name: str, order: str) -> Batches:
-    """Rows as a compressed table for each ``block``. Sorting by ``order`` brings repeated keys together."""
+def _tidy_states(states: pa.Table) -> pa.Table:
+    return states.sort_by("check")
+
+
+def _tidy_connections(connections: pa.Table) -> pa.Table:
+    """An edge is in a bundle once, so its repeats do not pile up in its block."""
+    return connections.group_by(connections.column_names, use_threads=False).aggregate([]).sort_by("near_check")
+
+
+def _bundle(batches: Batches, name: str, tidy: Callable[[pa.Table], pa.Table]) -> Batches:
+    """Rows as a compressed table for each ``block``, after ``tidy`` has brought repeated keys together."""
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for pile in _piles(batches):
         for block, rows in walk.by_block(pile["block"].to_numpy()):
-            with pa.ipc.new_stream(sink := pa.BufferOutputStream(), pile.schema, options=options) as writer:
-                writer.write_batch(pile.take(rows).sort_by(order))
+            bundle = tidy(pile.take(rows))
+            with pa.ipc.new_stream(sink := pa.BufferOutputStream(), bundle.schema, options=options) as writer:
+                writer.write_table(bundle)
             yield pa.record_batch({"block": pa.array([block], pa.int32()), name: [sink.getvalue().to_pybytes()]})
 
 
-def _bundled(rows: DataFrame, name: str, order: str) -> DataFrame:
-    return rows.mapInArrow(partial(_bundle, name=name, order=order), f"block int, {name} binary")
+def _bundled(rows: DataFrame, name: str, tidy: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    return rows.mapInArrow(partial(_bundle, name=name, tidy=tidy), f"block int, {name} binary")
+
+
+def _placed(connections: DataFrame, n_blocks: int) -> DataFrame:
+    """Connections with the ``block`` that holds them, their near and far end, and whether they are ``summed``.
+
+    Those of a hub go to its neighbours. All others between two blocks go to the same one, which each block is for half
+    of its partners. A weighted sum would need all its bits, so there both ends hold the connection and neither sums.
+    """
+    src, dst = (f"pmod({end}_check, {n_blocks})" for end in ("src", "dst"))
+    at_src = f"if(src_hub = dst_hub, ({src} <= {dst}) = (({src} + {dst}) % 2 = 0), dst_hub)"
+    near = [f"if(at_src, src_{part}, dst_{part}) AS near_{part}" for part in ("key", "check")]
+    far = [f"if(at_src, dst_{part}, src_{part}) AS far_{part}" for part in ("key", "check")]
+    return (
+        connections.selectExpr("*", "weight = 1 OR src_hub != dst_hub AS summed")
+        .selectExpr("*", f"explode(if(summed, array({at_src}), array(true, false))) AS at_src")
+        .selectExpr(f"int(if(at_src, {src}, {dst})) AS block", *near, *far, "kind_no", "weight", "summed")
+    )
 
 
 def _unbundled(row: Row, name: str) -> Iterator[pa.Table]:
@@ -85,61 +111,69 @@ def _keys(rows: pa.Table, n_blocks: int, end: str = "") -> np.ndarray:
     return walk.state_keys(checks % n_blocks, checks, hashes)
 
 
-def _arcs(row: Row, n_blocks: int, into_hub: bool) -> list[np.ndarray]:
-    """The sources, targets, kinds and weights of a block's arcs into hubs, or of its other ones."""
-    parts = [(np.zeros((2, 0), np.int64), np.zeros((2, 0), np.int64), np.zeros(0, np.int8), np.zeros(0))]
-    for bundle in _unbundled(row, "arcs"):
-        arcs = bundle.filter(bundle["into_hub"].to_numpy() == into_hub)
-        ends = (_keys(arcs, n_blocks, end) for end in ("src_", "dst_"))
-        parts.append((*ends, arcs["kind_no"].to_numpy(), arcs["weight"].to_numpy()))
+def _connections(row: Row, n_blocks: int) -> list[np.ndarray]:
+    """The near and far ends of a block's connections, their kinds and weights, and whether they are summed."""
+    no_keys = np.zeros((2, 0), np.int64)
+    parts = [(no_keys, no_keys, np.zeros(0, np.int8), np.zeros(0), np.zeros(0, bool))]
+    for bundle in _unbundled(row, "connections"):
+        ends = (_keys(bundle, n_blocks, end) for end in ("near_", "far_"))
+        parts.append((*ends, *(bundle[name].to_numpy() for name in ("kind_no", "weight", "summed"))))
     return [np.hstack(stretches) for stretches in zip(*parts)]
 
 
 def _announce(row: Row, n_blocks: int) -> Iterator[dict]:
-    """Number the states of a block, and send a notice to each block that its arcs have to do with."""
+    """Number the states of a block, and send a notice to each block that its connections lead to."""
     if not (bundles := list(_unbundled(row, "states"))):
         return
     states = pa.concat_tables(bundles).sort_by([("check", "ascending"), ("key", "ascending")])
     sender, keys = row["block"].as_py(), _keys(states, n_blocks)
-    wanted, following = walk.plan_following(keys, *_arcs(row, n_blocks, into_hub=False))
-    hubs, summing = walk.plan_summing(keys, *_arcs(row, n_blocks, into_hub=True), len(ARC_KINDS))
-    clashes = np.r_[False, (keys[:, 1:] == keys[:, :-1]).all(axis=0)]
+    contacts, held = walk.hold(keys, _connections(row, n_blocks), len(ARC_KINDS))
+    homes, clashes = walk.blocks_of(contacts), np.r_[False, (keys[:, 1:] == keys[:, :-1]).all(axis=0)]
     own = {
-        "following": pack_all([walk.blocks_of(wanted), *following]),
-        "summing": pack_all([walk.blocks_of(hubs), *summing]),
-        "nodes": states["node"].to_pylist(),
         "keys": pack(keys),
-        "details": pack_all([*_table(states, ["layer", "degree"]), clashes, *_per_state(states, "started").T]),
+        "homes": pack(homes),
+        "nodes": states["node"].to_pylist(),
+        "details": pack_all([states["layer"].to_numpy(), clashes, *_per_state(states, "started").T]),
         "first_masses": pack(_per_state(states, "first_masses").T),
         "restarts": pack(_per_state(states, "restarts").T),
-        "rates": pack(_per_state(states, "rates").reshape(len(states), -1, len(ARC_KINDS)).swapaxes(0, 1).copy()),
+        "held": pack_all(held),
     }
-    dealt = [np.hsplit(named, walk.blocks_of(named).searchsorted(np.arange(1, n_blocks))) for named in (wanted, hubs)]
-    for block, notice in enumerate(zip(*dealt)):
-        if block == sender or any(named.size for named in notice):
+    sizes = np.stack([held.counts, held.outward(np.ones(len(states) * len(ARC_KINDS)))])
+    dealt = (np.hsplit(part, homes.searchsorted(np.arange(1, n_blocks))) for part in (contacts, sizes, held.summed))
+    for block, (named, counted, summed) in enumerate(zip(*dealt)):
+        if block == sender or named.size:
             kept = {name: [value if block == sender else None] for name, value in own.items()}
-            yield {"block": [block], "sender": [sender], "notice": [pack_all(notice)], **kept}
+            yield {"block": [block], "sender": [sender], "notice": [pack_all([named, counted[:, summed]])], **kept}
 
 
 def _inbox(row: Row) -> list[pa.StructScalar]:
     return sorted(row["inbox"], key=lambda message: message["sender"].as_py())
 
 
-def _assemble(row: Row) -> dict:
+def _assemble(row: Row, runs: Sequence[WalkParameters]) -> dict:
     inbox = _inbox(row)
     (own,) = (message for message in inbox if message["keys"].is_valid)
-    keys, partners = unpack(own["keys"]), [message["sender"].as_py() for message in inbox]
-    asked, hubs = zip(*(unpack_all(message["notice"]) for message in inbox))
-    (wanted_from, *following), (summed_for, *summing) = unpack_all(own["following"]), unpack_all(own["summing"])
-    asked_by, summed_by = (np.repeat(partners, [named.shape[1] for named in lists]) for lists in (asked, hubs))
-    receivers, senders = np.r_[asked_by, summed_for], np.r_[wanted_from, summed_by]
+    asked, sizes = zip(*(unpack_all(message["notice"]) for message in inbox))
+    askers = np.repeat([message["sender"].as_py() for message in inbox], [named.shape[1] for named in asked])
+    routes = Routes.of(unpack(own["keys"]), unpack(own["homes"]), np.hstack(asked), askers, len(ARC_KINDS))
+    held, (layers, *marks) = Held(*unpack_all(own["held"])), unpack_all(own["details"])
+    (far_counts, far_totals), n_ports = np.hstack(sizes), len(layers) * len(ARC_KINDS)
+    counts = np.bincount(held.ports, minlength=n_ports) + routes.collect(far_counts, n_ports)
+    totals = held.inward(np.ones(len(held.counts)), n_ports) + routes.collect(far_totals, n_ports)
+    degrees, totals = counts.reshape(len(layers), -1).sum(axis=1), totals.reshape(len(layers), -1)
     return {
-        "sending": [pack_all(walk.plan_sending(keys, np.hstack(asked), receivers, Sums(*summing), len(ARC_KINDS)))],
-        "receiving": [pack_all(walk.plan_receiving(keys, np.hstack(hubs), senders, Sums(*following)))],
-        **{name: pa.repeat(own[name], 1) for name in ["nodes", *_OWN]},
+        "routes": [pack_all(routes)],
+        "rates": [pack(np.stack([(1 - run.r) * step_rates(totals, layers, run) for run in runs]))],
+        "weight": [float(totals.sum())],
+        "details": [pack_all([layers, degrees.clip(1).astype(np.int32), *marks])],
+        **{name: pa.repeat(own[name], 1) for name in ("nodes", "first_masses", "restarts", "held")},
     }
 
 
+def _plan(row: Row) -> tuple[Routes, Held]:
+    return Routes(*unpack_all(row["routes"])), Held(*unpack_all(row["held"]))
+
+
 def _pack_columns(batches: Batches) -> Batches:
     """Rows of a ``block``, a place and other numbers, as stretches for each block."""
     for batch in batches:
@@ -177,25 +211,24 @@ def _opened(row: Row) -> tuple[list[bytes], np.ndarray]:
 def _begin(row: Row) -> dict:
     restarts = unpack(row["restarts"])
     masses = _columns(row)[: len(restarts)]
-    sent = walk.send(unpack_all(row["sending"]), masses[..., None] * unpack(row["rates"]))
+    sent = walk.send(*_plan(row), masses[..., None] * unpack(row["rates"]))
     return _messages(row, sent, restarts - masses)
 
 
 def _go_on(row: Row, steps: Sequence[int], precisions: Sequence[Precision]) -> dict:
     """Take one of the later steps of a round, or several if the block is the only one."""
-    (arrived, kept), rates = _opened(row), unpack(row["rates"])
-    sending, receiving = unpack_all(row["sending"]), unpack_all(row["receiving"])
+    (arrived, kept), rates, plan = _opened(row), unpack(row["rates"]), _plan(row)
     for step in steps:
         sent_so_far = precisions[step - 1].round(kept[..., None] * rates) if step > 1 else 0
-        kept = precisions[0].round(kept + walk.receive(receiving, arrived, kept.shape))
-        sent = walk.send(sending, precisions[step].round(kept[..., None] * rates) - sent_so_far)
+        kept = precisions[0].round(kept + walk.receive(*plan, arrived, rates.shape))
+        sent = walk.send(*plan, precisions[step].round(kept[..., None] * rates) - sent_so_far)
         arrived = list(sent.values())
     return _messages(row, sent, kept)
 
 
 def _finish(row: Row, names: Sequence[str]) -> dict:
     (arrived, kept), start = _opened(row), _columns(row)
-    masses = start[: len(kept)] + (kept + walk.receive(unpack_all(row["receiving"]), arrived, kept.shape))
+    masses = start[: len(kept)] + (kept + walk.receive(*_plan(row), arrived, (*kept.shape, len(ARC_KINDS))))
     described = [np.arange(kept.shape[1]), row["nodes"].values, *unpack_all(row["details"])]
     return dict(zip(names, [*described, *masses, *start], strict=True))
 
@@ -203,22 +236,21 @@ def _finish(row: Row, names: Sequence[str]) -> dict:
 class StateBlocks:
     """Blocks of states and of the arcs between them. The caller caches ``rows`` for as long as it takes steps.
 
-    A state has ``key, check, node, layer, degree`` and, by lane, ``started, first_masses, restarts, rates``. Its
-    ``check`` chooses its block. An arc has ``src_key, src_check, dst_key, dst_check, kind_no, weight, into_hub``.
+    A state has ``key, check, node, layer`` and, by lane, ``started, first_masses, restarts``. Its ``check`` chooses its
+    block. A connection has ``kind_no, weight`` and, for ``src_`` and ``dst_``, ``key, check, hub``; it may be repeated,
+    but not reversed. ``weight`` is the total weight of the distinct arcs.
     """
 
-    def __init__(self, states: DataFrame, arcs: DataFrame, n_blocks: int, n_lanes: int):
-        self._n_blocks, self._lanes = n_blocks, range(n_lanes)
-        states = states.selectExpr("*", f"int(pmod(check, {n_blocks})) AS block")
-        arcs = arcs.selectExpr("*", f"int(pmod(if(into_hub, src_check, dst_check), {n_blocks})) AS block")
-        states, arcs = _bundled(states, "states", "check"), _bundled(arcs, "arcs", "src_check")
+    def __init__(self, states: DataFrame, connections: DataFrame, n_blocks: int, runs: Sequence[WalkParameters]):
+        self._n_blocks, self._lanes = n_blocks, range(len(runs))
+        states = _bundled(states.selectExpr("*", f"int(pmod(check, {n_blocks})) AS block"), "states", _tidy_states)
+        connections = _bundled(_placed(connections, n_blocks), "connections", _tidy_connections)
         self.session = loop_session(states.sparkSession, n_blocks)
-        bundles = self._gathered(states.unionByName(arcs, allowMissingColumns=True), "inbox")
+        bundles = self._gathered(states.unionByName(connections, allowMissingColumns=True), "inbox")
         notices = flat_map_blocks(bundles, [], partial(_announce, n_blocks=n_blocks), _NOTICE_SCHEMA)
-        schema = f"sending binary, receiving binary, {_OWN_SCHEMA}"
-        blocks = map_blocks(self._gathered(notices, "inbox"), ["block"], _assemble, schema)
-        blocks = store(blocks.drop("keys")).read(self.session)
-        self.rows = self._dealt(blocks)
+        blocks = map_blocks(self._gathered(notices, "inbox"), ["block"], partial(_assemble, runs=runs), _BLOCK_SCHEMA)
+        stored = store(blocks, weight="coalesce(sum(weight), 0)")
+        self.rows, self.weight = self._dealt(stored.read(self.session)), stored.measured["weight"]
 
     def take_steps(self, start: DataFrame | None, precisions: Sequence[Precision]) -> DataFrame:
         """A round from the first masses, or from ``block, place, mass_<lane>`` and other doubles, which are kept.
@@ -233,8 +265,9 @@ class StateBlocks:
             carried = start.drop("block", "place", *masses).columns
             numbers = start.select("block", "place", *masses, *carried)
             started = self._joined(self.rows, numbers.mapInArrow(_pack_columns, "block int, stretch binary"), "start")
-        sent = map_blocks(started.select("block", "start", "restarts", "rates", "sending"), [], _begin, _MESSAGE_SCHEMA)
-        blocks, later = self.rows.select("block", "rates", "sending", "receiving"), range(1, len(precisions))
+        plan = ["block", "routes", "held"]
+        sent = map_blocks(started.select(*plan, "start", "restarts", "rates"), [], _begin, _MESSAGE_SCHEMA)
+        blocks, later = self.rows.select(*plan, "rates"), range(1, len(precisions))
         for steps in [later] if self._n_blocks == 1 else zip(later):
             step = partial(_go_on, steps=steps, precisions=precisions)
             sent = map_blocks(self._joined(blocks, sent, "inbox"), [], step, _MESSAGE_SCHEMA)
@@ -242,7 +275,7 @@ class StateBlocks:
         types |= {f"started_{lane}": "boolean" for lane in self._lanes}
         types |= dict.fromkeys([*masses, *before, *carried], "double")
         schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
-        ended = self._joined(started.select("block", "start", "nodes", "details", "receiving"), sent, "inbox")
+        ended = self._joined(started.select(*plan, "start", "nodes", "details"), sent, "inbox")
         return map_blocks(ended, ["block"], partial(_finish, names=list(types)), schema)
 
     def _dealt(self, rows: DataFrame) -> DataFrame:
