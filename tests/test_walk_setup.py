@@ -61,3 +61,12 @@ def test_repeats_hubs_and_weights_count_once_in_whichever_block_they_lie(spark,
     for kind, node, score in found:
         copies = [masses[states[node, layer]] for layer in layers[kind]]
         assert score == pytest.approx(np.prod(copies) ** (1 / len(copies)), abs=1e-10, rel=0)
+
+
+def test_the_subnetwork_of_the_best_genes_shuffles_a_few_bytes_per_edge(spark, dense_dir, edges):
+    rows, n_bytes = shuffled(spark, lambda: queries.top_gene_subnetwork(spark, dense_dir).collect())
+    best = {gene for row in rows for gene in (row.src, row.dst)}
+    among = {(layer, min(ends), max(ends)) for layer, *ends in edges if len(best.intersection(ends)) == 2}
+    assert len(best) == K
+    assert sorted((row.layer, row.src, row.dst) for row in rows) == sorted(among)
+    assert n_bytes / N_EDGES < MOST_BYTES_PER_EDGE
