@@ -70,3 +70,9 @@ def test_the_subnetwork_of_the_best_genes_shuffles_a_few_bytes_per_edge(spark, d
     assert len(best) == K
     assert sorted((row.layer, row.src, row.dst) for row in rows) == sorted(among)
     assert n_bytes / N_EDGES < MOST_BYTES_PER_EDGE
+
+
+def test_ranking_with_its_reports_shuffles_a_few_bytes_per_edge(spark, dense_dir):
+    rows, n_bytes = shuffled(spark, lambda: queries.rank_genes_by_walk(spark, dense_dir).collect())
+    assert sorted((row.gene_rank, row.is_start) for row in rows) == [(rank, rank == 1) for rank in range(1, K + 1)]
+    assert n_bytes / N_EDGES < MOST_BYTES_PER_EDGE
